@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -25,6 +25,11 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
+    """A table without rows that, unlike one from ``createDataFrame``, the optimizer knows to be empty."""
+    return spark.range(0).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)
+
+
 def translated(value: ColumnOrName, table: Mapping[object, object]) -> Column:
     """The entry of a short literal table for ``value``, or null."""
     return F.try_element_at(F.create_map(*(F.lit(part) for entry in table.items() for part in entry)), value)

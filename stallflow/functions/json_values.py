@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 from stallflow.functions.columns import ColumnOrName, let
 from stallflow.functions.text import utf8_text
 
+# JSON has no such numbers, so Spark writes them as these strings.
+_NON_FINITE = ("NaN", "Infinity", "-Infinity")
+
 
 def parse_strict(text: ColumnOrName) -> Column:
     """The variant of a text that is exactly one JSON value; null for any other text.
@@ -97,7 +100,8 @@ def as_type(value: ColumnOrName, data_type: T.DataType) -> Column:
         case T.IntegralType():
             return F.when(is_integer(value), converted(value, data_type.simpleString()))
         case T.FractionalType():
-            return F.when(is_number(value), converted(value, data_type.simpleString()))
+            spelled_out = is_string(value) & converted(value, "string").isin(*_NON_FINITE)
+            return F.when(is_number(value) | spelled_out, converted(value, data_type.simpleString()))
         case T.BooleanType():
             return F.when(_stored_as(value, "BOOLEAN"), converted(value, "boolean"))
         case T.TimestampType():
@@ -158,6 +162,8 @@ def _violations(value: Column, data_type: T.DataType, path: Column) -> Column:
                     lambda item, at: _violations(item, data_type.elementType, F.format_string("%s[%d]", path, at)),
                 )
             )
+        elif isinstance(data_type, T.FractionalType):
+            beneath = F.when(is_number(part), F.array())
         else:
             beneath = F.when(F.isnotnull(as_type(part, data_type)), F.array())
         problem = F.when(F.isnull(part), "missing").when(F.is_variant_null(part), "null").otherwise("wrong_type")

@@ -12,6 +12,8 @@ from stallflow.sources.tables import read_table, stream_table
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.stores import Catalog, SearchIndex
 
+__all__ = ["catalog_upsert", "product_category_model", "search_index_stream"]
+
 
 def catalog_upsert(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, batches: int = 3
@@ -25,7 +27,7 @@ def search_index_stream(spark: SparkSession, data_dir: str, workspace: Workspace
     """Keep the document store in step with the mirrored clean-product topic, and return its documents."""
     log = of_topics(stream_table(spark, data_dir, "topic_records"), topic_names.CLEAN_PRODUCTS)
     job = SearchIndex(workspace or Workspace.scratch(spark))
-    return job.run(under_alias(log, topic_names.SOURCE_ALIAS)).documents.read().drop("headers")
+    return job.run(under_alias(log, topic_names.SOURCE_ALIAS)).documents.read().drop("record_key", "headers")
 
 
 def product_category_model(

@@ -15,6 +15,17 @@ from stallflow.sources.topics import json_fields
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.stores import Replica
 
+__all__ = [
+    "cdc_decode",
+    "cdc_lag_quantiles_approx",
+    "cdc_order_history",
+    "cdc_replica_stream",
+    "cdc_snapshot",
+    "cdc_unwrap",
+    "cdc_user_order_totals",
+    "cdc_users_current",
+]
+
 # The tables of the sales database that are captured, with their keys.
 CAPTURED_TABLES = {"customer": "c_custkey", "orders": "o_orderkey"}
 

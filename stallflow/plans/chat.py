@@ -10,6 +10,8 @@ from stallflow.sources.topics import LOG_COLUMNS, header, json_fields
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.moderation import ChatModerator
 
+__all__ = ["blocklist_state", "chat_block_check", "chat_censor", "chat_moderation_stream", "chat_release_on_unblock"]
+
 
 def chat_censor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chat archive censored with the current word list, even inside other words."""

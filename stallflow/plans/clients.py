@@ -17,6 +17,8 @@ from stallflow.sources.topics import outgoing
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.search import ClientSessions
 
+__all__ = ["client_identity_groups", "client_preference_model", "client_segments", "client_sessions_stream"]
+
 
 def client_sessions_stream(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Keep each client's session times and request counters current, and return the sessions with their number."""

@@ -13,6 +13,19 @@ from stallflow.sources.topics import header, json_fields
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.moderation import ModerationCounters, ProductGate
 
+__all__ = [
+    "banned_word_impact",
+    "catalog_remoderation",
+    "description_scan",
+    "moderation_report",
+    "moderation_stats_stream",
+    "product_gate",
+    "product_gate_stream",
+    "product_mask",
+    "store_moderation_daily",
+    "tag_scan",
+]
+
 _SUMMARY = ("product_id", "name", "category", "store_id", "tags", "original_description", "filtered_description")
 
 

@@ -12,6 +12,16 @@ from stallflow.sources.tables import read_table, stream_table
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.alerts import AlertTracker
 
+__all__ = [
+    "alert_hold_stream",
+    "broker_down_alerts",
+    "connector_status_periods",
+    "metric_counter_rates",
+    "metric_relabel",
+    "metric_sum",
+    "replication_alerting",
+]
+
 
 def metric_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The samples as named, labelled metrics, by the first exporter rule that matches. Copies count once."""

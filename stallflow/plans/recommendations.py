@@ -13,6 +13,20 @@ from stallflow.sources.tables import input_version, live_table, read_table, stre
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.search import KeywordSearchIntake, LiveRecommendations
 
+__all__ = [
+    "frequent_search_words_approx",
+    "keyword_product_matches",
+    "keyword_search_intake",
+    "lake_recommender",
+    "recommend_top_global",
+    "recommend_top_per_client",
+    "recommendation_scores",
+    "recommendation_serving",
+    "recommendations_stream",
+    "search_word_rank",
+    "topic_sample_match",
+]
+
 _LAKE_PRODUCT = "seq bigint, name string, description string, tags array<string>"
 _LAKE_SEARCH = "seq bigint, client_id string, search_words array<string>"
 

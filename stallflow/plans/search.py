@@ -11,6 +11,19 @@ from stallflow.sources.tables import live_table, read_table, stream_table
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.search import CategoryTable, SearchFeed, SearchIntake
 
+__all__ = [
+    "allowed_products_per_search",
+    "category_table_stream",
+    "client_feed",
+    "product_name_search",
+    "product_search_ranked",
+    "products_by_category",
+    "search_feed_stream",
+    "search_intake",
+    "search_reach_approx",
+    "unanswered_search_terms",
+]
+
 
 def read_accepted_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid single-term searches, stripped."""

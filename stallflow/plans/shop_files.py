@@ -12,6 +12,14 @@ from stallflow.operators import shop_files
 from stallflow.operators.sizing import spread
 from stallflow.sources.tables import read_table
 
+__all__ = [
+    "product_collection_repair",
+    "product_price_stock_repair",
+    "product_schema_violations",
+    "product_time_repair",
+    "shop_file_audit",
+]
+
 SHOP_FOLDER = "shop/"
 
 

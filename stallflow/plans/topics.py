@@ -20,6 +20,24 @@ from stallflow.streaming.consumers import ConsumerGroup, RequestConsumer, TopicT
 from stallflow.streaming.routing import INTERNAL_TOPICS, FanOut, Rekeying, TopicMirror
 from stallflow.streaming.stores import LakeLanding
 
+__all__ = [
+    "avro_search_decode",
+    "batch_outcome_counts",
+    "consumer_groups_stream",
+    "json_schema_violations",
+    "lake_landing_stream",
+    "lenient_decode",
+    "log_compact",
+    "log_retention",
+    "record_inspect",
+    "request_consumer_stream",
+    "topic_fanout_fanin",
+    "topic_mirror",
+    "topic_offsets",
+    "topic_rekey",
+    "topic_traffic_stream",
+]
+
 MIRRORED_TOPICS = (topic_names.CLEAN_PRODUCTS, topic_names.SEARCHES, topic_names.RECOMMENDATIONS)
 
 # Per topic, the member that becomes the new key and the one that is kept beside it.

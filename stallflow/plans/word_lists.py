@@ -10,6 +10,16 @@ from stallflow.sources.tables import input_version, read_table
 from stallflow.sources.topics import outgoing
 from stallflow.sources.workspace import Workspace
 
+__all__ = [
+    "banned_word_periods",
+    "banned_words_current",
+    "chat_word_list",
+    "word_bulk_add",
+    "word_command_replay",
+    "word_list_clear",
+    "word_lookup",
+]
+
 
 def banned_words_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words now banned in products, with who added each."""

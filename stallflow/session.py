@@ -26,7 +26,6 @@ DEFAULT_SETTINGS = {
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.sql.shuffle.partitions": "8",
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -34,6 +33,8 @@ LOCAL_SETTINGS = {
     ),
 }
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``; ``settings`` override the defaults."""
@@ -46,6 +47,9 @@ def get_spark(master: str | None = None, settings: Mapping[str, str] | None = No
 
 
 def configure(spark: SparkSession) -> None:
-    """Apply the settings that results depend on to a session that was started elsewhere."""
+    """Prepare a session that may have been started elsewhere."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    # Left alone, Spark lists the files of a drop folder with one task each.
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)

@@ -1,16 +1,22 @@
 """Folders into which shops and other senders drop their files.
 
 As everywhere in Spark, files of zero bytes and files whose names start with a dot or an underscore are taken to be
-unfinished and are not read.
+unfinished and are not read, and a name must not contain a colon.
 """
 
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from pathlib import PurePosixPath
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame, DataFrameReader, Row
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from stallflow.functions.text import utf8_text
+from stallflow.functions.columns import empty_frame
+from stallflow.functions.text import non_empty, utf8_text
 from stallflow.sources.folder import Folder
 from stallflow.sources.tables import file_stream_options
 
@@ -31,20 +37,26 @@ class DropFolder:
 
     def read(self) -> DataFrame:
         """One row per file: ``file_path``, ``file_name``, ``modified_at``, and its ``content`` if that is UTF-8."""
-        return self._whole_files(self.folder.spark.read)
+        spark = self.folder.spark
+        holds_files = self.folder.holds(f"*{self.extension}")
+        return self._described(self._load(spark.read) if holds_files else empty_frame(spark, _BINARY_FILE))
 
     def stream(self) -> DataFrame:
-        """The same rows as a stream, in which each file name appears once."""
-        return self._whole_files(self._stream_reader())
+        """The same rows as a stream, in which each file name appears in one batch only.
 
-    def stream_csv(self, fields: list[str]) -> DataFrame:
-        """A stream of CSV records as text fields. ``MALFORMED`` holds a record that has too many or too few."""
+        Within that batch Spark repeats the files if any of their names holds a wildcard character.
+        """
+        spark = self.folder.spark
+        return self._described(self._load(spark.readStream.options(**file_stream_options(spark))))
+
+    def read_csv(self, file_names: list[str], fields: list[str]) -> DataFrame:
+        """The records of some CSV files as text fields. ``MALFORMED`` holds a record that has too many or too few."""
         schema = ", ".join(f"`{name}` string" for name in [*fields, MALFORMED])
-        reader = self._stream_reader().schema(schema).options(**_CSV_OPTIONS, columnNameOfCorruptRecord=MALFORMED)
-        records = reader.option("pathGlobFilter", f"*{self.extension}").csv(self.folder.path)
+        reader = self.folder.spark.read.schema(schema).options(**_CSV_OPTIONS, columnNameOfCorruptRecord=MALFORMED)
+        records = reader.csv([(self.folder / re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)).path for name in file_names])
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
         blank_line = F.isnotnull(MALFORMED) & F.equal_null(fields[0], F.lit("\r"))
-        last_field = F.nullif(F.regexp_replace(fields[-1], r"\r\z", ""), F.lit(""))
+        last_field = non_empty(F.regexp_replace(fields[-1], r"\r\z", ""))
         return records.select(self._file_path(name), "*").where(~blank_line).withColumn(fields[-1], last_field)
 
     def archive(self, moves: DataFrame) -> None:
@@ -54,9 +66,7 @@ class DropFolder:
         """
         uri = self.folder.uri()
 
-        def move_all(rows) -> None:
-            from pyarrow.fs import FileSystem
-
+        def move_all(rows: Iterable[Row]) -> None:
             file_system, root = FileSystem.from_uri(uri)
             for old, new in rows:
                 source, target = file_system.get_file_info([f"{root}/{old}", f"{root}/{new}"])
@@ -66,14 +76,14 @@ class DropFolder:
 
         moves.foreachPartition(move_all)
 
-    def _stream_reader(self):
-        return self.folder.spark.readStream.options(**file_stream_options(self.folder.spark))
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """Read by pattern, because Spark would take a subfolder named like ``a=b`` for the folder's only content."""
+        return reader.format("binaryFile").schema(_BINARY_FILE).load((self.folder / f"*{self.extension}").path)
 
-    def _whole_files(self, reader) -> DataFrame:
-        options = {"pathGlobFilter": f"*{self.extension}", "ignoreMissingFiles": "true"}
-        files = reader.format("binaryFile").schema(_BINARY_FILE).options(**options).load(self.folder.path)
+    def _described(self, files: DataFrame) -> DataFrame:
         name = F.substring_index("path", "/", -1)
-        return files.select(
+        lies_directly_here = F.substring_index("path", "/", -2) == self._file_path(name)
+        return files.where(lies_directly_here).select(
             self._file_path(name),
             name.alias("file_name"),
             F.col("modificationTime").alias("modified_at"),
@@ -81,4 +91,4 @@ class DropFolder:
         )
 
     def _file_path(self, name: Column) -> Column:
-        return F.concat(F.lit(f"{PurePosixPath(self.folder.path).name}/"), name).alias("file_path")
+        return F.concat(F.lit(f"{PurePosixPath(unquote(self.folder.uri())).name}/"), name).alias("file_path")

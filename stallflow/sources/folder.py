@@ -24,6 +24,10 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
+    def holds(self, pattern: str) -> bool:
+        """Whether anything in the folder matches a wildcard pattern."""
+        return bool(self._file_system.globStatus((self / pattern)._location))
+
     def create(self) -> "Folder":
         self._file_system.mkdirs(self._location)
         return self

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallflow.functions.columns import empty_frame
 from stallflow.functions.json_values import struct_type
 from stallflow.sources.folder import Folder
 
@@ -54,7 +55,7 @@ class _BatchedTable:
 
     def _read_parts(self, names: Sequence[str]) -> DataFrame:
         if not names:
-            return self.folder.spark.range(0).select(F.inline(F.array().cast(f"array<struct<{self.schema}>>"))).limit(0)
+            return empty_frame(self.folder.spark, self.schema)
         return self.folder.spark.read.schema(self.schema).parquet(*((self.folder / name).path for name in names))
 
 

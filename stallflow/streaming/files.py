@@ -73,11 +73,14 @@ class ShopPublisher(StreamJob):
         for batch_id in range(len(finished), len(self._claims.batches()) + 1):
             files = self.drop.read()
             claimed = self._claims.append(files.hint("rebalance"), batch_id)
-            self.process(files.join(claimed, claimed.columns, "left_semi"), batch_id)
+            self._publish_files(files.join(claimed, claimed.columns, "left_semi"), batch_id)
         return self
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        items = shop_files.with_products(shop_files.audit(batch, self.processed_suffix)).select(
+        self._publish_files(batch.dropDuplicates(["file_name"]), batch_id)
+
+    def _publish_files(self, files: DataFrame, batch_id: int) -> None:
+        items = shop_files.with_products(shop_files.audit(files, self.processed_suffix)).select(
             *("file_path", "file_name", "modified_at", "status", "item_no"),
             shop_files.record_key().alias("key"),
             shop_files.repaired_json(self.now).alias("value"),
@@ -140,13 +143,18 @@ class CsvPublisher(StreamJob):
 
     def watch(self, every_seconds: int | None = SCAN_SECONDS, retries: int = 3) -> Self:
         """Publish each new file. With ``every_seconds`` None, stop after the files that are there now."""
-        return self.run(self.drop.stream_csv(self.schema.names), every_seconds, retries)
+        return self.run(self.drop.stream().select("file_name"), every_seconds, retries)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        file_names = [row.file_name for row in batch.distinct().collect()]
+        if file_names:
+            self._publish_rows(self.drop.read_csv(file_names, self.schema.names), batch_id)
+
+    def _publish_rows(self, rows: DataFrame, batch_id: int) -> None:
         problem = F.coalesce(F.when(F.isnotnull(MALFORMED), "field_count"), *map(_field_problem, self.schema))
         value = json_record(*(_typed(field).alias(field.name) for field in self.schema))
         text = F.coalesce(MALFORMED, F.to_csv(F.struct(*self.schema.names)))
-        checked = batch.withColumn("problem", problem).select(
+        checked = rows.withColumn("problem", problem).select(
             "file_path", F.when(F.isnull("problem"), value).otherwise(text).alias("record"), "problem"
         )
         with cached(checked):

@@ -22,7 +22,8 @@ from stallflow.streaming.job import LogConsumer, StreamJob, cached
 _POSITION = "topic string, partition_id int, record_offset bigint"
 _QUARANTINED = f"{_POSITION}, ts timestamp, record_key binary, record_value binary, problem string"
 _DOCUMENT = """
-    doc_id string, product_id string, name string, category string, document string, headers map<string, string>"""
+    doc_id string, product_id string, name string, category string, document string, record_key binary,
+    headers map<string, string>"""
 
 
 @dataclass(frozen=True)
@@ -74,8 +75,8 @@ class LakeLanding(LogConsumer):
 class SearchIndex(StreamJob):
     """Loads a product topic into the table of search ``documents``.
 
-    A document's id is its record's position, so a replay overwrites documents instead of adding them. Keys are ignored
-    and nothing is deleted. Values that are not JSON objects go to ``quarantine``.
+    A document's id is its record's position, so a replay overwrites documents instead of adding them. Keys and headers
+    are only kept to trace a document, and nothing is deleted. Values that are not JSON objects go to ``quarantine``.
     """
 
     def __init__(self, workspace: Workspace):
