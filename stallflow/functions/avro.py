@@ -25,7 +25,7 @@ def search_frame(
     client_id: ColumnOrName, words: ColumnOrName, timestamp_ms: ColumnOrName, schema_id: int = SEARCH_SCHEMA_ID
 ) -> Column:
     """The framed record. The words are written as one block."""
-    block = F.aggregate(words, _long(F.array_size(words)), lambda encoded, word: F.concat(encoded, _string(word)))
+    block = F.aggregate(words, _size(F.array_size(words)), lambda encoded, word: F.concat(encoded, _string(word)))
     return F.concat(
         F.lit(b"\x00" + schema_id.to_bytes(4, "big", signed=True)),
         _string(client_id),
@@ -62,8 +62,13 @@ def _long(number: ColumnOrName) -> Column:
     return let(F.shiftleft(signed, 1).bitwiseXOR(F.shiftright(signed, 63)), groups)
 
 
+def _size(count: Column) -> Column:
+    """A count, which nearly always fits in one byte."""
+    return F.when(count < 64, F.unhex(F.hex(count * 2))).otherwise(_long(count))
+
+
 def _string(text: ColumnOrName) -> Column:
-    return F.concat(_long(F.octet_length(text)), column(text).cast("binary"))
+    return F.concat(_size(F.octet_length(text)), column(text).cast("binary"))
 
 
 def _decode_batch(frames: pa.Array) -> pa.Array:

@@ -9,6 +9,9 @@ from stallflow.functions.columns import ColumnOrName, column, let
 
 ISO_MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
+# The form that nearly all times come in, and that Spark's cast reads correctly and much faster.
+_USUAL_FORM = r"\A[12]\d{3}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?Z?\z"
+
 _ISO_8601 = r"""(?x) \A
     (?<year>(?!0000)\d{4}) (?<dash>-?) (?<month>\d\d) \k<dash> (?<day>\d\d)
     (?: [T\x20] (?<hour>[01]\d|2[0-3])
@@ -62,5 +65,9 @@ def parse_iso(text: ColumnOrName) -> Column:
         minutes = (days * 24 + hour - zone_hour) * 60 + minute - zone_minute
         return F.timestamp_seconds(minutes * 60 + F.get(parts, 3).cast("decimal(8,6)"))
 
-    parts = F.split(F.regexp_replace(text, _ISO_8601, _ISO_PARTS), " ")
-    return F.when(F.rlike(text, F.lit(_ISO_8601)), let(parts, assemble))
+    def parse(source: Column) -> Column:
+        by_cast = F.concat(F.rtrim(source, F.lit("Z")), F.lit("Z")).try_cast("timestamp")
+        by_parts = let(F.split(F.regexp_replace(source, _ISO_8601, _ISO_PARTS), " "), assemble)
+        return F.when(source.rlike(_USUAL_FORM), by_cast).when(source.rlike(_ISO_8601), by_parts)
+
+    return let(text, parse)

@@ -17,7 +17,10 @@ from stallflow.sources.workspace import Workspace
 # A word that only ever occurs in one label has this many votes. Whole numbers add up the same in any order.
 _FULL_VOTE = 10_000
 
-# A word that every product has. Its votes are the labels' overall shares, which decide when no other word is known.
+# A word says nothing about a label that gets less than this share of it.
+_TELLING_SHARE = 0.1
+
+# A word that every product has. It votes for the most common label, which decides when no other word is known.
 _EVERY_PRODUCT = ""
 
 
@@ -38,11 +41,12 @@ class CategoryModel:
     @classmethod
     def fit(cls, training: DataFrame) -> "CategoryModel":
         counts = reusable(training.select("label", F.explode("words").alias("word")).groupBy("word", "label").count())
-        totals = counts.groupBy("word").agg(F.sum("count").alias("total"))
+        totals = counts.groupBy("word").agg(F.sum("count").alias("total"), F.max("count").alias("most"))
         # Counting one product more than there were keeps a word that was seen once from being certain.
-        strength = F.pow(F.col("count") / (F.col("total") + 1), 2) * _FULL_VOTE
-        vote = F.when(F.col("word") == _EVERY_PRODUCT, F.ceil(strength)).otherwise(F.floor(strength))
-        return cls(lookup(counts, totals, ["word"], ["label"]).select("word", "label", vote.alias("vote")).where("vote > 0"))
+        share = F.col("count") / (F.col("total") + 1)
+        is_fallback = (F.col("word") == _EVERY_PRODUCT) & (F.col("count") == F.col("most"))
+        telling = lookup(counts, totals, ["word"], ["label"]).where((share >= _TELLING_SHARE) | is_fallback)
+        return cls(telling.select("word", "label", F.ceil(share * share * _FULL_VOTE).alias("vote")))
 
     @classmethod
     def load(cls, workspace: Workspace, name: str) -> "CategoryModel":

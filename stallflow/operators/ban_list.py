@@ -5,51 +5,43 @@ short list of candidates, which never misses a real hit, and only those are chec
 """
 
 import json
+from collections import defaultdict
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from stallflow.functions.columns import ColumnOrName, let
+from stallflow.functions.columns import ColumnOrName
 from stallflow.functions.text import fold_case, longest
-from stallflow.operators.sizing import reusable
-from stallflow.operators.skew import lookup
-from stallflow.operators.substring import substring_join
+from stallflow.operators.substring import with_occurrences
 from stallflow.operators.word_lists import SHOP, list_periods, open_periods
 from stallflow.settings import INLINE_ENTRIES
 
 # Fields are in the order in which entries apply: longest first, then oldest first. Times are epoch microseconds.
-_ENTRY = """struct<
-    shortness: int, valid_from: bigint, opened_seq: bigint, valid_to: bigint, word: string, probe: string>"""
+_ENTRY = "struct<shortness: int, valid_from: bigint, opened_seq: bigint, valid_to: bigint, word: string>"
 
-# What separates the words of case-folded text. Capital iota is among them because a combining mark folds to it.
-_SEPARATORS = "[[^\\p{L}\\p{N}_]\N{GREEK CAPITAL LETTER IOTA}]+"
+_BETWEEN_LETTERS = r"\P{L}+"
 
-# Put in front of every text, as the probe of entries that have nothing else to be found by.
-_ALWAYS = "_"
+# A letter without case that is put in front of every text, as the needle of entries that have no other.
+_ALWAYS = "\N{LATIN LETTER DENTAL CLICK}"
 
 
 class BanList:
     """Banned entries, to be found either as whole words or anywhere in a text.
 
-    Each entry has a probe: a piece of it that a text must hold for the entry to match. A short list is looked up inside
-    the row, without a shuffle. A list beyond ``INLINE_ENTRIES`` is joined to the texts instead.
+    Each entry has a needle: a piece of it that a text must hold for the entry to match. For a short list of whole
+    words that is a run of letters, which built-in functions look up. All other lists go through a substring search.
     """
 
     def __init__(self, periods: DataFrame, *, whole_words: bool, by_time: bool):
         self.whole_words = whole_words
         self.by_time = by_time
-        # Masking writes asterisks, which a later entry may then match, so a probe never contains one.
-        pieces = F.split(fold_case("word"), _SEPARATORS if whole_words else "[* ]")
-        self._entries = periods.select(
-            F.struct(
-                (-F.length("word")).alias("shortness"),
-                F.unix_micros("valid_from").alias("valid_from"),
-                "opened_seq",
-                F.unix_micros("valid_to").alias("valid_to"),
-                "word",
-                F.regexp_replace(longest(pieces), r"\A\z", _ALWAYS).alias("probe"),
-            ).alias("entry")
+        self._entries = periods.selectExpr(
+            "-length(word) AS shortness",
+            "unix_micros(valid_from) AS valid_from",
+            "opened_seq",
+            "unix_micros(valid_to) AS valid_to",
+            "word",
         )
 
     @classmethod
@@ -64,61 +56,44 @@ class BanList:
 
     def size(self) -> int:
         """The number of entries; for a list with its history, of periods."""
-        return self._entries.count() if self._inline_entries is None else len(self._inline_entries)
+        return self._entries.count() if self._short_list is None else len(self._short_list)
 
     def with_candidates(self, rows: DataFrame, text: ColumnOrName, row_id: str = "seq") -> DataFrame:
         """Add ``candidates``: the entries that may occur in ``text``, longest first and then in the order added."""
         haystack = F.concat_ws(" ", F.lit(_ALWAYS), fold_case(text))
-        if self._inline_entries is None:
-            return self._join_candidates(rows, haystack, row_id)
-        found = self._find_by_word(haystack) if self.whole_words else self._find_anywhere(haystack)
-        return rows.withColumn("candidates", _ordered_words(F.filter(found, self._in_force)))
+        if self.whole_words and self._short_list is not None:
+            found = self._look_up_letter_runs(rows, haystack)
+        else:
+            # Masking writes asterisks, which a later entry may then match, so a needle never contains one.
+            found = with_occurrences(rows, haystack, self._with_needles(r" *\* *"), row_id)
+        in_force = F.filter("occurrences", _in_force_at_row_time) if self.by_time else "occurrences"
+        return found.withColumn("candidates", F.array_distinct(F.sort_array(in_force)["word"])).drop("occurrences")
 
     @cached_property
-    def _inline_entries(self) -> list[Row] | None:
+    def _short_list(self) -> list[Row] | None:
         limit = INLINE_ENTRIES.get(self._entries.sparkSession)
-        rows = self._entries.withColumn("hash", F.hash("entry.probe")).take(limit + 1)
+        rows = self._with_needles(_BETWEEN_LETTERS).take(limit + 1)
         return rows if len(rows) <= limit else None
 
-    def _in_force(self, entry: Column) -> Column:
-        if not self.by_time:
-            return F.lit(True)
-        time = F.unix_micros("ts")
-        return (entry["valid_from"] <= time) & F.coalesce(entry["valid_to"] > time, F.lit(True))
-
-    def _find_by_word(self, haystack: Column) -> Column:
-        """Look each word of the text up in a literal hash table. Spark would search a literal map entry by entry."""
-        slots = [[] for _ in range(2 * len(self._inline_entries) + 1)]
-        for row in self._inline_entries:
-            slots[row.hash % len(slots)].append(row.entry.asDict())
-        table = _literal(slots, f"array<array<{_ENTRY}>>")
-
-        def entries_of(word: Column) -> Column:
-            return F.filter(F.get(table, F.pmod(F.hash(word), len(slots))), lambda entry: entry["probe"] == word)
-
-        return F.flatten(F.transform(F.split(haystack, _SEPARATORS), entries_of))
-
-    def _find_anywhere(self, haystack: Column) -> Column:
-        entries = _literal([row.entry.asDict() for row in self._inline_entries], f"array<{_ENTRY}>")
-        return let(haystack, lambda text: F.filter(entries, lambda entry: F.contains(text, entry["probe"])))
-
-    def _join_candidates(self, rows: DataFrame, haystack: Column, row_id: str) -> DataFrame:
-        needle = fold_case("entry.word") if self.whole_words else F.col("entry.probe")
-        entries = reusable(self._entries.withColumn("needle", needle))
-        texts = rows.select(row_id, haystack.alias("text"), *(["ts"] if self.by_time else []))
-        occurrences = substring_join(texts, entries.select("needle").distinct(), row_id).drop("text")
-        found = (
-            lookup(occurrences, entries, ["needle"], [row_id], "inner")
-            .where(self._in_force(F.col("entry")))
-            .groupBy(row_id)
-            .agg(_ordered_words(F.collect_list("entry")).alias("candidates"))
+    def _with_needles(self, separator: str) -> DataFrame:
+        piece = longest(F.split(fold_case("word"), separator))
+        return self._entries.withColumn("needle", F.regexp_replace(piece, r"\A\z", _ALWAYS))
+
+    def _look_up_letter_runs(self, rows: DataFrame, haystack: Column) -> DataFrame:
+        """Spark searches a literal map entry by entry, so a hashed ``IN`` list first weeds out the harmless runs."""
+        by_needle = defaultdict(list, {_ALWAYS: []})
+        for entry in self._short_list:
+            by_needle[entry.needle].append(entry.asDict())
+        entries = F.from_json(F.lit(json.dumps(by_needle, ensure_ascii=False)), f"map<string, array<{_ENTRY}>>")
+        needles = ", ".join(f"'{letters}'" for letters in by_needle)
+        suspects = F.array_distinct(F.expr(f"filter(_runs, run -> run IN ({needles}))"))
+        return (
+            rows.withColumn("_runs", F.split(haystack, _BETWEEN_LETTERS))
+            .withColumn("occurrences", F.flatten(F.transform(suspects, lambda run: entries[run])))
+            .drop("_runs")
         )
-        return rows.join(found, row_id, "left").withColumn("candidates", F.coalesce("candidates", F.array()))
 
 
-def _ordered_words(entries: Column) -> Column:
-    return F.array_distinct(F.sort_array(entries)["word"])
-
-
-def _literal(value: list, data_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value, ensure_ascii=False)), data_type)
+def _in_force_at_row_time(entry: Column) -> Column:
+    time = F.unix_micros("ts")
+    return (entry["valid_from"] <= time) & F.coalesce(entry["valid_to"] > time, F.lit(True))

@@ -36,9 +36,8 @@ def snapshot_records(table: DataFrame, name: str, key: str, topic_prefix: str) -
         F.lit("r").alias("op"),
         now,
     )
-    any_fixed_order = [F.xxhash64(key).alias("key_hash")]
     topic = f"{topic_prefix}.{name}"
-    return outgoing(spread(table), topic, J.json_record(key), event, order=any_fixed_order, ts=F.current_timestamp())
+    return outgoing(spread(table), topic, J.json_record(key), event, order=None, ts=F.current_timestamp())
 
 
 def with_event(log: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stallflow.functions.text import literal_pattern, masked
 from stallflow.operators.ban_list import BanList
 from stallflow.operators.ordered import as_of, latest, switched_on_periods
-from stallflow.operators.sizing import is_small, reusable, spread
+from stallflow.operators.sizing import is_small, reusable
 from stallflow.operators.skew import lookup
 
 BLOCKED_CONTENT = "[BLOCKED]"
@@ -55,7 +55,7 @@ def with_block_state(messages: DataFrame, periods: DataFrame) -> DataFrame:
 def censor(messages: DataFrame, ban_list: BanList) -> DataFrame:
     """Add ``filtered_content``, in which banned text is masked even inside other words, and ``was_filtered``."""
     found = F.exists("candidates", lambda word: F.rlike("content", literal_pattern(word)))
-    censored = ban_list.with_candidates(spread(messages), "content").withColumns(
+    censored = ban_list.with_candidates(messages, "content").withColumns(
         {
             "filtered_content": masked("content", "candidates", whole_words=False),
             "was_filtered": F.coalesce(found, F.lit(False)),
@@ -66,7 +66,7 @@ def censor(messages: DataFrame, ban_list: BanList) -> DataFrame:
 
 def moderate(messages: DataFrame, periods: DataFrame, ban_list: BanList, drop_blocked: bool = False) -> DataFrame:
     """Hide the content of messages from blocked senders, or drop those messages, and censor all others."""
-    checked = with_block_state(censor(messages, ban_list), periods)
+    checked = censor(with_block_state(messages, periods), ban_list)
     blocked = F.col("was_blocked")
     moderated = checked.withColumns(
         {

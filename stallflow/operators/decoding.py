@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from stallflow.functions import json_values as J
 from stallflow.functions.avro import SEARCH_SCHEMA_ID, decode_search, frame_schema_id
-from stallflow.functions.columns import translated, with_computed
+from stallflow.functions.columns import let, translated, with_computed
 from stallflow.functions.text import utf8_text
 from stallflow.functions.times import parse_iso
 from stallflow.operators.ordered import row_count, running
@@ -135,9 +135,8 @@ def with_request(log: DataFrame, fails: Column | None = None) -> DataFrame:
 
     ``fails`` is a condition on those fields that marks a decoded request as failed.
     """
-    time_text = J.as_string(J.member("json", "timestamp"))
-    sent_at = F.when(time_text.rlike("[T ]"), parse_iso(time_text)).alias("sent_at")
-    request = F.struct(*J.typed_members("json", "id bigint, content string"), sent_at)
+    sent_at = let(J.as_string(J.member("json", "timestamp")), lambda text: F.when(text.rlike("[T ]"), parse_iso(text)))
+    request = F.struct(*J.typed_members("json", "id bigint, content string"), sent_at.alias("sent_at"))
     complete = F.expr("request.id IS NOT NULL AND request.content IS NOT NULL AND request.sent_at IS NOT NULL")
     outcome = (
         F.when(F.isnull("id"), UNDECODABLE)

@@ -12,7 +12,7 @@ from stallflow.functions.json_values import json_record
 from stallflow.operators.ordered import first_rows, first_rows_per_key
 from stallflow.operators.sizing import reusable, spread
 from stallflow.operators.skew import fan_out, lookup
-from stallflow.operators.substring import substring_join
+from stallflow.operators.substring import with_occurrences
 from stallflow.operators.top_matches import contending_matches
 from stallflow.sources.scratch import materialize
 from stallflow.sources.topics import outgoing
@@ -37,11 +37,12 @@ def keyword_matches(counts: DataFrame, products: DataFrame) -> DataFrame:
         F.lower("description").alias("description"),
         F.transform("tags", lambda tag: F.lower(tag)).alias("tags"),
     )
-    found = substring_join(lowered.withColumn("text", F.concat_ws(" ", "description", "tags")), words, "seq")
+    found = with_occurrences(lowered, F.concat_ws(" ", "description", "tags"), words, "seq")
     in_tags = F.size(F.filter("tags", lambda tag: F.contains(tag, "needle")))
     positions = F.when(F.contains("description", "needle"), F.size("tags")).otherwise(F.col("in_tags"))
     return (
-        found.withColumn("in_tags", in_tags)
+        found.select("product_name", "description", "tags", F.inline("occurrences"))
+        .withColumn("in_tags", in_tags)
         .withColumn("positions", positions)
         .groupBy(F.col("needle").alias("word"), "product_name")
         .agg(
@@ -92,7 +93,8 @@ def first_overall(counts: DataFrame, products: DataFrame, limit: int = LIST_LENG
 def recommendation_records(best: DataFrame, topic: str) -> DataFrame:
     """One JSON record per recommendation, keyed by client so that it can be served."""
     value = json_record("client_id", "rank", "product_name", "match_count", "matched_words")
-    return outgoing(best, topic, "client_id", value, order=["client_id", "rank"], ts=F.current_timestamp())
+    in_order = best.sortWithinPartitions("client_id", "rank")
+    return outgoing(in_order, topic, "client_id", value, order=None, ts=F.current_timestamp())
 
 
 def _by_word(counts: DataFrame) -> DataFrame:

@@ -5,8 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from stallflow.settings import SMALL_INPUT_BYTES
 from stallflow.sources.scratch import materialize
 
-# Inputs in this range are worth several cores, but are often a single Parquet row group and so a single task.
-_FEW_SPLITS_BYTES = range(1 << 20, 256 << 20)
+# Less input than this is not worth a second core.
+_ONE_CORE_BYTES = 1 << 20
+
+# Spark doesn't cut files into smaller splits than this.
+_MIN_SPLIT_BYTES = 4 << 20
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -25,10 +28,9 @@ def task_count(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Share a modest input among the cores before costly per-row work. Large inputs are left unshuffled."""
-    if rows.isStreaming or input_bytes(rows) not in _FEW_SPLITS_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    """Before costly per-row work, share out an input too modest to give every core a split. Others stay unshuffled."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if _ONE_CORE_BYTES <= input_bytes(rows) < cores * _MIN_SPLIT_BYTES else rows
 
 
 def reusable(rows: DataFrame) -> DataFrame:

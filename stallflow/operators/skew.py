@@ -96,7 +96,12 @@ def lookup(
     Hot keys are salted by ``spread_by``, which should tell their rows apart. Adaptive execution alone can't be relied
     on here: it doesn't split a join whose other side comes straight out of an aggregation.
     """
-    hot = None if _will_be_broadcast(table) else find_hot_keys(rows, keys, [F.xxhash64(*spread_by)])
+    # Spark's estimates ignore explode and multiply across joins, so it may take ``rows`` for the smaller side.
+    if how == "inner" and _fits_broadcast(rows) and not _fits_broadcast(table):
+        table = materialize(table)
+    if _fits_broadcast(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    hot = find_hot_keys(rows, keys, [F.xxhash64(*spread_by)])
     if hot is None:
         return rows.join(table, list(keys), how)
     salted, copies = (side.fillna(0, SLICE) for side in (hot.sliced(rows), hot.replicated(table)))
@@ -129,7 +134,7 @@ def fan_out(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id:
     return tiles.drop("_rows", "_cols")
 
 
-def _will_be_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's own size check already lets it join ``table`` without shuffling the other side."""
-    limit = table.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().analyzed().stats().sizeInBytes()) <= limit
+def _fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size that Spark expects of ``rows`` is within the session's limit for a broadcast."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) <= limit

@@ -1,27 +1,71 @@
-"""An exact "text contains needle" join for two sides that are both large."""
+"""Finds which of many needles each text contains, without testing every pair.
 
-from pyspark.sql import DataFrame
+Spark has no search for many strings at once. Needles up to ``BROADCAST_CHARACTERS`` are sent to the texts and found in
+one pass by an Aho-Corasick automaton, with no shuffle. More needles than that are joined to the texts' vocabulary.
+"""
+
+from collections.abc import Callable, Iterator
+
+import ahocorasick
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from stallflow.functions.columns import with_computed
 from stallflow.functions.text import longest
 from stallflow.operators.sizing import reusable
 from stallflow.operators.skew import lookup
+from stallflow.settings import BROADCAST_CHARACTERS
 
-# Longer needles are looked up by this many characters and then checked in full.
+# In the join, longer needles are looked up by this many characters and then checked in full.
 _ANCHOR_LENGTH = 16
 
 
-def substring_join(texts: DataFrame, needles: DataFrame, text_id: str) -> DataFrame:
-    """One row per row of ``texts`` and ``needle`` that occurs literally in its ``text``.
+def with_occurrences(rows: DataFrame, text: Column, needles: DataFrame, row_id: str) -> DataFrame:
+    """Add ``occurrences``: as structs in any order, the rows of ``needles`` whose ``needle`` occurs in ``text``.
+
+    ``row_id`` is unique in ``rows``. Needles are matched literally, and must hold more than spaces.
+    """
+    fits = needles.agg(F.sum(F.length("needle"))).scalar() <= BROADCAST_CHARACTERS.get(rows.sparkSession)
+    all_or_none = needles.where(fits).toArrow()
+    if all_or_none.num_rows:
+        return with_computed(rows, "occurrences", _automaton_search(needles, all_or_none)(text))
+
+    texts = rows.select(row_id, text.alias("text"))
+    pairs = _vocabulary_join(texts, needles.select("needle").distinct(), row_id)
+    found = lookup(pairs, needles, ["needle"], [row_id], "inner").groupBy(row_id)
+    listed = found.agg(F.collect_list(F.struct(*needles.columns)).alias("occurrences"))
+    return rows.join(listed, row_id, "left").withColumn("occurrences", F.coalesce("occurrences", F.array()))
+
+
+def _automaton_search(needles: DataFrame, table: pa.Table) -> Callable[[Column], Column]:
+    shared = needles.sparkSession.sparkContext.broadcast(table.to_struct_array().combine_chunks())
+
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        automaton = ahocorasick.Automaton()
+        for number, needle in enumerate(shared.value.field("needle").to_pylist()):
+            automaton.add_word(needle, (*automaton.get(needle, ()), number))
+        automaton.make_automaton()
+        for texts in batches:
+            ends, numbers = [0], []
+            for text in texts.to_pylist():
+                numbers.extend({number for _, hit in automaton.iter(text or "") for number in hit})
+                ends.append(len(numbers))
+            yield pa.ListArray.from_arrays(ends, shared.value.take(pa.array(numbers, pa.int32())))
+
+    return F.arrow_udf(search, T.ArrayType(needles.schema))
+
 
-    ``text_id`` is unique in ``texts``. Needles are distinct and hold more than spaces.
+def _vocabulary_join(texts: DataFrame, needles: DataFrame, row_id: str) -> DataFrame:
+    """The pairs of ``row_id`` and ``needle``, for two sides that are both large.
 
     The part of a needle between spaces can only occur inside one space-separated chunk of a text. So the fragments of
     the distinct chunks, of which there are far fewer than there is text, are equi-joined to those parts. That leaves a
     few candidates per text, and only they are compared with the whole text.
     """
     anchors = needles.select("needle", F.substring(longest(F.split("needle", " ")), 1, _ANCHOR_LENGTH).alias("anchor"))
-    chunks = texts.select(text_id, F.explode(F.array_distinct(F.split("text", " "))).alias("chunk"))
+    chunks = texts.select(row_id, F.explode(F.array_distinct(F.split("text", " "))).alias("chunk"))
     chunk_id = F.xxhash64("chunk").alias("chunk_id")
     from_each_position = F.regexp_extract_all("chunk", F.lit(f"(?s)(?=(.{{1,{_ANCHOR_LENGTH}}}))"), 1)
     fragments = (
@@ -32,6 +76,6 @@ def substring_join(texts: DataFrame, needles: DataFrame, text_id: str) -> DataFr
         .select("chunk_id", F.left("tail", "length").alias("anchor"))
     )
     in_chunks = lookup(fragments, anchors, ["anchor"], ["chunk_id"], "inner").select("chunk_id", "needle").distinct()
-    in_texts = lookup(chunks.select(text_id, chunk_id), reusable(in_chunks), ["chunk_id"], [text_id], "inner")
-    candidates = in_texts.select(text_id, "needle").repartition(text_id).distinct()
-    return texts.join(candidates, text_id).where(F.contains("text", "needle"))
+    in_texts = lookup(chunks.select(row_id, chunk_id), reusable(in_chunks), ["chunk_id"], [row_id], "inner")
+    candidates = in_texts.select(row_id, "needle").repartition(row_id).distinct()
+    return texts.join(candidates, row_id).where(F.contains("text", "needle")).select(row_id, "needle")

@@ -54,16 +54,15 @@ def rank_products(searches: DataFrame, products: DataFrame, limit: int = 10) ->
     A store's product competes with its latest version only. Any one word of the term is enough to be found.
     """
     documents = materialize(_documents(products))
-    words = F.explode(F.array_distinct(tokens("search_term")))
-    asked = searches.select("search_term").distinct().withColumn("word", words)
-    contenders = contending_matches(
-        asked, _postings(documents), query="search_term", item="seq", weight="weight", limit=limit
-    )
-    scored = contenders.groupBy("search_term", "seq").agg(
+    terms = materialize(searches.groupBy("search_term").agg(F.min("seq").alias("term_id")))
+    asked = terms.select("term_id", F.explode(F.array_distinct(tokens("search_term"))).alias("word"))
+    postings = _postings(documents)
+    contenders = contending_matches(asked, postings, query="term_id", item="seq", weight="weight", limit=limit)
+    scored = contenders.groupBy("term_id", "seq").agg(
         (F.sum("weight") / _SCORE_UNITS).alias("score"), F.count("*").cast("int").alias("matched_words")
     )
-    best = reusable(first_rows_per_key(scored, ["search_term"], [F.desc("score"), "seq"], limit))
-    return lookup(best, documents.drop("words"), ["seq"], ["search_term"], "inner").select(
+    best = reusable(first_rows_per_key(scored, ["term_id"], [F.desc("score"), "seq"], limit).join(terms, "term_id"))
+    return lookup(best, documents.drop("words"), ["seq"], ["term_id"]).select(
         "search_term", "rank", "seq", "store_id", "product_id", "name", "score", "matched_words"
     )
 

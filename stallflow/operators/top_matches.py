@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stallflow.operators.ordered import first_rows_per_key
 from stallflow.operators.sizing import is_small
 from stallflow.operators.skew import fan_out, lookup
+from stallflow.settings import MIN_SLICE_ROWS
 from stallflow.sources.scratch import materialize
 
 
@@ -17,25 +18,36 @@ def contending_matches(
     ``asked`` has one row per ``query`` and word, and ``postings`` one per word and ``item``. An item's score must be a
     sum of positive multiples of its postings' ``weight``, with ties going to the least item and null last.
 
-    An item that matches only a query's most common word, and is not among that word's own best, is beaten by all of
-    those. So the longest list of each query is never expanded: it is only probed for the items that the query's other
-    words, and the head of that list, put forward. Every item that is returned comes with all of its matches.
+    A word that many queries ask for and many items hold would make the join quadratic. But an item that matches a query
+    through one word only, and is not among that word's own best, is beaten by all of those. So the longest such list of
+    each query is never expanded: it is only probed for the items that its head and the query's other words put forward.
+    Every item that is returned comes with all of its matches.
     """
     if is_small(asked) and is_small(postings):
         return fan_out(asked, postings, "word", query, item)
+    asked, postings = materialize(asked), materialize(postings)
+    common_words = materialize(_common_words(asked, postings, limit))
+    if common_words.isEmpty():
+        return fan_out(asked, postings, "word", query, item)
 
-    postings = materialize(postings)
-    lengths = postings.groupBy("word").agg(F.count("*").alias("_length"))
-    known = materialize(lookup(asked, lengths, ["word"], [query], "inner"))
-    longest = known.groupBy(query).agg(F.max_by(F.struct(*asked.columns), F.struct("_length", "word")).alias("_common"))
-    longest = materialize(longest)
-    rarer = lookup(known, longest, [query], ["word"], "inner").where("word != _common.word").drop("_length")
-    rarer_matches = materialize(fan_out(materialize(rarer), postings, "word", query, item))
-
-    heads = first_rows_per_key(postings, ["word"], [F.desc(weight), F.asc_nulls_last(item)], limit).select("word", item)
-    from_heads = lookup(longest.select(query, "_common", "_common.word"), heads, ["word"], [query], "inner")
-    contenders = rarer_matches.select("_common", item).unionByName(from_heads.select("_common", item)).distinct()
+    longest_list = F.max_by(F.struct(*asked.columns), F.struct("_length", "word")).alias("_common")
+    spared = materialize(lookup(asked, common_words, ["word"], [query], "inner").groupBy(query).agg(longest_list))
+    others = lookup(asked, spared, [query], ["word"]).where("word IS DISTINCT FROM _common.word").drop("_common")
+    expanded = materialize(fan_out(materialize(others), postings, "word", query, item))
+
+    common_postings = lookup(postings, common_words.select("word"), ["word"], [item], "left_semi")
+    heads = first_rows_per_key(common_postings, ["word"], [F.desc(weight), F.asc_nulls_last(item)], limit)
+    from_heads = lookup(spared.select("*", "_common.word"), heads.select("word", item), ["word"], [query], "inner")
+    from_others = lookup(expanded.select(query, item), spared, [query], [item], "inner")
     # Wrapped in a struct, a null item equals itself.
-    probes = materialize(contenders.select("_common.*", F.struct(item).alias("_item")))
-    common_matches = lookup(probes, postings.withColumn("_item", F.struct(item)), ["word", "_item"], [query], "inner")
-    return rarer_matches.drop("_common").unionByName(common_matches.drop("_item"))
+    probes = from_others.unionByName(from_heads.drop("word")).select("_common.*", F.struct(item).alias("_item"))
+    probed = materialize(common_postings.withColumn("_item", F.struct(item)))
+    return expanded.unionByName(lookup(probes, probed, ["word", "_item"], [query], "inner").drop("_item").distinct())
+
+
+def _common_words(asked: DataFrame, postings: DataFrame, limit: int) -> DataFrame:
+    """The words whose lists, beyond their heads, would add a task's worth of rows or more to the join."""
+    lengths = postings.groupBy("word").agg(F.count("*").alias("_length"))
+    surplus = F.col("count") * (F.col("_length") - limit)
+    sized = lengths.join(asked.groupBy("word").count(), "word")
+    return sized.where(surplus > MIN_SLICE_ROWS.get(asked.sparkSession)).select("word", "_length")

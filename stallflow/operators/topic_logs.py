@@ -40,7 +40,8 @@ def topic_matches(patterns: Sequence[str]) -> Column:
 
 def distinct_records(log: DataFrame) -> DataFrame:
     """Each record once. A resend under another offset is a record of its own."""
-    return log.dropDuplicates(POSITION)
+    # Copies are equal throughout. Comparing whole rows spares the sorts of dropDuplicates, but maps can't be compared.
+    return log.dropDuplicates(POSITION) if "headers" in log.columns else log.distinct()
 
 
 def with_headers(log: DataFrame) -> DataFrame:

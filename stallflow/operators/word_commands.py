@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stallflow.functions.columns import stable_id, translated
 from stallflow.functions.text import non_blank_items, non_empty, stripped
-from stallflow.operators.ordered import previous, running, total
+from stallflow.operators.ordered import previous, row_count, running, total
 from stallflow.operators.sizing import reusable
 from stallflow.operators.skew import lookup
 from stallflow.operators.word_lists import ADD_ACTIONS, REMOVE_ACTIONS, SHOP, current_words
@@ -91,12 +91,12 @@ def replay(commands: DataFrame, initial_words: DataFrame) -> Replay:
     left_banned = changes.groupBy("era", "word").agg(last_change.alias("last")).where("last.bans")
     lifted = lookup(left_banned.select("era", "word"), clears, ["era"], ["word"], "inner")
     updates = changes.where(F.isnotnull("seq")).unionByName(lifted, allowMissingColumns=True)
+    numbered = running(reusable(updates), [], [*_STEP_ORDER, "word"], number=row_count())
     return Replay(
         answers=_answers(calls, steps),
-        updates=updates.select(
+        updates=numbered.select(
+            F.col("number").alias("seq"),
             "ts",
-            F.col("seq").alias("command_seq"),
-            "item",
             F.when(F.col("bans"), ADD_ACTIONS[SHOP]).otherwise(REMOVE_ACTIONS[SHOP]).alias("action"),
             "word",
             translated("command", UPDATE_SOURCES).alias("source"),

@@ -5,15 +5,16 @@ basket, and the walk goes from words to baskets and back, which costs only as mu
 """
 
 from collections.abc import Iterator
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallflow.operators.sizing import reusable
-from stallflow.operators.skew import fan_out, lookup
+from stallflow.operators.skew import SLICE, HotKeys, fan_out, find_hot_keys, lookup
 from stallflow.sources.scratch import materialize
 
-_STEPS_PER_CHECK = 3
+_STEPS_PER_CHECK = 4
 
 
 def rank_words(searches: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -59,17 +60,18 @@ def _visits(members: DataFrame, damping: float, tolerance: float) -> DataFrame:
     Links are symmetric, so Chebyshev weights apply and cut the number of steps to about a third.
     """
     # A weightless basket of its own carries each word's last two values through a step, which saves a join.
-    own = members.select("word").distinct().selectExpr("word", "word AS owner", "0 AS basket", "0 AS weight", "1 AS size")
+    words = members.select("word").distinct()
+    own = words.selectExpr("word", "word AS owner", "0 AS basket", "0 AS weight", "1 AS size")
     links = materialize(members.withColumn("owner", F.lit("")).unionByName(own))
-    words, degrees = links.agg(F.count_if(F.col("weight") == 0), F.expr("sum(weight * (size - 1))")).first()
-    even_flow = words / (1 - damping) / (degrees or 1)
-    state = links.where("weight = 0").select("word", F.lit(even_flow).alias("flow"), F.lit(even_flow).alias("last_flow"))
-
-    for step, momentum in enumerate(_chebyshev_weights(damping), start=1):
-        state = _step(links, state, damping, momentum)
-        if step % _STEPS_PER_CHECK:
-            state = reusable(state)
-            continue
+    hot = find_hot_keys(links, ["word"], ["basket"])
+    count, degrees = links.selectExpr("count_if(weight = 0)", "sum(weight * (size - 1))").first()
+    even_flow = F.lit(count / (1 - damping) / (degrees or 1))
+    state = links.where("weight = 0").select("word", even_flow.alias("flow"), even_flow.alias("last_flow"))
+
+    momenta = _chebyshev_weights(damping)
+    while True:
+        for momentum in islice(momenta, _STEPS_PER_CHECK):
+            state = _step(links, hot, state, damping, momentum)
         state = materialize(state)
         if _relative_error(state, damping) <= tolerance:
             return state.selectExpr("word", "last_flow * degree AS visits")
@@ -83,12 +85,16 @@ def _chebyshev_weights(damping: float) -> Iterator[float]:
         yield weight
 
 
-def _step(links: DataFrame, state: DataFrame, damping: float, momentum: float) -> DataFrame:
+def _step(links: DataFrame, hot: HotKeys | None, state: DataFrame, damping: float, momentum: float) -> DataFrame:
+    """Both joins take their right side as its aggregation left it, and consecutive steps share the shuffled links."""
     basket = ["basket", "owner"]
-    totals = lookup(links, state, ["word"], basket, "inner").groupBy(*basket)
-    totals = totals.agg(F.sum("flow").alias("flow"), F.sum("last_flow").alias("last_flow"))
+    if hot is None:
+        sent = links.join(state.hint("shuffle_hash"), "word")
+    else:
+        sent = hot.sliced(links).fillna(0).join(hot.replicated(state).fillna(0).hint("shuffle_hash"), ["word", SLICE])
+    totals = sent.groupBy(*basket).agg(F.sum("flow").alias("flow"), F.sum("last_flow").alias("last_flow"))
     gathered = (
-        lookup(links, totals, basket, ["word"], "inner")
+        links.join(totals.hint("shuffle_hash"), basket)
         .groupBy("word")
         .agg(
             F.expr("sum(weight * (size - 1)) AS degree"),

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallflow.operators import chat
 from stallflow.operators.ban_list import BanList
+from stallflow.operators.sizing import spread
 from stallflow.operators.word_lists import CHAT
 from stallflow.sources.tables import live_table, read_table, stream_table
 from stallflow.sources.topics import LOG_COLUMNS, header, json_fields
@@ -16,7 +17,7 @@ __all__ = ["blocklist_state", "chat_block_check", "chat_censor", "chat_moderatio
 def chat_censor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole chat archive censored with the current word list, even inside other words."""
     ban_list = BanList.current(read_table(spark, data_dir, "word_updates"), CHAT)
-    censored = chat.censor(read_table(spark, data_dir, "chat_messages"), ban_list)
+    censored = chat.censor(spread(read_table(spark, data_dir, "chat_messages")), ban_list)
     return censored.select("seq", "filtered_content", "was_filtered")
 
 

@@ -63,6 +63,6 @@ def client_preference_model(
     lists = workspace.save("category_recommendations", model.recommend())
     workspace.save("preference_model_test", preferences.evaluate(lists, training, later))
     value = json_record(*lists.columns)
-    records = outgoing(lists, topic, "client_id", value, order=["client_id", "rank"], ts=F.current_timestamp())
+    records = outgoing(lists, topic, "client_id", value, order=None, ts=F.current_timestamp())
     workspace.topics.publish(records, f"preferences-{input_version(lists)}")
     return lists

@@ -23,5 +23,8 @@ SMALL_INPUT_BYTES = Limit("spark.stallflow.smallInputBytes", 16 << 20)
 # A hot key is not cut into slices of fewer rows than this.
 MIN_SLICE_ROWS = Limit("spark.stallflow.minSliceRows", 100_000)
 
-# A list of up to this many entries, such as banned words, travels inside the query plan. Longer lists are joined.
+# A list of up to this many entries, such as banned words, travels inside the query plan.
 INLINE_ENTRIES = Limit("spark.stallflow.inlineEntries", 2_000)
+
+# Words to search texts for are broadcast up to this many characters in all. Beyond that they are joined.
+BROADCAST_CHARACTERS = Limit("spark.stallflow.broadcastCharacters", 3_000_000)

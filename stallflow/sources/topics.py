@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from stallflow.functions.columns import ColumnOrName, column
-from stallflow.operators.ordered import row_count, running
 from stallflow.operators.topic_logs import of_topics, topic_matches
 from stallflow.schemas import POSITION
 from stallflow.sources.folder import Folder
@@ -17,7 +16,7 @@ from stallflow.sources.tables import file_stream_options
 LOG_COLUMNS = (*POSITION, "ts", "ts_type", "record_key", "record_value", "headers")
 
 _STORED_LOG = """
-    partition_id int, record_offset bigint, ts timestamp, ts_type int, record_key binary, record_value binary,
+    partition_id int, send_order bigint, ts timestamp, record_key binary, record_value binary,
     headers map<string, string>, topic string, commit string"""
 
 
@@ -43,22 +42,23 @@ def outgoing(
     key: ColumnOrName,
     value: ColumnOrName,
     *,
-    order: Sequence[ColumnOrName] = ("seq",),
+    order: ColumnOrName | None = "seq",
     ts: ColumnOrName = "ts",
     headers: Sequence[str] | Column = (),
     partition: ColumnOrName | None = None,
 ) -> DataFrame:
     """Shape rows as records to publish.
 
-    ``order`` is the order of the records within a partition. ``headers`` is a map, or names the columns that travel
-    beside the value. The partition follows from the key unless it is given.
+    ``order`` is an integer that is unique within a partition and orders its records; None keeps them as they come.
+    ``headers`` is a map, or names the columns that travel beside the value. The partition follows from the key unless
+    it is given.
     """
     if not isinstance(headers, Column):
         headers = F.create_map(*(part for name in headers for part in (F.lit(name), F.col(name).cast("string"))))
     return rows.select(
         F.lit(topic).alias("topic"),
         (F.lit(None) if partition is None else column(partition)).cast("int").alias("partition_id"),
-        F.struct(*order).alias("send_order"),
+        (F.monotonically_increasing_id() if order is None else column(order)).cast("bigint").alias("send_order"),
         column(ts).alias("ts"),
         column(key).cast("binary").alias("record_key"),
         column(value).cast("binary").alias("record_value"),
@@ -66,6 +66,12 @@ def outgoing(
     )
 
 
+def forwarded(log: DataFrame, topic: Column | str, value: ColumnOrName = "record_value") -> DataFrame:
+    """Shape the records of a log for another topic, keeping their keys, headers, partitions and order."""
+    headers = F.col("headers")
+    return outgoing(log, topic, "record_key", value, order="record_offset", headers=headers, partition="partition_id")
+
+
 def header(name: str, data_type: str = "string") -> Column:
     """A header of a record, as a column of its name."""
     return F.try_element_at("headers", F.lit(name)).try_cast(data_type).alias(name)
@@ -82,22 +88,24 @@ def partition_of(key: ColumnOrName, partitions: int, keyless: ColumnOrName) -> C
 
 
 class FolderTopics:
-    """Topics kept as Parquet under ``topic=<name>/commit=<number>-<commit>``. Each commit lands exactly once."""
+    """Topics kept as Parquet under ``topic=<name>/commit=<number>_<shift>_<commit>``. Each commit lands exactly once.
+
+    A record's offset is its ``send_order`` plus the commit's shift, which lifts it above all earlier records of its
+    topic. Offsets therefore rise but are not consecutive, and publishing needs no shuffle however hot a key is.
+    """
 
     def __init__(self, folder: Folder, partitions: int = 8):
         self.folder = folder
         self.partitions = partitions
 
     def publish(self, records: DataFrame, commit: str) -> None:
-        commits = {
-            topic: (self.folder / topic).partition_values("commit") for topic in self.folder.partition_paths(["topic"])
-        }
-        newest = [(self.folder / topic / f"commit={names[-1]}").path for topic, names in commits.items() if names]
-        with self.folder.staged(self._positioned(records, newest), ["topic"]) as staging:
-            for topic in staging.partition_paths(["topic"]):
-                earlier = [name.partition("-")[2] for name in commits.get(topic, [])]
-                if commit not in earlier:
-                    (staging / topic).move_to(self.folder / topic / f"commit={len(earlier):010d}-{commit}")
+        partition = F.coalesce("partition_id", partition_of("record_key", self.partitions, "send_order"))
+        with self.folder.staged(records.withColumn("partition_id", partition), ["topic"]) as staging:
+            history = {topic: self._commits(topic) for topic in staging.partition_paths(["topic"])}
+            pending = {topic: earlier for topic, earlier in history.items() if commit not in earlier}
+            shift = self._shift(staging, [max(earlier.values()) for earlier in pending.values() if earlier])
+            for topic, earlier in pending.items():
+                (staging / topic).move_to(self.folder / topic / f"commit={len(earlier):010d}_{shift}_{commit}")
 
     def read(self, *topics: str) -> DataFrame:
         return of_topics(self._log(self.folder.spark.read), *topics)
@@ -110,19 +118,22 @@ class FolderTopics:
         return of_topics(self._log(spark.readStream.options(**file_stream_options(spark))), *topics)
 
     def _log(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        return reader.schema(_STORED_LOG).parquet(self.folder.create().path).select(*LOG_COLUMNS)
+        return _as_log(reader.schema(_STORED_LOG).parquet(self.folder.create().path))
 
-    def _positioned(self, records: DataFrame, newest_commits: list[str]) -> DataFrame:
-        """Give each record a partition, and an offset above all that its topic has used."""
-        partition = F.coalesce("partition_id", partition_of("record_key", self.partitions, "send_order"))
-        numbered = running(
-            records.withColumn("partition_id", partition), ["topic", "partition_id"], ["send_order"], number=row_count()
-        )
-        offset = F.col("number") - 1
-        if newest_commits:
-            reader = self.folder.spark.read.schema(_STORED_LOG).option("basePath", self.folder.path)
-            ends = reader.parquet(*newest_commits).groupBy("topic").agg((F.max("record_offset") + 1).alias("end"))
-            numbered = numbered.join(ends, "topic", "left")
-            offset += F.coalesce("end", F.lit(0))
-        positioned = numbered.withColumns({"record_offset": offset, "ts_type": F.isnotnull("ts").cast("int")})
-        return positioned.select(*LOG_COLUMNS)
+    def _commits(self, topic: str) -> dict[str, str]:
+        """The paths of a topic's commits, by name."""
+        folder = self.folder / topic
+        return {name.split("_", 2)[2]: (folder / f"commit={name}").path for name in folder.partition_values("commit")}
+
+    def _shift(self, staging: Folder, newest_commits: list[str]) -> int:
+        if not newest_commits:
+            return 0
+        spark = self.folder.spark
+        newest = _as_log(spark.read.schema(_STORED_LOG).option("basePath", self.folder.path).parquet(*newest_commits))
+        first_new = spark.read.schema("send_order bigint").parquet(staging.path).agg(F.min("send_order")).scalar()
+        return max(0, newest.agg(F.max("record_offset").alias("last")).select(F.col("last") + 1 - first_new).first()[0])
+
+
+def _as_log(stored: DataFrame) -> DataFrame:
+    offset = F.expr("send_order + bigint(split_part(commit, '_', 2))")
+    return stored.withColumns({"record_offset": offset, "ts_type": F.isnotnull("ts").cast("int")}).select(*LOG_COLUMNS)

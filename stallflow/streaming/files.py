@@ -87,7 +87,7 @@ class ShopPublisher(StreamJob):
         )
         with cached(items):
             products, identity = items.where("item_no IS NOT NULL"), shop_files.PRODUCT_ID
-            records = outgoing(products, self.topic, "key", "value", order=identity, ts="modified_at", headers=identity)
+            records = outgoing(products, self.topic, "key", "value", order=None, ts="modified_at", headers=identity)
             self.publish(records, batch_id)
             self.invalid_files.upsert(items.where(F.col("status") == shop_files.INVALID).hint("rebalance"), batch_id)
             self.manifest.append(self._manifest_entries(products, batch_id), batch_id)
@@ -163,7 +163,7 @@ class CsvPublisher(StreamJob):
                 self.topic,
                 F.lit(None),
                 "record",
-                order=["file_path", F.xxhash64("record")],
+                order=None,
                 ts=F.current_timestamp(),
                 headers=["file_path"],
             )

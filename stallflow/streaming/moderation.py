@@ -17,7 +17,7 @@ from stallflow.operators.word_lists import CHAT
 from stallflow.schemas import EVENT_ORDER, POSITION
 from stallflow.sources.stored import AppendTable, MergeTable
 from stallflow.sources.tables import LiveTable
-from stallflow.sources.topics import outgoing
+from stallflow.sources.topics import forwarded, outgoing
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.job import StreamJob, cached
 
@@ -60,9 +60,7 @@ class ProductRecordGate(StreamJob):
         verdict = {name: value.cast("variant") for name, value in moderation.clean_fields().items()}
         value = F.to_json(J.with_members("json", {"description": F.lit(None), **verdict}))
         with cached(moderation.judge(products, BanList.over_time(self.word_updates()), row_id="record")) as judged:
-            clean = moderation.passed(judged)
-            records = outgoing(clean, self.topic, "record_key", value, order=POSITION, headers=F.col("headers"))
-            self.publish(records, batch_id)
+            self.publish(forwarded(moderation.passed(judged), self.topic, value), batch_id)
             self.rejected.append(moderation.rejected(judged, "record", "headers"), batch_id)
 
 

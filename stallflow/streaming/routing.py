@@ -52,7 +52,8 @@ class Rekeying(LogConsumer):
 
     def consume(self, records: DataFrame, batch_id: int) -> None:
         topic = F.concat("topic", F.lit(REKEYED_SUFFIX))
-        self.publish(outgoing(records, topic, "new_key", "payload", order=POSITION, headers=POSITION), batch_id)
+        in_order = records.sortWithinPartitions(*POSITION)
+        self.publish(outgoing(in_order, topic, "new_key", "payload", order=None, headers=POSITION), batch_id)
 
     def rekeyed(self) -> DataFrame:
         """The republished records under their old position, with their new key, value and partition."""
@@ -70,7 +71,7 @@ class TopicMirror(LogConsumer):
     """Copies topics byte for byte into the workspace's own topics, under ``<alias>.<topic>``.
 
     A topic is copied if its whole name matches one of ``allow`` and none of ``deny``. Records keep their partition but
-    get new offsets; each carries its old one in the header ``source_offset``.
+    may get new offsets, so each carries its old one in the header ``source_offset``.
     """
 
     def __init__(
@@ -91,16 +92,8 @@ class TopicMirror(LogConsumer):
     def consume(self, records: DataFrame, batch_id: int) -> None:
         kept = F.map_filter("headers", lambda name, _: name != "source_offset")
         headers = F.map_concat(kept, F.create_map(F.lit("source_offset"), F.col("record_offset").cast("string")))
-        copies = outgoing(
-            under_alias(with_headers(records), self.alias),
-            F.col("topic"),
-            "record_key",
-            "record_value",
-            order=["record_offset"],
-            headers=headers,
-            partition="partition_id",
-        )
-        self.publish(copies, batch_id)
+        copies = under_alias(with_headers(records), self.alias).withColumn("headers", headers)
+        self.publish(forwarded(copies, F.col("topic")), batch_id)
 
     def mirrored(self) -> DataFrame:
         """All copies, with the offset of each record on both sides."""

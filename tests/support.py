@@ -24,7 +24,12 @@ from stallflow.sources.folder import Folder
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=UTC)
 
 # Limits so low that a few dozen rows take the paths meant for huge inputs, hot keys and long word lists.
-AS_IF_HUGE = {settings.SMALL_INPUT_BYTES.name: 0, settings.MIN_SLICE_ROWS.name: 4, settings.INLINE_ENTRIES.name: 1}
+AS_IF_HUGE = {
+    settings.SMALL_INPUT_BYTES.name: 0,
+    settings.MIN_SLICE_ROWS.name: 4,
+    settings.INLINE_ENTRIES.name: 1,
+    settings.BROADCAST_CHARACTERS.name: 0,
+}
 
 
 def at(seconds: float) -> datetime:

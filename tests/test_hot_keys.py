@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stallflow.operators import ordered
 from stallflow.operators.components import with_components
 from stallflow.operators.skew import SLICE, fan_out, find_hot_keys, lookup
-from stallflow.operators.substring import substring_join
+from stallflow.operators.substring import with_occurrences
 from stallflow.operators.top_matches import contending_matches
 from tests.expected import JOBS, assert_result
 from tests.support import assert_same_rows, frame, rows_of
@@ -100,16 +100,15 @@ def test_pruned_matches_keep_every_top_item_with_its_whole_score(spark, as_if_hu
     assert pruned.count() < 0.75 * everything.count()
 
 
-def test_the_substring_join_equals_testing_every_pair(spark, either_size):
+def test_the_substring_search_equals_testing_every_pair(spark, either_size):
     random = Random(3)
     texts = ["".join(random.choices("aб🙂 \n", [9, 9, 3, 1, 1], k=random.randrange(60))) for _ in range(80)]
     pieces = {text[start : start + random.randint(1, 25)] for text in texts for start in range(0, len(text), 15)}
     needles = [needle for needle in pieces | {piece + "a" for piece in pieces} if needle.strip(" ")]
-    found = substring_join(
-        frame(spark, "id int, text string", [*enumerate(texts), (-1, None)]), frame(spark, "needle string", zip(needles)), "id"
-    )
+    rows = frame(spark, "id int, text string", [*enumerate(texts), (-1, None)])
+    found = with_occurrences(rows, F.col("text"), frame(spark, "needle string", zip(needles)), "id")
     expected = [(number, needle) for number, text in enumerate(texts) for needle in needles if needle in text]
-    assert_same_rows(found.select("id", "needle"), expected)
+    assert_same_rows(found.select("id", F.inline("occurrences")), expected)
 
 
 def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):

@@ -70,13 +70,13 @@ def test_every_recommendation_request_is_either_served_or_reported(spark, tables
     assert set(values_of(unserved, "reason")) == {"no_client", "limit_out_of_range", "no_data"}
 
 
-def test_mirrored_records_get_new_offsets_in_their_old_order(spark, tables):
+def test_mirrored_records_get_distinct_offsets_in_their_old_order(spark, tables):
     mirrored = topics.topic_mirror(spark, tables.path, allow=["shop-.*", "connect-status"], alias="east")
     partitions = defaultdict(list)
     for *partition, offset in values_of(mirrored, "topic", "partition_id", "target_offset", order_by="source_offset"):
         partitions[tuple(partition)].append(offset)
     assert {topic for topic, _ in partitions} == {"east.shop-clear", "east.shop-clear-retry"}
-    assert all(offsets == list(range(len(offsets))) for offsets in partitions.values())
+    assert all(offsets == sorted(set(offsets)) for offsets in partitions.values())
 
 
 def test_equal_keys_share_a_partition_in_both_rekeyed_topics(spark, tables):
