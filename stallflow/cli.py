@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallflow import plans, topic_names
 from stallflow.operators.shop_files import PROCESSED_SUFFIX
 from stallflow.session import get_spark
+from stallflow.sources.scratch import scratch_scope
 from stallflow.sources.tables import live_table
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.files import CsvPublisher, ShopPublisher, index_shop_folder
@@ -32,11 +33,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, job in available_jobs().items():
             print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
         return
-    result = options.action(get_spark(options.master), options)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
+    with scratch_scope():
+        result = options.action(get_spark(options.master), options)
+        if options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(truncate=40)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -83,7 +85,9 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     values = {}
     for name, _, text in (setting.partition("=") for setting in options.set):
         if name not in settable:
-            raise SystemExit(f"{options.job} has no parameter {name!r}; it has: {', '.join(sorted(settable)) or 'none'}")
+            raise SystemExit(
+                f"{options.job} has no parameter {name!r}; it has: {', '.join(sorted(settable)) or 'none'}"
+            )
         values[name] = _parse_value(text, parameters[name].default)
     if options.workspace:
         if "workspace" not in parameters:

@@ -30,6 +30,11 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(0).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)
 
 
+def single_row(aggregated: DataFrame) -> list:
+    """The values of a one-row result. Unlike those of ``first()``, its times carry their zone."""
+    return [values[0].as_py() for values in aggregated.toArrow().columns]
+
+
 def translated(value: ColumnOrName, table: Mapping[object, object]) -> Column:
     """The entry of a short literal table for ``value``, or null."""
     return F.try_element_at(F.create_map(*(F.lit(part) for entry in table.items() for part in entry)), value)

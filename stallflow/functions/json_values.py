@@ -2,6 +2,7 @@
 
 Spark's readers are forgiving: they ignore text after the first value and turn numbers into strings and back. These
 helpers don't. An absent member is SQL null, and a JSON ``null`` is a variant null, so the two can be told apart.
+Where a helper takes a ``path`` of member names, it works on that member without copying it out first.
 """
 
 from collections.abc import Mapping
@@ -43,28 +44,28 @@ def parse_bytes(value: ColumnOrName) -> Column:
     return parse_strict(utf8_text(value))
 
 
-def member(value: ColumnOrName, *names: str) -> Column:
-    """The member reached through ``names``; null if it is absent or ``value`` is no object."""
-    return F.try_variant_get(value, "$" + "".join(f'["{name}"]' for name in names), "variant")
+def member(value: ColumnOrName, *path: str) -> Column:
+    """The member reached through the names of ``path``; null if there is none."""
+    return converted(value, "variant", *path)
 
 
-def converted(value: ColumnOrName, data_type: str) -> Column:
+def converted(value: ColumnOrName, data_type: str, *path: str) -> Column:
     """Spark's own forgiving conversion, null where it fails."""
-    return F.try_variant_get(value, "$", data_type)
+    return F.try_variant_get(value, "$" + "".join(f'["{name}"]' for name in path), data_type)
 
 
-def items(value: ColumnOrName) -> Column:
+def items(value: ColumnOrName, *path: str) -> Column:
     """The items of an array; null for any other value."""
-    return converted(value, "array<variant>")
+    return converted(value, "array<variant>", *path)
 
 
-def members(value: ColumnOrName) -> Column:
+def members(value: ColumnOrName, *path: str) -> Column:
     """The members of an object as a map; null for any other value."""
-    return converted(value, "map<string, variant>")
+    return converted(value, "map<string, variant>", *path)
 
 
-def is_object(value: ColumnOrName) -> Column:
-    return F.isnotnull(converted(value, "struct<>"))
+def is_object(value: ColumnOrName, *path: str) -> Column:
+    return F.isnotnull(converted(value, "struct<>", *path))
 
 
 def is_array(value: ColumnOrName) -> Column:
@@ -72,46 +73,47 @@ def is_array(value: ColumnOrName) -> Column:
 
 
 def is_string(value: ColumnOrName) -> Column:
-    return _stored_as(value, "STRING")
+    return F.isnotnull(as_string(value))
 
 
-def is_integer(value: ColumnOrName) -> Column:
+def is_integer(value: ColumnOrName, *path: str) -> Column:
     """Whether the value is a number of at most 64 bits, written without fraction or exponent."""
-    return _stored_as(value, "BIGINT")
+    return F.equal_null(_stored_as(value, *path), F.lit("BIGINT"))
 
 
-def is_number(value: ColumnOrName) -> Column:
-    return F.coalesce(F.rlike(F.schema_of_variant(value), F.lit("^(BIGINT|DECIMAL|DOUBLE)")), F.lit(False))
+def is_number(value: ColumnOrName, *path: str) -> Column:
+    return F.coalesce(F.rlike(_stored_as(value, *path), F.lit("^(BIGINT|DECIMAL|DOUBLE)")), F.lit(False))
 
 
-def as_string(value: ColumnOrName) -> Column:
-    return F.when(is_string(value), converted(value, "string"))
+def as_string(value: ColumnOrName, *path: str) -> Column:
+    """A JSON string's text. Every value converts to text, but only a string converts to bytes."""
+    return F.call_function("string", converted(value, "binary", *path))
 
 
-def as_long(value: ColumnOrName) -> Column:
-    return F.when(is_integer(value), converted(value, "bigint"))
+def as_long(value: ColumnOrName, *path: str) -> Column:
+    return as_type(value, T.LongType(), *path)
 
 
-def as_type(value: ColumnOrName, data_type: T.DataType) -> Column:
+def as_type(value: ColumnOrName, data_type: T.DataType, *path: str) -> Column:
     """The value as ``data_type``, with null for every part of another JSON type. Times are epoch microseconds."""
     match data_type:
         case T.StringType():
-            return as_string(value)
+            return as_string(value, *path)
         case T.IntegralType():
-            return F.when(is_integer(value), converted(value, data_type.simpleString()))
+            return F.when(is_integer(value, *path), converted(value, data_type.simpleString(), *path))
         case T.FractionalType():
-            spelled_out = is_string(value) & converted(value, "string").isin(*_NON_FINITE)
-            return F.when(is_number(value) | spelled_out, converted(value, data_type.simpleString()))
+            readable = is_number(value, *path) | as_string(value, *path).isin(*_NON_FINITE)
+            return F.when(readable, converted(value, data_type.simpleString(), *path))
         case T.BooleanType():
-            return F.when(_stored_as(value, "BOOLEAN"), converted(value, "boolean"))
+            return F.when(_stored_as(value, *path) == "BOOLEAN", converted(value, "boolean", *path))
         case T.TimestampType():
-            return F.timestamp_micros(as_long(value))
+            return F.timestamp_micros(as_long(value, *path))
         case T.ArrayType():
-            return F.transform(items(value), lambda item: as_type(item, data_type.elementType))
+            return F.transform(items(value, *path), lambda item: as_type(item, data_type.elementType))
         case T.MapType():
-            return F.transform_values(members(value), lambda _, item: as_type(item, data_type.valueType))
+            return F.transform_values(members(value, *path), lambda _, item: as_type(item, data_type.valueType))
         case T.StructType():
-            return F.when(is_object(value), F.struct(*typed_members(value, data_type)))
+            return F.when(is_object(value, *path), F.struct(*typed_members(value, data_type, *path)))
     raise TypeError(f"JSON values cannot be read as {data_type.simpleString()}")
 
 
@@ -120,10 +122,10 @@ def struct_type(schema: str) -> T.StructType:
     return T.StructType.fromDDL(schema)
 
 
-def typed_members(value: ColumnOrName, schema: T.StructType | str) -> list[Column]:
+def typed_members(value: ColumnOrName, schema: T.StructType | str, *path: str) -> list[Column]:
     """One column per field of ``schema``; missing and wrongly typed members are null."""
     fields = struct_type(schema) if isinstance(schema, str) else schema
-    return [as_type(member(value, field.name), field.dataType).alias(field.name) for field in fields]
+    return [as_type(value, field.dataType, *path, field.name).alias(field.name) for field in fields]
 
 
 def with_members(value: ColumnOrName, replacements: Mapping[str, Column]) -> Column:
@@ -172,5 +174,5 @@ def _violations(value: Column, data_type: T.DataType, path: Column) -> Column:
     return let(value, check)
 
 
-def _stored_as(value: ColumnOrName, sql_type: str) -> Column:
-    return F.equal_null(F.schema_of_variant(value), F.lit(sql_type))
+def _stored_as(value: ColumnOrName, *path: str) -> Column:
+    return F.schema_of_variant(member(value, *path) if path else value)

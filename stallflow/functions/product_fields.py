@@ -69,7 +69,7 @@ def tag_list(tags: Column, product_json: Column) -> Column:
 
 
 def image_urls(images: Column) -> Column:
-    urls = F.transform(J.items(images), lambda image: J.as_string(J.member(image, "url")))
+    urls = F.transform(J.items(images), lambda image: J.as_string(image, "url"))
     return F.when(F.isnotnull(images), F.coalesce(urls, F.array()))
 
 

@@ -6,10 +6,8 @@ from pyspark.sql import functions as F
 from stallflow.functions.columns import ColumnOrName, column
 
 # The code points with the Unicode White_Space property.
-WHITE_SPACE = "".join(
-    chr(code)
-    for code in (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
-)
+_SPACE_CODES = (*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+WHITE_SPACE = "".join(map(chr, _SPACE_CODES))
 
 # Letters, numbers and the underscore. Java looks behind by whole code points only if the pattern holds a character
 # outside the basic plane, so one such letter is spelled out.

@@ -1,6 +1,7 @@
 """Recommends categories that a client has not searched yet, by matrix factorization of implicit feedback."""
 
 import json
+import math
 from dataclasses import dataclass
 from itertools import count
 
@@ -9,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallflow.models.interactions import numbered
-from stallflow.operators.sizing import task_count
 from stallflow.operators.skew import lookup
 from stallflow.settings import INLINE_ENTRIES
 from stallflow.sources.scratch import materialize
@@ -17,6 +17,8 @@ from stallflow.sources.workspace import Workspace
 
 LIST_LENGTH = 5
 
+_RATINGS_PER_BLOCK = 250_000
+
 
 @dataclass(frozen=True)
 class PreferenceModel:
@@ -32,9 +34,9 @@ class PreferenceModel:
     def fit(cls, interactions: DataFrame, factors: int = 8, iterations: int = 8, seed: int = 0) -> "PreferenceModel":
         """Learn by alternating least squares. Repeated searches raise the confidence in an interest."""
         ratings = materialize(_with_numbers(interactions))
-        if ratings.isEmpty():
+        blocks = math.ceil(ratings.count() / _RATINGS_PER_BLOCK)
+        if not blocks:
             return cls.popularity(interactions)
-        blocks = task_count(ratings.sparkSession)
         learner = ALS(
             rank=factors,
             maxIter=iterations,
@@ -45,7 +47,7 @@ class PreferenceModel:
             itemCol="number",
             ratingCol="searches",
             numUserBlocks=blocks,
-            numItemBlocks=blocks,
+            numItemBlocks=math.isqrt(blocks),
             seed=seed,
         )
         fitted = learner.fit(ratings)
@@ -102,9 +104,9 @@ def evaluate(lists: DataFrame, training: DataFrame, later: DataFrame, limit: int
     """How many later interests could have been foreseen, and how many the lists and the popularity baseline hold."""
     of_known_clients = later.join(training.select("client_id").distinct(), "client_id", "left_semi")
     foreseeable = lookup(of_known_clients, training.select("category").distinct(), ["category"], ["client_id"], "inner")
-    test_pairs = foreseeable.join(training, ["client_id", "category"], "left_anti").agg(F.count("*").alias("test_pairs"))
+    test_pairs = foreseeable.join(training, ["client_id", "category"], "left_anti")
     baseline = PreferenceModel.popularity(training).recommend(limit)
-    return test_pairs.withColumns(
+    return test_pairs.agg(F.count("*").alias("test_pairs")).withColumns(
         {"model_hits": count_hits(lists, later).scalar(), "popularity_hits": count_hits(baseline, later).scalar()}
     )
 

@@ -28,7 +28,10 @@ def examples(products: DataFrame) -> DataFrame:
     """Each product's ``label``, which is null if its category is blank, and its distinct ``words``."""
     words = F.array_distinct(tokens(F.concat_ws(" ", "name", "description", "tags")))
     return spread(products).select(
-        "seq", "ts", non_empty(normalized("category")).alias("label"), F.array_append(words, _EVERY_PRODUCT).alias("words")
+        "seq",
+        "ts",
+        non_empty(normalized("category")).alias("label"),
+        F.array_append(words, _EVERY_PRODUCT).alias("words"),
     )
 
 

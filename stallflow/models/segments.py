@@ -43,7 +43,8 @@ class Segmentation:
         """Each client with its segment and its squared ``distance`` from that segment's mean profile."""
         centres = reusable(self._centres())
         norms = centres.groupBy("segment").agg(F.expr("sum(mean_share * mean_share) AS norm"))
-        paired = lookup(self._shares(), reusable(centres.join(norms, "segment")), ["segment", "category"], ["client_id"])
+        with_norms = reusable(centres.join(norms, "segment"))
+        paired = lookup(self._shares(), with_norms, ["segment", "category"], ["client_id"])
         return paired.groupBy("client_id", "searches", "segment").agg(
             F.expr("greatest(max(norm) + sum(share * (share - 2 * mean_share)), 0) AS distance")
         )

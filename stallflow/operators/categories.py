@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from stallflow.functions.text import normalized
 from stallflow.functions.times import step_start
-from stallflow.operators.ordered import as_of, first_rows, greatest, latest, total
-from stallflow.operators.sizing import is_small, reusable
+from stallflow.operators.ordered import as_of, first_rows, greatest, latest, row_count, running, total
+from stallflow.operators.sizing import reusable
 from stallflow.operators.skew import lookup
 from stallflow.schemas import EVENT_ORDER
 
@@ -17,6 +17,10 @@ NAME_SEPARATOR = ", "
 
 LISTING = "category string, ts timestamp, seq bigint, name string"
 
+GAIN = """
+    category string, ts timestamp, seq bigint, rows bigint, length bigint,
+    newest struct<ts: timestamp, seq: bigint, name: string>"""
+
 ANSWERED_SEARCH = """
     seq bigint, ts timestamp, client_id string, search_term string, matched_category string, total_products bigint,
     newest_product string, csv_length bigint, last_product_seq bigint"""
@@ -35,6 +39,13 @@ def category_table(entries: DataFrame) -> DataFrame:
     return table.withColumn("products_csv", F.array_join("all_products", NAME_SEPARATOR))
 
 
+def category_pages(entries: DataFrame, page_size: int) -> DataFrame:
+    """The lists of :func:`category_table` cut into numbered pages, for categories that are too large for one row."""
+    numbered = running(reusable(entries.where("name IS NOT NULL")), ["category"], EVENT_ORDER, number=row_count())
+    pages = numbered.groupBy("category", F.expr(f"(number - 1) div {page_size:d}").alias("page"))
+    return pages.agg(F.sort_array(F.collect_list(F.struct("number", "name")))["name"].alias("products"))
+
+
 def answer_searches(searches: DataFrame, categories: DataFrame) -> DataFrame:
     """Match each search to a row of :func:`category_table`. A miss gives nulls.
 
@@ -50,15 +61,36 @@ def answer_searches(searches: DataFrame, categories: DataFrame) -> DataFrame:
     return answered.select("seq", "client_id", *digests.columns)
 
 
-def answer_searches_as_of(searches: DataFrame, products: DataFrame) -> DataFrame:
+def gains(products: DataFrame) -> DataFrame:
+    """What each product adds to its category's list, in the layout ``GAIN``."""
+    return listings(products).select(
+        *("category", *EVENT_ORDER),
+        F.lit(1).alias("rows"),
+        (F.length("name") + len(NAME_SEPARATOR)).alias("length"),
+        F.when(F.isnotnull("name"), F.struct(*EVENT_ORDER, "name")).alias("newest"),
+    )
+
+
+def summed_gains(parts: DataFrame) -> DataFrame:
+    """One gain per category and time, which answers later searches just as its parts do."""
+    return parts.groupBy("category", "ts").agg(
+        *(F.max(name).alias(name) for name in ("seq", "newest")),
+        *(F.sum(name).alias(name) for name in ("rows", "length")),
+    )
+
+
+def answer_searches_as_of(searches: DataFrame, category_gains: DataFrame) -> DataFrame:
     """Answer each search with what its category held at the search's time. A search that sees nothing gets nulls.
 
     The list itself is not copied. ``ts`` and ``last_product_seq`` pin it down, even if older products arrive later,
     and :func:`with_product_lists` rebuilds it.
     """
+    arrivals = category_gains.selectExpr(
+        "category AS search_term", *EVENT_ORDER, "rows", "length", "newest.name", "seq AS product_seq"
+    )
     seen = as_of(
         searches,
-        _arrivals(searches, products),
+        arrivals,
         ["search_term"],
         rows_seen=total("rows"),
         length_seen=total("length"),
@@ -140,22 +172,3 @@ def _name_lists(entries: DataFrame, key: str) -> DataFrame:
         F.sum("entries").alias("entries"),
         F.flatten(F.sort_array(F.collect_list(F.struct("page", "names")))["names"]).alias("names"),
     )
-
-
-def _arrivals(searches: DataFrame, products: DataFrame) -> DataFrame:
-    """What each category gained at each moment that can matter to the searches.
-
-    In a long history, everything before the first search collapses into one row per category ahead of the shuffle.
-    """
-    entries, moment = listings(products), F.col("ts")
-    if not is_small(products):
-        span = searches.agg(F.min(F.unix_micros("ts")), F.max(F.unix_micros("ts"))).first()
-        first, last = (F.timestamp_micros(F.lit(time).cast("bigint")) for time in span)
-        entries, moment = entries.where(F.col("ts") <= last), F.greatest("ts", first)
-    gains = entries.groupBy(F.col("category").alias("search_term"), moment.alias("moment")).agg(
-        F.count("*").alias("rows"),
-        F.sum(F.length("name") + len(NAME_SEPARATOR)).alias("length"),
-        F.max_by("name", F.when(F.isnotnull("name"), F.struct(*EVENT_ORDER))).alias("name"),
-        F.max("seq").alias("product_seq"),
-    )
-    return reusable(gains.withColumnRenamed("moment", "ts").withColumn("seq", F.col("product_seq")))

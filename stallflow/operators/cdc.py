@@ -53,11 +53,11 @@ def with_event(log: DataFrame) -> DataFrame:
         .otherwise("invalid")
     )
     events = with_computed(log, "event", let(J.parse_bytes("record_value"), unwrapped))
-    return with_computed(events, "op", J.as_string(J.member("event", "op"))).withColumn("kind", kind)
+    return with_computed(events, "op", J.as_string("event", "op")).withColumn("kind", kind)
 
 
 def decode(log: DataFrame) -> DataFrame:
-    """What each record says, with its whole rows as JSON. A flat row counts as ``after``; invalid values keep their hex."""
+    """What each record says, with its rows as JSON or an invalid value as hex. A flat row counts as ``after``."""
     kind = F.col("kind")
     envelope = F.when(F.isnotnull("op"), F.col("event"))
     before = J.member(envelope, "before")
@@ -67,11 +67,11 @@ def decode(log: DataFrame) -> DataFrame:
         *POSITION,
         "kind",
         F.coalesce(translated("op", OPERATIONS), unknown).alias("operation"),
-        J.as_string(J.member(envelope, "source", "table")).alias("source_table"),
-        J.as_long(J.member(envelope, "source", "lsn")).alias("lsn"),
-        F.timestamp_micros(F.try_multiply(J.as_long(J.member(envelope, "ts_ms")), F.lit(1000))).alias("event_time"),
-        J.as_long(J.member(before, "id")).alias("before_id"),
-        J.as_long(J.member(after, "id")).alias("after_id"),
+        J.as_string(envelope, "source", "table").alias("source_table"),
+        J.as_long(envelope, "source", "lsn").alias("lsn"),
+        F.timestamp_micros(F.try_multiply(J.as_long(envelope, "ts_ms"), F.lit(1000))).alias("event_time"),
+        J.as_long(before, "id").alias("before_id"),
+        J.as_long(after, "id").alias("after_id"),
         F.when(J.is_object(before), F.to_json(before)).alias("before"),
         F.when(J.is_object(after), F.to_json(after)).alias("after"),
         F.when(kind == "invalid", F.lower(F.hex("record_value"))).alias("raw_hex"),
@@ -82,7 +82,7 @@ def unwrap(log: DataFrame, row_schema: str) -> DataFrame:
     """Change events as plain rows. A delete gives the old row flagged as ``deleted``, and tombstones stay as nulls."""
     flat = F.col("kind") == "flat"
     row = F.when(flat, F.col("event")).otherwise(_changed_row())
-    deleted = (F.col("op") == "d") | (flat & (J.as_string(J.member("row", "__deleted")) == "true"))
+    deleted = (F.col("op") == "d") | (flat & (J.as_string("row", "__deleted") == "true"))
     kept = with_computed(with_event(log), "row", row).where(J.is_object("row") | (F.col("kind") == "tombstone"))
     return kept.select(
         *POSITION,
@@ -107,7 +107,7 @@ def with_change(log: DataFrame, row_schema: str, key: str = "id") -> DataFrame:
     typed = let(_changed_row(), lambda row: J.as_type(row, J.struct_type(row_schema)))
     return (
         with_computed(with_event(spread(log)), "row", typed)
-        .withColumns({"lsn": J.as_long(J.member("event", "source", "lsn")), "key": F.col("row")[key]})
+        .withColumns({"lsn": J.as_long("event", "source", "lsn"), "key": F.col("row")[key]})
         .select(*log.columns, "op", "lsn", "key", "row", problem.alias("problem"))
     )
 
@@ -192,7 +192,7 @@ def order_totals(users: DataFrame, orders: DataFrame) -> DataFrame:
 
 def lag_percentiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per topic and UTC day, the milliseconds from commit to capture. Ranks are off by ``1 / accuracy`` at most."""
-    lag = F.try_subtract(J.as_long(J.member("event", "ts_ms")), J.as_long(J.member("event", "source", "ts_ms")))
+    lag = F.try_subtract(J.as_long("event", "ts_ms"), J.as_long("event", "source", "ts_ms"))
     envelopes = with_event(spread(log)).where("op IS NOT NULL")
     lags = envelopes.select(*POSITION, utc_date("ts").alias("day"), lag.alias("lag")).dropna(subset="lag").distinct()
     percentiles = F.percentile_approx("lag", list(_LAG_PERCENTILES.values()), accuracy)

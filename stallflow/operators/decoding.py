@@ -20,6 +20,8 @@ UNDECODABLE = "undecodable"
 
 SEARCH = "client_id string, search_words array<string>, searched_at timestamp, message_id string, encoding string"
 
+_MAX_PARTITIONS = 4096
+
 # A JSON value's type, by its first character. Any other character starts a number.
 _JSON_TYPES = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
@@ -29,6 +31,21 @@ def with_json(log: DataFrame) -> DataFrame:
     return with_computed(log, "json", J.parse_bytes("record_value"))
 
 
+def as_events(log: DataFrame, schema: str) -> DataFrame:
+    """The JSON objects of one topic as an event table, so that any job on such a table can run on a topic.
+
+    ``ts`` is the record's time, ``seq`` follows from its position, and ``schema`` names the members to read. Records
+    without a time have no place among events and are left out.
+    """
+    partition = F.col("partition_id")
+    fitting = F.when(partition.between(0, _MAX_PARTITIONS - 1), partition).otherwise(
+        F.raise_error(f"a topic read as events may have at most {_MAX_PARTITIONS} partitions")
+    )
+    seq = F.col("record_offset") * _MAX_PARTITIONS + fitting
+    objects = with_json(log.where("ts IS NOT NULL")).where(J.is_object("json"))
+    return objects.select(seq.alias("seq"), "ts", *J.typed_members("json", schema))
+
+
 def decode_leniently(log: DataFrame) -> DataFrame:
     """Each value as JSON where possible, otherwise as text or hexadecimal, from which it can be restored."""
     text = utf8_text("record_value")
@@ -66,10 +83,10 @@ def with_avro_search(log: DataFrame, schema_id: int = SEARCH_SCHEMA_ID) -> DataF
 def with_search(log: DataFrame) -> DataFrame:
     """Add ``decoded``: a search of either encoding in the layout ``SEARCH``, or null if the value is neither."""
     from_json = F.struct(
-        J.as_string(J.member("json", "id_client")),
-        F.array_compact(F.array(J.as_string(J.member("json", "word_search")))),
-        parse_iso(J.as_string(J.member("json", "timestamp"))),
-        J.as_string(J.member("json", "message_id")),
+        J.as_string("json", "id_client"),
+        F.array_compact(F.array(J.as_string("json", "word_search"))),
+        parse_iso(J.as_string("json", "timestamp")),
+        J.as_string("json", "message_id"),
         F.lit("json"),
     )
     searched_at = F.timestamp_micros(F.try_multiply("search.timestamp_ms", F.lit(1000)))
@@ -101,7 +118,7 @@ def with_document(log: DataFrame) -> DataFrame:
 def rekey(log: DataFrame, key: str, payload: str) -> DataFrame:
     """The JSON objects of a log with two string members pulled out as ``new_key`` and ``payload``."""
     objects = with_json(log).where(J.is_object("json"))
-    new_key, kept = (J.as_string(J.member("json", name)) for name in (key, payload))
+    new_key, kept = (J.as_string("json", name) for name in (key, payload))
     return objects.select(*POSITION, "ts", new_key.alias("new_key"), kept.alias("payload"))
 
 
@@ -135,7 +152,7 @@ def with_request(log: DataFrame, fails: Column | None = None) -> DataFrame:
 
     ``fails`` is a condition on those fields that marks a decoded request as failed.
     """
-    sent_at = let(J.as_string(J.member("json", "timestamp")), lambda text: F.when(text.rlike("[T ]"), parse_iso(text)))
+    sent_at = let(J.as_string("json", "timestamp"), lambda text: F.when(text.rlike("[T ]"), parse_iso(text)))
     request = F.struct(*J.typed_members("json", "id bigint, content string"), sent_at.alias("sent_at"))
     complete = F.expr("request.id IS NOT NULL AND request.content IS NOT NULL AND request.sent_at IS NOT NULL")
     outcome = (

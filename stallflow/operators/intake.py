@@ -71,20 +71,28 @@ def accepted_keyword_searches(requests: DataFrame) -> DataFrame:
     return _accepted(_keyword_searches(requests)).drop("status")
 
 
+def accepted_keyword_records(searches: DataFrame) -> DataFrame:
+    """The same for decoded records of the search topic, whose producers may not have checked them."""
+    return _accepted(_with_keyword_status(searches)).drop("status")
+
+
 def keyword_search_records(validated: DataFrame, topic: str) -> DataFrame:
     return outgoing(_accepted(validated), topic, "client_id", "frame")
 
 
 def _keyword_searches(requests: DataFrame) -> DataFrame:
-    searches = requests.where(F.col("endpoint") == SEARCH_ENDPOINT).select(
-        "seq", "ts", stripped(request_client()).alias("client_id"), "search_words"
-    )
+    searches = requests.where(F.col("endpoint") == SEARCH_ENDPOINT)
+    return _with_keyword_status(searches.select("seq", "ts", request_client().alias("client_id"), "search_words"))
+
+
+def _with_keyword_status(searches: DataFrame) -> DataFrame:
     status = (
         F.when(F.col("client_id") == "", "no_client")
         .when(F.array_size("search_words") > 0, ACCEPTED)
         .otherwise("no_words")
     )
-    return with_computed(searches, "search_words", non_blank_items("search_words")).withColumn("status", status)
+    tidied = with_computed(searches, "search_words", non_blank_items("search_words"))
+    return tidied.withColumn("client_id", stripped("client_id")).withColumn("status", status)
 
 
 def _accepted(validated: DataFrame) -> DataFrame:

@@ -43,7 +43,8 @@ def frequent_words(searches: DataFrame, share: float = 0.002) -> DataFrame:
     partial = words.groupBy(F.col("task") % _MERGE_GROUPS).agg(
         F.expr(f"approx_top_k_accumulate(lower(word), {tracked}) AS sketch"), F.count("*").alias("words")
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input, where combining no sketches at all would fail.
+    merged = partial.groupBy(F.lit(True)).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("words").alias("total_words")
     )
     return (

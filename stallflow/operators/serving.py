@@ -1,10 +1,10 @@
 """Answers recommendation requests from the recommendation topic."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallflow.functions.columns import with_computed
-from stallflow.functions.json_values import as_string, member, parse_bytes
+from stallflow.functions.json_values import as_string, parse_bytes
 from stallflow.functions.times import plus_seconds
 from stallflow.operators.intake import RECOMMENDATIONS_ENDPOINT, stated_client
 from stallflow.operators.ordered import as_of, first_rows, greatest, row_count, running
@@ -36,16 +36,14 @@ def serve(asked: DataFrame, log: DataFrame, wait_seconds: int = WAIT_SECONDS) ->
     """
     records = reusable(running(_served_form(log), ["record_key"], _RECORD_ORDER, number=row_count()))
     served = F.struct("number", "partition_id", "record_offset", "ts", "data_kind", "product_name")
-    pages = records.groupBy("record_key", F.expr(f"number div {MAX_LIMIT}").alias("page")).agg(
-        F.collect_list(served).alias("records")
-    )
+    pages = records.groupBy("record_key", _page_of("number").alias("page")).agg(F.collect_list(served).alias("records"))
 
     valid = asked.where("refusal IS NULL").withColumn("record_key", F.col("client_id").cast("binary"))
     arrivals = records.select("record_key", "ts", "number", F.col("number").alias("seq"))
     placed = (
         as_of(valid, arrivals, ["record_key"], older=greatest("number"))
         .withColumn("skipped", F.when(F.col("read_all"), 0).otherwise(F.zeroifnull("older")))
-        .withColumn("page", F.expr(f"explode(sequence((skipped + 1) div {MAX_LIMIT}, (skipped + wanted) div {MAX_LIMIT}))"))
+        .withColumn("page", F.explode(F.sequence(_page_of("skipped + 1"), _page_of("skipped + wanted"))))
         .withColumn("deadline", plus_seconds("ts", wait_seconds))
         .drop("ts")
     )
@@ -79,6 +77,10 @@ def sample_match(log: DataFrame, client_id: str, limit: int = MAX_LIMIT, sample:
     )
 
 
+def _page_of(number: str) -> Column:
+    return F.expr(f"({number}) div {MAX_LIMIT}")
+
+
 def _served_form(log: DataFrame) -> DataFrame:
     records = distinct_records(log.where("record_key IS NOT NULL AND ts IS NOT NULL"))
     data_kind = F.when(value_size() == 0, "empty").when(F.isnull("json"), "raw").otherwise("json")
@@ -86,5 +88,5 @@ def _served_form(log: DataFrame) -> DataFrame:
         "record_key",
         *_RECORD_ORDER,
         data_kind.alias("data_kind"),
-        as_string(member("json", "product_name")).alias("product_name"),
+        as_string("json", "product_name").alias("product_name"),
     )

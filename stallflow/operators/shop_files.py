@@ -34,7 +34,8 @@ def audit(files: DataFrame, processed_suffix: str = PROCESSED_SUFFIX) -> DataFra
     )
     parsed = with_computed(files, "json", F.when(F.isnull(skipped), J.parse_strict("content")))
     listed = with_computed(parsed, "items", F.when(J.is_object("json"), F.array("json")).otherwise(J.items("json")))
-    by_content = F.when(F.array_size("items") == 0, "empty").when(F.forall("items", J.is_object), PUBLISHED)
+    all_objects = F.forall("items", lambda item: J.is_object(item))
+    by_content = F.when(F.array_size("items") == 0, "empty").when(all_objects, PUBLISHED)
     judged = with_computed(listed, "status", F.coalesce(skipped, by_content, F.lit(INVALID)))
     return judged.withColumn("items", F.when(F.col("status") == PUBLISHED, F.col("items"))).drop("json")
 

@@ -6,7 +6,7 @@ from stallflow.settings import SMALL_INPUT_BYTES
 from stallflow.sources.scratch import materialize
 
 # Less input than this is not worth a second core.
-_ONE_CORE_BYTES = 1 << 20
+_ONE_CORE_BYTES = 400 << 10
 
 # Spark doesn't cut files into smaller splits than this.
 _MIN_SPLIT_BYTES = 4 << 20
@@ -27,10 +27,11 @@ def task_count(spark: SparkSession) -> int:
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Before costly per-row work, share out an input too modest to give every core a split. Others stay unshuffled."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if _ONE_CORE_BYTES <= input_bytes(rows) < cores * _MIN_SPLIT_BYTES else rows
+    is_modest = _ONE_CORE_BYTES <= input_bytes(rows) < cores * _MIN_SPLIT_BYTES
+    return rows.repartition(cores, *keys) if is_modest else rows
 
 
 def reusable(rows: DataFrame) -> DataFrame:

@@ -115,7 +115,7 @@ def fan_out(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id:
     """
     spark = left.sparkSession
     if is_small(left) and is_small(right):
-        return left.repartition(task_count(spark), left_id).join(right, key)
+        return left.repartition(spark.sparkContext.defaultParallelism, left_id).join(right, key)
 
     bands = F.ceil(F.count("*") / math.isqrt(_SLICES_PER_TILE * MIN_SLICE_ROWS.get(spark)))
     left_bands, right_bands = left.groupBy(key).agg(bands.alias("_rows")), right.groupBy(key).agg(bands.alias("_cols"))

@@ -10,7 +10,7 @@ from stallflow.functions.columns import translated
 from stallflow.functions.text import lossy_text, non_empty
 from stallflow.functions.times import utc_text
 from stallflow.operators.ordered import running, total
-from stallflow.operators.sizing import reusable
+from stallflow.operators.sizing import reusable, spread
 from stallflow.schemas import POSITION
 
 TIME_TYPES = {0: "Unknown", 1: "Create", 2: "LogAppend"}
@@ -40,6 +40,7 @@ def topic_matches(patterns: Sequence[str]) -> Column:
 
 def distinct_records(log: DataFrame) -> DataFrame:
     """Each record once. A resend under another offset is a record of its own."""
+    log = spread(log, *POSITION)
     # Copies are equal throughout. Comparing whole rows spares the sorts of dropDuplicates, but maps can't be compared.
     return log.dropDuplicates(POSITION) if "headers" in log.columns else log.distinct()
 

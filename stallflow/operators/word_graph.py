@@ -4,8 +4,7 @@ A search of n words stands for n squared links, so the links are not listed. Sea
 basket, and the walk goes from words to baskets and back, which costs only as much as the searches themselves.
 """
 
-from collections.abc import Iterator
-from itertools import islice
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from stallflow.operators.sizing import reusable
 from stallflow.operators.skew import SLICE, HotKeys, fan_out, find_hot_keys, lookup
 from stallflow.sources.scratch import materialize
 
-_STEPS_PER_CHECK = 4
+_STEPS_PER_CHECK = 5
 
 
 def rank_words(searches: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
@@ -57,7 +56,7 @@ def _neighbour_counts(members: DataFrame) -> DataFrame:
 def _visits(members: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Solve ``visits = 1 + damping * inflow``, where a word passes ``flow = visits / degree`` along each link.
 
-    Links are symmetric, so Chebyshev weights apply and cut the number of steps to about a third.
+    Links are symmetric, so steps with momentum (second-order Richardson) converge, in a third as many steps.
     """
     # A weightless basket of its own carries each word's last two values through a step, which saves a join.
     words = members.select("word").distinct()
@@ -68,24 +67,15 @@ def _visits(members: DataFrame, damping: float, tolerance: float) -> DataFrame:
     even_flow = F.lit(count / (1 - damping) / (degrees or 1))
     state = links.where("weight = 0").select("word", even_flow.alias("flow"), even_flow.alias("last_flow"))
 
-    momenta = _chebyshev_weights(damping)
     while True:
-        for momentum in islice(momenta, _STEPS_PER_CHECK):
-            state = _step(links, hot, state, damping, momentum)
+        for _ in range(_STEPS_PER_CHECK):
+            state = _step(links, hot, state, damping)
         state = materialize(state)
         if _relative_error(state, damping) <= tolerance:
             return state.selectExpr("word", "last_flow * degree AS visits")
 
 
-def _chebyshev_weights(damping: float) -> Iterator[float]:
-    yield 1.0
-    weight = 2.0
-    while True:
-        weight = 1 / (1 - damping**2 * weight / 4)
-        yield weight
-
-
-def _step(links: DataFrame, hot: HotKeys | None, state: DataFrame, damping: float, momentum: float) -> DataFrame:
+def _step(links: DataFrame, hot: HotKeys | None, state: DataFrame, damping: float) -> DataFrame:
     """Both joins take their right side as its aggregation left it, and consecutive steps share the shuffled links."""
     basket = ["basket", "owner"]
     if hot is None:
@@ -103,6 +93,7 @@ def _step(links: DataFrame, hot: HotKeys | None, state: DataFrame, damping: floa
             F.expr("sum(weight * flow) - sum(weight) * sum(if(weight = 0, flow, 0)) AS inflow"),
         )
     )
+    momentum = 2 / (1 + math.sqrt(1 - damping**2))
     implied = f"(1 + {damping}d * inflow) / degree"
     return gathered.selectExpr(
         "word",
@@ -115,7 +106,8 @@ def _step(links: DataFrame, hot: HotKeys | None, state: DataFrame, damping: floa
 
 def _relative_error(state: DataFrame, damping: float) -> float:
     """An upper bound on the relative error of every ``last_flow``, the better of two that follow from the residuals."""
-    per_visit, per_flow, least_flow = state.selectExpr("max(residual * degree)", "max(residual)", "min(last_flow)").first()
+    extremes = state.selectExpr("max(residual * degree)", "max(residual)", "min(last_flow)")
+    per_visit, per_flow, least_flow = extremes.first()
     if per_visit is None:
         return 0.0
     flow_error = per_flow / (1 - damping)

@@ -88,7 +88,9 @@ def cdc_order_history(spark: SparkSession, data_dir: str, workspace: Workspace |
     """Store every version of every order with the stretch of the log in which it was current."""
     workspace = workspace or Workspace.scratch(spark)
     history = workspace.save("order_history", cdc.history(_order_changes(spark, data_dir), ORDER_ROW))
-    return history.select("id", "version", "op", "user_id", "product_name", "quantity", "from_lsn", "to_lsn", "ended_by")
+    return history.select(
+        "id", "version", "op", "user_id", "product_name", "quantity", "from_lsn", "to_lsn", "ended_by"
+    )
 
 
 def cdc_user_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,7 +52,7 @@ def client_preference_model(
     topic: str = "category-recommendations",
     seed: int = 0,
 ) -> DataFrame:
-    """Learn clients' category preferences, publish categories they haven't searched, and test that on later searches."""
+    """Learn clients' category preferences, publish categories that are new to them, and test on later searches."""
     workspace = workspace or Workspace.scratch(spark)
     searches, products = read_accepted_searches(spark, data_dir), read_table(spark, data_dir, "product_events")
     is_early = F.col("ts") < learn_before

@@ -1,7 +1,7 @@
 """What the product moderation reports return, in DuckDB SQL."""
 
 from stallflow.plans.common_sql import stripped, utc
-from stallflow.plans.word_lists_sql import BANNED_WORD_PERIODS
+from stallflow.plans.word_lists_sql import BANNED_WORD_PERIODS, BANNED_WORDS_CURRENT
 
 # One row per product and ban period whose word it holds, with whether that period covers the product's time, and today.
 _OFFENCES = rf"""(
@@ -18,7 +18,8 @@ SELECT DISTINCT seq, word, valid_from <= ts AND coalesce(ts < valid_to, true) AS
 FROM containing WHERE is_tag AND text = word OR regexp_matches(text, pattern))"""
 
 _JUDGED = f"""(
-SELECT *, description IS NOT NULL AND words_then IS NULL AS passed, description IS NOT NULL AND words_now IS NULL AS passes
+SELECT *, description IS NOT NULL AND words_then IS NULL AS passed,
+       description IS NOT NULL AND words_now IS NULL AS passes
 FROM {utc("product_events")}
 LEFT JOIN (
     SELECT seq, list(word ORDER BY word) FILTER (at_the_time) AS words_then,
@@ -28,13 +29,14 @@ LEFT JOIN (
 ALLOWED_PRODUCTS = f"(SELECT * FROM {_JUDGED} WHERE passes)"
 
 CATALOG_REMODERATION = f"""
-SELECT seq, product_id, store_id, if(passed, 'withdraw', 'reinstate') AS change, coalesce(words_then, words_now) AS words
+SELECT seq, product_id, store_id, if(passed, 'withdraw', 'reinstate') AS change,
+       coalesce(words_then, words_now) AS words
 FROM {_JUDGED} WHERE passed <> passes"""
 
 MODERATION_STATS_STREAM = f"""
 SELECT count(*) AS total, count(description) FILTER (NOT passed) AS filtered, count(*) FILTER (passed) AS clean,
        count(*) FILTER (description IS NULL) AS errors,
-       (SELECT count(*) FROM ({BANNED_WORD_PERIODS}) WHERE word_list = 'shop' AND valid_to IS NULL) AS banned_words_count
+       (SELECT count(*) FROM ({BANNED_WORDS_CURRENT})) AS banned_words_count
 FROM {_JUDGED}"""
 
 STORE_MODERATION_DAILY = f"""

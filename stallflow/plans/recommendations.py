@@ -12,6 +12,7 @@ from stallflow.sources.lake import LakeTable
 from stallflow.sources.tables import input_version, live_table, read_table, stream_table
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.search import KeywordSearchIntake, LiveRecommendations
+from stallflow.streaming.stores import LakeLanding
 
 __all__ = [
     "frequent_search_words_approx",
@@ -24,6 +25,7 @@ __all__ = [
     "recommendation_serving",
     "recommendations_stream",
     "search_word_rank",
+    "topic_lake_recommender",
     "topic_sample_match",
 ]
 
@@ -73,12 +75,21 @@ def lake_recommender(
     products, searches = LakeTable(lake / "products", _LAKE_PRODUCT), LakeTable(lake / "keyword_searches", _LAKE_SEARCH)
     products.append_missing(read_allowed_products(spark, data_dir), "seq")
     searches.append_missing(_keyword_searches(spark, data_dir), "seq")
+    return _publish_best(workspace, searches.read(), products.read(), topic)
 
-    counts, catalog = recommendations.word_counts(searches.read()), products.read()
-    stored = workspace.save("recommendations", recommendations.best_per_client(counts, catalog))
-    commit = f"lake_recommender-{input_version(counts, catalog)}"
-    workspace.topics.publish(recommendations.recommendation_records(stored, topic), commit)
-    return stored
+
+def topic_lake_recommender(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, topic: str = topic_names.RECOMMENDATIONS
+) -> DataFrame:
+    """Land the clean-product and search topics in the lake, and publish each client's best products from there."""
+    workspace = workspace or Workspace.scratch(spark)
+    lake = LakeLanding(workspace, records_per_file=None).run(stream_table(spark, data_dir, "topic_records")).lake
+    searches = intake.accepted_keyword_records(lake[topic_names.SEARCHES].read().where("encoding = 'avro'"))
+    landed = lake[topic_names.CLEAN_PRODUCTS].read()
+    products = landed.selectExpr(
+        "struct(partition_id, record_offset) AS seq", "name", "filtered_description AS description", "tags"
+    )
+    return _publish_best(workspace, searches, products, topic)
 
 
 def recommendations_stream(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -111,6 +122,15 @@ def search_word_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_graph.rank_words(_keyword_searches(spark, data_dir))
 
 
+def _publish_best(workspace: Workspace, searches: DataFrame, products: DataFrame, topic: str) -> DataFrame:
+    """Store each client's list, and publish the lists unless those of the same lake files were published before."""
+    best = recommendations.best_per_client(recommendations.word_counts(searches), products)
+    stored = workspace.save("recommendations", best)
+    commit = f"recommendations-{input_version(searches, products)}"
+    workspace.topics.publish(recommendations.recommendation_records(stored, topic), commit)
+    return stored
+
+
 def _keyword_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.accepted_keyword_searches(read_table(spark, data_dir, "api_requests"))
 

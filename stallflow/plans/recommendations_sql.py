@@ -3,7 +3,8 @@
 from stallflow.plans.common_sql import RECORDS, stripped
 from stallflow.plans.moderation_sql import ALLOWED_PRODUCTS
 
-_CLIENT = "coalesce(nullif(body_client_id, ''), nullif(query_client_id, ''), nullif(header_client_id, ''), 'client_' || seq)"
+_CLIENT = """coalesce(
+    nullif(body_client_id, ''), nullif(query_client_id, ''), nullif(header_client_id, ''), 'client_' || seq)"""
 
 _SEARCHED_WORDS = f"""(
 SELECT * FROM (

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from stallflow import topic_names
 from stallflow.operators import categories, intake, moderation, search_sketches, text_search
 from stallflow.operators.ban_list import BanList
+from stallflow.operators.decoding import as_events
+from stallflow.operators.sizing import reusable
+from stallflow.operators.topic_logs import distinct_records, of_topics
 from stallflow.plans.moderation import read_allowed_products
 from stallflow.sources.tables import live_table, read_table, stream_table
 from stallflow.sources.workspace import Workspace
@@ -16,11 +19,13 @@ __all__ = [
     "category_table_stream",
     "client_feed",
     "product_name_search",
+    "product_pages_by_category",
     "product_search_ranked",
     "products_by_category",
     "search_feed_stream",
     "search_intake",
     "search_reach_approx",
+    "topic_search_feed",
     "unanswered_search_terms",
 ]
 
@@ -43,6 +48,11 @@ def products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return categories.category_table(categories.listings(read_allowed_products(spark, data_dir)))
 
 
+def product_pages_by_category(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
+    """The names of the allowed products in each category, in pages, so that a category can be of any size."""
+    return categories.category_pages(categories.listings(read_allowed_products(spark, data_dir)), page_size)
+
+
 def allowed_products_per_search(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Which allowed products each search returns: moderate, group by category, and match terms to categories."""
     workspace = workspace or Workspace.scratch(spark)
@@ -63,6 +73,15 @@ def search_feed_stream(spark: SparkSession, data_dir: str, workspace: Workspace
     return job.run(stream_table(spark, data_dir, "search_requests")).feed.read().drop("ts", "last_product_seq")
 
 
+def topic_search_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Answer the JSON searches of the search topic with what the clean-product topic held at each one's time."""
+    log = read_table(spark, data_dir, "topic_records")
+    requests = as_events(distinct_records(of_topics(log, topic_names.SEARCHES)), "id_client string, word_search string")
+    products = as_events(distinct_records(of_topics(log, topic_names.CLEAN_PRODUCTS)), "name string, category string")
+    searches, gains = reusable(intake.accepted_searches(requests)), reusable(categories.gains(products))
+    return categories.answer_searches_as_of(searches, gains).drop("last_product_seq")
+
+
 def client_feed(spark: SparkSession, data_dir: str, client_id: str = "123", limit: int = 10) -> DataFrame:
     """One client's first searches, each with the full list of products that it found at the time."""
     products = read_table(spark, data_dir, "product_events")

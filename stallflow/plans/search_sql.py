@@ -18,7 +18,8 @@ def _category_table(products: str) -> str:
 
 def _with_lists(searches: str) -> str:
     return f"""(
-    SELECT s.seq, s.ts, client_id, search_term, p.category AS matched_category, nullif(count(p.seq), 0) AS total_products,
+    SELECT s.seq, s.ts, client_id, search_term, p.category AS matched_category,
+           nullif(count(p.seq), 0) AS total_products,
            if(count(p.seq) > 0, coalesce(list(name ORDER BY p.ts, p.seq) FILTER (name IS NOT NULL), []), NULL) AS names,
            if(count(p.seq) > 0, coalesce(string_agg(name, ', ' ORDER BY p.ts, p.seq), ''), NULL) AS csv
     FROM {searches} s LEFT JOIN {utc("product_events")} p ON p.category = s.search_term AND p.ts <= s.ts
@@ -27,6 +28,10 @@ def _with_lists(searches: str) -> str:
 
 PRODUCTS_BY_CATEGORY = _category_table(ALLOWED_PRODUCTS)
 
+PRODUCT_PAGES_BY_CATEGORY = f"""
+SELECT category, skipped // 100 AS page, all_products[skipped + 1 : skipped + 100] AS products
+FROM (SELECT *, unnest(range(0, len(all_products), 100)) AS skipped FROM ({PRODUCTS_BY_CATEGORY}))"""
+
 CATEGORY_TABLE_STREAM = _category_table("product_events")
 
 ALLOWED_PRODUCTS_PER_SEARCH = f"""

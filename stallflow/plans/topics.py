@@ -129,10 +129,12 @@ def topic_mirror(
     return job.run(stream_table(spark, data_dir, "topic_records")).mirrored()
 
 
-def request_consumer_stream(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+def request_consumer_stream(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, batch_bytes: int | None = None
+) -> DataFrame:
     """Consume the request topic in bounded batches without stopping at bad records, and return every outcome."""
     job = RequestConsumer(workspace or Workspace.scratch(spark))
-    return job.run(stream_table(spark, data_dir, "topic_records")).outcomes()
+    return job.run(stream_table(spark, data_dir, "topic_records", batch_bytes)).outcomes()
 
 
 def consumer_groups_stream(

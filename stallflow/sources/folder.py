@@ -57,15 +57,22 @@ class Folder:
         if not self._file_system.rename(self._location, target._location):
             raise OSError(f"could not move {self.path} to {target.path}")
 
+    @contextmanager
+    def temporary(self) -> Iterator["Folder"]:
+        """Lend out this path, which must not exist yet, and discard what was written there afterwards."""
+        if self.exists():
+            raise FileExistsError(self.path)
+        try:
+            yield self
+        finally:
+            self._file_system.delete(self._location, True)
+
     @contextmanager
     def staged(self, rows: DataFrame, partition_by: Sequence[str] = (), **options: object) -> Iterator["Folder"]:
         """Write ``rows`` as Parquet to a new hidden subfolder. Whatever the caller doesn't move out is discarded."""
-        staging = self / f"_staging/{uuid.uuid4().hex}"
-        try:
+        with (self / f"_staging/{uuid.uuid4().hex}").temporary() as staging:
             rows.write.options(**options).partitionBy(*partition_by).parquet(staging.path)
             yield staging
-        finally:
-            staging._file_system.delete(staging._location, True)
 
     def write_once(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Write ``rows`` as the subfolder ``name``, unless an earlier attempt already did."""

@@ -37,7 +37,7 @@ class LakeTable:
                     (staging / path).move_to(target)
 
     def append_missing(self, rows: DataFrame, key: str, time_column: str = "ts") -> None:
-        """Land the rows whose ``key`` the table doesn't hold yet. A run that stopped half way is completed by the next."""
+        """Land the rows whose ``key`` the table doesn't hold yet, which also completes a run that stopped."""
         if self.folder.partition_values("year"):
             rows = rows.join(self.read().select(key), key, "left_anti")
         self.append(rows, uuid.uuid4().hex, time_column)

@@ -4,6 +4,9 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,8 @@ from stallflow.sources.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new, unused path in the shared checkpoint folder."""
@@ -25,9 +30,19 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and read them back. This cuts the lineage and tells the optimizer their true size."""
-    path = scratch_folder(rows.sparkSession, "table").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = scratch_folder(rows.sparkSession, "table")
+    if (scope := _scope.get()) is not None:
+        scope.enter_context(folder.temporary())
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the tables that :func:`materialize` writes within the block when it ends."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
 
 
 @cache

@@ -9,8 +9,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallflow.functions.columns import empty_frame
+from stallflow.functions.columns import empty_frame, single_row
 from stallflow.functions.json_values import struct_type
+from stallflow.operators.sizing import is_small
 from stallflow.sources.folder import Folder
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -46,6 +47,11 @@ class _BatchedTable:
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
+    def unseen(self, events: DataFrame) -> DataFrame:
+        """The events that are new to a table whose batches are numbered by their greatest ``seq``."""
+        stored = self.batches()
+        return events.where(F.col("seq") > stored[-1]) if stored else events
+
     def read_batch(self, batch_id: int) -> DataFrame:
         return self._read_parts([f"batch={batch_id}"])
 
@@ -93,7 +99,7 @@ class MergeTable(_BatchedTable):
         return self.read_batch(batch_id)
 
     def read(self, through: int | None = None, only: DataFrame | None = None) -> DataFrame:
-        """The table after batch ``through``, or as it is now. With ``only``, just the rows that match its key columns."""
+        """The table after batch ``through``, or as it is now. With ``only``, just the rows of those keys."""
         return self._merged(through, only)
 
     def read_unmerged(self, through: int | None = None) -> DataFrame:
@@ -104,7 +110,7 @@ class MergeTable(_BatchedTable):
         parts = self._parts(through)
         rows = self._read_parts(parts)
         if only is not None:
-            rows = rows.join(only, only.columns, "left_semi")
+            rows = _within_range_of(rows, only).join(only, only.columns, "left_semi")
         return self.merge(rows) if len(parts) > 1 else rows
 
     def _parts(self, through: int | None) -> list[str]:
@@ -134,6 +140,16 @@ class UpsertTable(MergeTable):
         return super().read(through, only).drop("batch_id")
 
 
+def _within_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Filter by the range of each key column, which lets Parquet skip old files where keys are times or offsets."""
+    if is_small(rows):
+        return rows
+    ranges = single_row(keys.agg(*(F.array(F.min(name), F.max(name)) for name in keys.columns)))
+    for name, (low, high) in zip(keys.columns, ranges):
+        rows = rows.where(F.col(name).between(low, high))
+    return rows
+
+
 def _numbers(folder: Folder, kind: str, through: int | None = None) -> list[int]:
     numbers = sorted(map(int, folder.partition_values(kind)))
     return [number for number in numbers if through is None or number <= through]

@@ -26,12 +26,12 @@ def live_table(spark: SparkSession, data_dir: str, name: str) -> LiveTable:
     return partial(read_table, spark, data_dir, name)
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table as a stream of its files."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """An input table as a stream of its files, in batches of at most ``batch_bytes`` or else of a single file."""
     configure(spark)
     # A file stream takes a folder or a pattern. The braces make a pattern that matches a single file as well.
     pattern = f"{data_dir}/{{{name}.parquet}}"
-    return spark.readStream.schema(TABLES[name]).options(**file_stream_options(spark)).parquet(pattern)
+    return spark.readStream.schema(TABLES[name]).options(**file_stream_options(spark, batch_bytes)).parquet(pattern)
 
 
 def input_version(*inputs: DataFrame) -> str:
@@ -40,9 +40,9 @@ def input_version(*inputs: DataFrame) -> str:
     return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
 
 
-def file_stream_options(spark: SparkSession) -> dict[str, str]:
-    """Bound each micro-batch by the size of the cluster, and take files however old their modification time is."""
+def file_stream_options(spark: SparkSession, batch_bytes: int | None = None) -> dict[str, str]:
+    """Bound each micro-batch, by default by the size of the cluster, and take files however old they look."""
     return {
-        "maxBytesPerTrigger": str(BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism),
+        "maxBytesPerTrigger": str(batch_bytes or BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism),
         "maxFileAge": "36500d",
     }

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallflow.functions.columns import single_row
 from stallflow.functions.times import plus_seconds
 from stallflow.operators import alerts
 from stallflow.operators.metrics import is_finite, last_per_step
@@ -67,6 +68,7 @@ class AlertTracker(StreamJob):
                 "cluster_name", F.coalesce("active_since", "step_start").alias("since")
             )
         )
-        stored = self._readings.read_unmerged(through=batch_id)
+        (earliest,) = single_row(starts.agg(F.min("since")))
+        stored = self._readings.read_unmerged(through=batch_id).where(F.col("step_start") >= F.lit(earliest))
         recent = lookup(stored, starts, ["cluster_name"], ["instance", "ts"], "inner").where("step_start >= since")
         return self._last_readings(recent)

@@ -34,7 +34,8 @@ class ShopPublisher(StreamJob):
     """Repairs and publishes the products in the shops' drop folder, one keyed JSON record each.
 
     A file is entered in the ``manifest`` and moved to the archive only after its records are committed. Invalid files
-    are listed in ``invalid_files`` and left in place. Use either :meth:`watch` or :meth:`publish_folder` in a workspace.
+    are listed in ``invalid_files`` and left in place. A workspace serves :meth:`watch` or :meth:`publish_folder`,
+    never both.
     """
 
     def __init__(

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallflow.operators.topic_logs import OFFSET_BLOCK, distinct_records, offset_bit, offset_block
+from stallflow.sources.scratch import scratch_scope
 from stallflow.sources.stored import MergeTable
 from stallflow.sources.workspace import Workspace
 
@@ -47,7 +48,7 @@ class StreamJob(ABC):
         trigger = {"availableNow": True} if every_seconds is None else {"processingTime": f"{every_seconds} seconds"}
         return (
             self.prepare(stream)
-            .writeStream.foreachBatch(self.process)
+            .writeStream.foreachBatch(scratch_scope()(self.process))
             .outputMode(self.output_mode)
             .option("checkpointLocation", (self.workspace.checkpoints / self.name).path)
             .trigger(**trigger)

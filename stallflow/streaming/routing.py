@@ -11,7 +11,7 @@ from stallflow import topic_names
 from stallflow.operators.decoding import rekey
 from stallflow.operators.topic_logs import PARTITION, of_topics, topic_matches, under_alias, with_headers
 from stallflow.schemas import POSITION
-from stallflow.sources.topics import header, outgoing
+from stallflow.sources.topics import forwarded, header, outgoing
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.job import LogConsumer, StreamJob
 

@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallflow import topic_names
+from stallflow.functions.columns import single_row
+from stallflow.functions.times import plus_seconds, step_start
 from stallflow.operators import categories, clients, intake, recommendations
-from stallflow.operators.sizing import spread
+from stallflow.operators.sizing import is_small, reusable, spread
 from stallflow.sources.stored import AppendTable, MergeTable, UpsertTable
 from stallflow.sources.tables import LiveTable
 from stallflow.sources.workspace import Workspace
@@ -67,23 +69,42 @@ class CategoryTable(StreamJob):
 
 
 class SearchFeed(StreamJob):
-    """Answers each search once, with what its category held at that moment, and appends it to the ``feed``."""
+    """Answers each search once, with what its category held at that moment, and appends it to the ``feed``.
+
+    A long product history is not read again for every batch. It is kept summed up by the hour, and only the products
+    from the hour of the batch's earliest search onwards are looked at one by one.
+    """
 
     def __init__(self, workspace: Workspace, products: LiveTable):
         super().__init__(workspace, "search_feed")
         self.products = products
         self.feed = AppendTable(self.tables / "feed", categories.ANSWERED_SEARCH)
+        self._hourly_gains = MergeTable(self.tables / "hourly_gains", categories.GAIN, categories.summed_gains)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return intake.accepted_searches(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.feed.append(categories.answer_searches_as_of(batch, self.products()), batch_id)
+        gains = categories.gains(self.products())
+        answered = categories.answer_searches_as_of(batch, gains if is_small(gains) else self._condensed(gains, batch))
+        self.feed.append(answered, batch_id)
 
     def lists_of(self, client_id: str) -> DataFrame:
         """A client's answered searches with the full lists that they saw."""
         return categories.with_product_lists(self.feed.read().where(F.col("client_id") == client_id), self.products())
 
+    def _condensed(self, gains: DataFrame, searches: DataFrame) -> DataFrame:
+        hour = step_start("ts", 3600)
+        new = self._hourly_gains.unseen(gains)
+        (last_seq,) = single_row(new.agg(F.max("seq")))
+        if last_seq is not None:
+            self._hourly_gains.upsert(categories.summed_gains(new.withColumn("ts", hour)), last_seq)
+
+        first_hour, last_time = map(F.lit, single_row(searches.agg(F.min(hour), F.max("ts"))))
+        earlier = self._hourly_gains.read_unmerged().where(F.col("ts") < first_hour)
+        opening = categories.summed_gains(earlier.withColumn("ts", plus_seconds(first_hour.cast("timestamp"), -1)))
+        return reusable(opening).unionByName(gains.where(F.col("ts").between(first_hour, last_time)))
+
 
 class ClientSessions(StreamJob):
     """Keeps each client's session times and request counters in ``sessions``. Sessions never expire."""

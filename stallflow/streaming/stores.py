@@ -43,11 +43,14 @@ LAKE_TOPICS = {
 class LakeLanding(LogConsumer):
     """Lands topics in the lake as typed rows, each in the UTC day of its record time.
 
-    Records that have no time or can't be decoded go to ``quarantine``. Busy topics want far more ``records_per_file``.
+    Records that have no time or can't be decoded go to ``quarantine``. For busy topics, lift ``records_per_file``.
     """
 
     def __init__(
-        self, workspace: Workspace, formats: Mapping[str, TopicFormat] = LAKE_TOPICS, records_per_file: int = 1000
+        self,
+        workspace: Workspace,
+        formats: Mapping[str, TopicFormat] = LAKE_TOPICS,
+        records_per_file: int | None = 1000,
     ):
         super().__init__(workspace, "lake_landing")
         self.formats = formats
@@ -109,7 +112,7 @@ class Catalog:
 
     def catch_up(self, events: DataFrame, batches: int = 1) -> Self:
         """Merge the events that are new, in seq order and in about equal batches."""
-        first, last = _after(self.entries.batches(), events).agg(F.min("seq"), F.max("seq")).first()
+        first, last = self.entries.unseen(events).agg(F.min("seq"), F.max("seq")).first()
         if first is not None:
             for through_seq in sorted({first + (last - first) * part // batches for part in range(1, batches + 1)}):
                 self.merge(events, through_seq)
@@ -118,8 +121,8 @@ class Catalog:
     def merge(self, events: DataFrame, through_seq: int) -> None:
         """Merge the new events up to ``through_seq`` as one batch."""
         batch = events.where(F.col("seq") <= through_seq)
-        self.quarantine.append(_after(self.quarantine.batches(), batch).where(~catalog.has_key()), through_seq)
-        entries = catalog.as_entries(_after(self.entries.batches(), batch))
+        self.quarantine.append(self.quarantine.unseen(batch).where(~catalog.has_key()), through_seq)
+        entries = catalog.as_entries(self.entries.unseen(batch))
         self.entries.upsert(catalog.newest_entries(entries), through_seq)
 
 
@@ -150,7 +153,3 @@ class Replica(StreamJob):
     def rows(self) -> DataFrame:
         """The table as the changes so far leave it, with the ``lsn`` of each row."""
         return cdc.live_rows(self._changes.read())
-
-
-def _after(stored_batches: list[int], events: DataFrame) -> DataFrame:
-    return events.where(F.col("seq") > stored_batches[-1]) if stored_batches else events

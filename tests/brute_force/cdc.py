@@ -62,7 +62,9 @@ def cdc_unwrap(tables: Tables) -> Iterator[tuple]:
             row, deleted = event[SIDES[event["op"]]], str(event["op"] == "d").lower()
         else:
             continue
-        yield *position(record), record["record_key"], deleted, get(row, int, "id"), *user_fields(row), *order_fields(row)
+        yield *position(record), record["record_key"], deleted, get(
+            row, int, "id"
+        ), *user_fields(row), *order_fields(row)
 
 
 def changes(tables: Tables, table: str) -> tuple[dict[int, list[tuple]], list[int], list[tuple]]:

@@ -22,7 +22,9 @@ def client_of(request: dict) -> str:
 
 def accepted_searches(tables: Tables) -> list[tuple]:
     """Each valid search as (client, term, time)."""
-    searches = ((strip(row["id_client"]), strip(row["word_search"]), row["ts"]) for row in tables.rows("search_requests"))
+    searches = (
+        (strip(row["id_client"]), strip(row["word_search"]), row["ts"]) for row in tables.rows("search_requests")
+    )
     return [search for search in searches if all(search)]
 
 
@@ -63,7 +65,9 @@ def client_sessions_stream(tables: Tables) -> Iterator[tuple]:
             calls[client_of(row)].append((row["ts"], row["endpoint"]))
     for client, made in calls.items():
         times, endpoints = zip(*made)
-        yield client, min(times), max(times), endpoints.count("/search"), endpoints.count("/recommendations"), len(calls)
+        yield client, min(times), max(times), endpoints.count("/search"), endpoints.count(
+            "/recommendations"
+        ), len(calls)
 
 
 def client_identity_groups(tables: Tables) -> Iterator[tuple]:

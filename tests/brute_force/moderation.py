@@ -43,7 +43,13 @@ def text_hits(text: str | None, words: list[str]) -> list[str]:
 
 def tag_hits(tags: list | None, words: list[str]) -> list[str]:
     cleaned = [strip(tag).lower() for tag in tags or []]
-    return [hit for tag in cleaned for word in words if word in tag for hit in ([word] if tag == word else text_hits(tag, [word]))]
+    return [
+        hit
+        for tag in cleaned
+        for word in words
+        if word in tag
+        for hit in ([word] if tag == word else text_hits(tag, [word]))
+    ]
 
 
 def distinct(items: list) -> list:
@@ -69,7 +75,9 @@ def scanned(tables: Tables) -> list[tuple[dict, list[str], list[str]]]:
 
 
 def allowed_products(tables: Tables) -> list[dict]:
-    return [row for row, in_text, in_tags in scanned(tables) if row["description"] is not None and not in_text + in_tags]
+    return [
+        row for row, in_text, in_tags in scanned(tables) if row["description"] is not None and not in_text + in_tags
+    ]
 
 
 def description_scan(tables: Tables) -> Iterator[tuple]:
@@ -91,7 +99,9 @@ def moderation_report(tables: Tables) -> Iterator[tuple]:
     list_size = len(WordList(tables, "shop").now)
     for row, in_text, in_tags in scanned(tables):
         hits, description = in_text + in_tags, row["description"] or ""
-        previews = (text[:100] + "..." * (len(text) > 100) for text in (description, mask(description, distinct(in_text))))
+        previews = (
+            text[:100] + "..." * (len(text) > 100) for text in (description, mask(description, distinct(in_text)))
+        )
         counts = len(in_text), len(in_tags), len(hits)
         yield row["seq"], row["product_id"], row["name"], *counts, distinct(hits), not hits, *previews, list_size
 
@@ -110,7 +120,9 @@ def banned_word_impact(tables: Tables) -> Iterator[tuple]:
 
 
 def clean_summary(row: dict) -> tuple:
-    return tuple(row[name] for name in ("product_id", "name", "category", "store_id", "tags", "description", "description"))
+    return tuple(
+        row[name] for name in ("product_id", "name", "category", "store_id", "tags", "description", "description")
+    )
 
 
 def product_gate(tables: Tables) -> Iterator[tuple]:

@@ -138,7 +138,9 @@ def product_collection_repair(tables: Tables) -> Iterator[tuple]:
     for file, number, item in products(tables):
         tags, images, specifications = map(repaired(item).get, ("tags", "images", "specifications"))
         urls = images and [get(image, str, "url") for image in images]
-        lines = [name if value is None else f"{name}={as_text(value)}" for name, value in (specifications or {}).items()]
+        lines = [
+            name if value is None else f"{name}={as_text(value)}" for name, value in (specifications or {}).items()
+        ]
         yield file["file_path"], number, tags, urls, None if specifications is None else sorted(lines)
 
 

@@ -1,10 +1,12 @@
 """Decoding and routing the records of topic logs."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from datetime import datetime
+from functools import cache
 from itertools import batched
 
-from tests.brute_force.formats import EPOCH, NOT_JSON, get, parse_iso, parse_json, read_frame
+from tests.brute_force.formats import EPOCH, NOT_JSON, get, parse_iso, parse_json, read_frame, strip
 from tests.support import Tables
 
 JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
@@ -34,7 +36,9 @@ def lenient_decode(tables: Tables) -> Iterator[tuple]:
 
 
 def avro_search_decode(tables: Tables) -> Iterator[tuple]:
-    return ((*position(record)[1:], *read_frame(record["record_value"])) for record in records(tables, "client-searches"))
+    return (
+        (*position(record)[1:], *read_frame(record["record_value"])) for record in records(tables, "client-searches")
+    )
 
 
 def json_schema_violations(tables: Tables) -> Iterator[tuple]:
@@ -71,7 +75,9 @@ def request_consumer_stream(tables: Tables) -> Iterator[tuple]:
     for record in records(tables, "requests"):
         value = parse_json(record["record_value"])
         time_text = get(value, str, "timestamp") or ""
-        fields = get(value, int, "id"), get(value, str, "content"), parse_iso(time_text) if len(time_text) > 10 else None
+        fields = get(value, int, "id"), get(
+            value, str, "content"
+        ), parse_iso(time_text) if len(time_text) > 10 else None
         if None in fields:
             yield *position(record)[1:], "undecodable", None, None, None
         else:
@@ -121,3 +127,46 @@ def search_index_stream(tables: Tables) -> Iterator[tuple]:
         if isinstance(value := parse_json(record["record_value"]), dict):
             members = (get(value, str, name) for name in ("product_id", "name", "category"))
             yield "primary.{}+{}+{}".format(*position(record)), *members, record["record_value"].decode()
+
+
+def timed_objects(tables: Tables, topic: str) -> list[tuple[datetime, int, dict]]:
+    """The JSON objects of a topic as (time, seq, members), in that order."""
+    parsed = ((record, parse_json(record["record_value"])) for record in records(tables, topic) if record["ts"])
+    return sorted(
+        (record["ts"], record["record_offset"] * 4096 + record["partition_id"], value)
+        for record, value in parsed
+        if isinstance(value, dict)
+    )
+
+
+def topic_search_feed(tables: Tables) -> Iterator[tuple]:
+    by_category = defaultdict(list)
+    for time, _, product in timed_objects(tables, "shop-clear"):
+        by_category[get(product, str, "category")].append((time, get(product, str, "name")))
+    for time, seq, search in timed_objects(tables, "client-searches"):
+        client, term = strip(get(search, str, "id_client")), strip(get(search, str, "word_search"))
+        seen = [name for arrived, name in by_category[term] if arrived <= time]
+        names = [name for name in seen if name is not None]
+        answer = (term, len(seen), names[-1] if names else None, len(", ".join(names))) if seen else (None,) * 4
+        if client and term:
+            yield seq, time, client, term, *answer
+
+
+def topic_lake_recommender(tables: Tables) -> Iterator[tuple]:
+    positions = [
+        (get(product, str, "name"), (get(tag, str) or "").lower(), description.lower())
+        for _, _, product in timed_objects(tables, "shop-clear")
+        for description in [get(product, str, "filtered_description") or ""]
+        for tag in get(product, list, "tags") or []
+    ]
+    matches = cache(lambda word: [name for name, tag, description in positions if word in tag or word in description])
+    hits = defaultdict(lambda: defaultdict(Counter))
+    for record in records(tables, "client-searches"):
+        _, _, client, words, _ = read_frame(record["record_value"])
+        for word in filter(None, map(strip, words if record["ts"] and strip(client) else [])):
+            for name in matches(word.lower()):
+                hits[strip(client)][name][word] += 1
+    for client, by_name in hits.items():
+        best = sorted(by_name, key=lambda name: (-by_name[name].total(), name is None, name))[:10]
+        for rank, name in enumerate(best, 1):
+            yield client, rank, name, by_name[name].total(), *zip(*sorted(by_name[name].items()))

@@ -16,7 +16,9 @@ from tests.support import Tables, at, events
 DAY = 86_400
 FIRST_SEQ = 1_000_000
 
-TIMES = [at(seconds) for seconds in (-8 * DAY, -DAY - 0.000001, -DAY, -0.001, 0, 1, 3, 4.5, 3 * DAY, 5 * DAY, 5.9 * DAY)]
+TIMES = [
+    at(seconds) for seconds in (-8 * DAY, -DAY - 0.000001, -DAY, -0.001, 0, 1, 3, 4.5, 3 * DAY, 5 * DAY, 5.9 * DAY)
+]
 BLANKS = [None, "", " ", "\t\N{EM SPACE}\n"]
 SHOP_WORDS = ["бан", " БАН\xa0", "rod", "hot rod", "Hot  Rod", "c++", "#tag", "a.b", "f(x)", "++", "na na", r"\e\q"]
 CHAT_WORDS = ["бан", "АНА", "ab", "abc", "bcd", "*d", "a b", "$1", "🙂", "aa"]
@@ -25,7 +27,9 @@ CLIENTS = ["123", " 123 ", "1000", "Ann", "ann", "ё", "𝐀", "\N{FULLWIDTH LAT
 USERS = ["ann", "Ann", "bob", "", None]
 CATEGORIES = ["Быт", "быт", " Быт ", "Toys", "", None]
 NAMES = ["Red Lamp", "red lamp, XL", "Лампа 2", "🙂", "", None, *(f"Lamp {number}" for number in range(12))]
-KEYWORDS = ["hot", "HOT", " rod ", "t r", "hot rod", "ан", ".", "%", "na na na", "a-very-long-hyphenated-keyword", *BLANKS]
+KEYWORDS = [
+    "hot", "HOT", " rod ", "t r", "hot rod", "ан", ".", "%", "na na na", "a-very-long-hyphenated-keyword", *BLANKS
+]
 
 BROKEN_VALUES = [
     *(None, b"", b" ", b"\xff{}", b"\xf0\x9f\x99", b"\xed\xa0\x80", b'{"id": 1', b'{"id": 1} x', b"1 2", b"1,2", b"1]"),
@@ -55,9 +59,13 @@ PRODUCT_MEMBERS = {
     "category": ['"Toys"', "[]", None],
     "created_at": [*NUMBERS, "1696161600.5", '"1696161600.123"', '"1696161600000.9"', "10000000000", '"."', '"5."'],
     "updated_at": [*map(json.dumps, TIME_TEXTS), "-9999999999999999"],
-    "tags": ['"a, b"', '""', '["c++", " X "]', '[null, 1, 2.0, true, {"b": 1, "a": [2]}]', "[]", "7", "null", "{}", None],
+    "tags": [
+        '"a, b"', '""', '["c++", " X "]', '[null, 1, 2.0, true, {"b": 1, "a": [2]}]', "[]", "7", "null", "{}", None
+    ],
     "images": ['[{"url": "u", "alt": "a"}, {"url": 1}, "u", null]', "[]", '{"url": "u"}', "null", None],
-    "specifications": ['{"b": " x", "a": null, "B": 1}', '{"weight": 1.0, "z": {"y": 1, "x": 2}}', "{}", '"x"', "null", None],
+    "specifications": [
+        '{"b": " x", "a": null, "B": 1}', '{"weight": 1.0, "z": {"y": 1, "x": 2}}', "{}", '"x"', "null", None
+    ],
     "extra": ['{"kept": [1, null]}', None],
 }
 
@@ -84,7 +92,10 @@ def added_to(sample: Tables, target: Tables) -> Tables:
 def drawn(random: Random, count: int, **choices) -> list[dict]:
     """Events whose columns are picked from lists, or made by functions."""
     choices = {"ts": TIMES, **choices}
-    rows = ({name: pick() if callable(pick) else random.choice(pick) for name, pick in choices.items()} for _ in range(count))
+    rows = (
+        {name: pick() if callable(pick) else random.choice(pick) for name, pick in choices.items()}
+        for _ in range(count)
+    )
     return events(rows, FIRST_SEQ)
 
 
@@ -100,7 +111,9 @@ def sentence(random: Random, words: list[str], separators: list[str]) -> str | N
 def word_updates(random: Random) -> list[dict]:
     shop = drawn(random, 90, word_list=["shop"], action=["ADD"] * 3 + ["REMOVE", "add", None], word=SHOP_WORDS + BLANKS)
     chat = drawn(random, 70, word_list=["chat"] * 9 + ["x"], action=["add"] * 3 + ["remove", "ADD"], word=CHAT_WORDS)
-    return [{**row, "seq": seq, "source": random.choice(["api", None])} for seq, row in enumerate(shop + chat, FIRST_SEQ)]
+    return [
+        {**row, "seq": seq, "source": random.choice(["api", None])} for seq, row in enumerate(shop + chat, FIRST_SEQ)
+    ]
 
 
 def word_commands(random: Random) -> list[dict]:
@@ -211,7 +224,9 @@ def dropped_files(random: Random) -> list[dict]:
 def topic_records(random: Random) -> list[dict]:
     good = avro_frame("ё", ["a", "", "a"], -5)
     block = avro_string("x") + avro_string("y")
-    in_blocks = good[:5] + avro_string("c") + avro_long(-2) + avro_long(len(block)) + block + avro_long(2) + block + b"\0\2"
+    in_blocks = good[:5] + avro_string("c") + avro_long(-2) + avro_long(
+        len(block)
+    ) + block + avro_long(2) + block + b"\0\2"
     frames = [good, in_blocks, good + b"\0", good[:-1], good[:5], good[:4], b"\0\xff\xff\xff\xfe" + good[5:]]
     frames += [avro_frame("", [], 2**63 - 1), good[:5] + b"\2\xff\0\0", good[:5] + b"\0" + avro_long(2**40)]
     requests = [
@@ -241,7 +256,9 @@ def topic_records(random: Random) -> list[dict]:
 
 def cdc_records(random: Random) -> list[dict]:
     def row() -> dict | None:
-        fields = {"name": ["N", 5], "user_id": [1, 777, None], "product_name": ["P", "p", None], "quantity": [1, 2**31, "1"]}
+        fields = {
+            "name": ["N", 5], "user_id": [1, 777, None], "product_name": ["P", "p", None], "quantity": [1, 2**31, "1"]
+        }
         picked = {name: random.choice(values) for name, values in fields.items()}
         identifier = random.choice([*range(900, 912), 2**62, "1", 1.0])
         return random.choice([{"id": identifier, "order_date": 1, "created_at": -1, **picked}] * 8 + [None, 7])
@@ -251,7 +268,13 @@ def cdc_records(random: Random) -> list[dict]:
         lsn = random.choice([2**40 + random.randrange(6 if op == "t" else 20)] * 9 + [None])
         source = {"table": random.choice(["orders", 1]), "lsn": lsn, "ts_ms": random.choice([5, 9, None])}
         envelope = {"before": row(), "after": row(), "source": source, "op": op, "ts_ms": 7}
-        others = [{"schema": None, "payload": None}, {"payload": envelope}, {"id": 3, "__deleted": "true"}, [], {"__deleted": True}]
+        others = [
+            {"schema": None, "payload": None},
+            {"payload": envelope},
+            {"id": 3, "__deleted": "true"},
+            [],
+            {"__deleted": True},
+        ]
         texts = [json.dumps(item) for item in [envelope, {"schema": None, "payload": envelope}] * 20 + others]
         return random.choice([*texts, None, "", texts[0][:-1], texts[0] + "}"])
 

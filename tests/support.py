@@ -39,7 +39,9 @@ def at(seconds: float) -> datetime:
 def arrow_table(schema: str, rows: Iterable[Mapping | Sequence]) -> pa.Table:
     """Rows given as tuples, or as dictionaries that leave out their nulls. ``schema`` may name an input table."""
     fields = to_arrow_schema(struct_type(TABLES.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, Mapping) else dict(zip(fields.names, row)) for row in rows], fields
+    )
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | Sequence]) -> DataFrame:

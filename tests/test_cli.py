@@ -15,7 +15,20 @@ def test_every_job_is_listed_with_what_it_does(capsys):
 
 def test_a_job_takes_parameters_and_writes_its_result(tables, tmp_path):
     output = tmp_path / "feed"
-    main(["run", "client_feed", "--data", tables.path, "--set", "client_id=123", "--set", "limit=2", "--output", str(output)])
+    main(
+        [
+            "run",
+            "client_feed",
+            "--data",
+            tables.path,
+            "--set",
+            "client_id=123",
+            "--set",
+            "limit=2",
+            "--output",
+            str(output),
+        ]
+    )
     assert pq.read_table(output)["client_id"].to_pylist() == ["123", "123"]
 
 

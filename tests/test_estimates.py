@@ -62,7 +62,9 @@ def assert_frequent(result, searches):
 
 
 def test_frequent_search_words(spark, tables):
-    assert_frequent(recommendations.frequent_search_words_approx(spark, tables.path), client_model.searched_words(tables))
+    assert_frequent(
+        recommendations.frequent_search_words_approx(spark, tables.path), client_model.searched_words(tables)
+    )
 
 
 def test_frequent_words_in_a_vocabulary_far_larger_than_the_sketch(spark):
@@ -105,7 +107,9 @@ def test_ranked_search_equals_scoring_every_product(spark, tables):
                 scores[seq] += math.ceil(1e6 * rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * length)))
         best = sorted(scores, key=lambda seq: (-scores[seq], seq))[:10]
         expected += [(term, rank, seq, scores[seq] / 1e6) for rank, seq in enumerate(best, 1)]
-    assert_same_rows(search.product_search_ranked(spark, tables.path).select("search_term", "rank", "seq", "score"), expected)
+    assert_same_rows(
+        search.product_search_ranked(spark, tables.path).select("search_term", "rank", "seq", "score"), expected
+    )
 
 
 def test_preference_lists_beat_popularity_on_later_searches(spark, larger_tables, inbox, workspace):
@@ -183,7 +187,11 @@ def test_categories_of_later_products_are_mostly_right(spark, larger_tables, wor
 
 
 def test_unknown_words_fall_back_on_the_most_common_category_and_an_empty_model_on_null(spark):
-    known = [{"name": "lamp", "category": " Home"}, {"name": "sofa", "category": "home"}, {"tags": ["Ball"], "category": "Toys"}]
+    known = [
+        {"name": "lamp", "category": " Home"},
+        {"name": "sofa", "category": "home"},
+        {"tags": ["Ball"], "category": "Toys"},
+    ]
     training = examples(frame(spark, "product_events", events(known)))
     unlabelled = examples(frame(spark, "product_events", events([{"description": "a BALL"}, {"name": "kettle"}, {}])))
     assert values_of(CategoryModel.fit(training).predict(unlabelled), "predicted") == ["toys", "home", "home"]

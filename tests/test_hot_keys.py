@@ -20,7 +20,12 @@ def skewed(spark):
     """A third of the rows share one key, another third has none, and most of them share one time."""
     random = Random(1)
     rows = [
-        (random.choice(["hot", None, f"key{seq % 300}"]), random.choice([5, 5, 5, seq]), seq, random.choice([None] * 40 + [seq]))
+        (
+            random.choice(["hot", None, f"key{seq % 300}"]),
+            random.choice([5, 5, 5, seq]),
+            seq,
+            random.choice([None] * 40 + [seq]),
+        )
         for seq in range(3000)
     ]
     return frame(spark, "key string, time int, seq int, value int", rows)
@@ -82,13 +87,17 @@ def test_pruned_matches_keep_every_top_item_with_its_whole_score(spark, as_if_hu
     random = Random(2)
     items = [None, *map(str, range(60))]
     lengths = {"common": 61, "frequent": 40, **{f"rare{number}": 3 for number in range(8)}}
-    postings = [(word, item, random.randint(1, 3)) for word, size in lengths.items() for item in random.sample(items, size)]
+    postings = [
+        (word, item, random.randint(1, 3)) for word, size in lengths.items() for item in random.sample(items, size)
+    ]
     asked = [
         (query, word, random.randint(1, 3))
         for query in range(40)
         for word in set(random.choices([*lengths, "common", "common", "unknown"], k=3))
     ]
-    asked, postings = frame(spark, "query int, word string, times int", asked), frame(spark, "word string, item string, weight int", postings)
+    asked, postings = frame(spark, "query int, word string, times int", asked), frame(
+        spark, "word string, item string, weight int", postings
+    )
 
     def best(matches):
         scores = matches.groupBy("query", "item").agg(F.expr("sum(times * weight) AS score"))
@@ -118,6 +127,8 @@ def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
     assert_same_rows(groups, [(0, 300), (300, 100), (400, 1)])
 
 
-@pytest.mark.parametrize("name", ["moderation_report", "chat_moderation_stream", "search_feed_stream", "cdc_order_history"])
+@pytest.mark.parametrize(
+    "name", ["moderation_report", "chat_moderation_stream", "search_feed_stream", "cdc_order_history"]
+)
 def test_jobs_with_a_path_of_their_own_for_huge_inputs(spark, tables, as_if_huge, name):
     assert_result(name, JOBS[name](spark, tables.path), tables)

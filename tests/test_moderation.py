@@ -46,7 +46,9 @@ def test_whole_words_in_descriptions(spark):
 
 def test_a_tag_that_equals_an_entry_is_a_hit_but_has_nothing_to_mask(spark):
     products = frame(spark, "product_events", events([{"tags": [" C++ ", None, "a Rod"]}]))
-    masked = moderation.mask(products, ban_list(spark, "shop", ["rod", "c++"])).withColumn("words", moderation.tag_words())
+    masked = moderation.mask(
+        products, ban_list(spark, "shop", ["rod", "c++"])
+    ).withColumn("words", moderation.tag_words())
     assert values_of(masked, "words", "filtered_tags") == [(["c++", "rod"], [" C++ ", None, "a ***"])]
 
 
@@ -66,11 +68,15 @@ def test_random_texts_in_awkward_scripts_agree_with_python(spark, either_size):
     products = frame(spark, "product_events", events({"description": text} for text in texts))
     scanned = moderation.scan_descriptions(products, ban_list(spark, "shop", words))
     hits = [model.text_hits(text, longest_first) for text in texts]
-    assert values_of(scanned, "profanity_count", "banned_words_found") == [(len(found), model.distinct(found)) for found in hits]
+    assert values_of(scanned, "profanity_count", "banned_words_found") == [
+        (len(found), model.distinct(found)) for found in hits
+    ]
 
     messages = frame(spark, "chat_messages", events({"content": text} for text in texts))
     censored = chat.censor(messages, ban_list(spark, "chat", words))
-    assert values_of(censored, "filtered_content", "was_filtered") == [model.censored(text, longest_first) for text in texts]
+    assert values_of(censored, "filtered_content", "was_filtered") == [
+        model.censored(text, longest_first) for text in texts
+    ]
 
 
 def test_a_running_gate_takes_up_new_words_and_reports_what_it_rejects(spark, inbox, workspace):
@@ -81,7 +87,9 @@ def test_a_running_gate_takes_up_new_words_and_reports_what_it_rejects(spark, in
     try:
         query.processAllAvailable()
         inbox.add("word_updates", events(adding("shop", ["rod"]), first_seq=10))
-        later = [{"product_id": "new", "description": "a rod"}, {"product_id": "late", "description": "a rod", "ts": at(9)}]
+        later = [
+            {"product_id": "new", "description": "a rod"}, {"product_id": "late", "description": "a rod", "ts": at(9)}
+        ]
         inbox.add("product_events", events(later, first_seq=10))
         query.processAllAvailable()
     finally:
@@ -94,8 +102,13 @@ def test_a_running_gate_takes_up_new_words_and_reports_what_it_rejects(spark, in
 @pytest.mark.parametrize("drop_blocked", [False, True])
 def test_a_chat_through_a_ban_a_block_and_an_unblock(spark, inbox, drop_blocked):
     contents = {0: "грубость", 10: "Какая ГРУБОСТЬ!", 20: "ты тут?", 30: "hello"}
-    messages = ({"ts": at(time), "sender": "ann", "receiver": "bob", "content": text} for time, text in contents.items())
-    blocks = ({"ts": at(time), "user_id": "bob", "blocked_user_id": "ann", "action": action} for time, action in ((20, "block"), (30, "unblock")))
+    messages = (
+        {"ts": at(time), "sender": "ann", "receiver": "bob", "content": text} for time, text in contents.items()
+    )
+    blocks = (
+        {"ts": at(time), "user_id": "bob", "blocked_user_id": "ann", "action": action}
+        for time, action in ((20, "block"), (30, "unblock"))
+    )
     inbox.add("chat_messages", events(messages))
     inbox.add("block_events", events(blocks))
     inbox.add("word_updates", events(adding("chat", ["грубость"]), first_seq=10))
@@ -110,13 +123,17 @@ def test_a_chat_through_a_ban_a_block_and_an_unblock(spark, inbox, drop_blocked)
 
 def test_remoderation_leaves_the_table_that_todays_gate_would_write(spark, tables, workspace):
     moderation_jobs.catalog_remoderation(spark, tables.path, workspace)
-    assert_same_rows(workspace.load("clean_products").select("seq"), [(row["seq"],) for row in model.allowed_products(tables)])
+    assert_same_rows(
+        workspace.load("clean_products").select("seq"), [(row["seq"],) for row in model.allowed_products(tables)]
+    )
 
 
 def test_a_replay_writes_one_update_per_changed_word_and_the_final_list(spark, tables, workspace):
     word_list_jobs.word_command_replay(spark, tables.path, workspace)
     _, updates, banned = model.replayed(tables)
-    published = json_fields(workspace.topics.read("ban-words"), "action string, word string, source string, request_id string")
+    published = json_fields(
+        workspace.topics.read("ban-words"), "action string, word string, source string, request_id string"
+    )
     assert_same_rows(published.where("request_id IS NOT NULL").select("action", "word", "source"), updates)
     assert_same_rows(workspace.load("banned_words").select("word"), zip(banned))
 

@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 from unittest.mock import Mock
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from stallflow.sources.database import read_database_table
 from stallflow.sources.kafka import Connection, KafkaTopics, Sasl, Tls, from_kafka_rows, to_kafka_rows
 from stallflow.sources.lake import LakeTable
-from stallflow.sources.scratch import materialize, scratch_folder
+from stallflow.sources.scratch import materialize, scratch_folder, scratch_scope
 from stallflow.sources.stored import UpsertTable
 from stallflow.sources.topics import outgoing
 from tests.support import assert_same_rows, at, events, frame, values_of
@@ -66,6 +67,15 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_scope_discards_its_own_intermediate_tables_and_no_others(spark):
+    outside = materialize(spark.range(3))
+    with scratch_scope():
+        files = [Path(urlparse(file).path) for file in materialize(outside).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert not any(file.exists() for file in files)
+    assert outside.count() == 3
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -82,12 +92,19 @@ def test_a_database_table_is_read_in_ranges_of_its_key():
 def test_connection_options(spark):
     # The host and the passwords are made up for the test.
     tls, sasl = Tls("trust.jks", "made-up"), Sasl("reader", 'made"up')
-    protocols = [Connection("broker:9092", *security).options()["kafka.security.protocol"] for security in ((), (tls,), (None, sasl), (tls, sasl))]
+    protocols = [
+        Connection("broker:9092", *security).options()["kafka.security.protocol"]
+        for security in ((), (tls,), (None, sasl), (tls, sasl))
+    ]
     assert protocols == ["PLAINTEXT", "SSL", "SASL_PLAINTEXT", "SASL_SSL"]
     connection = Connection("broker:9092", tls, sasl)
     options = KafkaTopics(spark, connection, "audit", "latest", 10).stream_options()
-    assert options["kafka.sasl.jaas.config"].endswith('ScramLoginModule required username="reader" password="made\\"up";')
-    assert (options["kafka.group.id"], options["startingOffsets"], options["maxOffsetsPerTrigger"]) == ("audit", "latest", "10")
+    assert options["kafka.sasl.jaas.config"].endswith(
+        'ScramLoginModule required username="reader" password="made\\"up";'
+    )
+    assert (
+        options["kafka.group.id"], options["startingOffsets"], options["maxOffsetsPerTrigger"]
+    ) == ("audit", "latest", "10")
     assert "kafka.ssl.keystore.type" not in options
     assert "made" not in repr(connection)
 

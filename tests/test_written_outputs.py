@@ -5,7 +5,6 @@ from collections import defaultdict
 
 from stallflow.operators.cdc import state_at
 from stallflow.operators.decoding import with_search
-from stallflow.operators.topic_logs import compact
 from stallflow.plans import cdc, recommendations, search, topics
 from stallflow.schemas import ORDER_ROW, POSITION
 from stallflow.sources.tables import live_table
@@ -41,9 +40,9 @@ def test_each_batch_emits_only_the_categories_that_it_changed(spark, inbox, work
     assert_same_rows(job.counts.read(), [("Toys", 2), ("Home", 1)])
 
 
-def test_a_search_keeps_the_list_it_saw_when_older_products_arrive_later(spark, inbox, workspace):
+def test_a_search_keeps_the_list_it_saw_when_older_products_arrive_later(spark, inbox, workspace, either_size):
     asking = {"id_client": "ann", "word_search": "Toys", "ts": at(9)}
-    for seq, (name, time) in enumerate([("B", 5), ("A", 1)]):
+    for seq, (name, time) in enumerate([("B", 5), ("A", -9000)]):
         inbox.add("product_events", events([{"category": "Toys", "name": name, "ts": at(time)}], seq))
         inbox.add("search_requests", events([asking], seq))
         feed = search.search_feed_stream(spark, inbox.path, workspace)
@@ -55,7 +54,9 @@ def test_a_search_keeps_the_list_it_saw_when_older_products_arrive_later(spark,
 def test_only_changed_recommendation_lists_are_published(spark, inbox, workspace):
     inbox.add("product_events", events([{"name": "Lamp", "description": "warm light", "tags": ["a", "b", None]}]))
     for first_seq, words in ((1, {"ann": "light", "bob": "light"}), (3, {"ann": "WARM", "bob": "unknown"})):
-        calls = ({"endpoint": "/search", "body_client_id": client, "search_words": [word]} for client, word in words.items())
+        calls = (
+            {"endpoint": "/search", "body_client_id": client, "search_words": [word]} for client, word in words.items()
+        )
         inbox.add("api_requests", events(calls, first_seq))
         recommendations.recommendations_stream(spark, inbox.path, workspace)
     published = json_fields(workspace.topics.read("client-recommendations"), "client_id string, match_count bigint")
@@ -88,7 +89,9 @@ def test_equal_keys_share_a_partition_in_both_rekeyed_topics(spark, tables):
 def test_dead_letters_keep_their_raw_bytes(spark, tables, workspace):
     topics.request_consumer_stream(spark, tables.path, workspace)
     handled = zip(topic_model.records(tables, "requests"), topic_model.request_consumer_stream(tables))
-    failed = [(record["record_offset"], record["record_value"]) for record, result in handled if result[2] != "processed"]
+    failed = [
+        (record["record_offset"], record["record_value"]) for record, result in handled if result[2] != "processed"
+    ]
     assert_same_rows(RequestConsumer(workspace).dead_letters.read().select("record_offset", "record_value"), failed)
 
 
@@ -109,7 +112,9 @@ def test_the_replica_quarantines_what_it_cannot_use(spark, tables, workspace):
 
 def test_the_history_ends_in_the_replica(spark, tables):
     final = state_at(cdc.cdc_order_history(spark, tables.path), lsn=2**63 - 1)
-    assert_same_rows(final.select("id", "from_lsn"), [(row[0], row[-1]) for row in cdc_model.cdc_replica_stream(tables)])
+    assert_same_rows(
+        final.select("id", "from_lsn"), [(row[0], row[-1]) for row in cdc_model.cdc_replica_stream(tables)]
+    )
 
 
 def test_a_snapshot_spells_out_nulls_and_can_be_replicated(spark, tables, workspace):
