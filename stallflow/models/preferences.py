@@ -1,23 +1,26 @@
 """Recommends categories that a client has not searched yet, by matrix factorization of implicit feedback."""
 
-import json
 import math
 from dataclasses import dataclass
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallflow.models.interactions import numbered
+from stallflow.operators.sizing import spread
 from stallflow.operators.skew import lookup
-from stallflow.settings import INLINE_ENTRIES
 from stallflow.sources.scratch import materialize
 from stallflow.sources.workspace import Workspace
 
 LIST_LENGTH = 5
 
-_RATINGS_PER_BLOCK = 250_000
+_RATINGS_PER_BLOCK = 100_000
+_SCORED = "array<struct<loss: double, category: string>>"
 
 
 @dataclass(frozen=True)
@@ -76,18 +79,18 @@ class PreferenceModel:
             workspace.save(f"{name}/clients", self.clients), workspace.save(f"{name}/categories", self.categories)
         )
 
-    def recommend(self, limit: int = LIST_LENGTH) -> DataFrame:
+    def recommend(self, limit: int = LIST_LENGTH, page_size: int = 1000) -> DataFrame:
         """Each client's best categories among those it has not seen. Ties go to the least category.
 
         Clients are scored in place, against one page of categories at a time, and keep their best so far.
         """
-        page_size = max(1, INLINE_ENTRIES.get(self.clients.sparkSession))
-        clients = self.clients.withColumn("best", F.array())
+        clients = spread(self.clients).withColumn("best", F.array().cast(_SCORED))
         for first in count(1, page_size):
-            page = self.categories.where(F.col("number").between(first, first + page_size - 1)).collect()
-            contenders = F.concat("best", _scored([row.asDict() for row in page]))
-            clients = clients.withColumn("best", F.slice(F.sort_array(contenders), 1, limit))
-            if len(page) < page_size:
+            page = self.categories.where(F.col("number").between(first, first + page_size - 1)).toArrow()
+            if page.num_rows:
+                contenders = F.concat("best", _best_of_page(page.sort_by("number"), limit))
+                clients = clients.withColumn("best", F.slice(F.sort_array(contenders), 1, limit))
+            if page.num_rows < page_size:
                 break
             clients = materialize(clients)
         return clients.select("client_id", F.posexplode("best")).selectExpr(
@@ -116,13 +119,20 @@ def _with_numbers(interactions: DataFrame) -> DataFrame:
     return lookup(by_client, numbered(interactions, "category", "number"), ["category"], ["client_id"], "inner")
 
 
-def _scored(categories: list[dict]) -> Column:
-    """The categories that the row's client has not seen, each with its negated score, which sorts the best first."""
+def _best_of_page(page: pa.Table, limit: int) -> Column:
+    """The best categories of a page that the row's client has not seen, with negated scores that sort them first."""
+    names = page["category"].combine_chunks()
+    factors = np.array(page["features"].to_pylist())
 
-    def score(entry: Column) -> Column:
-        products = F.zip_with("features", entry["features"], lambda own, other: own * other)
-        loss = F.aggregate(products, F.lit(0.0), lambda result, product: result - product)
-        return F.struct(loss.alias("loss"), entry["category"].alias("category"))
+    def choose(features: pa.Array, seen: pa.Array) -> pa.Array:
+        losses = -np.einsum("cf,pf->cp", features.flatten().to_numpy().reshape(len(features), -1), factors)
+        places = pc.index_in(seen.flatten(), names).fill_null(-1).to_numpy()
+        owners = np.repeat(np.arange(len(seen)), seen.value_lengths().to_numpy())
+        losses[owners[places >= 0], places[places >= 0]] = np.inf
+        order = np.argsort(losses, axis=1, kind="stable")[:, :limit]
+        least = np.take_along_axis(losses, order, axis=1)
+        unseen = np.isfinite(least)
+        chosen = pa.StructArray.from_arrays([least[unseen], names.take(order[unseen])], ["loss", "category"])
+        return pa.ListArray.from_arrays(np.append(0, unseen.sum(axis=1).cumsum()), chosen)
 
-    page = F.from_json(F.lit(json.dumps(categories)), "array<struct<category: string, features: array<double>>>")
-    return F.transform(F.filter(page, lambda entry: ~F.array_contains("seen", entry["category"])), score)
+    return F.arrow_udf(choose, _SCORED)("features", "seen")

@@ -1,5 +1,7 @@
 """Decoders for topic records. No value makes one fail: what can't be read is labelled and passed on."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,11 +117,14 @@ def with_document(log: DataFrame) -> DataFrame:
     )
 
 
-def rekey(log: DataFrame, key: str, payload: str) -> DataFrame:
-    """The JSON objects of a log with two string members pulled out as ``new_key`` and ``payload``."""
-    objects = with_json(log).where(J.is_object("json"))
-    new_key, kept = (J.as_string("json", name) for name in (key, payload))
-    return objects.select(*POSITION, "ts", new_key.alias("new_key"), kept.alias("payload"))
+def rekey(log: DataFrame, members: Mapping[str, tuple[str, str]]) -> DataFrame:
+    """The JSON objects of a log with two string members, named per topic, pulled out as ``new_key`` and ``payload``."""
+    pairs = (
+        F.when(F.col("topic") == topic, F.array(*(J.as_string("json", name) for name in names)))
+        for topic, names in members.items()
+    )
+    objects = with_json(log).where(J.is_object("json")).withColumn("pair", F.coalesce(*pairs))
+    return objects.selectExpr(*POSITION, "ts", "pair[0] AS new_key", "pair[1] AS payload")
 
 
 def id_and_name_violations(log: DataFrame) -> DataFrame:

@@ -22,6 +22,12 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) < SMALL_INPUT_BYTES.get(rows.sparkSession)
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size that Spark expects of ``rows`` is within the session's limit for a broadcast."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) <= limit
+
+
 def task_count(spark: SparkSession) -> int:
     """How many tasks a stage should have to keep the cluster busy."""
     return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)

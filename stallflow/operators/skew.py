@@ -12,14 +12,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallflow.functions.columns import ColumnOrName, column
-from stallflow.operators.sizing import is_small, task_count
+from stallflow.operators.sizing import fits_broadcast, is_small, task_count
 from stallflow.settings import MIN_SLICE_ROWS
 from stallflow.sources.scratch import materialize
 
 SLICE = "_slice"
 
+# Enough samples for slices to differ by about a quarter, and enough slices per task to even that out.
 _SAMPLES_PER_SLICE = 16
 _SLICES_PER_TASK = 4
+
+# A tile of a many-to-many join may put out as many rows as this many slices hold.
 _SLICES_PER_TILE = 16
 
 
@@ -93,13 +96,14 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` although a few keys may hold most of ``rows``. ``how`` is an inner or a left join.
 
-    Hot keys are salted by ``spread_by``, which should tell their rows apart. Adaptive execution alone can't be relied
-    on here: it doesn't split a join whose other side comes straight out of an aggregation.
+    The table is broadcast if both it and the data that it comes from are small. Otherwise hot keys are salted by
+    ``spread_by``, which should tell their rows apart. Adaptive execution alone can't be relied on here: it doesn't
+    split a join whose other side comes straight out of an aggregation.
     """
     # Spark's estimates ignore explode and multiply across joins, so it may take ``rows`` for the smaller side.
-    if how == "inner" and _fits_broadcast(rows) and not _fits_broadcast(table):
+    if how == "inner" and fits_broadcast(rows) and not fits_broadcast(table):
         table = materialize(table)
-    if _fits_broadcast(table):
+    if fits_broadcast(table) and is_small(table):
         return rows.join(F.broadcast(table), list(keys), how)
     hot = find_hot_keys(rows, keys, [F.xxhash64(*spread_by)])
     if hot is None:
@@ -132,9 +136,3 @@ def fan_out(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id:
 
     tiles = tiled(left, left_id, "_rows", "_cols").join(tiled(right, right_id, "_cols", "_rows"), grids.columns)
     return tiles.drop("_rows", "_cols")
-
-
-def _fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark expects of ``rows`` is within the session's limit for a broadcast."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) <= limit

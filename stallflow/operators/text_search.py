@@ -7,7 +7,6 @@ from stallflow.functions.text import tokens
 from stallflow.operators.ordered import first_rows_per_key
 from stallflow.operators.sizing import reusable
 from stallflow.operators.skew import fan_out, lookup
-from stallflow.operators.top_matches import contending_matches
 from stallflow.schemas import EVENT_ORDER
 from stallflow.sources.scratch import materialize
 
@@ -51,14 +50,22 @@ def match_names(searches: DataFrame, products: DataFrame) -> DataFrame:
 def rank_products(searches: DataFrame, products: DataFrame, limit: int = 10) -> DataFrame:
     """Each term's most relevant products by BM25 over name, tags and description, weighted by ``FIELD_WEIGHTS``.
 
-    A store's product competes with its latest version only. Any one word of the term is enough to be found.
+    A product is found if it holds the term's most specific word: the rarest one that any product has. The other words
+    raise its score, so a typo or a filler word neither hides a product nor drags in half of the catalog. A store's
+    product competes with its latest version only.
     """
     documents = materialize(_documents(products))
-    terms = materialize(searches.groupBy("search_term").agg(F.min("seq").alias("term_id")))
-    asked = terms.select("term_id", F.explode(F.array_distinct(tokens("search_term"))).alias("word"))
-    postings = _postings(documents)
-    contenders = contending_matches(asked, postings, query="term_id", item="seq", weight="weight", limit=limit)
-    scored = contenders.groupBy("term_id", "seq").agg(
+    postings = materialize(_postings(documents))
+    terms = searches.groupBy("search_term").agg(F.min("seq").alias("term_id"))
+    term_words = reusable(terms.select("term_id", F.explode(F.array_distinct(tokens("search_term"))).alias("word")))
+    asked = (
+        lookup(term_words, postings.groupBy("word").count(), ["word"], ["term_id"], "inner")
+        .groupBy("term_id")
+        .agg(F.min_by("word", F.struct("count", "word")).alias("word"), F.collect_list("word").alias("words"))
+    )
+    found = fan_out(reusable(asked), postings.select("word", "seq"), "word", "term_id", "seq")
+    matches = found.select("term_id", "seq", F.explode("words").alias("word")).join(postings, ["word", "seq"])
+    scored = matches.groupBy("term_id", "seq").agg(
         (F.sum("weight") / _SCORE_UNITS).alias("score"), F.count("*").cast("int").alias("matched_words")
     )
     best = reusable(first_rows_per_key(scored, ["term_id"], [F.desc("score"), "seq"], limit).join(terms, "term_id"))

@@ -9,15 +9,20 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallflow.operators.sizing import reusable
+from stallflow.operators.sizing import input_bytes, reusable, task_count
 from stallflow.operators.skew import SLICE, HotKeys, fan_out, find_hot_keys, lookup
 from stallflow.sources.scratch import materialize
 
 _STEPS_PER_CHECK = 5
 
+# A hash join can't spill, so it is used only while each task gets less stored data than this.
+_HASHED_BYTES = 16 << 20
+
 
 def rank_words(searches: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """Each lower-cased word with its number of ``neighbours`` and its ``score``, to a relative ``tolerance``."""
+    if not 0 <= damping < 1:
+        raise ValueError("the walk only settles if damping is at least 0 and below 1")
     members = materialize(_basket_members(searches))
     linked = members.where("size > 1")
     words = materialize(
@@ -78,13 +83,14 @@ def _visits(members: DataFrame, damping: float, tolerance: float) -> DataFrame:
 def _step(links: DataFrame, hot: HotKeys | None, state: DataFrame, damping: float) -> DataFrame:
     """Both joins take their right side as its aggregation left it, and consecutive steps share the shuffled links."""
     basket = ["basket", "owner"]
+    strategy = "shuffle_hash" if input_bytes(links) < _HASHED_BYTES * task_count(links.sparkSession) else "merge"
     if hot is None:
-        sent = links.join(state.hint("shuffle_hash"), "word")
+        sent = links.join(state.hint(strategy), "word")
     else:
-        sent = hot.sliced(links).fillna(0).join(hot.replicated(state).fillna(0).hint("shuffle_hash"), ["word", SLICE])
+        sent = hot.sliced(links).fillna(0).join(hot.replicated(state).fillna(0).hint(strategy), ["word", SLICE])
     totals = sent.groupBy(*basket).agg(F.sum("flow").alias("flow"), F.sum("last_flow").alias("last_flow"))
     gathered = (
-        links.join(totals.hint("shuffle_hash"), basket)
+        links.join(totals.hint(strategy), basket)
         .groupBy("word")
         .agg(
             F.expr("sum(weight * (size - 1)) AS degree"),

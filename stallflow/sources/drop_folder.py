@@ -64,7 +64,7 @@ class DropFolder:
 
         A move whose target exists has been done before and is skipped, so nothing is ever overwritten.
         """
-        uri = self.folder.uri()
+        uri = re.sub("^s3a:", "s3:", self.folder.uri())
 
         def move_all(rows: Iterable[Row]) -> None:
             file_system, root = FileSystem.from_uri(uri)

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallflow.operators.sizing import input_bytes
 from stallflow.schemas import TABLES
 from stallflow.session import configure
 
@@ -35,9 +36,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int
 
 
 def input_version(*inputs: DataFrame) -> str:
-    """A short digest of the files behind some tables, to name the commit of a batch job that reads them."""
+    """A short digest of the names and the size of the files behind some tables, to name a batch job's commit."""
     files = sorted({path for rows in inputs for path in rows.inputFiles()})
-    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+    return hashlib.sha256(repr((files, sum(map(input_bytes, inputs)))).encode()).hexdigest()[:16]
 
 
 def file_stream_options(spark: SparkSession, batch_bytes: int | None = None) -> dict[str, str]:

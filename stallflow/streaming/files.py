@@ -147,6 +147,7 @@ class CsvPublisher(StreamJob):
         return self.run(self.drop.stream().select("file_name"), every_seconds, retries)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        # Only names are collected, and the file source already holds this same list.
         file_names = [row.file_name for row in batch.distinct().collect()]
         if file_names:
             self._publish_rows(self.drop.read_csv(file_names, self.schema.names), batch_id)

@@ -2,7 +2,6 @@
 
 import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,12 +46,12 @@ class Rekeying(LogConsumer):
         self.members = members
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        narrowed = (rekey(of_topics(stream, topic), *members) for topic, members in self.members.items())
-        return reduce(DataFrame.unionByName, narrowed)
+        may_be_object = F.contains("record_value", F.lit(b"{"))
+        return of_topics(stream, *self.members).where(may_be_object).select(*POSITION, "ts", "record_value")
 
     def consume(self, records: DataFrame, batch_id: int) -> None:
         topic = F.concat("topic", F.lit(REKEYED_SUFFIX))
-        in_order = records.sortWithinPartitions(*POSITION)
+        in_order = rekey(records, self.members).sortWithinPartitions(*POSITION)
         self.publish(outgoing(in_order, topic, "new_key", "payload", order=None, headers=POSITION), batch_id)
 
     def rekeyed(self) -> DataFrame:
