@@ -1,4 +1,4 @@
-"""What the snapshot job returns, in DuckDB SQL."""
+"""What the change-capture jobs return, in DuckDB SQL."""
 
 CDC_SNAPSHOT = """
 SELECT 'customers.public.customer' AS topic, c_custkey AS row_id, '{"c_custkey":' || c_custkey || '}' AS record_key,
@@ -9,3 +9,84 @@ UNION ALL
 SELECT 'customers.public.orders', o_orderkey, '{"o_orderkey":' || o_orderkey || '}', 'r', 'orders', NULL, o_custkey,
        o_totalprice, epoch_us(o_orderdate)
 FROM orders"""
+
+
+def _text(value: str, path: str) -> str:
+    return f"if(json_type({value}, '$.{path}') = 'VARCHAR', json_extract_string({value}, '$.{path}'), NULL)"
+
+
+def _integer(value: str, path: str, sql_type: str = "BIGINT") -> str:
+    number = f"try_cast(json_extract_string({value}, '$.{path}') AS {sql_type})"
+    return f"if(json_type({value}, '$.{path}') IN ('BIGINT', 'UBIGINT'), {number}, NULL)"
+
+
+_USER = f"""{_text("item", "name")} AS name, {_text("item", "email")} AS email,
+    make_timestamp({_integer("item", "created_at")}) AS created_at"""
+
+_ORDER = f"""{_integer("item", "user_id")} AS user_id, {_text("item", "product_name")} AS product_name,
+    {_integer("item", "quantity", "INT")} AS quantity, make_timestamp({_integer("item", "order_date")}) AS order_date"""
+
+# Each record once, with the row that it is about as item.
+_EVENTS = f"""(
+WITH parsed AS (SELECT *, try_cast(record_value AS JSON) AS value FROM (SELECT DISTINCT * FROM cdc_records)),
+unwrapped AS (
+    SELECT *, if(list_has_all(json_keys(value), ['schema', 'payload']), json_extract(value, 'payload'), value) AS event
+    FROM parsed)
+SELECT *, {_text("event", "op")} AS op,
+       CASE WHEN coalesce(record_value, '') = '' THEN 'tombstone' WHEN op IS NOT NULL THEN 'envelope'
+            WHEN json_type(event) = 'OBJECT' THEN 'flat' ELSE 'invalid' END AS kind,
+       CASE WHEN op IN ('c', 'u', 'r') THEN json_extract(event, 'after')
+            WHEN op = 'd' THEN json_extract(event, 'before') WHEN kind = 'flat' THEN event END AS item
+FROM unwrapped)"""
+
+CDC_DECODE = f"""
+SELECT topic, partition_id, record_offset, kind,
+       CASE op WHEN 'c' THEN 'CREATE' WHEN 'u' THEN 'UPDATE' WHEN 'd' THEN 'DELETE' WHEN 'r' THEN 'READ'
+               WHEN 't' THEN 'TRUNCATE' ELSE 'Unknown (' || op || ')' END AS operation,
+       {_text("envelope", "source.table")} AS source_table, {_integer("envelope", "source.lsn")} AS lsn,
+       make_timestamp({_integer("envelope", "ts_ms")} * 1000) AS event_time,
+       {_integer("envelope", "before.id")} AS before_id,
+       if(kind = 'flat', {_integer("event", "id")}, {_integer("envelope", "after.id")}) AS after_id
+FROM (SELECT *, if(kind = 'envelope', event, NULL) AS envelope FROM {_EVENTS})"""
+
+CDC_UNWRAP = f"""
+SELECT topic, partition_id, record_offset, record_key,
+       CASE kind WHEN 'envelope' THEN op = 'd'
+                 WHEN 'flat' THEN coalesce({_text("item", "__deleted")} = 'true', false) END::VARCHAR AS deleted,
+       {_integer("item", "id")} AS id, {_USER}, {_ORDER}
+FROM {_EVENTS} WHERE kind = 'tombstone' OR json_type(item) = 'OBJECT'"""
+
+
+def _versions(table: str) -> str:
+    return f"""(
+    WITH changes AS (
+        SELECT *, {_integer("event", "source.lsn")} AS lsn, {_integer("item", "id")} AS id
+        FROM {_EVENTS} WHERE topic = 'customers.public.{table}' AND lsn IS NOT NULL),
+    standing AS (
+        SELECT * FROM changes WHERE kind = 'envelope' AND id IS NOT NULL
+        QUALIFY row_number() OVER (PARTITION BY id, lsn ORDER BY partition_id DESC, record_offset DESC) = 1),
+    linked AS (
+        SELECT id, op, item, lsn, lead(lsn) OVER by_id AS next_lsn, lead(op) OVER by_id AS next_op,
+               (SELECT min(t.lsn) FROM changes t WHERE t.op = 't' AND t.lsn >= standing.lsn) AS truncated_at
+        FROM standing WINDOW by_id AS (PARTITION BY id ORDER BY lsn))
+    SELECT *, {_USER}, {_ORDER}, least(next_lsn, truncated_at) AS to_lsn FROM linked WHERE op <> 'd')"""
+
+
+CDC_ORDER_HISTORY = f"""
+SELECT id, row_number() OVER (PARTITION BY id ORDER BY lsn)::INT AS version, op, user_id, product_name, quantity,
+       lsn AS from_lsn, to_lsn,
+       CASE WHEN to_lsn = truncated_at THEN 'truncate' WHEN next_op = 'd' THEN 'delete'
+            WHEN next_op IS NOT NULL THEN 'change' END AS ended_by
+FROM {_versions("orders")}"""
+
+CDC_USERS_CURRENT = f"SELECT id, name, email, created_at, lsn FROM {_versions('users')} WHERE to_lsn IS NULL"
+
+CDC_REPLICA_STREAM = f"""
+SELECT id, user_id, product_name, quantity, order_date, lsn FROM {_versions("orders")} WHERE to_lsn IS NULL"""
+
+CDC_USER_ORDER_TOTALS = f"""
+SELECT coalesce(u.id, o.user_id) AS user_id,
+       CASE WHEN u.id IS NOT NULL THEN 'known' WHEN o.user_id IS NULL THEN 'unassigned' ELSE 'orphan' END AS status,
+       name, email, count(o.id) AS order_count, coalesce(sum(quantity), 0)::BIGINT AS total_quantity,
+       count(DISTINCT product_name) AS distinct_products, max(order_date) AS last_order_date
+FROM ({CDC_USERS_CURRENT}) u FULL JOIN ({CDC_REPLICA_STREAM}) o ON u.id = o.user_id GROUP BY ALL"""

@@ -1,6 +1,7 @@
-"""What the block-list jobs return, in DuckDB SQL."""
+"""What the chat jobs return, in DuckDB SQL."""
 
 from stallflow.plans.common_sql import utc
+from stallflow.plans.word_lists_sql import BANNED_WORD_PERIODS
 
 _EVENTS = f"(SELECT * FROM {utc('block_events')} WHERE action IN ('block', 'unblock'))"
 
@@ -31,3 +32,30 @@ SELECT seq, sender, receiver,
        CASE WHEN NOT held THEN 'delivered' WHEN next_unblock IS NULL THEN 'withheld' ELSE 'released' END AS status,
        if(held, next_unblock, ts) AS delivered_at
 FROM {_MESSAGES}"""
+
+
+def _censored(in_force: str) -> str:
+    """An entry can only match if the message holds it, or if it has an asterisk that an earlier entry may supply."""
+    return f"""
+    SELECT seq,
+           list_reduce(list_prepend(content, words), lambda text, word:
+               regexp_replace(text, regexp_escape(word), repeat('*', length(word)), 'gi')) AS filtered_content,
+           was_filtered
+    FROM chat_messages JOIN (
+        SELECT seq, list(word ORDER BY -length(word), valid_from, opened_seq) FILTER (word IS NOT NULL) AS words,
+               coalesce(bool_or(contains(text, word)), false) AS was_filtered
+        FROM (SELECT seq, ts, lower(content) AS text FROM {utc("chat_messages")})
+        LEFT JOIN (SELECT * FROM ({BANNED_WORD_PERIODS}) WHERE word_list = 'chat')
+          ON (contains(text, word) OR contains(word, '*')) AND {in_force}
+        GROUP BY seq) USING (seq)"""
+
+
+CHAT_CENSOR = _censored("valid_to IS NULL")
+
+CHAT_MODERATION_STREAM = f"""
+SELECT seq, message_id, sender, receiver, content AS original_content,
+       if(held, '[BLOCKED]', filtered_content) AS filtered_content, held AS was_blocked,
+       was_filtered AND NOT held AS was_filtered, sent_at
+FROM chat_messages
+JOIN (SELECT seq, held FROM {_MESSAGES}) USING (seq)
+JOIN ({_censored("valid_from <= ts AND coalesce(ts < valid_to, true)")}) USING (seq)"""

@@ -1,4 +1,4 @@
-"""What the product moderation reports return, in DuckDB SQL."""
+"""What the product scans and moderation reports return, in DuckDB SQL."""
 
 from stallflow.plans.common_sql import stripped, utc
 from stallflow.plans.word_lists_sql import BANNED_WORD_PERIODS, BANNED_WORDS_CURRENT
@@ -50,3 +50,46 @@ SELECT *, filtered / total AS filtered_share,
        (SELECT word FROM offences WHERE offences.store_id IS NOT DISTINCT FROM days.store_id AND offences.day = days.day
         GROUP BY word ORDER BY count(*) DESC, word LIMIT 1) AS top_word
 FROM days"""
+
+
+def _marked(text: str) -> str:
+    """The text with two control characters at every word boundary: one for a hit to end on, one to start on."""
+    return rf"regexp_replace({text}, '[\pL\pN_]+', chr(1) || chr(2) || '\0' || chr(1) || chr(2), 'g')"
+
+
+# One row per product, field and current word that hits it. Field 0 is the description, and the others are the tags.
+_HITS = f"""(
+WITH entries AS (
+    SELECT word, position, chr(2) || trim({_marked("word")}, chr(1) || chr(2)) || chr(1) AS needle
+    FROM ({BANNED_WORDS_CURRENT})),
+fields AS (
+    SELECT seq, store_id, 0 AS field, lower(description) AS text FROM product_events
+    UNION ALL
+    SELECT seq, store_id, generate_subscripts(tags, 1), lower({stripped("unnest(tags)")}) FROM product_events),
+containing AS MATERIALIZED (SELECT * FROM fields JOIN entries ON contains(text, word))
+SELECT seq, store_id, field, word, position,
+       if(field > 0 AND text = word, 1, len(string_split({_marked("text")}, needle)) - 1) AS hits
+FROM containing WHERE hits > 0)"""
+
+
+def _scan(fields: str) -> str:
+    return f"""
+    SELECT seq, count(word) > 0 AS has_profanity, coalesce(sum(hits), 0)::INT AS profanity_count,
+           coalesce(list(word ORDER BY field, -length(word), position) FILTER (hits > 0), []) AS banned_words_found
+    FROM product_events LEFT JOIN (
+        SELECT seq, word, position, min(field) AS field, sum(hits) AS hits
+        FROM {_HITS} WHERE {fields} GROUP BY seq, word, position) USING (seq)
+    GROUP BY seq"""
+
+
+DESCRIPTION_SCAN = _scan("field = 0")
+
+TAG_SCAN = _scan("field > 0")
+
+BANNED_WORD_IMPACT = f"""
+SELECT word, coalesce(sum(hits) FILTER (field = 0), 0)::BIGINT AS description_hits,
+       coalesce(sum(hits) FILTER (field > 0), 0)::BIGINT AS tag_hits, count(DISTINCT seq) AS products,
+       count(DISTINCT store_id) AS stores, count(DISTINCT seq) FILTER (alone) AS sole_reason
+FROM ({BANNED_WORDS_CURRENT})
+LEFT JOIN (SELECT *, count(DISTINCT word) OVER (PARTITION BY seq) = 1 AS alone FROM {_HITS}) USING (word)
+GROUP BY word"""

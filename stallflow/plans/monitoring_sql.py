@@ -1,4 +1,4 @@
-"""What the monitoring jobs that need no exporter rules return, in DuckDB SQL."""
+"""What the monitoring jobs return, in DuckDB SQL."""
 
 from stallflow.plans.common_sql import step_start, utc
 
@@ -40,3 +40,74 @@ breaches AS (
 SELECT cluster_name, step_start, value, min(step_start) OVER (PARTITION BY cluster_name, island) AS active_since,
        if(step_start >= active_since + INTERVAL 60 SECONDS, 'firing', 'pending') AS state, 'critical' AS severity
 FROM breaches"""
+
+
+def _filled(template: str) -> str:
+    return rf"""array_to_string([
+        if(regexp_matches(piece, '^\$[1-9]'), captured[try_cast(piece[2] AS INT)], piece)
+        FOR piece IN regexp_extract_all({template}, '\$[1-9]?|[^$]+')], '')"""
+
+
+def _safe_name(template: str) -> str:
+    return f"lower(regexp_replace({_filled(template)}, '[^A-Za-z0-9:]+', '_', 'g'))"
+
+
+_GROUPS = ", ".join(f"try(regexp_extract(bean, bean_pattern, {group}))" for group in range(1, 10))
+
+METRIC_RELABEL = f"""
+WITH matched AS MATERIALIZED (
+    SELECT *, [{_GROUPS}] AS captured
+    FROM (SELECT DISTINCT job, bean FROM bean_samples) JOIN exporter_rules USING (job)
+    WHERE try(regexp_matches(bean, bean_pattern)) QUALIFY rule_id = min(rule_id) OVER (PARTITION BY job, bean)),
+pairs AS (
+    SELECT job, bean,
+           nullif({_safe_name("label.label_name")}, '') || '=' || nullif({_filled("label.label_value")}, '') AS pair
+    FROM (SELECT job, bean, captured, unnest(labels) AS label FROM matched)),
+named AS (SELECT * EXCLUDE (labels), {_safe_name("name_template")} AS metric_name FROM matched)
+SELECT ts, cluster_name, instance, rule_id, metric_name, coalesce(labels, []) AS labels, metric_type,
+       coalesce(fixed_value, reading) * coalesce(value_factor, 1) AS value
+FROM (SELECT DISTINCT * FROM {_SAMPLES}) JOIN named USING (job, bean)
+LEFT JOIN (SELECT job, bean, list(pair ORDER BY pair) AS labels FROM pairs WHERE pair IS NOT NULL GROUP BY ALL)
+    USING (job, bean)
+WHERE isfinite(value)"""
+
+
+def _step_sums(chosen: str) -> str:
+    return f"""
+    SELECT cluster_name, metric_name, step_start, sum(value) AS total, count(*) AS series_count, total > 0 AS breached
+    FROM (SELECT cluster_name, metric_name, instance, labels, {step_start(15)} AS step_start,
+                 last(value ORDER BY ts, value) AS value
+          FROM ({METRIC_RELABEL}) WHERE {chosen} GROUP BY ALL)
+    GROUP BY cluster_name, metric_name, step_start"""
+
+
+METRIC_SUM = _step_sums("metric_type = 'GAUGE'")
+
+METRIC_COUNTER_RATES = f"""
+WITH readings AS (
+    SELECT cluster_name, metric_name, instance, labels, ts, max(value) AS value
+    FROM ({METRIC_RELABEL}) WHERE metric_type = 'COUNTER' GROUP BY ALL),
+compared AS (
+    SELECT *, value - lag(value) OVER (PARTITION BY cluster_name, metric_name, instance, labels ORDER BY ts) AS change
+    FROM readings)
+SELECT cluster_name, metric_name, {step_start(900)} AS window_start, sum(if(change < 0, value, change)) AS increase,
+       increase / 900 AS rate_per_second, count(*) FILTER (change < 0) AS resets,
+       count(DISTINCT (instance, labels)) AS series_count
+FROM compared WHERE change IS NOT NULL GROUP BY cluster_name, metric_name, window_start"""
+
+REPLICATION_ALERTING = f"""
+WITH sums AS ({_step_sums("metric_name = 'broker_server_replicamanager_underreplicatedpartitions'")}),
+runs AS (
+    SELECT cluster_name, min(step_start) AS active_since, max(step_start) + INTERVAL 15 SECONDS AS ended_at,
+           min(step_start) + INTERVAL 70 SECONDS AS first_at
+    FROM (SELECT *, epoch(step_start) / 15 - row_number() OVER (PARTITION BY cluster_name ORDER BY step_start) AS island
+          FROM sums WHERE breached)
+    GROUP BY cluster_name, island HAVING count(*) >= 5),
+reminders AS (SELECT *, unnest(range(first_at, ended_at, INTERVAL 1 HOUR)) AS ts FROM runs),
+sent AS (
+    SELECT cluster_name, active_since, ts AS notified_at, if(ts = first_at, 'firing', 'repeat') AS kind, total AS value
+    FROM (SELECT *, {step_start(15)} AS step_start FROM reminders) JOIN sums USING (cluster_name, step_start)
+    UNION ALL
+    SELECT cluster_name, active_since, ended_at, 'resolved', NULL FROM runs
+    WHERE EXISTS (FROM sums WHERE sums.cluster_name = runs.cluster_name AND step_start >= ended_at))
+SELECT *, 'UnderReplicatedPartitions' AS alert_name, 'critical' AS severity FROM sent"""

@@ -25,6 +25,7 @@ DEFAULT_SETTINGS = {
 # On one machine the fixed cost of tasks and of checkpoint files outweighs the work itself.
 LOCAL_SETTINGS = {
     "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",

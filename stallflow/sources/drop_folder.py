@@ -35,6 +35,9 @@ class DropFolder:
     folder: Folder
     extension: str
 
+    def __post_init__(self) -> None:
+        self.folder.require()
+
     def read(self) -> DataFrame:
         """One row per file: ``file_path``, ``file_name``, ``modified_at``, and its ``content`` if that is UTF-8."""
         spark = self.folder.spark

@@ -24,6 +24,11 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
+    def require(self) -> None:
+        """Fail on a mistyped path, which a wildcard pattern would take for an empty folder."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self.path} does not exist")
+
     def holds(self, pattern: str) -> bool:
         """Whether anything in the folder matches a wildcard pattern."""
         return bool(self._file_system.globStatus((self / pattern)._location))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from stallflow.operators.sizing import input_bytes
 from stallflow.schemas import TABLES
 from stallflow.session import configure
+from stallflow.sources.folder import Folder
 
 # Gives a table as it is now. A DataFrame keeps the file list it was made with, so long-running jobs take one of these.
 LiveTable = Callable[[], DataFrame]
@@ -30,6 +31,7 @@ def live_table(spark: SparkSession, data_dir: str, name: str) -> LiveTable:
 def stream_table(spark: SparkSession, data_dir: str, name: str, batch_bytes: int | None = None) -> DataFrame:
     """An input table as a stream of its files, in batches of at most ``batch_bytes`` or else of a single file."""
     configure(spark)
+    Folder(spark, f"{data_dir}/{name}.parquet").require()
     # A file stream takes a folder or a pattern. The braces make a pattern that matches a single file as well.
     pattern = f"{data_dir}/{{{name}.parquet}}"
     return spark.readStream.schema(TABLES[name]).options(**file_stream_options(spark, batch_bytes)).parquet(pattern)

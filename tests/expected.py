@@ -1,6 +1,5 @@
 """Pairs each job that has an exact result with the SQL or the brute-force function that states it."""
 
-from collections.abc import Callable, Iterable
 from importlib import import_module
 from importlib.util import find_spec
 
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from stallflow.cli import available_jobs
 from tests.brute_force import cdc, clients, moderation, monitoring, shop_files, topics
-from tests.support import Tables, assert_same_rows
+from tests.support import Tables, assert_same_rows, rows_of
 
 JOBS = available_jobs()
 
@@ -39,15 +38,18 @@ INEXACT_JOBS = {
 EXACT_JOBS = sorted(JOBS.keys() - INEXACT_JOBS)
 
 
-def expectation(name: str) -> Callable[[Tables], Iterable]:
+def expectations(name: str, tables: Tables) -> list[list]:
+    """The rows that the job should return, once by its SQL and once by brute force, as far as those exist."""
+    models = (cdc, clients, moderation, monitoring, shop_files, topics)
+    stated = [list(getattr(model, name)(tables)) for model in models if hasattr(model, name)]
     sql_module = f"{JOBS[name].__module__}_sql"
     if find_spec(sql_module) and (sql := getattr(import_module(sql_module), name.upper(), None)):
-        return lambda tables: tables.query(sql)
-    models = (cdc, clients, moderation, monitoring, shop_files, topics)
-    return next(getattr(model, name) for model in models if hasattr(model, name))
+        stated.append(tables.query(sql))
+    return stated
 
 
 def assert_result(name: str, result: DataFrame, tables: Tables, may_be_empty: bool = False) -> None:
-    expected = list(expectation(name)(tables))
-    assert expected or may_be_empty
-    assert_same_rows(result.drop(*OPEN_COLUMNS.get(name, [])), expected)
+    rows, stated = rows_of(result.drop(*OPEN_COLUMNS.get(name, []))), expectations(name, tables)
+    assert stated and (rows or may_be_empty)
+    for expected in stated:
+        assert_same_rows(rows, expected)

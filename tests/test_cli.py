@@ -35,3 +35,9 @@ def test_a_job_takes_parameters_and_writes_its_result(tables, tmp_path):
 def test_an_unknown_parameter_is_refused_with_the_known_ones(tables):
     with pytest.raises(SystemExit, match="client_id, limit"):
         main(["run", "client_feed", "--data", tables.path, "--set", "client=1"])
+
+
+@pytest.mark.parametrize("command", [["run", "product_gate_stream", "--data"], ["publish-shop"]])
+def test_a_mistyped_folder_is_an_error_and_not_an_empty_result(workspace, tmp_path, command):
+    with pytest.raises(FileNotFoundError, match="typo"):
+        main([*command, str(tmp_path / "typo"), "--workspace", workspace.root.path])

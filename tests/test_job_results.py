@@ -1,10 +1,35 @@
-"""Every job with an exact result agrees with its SQL or its brute-force version."""
+"""Every job with an exact result agrees with its SQL and its brute-force version."""
 
 import pytest
 
-from tests.expected import EXACT_JOBS, JOBS, assert_result
+from stallflow.schemas import TABLES
+from tests.expected import EXACT_JOBS, INEXACT_JOBS, JOBS, assert_result
+from tests.support import assert_same_rows
 
 
 @pytest.mark.parametrize("name", EXACT_JOBS)
 def test_result(spark, tables, name):
     assert_result(name, JOBS[name](spark, tables.path), tables)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "allowed_products_per_search",
+        "catalog_upsert",
+        "chat_censor",
+        "chat_word_list",
+        "client_identity_groups",
+        "moderation_stats_stream",
+        "word_list_clear",
+        *sorted(INEXACT_JOBS),
+    ],
+)
+def test_empty_tables(spark, inbox, name):
+    for table in TABLES:
+        inbox.add(table, [])
+    result = JOBS[name](spark, inbox.path)
+    if name in EXACT_JOBS:
+        assert_result(name, result, inbox, may_be_empty=True)
+    else:
+        assert_same_rows(result, [(None, None, 0, 0)] if name == "search_reach_approx" else [])
