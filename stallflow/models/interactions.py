@@ -15,7 +15,7 @@ def category_interactions(searches: DataFrame, products: DataFrame) -> DataFrame
     return lookup(counts, categories, ["category"], ["client_id"], "left_semi")
 
 
-def numbered(rows: DataFrame, name: str, number: str) -> DataFrame:
-    """The distinct values of a column, numbered from 1 in their order, as the learners need them."""
-    values = running(reusable(rows.select(name).distinct()), [], [name], **{number: row_count()})
-    return reusable(values.withColumn(number, F.col(number).cast("int")))
+def numbered_categories(interactions: DataFrame) -> DataFrame:
+    """Each ``category`` with its ``number``, from 1 in alphabetical order."""
+    categories = running(reusable(interactions.select("category").distinct()), [], ["category"], number=row_count())
+    return reusable(categories.withColumn("number", F.col("number").cast("int")))

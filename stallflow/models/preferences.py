@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallflow.models.interactions import numbered
+from stallflow.models.interactions import numbered_categories
 from stallflow.operators.sizing import spread
 from stallflow.operators.skew import lookup
 from stallflow.sources.scratch import materialize
@@ -19,6 +19,7 @@ from stallflow.sources.workspace import Workspace
 
 LIST_LENGTH = 5
 
+_CLIENT_BUCKETS = 4096
 _RATINGS_PER_BLOCK = 100_000
 _SCORED = "array<struct<loss: double, category: string>>"
 
@@ -66,7 +67,7 @@ class PreferenceModel:
         """The baseline, which scores a category by its number of clients, the same for everyone."""
         clients = interactions.groupBy("client_id").agg(F.collect_list("category").alias("seen"))
         sizes = interactions.groupBy("category").agg(F.array(F.count("*").cast("double")).alias("features"))
-        categories = sizes.join(numbered(interactions, "category", "number"), "category")
+        categories = sizes.join(numbered_categories(interactions), "category")
         return cls(clients.withColumn("features", F.array(F.lit(1.0))), categories)
 
     @classmethod
@@ -115,8 +116,11 @@ def evaluate(lists: DataFrame, training: DataFrame, later: DataFrame, limit: int
 
 
 def _with_numbers(interactions: DataFrame) -> DataFrame:
-    by_client = interactions.join(numbered(interactions, "client_id", "client_number"), "client_id")
-    return lookup(by_client, numbered(interactions, "category", "number"), ["category"], ["client_id"], "inner")
+    """The learner wants 32-bit ids. Clients are counted off within hash buckets, which needs no overall order."""
+    bucket = F.pmod(F.xxhash64("client_id"), _CLIENT_BUCKETS)
+    place = F.dense_rank().over(Window.partitionBy(bucket).orderBy("client_id"))
+    by_client = interactions.withColumn("client_number", (place * _CLIENT_BUCKETS + bucket).cast("int"))
+    return lookup(by_client, numbered_categories(interactions), ["category"], ["client_id"])
 
 
 def _best_of_page(page: pa.Table, limit: int) -> Column:

@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallflow.models.interactions import numbered
+from stallflow.models.interactions import numbered_categories
 from stallflow.operators.ordered import first_rows_per_key
 from stallflow.operators.sizing import reusable
 from stallflow.operators.skew import lookup
@@ -29,7 +29,7 @@ class Segmentation:
 
     @classmethod
     def fit(cls, interactions: DataFrame, segments: int = 8, min_searches: int = 3, seed: int = 0) -> "Segmentation":
-        profiles = materialize(_profiles(interactions).where(F.col("searches") >= min_searches))
+        profiles = materialize(_profiles(reusable(interactions)).where(F.col("searches") >= min_searches))
         clients, categories = profiles.agg(F.count("*"), F.max(F.array_max("profile.number"))).first()
         if not clients:
             return cls(profiles.withColumn("segment", F.lit(0)))
@@ -66,7 +66,7 @@ class Segmentation:
 
 
 def _profiles(interactions: DataFrame) -> DataFrame:
-    placed = lookup(interactions, numbered(interactions, "category", "number"), ["category"], ["client_id"], "inner")
+    placed = lookup(interactions, numbered_categories(interactions), ["category"], ["client_id"])
     clients = placed.groupBy("client_id").agg(
         F.sum("searches").alias("searches"),
         F.sort_array(F.collect_list(F.struct("number", "category", "searches"))).alias("profile"),

@@ -82,7 +82,9 @@ def _page_of(number: str) -> Column:
 
 
 def _served_form(log: DataFrame) -> DataFrame:
-    records = distinct_records(log.where("record_key IS NOT NULL AND ts IS NOT NULL"))
+    records = distinct_records(
+        log.where("record_key IS NOT NULL AND ts IS NOT NULL"), "ts", "record_key", "record_value"
+    )
     data_kind = F.when(value_size() == 0, "empty").when(F.isnull("json"), "raw").otherwise("json")
     return with_computed(records, "json", parse_bytes("record_value")).select(
         "record_key",

@@ -38,9 +38,9 @@ def topic_matches(patterns: Sequence[str]) -> Column:
     return F.col("topic").rlike("|".join(rf"\A(?:{pattern})\z" for pattern in patterns))
 
 
-def distinct_records(log: DataFrame) -> DataFrame:
-    """Each record once. A resend under another offset is a record of its own."""
-    log = spread(log, *POSITION)
+def distinct_records(log: DataFrame, *columns: str) -> DataFrame:
+    """Each record once, whole or as its position and ``columns``. A resend under another offset counts on its own."""
+    log = spread(log.select(*POSITION, *columns) if columns else log, *POSITION)
     # Copies are equal throughout. Comparing whole rows spares the sorts of dropDuplicates, but maps can't be compared.
     return log.dropDuplicates(POSITION) if "headers" in log.columns else log.distinct()
 

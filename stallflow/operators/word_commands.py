@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from stallflow.functions.columns import stable_id, translated
 from stallflow.functions.text import non_blank_items, non_empty, stripped
-from stallflow.operators.ordered import previous, row_count, running, total
+from stallflow.operators.ordered import previous, running, total
 from stallflow.operators.sizing import reusable
 from stallflow.operators.skew import lookup
 from stallflow.operators.word_lists import ADD_ACTIONS, REMOVE_ACTIONS, SHOP, current_words
 from stallflow.schemas import EVENT_ORDER
+from stallflow.settings import INLINE_ENTRIES
 from stallflow.sources.scratch import materialize
 
 OK, BAD_REQUEST, NOT_FOUND, CONFLICT = 200, 400, 404, 409
@@ -70,7 +71,7 @@ def clearing_updates(updates: DataFrame, *, confirm: bool) -> DataFrame:
 
 @dataclass(frozen=True)
 class Replay:
-    """The answer to each command, the updates that the commands caused, and the words banned at the end."""
+    """The answer to each command, the updates that they caused in order, and the words banned at the end."""
 
     answers: DataFrame
     updates: DataFrame
@@ -91,11 +92,9 @@ def replay(commands: DataFrame, initial_words: DataFrame) -> Replay:
     left_banned = changes.groupBy("era", "word").agg(last_change.alias("last")).where("last.bans")
     lifted = lookup(left_banned.select("era", "word"), clears, ["era"], ["word"], "inner")
     updates = changes.where(F.isnotnull("seq")).unionByName(lifted, allowMissingColumns=True)
-    numbered = running(reusable(updates), [], [*_STEP_ORDER, "word"], number=row_count())
     return Replay(
         answers=_answers(calls, steps),
-        updates=numbered.select(
-            F.col("number").alias("seq"),
+        updates=updates.orderBy(*_STEP_ORDER, "word").select(
             "ts",
             F.when(F.col("bans"), ADD_ACTIONS[SHOP]).otherwise(REMOVE_ACTIONS[SHOP]).alias("action"),
             "word",
@@ -128,7 +127,18 @@ def _calls(commands: DataFrame) -> DataFrame:
         well_formed.alias("well_formed"),
         ((command == "clear") & confirmed).alias("clears"),
     )
-    return running(calls, [], EVENT_ORDER, era=total(F.col("clears").cast("int")))
+    return _with_era(calls)
+
+
+def _with_era(calls: DataFrame) -> DataFrame:
+    """Add the number of clears up to and including each call. A short list of clears needs no shuffle."""
+    limit = INLINE_ENTRIES.get(calls.sparkSession)
+    moment = F.array(F.unix_micros("ts"), "seq")
+    clears = [row[0] for row in calls.where("clears").select(moment).take(limit + 1)]
+    if len(clears) > limit:
+        return running(calls, [], EVENT_ORDER, era=total(F.col("clears").cast("int")))
+    passed = F.filter(F.lit(clears).cast("array<array<bigint>>"), lambda clear: clear <= moment)
+    return calls.withColumn("era", F.size(passed).cast("bigint"))
 
 
 def _steps(calls: DataFrame, initial_words: DataFrame) -> DataFrame:
@@ -156,7 +166,8 @@ def _answers(calls: DataFrame, steps: DataFrame) -> DataFrame:
     # The full join keeps the initial words, which belong to no command.
     applied = calls.drop("named").join(effects, ["era", "seq"], "full").fillna(0, ["added", "removed", "known"])
     sized = running(reusable(applied), ["era"], EVENT_ORDER, list_size=total(F.col("added") - F.col("removed")))
-    compared = running(reusable(sized), [], EVENT_ORDER, size_before=previous("list_size"))
+    growth = F.sum(F.col("added") - F.col("removed"))
+    cleared = reusable(effects.groupBy((F.col("era") + 1).alias("era")).agg(growth.alias("cleared")))
     known = F.col("known") > 0
     status = (
         F.when(F.isnull("well_formed"), NOT_FOUND)
@@ -165,12 +176,12 @@ def _answers(calls: DataFrame, steps: DataFrame) -> DataFrame:
         .when((command == "remove") & ~known, NOT_FOUND)
         .otherwise(OK)
     )
-    return compared.where(F.isnotnull("command")).select(
+    return lookup(sized.where(F.isnotnull("command")), cleared, ["era"], ["seq"]).select(
         "seq",
         "command",
         status.alias("status"),
         "added",
-        F.when(F.col("clears"), F.zeroifnull("size_before")).otherwise(F.col("removed")).alias("removed"),
+        F.when(F.col("clears"), F.zeroifnull("cleared")).otherwise(F.col("removed")).alias("removed"),
         F.when(command == "bulk-add", F.col("known")).otherwise(0).alias("skipped"),
         F.when((command == "check") & F.col("well_formed"), known).alias("is_banned"),
         "list_size",

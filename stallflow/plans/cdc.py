@@ -63,13 +63,13 @@ def cdc_snapshot(
 def cdc_decode(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Store the change topics decoded, and return each record's operation, table, log position and time."""
     workspace = workspace or Workspace.scratch(spark)
-    decoded = workspace.save("decoded_changes", cdc.decode(distinct_records(_log(spark, data_dir))))
+    decoded = workspace.save("decoded_changes", cdc.decode(distinct_records(_log(spark, data_dir), "record_value")))
     return decoded.drop("before", "after", "raw_hex")
 
 
 def cdc_unwrap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Change events as plain rows, with deletes rewritten as flagged rows and tombstones kept."""
-    return cdc.unwrap(distinct_records(_log(spark, data_dir)), _USER_OR_ORDER_ROW)
+    return cdc.unwrap(distinct_records(_log(spark, data_dir), "record_key", "record_value"), _USER_OR_ORDER_ROW)
 
 
 def cdc_users_current(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:

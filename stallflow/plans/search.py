@@ -75,9 +75,9 @@ def search_feed_stream(spark: SparkSession, data_dir: str, workspace: Workspace
 
 def topic_search_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the JSON searches of the search topic with what the clean-product topic held at each one's time."""
-    log = read_table(spark, data_dir, "topic_records")
-    requests = as_events(distinct_records(of_topics(log, topic_names.SEARCHES)), "id_client string, word_search string")
-    products = as_events(distinct_records(of_topics(log, topic_names.CLEAN_PRODUCTS)), "name string, category string")
+    log = distinct_records(read_table(spark, data_dir, "topic_records"), "ts", "record_value")
+    requests = as_events(of_topics(log, topic_names.SEARCHES), "id_client string, word_search string")
+    products = as_events(of_topics(log, topic_names.CLEAN_PRODUCTS), "name string, category string")
     searches, gains = reusable(intake.accepted_searches(requests)), reusable(categories.gains(products))
     return categories.answer_searches_as_of(searches, gains).drop("last_product_seq")
 

@@ -46,12 +46,12 @@ REKEYED_MEMBERS = {topic_names.CLEAN_PRODUCTS: ("category", "name"), topic_names
 
 def lenient_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every topic as JSON where possible, otherwise as text or hexadecimal."""
-    return decoding.decode_leniently(distinct_records(_log(spark, data_dir)))
+    return decoding.decode_leniently(distinct_records(_log(spark, data_dir), "record_value"))
 
 
 def avro_search_decode(spark: SparkSession, data_dir: str, topic: str = topic_names.SEARCHES) -> DataFrame:
     """The framed Avro keyword searches of the search topic, and why its other records can't be read."""
-    decoded = decoding.with_avro_search(distinct_records(of_topics(_log(spark, data_dir), topic)))
+    decoded = decoding.with_avro_search(distinct_records(of_topics(_log(spark, data_dir), topic), "record_value"))
     return decoded.select("partition_id", "record_offset", "status", "schema_id", "search.*")
 
 

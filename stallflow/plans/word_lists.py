@@ -71,7 +71,7 @@ def word_command_replay(
     commands = read_table(spark, data_dir, "word_commands")
     replay = word_commands.replay(commands, banned_words_current(spark, data_dir))
     value = json_record("action", "word", utc_text("ts").alias("timestamp"), "source", "request_id")
-    records = outgoing(replay.updates, topic, "word", value)
+    records = outgoing(replay.updates, topic, "word", value, order=None)
     workspace.topics.publish(records, f"word_command_replay-{input_version(commands)}")
     workspace.save("banned_words", replay.words)
     return replay.answers

@@ -4,29 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# JSON allows a member name to repeat. Without this setting Spark treats such a document as broken.
-REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
-
-DEFAULT_SETTINGS = {
+# These can only be chosen when a session starts.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine the fixed cost of tasks and of checkpoint files outweighs the work itself.
-LOCAL_SETTINGS = {
+# On one machine the fixed cost of jobs and of checkpoint files outweighs the work itself.
+LOCAL_STARTUP_SETTINGS = {
     "spark.driver.memory": "8g",
     "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
-    "spark.sql.shuffle.partitions": "8",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.streaming.checkpointFileManagerClass": (
@@ -34,23 +22,43 @@ LOCAL_SETTINGS = {
     ),
 }
 
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# These are given to any session that the library works in, unless its owner has chosen otherwise.
+SESSION_DEFAULTS = {
+    # JSON allows a member name to repeat. Without this, Spark treats such a document as broken.
+    "spark.sql.variant.allowDuplicateKeys": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Unlike Spark's default encoding of times, this one lets a filter skip row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def get_spark(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Leave ``master`` out under ``spark-submit``; ``settings`` override the defaults."""
-    options = {**REQUIRED_SETTINGS, **DEFAULT_SETTINGS}
+    options = {**STARTUP_SETTINGS, "spark.sql.session.timeZone": "UTC"}
     if master:
-        options["spark.master"] = master
-        if master.startswith("local"):
-            options.update(LOCAL_SETTINGS)
-    return SparkSession.builder.appName("stallflow").config(map={**options, **(settings or {})}).getOrCreate()
+        options |= {"spark.master": master, **(LOCAL_STARTUP_SETTINGS if is_local(master) else {})}
+    spark = SparkSession.builder.appName("stallflow").config(map={**options, **(settings or {})}).getOrCreate()
+    configure(spark)
+    return spark
 
 
 def configure(spark: SparkSession) -> None:
-    """Prepare a session that may have been started elsewhere."""
-    for name, value in REQUIRED_SETTINGS.items():
-        spark.conf.set(name, value)
+    """Fill in the settings that a session leaves unset."""
+    cores = spark.sparkContext.defaultParallelism
     # Left alone, Spark lists the files of a drop folder with one task each.
-    if spark.conf.get(_LISTING_TASKS, None) is None:
-        spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+    defaults = {**SESSION_DEFAULTS, "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    if is_local(spark.sparkContext.master):
+        defaults["spark.sql.shuffle.partitions"] = cores
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def is_local(master: str) -> bool:
+    """Whether everything runs in one process on this machine."""
+    return master.partition("[")[0] == "local"

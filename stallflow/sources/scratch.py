@@ -11,6 +11,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from stallflow.session import is_local
 from stallflow.sources.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -22,7 +23,7 @@ def scratch_folder(spark: SparkSession, label: str) -> Folder:
     """A new, unused path in the shared checkpoint folder."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark.sparkContext.master):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
         root = _single_machine_root()
     return Folder(spark, root) / f"{label}-{uuid.uuid4().hex}"

@@ -128,7 +128,15 @@ def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["moderation_report", "chat_moderation_stream", "search_feed_stream", "cdc_order_history"]
+    "name",
+    [
+        "cdc_order_history",
+        "chat_moderation_stream",
+        "moderation_report",
+        "recommend_top_per_client",
+        "search_feed_stream",
+        "word_command_replay",
+    ],
 )
 def test_jobs_with_a_path_of_their_own_for_huge_inputs(spark, tables, as_if_huge, name):
     assert_result(name, JOBS[name](spark, tables.path), tables)

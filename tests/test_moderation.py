@@ -135,6 +135,8 @@ def test_a_replay_writes_one_update_per_changed_word_and_the_final_list(spark, t
         workspace.topics.read("ban-words"), "action string, word string, source string, request_id string"
     )
     assert_same_rows(published.where("request_id IS NOT NULL").select("action", "word", "source"), updates)
+    last_actions = dict(values_of(published, "word", "action", order_by="record_offset"))
+    assert last_actions == {word: action for action, word, _ in updates}
     assert_same_rows(workspace.load("banned_words").select("word"), zip(banned))
 
 
