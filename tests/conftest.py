@@ -27,8 +27,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory, pytestconfig: pytest.Config)
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
         "spark.log.level": "OFF",
-        # Hundreds of tiny jobs never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         **(AS_IF_HUGE if pytestconfig.getoption("--as-if-huge", False) else {}),
     }
     return get_spark("local[4]", settings)
