@@ -35,18 +35,12 @@ class Texts:
         offsets = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
         return cls(np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
-    def __len__(self) -> int:
-        return len(self.offsets) - 1
-
     def translated(self, table: bytes) -> "Texts":
         return Texts(np.frombuffer(self.data.tobytes().translate(table), np.uint8), self.offsets)
 
-    def runs(self, inside: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The starts and ends of the maximal runs of marked bytes within texts, and each text's number of runs."""
-        joined = np.zeros(len(inside) + 1, bool)
-        joined[1:-1] = inside[:-1] & inside[1:]
-        joined[self.offsets] = False
-        starts, ends = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:]) + 1
+    def words(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The starts and ends of the runs of bytes other than spaces, and each text's number of them."""
+        starts, ends = marked_runs(self.data != SPACE, self.offsets)
         return starts, ends, np.diff(np.searchsorted(starts, self.offsets))
 
     def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -63,10 +57,10 @@ class Texts:
 
 
 def folded_words(column: pa.Array) -> tuple[Texts, np.ndarray, np.ndarray, np.ndarray]:
-    """Texts in lower case with spaces for all but letters and digits, and the :meth:`Texts.runs` of their words."""
+    """Texts in lower case with spaces for all but letters and digits, and their :meth:`Texts.words`."""
     lowered = pc.replace_substring_regex(pc.utf8_lower(column), r"[^\x00-\x7F\pL\pM\pN]+", " ")
     folded = Texts.of(lowered).translated(_WITHOUT_PUNCTUATION)
-    return folded, *folded.runs(folded.data != SPACE)
+    return folded, *folded.words()
 
 
 def chunks(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
@@ -89,6 +83,13 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[
         yield held, np.array([len(held)])
 
 
+def binary_rows(values: np.ndarray, sizes: np.ndarray | None = None) -> pa.Array:
+    """A binary column with the bytes of each row of ``values``, or of each group of ``sizes`` rows."""
+    rows = np.arange(len(values) + 1) if sizes is None else offsets_of(sizes)
+    offsets = (rows * values[:1].nbytes).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(rows) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
+
+
 def even_cuts(sizes: np.ndarray, target: int) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive items whose sizes, without that of the last one, sum to less than ``target``."""
     return pairwise(offsets_of(run_lengths(offsets_of(sizes)[:-1] // target)).tolist())
@@ -124,6 +125,14 @@ def sums_of(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return sums
 
 
+def marked_runs(marked: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the maximal runs of marked items that cross none of ``offsets``."""
+    joined = np.zeros(len(marked) + 1, bool)
+    joined[1:-1] = marked[:-1] & marked[1:]
+    joined[offsets] = False
+    return np.flatnonzero(marked & ~joined[:-1]), np.flatnonzero(marked & ~joined[1:]) + 1
+
+
 def run_starts(*keys: np.ndarray) -> np.ndarray:
     """Marks the items that differ from the one before in any of ``keys``."""
     differs = np.ones(len(keys[0]), bool)

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallflow.llm.batches import chunks
+from stallflow.operators.sizing import task_count
 from stallflow.settings import Limit
 from stallflow.sources.scratch import materialize
 
@@ -70,6 +71,11 @@ def by_document(rows: DataFrame, results: DataFrame, how: str = "left") -> DataF
     return rows.join(results.hint("shuffle_hash"), KEY, how)
 
 
+def grouped(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows out by ``keys`` for costly work. Left to itself, Spark would merge these partitions by their bytes."""
+    return rows.repartition(task_count(rows.sparkSession), *keys)
+
+
 def per_text(function: Callable[[pa.Array], Mapping[str, object]], schema: str, text: Column) -> Column:
     """A struct of the arrays that ``function`` returns for chunks of the texts."""
 

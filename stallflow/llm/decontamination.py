@@ -14,6 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallflow.functions.columns import let
 from stallflow.llm.corpus import (
     BROADCAST_ROWS,
     KEY,
@@ -88,23 +89,32 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 def _tokens(windows: DataFrame) -> DataFrame:
     """The shingles of each distinct window. A window too short for a full shingle is a narrower one."""
-    sized = windows.select("window").distinct().withColumn("words", F.split("window", " "))
-    sized = sized.withColumns({"length": F.size("words"), "width": F.least(F.size("words"), F.lit(_SHINGLE_WORDS))})
+    sized = windows.select("window").distinct().withColumn("hashes", _hashes(F.split("window", " ")))
+    sized = sized.withColumns({"length": F.size("hashes"), "width": F.least(F.size("hashes"), F.lit(_SHINGLE_WORDS))})
     placed = sized.withColumn("offset", F.explode(F.sequence(F.lit(0), F.col("length") - F.col("width"))))
-    return placed.withColumn("shingle", _shingle(F.col("offset"), _SHINGLE_WORDS)).drop("words")
+    return placed.withColumn("shingle", _shingle(F.col("offset"), _SHINGLE_WORDS)).drop("hashes")
 
 
 def _shingles(docs: DataFrame, widths: list[int]) -> DataFrame:
-    """A row per word and width. Within one stage, the rows of a document share its ``words`` without copying them."""
-    split = docs.select(F.inline(F.array(F.struct(*key(), matches(whole_text(), WORD).alias("words")))))
-    places = split.select(*KEY, "words", F.posexplode("words").alias("place", "word"))
-    shingles = F.explode(F.array(*(_shingle(F.col("place"), width) for width in widths)))
-    return places.select(*KEY, "words", "place", shingles.alias("shingle"))
+    """A row per word and width. Within one stage, the rows of a document share its arrays without copying them."""
 
+    def described(words: Column) -> Column:
+        return F.array(F.struct(*key(), words.alias("words"), _hashes(words).alias("hashes")))
 
-def _shingle(place: Column, width: int) -> Column:
+    split = docs.select(F.inline(let(matches(whole_text(), WORD), described)))
+    places = split.select("*", F.posexplode("hashes").alias("place", "hash"))
+    shingles = [_shingle(F.col("place"), width) for width in widths]
+    shingle = shingles[0] if len(widths) == 1 else F.explode(F.array(*shingles))
+    return places.select(*KEY, "words", "place", shingle.alias("shingle"))
+
+
+def _hashes(words: Column) -> Column:
     """Lower-casing every script is far cheaper than only A to Z, and can only add candidates for the exact check."""
-    return F.xxhash64(*(F.lower(F.get("words", place + step)) for step in range(width)))
+    return F.transform(words, lambda word: F.xxhash64(F.lower(word)))
+
+
+def _shingle(place: Column, width: int) -> Column:
+    return F.xxhash64(*(F.get("hashes", place + step) for step in range(width)))
 
 
 def _in_blocks(tokens: DataFrame, probe: Callable[[DataFrame], DataFrame]) -> DataFrame:

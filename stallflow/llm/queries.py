@@ -3,7 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallflow.llm import decontamination, language_id, licenses, mixing, quality_rules, site_quality, toxicity
+from stallflow.llm import (
+    decontamination,
+    language_id,
+    licenses,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    quality_rules,
+    site_quality,
+    substring_dedup,
+    toxicity,
+)
 from stallflow.operators.sizing import spread
 from stallflow.sources.tables import read_table
 
@@ -22,6 +33,12 @@ def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return site_quality.quality_scores(docs, classifier, host=F.col("source"), path=F.col("lang"))
 
 
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document's text without the runs of lines that the corpus already holds earlier."""
+    cleaned = line_dedup.without_repeated_lines(_documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select("doc_id", "text", "n_removed_lines", "removed_runs")
+
+
 def training_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """List which document is read in which epoch to meet the target weights of domains, languages and sources."""
     drawn = mixing.mixed(_documents(spark, data_dir), TRAINING_MIXTURE)
@@ -52,6 +69,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents whose three-word shingles are 85% alike, and keep the first of each group."""
+    similarity = near_duplicates.Similarity(shingle_words=3, percent=85)
+    return near_duplicates.duplicate_groups(_documents(spark, data_dir), similarity)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Identify each document's languages. A quarter of the documents are held out, to measure the result by."""
     docs, held_out = _documents(spark, data_dir), _in_fold(2, of=4)
@@ -60,6 +83,19 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", *shares)
 
 
+def repeated_substring_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report how much of each document repeats 100 earlier bytes of the corpus, and a digest of the rest."""
+    cleaned = substring_dedup.without_repeated_substrings(_documents(spark, data_dir).select("doc_id", "text"))
+    n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
+    return cleaned.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how many of each document's words repeat ten words of a benchmark item, and a digest of those items."""
     checked = decontamination.with_contamination(_documents(spark, data_dir), read_table(spark, data_dir, "benchmark"))

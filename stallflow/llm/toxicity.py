@@ -88,7 +88,7 @@ class ToxicityModel:
         The classes keep their own counts for the ``max_expressions`` most telling words, and for as many pairs. At most
         ``max_examples`` of the documents calibrate the difference of log-likelihoods to a probability.
         """
-        models = KneserNey.fit(labelled(docs, labels, "toxic"), max_expressions)
+        models = fit_language_models(labelled(docs, labels, "toxic"), max_expressions)
         sample = _with_likelihoods(labelled(docs, labels, "toxic", max_examples), models)
         rows = sample.select(F.xxhash64("doc_id").alias("draw"), _margin().alias("margin"), "label")
         table = np.array(rows.orderBy(*rows.columns).limit(max_examples).collect(), float).reshape(-1, 3)
