@@ -163,10 +163,13 @@ def _merged(segments: DataFrame, window: int, groups: int) -> DataFrame:
         return pa.table({"group": shard["group"][:1]} | {name: [part.tobytes()] for name, part in parts.items()})
 
     def repeats(group: pa.Table) -> pa.Table:
-        interleave, common = merge([np.frombuffer(shard, np.uint16) for shard in group["transform"].to_pylist()], window)
+        transforms = [np.frombuffer(shard, np.uint16) for shard in group["transform"].to_pylist()]
+        interleave, common = merge(transforms, window)
         interval_of_row = np.empty_like(interleave)
         interval_of_row[interleave] = np.cumsum(common < window)
-        intervals = interval_of_row[Texts.of(group["window_rows"]).data.view(np.int32)]
+        by_shard = np.split(interval_of_row, np.cumsum([len(shard) for shard in transforms]))
+        window_rows = (np.frombuffer(rows, np.int32) for rows in group["window_rows"].to_pylist())
+        intervals = np.concatenate([shard[rows] for shard, rows in zip(by_shard, window_rows)])
         return _later_windows(Texts.of(group["records"]).data.view(RECORD), intervals, window)
 
     dealt = segments.withColumns(
