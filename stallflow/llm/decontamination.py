@@ -74,7 +74,8 @@ def occurrences(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -
     def candidates(block: DataFrame) -> DataFrame:
         placed = shingles.join(block, "shingle").withColumn("start", F.col("place") - F.col("offset"))
         fitting = placed.where("start >= 0 AND start + length <= size(words)")
-        window = F.array_join(F.slice("words", F.col("start") + 1, "length"), " ")
+        # Spark may evaluate this before the bounds, as a key of the next join.
+        window = F.array_join(F.slice("words", F.greatest("start", F.lit(0)) + 1, "length"), " ")
         return fitting.select(*KEY, "start", "length", ascii_lower(window).alias("window"))
 
     return _in_blocks(prefixes, candidates).join(windows, "window").drop("window")

@@ -18,15 +18,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallflow.llm.batches import chunks, folded_words, places_within, sums_of
+from stallflow.llm.batches import chunks, folded_words, mix, owners_of, places_within, sums_of
 from stallflow.llm.corpus import labelled, per_text, stored, with_fields
 from stallflow.llm.logistic import Logistic, sigmoid
 
 CLASSES = ("ordinary", "toxic")
 DISCOUNT = 0.75
 
-# The value that the G statistic of two classes exceeds by chance once in a thousand times.
-_SIGNIFICANT = 10.83
+# An expression tells the classes apart if it is surely more than this many times as likely in one of them.
+_LEAST_RATIO = 2
+
+# The value that the G statistic of two classes exceeds by chance once in a hundred times.
+_SIGNIFICANT = 6.63
 
 _SHARED_BUCKETS = 1 << 20
 _WORD_BITS = 31
@@ -148,7 +151,7 @@ def _preceding(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
 
 
 def _pair_counts(examples: DataFrame) -> DataFrame:
-    """For each pair and class: its count, and how many of 32 groups of words it was seen after."""
+    """For each pair and class: the documents that hold it, and how many of 32 groups of words it was seen after."""
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -156,7 +159,9 @@ def _pair_counts(examples: DataFrame) -> DataFrame:
             before = _preceding(words, counts)
             labels = np.repeat(chunk["label"].to_numpy(zero_copy_only=False), counts)
             after = (1 << _preceding(before, counts) % 32).astype(np.int32)
-            yield pa.record_batch({"pair": before << _WORD_BITS | words, "label": labels, "after": after})
+            pairs = before << _WORD_BITS | words
+            _, once = np.unique(mix(pairs.view(np.uint64)) + owners_of(counts).view(np.uint64), return_index=True)
+            yield pa.record_batch({"pair": pairs, "label": labels, "after": after}).take(once)
 
     measures = []
     for name, member in zip(CLASSES, (~F.col("label"), F.col("label"))):
@@ -181,13 +186,19 @@ def _telling(counts: DataFrame, key: str, totals: np.ndarray, limit: int) -> Dat
     An expression is as many observations as it has contexts in the class that it favours, so neither copies of a
     document nor a word said over and over count as evidence.
     """
-    shares = ((totals + 1) / (totals + 1).sum()).tolist()
-    both = F.col("ordinary") + F.col("toxic")
-    statistic = 2 * sum(
-        F.col(name) * F.log(F.greatest(name, F.lit(1)) / (both * share)) for name, share in zip(CLASSES, shares)
+
+    def evidence_for(own: str, other: str, odds: float) -> Column:
+        both, share = F.col(own) + F.col(other), odds / (odds + 1)
+        statistic = 2 * sum(
+            F.col(name) * F.log(F.greatest(name, F.lit(1)) / (both * expected))
+            for name, expected in ((own, share), (other, 1 - share))
+        )
+        return F.when(F.col(own) > both * share, statistic * F.col(f"{own}_contexts") / F.col(own))
+
+    sizes = float((totals[0] + 1) / (totals[1] + 1))
+    evidence = F.greatest(
+        evidence_for("ordinary", "toxic", _LEAST_RATIO * sizes), evidence_for("toxic", "ordinary", _LEAST_RATIO / sizes)
     )
-    ordinary, toxic = (F.try_divide(f"{name}_contexts", name) for name in CLASSES)
-    evidence = statistic * F.when(F.col("toxic") > both * shares[1], toxic).otherwise(ordinary)
     return counts.where(evidence >= _SIGNIFICANT).orderBy(evidence.desc(), key).limit(limit)
 
 
