@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallflow.llm.batches import chunks
-from stallflow.operators.sizing import task_count
+from stallflow.operators.sizing import input_bytes, task_count
 from stallflow.settings import Limit
 from stallflow.sources.scratch import materialize
 
@@ -28,6 +28,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_ROWS = Limit("spark.stallflow.broadcastRows", 2_000_000)
 
 _LAST_ID = 2**63 - 1
+_TINY_FILE_BYTES = 1 << 20
+_MERGE_PARTITIONS = "spark.sql.adaptive.coalescePartitions.enabled"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -71,6 +73,16 @@ def by_document(rows: DataFrame, results: DataFrame, how: str = "left") -> DataF
     return rows.join(results.hint("shuffle_hash"), KEY, how)
 
 
+def joined_to_totals(rows: DataFrame, totals: DataFrame, name: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the integer column ``name``, although one value may hold most of the rows.
+
+    Spark only splits a skewed partition if both sides come straight from a shuffle. A join on the complement of the key
+    doesn't inherit the aggregate's partitioning, and so gets one.
+    """
+    keyed = totals.withColumn("complement", F.bitwise_not(name)).drop(name).hint("shuffle_hash")
+    return rows.join(keyed, F.bitwise_not(name) == F.col("complement"), how).drop("complement")
+
+
 def grouped(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows out by ``keys`` for costly work. Left to itself, Spark would merge these partitions by their bytes."""
     return rows.repartition(task_count(rows.sparkSession), *keys)
@@ -87,8 +99,14 @@ def per_text(function: Callable[[pa.Array], Mapping[str, object]], schema: str,
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to the shared checkpoint folder, and let Spark free the shuffle files that produced them."""
-    settings = rows.sparkSession.conf
+    """Write ``rows`` to the shared checkpoint folder, and let Spark free the shuffle files that produced them.
+
+    In a session that doesn't merge small partitions, a modest table is first dealt to the cores, to avoid tiny files.
+    """
+    spark, settings = rows.sparkSession, rows.sparkSession.conf
+    cores, tasks = spark.sparkContext.defaultParallelism, task_count(spark)
+    if settings.get(_MERGE_PARTITIONS) == "false" and tasks > cores and input_bytes(rows) < tasks * _TINY_FILE_BYTES:
+        rows = rows.repartition(cores)
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:

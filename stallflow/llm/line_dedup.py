@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallflow.functions.columns import let
-from stallflow.llm.corpus import KEY, by_document, key, packed, stored, unpacked
+from stallflow.llm.corpus import KEY, by_document, joined_to_totals, key, packed, stored, unpacked
 from stallflow.llm.suffix_array import common_prefixes, earlier_matches, suffix_array
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
@@ -69,9 +69,9 @@ def _recurring_lines(docs: DataFrame) -> DataFrame:
     split = docs.select(F.inline(F.array(F.struct(*key(), _lines(F.col("text")).alias("lines")))))
     placed = split.select(*KEY, F.posexplode(F.transform("lines", _stripped)).alias("place", "line"))
     lines = stored(placed.where("line != ''").select(*KEY, "place", F.xxhash64("line").alias("symbol")))
-    recurring = stored(lines.groupBy("symbol").count().where("count > 1").select("symbol"))
+    recurring = joined_to_totals(lines, lines.groupBy("symbol").count().where("count > 1"), "symbol", "semi")
     stretch = F.col("place") - F.dense_rank().over(Window.partitionBy(*KEY).orderBy("place"))
-    return lines.join(recurring.hint("shuffle_hash"), "symbol", "semi").withColumn("stretch", stretch).distinct()
+    return recurring.withColumn("stretch", stretch).distinct()
 
 
 def _lines(text: Column) -> Column:
