@@ -3,9 +3,10 @@
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stallflow.models.interactions import numbered_categories
 from stallflow.operators.ordered import first_rows_per_key
@@ -13,10 +14,6 @@ from stallflow.operators.sizing import reusable
 from stallflow.operators.skew import lookup
 from stallflow.sources.scratch import materialize
 
-# With more categories than this, several share a dimension while learning, which bounds the centres that are broadcast.
-# The reported centres and distances always keep every category apart.
-_MAX_DIMENSIONS = 1024
-
 _CLIENTS_PER_TASK = 100_000
 _LEADING_CATEGORIES = 3
 
@@ -30,10 +27,13 @@ class Segmentation:
     @classmethod
     def fit(cls, interactions: DataFrame, segments: int = 8, min_searches: int = 3, seed: int = 0) -> "Segmentation":
         profiles = materialize(_profiles(reusable(interactions)).where(F.col("searches") >= min_searches))
+        kind = F.xxhash64("profile")
+        kinds = sorted(row[0] for row in profiles.select(kind).distinct().take(segments + 1))
+        if len(kinds) <= segments or segments == 1:
+            own_kind = F.array_position(F.lit(kinds).cast("array<bigint>"), kind) - 1
+            return cls(profiles.withColumn("segment", (own_kind % segments).cast("int")))
         clients, categories = profiles.agg(F.count("*"), F.max(F.array_max("profile.number"))).first()
-        if not clients:
-            return cls(profiles.withColumn("segment", F.lit(0)))
-        points = profiles.withColumn("features", _as_vector(min(categories, _MAX_DIMENSIONS)))
+        points = profiles.withColumn("features", _as_sparse_vector(categories + 1))
         # The learner draws its starting centres per partition, so a fixed layout makes the result repeatable.
         laid_out = points.repartition(1 + clients // _CLIENTS_PER_TASK, "client_id").sortWithinPartitions("client_id")
         fitted = KMeans(k=segments, seed=seed, maxIter=40, tol=1e-3, predictionCol="segment").fit(laid_out)
@@ -75,9 +75,8 @@ def _profiles(interactions: DataFrame) -> DataFrame:
     return clients.withColumn("profile", F.transform(shares, lambda part: part.dropFields("searches")))
 
 
-def _as_vector(dimensions: int) -> Column:
-    def share_in(dimension: Column) -> Column:
-        parts = F.filter("profile", lambda part: part["number"] % dimensions == dimension)
-        return F.aggregate(parts["share"], F.lit(0.0), lambda result, share: result + share)
-
-    return array_to_vector(F.transform(F.sequence(F.lit(0), F.lit(dimensions - 1)), share_in))
+def _as_sparse_vector(dimensions: int) -> Column:
+    """No built-in function makes sparse vectors, but the JSON reader does, from their stored layout."""
+    fields = {"type": F.lit(0), "size": F.lit(dimensions), "indices": F.col("profile.number"), "values": F.col("profile.share")}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
+    return F.from_json(F.to_json(F.struct(stored)), T.StructType().add("vector", VectorUDT()))["vector"]

@@ -1,6 +1,6 @@
 """Finding products by the words of a search term. Words are runs of letters and numbers, in any case."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallflow.functions.text import tokens
@@ -50,27 +50,54 @@ def match_names(searches: DataFrame, products: DataFrame) -> DataFrame:
 def rank_products(searches: DataFrame, products: DataFrame, limit: int = 10) -> DataFrame:
     """Each term's most relevant products by BM25 over name, tags and description, weighted by ``FIELD_WEIGHTS``.
 
-    A product is found if it holds the term's most specific word: the rarest one that any product has. The other words
-    raise its score, so a typo or a filler word neither hides a product nor drags in half of the catalog. A store's
-    product competes with its latest version only.
+    Any word of the term makes a product a candidate, and a store's product competes with its latest version only. Terms
+    with the same words are scored once. Common words are not expanded in full: see :func:`_contenders`.
     """
     documents = materialize(_documents(products))
     postings = materialize(_postings(documents))
-    terms = searches.groupBy("search_term").agg(F.min("seq").alias("term_id"))
-    term_words = reusable(terms.select("term_id", F.explode(F.array_distinct(tokens("search_term"))).alias("word")))
-    asked = (
-        lookup(term_words, postings.groupBy("word").count(), ["word"], ["term_id"], "inner")
-        .groupBy("term_id")
-        .agg(F.min_by("word", F.struct("count", "word")).alias("word"), F.collect_list("word").alias("words"))
+    words = F.sort_array(F.array_distinct(tokens("search_term")))
+    terms = reusable(searches.groupBy("search_term").agg(F.min("seq").alias("seq")).withColumn("words", words))
+    queries = materialize(terms.groupBy("words").agg(F.min("seq").alias("query")))
+
+    scored = _scored(_contenders(queries, postings, limit), postings)
+    best = first_rows_per_key(scored, ["query"], [F.desc("units"), "seq"], limit)
+    listed = reusable(best.join(terms.drop("seq"), "words"))
+    return lookup(listed, documents.drop("words"), ["seq"], ["search_term"]).select(
+        *("search_term", "rank", "seq", "store_id", "product_id", "name"),
+        (F.col("units") / _SCORE_UNITS).alias("score"),
+        "matched_words",
     )
-    found = fan_out(reusable(asked), postings.select("word", "seq"), "word", "term_id", "seq")
-    matches = found.select("term_id", "seq", F.explode("words").alias("word")).join(postings, ["word", "seq"])
-    scored = matches.groupBy("term_id", "seq").agg(
-        (F.sum("weight") / _SCORE_UNITS).alias("score"), F.count("*").cast("int").alias("matched_words")
+
+
+def _contenders(queries: DataFrame, postings: DataFrame, limit: int) -> DataFrame:
+    """Each query with every product that can be among its best, by score bounds (Turtle and Flood, 1995).
+
+    Scoring the best products of each word alone gives a threshold that the last of the best must reach. With the query's
+    words in the order of their greatest weights, a product scores at most its weight for the last word it holds plus the
+    greatest weights of all words before that. Postings for which this falls short of the threshold are never listed.
+    """
+    heads = materialize(first_rows_per_key(postings, ["word"], [F.desc("weight"), "seq"], limit))
+    asked = queries.withColumn("word", F.explode("words"))
+    leaders = _scored(lookup(asked, heads.select("word", "seq"), ["word"], ["query"], "inner"), postings)
+    last_place = first_rows_per_key(leaders, ["query"], [F.desc("units")], limit).where(F.col("rank") == limit)
+
+    ceilings = heads.where("rank = 1").select("word", F.col("weight").alias("ceiling"))
+    earlier_ceilings = F.sum("ceiling").over(Window.partitionBy("query").orderBy("ceiling", "word")) - F.col("ceiling")
+    essential = (
+        lookup(asked, ceilings, ["word"], ["query"], "inner")
+        .join(last_place.select("query", F.col("units").alias("threshold")), "query", "left")
+        .withColumn("needed", F.zeroifnull("threshold") - earlier_ceilings)
+        .where("ceiling >= needed")
     )
-    best = reusable(first_rows_per_key(scored, ["term_id"], [F.desc("score"), "seq"], limit).join(terms, "term_id"))
-    return lookup(best, documents.drop("words"), ["seq"], ["term_id"]).select(
-        "search_term", "rank", "seq", "store_id", "product_id", "name", "score", "matched_words"
+    return fan_out(materialize(essential), postings, "word", "query", "seq").where("weight >= needed")
+
+
+def _scored(candidates: DataFrame, postings: DataFrame) -> DataFrame:
+    """The whole score, in ``units``, of each distinct pair of ``query`` and product."""
+    pairs = candidates.select("query", "words", "seq").distinct()
+    matches = pairs.withColumn("word", F.explode("words")).join(postings, ["word", "seq"])
+    return matches.groupBy("query", "words", "seq").agg(
+        F.sum("weight").alias("units"), F.count("*").cast("int").alias("matched_words")
     )
 
 

@@ -10,6 +10,7 @@ import pytest
 
 from stallflow.models.preferences import PreferenceModel
 from stallflow.models.product_categories import CategoryModel, examples
+from stallflow.models.segments import Segmentation
 from stallflow.operators.search_sketches import frequent_words, reach_between
 from stallflow.plans import catalog, cdc, clients, recommendations, search
 from tests.brute_force import cdc as cdc_model
@@ -19,6 +20,7 @@ from tests.brute_force.moderation import allowed_products
 from tests.support import assert_same_rows, events, frame, rows_of, values_of
 
 SPLIT = datetime(2025, 1, 4, tzinfo=UTC)
+INTERACTIONS = "client_id string, category string, searches bigint"
 
 
 def test_lag_percentiles_are_real_lags_at_nearly_the_right_rank(spark, tables):
@@ -80,7 +82,7 @@ def test_word_ranks_match_plain_power_iteration(spark, tables):
     assert {row["word"]: row["score"] for row in result} == pytest.approx(scores, rel=0.001)
 
 
-def test_ranked_search_equals_scoring_every_product(spark, tables):
+def test_ranked_search_equals_scoring_every_product(spark, tables, either_size):
     def words(*texts):
         return re.findall(r"[^\W_]+", " ".join(filter(None, texts)).lower())
 
@@ -105,8 +107,7 @@ def test_ranked_search_equals_scoring_every_product(spark, tables):
             for seq in holders[word]:
                 count, length = texts[seq][word], texts[seq].total() / mean_length
                 scores[seq] += math.ceil(1e6 * rarity * count * 2.2 / (count + 1.2 * (0.25 + 0.75 * length)))
-        known = sorted((len(holders[word]), word) for word in words(term) if holders[word])
-        best = sorted(holders[known[0][1]] if known else [], key=lambda seq: (-scores[seq], seq))[:10]
+        best = sorted(scores, key=lambda seq: (-scores[seq], seq))[:10]
         expected += [(term, rank, seq, scores[seq] / 1e6) for rank, seq in enumerate(best, 1)]
     assert_same_rows(
         search.product_search_ranked(spark, tables.path).select("search_term", "rank", "seq", "score"), expected
@@ -173,6 +174,24 @@ def test_segments_are_tight_and_repeatable(spark, larger_tables, inbox, workspac
     assert_same_rows(clients.client_segments(spark, inbox.path), result)
 
 
+def test_segments_keep_thousands_of_categories_apart(spark):
+    rows = [("browser", f"{number:04}", 1) for number in range(8192)]
+    rows += [(f"{group}-{client}", f"{1024 * group:04}", 5) for group in range(8) for client in range(20)]
+    rows += [(f"{group}-0", "0001", 1) for group in range(8)]
+    members = Segmentation.fit(frame(spark, INTERACTIONS, rows)).assignments().where("client_id != 'browser'")
+    assert len({(row["client_id"][0], row["segment"]) for row in rows_of(members)}) == 8
+    assert len({row["segment"] for row in rows_of(members)}) == 8
+
+
+@pytest.mark.parametrize("categories", ["a", "aab"])
+def test_fewer_profiles_than_segments_get_one_each(spark, categories):
+    rows = [(str(client), category, 3) for client, category in enumerate(categories)]
+    members = Segmentation.fit(frame(spark, INTERACTIONS, rows)).assignments()
+    assert set(values_of(members, "segment", "distance", order_by="client_id")) == {
+        (segment, 0.0) for segment in range(len(set(categories)))
+    }
+
+
 def test_categories_of_later_products_are_mostly_right(spark, larger_tables, workspace):
     products = larger_tables.rows("product_events")
     labels = {row["seq"]: (row["category"] or "").strip().lower() or None for row in products}
