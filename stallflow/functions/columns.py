@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# One of Spark's bitmaps holds 2 ** this many positions.
+BITMAP_BITS = 15
+
 
 def column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
@@ -40,6 +43,12 @@ def translated(value: ColumnOrName, table: Mapping[object, object]) -> Column:
     return F.try_element_at(F.create_map(*(F.lit(part) for entry in table.items() for part in entry)), value)
 
 
+def bitmap_holds(bitmap: ColumnOrName, position: Column) -> Column:
+    """Whether a position is set in a result of ``bitmap_construct_agg``. A null bitmap holds none."""
+    byte = F.conv(F.hex(F.substring(bitmap, F.shiftright(position, 3) + 1, 1)), 16, 10).cast("int")
+    return F.zeroifnull(F.getbit(byte, position % 8)) == 1
+
+
 def stable_id(kind: str, *identity: ColumnOrName) -> Column:
     """A 128-bit id that depends only on what it names, so that a replay gives the same one."""
     return F.substring(F.sha2(F.concat_ws(":", F.lit(kind), *identity), 256), 1, 32)

@@ -3,6 +3,12 @@
 Terms and categories are compared exactly. A category's list holds product events, so versions and resends repeat.
 """
 
+import hashlib
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,7 +31,10 @@ ANSWERED_SEARCH = """
     seq bigint, ts timestamp, client_id string, search_term string, matched_category string, total_products bigint,
     newest_product string, csv_length bigint, last_product_seq bigint"""
 
-_PAGE_SECONDS = 3600
+# The part of a category's list that falls into one stretch of time.
+TIME_PAGE = "category string, page timestamp, listed array<struct<ts: timestamp, seq: bigint, name: string>>"
+
+_PAGE_SECONDS = 600
 
 
 def listings(products: DataFrame) -> DataFrame:
@@ -33,32 +42,68 @@ def listings(products: DataFrame) -> DataFrame:
     return products.where("category IS NOT NULL").select("category", *EVENT_ORDER, "name")
 
 
+def time_pages(entries: DataFrame, key: str = "category") -> DataFrame:
+    """The entries of each key as ``TIME_PAGE`` rows, which are sorted in parallel and can be changed one by one."""
+    pages = entries.groupBy(key, step_start("ts", _PAGE_SECONDS).alias("page"))
+    return pages.agg(F.sort_array(F.collect_list(F.struct(*EVENT_ORDER, "name"))).alias("listed"))
+
+
+def merged_time_pages(pages: DataFrame) -> DataFrame:
+    return pages.groupBy("category", "page").agg(F.sort_array(F.flatten(F.collect_list("listed"))).alias("listed"))
+
+
 def category_table(entries: DataFrame) -> DataFrame:
     """One row per category of :func:`listings`, with its count and its whole list of names in event order."""
-    table = _name_lists(entries, "category").withColumnsRenamed({"entries": "product_count", "names": "all_products"})
+    return table_of_time_pages(time_pages(entries))
+
+
+def table_of_time_pages(pages: DataFrame) -> DataFrame:
+    table = _name_lists(pages, "category").withColumnsRenamed({"entries": "product_count", "names": "all_products"})
     return table.withColumn("products_csv", F.array_join("all_products", NAME_SEPARATOR))
 
 
 def category_pages(entries: DataFrame, page_size: int) -> DataFrame:
-    """The lists of :func:`category_table` cut into numbered pages, for categories that are too large for one row."""
-    numbered = running(reusable(entries.where("name IS NOT NULL")), ["category"], EVENT_ORDER, number=row_count())
+    """The entries' names, null ones too, in numbered pages, for categories that are too large for one row."""
+    numbered = running(reusable(entries), ["category"], EVENT_ORDER, number=row_count())
     pages = numbered.groupBy("category", F.expr(f"(number - 1) div {page_size:d}").alias("page"))
     return pages.agg(F.sort_array(F.collect_list(F.struct("number", "name")))["name"].alias("products"))
 
 
-def answer_searches(searches: DataFrame, categories: DataFrame) -> DataFrame:
-    """Match each search to a row of :func:`category_table`. A miss gives nulls.
+def category_digests(pages: DataFrame) -> DataFrame:
+    """For each category of :func:`category_pages`, its ``total_products`` and the SHA-256 of its joined names.
+
+    A digest can only be taken in order, but it takes one page at a time, so no list is ever held whole.
+    """
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for category, own_pages in groupby(rows, itemgetter("category")):
+            state, count, separator = hashlib.sha256(), 0, b""
+            for page in own_pages:
+                count += page["entries"]
+                if page["text"] is not None:
+                    state.update(separator + page["text"])
+                    separator = NAME_SEPARATOR.encode()
+            yield pa.record_batch(
+                {"category": [category], "total_products": [count], "products_sha256": [state.hexdigest()]}
+            )
+
+    has_names = F.exists("products", lambda name: name.isNotNull())
+    text = F.when(has_names, F.array_join("products", NAME_SEPARATOR).cast("binary"))
+    texts = pages.select("category", "page", F.size("products").alias("entries"), text.alias("text"))
+    in_order = texts.repartition("category").sortWithinPartitions("category", "page")
+    return in_order.mapInArrow(digest, "category string, total_products bigint, products_sha256 string")
+
+
+def answer_searches(searches: DataFrame, digests: DataFrame) -> DataFrame:
+    """Match each search to a row of :func:`category_digests`. A miss gives nulls.
 
     A search carries the digest of its category's list, so that the list isn't copied once per search.
     """
-    digests = categories.select(
-        F.col("category").alias("search_term"),
-        F.col("category").alias("matched_category"),
-        F.col("product_count").alias("total_products"),
-        F.sha2("products_csv", 256).alias("products_sha256"),
+    found = digests.selectExpr(
+        "category AS search_term", "category AS matched_category", "total_products", "products_sha256"
     )
-    answered = lookup(searches, reusable(digests), ["search_term"], ["seq"])
-    return answered.select("seq", "client_id", *digests.columns)
+    return lookup(searches, reusable(found), ["search_term"], ["seq"]).select("seq", "client_id", *found.columns)
 
 
 def gains(products: DataFrame) -> DataFrame:
@@ -117,7 +162,8 @@ def with_product_lists(searches: DataFrame, products: DataFrame) -> DataFrame:
     entries = listings(products).withColumnRenamed("category", "search_term")
     asked = searches.withColumnsRenamed({"seq": "search_seq", "ts": "search_ts"})
     seen = lookup(entries, asked, ["search_term"], ["seq"], "inner").where("ts <= search_ts")
-    lists = _name_lists(seen.where("seq <= last_product_seq") if pinned else seen, "search_seq").select(
+    pages = time_pages(seen.where("seq <= last_product_seq") if pinned else seen, "search_seq")
+    lists = _name_lists(pages, "search_seq").select(
         F.col("search_seq").alias("seq"),
         F.array_join("names", NAME_SEPARATOR).alias("products_in_category"),
         F.col("entries").alias("total_products"),
@@ -159,16 +205,9 @@ def unanswered_terms(searches: DataFrame, products: DataFrame, is_allowed: Colum
     )
 
 
-def _name_lists(entries: DataFrame, key: str) -> DataFrame:
-    """Per key, the number of ``entries`` and their non-null ``names`` in event order.
-
-    Lists are sorted hour by hour in parallel, so the task that owns a key only strings its pages together.
-    """
-    names = F.array_compact(F.sort_array(F.collect_list(F.struct(*EVENT_ORDER, "name")))["name"])
-    pages = entries.groupBy(key, step_start("ts", _PAGE_SECONDS).alias("page")).agg(
-        F.count("*").alias("entries"), names.alias("names")
-    )
+def _name_lists(pages: DataFrame, key: str) -> DataFrame:
+    """Per key of :func:`time_pages`, the number of ``entries`` and their non-null ``names`` in event order."""
+    page = F.struct("page", F.array_compact("listed.name").alias("names"))
     return pages.groupBy(key).agg(
-        F.sum("entries").alias("entries"),
-        F.flatten(F.sort_array(F.collect_list(F.struct("page", "names")))["names"]).alias("names"),
+        F.sum(F.size("listed")).alias("entries"), F.flatten(F.sort_array(F.collect_list(page))["names"]).alias("names")
     )

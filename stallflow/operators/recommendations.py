@@ -64,9 +64,14 @@ def scores(counts: DataFrame, products: DataFrame) -> DataFrame:
 def best_per_client(counts: DataFrame, products: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
     """Each client's best rows of :func:`scores`, with their ``rank``."""
     counts = reusable(counts)
+    return best_of_matches(counts, keyword_matches(counts, products), limit)
+
+
+def best_of_matches(counts: DataFrame, matches: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
+    """:func:`best_per_client` from :func:`keyword_matches` that are already known."""
     contenders = contending_matches(
         _by_word(counts),
-        keyword_matches(counts, products).select("word", "product_name", "match_count"),
+        matches.select("word", "product_name", "match_count"),
         query="client_id",
         item="product_name",
         weight="match_count",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stallflow import topic_names
 from stallflow.models import product_categories
 from stallflow.operators.topic_logs import of_topics, under_alias
+from stallflow.sources.scratch import scratch_scope
 from stallflow.sources.tables import read_table, stream_table
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.stores import Catalog, SearchIndex
@@ -30,6 +31,7 @@ def search_index_stream(spark: SparkSession, data_dir: str, workspace: Workspace
     return job.run(under_alias(log, topic_names.SOURCE_ALIAS)).documents.read().drop("record_key", "headers")
 
 
+@scratch_scope()
 def product_category_model(
     spark: SparkSession,
     data_dir: str,

@@ -1,14 +1,18 @@
 """Jobs that take in keyword searches, turn them into recommendations and serve those."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallflow import topic_names
-from stallflow.operators import intake, recommendations, search_sketches, serving, word_graph
+from stallflow.operators import backtest, intake, recommendations, search_sketches, serving, word_graph
+from stallflow.operators.sizing import reusable
 from stallflow.operators.topic_logs import of_topics
 from stallflow.plans.moderation import read_allowed_products
 from stallflow.sources.folder import Folder
 from stallflow.sources.lake import LakeTable
+from stallflow.sources.scratch import scratch_scope
 from stallflow.sources.tables import input_version, live_table, read_table, stream_table
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.search import KeywordSearchIntake, LiveRecommendations
@@ -21,6 +25,7 @@ __all__ = [
     "lake_recommender",
     "recommend_top_global",
     "recommend_top_per_client",
+    "recommendation_backtest",
     "recommendation_scores",
     "recommendation_serving",
     "recommendations_stream",
@@ -62,6 +67,7 @@ def recommend_top_per_client(spark: SparkSession, data_dir: str, limit: int = re
     return recommendations.best_per_client(*_counts_and_products(spark, data_dir), limit)
 
 
+@scratch_scope()
 def lake_recommender(
     spark: SparkSession,
     data_dir: str,
@@ -69,27 +75,34 @@ def lake_recommender(
     lake_root: str | None = None,
     topic: str = topic_names.RECOMMENDATIONS,
 ) -> DataFrame:
-    """Land the clean products and keyword searches in the lake, and publish each client's best products from there."""
+    """Land the clean products and keyword searches in the lake, and publish each client's best products from there.
+
+    Landed products that the word list has come to reject are stored as withdrawn, and are not recommended.
+    """
     workspace = workspace or Workspace.scratch(spark)
     lake = Folder(spark, lake_root) if lake_root else workspace.lake
     products, searches = LakeTable(lake / "products", _LAKE_PRODUCT), LakeTable(lake / "keyword_searches", _LAKE_SEARCH)
-    products.append_missing(read_allowed_products(spark, data_dir), "seq")
+    allowed = reusable(read_allowed_products(spark, data_dir))
+    withdrawn = workspace.save("withdrawn_products", products.read().select("seq").join(allowed, "seq", "left_anti"))
+    products.append_missing(allowed, "seq")
     searches.append_missing(_keyword_searches(spark, data_dir), "seq")
-    return _publish_best(workspace, searches.read(), products.read(), topic)
+    version = input_version(searches.read(), products.read(), read_table(spark, data_dir, "word_updates"))
+    return _publish_best(workspace, searches.read(), products.read().join(withdrawn, "seq", "left_anti"), topic, version)
 
 
+@scratch_scope()
 def topic_lake_recommender(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, topic: str = topic_names.RECOMMENDATIONS
 ) -> DataFrame:
     """Land the clean-product and search topics in the lake, and publish each client's best products from there."""
     workspace = workspace or Workspace.scratch(spark)
     lake = LakeLanding(workspace, records_per_file=None).run(stream_table(spark, data_dir, "topic_records")).lake
-    searches = intake.accepted_keyword_records(lake[topic_names.SEARCHES].read().where("encoding = 'avro'"))
+    searches = intake.accepted_keyword_records(lake[topic_names.SEARCHES].read())
     landed = lake[topic_names.CLEAN_PRODUCTS].read()
     products = landed.selectExpr(
         "struct(partition_id, record_offset) AS seq", "name", "filtered_description AS description", "tags"
     )
-    return _publish_best(workspace, searches, products, topic)
+    return _publish_best(workspace, searches, products, topic, input_version(searches, products))
 
 
 def recommendations_stream(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
@@ -98,6 +111,7 @@ def recommendations_stream(spark: SparkSession, data_dir: str, workspace: Worksp
     return job.run(stream_table(spark, data_dir, "api_requests")).served().drop("matched_words")
 
 
+@scratch_scope()
 def recommendation_serving(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Answer every recommendation request from the recommendation topic, and store those that got nothing."""
     workspace = workspace or Workspace.scratch(spark)
@@ -107,6 +121,21 @@ def recommendation_serving(spark: SparkSession, data_dir: str, workspace: Worksp
     return answers
 
 
+@scratch_scope()
+def recommendation_backtest(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    split: datetime = datetime(2025, 1, 4, tzinfo=UTC),
+) -> DataFrame:
+    """How well each client's earlier recommendations anticipate its later searches, against the same list for everyone."""
+    workspace = workspace or Workspace.scratch(spark)
+    searches, products = _keyword_searches(spark, data_dir), read_table(spark, data_dir, "product_events")
+    outcomes = workspace.save("backtest", backtest.outcomes(searches, products, split))
+    workspace.save("backtest_hit_rates", backtest.hit_rates(outcomes))
+    return outcomes
+
+
 def topic_sample_match(spark: SparkSession, data_dir: str, client_id: str = "123", limit: int = 100) -> DataFrame:
     """The first records of the recommendation topic, and which of them belong to one client."""
     return serving.sample_match(_recommendation_log(spark, data_dir), client_id, limit)
@@ -122,12 +151,11 @@ def search_word_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_graph.rank_words(_keyword_searches(spark, data_dir))
 
 
-def _publish_best(workspace: Workspace, searches: DataFrame, products: DataFrame, topic: str) -> DataFrame:
-    """Store each client's list, and publish the lists unless those of the same lake files were published before."""
+def _publish_best(workspace: Workspace, searches: DataFrame, products: DataFrame, topic: str, version: str) -> DataFrame:
+    """Store each client's list, and publish the lists unless those of the same input version were published before."""
     best = recommendations.best_per_client(recommendations.word_counts(searches), products)
     stored = workspace.save("recommendations", best)
-    commit = f"recommendations-{input_version(searches, products)}"
-    workspace.topics.publish(recommendations.recommendation_records(stored, topic), commit)
+    workspace.topics.publish(recommendations.recommendation_records(stored, topic), f"recommendations-{version}")
     return stored
 
 

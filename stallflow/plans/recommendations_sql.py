@@ -8,7 +8,7 @@ _CLIENT = """coalesce(
 
 _SEARCHED_WORDS = f"""(
 SELECT * FROM (
-    SELECT {stripped(_CLIENT)} AS client_id, {stripped("unnest(search_words)")} AS spelling
+    SELECT ts, {stripped(_CLIENT)} AS client_id, {stripped("unnest(search_words)")} AS spelling
     FROM api_requests WHERE endpoint = '/search')
 WHERE client_id <> '' AND spelling <> '')"""
 
@@ -20,12 +20,12 @@ def _matching_tags(products: str) -> str:
       ON contains(tag, word) OR contains(text, word))"""
 
 
-def _scores(products: str) -> str:
+def _scores(products: str, searched: str = _SEARCHED_WORDS) -> str:
     return f"""
     SELECT client_id, product_name, sum(hits)::BIGINT AS match_count, list(spelling ORDER BY spelling) AS matched_words,
            list(hits ORDER BY spelling) AS word_hits
     FROM (SELECT client_id, product_name, spelling, count(*) AS hits
-          FROM {_SEARCHED_WORDS} JOIN {_matching_tags(products)} ON word = lower(spelling) GROUP BY ALL)
+          FROM {searched} JOIN {_matching_tags(products)} ON word = lower(spelling) GROUP BY ALL)
     GROUP BY client_id, product_name"""
 
 
@@ -54,6 +54,32 @@ RECOMMENDATIONS_STREAM = f"SELECT client_id, rank, product_name, match_count FRO
 
 LAKE_RECOMMENDER = _best_ten(ALLOWED_PRODUCTS)
 
+_IS_EARLIER = "ts < TIMESTAMP '2025-01-04'"
+_EARLIER_PRODUCTS = f"(SELECT * FROM product_events WHERE {_IS_EARLIER})"
+
+RECOMMENDATION_BACKTEST = f"""
+WITH scores AS ({_scores(_EARLIER_PRODUCTS, f"(SELECT * FROM {_SEARCHED_WORDS} WHERE {_IS_EARLIER})")}),
+lists AS (
+    SELECT client_id, [product_name] AS name,
+           row_number() OVER (PARTITION BY client_id ORDER BY match_count DESC, product_name NULLS LAST)::INT AS rank
+    FROM scores QUALIFY rank <= 10),
+popular AS (
+    SELECT [product_name] AS name FROM scores
+    GROUP BY product_name ORDER BY count(*) DESC, product_name NULLS LAST LIMIT 10),
+later AS (SELECT DISTINCT client_id, lower(spelling) AS word FROM {_SEARCHED_WORDS} WHERE NOT {_IS_EARLIER}),
+found AS (
+    SELECT DISTINCT client_id, word, [product_name] AS name
+    FROM later JOIN {_matching_tags(_EARLIER_PRODUCTS)} USING (word))
+SELECT client_id, later_words, coalesce(recommended, 0) AS recommended, coalesce(hits, 0) AS hits,
+       coalesce(popular_hits, 0) AS popular_hits, first_hit_rank, coalesce(covered_words, 0) AS covered_words
+FROM (SELECT client_id, count(*) AS later_words FROM later GROUP BY ALL)
+LEFT JOIN (SELECT client_id, max(rank) AS recommended FROM lists GROUP BY ALL) USING (client_id)
+LEFT JOIN (SELECT client_id, count(DISTINCT rank)::INT AS hits, min(rank) AS first_hit_rank,
+                  count(DISTINCT word) AS covered_words
+           FROM found JOIN lists USING (client_id, name) GROUP BY ALL) USING (client_id)
+LEFT JOIN (SELECT client_id, count(DISTINCT name)::INT AS popular_hits
+           FROM found JOIN popular USING (name) GROUP BY ALL) USING (client_id)"""
+
 TOPIC_SAMPLE_MATCH = f"""
 SELECT *, position <= 10 AS in_sample, count(*) OVER () AS total_found,
        count(*) FILTER (is_match) OVER () AS matched_count

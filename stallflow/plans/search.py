@@ -10,6 +10,7 @@ from stallflow.operators.decoding import as_events
 from stallflow.operators.sizing import reusable
 from stallflow.operators.topic_logs import distinct_records, of_topics
 from stallflow.plans.moderation import read_allowed_products
+from stallflow.sources.scratch import scratch_scope
 from stallflow.sources.tables import live_table, read_table, stream_table
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.search import CategoryTable, SearchFeed, SearchIntake
@@ -29,6 +30,8 @@ __all__ = [
     "unanswered_search_terms",
 ]
 
+_STORED_PAGE_SIZE = 10_000
+
 
 def read_accepted_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid single-term searches, stripped."""
@@ -50,14 +53,17 @@ def products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_pages_by_category(spark: SparkSession, data_dir: str, page_size: int = 100) -> DataFrame:
     """The names of the allowed products in each category, in pages, so that a category can be of any size."""
-    return categories.category_pages(categories.listings(read_allowed_products(spark, data_dir)), page_size)
+    named = categories.listings(read_allowed_products(spark, data_dir)).where("name IS NOT NULL")
+    return categories.category_pages(named, page_size)
 
 
+@scratch_scope()
 def allowed_products_per_search(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
     """Which allowed products each search returns: moderate, group by category, and match terms to categories."""
     workspace = workspace or Workspace.scratch(spark)
-    table = workspace.save("products_by_category", products_by_category(spark, data_dir))
-    answered = categories.answer_searches(read_accepted_searches(spark, data_dir), table)
+    entries = categories.listings(read_allowed_products(spark, data_dir))
+    pages = workspace.save("category_pages", categories.category_pages(entries, _STORED_PAGE_SIZE))
+    answered = categories.answer_searches(read_accepted_searches(spark, data_dir), categories.category_digests(pages))
     return workspace.save("answered_searches", answered)
 
 

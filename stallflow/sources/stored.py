@@ -6,10 +6,10 @@ the previous contents readable, and a replayed batch finds its folder and change
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallflow.functions.columns import empty_frame, single_row
+from stallflow.functions.columns import BITMAP_BITS, bitmap_holds, empty_frame, single_row
 from stallflow.functions.json_values import struct_type
 from stallflow.operators.sizing import is_small
 from stallflow.sources.folder import Folder
@@ -47,11 +47,6 @@ class _BatchedTable:
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
-    def unseen(self, events: DataFrame) -> DataFrame:
-        """The events that are new to a table whose batches are numbered by their greatest ``seq``."""
-        stored = self.batches()
-        return events.where(F.col("seq") > stored[-1]) if stored else events
-
     def read_batch(self, batch_id: int) -> DataFrame:
         return self._read_parts([f"batch={batch_id}"])
 
@@ -77,6 +72,11 @@ class AppendTable(_BatchedTable):
         """The table as it was after batch ``through``, or as it is now."""
         return self._read_parts([f"batch={number}" for number in _numbers(self.folder, "batch", through)])
 
+    def stream(self, files_per_batch: int) -> DataFrame:
+        """The table's files as a stream, however old they are."""
+        reader = self.folder.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+        return reader.schema(self.schema).option("recursiveFileLookup", True).parquet(self.folder.create().path)
+
 
 class MergeTable(_BatchedTable):
     """A keyed table whose batches are merged when it is read, so that a write costs only as much as its batch.
@@ -140,6 +140,60 @@ class UpsertTable(MergeTable):
         return super().read(through, only).drop("batch_id")
 
 
+class TakenEvents:
+    """Which events a job has taken up, and in which batch, as one bit per ``seq``. Events may arrive in any order."""
+
+    def __init__(self, folder: Folder):
+        self._bitmaps = MergeTable(
+            folder,
+            "_block bigint, _taken binary",
+            lambda rows: rows.groupBy("_block").agg(F.bitmap_or_agg("_taken").alias("_taken")),
+        )
+
+    def batches(self) -> list[int]:
+        return self._bitmaps.batches()
+
+    def untaken(self, events: DataFrame) -> DataFrame:
+        """The events of no batch yet. Of the blocks before the first that has grown, only the seqs are read."""
+        if not self.batches():
+            return events
+        bitmaps = self._bitmaps.read()
+        blocks = events.groupBy(_block()).count().join(bitmaps, "_block", "left")
+        grown = blocks.where(F.col("count") > F.zeroifnull(F.bitmap_count("_taken")))
+        marked = _from_first_block(events, grown).join(bitmaps, "_block", "left")
+        return marked.where(~bitmap_holds("_taken", _bit())).select(*events.columns)
+
+    def take(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """Give the untaken events to a batch, unless it has its events already, and return the batch's events."""
+        if batch_id not in self.batches():
+            taken = F.bitmap_construct_agg(_bit()).alias("_taken")
+            self._bitmaps.upsert(self.untaken(events).groupBy(_block()).agg(taken), batch_id)
+        return _marked_in(events, self._bitmaps.read_batch(batch_id))
+
+    def through(self, events: DataFrame, batch_id: int) -> DataFrame:
+        """The events of a batch and of those before it."""
+        return _marked_in(events, self._bitmaps.read(through=batch_id))
+
+
+def _block() -> Column:
+    return F.shiftright("seq", BITMAP_BITS).alias("_block")
+
+
+def _bit() -> Column:
+    return F.pmod("seq", 1 << BITMAP_BITS)
+
+
+def _from_first_block(events: DataFrame, blocks: DataFrame) -> DataFrame:
+    (first,) = single_row(blocks.agg(F.min("_block")))
+    recent = events.limit(0) if first is None else events.where(F.col("seq") >= first << BITMAP_BITS)
+    return recent.select("*", _block())
+
+
+def _marked_in(events: DataFrame, bitmaps: DataFrame) -> DataFrame:
+    marked = _from_first_block(events, bitmaps).join(bitmaps, "_block")
+    return marked.where(bitmap_holds("_taken", _bit())).select(*events.columns)
+
+
 def _within_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Filter by the range of each key column, which lets Parquet skip old files where keys are times or offsets."""
     if is_small(rows):

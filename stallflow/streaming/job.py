@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stallflow.functions.columns import bitmap_holds
 from stallflow.operators.topic_logs import OFFSET_BLOCK, distinct_records, offset_bit, offset_block
 from stallflow.sources.scratch import scratch_scope
 from stallflow.sources.stored import MergeTable
@@ -113,7 +114,5 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _without(records: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    byte = F.substring("consumed", F.shiftright(offset_bit(), 3) + 1, 1)
-    is_set = F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), F.pmod("record_offset", 8))
     marked = records.select("*", offset_block()).join(bitmaps, list(OFFSET_BLOCK), "left")
-    return marked.where(F.zeroifnull(is_set) == 0).select(*records.columns)
+    return marked.where(~bitmap_holds("consumed", offset_bit())).select(*records.columns)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallflow import topic_names
-from stallflow.functions.columns import single_row
+from stallflow.functions.columns import empty_frame, single_row
 from stallflow.functions.times import plus_seconds, step_start
 from stallflow.operators import categories, clients, intake, recommendations
-from stallflow.operators.sizing import is_small, reusable, spread
-from stallflow.sources.stored import AppendTable, MergeTable, UpsertTable
+from stallflow.operators.sizing import reusable, spread
+from stallflow.sources.stored import AppendTable, MergeTable, TakenEvents, UpsertTable
 from stallflow.sources.tables import LiveTable
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.job import StreamJob
@@ -40,38 +40,34 @@ class KeywordSearchIntake(StreamJob):
 class CategoryTable(StreamJob):
     """Keeps the product names and counts per category current.
 
-    Each batch upserts the categories that it changed, with their new count and the names it added. The lists are stored
-    one entry per row, so a batch never rewrites a long list, and a late product takes its place by its time.
+    The lists are stored in ``pages``, keyed by category and time. A batch upserts only the pages that it changed, so it
+    never rewrites a long list, and a late product takes its place by its time.
     """
 
     def __init__(self, workspace: Workspace):
         super().__init__(workspace, "category_table")
-        self.listings = AppendTable(self.tables / "listings", categories.LISTING)
-        self.counts = UpsertTable(self.tables / "counts", "category string, product_count bigint", ["category"])
+        self.pages = MergeTable(self.tables / "pages", categories.TIME_PAGE, categories.merged_time_pages)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return categories.listings(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        added = self.listings.append(batch, batch_id).groupBy("category").agg(F.count("*").alias("product_count"))
-        before = self.counts.read(through=batch_id - 1, only=added.select("category"))
-        changed = added.unionByName(before).groupBy("category").agg(F.sum("product_count").alias("product_count"))
-        self.counts.upsert(changed, batch_id)
+        self.pages.upsert(categories.time_pages(batch), batch_id)
 
     def table(self) -> DataFrame:
         """Every category with its whole list."""
-        return categories.category_table(self.listings.read())
+        return categories.table_of_time_pages(self.pages.read())
 
     def changes(self, batch_id: int) -> DataFrame:
         """The rows that a batch changed, as they stood after it."""
-        changed = self.counts.read_batch(batch_id).select("category")
-        return categories.category_table(self.listings.read(through=batch_id).join(changed, "category", "left_semi"))
+        changed = self.pages.read_batch(batch_id).select("category").distinct()
+        return categories.table_of_time_pages(self.pages.read(through=batch_id, only=changed))
 
 
 class SearchFeed(StreamJob):
     """Answers each search once, with what its category held at that moment, and appends it to the ``feed``.
 
-    A long product history is not read again for every batch. It is kept summed up by the hour, and only the products
+    The product history is not read again for every batch. It is kept summed up by the hour, and only the products
     from the hour of the batch's earliest search onwards are looked at one by one.
     """
 
@@ -80,31 +76,29 @@ class SearchFeed(StreamJob):
         self.products = products
         self.feed = AppendTable(self.tables / "feed", categories.ANSWERED_SEARCH)
         self._hourly_gains = MergeTable(self.tables / "hourly_gains", categories.GAIN, categories.summed_gains)
+        self._summed = TakenEvents(self.tables / "summed_products")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return intake.accepted_searches(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        gains = categories.gains(self.products())
-        answered = categories.answer_searches_as_of(batch, gains if is_small(gains) else self._condensed(gains, batch))
-        self.feed.append(answered, batch_id)
+        gains, hour = categories.gains(self.products()), step_start("ts", 3600)
+        is_retry = batch_id in self._summed.batches()
+        new = self._summed.take(gains, batch_id)
+        self._hourly_gains.upsert(categories.summed_gains(new.withColumn("ts", hour)), batch_id)
+
+        first_hour, last_time = map(F.lit, single_row(batch.agg(F.min(hour), F.max("ts"))))
+        # A batch that is tried again finds the products that were stored since its first attempt untaken.
+        missed = self._summed.untaken(gains) if is_retry else gains.limit(0)
+        earlier = self._hourly_gains.read_unmerged().unionByName(missed).where(F.col("ts") < first_hour)
+        opening = categories.summed_gains(earlier.withColumn("ts", plus_seconds(first_hour.cast("timestamp"), -1)))
+        recent = gains.where(F.col("ts").between(first_hour, last_time))
+        self.feed.append(categories.answer_searches_as_of(batch, reusable(opening).unionByName(recent)), batch_id)
 
     def lists_of(self, client_id: str) -> DataFrame:
         """A client's answered searches with the full lists that they saw."""
         return categories.with_product_lists(self.feed.read().where(F.col("client_id") == client_id), self.products())
 
-    def _condensed(self, gains: DataFrame, searches: DataFrame) -> DataFrame:
-        hour = step_start("ts", 3600)
-        new = self._hourly_gains.unseen(gains)
-        (last_seq,) = single_row(new.agg(F.max("seq")))
-        if last_seq is not None:
-            self._hourly_gains.upsert(categories.summed_gains(new.withColumn("ts", hour)), last_seq)
-
-        first_hour, last_time = map(F.lit, single_row(searches.agg(F.min(hour), F.max("ts"))))
-        earlier = self._hourly_gains.read_unmerged().where(F.col("ts") < first_hour)
-        opening = categories.summed_gains(earlier.withColumn("ts", plus_seconds(first_hour.cast("timestamp"), -1)))
-        return reusable(opening).unionByName(gains.where(F.col("ts").between(first_hour, last_time)))
-
 
 class ClientSessions(StreamJob):
     """Keeps each client's session times and request counters in ``sessions``. Sessions never expire."""
@@ -128,8 +122,9 @@ class ClientSessions(StreamJob):
 class LiveRecommendations(StreamJob):
     """Keeps each client's best keyword recommendations current as searches arrive, and publishes the changed lists.
 
-    The state is how often each client searched each word, which is far smaller than all of its scores. The lists of the
-    clients in a batch are worked out from that, so a name that dropped out of a list returns with its full count.
+    The state is how often each client searched each word and how often each word matches each name, which is far smaller
+    than all scores. The lists of the clients in a batch are worked out from that, so a name that dropped out of a list
+    returns with its full count. Product texts are only searched for new words, or if the products are new.
     """
 
     def __init__(
@@ -148,6 +143,13 @@ class LiveRecommendations(StreamJob):
             "client_id string, spelling string, times bigint",
             lambda rows: rows.groupBy("client_id", "spelling").agg(F.sum("times").alias("times")),
         )
+        self._words = AppendTable(self.tables / "words", "spelling string")
+        self._searched = TakenEvents(self.tables / "searched_products")
+        self._matches = MergeTable(
+            self.tables / "matches",
+            "word string, product_name string, match_count bigint",
+            lambda rows: rows.groupBy("word", "product_name").agg(F.sum("match_count").alias("match_count")),
+        )
         self._lists = UpsertTable(
             self.tables / "lists", f"client_id string, best array<struct<{recommendations.ENTRY}>>", ["client_id"]
         )
@@ -156,9 +158,12 @@ class LiveRecommendations(StreamJob):
         return intake.accepted_keyword_searches(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._word_counts.upsert(recommendations.word_counts(batch), batch_id).select("client_id").distinct()
+        searched = self._word_counts.upsert(recommendations.word_counts(batch), batch_id)
+        self._match(searched.select(F.lower("spelling").alias("spelling")).distinct(), batch_id)
+        touched = searched.select("client_id").distinct()
         counts = self._word_counts.read(through=batch_id, only=touched)
-        best = recommendations.best_per_client(counts, self.products(), self.limit)
+        matches = self._matches.read(batch_id, only=counts.select(F.lower("spelling").alias("word")).distinct())
+        best = recommendations.best_of_matches(counts, matches, self.limit)
         entries = F.collect_list(F.struct("rank", "product_name", "match_count", "matched_words"))
         lists = self._lists.upsert(best.groupBy("client_id").agg(F.sort_array(entries).alias("best")), batch_id)
         changed = lists.join(self._lists.read(through=batch_id - 1, only=touched), lists.columns, "left_anti")
@@ -168,6 +173,17 @@ class LiveRecommendations(StreamJob):
         """Every client's current list, one row per recommendation."""
         return _as_rows(self._lists.read())
 
+    def _match(self, words: DataFrame, batch_id: int) -> None:
+        """Store the matches of the known words in the new products, and of the new words in all products."""
+        products, known = self.products(), self._words.read(through=batch_id - 1)
+        new_products = self._searched.take(products, batch_id)
+        new_words = self._words.append(words.join(known, "spelling", "left_anti"), batch_id)
+        found = empty_frame(self.workspace.spark, self._matches.schema)
+        for some_words, some_products in ((known, new_products), (new_words, self._searched.through(products, batch_id))):
+            if not some_words.isEmpty() and not some_products.isEmpty():
+                found = found.union(recommendations.keyword_matches(some_words, some_products).select(*found.columns))
+        self._matches.upsert(found, batch_id)
+
 
 def _as_rows(lists: DataFrame) -> DataFrame:
     return lists.select("client_id", F.inline("best"))

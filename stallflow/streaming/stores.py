@@ -15,7 +15,7 @@ from stallflow.operators import catalog, cdc, decoding
 from stallflow.operators.topic_logs import distinct_records, of_topics, with_headers
 from stallflow.schemas import CLEAN_PRODUCT, POSITION, TABLES
 from stallflow.sources.lake import LakeTable
-from stallflow.sources.stored import AppendTable, MergeTable, UpsertTable
+from stallflow.sources.stored import AppendTable, MergeTable, TakenEvents, UpsertTable
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.job import LogConsumer, StreamJob, cached
 
@@ -102,28 +102,31 @@ class SearchIndex(StreamJob):
 class Catalog:
     """Merges product events into ``entries``. Events without a store or a product id go to ``quarantine``.
 
-    Each batch is stored under its greatest seq. That is how the catalog knows where it stopped, and why events that it
-    has merged before change nothing.
+    A batch first records which events it takes. So an event is merged once whenever it arrives, and a batch that was
+    stopped is finished with the same events.
     """
 
     def __init__(self, workspace: Workspace):
         self.entries = MergeTable(workspace.tables / "catalog/entries", catalog.ENTRY, catalog.newest_entries)
         self.quarantine = AppendTable(workspace.tables / "catalog/quarantine", TABLES["product_events"])
+        self._taken = TakenEvents(workspace.tables / "catalog/taken")
 
     def catch_up(self, events: DataFrame, batches: int = 1) -> Self:
         """Merge the events that are new, in seq order and in about equal batches."""
-        first, last = self.entries.unseen(events).agg(F.min("seq"), F.max("seq")).first()
+        if self.entries.next_batch() in self._taken.batches():
+            self.merge(events)
+        first, last = self._taken.untaken(events).agg(F.min("seq"), F.max("seq")).first()
         if first is not None:
             for through_seq in sorted({first + (last - first) * part // batches for part in range(1, batches + 1)}):
-                self.merge(events, through_seq)
+                self.merge(events.where(F.col("seq") <= through_seq))
         return self
 
-    def merge(self, events: DataFrame, through_seq: int) -> None:
-        """Merge the new events up to ``through_seq`` as one batch."""
-        batch = events.where(F.col("seq") <= through_seq)
-        self.quarantine.append(self.quarantine.unseen(batch).where(~catalog.has_key()), through_seq)
-        entries = catalog.as_entries(self.entries.unseen(batch))
-        self.entries.upsert(catalog.newest_entries(entries), through_seq)
+    def merge(self, events: DataFrame) -> None:
+        """Merge the new ones among ``events`` as one batch."""
+        batch_id = self.entries.next_batch()
+        batch = self._taken.take(events, batch_id)
+        self.quarantine.append(batch.where(~catalog.has_key()), batch_id)
+        self.entries.upsert(catalog.newest_entries(catalog.as_entries(batch)), batch_id)
 
 
 class Replica(StreamJob):

@@ -37,7 +37,8 @@ def test_each_batch_emits_only_the_categories_that_it_changed(spark, inbox, work
     search.category_table_stream(spark, inbox.path, workspace)
     job = CategoryTable(workspace)
     assert_same_rows(job.changes(1), [("Toys", 2, ["A", "B"], "A, B")])
-    assert_same_rows(job.counts.read(), [("Toys", 2), ("Home", 1)])
+    assert_same_rows(job.pages.read_batch(1).select("category", "listed.name"), [("Toys", ["A"])])
+    assert_same_rows(job.table().select("category", "product_count"), [("Toys", 2), ("Home", 1)])
 
 
 def test_a_search_keeps_the_list_it_saw_when_older_products_arrive_later(spark, inbox, workspace, either_size):
