@@ -6,7 +6,8 @@ Where a helper takes a ``path`` of member names, it works on that member without
 """
 
 from collections.abc import Mapping
-from functools import cache
+from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ from stallflow.functions.text import utf8_text
 # JSON has no such numbers, so Spark writes them as these strings.
 _NON_FINITE = ("NaN", "Infinity", "-Infinity")
 
+_STRICT_AND_UNLIMITED = {
+    **dict.fromkeys(("allowSingleQuotes", "allowNonNumericNumbers"), "false"),
+    **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
+}
+
 
 def parse_strict(text: ColumnOrName) -> Column:
     """The variant of a text that is exactly one JSON value; null for any other text.
@@ -39,6 +45,25 @@ def parse_strict(text: ColumnOrName) -> Column:
     return let(text, parse)
 
 
+def object_texts(text: ColumnOrName) -> Column:
+    """The text of each object, if the text is exactly one JSON object or an array of them, of any size; else null."""
+
+    def split(source: Column) -> Column:
+        seal, is_array = F.xxhash64(source), source.rlike(r"\A\s*\[")
+        array = F.when(is_array, source).otherwise(F.concat(F.lit("["), source, F.lit("]")))
+        sealed = F.concat(F.lit("["), array, F.lit(',[{"seal":'), seal, F.lit("}]]"))
+
+        def is_sound(pair: Column) -> Column:
+            objects, last = F.get(pair, 0), F.get(F.get(pair, 1), 0)["seal"]
+            complete = F.forall(objects, lambda item: F.isnotnull(item)) & (is_array | (F.array_size(objects) == 1))
+            return complete & (last == seal.cast("string"))
+
+        sound = let(F.from_json(sealed, "array<array<struct<seal: string>>>", _STRICT_AND_UNLIMITED), is_sound)
+        return F.when(sound, F.from_json(array, "array<string>", _STRICT_AND_UNLIMITED))
+
+    return let(text, split)
+
+
 def parse_bytes(value: ColumnOrName) -> Column:
     """:func:`parse_strict` for a record value, which must also be valid UTF-8."""
     return parse_strict(utf8_text(value))
@@ -81,6 +106,12 @@ def is_integer(value: ColumnOrName, *path: str) -> Column:
     return F.equal_null(_stored_as(value, *path), F.lit("BIGINT"))
 
 
+def is_integral(value: ColumnOrName) -> Column:
+    """Whether the value is a number without a fraction, however it is written."""
+    whole_double = (_stored_as(value) == "DOUBLE") & (converted(value, "double") % 1 == 0)
+    return _stored_as(value).rlike(r"^(BIGINT|DECIMAL\(\d+,0\))$") | whole_double
+
+
 def is_number(value: ColumnOrName, *path: str) -> Column:
     return F.coalesce(F.rlike(_stored_as(value, *path), F.lit("^(BIGINT|DECIMAL|DOUBLE)")), F.lit(False))
 
@@ -153,6 +184,46 @@ def schema_violations(value: ColumnOrName, schema: T.StructType, prefix: Column
     return F.concat(*(_violations(member(value, field.name), field.dataType, path(field.name)) for field in schema))
 
 
+def json_schema_violations(value: ColumnOrName, schema: Mapping, path: Column, required: bool = True) -> Column:
+    """Where a value breaks a JSON Schema's ``type``, ``properties``, ``required`` and ``items``: ``(field, problem)``.
+
+    The problem is ``missing`` or ``wrong_type``. Nothing beneath a violating field is reported.
+    """
+    tests = {
+        "object": is_object,
+        "array": is_array,
+        "string": is_string,
+        "integer": is_integral,
+        "number": is_number,
+        "boolean": lambda part: _stored_as(part) == "BOOLEAN",
+        "null": F.is_variant_null,
+    }
+    types = schema.get("type", list(tests))
+    needed = schema.get("required", [])
+    none = F.array().cast("array<struct<field: string, problem: string>>")
+
+    def violation(problem: str) -> Column:
+        return F.array(F.struct(path.alias("field"), F.lit(problem).alias("problem")))
+
+    def check_item(item: Column, at: Column) -> Column:
+        return json_schema_violations(item, schema["items"], F.format_string("%s[%d]", path, at))
+
+    def check(part: Column) -> Column:
+        fits = reduce(or_, (tests[name](part) for name in ([types] if isinstance(types, str) else types)))
+        found = F.when(F.isnull(part), violation("missing") if required else none).when(~fits, violation("wrong_type"))
+        in_members = [
+            json_schema_violations(member(part, name), own, F.concat(path, F.lit(f".{name}")), name in needed)
+            for name, own in (dict.fromkeys(needed, {}) | schema.get("properties", {})).items()
+        ]
+        if in_members:
+            found = found.when(is_object(part), F.concat(*in_members))
+        if "items" in schema:
+            found = found.when(is_array(part), F.flatten(F.transform(items(part), check_item)))
+        return found.otherwise(none)
+
+    return let(value, check)
+
+
 def _violations(value: Column, data_type: T.DataType, path: Column) -> Column:
     def check(part: Column) -> Column:
         if isinstance(data_type, T.StructType):

@@ -19,6 +19,7 @@ PROCESSED_SUFFIX = "_processed"
 
 PUBLISHED = "published"
 INVALID = "invalid"
+TOO_LARGE = "too_large"
 
 PRODUCT_ID = ("file_path", "item_no")
 
@@ -26,17 +27,27 @@ PRODUCT_ID = ("file_path", "item_no")
 def audit(files: DataFrame, processed_suffix: str = PROCESSED_SUFFIX) -> DataFrame:
     """Add each file's ``status`` and, if it can be published, its product objects as ``items``.
 
-    A file is one JSON object or an array of them. One element of any other kind makes the whole file invalid.
+    A file is one JSON object or an array of them. One element of any other kind makes the whole file invalid. A file
+    beyond the size of one variant is parsed product by product, and is ``too_large`` only if a single product is.
     """
     name = F.col("file_name")
     skipped = F.when(name.contains("/") | ~name.endswith(EXTENSION), "ignored").when(
         name.contains(processed_suffix), "already_processed"
     )
     parsed = with_computed(files, "json", F.when(F.isnull(skipped), J.parse_strict("content")))
-    listed = with_computed(parsed, "items", F.when(J.is_object("json"), F.array("json")).otherwise(J.items("json")))
-    all_objects = F.forall("items", lambda item: J.is_object(item))
-    by_content = F.when(F.array_size("items") == 0, "empty").when(all_objects, PUBLISHED)
-    judged = with_computed(listed, "status", F.coalesce(skipped, by_content, F.lit(INVALID)))
+    one_by_one = F.transform(J.object_texts("content"), lambda text: F.try_parse_json(text))
+    items = (
+        F.when(J.is_object("json"), F.array("json"))
+        .when(F.isnotnull("json"), J.items("json"))
+        .when(F.isnull(skipped), one_by_one)
+    )
+    by_content = (
+        F.when(F.array_size("items") == 0, "empty")
+        .when(F.forall("items", lambda item: J.is_object(item)), PUBLISHED)
+        .when(F.isnull("json") & F.isnotnull("items"), TOO_LARGE)
+    )
+    status = F.coalesce(skipped, by_content, F.lit(INVALID))
+    judged = with_computed(with_computed(parsed, "items", items), "status", status)
     return judged.withColumn("items", F.when(F.col("status") == PUBLISHED, F.col("items"))).drop("json")
 
 

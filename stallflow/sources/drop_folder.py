@@ -1,31 +1,34 @@
 """Folders into which shops and other senders drop their files.
 
-As everywhere in Spark, files of zero bytes and files whose names start with a dot or an underscore are taken to be
-unfinished and are not read, and a name must not contain a colon.
+Spark's file sources pass over empty files and names that start with a dot or an underscore, and fail on a colon. Senders
+use all of these, so the folder is listed into a table, and executors open the files themselves.
 """
 
 import re
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, Row
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from stallflow.functions.columns import empty_frame
-from stallflow.functions.text import non_empty, utf8_text
+from stallflow.functions.text import utf8_text
+from stallflow.operators.sizing import task_count
 from stallflow.sources.folder import Folder
-from stallflow.sources.tables import file_stream_options
 
 MALFORMED = "_corrupt_record"
+LISTED_FILE = "file_name string, modified_ns bigint, size bigint"
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_NAMES_PER_BATCH = 10_000
+_BYTES_PER_BATCH = 16 << 20
 
-# A fixed line separator stops the parser from guessing one per file and from rewriting line breaks inside quotes.
-_CSV_OPTIONS = {"header": "true", "multiLine": "true", "escape": '"', "lineSep": "\n", "encoding": "UTF-8"}
+# Quotes count only at the start of a field, and a line break between them doesn't end the record.
+_CSV_FIELD = r'(?:"[^"]*+"?+)*+[^,\n]*+'
+_CSV_RECORD = f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+"
 
 
 @dataclass(frozen=True)
@@ -38,36 +41,61 @@ class DropFolder:
     def __post_init__(self) -> None:
         self.folder.require()
 
-    def read(self) -> DataFrame:
-        """One row per file: ``file_path``, ``file_name``, ``modified_at``, and its ``content`` if that is UTF-8."""
-        spark = self.folder.spark
-        holds_files = self.folder.holds(f"*{self.extension}")
-        return self._described(self._load(spark.read) if holds_files else empty_frame(spark, _BINARY_FILE))
+    def listing(self) -> DataFrame:
+        """One row of ``LISTED_FILE`` per file. The folder is listed anew for every action, so store the result."""
+        uri, extension = self._uri(), self.extension
 
-    def stream(self) -> DataFrame:
-        """The same rows as a stream, in which each file name appears in one batch only.
+        def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, root = FileSystem.from_uri(uri)
+            entries = file_system.get_file_info(FileSelector(root))
+            files = (entry for entry in entries if entry.is_file and entry.base_name.endswith(extension))
+            rows = ({"file_name": file.base_name, "modified_ns": file.mtime_ns, "size": file.size} for file in files)
+            return map(pa.RecordBatch.from_pylist, map(list, batched(rows, _NAMES_PER_BATCH)))
+
+        return self.folder.spark.range(1, numPartitions=1).mapInArrow(list_files, LISTED_FILE)
+
+    def read(self, listed: DataFrame) -> DataFrame:
+        """Add to rows of :meth:`listing` the ``file_path``, ``modified_at``, and the ``content`` if that is UTF-8.
 
-        Within that batch Spark repeats the files if any of their names holds a wildcard character.
+        A file that has changed or gone since it was listed is left out, so reading again never gives other contents.
         """
-        spark = self.folder.spark
-        return self._described(self._load(spark.readStream.options(**file_stream_options(spark))))
-
-    def read_csv(self, file_names: list[str], fields: list[str]) -> DataFrame:
-        """The records of some CSV files as text fields. ``MALFORMED`` holds a record that has too many or too few."""
-        schema = ", ".join(f"`{name}` string" for name in [*fields, MALFORMED])
-        reader = self.folder.spark.read.schema(schema).options(**_CSV_OPTIONS, columnNameOfCorruptRecord=MALFORMED)
-        records = reader.csv([(self.folder / re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", name)).path for name in file_names])
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        blank_line = F.isnotnull(MALFORMED) & F.equal_null(fields[0], F.lit("\r"))
-        last_field = non_empty(F.regexp_replace(fields[-1], r"\r\z", ""))
-        return records.select(self._file_path(name), "*").where(~blank_line).withColumn(fields[-1], last_field)
+        uri = self._uri()
+
+        def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            file_system, root = FileSystem.from_uri(uri)
+
+            def content(file: dict) -> bytes | None:
+                path = f"{root}/{file['file_name']}"
+                try:
+                    with file_system.open_input_stream(path, compression=None) as stream:
+                        data = stream.read()
+                except FileNotFoundError:
+                    return None
+                now = file_system.get_file_info(path)
+                return data if (now.mtime_ns, now.size) == (file["modified_ns"], file["size"]) else None
+
+            for batch in batches:
+                parts = batch["size"].to_numpy().cumsum() // _BYTES_PER_BATCH
+                for files in (batch.filter(parts == part) for part in sorted(set(parts))):
+                    contents = pa.array(map(content, files.to_pylist()), pa.binary())
+                    yield files.append_column("content", contents).filter(contents.is_valid())
+
+        dealt = listed.repartition(task_count(self.folder.spark), "file_name")
+        layout = listed.withColumn("content", F.lit(None).cast("binary")).schema
+        return dealt.mapInArrow(read_files, layout).withColumns(
+            {
+                "file_path": F.concat(F.lit(f"{PurePosixPath(unquote(uri)).name}/"), "file_name"),
+                "modified_at": F.expr("timestamp_micros(modified_ns DIV 1000)"),
+                "content": utf8_text("content"),
+            }
+        )
 
     def archive(self, moves: DataFrame) -> None:
         """Move files within the folder, on the executors. ``moves`` has the old and the new relative path.
 
         A move whose target exists has been done before and is skipped, so nothing is ever overwritten.
         """
-        uri = re.sub("^s3a:", "s3:", self.folder.uri())
+        uri = self._uri()
 
         def move_all(rows: Iterable[Row]) -> None:
             file_system, root = FileSystem.from_uri(uri)
@@ -79,19 +107,15 @@ class DropFolder:
 
         moves.foreachPartition(move_all)
 
-    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        """Read by pattern, because Spark would take a subfolder named like ``a=b`` for the folder's only content."""
-        return reader.format("binaryFile").schema(_BINARY_FILE).load((self.folder / f"*{self.extension}").path)
-
-    def _described(self, files: DataFrame) -> DataFrame:
-        name = F.substring_index("path", "/", -1)
-        lies_directly_here = F.substring_index("path", "/", -2) == self._file_path(name)
-        return files.where(lies_directly_here).select(
-            self._file_path(name),
-            name.alias("file_name"),
-            F.col("modificationTime").alias("modified_at"),
-            utf8_text("content").alias("content"),
-        )
+    def _uri(self) -> str:
+        return re.sub("^s3a:", "s3:", self.folder.uri())
+
 
-    def _file_path(self, name: Column) -> Column:
-        return F.concat(F.lit(f"{PurePosixPath(unquote(self.folder.uri())).name}/"), name).alias("file_path")
+def csv_records(files: DataFrame, fields: list[str]) -> DataFrame:
+    """The records after each file's header, as text fields. ``MALFORMED`` holds one that has too many or too few."""
+    lines = F.regexp_extract_all("content", F.lit(_CSV_RECORD), 0)
+    records = F.array_remove(F.transform(lines, lambda line: F.regexp_replace(line, r"\r\z", "")), "")
+    numbered = files.select("file_path", F.posexplode(records).alias("number", "record")).where("number > 0")
+    schema = ", ".join(f"`{name}` string" for name in [*fields, MALFORMED])
+    parsed = F.from_csv("record", schema, {"escape": '"', "columnNameOfCorruptRecord": MALFORMED})
+    return numbered.select("file_path", F.inline(F.array(parsed)))

@@ -29,10 +29,6 @@ class Folder:
         if not self.exists():
             raise FileNotFoundError(f"{self.path} does not exist")
 
-    def holds(self, pattern: str) -> bool:
-        """Whether anything in the folder matches a wildcard pattern."""
-        return bool(self._file_system.globStatus((self / pattern)._location))
-
     def create(self) -> "Folder":
         self._file_system.mkdirs(self._location)
         return self

@@ -1,5 +1,7 @@
 """Publishing dropped files to topics."""
 
+import math
+import time
 from datetime import datetime
 from typing import Self
 
@@ -11,10 +13,11 @@ from stallflow import topic_names
 from stallflow.functions.json_values import json_record, struct_type
 from stallflow.functions.times import time_or_now
 from stallflow.operators import shop_files
-from stallflow.sources.drop_folder import MALFORMED, DropFolder
+from stallflow.sources.drop_folder import LISTED_FILE, MALFORMED, DropFolder, csv_records
 from stallflow.sources.folder import Folder
-from stallflow.sources.stored import AppendTable, UpsertTable
-from stallflow.sources.tables import LiveTable
+from stallflow.sources.scratch import materialize, scratch_scope
+from stallflow.sources.stored import AppendTable
+from stallflow.sources.tables import BATCH_BYTES_PER_CORE, LiveTable
 from stallflow.sources.topics import outgoing
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.job import StreamJob, cached
@@ -24,18 +27,62 @@ from stallflow.streaming.stores import SearchIndex
 SCAN_SECONDS = 30
 ARCHIVE_FOLDER = "processed"
 
-_FILE = "file_name string, modified_at timestamp"
+# A file counts as at least this many bytes, which bounds the number of files in a batch as well.
+_LEAST_FILE_BYTES = 64 << 10
+
 _MANIFEST = """
     original_file string, archived_as string, records_published bigint, topic string, format string,
     processed_at timestamp"""
+_OUTCOME = "scan_no int, file_path string, file_name string, status string, records_published bigint"
+
+
+class DropFolderJob(StreamJob):
+    """A job over the stream of a drop folder's files.
+
+    Each scan stores the files that it found in lists of about ``batch_bytes``, and every list is one micro-batch. A job
+    that stops half way finishes exactly those lists before it scans again.
+    """
+
+    batch_bytes: int | None = None
 
+    def __init__(self, workspace: Workspace, name: str, folder: str, extension: str):
+        super().__init__(workspace, name)
+        self.drop = DropFolder(Folder(workspace.spark, folder), extension)
+        self.scans = AppendTable(self.tables / "scans", f"scan_no int, {LISTED_FILE}")
 
-class ShopPublisher(StreamJob):
+    def due(self, listed: DataFrame) -> DataFrame:
+        """The files that a scan takes up."""
+        return listed
+
+    def watch(self, every_seconds: int | None = SCAN_SECONDS, retries: int = 3) -> Self:
+        """Scan the folder and handle its files, again and again. With ``every_seconds`` None, stop after one scan."""
+        if self.scans.batches():
+            self._catch_up(retries)
+        while True:
+            self._scan()
+            self._catch_up(retries)
+            if every_seconds is None:
+                return self
+            time.sleep(every_seconds)
+
+    @scratch_scope()
+    def _scan(self) -> None:
+        files, scan_no = materialize(self.due(self.drop.listing())), len(self.scans.batches()) + 1
+        (weight,) = files.agg(F.sum(F.greatest("size", F.lit(_LEAST_FILE_BYTES)))).first()
+        limit = self.batch_bytes or BATCH_BYTES_PER_CORE * self.workspace.spark.sparkContext.defaultParallelism
+        lists = files.repartition(math.ceil((weight or 1) / limit), "file_name")
+        self.scans.append(lists.withColumn("scan_no", F.lit(scan_no)), scan_no)
+
+    def _catch_up(self, retries: int) -> None:
+        self.run(self.scans.stream(files_per_batch=1), retries=retries)
+
+
+class ShopPublisher(DropFolderJob):
     """Repairs and publishes the products in the shops' drop folder, one keyed JSON record each.
 
-    A file is entered in the ``manifest`` and moved to the archive only after its records are committed. Invalid files
-    are listed in ``invalid_files`` and left in place. A workspace serves :meth:`watch` or :meth:`publish_folder`,
-    never both.
+    A file is entered in the ``manifest`` and moved to the archive only after its records are committed. All other files
+    stay and are read anew by every scan, so one that was caught in mid-upload is published when it is complete.
+    ``outcomes`` tells what each scan made of each file.
     """
 
     def __init__(
@@ -46,43 +93,28 @@ class ShopPublisher(StreamJob):
         processed_suffix: str = shop_files.PROCESSED_SUFFIX,
         now: datetime | None = None,
     ):
-        super().__init__(workspace, "shop_publisher")
-        self.drop = DropFolder(Folder(workspace.spark, folder), shop_files.EXTENSION)
+        super().__init__(workspace, "shop_publisher", folder, shop_files.EXTENSION)
         self.topic = topic
         self.processed_suffix = processed_suffix
         self.now = now
         self.manifest = AppendTable(self.tables / "manifest", _MANIFEST)
-        self.invalid_files = UpsertTable(self.tables / "invalid_files", _FILE, ["file_name"])
-        self._claims = AppendTable(self.tables / "claims", _FILE)
-
-    def watch(self, every_seconds: int | None = SCAN_SECONDS, retries: int = 3) -> Self:
-        """Publish each new file name once. With ``every_seconds`` None, stop after the files that are there now."""
-        if self._claims.batches():
-            raise RuntimeError("this workspace has been used with publish_folder")
-        return self.run(self.drop.stream(), every_seconds, retries)
+        self.outcomes = AppendTable(self.tables / "outcomes", _OUTCOME)
 
     def publish_folder(self) -> Self:
-        """Publish whatever the folder holds now, including corrected files and names that were used before.
-
-        The run first stores the list of its files. If it stops half way, the next run finishes exactly that list.
-        """
-        if (self.workspace.checkpoints / self.name).exists():
-            raise RuntimeError("this workspace has been used with watch")
-        finished = self.manifest.batches()
-        if finished:
-            self._archive(finished[-1])
-        for batch_id in range(len(finished), len(self._claims.batches()) + 1):
-            files = self.drop.read()
-            claimed = self._claims.append(files.hint("rebalance"), batch_id)
-            self._publish_files(files.join(claimed, claimed.columns, "left_semi"), batch_id)
-        return self
+        """Publish whatever the folder holds now, including corrected files and names that were used before."""
+        return self.watch(every_seconds=None, retries=0)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._publish_files(batch.dropDuplicates(["file_name"]), batch_id)
+    def invalid_files(self) -> DataFrame:
+        """The files that the latest scan could not read, with the reason as ``status``."""
+        latest = self.outcomes.read().where(F.col("scan_no") == len(self.scans.batches()))
+        return latest.where(F.col("status").isin(shop_files.INVALID, shop_files.TOO_LARGE)).select("file_name", "status")
+
+    def due(self, listed: DataFrame) -> DataFrame:
+        return listed.where(~F.col("file_name").contains(self.processed_suffix))
 
-    def _publish_files(self, files: DataFrame, batch_id: int) -> None:
-        items = shop_files.with_products(shop_files.audit(files, self.processed_suffix)).select(
-            *("file_path", "file_name", "modified_at", "status", "item_no"),
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        items = shop_files.with_products(shop_files.audit(self.drop.read(batch), self.processed_suffix)).select(
+            *("scan_no", "file_path", "file_name", "modified_at", "status", "item_no"),
             shop_files.record_key().alias("key"),
             shop_files.repaired_json(self.now).alias("value"),
         )
@@ -90,13 +122,14 @@ class ShopPublisher(StreamJob):
             products, identity = items.where("item_no IS NOT NULL"), shop_files.PRODUCT_ID
             records = outgoing(products, self.topic, "key", "value", order=None, ts="modified_at", headers=identity)
             self.publish(records, batch_id)
-            self.invalid_files.upsert(items.where(F.col("status") == shop_files.INVALID).hint("rebalance"), batch_id)
-            self.manifest.append(self._manifest_entries(products, batch_id), batch_id)
-        self._archive(batch_id)
+            files = items.groupBy("scan_no", "file_path", "file_name", "status")
+            outcomes = self.outcomes.append(files.agg(F.count("item_no").alias("records_published")), batch_id)
+        entries = self.manifest.append(self._manifest_entries(outcomes, batch_id), batch_id)
+        self.drop.archive(entries.select("original_file", "archived_as"))
 
-    def _manifest_entries(self, products: DataFrame, batch_id: int) -> DataFrame:
+    def _manifest_entries(self, outcomes: DataFrame, batch_id: int) -> DataFrame:
         """A name that was archived before gets the batch number as well, so that both files are kept."""
-        counts = products.groupBy(F.col("file_name").alias("original_file")).count()
+        counts = outcomes.where("records_published > 0").withColumnRenamed("file_name", "original_file")
         earlier = self.manifest.read(through=batch_id - 1).select("original_file", F.lit(f"_{batch_id}").alias("again"))
         stem = F.left("original_file", F.length("original_file") - len(shop_files.EXTENSION))
         archived_as = F.concat_ws(
@@ -105,16 +138,12 @@ class ShopPublisher(StreamJob):
         return counts.join(earlier.distinct(), "original_file", "left").withColumns(
             {
                 "archived_as": archived_as,
-                "records_published": F.col("count"),
                 "topic": F.lit(self.topic),
                 "format": F.lit("JSON"),
                 "processed_at": time_or_now(self.now),
             }
         )
 
-    def _archive(self, batch_id: int) -> None:
-        self.drop.archive(self.manifest.read_batch(batch_id).select("original_file", "archived_as"))
-
 
 def index_shop_folder(
     workspace: Workspace, folder: str, word_updates: LiveTable, now: datetime | None = None
@@ -128,31 +157,31 @@ def index_shop_folder(
     return SearchIndex(workspace).run(workspace.topics.stream(topic_names.CLEAN_PRODUCTS))
 
 
-class CsvPublisher(StreamJob):
+class CsvPublisher(DropFolderJob):
     """Publishes each row of the CSV files in a folder as a JSON record, and each file once.
 
     Records with the wrong number of fields, a field of the wrong type or an empty ``NOT NULL`` field go to
-    ``quarantine``.
+    ``quarantine``, as does a file that is not UTF-8. A file of zero bytes is taken up once it has content.
     """
 
     def __init__(self, workspace: Workspace, folder: str, schema: str, topic: str):
-        super().__init__(workspace, f"csv_publisher_{topic}")
-        self.drop = DropFolder(Folder(workspace.spark, folder), ".csv")
+        super().__init__(workspace, f"csv_publisher_{topic}", folder, ".csv")
         self.schema = struct_type(schema)
         self.topic = topic
         self.quarantine = AppendTable(self.tables / "quarantine", "file_path string, record string, problem string")
+        self._published = AppendTable(self.tables / "published_files", "file_name string")
 
-    def watch(self, every_seconds: int | None = SCAN_SECONDS, retries: int = 3) -> Self:
-        """Publish each new file. With ``every_seconds`` None, stop after the files that are there now."""
-        return self.run(self.drop.stream().select("file_name"), every_seconds, retries)
+    def due(self, listed: DataFrame) -> DataFrame:
+        return listed.where("size > 0").join(self._published.read(), "file_name", "left_anti")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Only names are collected, and the file source already holds this same list.
-        file_names = [row.file_name for row in batch.distinct().collect()]
-        if file_names:
-            self._publish_rows(self.drop.read_csv(file_names, self.schema.names), batch_id)
+        with cached(self.drop.read(batch)) as files:
+            self._publish_rows(files, batch_id)
+            self._published.append(files, batch_id)
 
-    def _publish_rows(self, rows: DataFrame, batch_id: int) -> None:
+    def _publish_rows(self, files: DataFrame, batch_id: int) -> None:
+        rows = csv_records(files, self.schema.names)
+        unreadable = files.where("content IS NULL").selectExpr("file_path", "content AS record", "'encoding' AS problem")
         problem = F.coalesce(F.when(F.isnotnull(MALFORMED), "field_count"), *map(_field_problem, self.schema))
         value = json_record(*(_typed(field).alias(field.name) for field in self.schema))
         text = F.coalesce(MALFORMED, F.to_csv(F.struct(*self.schema.names)))
@@ -170,7 +199,7 @@ class CsvPublisher(StreamJob):
                 headers=["file_path"],
             )
             self.publish(records, batch_id)
-            self.quarantine.append(checked.where("problem IS NOT NULL").hint("rebalance"), batch_id)
+            self.quarantine.append(checked.where("problem IS NOT NULL").union(unreadable).hint("rebalance"), batch_id)
 
 
 def _typed(field: T.StructField) -> Column:

@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 
 from stallflow import Workspace
+from stallflow.operators.shop_files import audit
 from stallflow.sources.tables import live_table
 from stallflow.streaming.files import CsvPublisher, ShopPublisher, index_shop_folder
 from stallflow.streaming.moderation import ProductRecordGate
@@ -56,7 +57,7 @@ def test_only_published_files_are_archived_and_a_later_run_takes_only_what_is_ne
     (shop / "latin.json").write_bytes(b'{"name": "\xe9"}')
     publisher = ShopPublisher(workspace, str(shop), processed_suffix="_done").publish_folder()
     assert files_in(shop) == {"processed/a_done.json", "old_done.json", "note.txt", "cut.json", "latin.json"}
-    assert_same_rows(publisher.invalid_files.read().select("file_name"), [("cut.json",), ("latin.json",)])
+    assert_same_rows(publisher.invalid_files().select("file_name"), [("cut.json",), ("latin.json",)])
 
     drop(shop, "cut.json", "3")
     drop(shop, "a.json", "4")
@@ -96,18 +97,40 @@ def test_the_watcher_retries_a_failed_batch_and_takes_files_with_old_times(shop,
     manifest = ShopPublisher(workspace, str(shop)).watch(every_seconds=None).manifest.read()
     assert published_keys(workspace) == ["1", "2", "3"]
     assert_same_rows(manifest.select("original_file", "records_published"), [("a.json", 2), ("b.json", 1)])
-    with pytest.raises(RuntimeError, match="watch"):
-        ShopPublisher(workspace, str(shop)).publish_folder()
+
+
+def test_a_file_caught_in_mid_upload_is_published_once_it_is_whole(shop, workspace):
+    (shop / "slow.json").write_text('[{"product_id": "1"')
+    (shop / "zero.json").touch()
+    publisher = ShopPublisher(workspace, str(shop)).watch(every_seconds=None)
+    assert_same_rows(publisher.invalid_files(), [("slow.json", "invalid"), ("zero.json", "invalid")])
+    drop(shop, "slow.json", "1")
+    assert_same_rows(publisher.watch(every_seconds=None).invalid_files(), [("zero.json", "invalid")])
+    assert published_keys(workspace) == ["1"]
+
+
+def test_files_beyond_the_limits_of_a_variant_are_not_called_invalid(spark):
+    product = """concat('{"description":"', repeat('x', size), '"}')"""
+    files = spark.sql(f"""
+        SELECT file_name, concat('[', array_join(array_repeat({product}, copies), ','), ending) AS content
+        FROM range(0, 1, 1, 1) LATERAL VIEW inline(array(
+            ('many.json', 1000000, 140, ']'), ('long.json', 21000000, 1, ']'),
+            ('cut.json', 21000000, 1, ''), ('mixed.json', 21000000, 1, ',"{{}}"]'))) AS file_name, size, copies, ending""")
+    expected = [("published", 140), ("too_large", None), ("invalid", None), ("invalid", None)]
+    assert_same_rows(audit(files).selectExpr("status", "array_size(items)"), expected)
 
 
 def test_odd_names_and_subfolders_neither_double_nor_hide_files(shop, workspace):
     drop(shop, "plain.json", "1")
-    drop(shop, "copy [1].json", "2")
+    for number, name in enumerate(["copy [1].json", "_b.json", ".c.json", "export 12:30.json"], 2):
+        drop(shop, name, str(number))
     for subfolder in ("day=1", "folder.json"):
         (shop / subfolder).mkdir()
         drop(shop / subfolder, "inner.json", "9")
-    ShopPublisher(workspace, str(shop)).watch(every_seconds=None, retries=0)
-    assert published_keys(workspace) == ["1", "2"]
+    publisher = ShopPublisher(workspace, str(shop))
+    publisher.batch_bytes = 200_000
+    assert len(publisher.watch(every_seconds=None, retries=0).manifest.batches()) == 2
+    assert published_keys(workspace) == ["1", "2", "3", "4", "5"]
 
 
 def test_files_reach_the_index_once_although_the_run_stops_between_stages(spark, shop, inbox, workspace):
@@ -128,7 +151,7 @@ def test_files_reach_the_index_once_although_the_run_stops_between_stages(spark,
 
 def test_csv_rows_are_published_once_and_bad_ones_are_quarantined(shop, workspace):
     (shop / "a+b [1].csv").write_bytes('id,name\r\n 1 ,"Ёж, ""A""\r\nB"\r\n\r\n2,\n,nobody\n3\n4.5,x\n'.encode())
-    (shop / "plain.csv").write_text("id,name\n5,E\n5,E")
+    (shop / "_plain 1:2.csv").write_text("id,name\n5,E\n5,E")
     publisher = CsvPublisher(workspace, str(shop), "id bigint NOT NULL, name string", "people")
     publisher.watch(every_seconds=None).watch(every_seconds=None)
     values = [json.loads(row["record_value"]) for row in rows_of(workspace.topics.read("people"))]
