@@ -1,16 +1,17 @@
-"""Moderators' commands on the product word list. Statuses are HTTP codes, as the word-list service answers them."""
+"""Moderators' commands on the word lists. The product list's service answers them with HTTP codes."""
 
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallflow.functions.columns import stable_id, translated
-from stallflow.functions.text import non_blank_items, non_empty, stripped
+from stallflow.functions.text import non_blank_items, non_empty, normalized, stripped
 from stallflow.operators.ordered import previous, running, total
 from stallflow.operators.sizing import reusable
 from stallflow.operators.skew import lookup
-from stallflow.operators.word_lists import ADD_ACTIONS, REMOVE_ACTIONS, SHOP, current_words
+from stallflow.operators.word_lists import ADD_ACTIONS, CHAT, REMOVE_ACTIONS, SHOP, current_words
 from stallflow.schemas import EVENT_ORDER
 from stallflow.settings import INLINE_ENTRIES
 from stallflow.sources.scratch import materialize
@@ -71,7 +72,7 @@ def clearing_updates(updates: DataFrame, *, confirm: bool) -> DataFrame:
 
 @dataclass(frozen=True)
 class Replay:
-    """The answer to each command, the updates that they caused in order, and the words banned at the end."""
+    """The answer to each command, the updates that they caused, and the words banned at the end."""
 
     answers: DataFrame
     updates: DataFrame
@@ -89,13 +90,13 @@ def replay(commands: DataFrame, initial_words: DataFrame) -> Replay:
     clears = calls.where("clears").select("seq", "ts", "command", "request_id", (F.col("era") - 1).alias("era"))
     changes = steps.where("bans != was_banned")
     last_change = F.max_by(F.struct("bans", "seq"), F.struct(*_STEP_ORDER))
-    left_banned = changes.groupBy("era", "word").agg(last_change.alias("last")).where("last.bans")
+    left_banned = reusable(changes.groupBy("era", "word").agg(last_change.alias("last")).where("last.bans"))
     lifted = lookup(left_banned.select("era", "word"), clears, ["era"], ["word"], "inner")
     updates = changes.where(F.isnotnull("seq")).unionByName(lifted, allowMissingColumns=True)
     return Replay(
         answers=_answers(calls, steps),
-        updates=updates.orderBy(*_STEP_ORDER, "word").select(
-            "ts",
+        updates=updates.select(
+            *EVENT_ORDER,
             F.when(F.col("bans"), ADD_ACTIONS[SHOP]).otherwise(REMOVE_ACTIONS[SHOP]).alias("action"),
             "word",
             translated("command", UPDATE_SOURCES).alias("source"),
@@ -107,6 +108,42 @@ def replay(commands: DataFrame, initial_words: DataFrame) -> Replay:
     )
 
 
+def chat_calls(commands: DataFrame) -> DataFrame:
+    """Each call to the chat word service with its ``status``, and the ``action`` and ``word`` that it publishes, if any.
+
+    An addition strips its word and a removal doesn't. Both publish whether or not the word is listed.
+    """
+    command = F.col("command")
+    word = non_empty(F.when(command == "add", stripped("word")).when(command == "remove", F.col("word")))
+    return commands.select(
+        *EVENT_ORDER,
+        F.when(F.isnotnull(word) | (command == "check"), "success").otherwise("error").alias("status"),
+        F.when(F.isnotnull(word), command).alias("action"),
+        word.alias("word"),
+        translated(command, UPDATE_SOURCES).alias("source"),
+        "request_id",
+    )
+
+
+def with_chat_effects(calls: DataFrame, initial_words: DataFrame) -> DataFrame:
+    """Add to :func:`chat_calls` whether each ``changed`` the list, and the ``list_size`` after it."""
+    adds = F.col("action") == ADD_ACTIONS[CHAT]
+    named = calls.withColumn("entry", non_empty(normalized("word")))
+    steps = named.withColumn("bans", F.when(F.isnotnull("entry"), adds)).unionByName(
+        initial_words.select(F.col("word").alias("entry"), F.lit(True).alias("bans")), allowMissingColumns=True
+    )
+    compared = running(steps, ["entry"], EVENT_ORDER, was_banned=previous("bans"))
+    growth = F.zeroifnull(F.col("bans").cast("int") - F.zeroifnull(F.col("was_banned").cast("int")))
+    sized = running(reusable(compared), [], EVENT_ORDER, list_size=total(growth)).where(F.isnotnull("seq"))
+    return sized.select(*calls.columns, (growth != 0).alias("changed"), "list_size")
+
+
+def as_additions(words: DataFrame, word_list: str, time: datetime) -> DataFrame:
+    """The updates that would build a list of ``current_words`` at ``time``, in its order."""
+    fields = {"seq": F.col("position").cast("bigint"), "ts": F.lit(time), "action": F.lit(ADD_ACTIONS[word_list])}
+    return words.withColumns(fields).select(*fields, "word", "source", "request_id")
+
+
 def _calls(commands: DataFrame) -> DataFrame:
     """Each command with the words it names, whether it is well formed (null if unknown), and the era it leaves."""
     command = F.col("command")
@@ -178,6 +215,7 @@ def _answers(calls: DataFrame, steps: DataFrame) -> DataFrame:
     )
     return lookup(sized.where(F.isnotnull("command")), cleared, ["era"], ["seq"]).select(
         "seq",
+        "ts",
         "command",
         status.alias("status"),
         "added",

@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stallflow import topic_names
-from stallflow.functions.json_values import json_record
-from stallflow.functions.times import utc_text
 from stallflow.operators import word_commands, word_lists
-from stallflow.sources.tables import input_version, read_table
-from stallflow.sources.topics import outgoing
+from stallflow.sources.tables import input_version, read_table, stream_table
 from stallflow.sources.workspace import Workspace
+from stallflow.streaming.word_lists import CommandedGate, WordListService, WordTopic
 
 __all__ = [
     "banned_word_periods",
     "banned_words_current",
+    "chat_word_commands",
     "chat_word_list",
     "word_bulk_add",
     "word_command_replay",
+    "word_commands_to_gate",
     "word_list_clear",
     "word_lookup",
 ]
@@ -54,24 +54,49 @@ def word_list_clear(
 ) -> DataFrame:
     """Write a copy of the update log in which every product word is removed, and return the removals.
 
-    Without a workspace this is a rehearsal in a scratch folder. Anywhere else it has to be confirmed.
+    This refuses to run unless it is confirmed.
     """
     updates = read_table(spark, data_dir, "word_updates")
-    removals = word_commands.clearing_updates(updates, confirm=confirm or workspace is None)
+    removals = word_commands.clearing_updates(updates, confirm=confirm)
     workspace = workspace or Workspace.scratch(spark)
     workspace.save("word_updates", updates.unionByName(removals.drop("removed_count")))
     return removals
 
 
+def rehearse_word_list_clear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A confirmed :func:`word_list_clear` in a scratch folder, which shows the removals and affects no job."""
+    return word_list_clear(spark, data_dir, Workspace.scratch(spark), confirm=True)
+
+
 def word_command_replay(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, topic: str = topic_names.WORD_UPDATES
 ) -> DataFrame:
-    """Apply the moderators' commands in order, publish the updates they cause, and return the answer to each."""
+    """Apply the moderators' commands in order, publish the updates that are new, and return the answer to each."""
     workspace = workspace or Workspace.scratch(spark)
     commands = read_table(spark, data_dir, "word_commands")
-    replay = word_commands.replay(commands, banned_words_current(spark, data_dir))
-    value = json_record("action", "word", utc_text("ts").alias("timestamp"), "source", "request_id")
-    records = outgoing(replay.updates, topic, "word", value, order=None)
-    workspace.topics.publish(records, f"word_command_replay-{input_version(commands)}")
+    words = WordTopic(workspace.topics, topic, word_lists.SHOP, banned_words_current(spark, data_dir))
+    replay = word_commands.replay(commands, words.initial_words)
+    words.publish_new(replay.updates, f"word_command_replay-{input_version(commands)}")
     workspace.save("banned_words", replay.words)
-    return replay.answers
+    return replay.answers.drop("ts")
+
+
+def word_commands_to_gate(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
+    """Carry the moderators' commands through the update topic into the product gate, and return every verdict."""
+    workspace = workspace or Workspace.scratch(spark)
+    service = WordListService(workspace, banned_words_current(spark, data_dir))
+    service.run(stream_table(spark, data_dir, "word_commands"))
+    return CommandedGate(workspace, service).run(stream_table(spark, data_dir, "product_events")).verdicts.read()
+
+
+def chat_word_commands(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, topic: str = topic_names.CHAT_WORD_UPDATES
+) -> DataFrame:
+    """Publish the new calls on the chat word list, store the list that the topic gives, and return each call's effect."""
+    workspace = workspace or Workspace.scratch(spark)
+    calls = word_commands.chat_calls(read_table(spark, data_dir, "word_commands"))
+    initial = word_lists.current_words(read_table(spark, data_dir, "word_updates"), word_lists.CHAT)
+    words = WordTopic(workspace.topics, topic, word_lists.CHAT, initial)
+    words.publish_new(calls.where("action IS NOT NULL"), f"chat_word_commands-{input_version(calls)}")
+    workspace.save("chat_words", word_lists.current_words(words.word_updates(), word_lists.CHAT))
+    return word_commands.with_chat_effects(calls, initial).drop("ts", "source", "request_id")

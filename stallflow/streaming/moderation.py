@@ -36,7 +36,10 @@ class ProductGate(StreamJob):
             clean = moderation.as_clean_products(moderation.passed(judged)).withColumnRenamed("index_name", "index")
             value = J.json_record(*clean.drop(*EVENT_ORDER).columns)
             self.publish(outgoing(clean, self.topic, "product_id", value, headers=["seq"]), batch_id)
-            self.rejected.append(moderation.rejected(judged, "seq"), batch_id)
+            self.report(judged, batch_id)
+
+    def report(self, judged: DataFrame, batch_id: int) -> None:
+        self.rejected.append(moderation.rejected(judged, "seq"), batch_id)
 
 
 class ProductRecordGate(StreamJob):

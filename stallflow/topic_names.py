@@ -3,6 +3,7 @@
 RAW_PRODUCTS = "shop-raw"
 CLEAN_PRODUCTS = "shop-clear"
 WORD_UPDATES = "ban-words"
+CHAT_WORD_UPDATES = "ban-word-updates"
 SEARCHES = "client-searches"
 RECOMMENDATIONS = "client-recommendations"
 MODERATED_CHAT = "filtered-messages"

@@ -157,9 +157,10 @@ def chat_moderation_stream(tables: Tables) -> Iterator[tuple]:
         yield *unchanged, text, blocked, filtered, row["sent_at"]
 
 
-def replayed(tables: Tables) -> tuple[list[tuple], list[tuple], set[str]]:
-    """The answers to the commands, the updates as (action, word, source), and the final list."""
+def replayed(tables: Tables) -> tuple[list[tuple], list[tuple], list[set[str]]]:
+    """The answers to the commands, the updates as (action, word, source), and the list at the start and after each."""
     banned, answers, updates = set(WordList(tables, "shop").now), [], []
+    lists = [set(banned)]
     for row in in_order(tables.rows("word_commands")):
         command, word, before = row["command"], strip(row["word"]).lower(), set(banned)
         status, skipped, is_banned = 200, 0, None
@@ -186,13 +187,41 @@ def replayed(tables: Tables) -> tuple[list[tuple], list[tuple], set[str]]:
         source = {"bulk-add": "api-bulk", "clear": "api-clear"}.get(command, "api")
         updates += [("ADD", item, source) for item in added] + [("REMOVE", item, source) for item in removed]
         answers.append((row["seq"], command, status, len(added), len(removed), skipped, is_banned, len(banned)))
-    return answers, updates, banned
+        lists.append(set(banned))
+    return answers, updates, lists
 
 
 def word_command_replay(tables: Tables) -> list[tuple]:
     return replayed(tables)[0]
 
 
+def word_commands_to_gate(tables: Tables) -> Iterator[tuple]:
+    commands, lists = in_order(tables.rows("word_commands")), replayed(tables)[2]
+    for row in tables.rows("product_events"):
+        applied = bisect_right(commands, row["ts"], key=lambda command: command["ts"])
+        words = list(lists[applied])
+        hits = sorted({*text_hits(row["description"], words), *tag_hits(row["tags"], words)})
+        verdict = ("error", []) if row["description"] is None else ("filtered" if hits else "clean", hits)
+        yield row["seq"], row["product_id"], *verdict, len(words), commands[applied - 1]["seq"] if applied else None
+
+
+def chat_replayed(tables: Tables) -> tuple[list[tuple], set[str]]:
+    """The answers to the calls on the chat list, and the final list."""
+    listed, answers = set(WordList(tables, "chat").now), []
+    for row in in_order(tables.rows("word_commands")):
+        command, before = row["command"], len(listed)
+        word = {"add": strip(row["word"]), "remove": row["word"]}.get(command) or None
+        entry = {strip(word).lower()} - {""}
+        listed = listed | entry if command == "add" else listed - entry
+        status = "success" if word or command == "check" else "error"
+        answers.append((row["seq"], status, word and command, word, len(listed) != before, len(listed)))
+    return answers, listed
+
+
+def chat_word_commands(tables: Tables) -> list[tuple]:
+    return chat_replayed(tables)[0]
+
+
 def word_list_clear(tables: Tables) -> Iterator[tuple]:
     words = WordList(tables, "shop").now
     return ((word, "shop", "REMOVE", "api-clear", len(words)) for word in words)

@@ -6,10 +6,11 @@ from importlib.util import find_spec
 from pyspark.sql import DataFrame
 
 from stallflow.cli import available_jobs
+from stallflow.plans.word_lists import rehearse_word_list_clear
 from tests.brute_force import cdc, clients, moderation, monitoring, shop_files, topics
 from tests.support import Tables, assert_same_rows, rows_of
 
-JOBS = available_jobs()
+JOBS = available_jobs() | {"word_list_clear": rehearse_word_list_clear}
 
 # Columns whose values a job is free to choose. Their properties are tested one by one.
 OPEN_COLUMNS = {

@@ -130,7 +130,7 @@ def test_remoderation_leaves_the_table_that_todays_gate_would_write(spark, table
 
 def test_a_replay_writes_one_update_per_changed_word_and_the_final_list(spark, tables, workspace):
     word_list_jobs.word_command_replay(spark, tables.path, workspace)
-    _, updates, banned = model.replayed(tables)
+    _, updates, (*_, banned) = model.replayed(tables)
     published = json_fields(
         workspace.topics.read("ban-words"), "action string, word string, source string, request_id string"
     )
@@ -141,8 +141,9 @@ def test_a_replay_writes_one_update_per_changed_word_and_the_final_list(spark, t
 
 
 def test_clearing_needs_confirmation_and_leaves_the_chat_list_alone(spark, tables, workspace):
-    with pytest.raises(ValueError, match="confirmed"):
-        word_list_jobs.word_list_clear(spark, tables.path, workspace)
+    for target in (workspace, None):
+        with pytest.raises(ValueError, match="confirmed"):
+            word_list_jobs.word_list_clear(spark, tables.path, target)
     removals = rows_of(word_list_jobs.word_list_clear(spark, tables.path, workspace, confirm=True))
     before, after = read_table(spark, tables.path, "word_updates"), workspace.load("word_updates")
     assert len({row["request_id"] for row in removals} - {None}) == 1

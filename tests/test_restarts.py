@@ -27,6 +27,7 @@ STREAMED_TABLES = {
     "topic_mirror": "topic_records",
     "topic_rekey": "topic_records",
     "topic_traffic_stream": "topic_records",
+    "word_commands_to_gate": "product_events",
 }
 
 
