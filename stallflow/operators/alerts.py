@@ -1,7 +1,8 @@
 """Alerts over metric series: when they are pending or firing, and whom to tell when."""
 
 import math
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +21,8 @@ NOTIFICATION = """
 class AlertRule:
     """Fires when a metric's sum in a cluster has stayed above the threshold for ``hold_seconds``.
 
-    The first notification follows ``wait_seconds`` later, and is repeated every ``repeat_seconds``.
+    The first notification follows ``wait_seconds`` later, and is repeated every ``repeat_seconds``. ``annotations`` are
+    templates that may name any label, ``{cluster_name}`` and ``{value}``; ``{value:d}`` is the value's whole part.
     """
 
     name: str
@@ -31,13 +33,27 @@ class AlertRule:
     hold_seconds: int = 60
     wait_seconds: int = 10
     repeat_seconds: int = 3600
+    labels: Mapping[str, str] = field(default_factory=dict)
+    annotations: Mapping[str, str] = field(default_factory=dict)
+
+    def all_labels(self) -> dict[str, str]:
+        return {"alertname": self.name, "severity": self.severity, **self.labels}
+
+    @property
+    def seconds_to_fire(self) -> int:
+        return math.ceil(self.hold_seconds / self.step_seconds) * self.step_seconds
 
     @property
     def seconds_to_first_notification(self) -> int:
-        return math.ceil(self.hold_seconds / self.step_seconds) * self.step_seconds + self.wait_seconds
+        return self.seconds_to_fire + self.wait_seconds
 
 
-UNDER_REPLICATION = AlertRule("UnderReplicatedPartitions", "broker_server_replicamanager_underreplicatedpartitions")
+UNDER_REPLICATION = AlertRule(
+    "UnderReplicatedPartitions",
+    "broker_server_replicamanager_underreplicatedpartitions",
+    labels={"component": "broker", "source": "vmalert"},
+    annotations={"description": "Found {value:d} under-replicated partitions."},
+)
 UNDER_REPLICATION_BEAN = "broker.server<type=ReplicaManager, name=UnderReplicatedPartitions><>Value"
 
 
@@ -46,11 +62,12 @@ def cluster_values(readings: DataFrame) -> DataFrame:
     return readings.groupBy("cluster_name", "step_start").agg(F.sum("value").alias("value"))
 
 
-def evaluate(values: DataFrame, rule: AlertRule) -> DataFrame:
+def evaluate(values: DataFrame, rule: AlertRule, silence_ends_runs: bool = False) -> DataFrame:
     """The alert's ``state`` at every step of :func:`cluster_values`: inactive, pending or firing.
 
     A run is consecutive steps above the threshold, from ``active_since``; a step without samples ends it too.
-    ``ends_run`` marks its last step, once a later step shows that the run is over.
+    ``ends_run`` marks its last step, once a later step of its cluster shows that the run is over; with
+    ``silence_ends_runs`` also if there is none.
     """
     cluster, order = ["cluster_name"], ["step_start"]
     step = F.struct("step_start", "value")
@@ -68,7 +85,7 @@ def evaluate(values: DataFrame, rule: AlertRule) -> DataFrame:
         F.when(breached, F.col("run_start")).alias("active_since"),
         F.when(~breached, "inactive").when(held, "firing").otherwise("pending").alias("state"),
         F.lit(rule.severity).alias("severity"),
-        (breached & F.isnotnull("after") & ~continues("after", 1)).alias("ends_run"),
+        (breached & (F.isnotnull("after") | silence_ends_runs) & ~continues("after", 1)).alias("ends_run"),
     )
 
 

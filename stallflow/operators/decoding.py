@@ -13,7 +13,7 @@ from stallflow.functions.times import parse_iso
 from stallflow.operators.ordered import row_count, running
 from stallflow.operators.sizing import reusable, spread
 from stallflow.operators.skew import lookup
-from stallflow.operators.topic_logs import PARTITION, offset_ranges, value_size
+from stallflow.operators.topic_logs import PARTITION, of_topics, offset_ranges, value_size
 from stallflow.schemas import CLEAN_PRODUCT, POSITION
 
 PROCESSED = "processed"
@@ -133,20 +133,25 @@ def id_and_name_violations(log: DataFrame) -> DataFrame:
     As JSON Schema has it, 7.0 is an integer, and values that are not objects pass. Null values are deletions.
     """
     identifier, name = J.member("json", "id"), J.member("json", "name")
-    stored_as = F.schema_of_variant(identifier)
-    integral = stored_as.rlike(r"^(BIGINT|DECIMAL\(\d+,0\))$") | (
-        (stored_as == "DOUBLE") & (J.converted(identifier, "double") % 1 == 0)
-    )
     problems = F.array(
         F.when(F.isnull("json"), "not_json"),
         F.when(J.is_object("json") & F.isnull(identifier), "id_missing"),
-        F.when(~integral, "id_type"),
+        F.when(~J.is_integral(identifier), "id_type"),
         F.when(F.isnotnull(name) & ~J.is_string(name), "name_type"),
     )
     checked = with_computed(with_json(log.where("record_value IS NOT NULL")), "problems", F.array_compact(problems))
     return checked.where("size(problems) > 0").select(*POSITION, "problems")
 
 
+def schema_audit(log: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
+    """One row per ``field`` in which a record breaks its topic's JSON Schema. Deletions and other topics pass."""
+    found = F.when(F.isnull("json"), F.array(F.struct(F.lit("$").alias("field"), F.lit("not_json").alias("problem"))))
+    for topic, schema in schemas.items():
+        found = found.when(F.col("topic") == topic, J.json_schema_violations("json", schema, F.lit("$")))
+    values = spread(of_topics(log, *schemas).where("record_value IS NOT NULL"))
+    return with_json(values).select(*POSITION, F.inline(found)).distinct()
+
+
 def mentions_error() -> Column:
     """The default test of whether handling a request fails."""
     return F.contains(F.lower("content"), F.lit("error"))

@@ -5,14 +5,16 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallflow.operators import alerts, metrics
-from stallflow.operators.alerts import UNDER_REPLICATION
+from stallflow.operators import alert_groups, alerts, metrics
+from stallflow.operators.alerts import UNDER_REPLICATION, AlertRule
+from stallflow.sources.scratch import materialize, scratch_scope
 from stallflow.sources.stored import AppendTable
 from stallflow.sources.tables import read_table, stream_table
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.alerts import AlertTracker
 
 __all__ = [
+    "alert_group_messages",
     "alert_hold_stream",
     "broker_down_alerts",
     "connector_status_periods",
@@ -55,6 +57,7 @@ def alert_hold_stream(spark: SparkSession, data_dir: str, workspace: Workspace |
     return job.run(stream_table(spark, data_dir, "bean_samples")).states()
 
 
+@scratch_scope()
 def replication_alerting(
     spark: SparkSession,
     data_dir: str,
@@ -76,8 +79,7 @@ def replication_alerting(
         repeat_seconds=repeat_seconds,
     )
     series = workspace.save("alert_series", _metrics(spark, data_dir).where(F.col("metric_name") == rule.metric))
-    readings = metrics.last_per_step(series, ["cluster_name", *metrics.SERIES], rule.step_seconds)
-    states = workspace.save("alert_states", alerts.active(alerts.evaluate(alerts.cluster_values(readings), rule)))
+    states = workspace.save("alert_states", alerts.active(alerts.evaluate(_cluster_values(series, rule), rule)))
 
     sent = AppendTable(workspace.tables / "alert_notifications", alerts.NOTIFICATION)
     identity = ["cluster_name", "active_since", "notified_at"]
@@ -85,6 +87,32 @@ def replication_alerting(
     return sent.read()
 
 
+@scratch_scope()
+def alert_group_messages(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    rule: AlertRule = UNDER_REPLICATION,
+    grouping: alert_groups.Grouping = alert_groups.Grouping(),
+) -> DataFrame:
+    """Bundle all clusters' alerts into shared messages, store those not sent before, and list each message's alerts."""
+    workspace = workspace or Workspace.scratch(spark)
+    values = _cluster_values(_metrics(spark, data_dir).where(F.col("metric_name") == rule.metric), rule)
+    states = materialize(alerts.evaluate(values, rule, silence_ends_runs=True))
+    sent = AppendTable(workspace.tables / "alert_messages" / rule.name, alert_groups.MESSAGE)
+    due = alert_groups.messages(states, rule, grouping)
+    sent.append(due.join(sent.read(), ["group_key", "sent_at"], "left_anti"), sent.next_batch())
+    labels = F.expr("transform(map_entries(labels), label -> concat(label.key, '=', label.value))")
+    description = F.try_element_at("annotations", F.lit("description"))
+    listed = sent.read().select("sent_at", F.inline("alerts"))
+    return listed.withColumns({"labels": labels, "description": description}).drop("annotations")
+
+
+def _cluster_values(series: DataFrame, rule: AlertRule) -> DataFrame:
+    readings = metrics.last_per_step(series, ["cluster_name", *metrics.SERIES], rule.step_seconds)
+    return alerts.cluster_values(readings)
+
+
 def _metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relabelled samples with their copies, which saves a shuffle where the next step collapses them anyway."""
     return metrics.relabel(read_table(spark, data_dir, "bean_samples"), read_table(spark, data_dir, "exporter_rules"))

@@ -1,6 +1,6 @@
 """Jobs on captured topic logs."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 from functools import reduce
 
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stallflow import topic_names
 from stallflow.operators import decoding, topic_logs
 from stallflow.operators.topic_logs import distinct_records, of_topics
-from stallflow.schemas import POSITION
+from stallflow.schemas import POSITION, TOPIC_SCHEMAS
 from stallflow.sources.kafka import Connection, StartPosition
 from stallflow.sources.lake import DAY_COLUMNS
 from stallflow.sources.tables import read_table, stream_table
@@ -35,6 +35,7 @@ __all__ = [
     "topic_mirror",
     "topic_offsets",
     "topic_rekey",
+    "topic_schema_audit",
     "topic_traffic_stream",
 ]
 
@@ -60,6 +61,11 @@ def json_schema_violations(spark: SparkSession, data_dir: str, topic: str = "tes
     return decoding.id_and_name_violations(of_topics(_log(spark, data_dir), topic)).drop("topic").distinct()
 
 
+def topic_schema_audit(spark: SparkSession, data_dir: str, schemas: Mapping[str, Mapping] = TOPIC_SCHEMAS) -> DataFrame:
+    """Every field in which a record breaks the JSON Schema of its topic."""
+    return decoding.schema_audit(_log(spark, data_dir), schemas)
+
+
 def record_inspect(spark: SparkSession, data_dir: str, width: int = 500) -> DataFrame:
     """A readable view of every record: position, key, time, size and the start of its value."""
     return topic_logs.inspect(_log(spark, data_dir), width)

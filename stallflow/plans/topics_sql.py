@@ -25,12 +25,12 @@ FROM {utc("chat_messages")}"""
 
 CONSUMER_GROUPS_STREAM = f"""
 WITH placed AS (
-    SELECT *, max(record_offset) FILTER (ts < TIMESTAMP '2025-01-01') OVER (PARTITION BY topic, partition_id) AS border
+    SELECT *, min(record_offset) FILTER (ts >= TIMESTAMP '2025-01-01') OVER (PARTITION BY topic, partition_id) AS start
     FROM {RECORDS} WHERE NOT starts_with(topic, '__')),
 consumed AS (
     SELECT 'earliest' AS group_id, * FROM placed
     UNION ALL
-    SELECT 'latest', * FROM placed WHERE border IS NULL OR record_offset > border)
+    SELECT 'latest', * FROM placed WHERE record_offset >= start)
 SELECT group_id, topic, partition_id, count(*) AS records, sum(size)::BIGINT AS value_bytes,
        min(record_offset) AS first_offset, max(record_offset) + 1 AS committed_offset
 FROM consumed GROUP BY group_id, topic, partition_id"""

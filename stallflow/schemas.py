@@ -58,3 +58,27 @@ CLEAN_PRODUCT = f"""
 # Rows of the captured database tables. Their times travel as epoch microseconds.
 USER_ROW = "id bigint, name string, email string, created_at timestamp"
 ORDER_ROW = "id bigint, user_id bigint, product_name string, quantity int, order_date timestamp"
+
+
+def _all_required(**properties: dict) -> dict:
+    return {"type": "object", "properties": properties, "required": list(properties)}
+
+
+_STRING, _INTEGER = {"type": "string"}, {"type": "integer"}
+_STRINGS = {"type": "array", "items": _STRING}
+
+# The JSON Schema that is registered for each topic.
+TOPIC_SCHEMAS = {
+    "test-topic": {"properties": {"id": _INTEGER, "name": _STRING}, "required": ["id"]},
+    "requests": _all_required(id=_INTEGER, content=_STRING, timestamp=_STRING),
+    "client-recommendations": _all_required(
+        client_id=_STRING, product_name=_STRING, match_count=_INTEGER, matched_words=_STRINGS
+    ),
+    "shop-clear": _all_required(
+        product_id=_STRING,
+        name=_STRING,
+        category=_STRING,
+        tags=_STRINGS,
+        price=_all_required(amount={"type": "number"}, currency=_STRING),
+    ),
+}

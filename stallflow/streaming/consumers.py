@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallflow import topic_names
+from stallflow.functions.columns import single_row
 from stallflow.functions.times import step_start
 from stallflow.operators import decoding
 from stallflow.operators.topic_logs import PARTITION, of_topics, topic_matches, value_size
@@ -57,7 +58,8 @@ class ConsumerGroup(LogConsumer):
         self.group = group
         self.topics = topics
         self.start_position = start
-        self._skipped = AppendTable(self.tables / "skipped", "topic string, partition_id int, last_skipped bigint")
+        self._joined_at: datetime | None = None
+        self._starts = AppendTable(self.tables / "starts", "topic string, partition_id int, start bigint")
         self.progress = MergeTable(
             self.tables / "progress",
             """topic string, partition_id int, records bigint, value_bytes bigint, first_offset bigint,
@@ -71,15 +73,34 @@ class ConsumerGroup(LogConsumer):
         return cluster.stream_matching("|".join(self.topics))
 
     def join_log(self, log: DataFrame, joined_at: datetime | None = None) -> None:
-        """Fix the start position in a stored log. ``latest`` skips what the log held before ``joined_at``, or now."""
+        """Fix where ``latest`` starts in a stored log: after what it holds now, or at the time ``joined_at``.
+
+        A partition starts at its least offset of that time or later, and is not read until it has one. Neither the time
+        nor a start moves once it is fixed.
+        """
         if self.start_position == "latest":
-            held = log if joined_at is None else log.where(F.col("ts") < F.lit(joined_at))
-            self._skipped.append(held.groupBy(*PARTITION).agg(F.max("record_offset").alias("last_skipped")), 0)
+            moment = log.sparkSession.range(1, numPartitions=1).select(F.lit(joined_at).alias("joined_at"))
+            (self._joined_at,) = single_row(AppendTable(self.tables / "joined", "joined_at timestamp").append(moment, 0))
+            if self._joined_at:
+                self._fix_starts(log)
+            else:
+                self._starts.append(log.groupBy(*PARTITION).agg((F.max("record_offset") + 1).alias("start")), 0)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        sizes = stream.where(topic_matches(self.topics)).select(*POSITION, value_size().alias("value_bytes"))
-        placed = sizes.join(self._skipped.read(), list(PARTITION), "left")
-        return placed.where("last_skipped IS NULL OR record_offset > last_skipped").drop("last_skipped")
+        return stream.where(topic_matches(self.topics)).select(*POSITION, "ts", value_size().alias("value_bytes"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self._joined_at:
+            self._fix_starts(batch)
+        is_due = F.coalesce(F.col("record_offset") >= F.col("start"), F.lit(self._joined_at is None))
+        super().process(batch.join(self._starts.read(), list(PARTITION), "left").where(is_due).drop("start"), batch_id)
+
+    def _fix_starts(self, log: DataFrame) -> None:
+        since = log.where(F.col("ts") >= F.lit(self._joined_at))
+        starts = since.groupBy(*PARTITION).agg(F.min("record_offset").alias("start"))
+        new = starts.join(self._starts.read(), list(PARTITION), "left_anti")
+        if not new.isEmpty():
+            self._starts.append(new, self._starts.next_batch())
 
     def consume(self, records: DataFrame, batch_id: int) -> None:
         single = records.selectExpr(

@@ -102,3 +102,27 @@ def replication_alerting(tables: Tables) -> Iterator[tuple]:
             yield cluster, since, time, "repeat" if number else "firing", sums[cluster, floor_time(time, STEP)], *labels
         if any(other == cluster and step >= end for other, step in sums):
             yield cluster, since, end, "resolved", None, *labels
+
+
+def alert_group_messages(tables: Tables) -> Iterator[tuple]:
+    name = "broker_server_replicamanager_underreplicatedpartitions"
+    labels = ["alertname=UnderReplicatedPartitions", "component=broker", "severity=critical", "source=vmalert"]
+    steps = step_values([metric for metric in metric_relabel(tables) if metric[4] == name])
+    since, firing = {}, defaultdict(dict)
+    for (cluster, _, step), values in sorted(steps.items()):
+        if sum(values) > 0:
+            since[cluster, step] = since.get((cluster, step - STEP), step)
+            if step - since[cluster, step] >= 4 * STEP:
+                firing[step][cluster, since[cluster, step]] = sum(values)
+
+    for opened in [step for step in firing if step - STEP not in firing]:
+        before, last_sent, end = {}, opened, max(step for *_, step in steps) + STEP
+        for time in takewhile(end.__gt__, (opened + timedelta(seconds=seconds) for seconds in count(10, 10))):
+            now = firing[floor_time(time, STEP)]
+            if now.keys() != before.keys() or time - last_sent >= timedelta(hours=1):
+                last_sent = time
+                for alert, value in (before | now).items():
+                    status = "firing" if alert in now else "resolved"
+                    yield time, *alert, status, value, labels, f"Found {int(value)} under-replicated partitions."
+            if not (before := now):
+                break

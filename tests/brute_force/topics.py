@@ -6,6 +6,7 @@ from datetime import datetime
 from functools import cache
 from itertools import batched
 
+from stallflow.schemas import TOPIC_SCHEMAS
 from tests.brute_force.formats import EPOCH, NOT_JSON, get, parse_iso, parse_json, read_frame, strip
 from tests.support import Tables
 
@@ -56,6 +57,26 @@ def json_schema_violations(tables: Tables) -> Iterator[tuple]:
             yield *position(record)[1:], [problem for problem, applies in checks.items() if applies]
 
 
+def topic_schema_audit(tables: Tables) -> Iterator[tuple]:
+    def violations(value: object, schema: dict, path: str) -> Iterator[tuple[str, str]]:
+        kind = JSON_TYPES.get(type(value))
+        if schema.get("type", kind) not in (kind, kind == "number" and value % 1 == 0 and "integer"):
+            yield path, "wrong_type"
+        elif kind == "object":
+            yield from ((f"{path}.{name}", "missing") for name in schema["required"] if name not in value)
+            for name in schema["properties"].keys() & value.keys():
+                yield from violations(value[name], schema["properties"][name], f"{path}.{name}")
+        elif "items" in schema:
+            for number, item in enumerate(value):
+                yield from violations(item, schema["items"], f"{path}[{number}]")
+
+    for record in records(tables, *TOPIC_SCHEMAS):
+        if record["record_value"] is not None:
+            value = parse_json(record["record_value"])
+            found = [("$", "not_json")] if value is NOT_JSON else violations(value, TOPIC_SCHEMAS[record["topic"]], "$")
+            yield from ((*position(record), *violation) for violation in found)
+
+
 def record_inspect(tables: Tables) -> Iterator[tuple]:
     for record in records(tables):
         value, time = record["record_value"] or b"", record["ts"]
@@ -163,6 +184,8 @@ def topic_lake_recommender(tables: Tables) -> Iterator[tuple]:
     hits = defaultdict(lambda: defaultdict(Counter))
     for record in records(tables, "client-searches"):
         _, _, client, words, _ = read_frame(record["record_value"])
+        if isinstance(search := parse_json(record["record_value"]), dict):
+            client, words = get(search, str, "id_client"), [get(search, str, "word_search")]
         for word in filter(None, map(strip, words if record["ts"] and strip(client) else [])):
             for name in matches(word.lower()):
                 hits[strip(client)][name][word] += 1

@@ -130,8 +130,11 @@ def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
 @pytest.mark.parametrize(
     "name",
     [
+        "alert_group_messages",
+        "allowed_products_per_search",
         "cdc_order_history",
         "chat_moderation_stream",
+        "chat_word_commands",
         "moderation_report",
         "recommend_top_per_client",
         "search_feed_stream",
