@@ -7,6 +7,7 @@ strings) and ``timestamp`` (long). Encoding is a plain expression. Decoding is a
 
 import sys
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -17,8 +18,7 @@ from stallflow.functions.columns import ColumnOrName, column, let
 SEARCH_SCHEMA_ID = 1
 HEADER_BYTES = 5
 
-_SEARCH = "struct<client_id: string, search_words: array<string>, timestamp_ms: bigint>"
-_ARROW_SEARCH = pa.struct({"client_id": pa.string(), "search_words": pa.list_(pa.string()), "timestamp_ms": pa.int64()})
+_RAW_SEARCH = "struct<strings: array<binary>, timestamp_ms: bigint>"
 
 
 def search_frame(
@@ -44,7 +44,17 @@ def frame_schema_id(value: ColumnOrName) -> Column:
 
 def decode_search(frame: ColumnOrName) -> Column:
     """The search in a frame; null unless the bytes after the header are exactly one record."""
-    return F.arrow_udf(_decode_batch, _SEARCH)(frame)
+
+    def checked(raw: Column) -> Column:
+        strings = raw["strings"].cast("array<string>")
+        search = F.struct(
+            F.get(strings, 0).alias("client_id"),
+            F.slice(strings, 2, F.array_size(strings)).alias("search_words"),
+            raw["timestamp_ms"].alias("timestamp_ms"),
+        )
+        return F.when(F.forall(strings, lambda text: F.is_valid_utf8(text)), search)
+
+    return let(F.arrow_udf(_decode_batch, _RAW_SEARCH)(frame), checked)
 
 
 def _long(number: ColumnOrName) -> Column:
@@ -71,46 +81,63 @@ def _string(text: ColumnOrName) -> Column:
     return F.concat(_size(F.octet_length(text)), column(text).cast("binary"))
 
 
+class _Frames:
+    """Reads a batch of frames side by side: each call takes the next field of the given ``rows``."""
+
+    def __init__(self, frames: pa.Array):
+        _, offsets, data = frames.cast(pa.large_binary()).fill_null(b"").take(np.arange(len(frames))).buffers()
+        offsets = np.frombuffer(offsets, np.int64, len(frames) + 1)
+        self.data = np.append(np.frombuffer(data or b"", np.uint8), np.uint8(0))
+        self.at, self.end = offsets[:-1] + HEADER_BYTES, offsets[1:]
+        self.strings = []
+
+    def sound(self, rows: np.ndarray) -> np.ndarray:
+        """A frame that breaks the format is moved beyond its end."""
+        return self.at[rows] <= self.end[rows]
+
+    def long(self, rows: np.ndarray) -> np.ndarray:
+        bits, unfinished = np.zeros(len(rows), np.uint64), np.arange(len(rows))
+        for shift in range(0, 64, 7):
+            reading = rows[unfinished]
+            byte = self.data.take(self.at[reading], mode="clip").astype(np.uint64)
+            self.at[reading] += np.where((shift == 63) & (byte > 1), len(self.data), 1)
+            bits[unfinished] |= (byte & 0x7F) << shift
+            if not len(unfinished := unfinished[byte >= 0x80]):
+                break
+        return (bits >> 1).astype(np.int64) ^ -(bits & 1).astype(np.int64)
+
+    def string(self, rows: np.ndarray) -> None:
+        sizes = self.long(rows)
+        self.strings.append(np.stack([rows, self.at[rows], sizes]))
+        self.at[rows] += np.where(sizes < 0, len(self.data), np.minimum(sizes, len(self.data)))
+
+    def string_lists(self, is_whole: np.ndarray) -> pa.Array:
+        found = np.concatenate(self.strings, axis=1)
+        found = found[:, is_whole[found[0]]]
+        rows, starts, sizes = found[:, np.argsort(found[0], kind="stable")]
+        offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
+        content = self.data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)]
+        strings = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(content)])
+        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(is_whole) + 1)), strings)
+
+
 def _decode_batch(frames: pa.Array) -> pa.Array:
-    return pa.array([_decode(frame) if frame else None for frame in frames.to_pylist()], _ARROW_SEARCH)
-
-
-def _decode(frame: bytes) -> tuple[str, list[str], int] | None:
-    try:
-        client_id, at = _read_string(frame, HEADER_BYTES)
-        words = []
-        count, at = _read_long(frame, at)
-        while count:
-            if count < 0:
-                _block_bytes, at = _read_long(frame, at)
-            for _ in range(abs(count)):
-                word, at = _read_string(frame, at)
-                words.append(word)
-            count, at = _read_long(frame, at)
-        timestamp_ms, at = _read_long(frame, at)
-    except (IndexError, ValueError):
-        return None
-    return (client_id, words, timestamp_ms) if at == len(frame) else None
-
-
-def _read_long(frame: bytes, at: int) -> tuple[int, int]:
-    bits = 0
-    for shift in range(0, 64, 7):
-        byte = frame[at]
-        at += 1
-        bits |= (byte & 0x7F) << shift
-        if byte < 0x80:
-            break
-    if byte >= 0x80 or bits >> 64:
-        raise ValueError("number is longer than 64 bits")
-    return (bits >> 1) ^ -(bits & 1), at
-
-
-def _read_string(frame: bytes, at: int) -> tuple[str, int]:
-    size, at = _read_long(frame, at)
-    if not 0 <= size <= len(frame) - at:
-        raise ValueError("string does not fit in the frame")
-    return frame[at : at + size].decode(), at + size
+    reader, everyone = _Frames(frames), np.arange(len(frames))
+    reader.string(everyone)
+    listing, left_in_block = everyone, np.zeros(len(frames), np.int64)
+    while len(listing):
+        between_blocks = listing[left_in_block[listing] == 0]
+        counts = reader.long(between_blocks)
+        # A negative count is followed by the block's size in bytes.
+        reader.long(between_blocks[counts < 0])
+        left_in_block[between_blocks] = np.abs(counts)
+        listing = listing[(left_in_block[listing] != 0) & reader.sound(listing)]
+        reader.string(listing)
+        left_in_block[listing] -= 1
+    times = reader.long(everyone)
+    is_whole = reader.at == reader.end
+    fields = [reader.string_lists(is_whole), pa.array(times)]
+    return pa.StructArray.from_arrays(fields, ["strings", "timestamp_ms"], mask=pa.array(~is_whole))
 
 
 # Send the decoder along with its tasks, so that executors don't need this package installed.

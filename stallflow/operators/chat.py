@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallflow.functions.text import literal_pattern, masked
+from stallflow.functions.columns import with_computed
+from stallflow.functions.text import masked
 from stallflow.operators.ban_list import BanList
 from stallflow.operators.ordered import as_of, latest, switched_on_periods
 from stallflow.operators.sizing import is_small, reusable
@@ -54,14 +55,11 @@ def with_block_state(messages: DataFrame, periods: DataFrame) -> DataFrame:
 
 def censor(messages: DataFrame, ban_list: BanList) -> DataFrame:
     """Add ``filtered_content``, in which banned text is masked even inside other words, and ``was_filtered``."""
-    found = F.exists("candidates", lambda word: F.rlike("content", literal_pattern(word)))
-    censored = ban_list.with_candidates(messages, "content").withColumns(
-        {
-            "filtered_content": masked("content", "candidates", whole_words=False),
-            "was_filtered": F.coalesce(found, F.lit(False)),
-        }
-    )
-    return censored.drop("candidates")
+    searched = ban_list.with_candidates(messages, "content")
+    censored = with_computed(searched, "filtered_content", masked("content", "candidates", whole_words=False))
+    # Only an entry that is all asterisks is found without changing the text.
+    found = F.expr("filtered_content != content OR exists(candidates, word -> contains(content, word))")
+    return censored.withColumn("was_filtered", F.coalesce(found, F.lit(False))).drop("candidates")
 
 
 def moderate(messages: DataFrame, periods: DataFrame, ban_list: BanList, drop_blocked: bool = False) -> DataFrame:

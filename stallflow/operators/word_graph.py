@@ -15,6 +15,9 @@ from stallflow.sources.scratch import materialize
 
 _STEPS_PER_CHECK = 5
 
+# With little damping, the error is down to that of rounding after far fewer checks than this.
+_MOST_CHECKS = 20
+
 # A hash join can't spill, so it is used only while each task gets less stored data than this.
 _HASHED_BYTES = 16 << 20
 
@@ -45,17 +48,17 @@ def _basket_members(searches: DataFrame) -> DataFrame:
 
 
 def _neighbour_counts(members: DataFrame) -> DataFrame:
-    """A word's largest basket is counted by its size. Only words of its other baskets need looking at."""
-    largest = reusable(
+    """A word's largest basket is counted by its size. Only words of its other baskets are paired, by their numbers."""
+    largest = materialize(
         members.groupBy("word")
         .agg(F.max(F.struct("size", "basket")).alias("largest"))
-        .selectExpr("word", "largest.basket AS home", "largest.size - 1 AS at_home")
+        .selectExpr("word", "largest.basket AS home", "largest.size - 1 AS at_home", "monotonically_increasing_id() id")
     )
-    elsewhere = lookup(members, largest, ["word"], ["basket"]).where("basket != home").select("basket", "word", "home")
-    met = fan_out(reusable(elsewhere), members.selectExpr("basket", "word AS other"), "basket", "word", "other")
-    housemates = members.selectExpr("basket AS home", "word AS other")
-    strangers = met.drop("basket").distinct().join(housemates, ["home", "other"], "left_anti").groupBy("word").count()
-    return largest.join(strangers, "word", "left").selectExpr("word", "at_home + zeroifnull(count) AS neighbours")
+    numbered = reusable(lookup(members, largest, ["word"], ["basket"]).select("basket", "id", "home"))
+    met = fan_out(numbered.where("basket != home"), numbered.selectExpr("basket", "id AS other"), "basket", "id", "other")
+    housemates = numbered.selectExpr("basket AS home", "id AS other")
+    strangers = met.drop("basket").distinct().join(housemates, ["home", "other"], "left_anti").groupBy("id").count()
+    return largest.join(strangers, "id", "left").selectExpr("word", "at_home + zeroifnull(count) AS neighbours")
 
 
 def _visits(members: DataFrame, damping: float, tolerance: float) -> DataFrame:
@@ -72,12 +75,13 @@ def _visits(members: DataFrame, damping: float, tolerance: float) -> DataFrame:
     even_flow = F.lit(count / (1 - damping) / (degrees or 1))
     state = links.where("weight = 0").select("word", even_flow.alias("flow"), even_flow.alias("last_flow"))
 
-    while True:
+    for _ in range(math.ceil(_MOST_CHECKS / math.sqrt(1 - damping))):
         for _ in range(_STEPS_PER_CHECK):
             state = _step(links, hot, state, damping)
         state = materialize(state)
         if _relative_error(state, damping) <= tolerance:
             return state.selectExpr("word", "last_flow * degree AS visits")
+    raise ArithmeticError(f"the walk did not settle within a relative error of {tolerance}")
 
 
 def _step(links: DataFrame, hot: HotKeys | None, state: DataFrame, damping: float) -> DataFrame:

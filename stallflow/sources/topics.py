@@ -3,14 +3,15 @@
 from collections.abc import Sequence
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from stallflow.functions.columns import ColumnOrName, column
-from stallflow.operators.topic_logs import of_topics, topic_matches
+from stallflow.operators.topic_logs import PARTITION, of_topics, topic_matches
 from stallflow.schemas import POSITION
 from stallflow.sources.folder import Folder
+from stallflow.sources.scratch import materialize, scratch_scope
 from stallflow.sources.tables import file_stream_options
 
 LOG_COLUMNS = (*POSITION, "ts", "ts_type", "record_key", "record_value", "headers")
@@ -19,6 +20,10 @@ _STORED_LOG = """
     partition_id int, send_order bigint, ts timestamp, record_key binary, record_value binary,
     headers map<string, string>, topic string, commit string"""
 
+# Marks a send order that holds the number of the task above ``_TASK_SHIFT`` bits, and so has huge gaps.
+_AS_THEY_COME = "as_they_come"
+_TASK_SHIFT = 33
+
 
 class Topics(Protocol):
     """The topics of one cluster."""
@@ -55,10 +60,11 @@ def outgoing(
     """
     if not isinstance(headers, Column):
         headers = F.create_map(*(part for name in headers for part in (F.lit(name), F.col(name).cast("string"))))
+    position = F.monotonically_increasing_id() if order is None else column(order)
     return rows.select(
         F.lit(topic).alias("topic"),
         (F.lit(None) if partition is None else column(partition)).cast("int").alias("partition_id"),
-        (F.monotonically_increasing_id() if order is None else column(order)).cast("bigint").alias("send_order"),
+        position.cast("bigint").alias("send_order", metadata={_AS_THEY_COME: order is None}),
         column(ts).alias("ts"),
         column(key).cast("binary").alias("record_key"),
         column(value).cast("binary").alias("record_value"),
@@ -91,16 +97,21 @@ class FolderTopics:
     """Topics kept as Parquet under ``topic=<name>/commit=<number>_<shift>_<commit>``. Each commit lands exactly once.
 
     A record's offset is its ``send_order`` plus the commit's shift, which lifts it above all earlier records of its
-    topic. Offsets therefore rise but are not consecutive, and publishing needs no shuffle however hot a key is.
+    topic. Records that are sent as they come are numbered consecutively within each partition and commit; an order that
+    the sender gives keeps its gaps. Publishing needs no shuffle however hot a key is.
     """
 
     def __init__(self, folder: Folder, partitions: int = 8):
         self.folder = folder
         self.partitions = partitions
 
+    @scratch_scope()
     def publish(self, records: DataFrame, commit: str) -> None:
         partition = F.coalesce("partition_id", partition_of("record_key", self.partitions, "send_order"))
-        with self.folder.staged(records.withColumn("partition_id", partition), ["topic"]) as staging:
+        placed = records.withColumn("partition_id", partition)
+        if records.schema["send_order"].metadata.get(_AS_THEY_COME):
+            placed = _numbered_consecutively(placed)
+        with self.folder.staged(placed, ["topic"]) as staging:
             history = {topic: self._commits(topic) for topic in staging.partition_paths(["topic"])}
             pending = {topic: earlier for topic, earlier in history.items() if commit not in earlier}
             shift = self._shift(staging, [max(earlier.values()) for earlier in pending.values() if earlier])
@@ -134,6 +145,18 @@ class FolderTopics:
         return max(0, newest.agg(F.max("record_offset").alias("last")).select(F.col("last") + 1 - first_new).first()[0])
 
 
+def _numbered_consecutively(records: DataFrame) -> DataFrame:
+    """Each task numbers its run of records for a partition, and a sum over the earlier tasks' runs places that run."""
+    in_runs = records.sortWithinPartitions(*PARTITION, "send_order")
+    numbered = materialize(in_runs.withColumn("send_order", F.monotonically_increasing_id()))
+    numbered = numbered.withColumn("task", F.shiftright("send_order", _TASK_SHIFT))
+    runs = numbered.groupBy(*PARTITION, "task").agg(F.min("send_order").alias("first"), F.count("*").alias("length"))
+    earlier = F.sum("length").over(Window.partitionBy(*PARTITION).orderBy("task")) - F.col("length")
+    moves = F.broadcast(runs.select(*PARTITION, "task", (earlier - F.col("first")).alias("move")))
+    moved = numbered.join(moves, [*PARTITION, "task"]).withColumn("send_order", F.expr("send_order + move"))
+    return moved.select(*records.columns)
+
+
 def _as_log(stored: DataFrame) -> DataFrame:
     offset = F.expr("send_order + bigint(split_part(commit, '_', 2))")
     return stored.withColumns({"record_offset": offset, "ts_type": F.isnotnull("ts").cast("int")}).select(*LOG_COLUMNS)

@@ -49,6 +49,15 @@ def test_a_key_keeps_its_partition_and_its_order_across_commits(spark, workspace
     assert placed == [(placed[0][0], at(seconds)) for seconds in (10, 12, 20, 22)]
 
 
+def test_records_that_are_sent_as_they_come_get_consecutive_offsets(spark, workspace):
+    numbers = spark.range(0, 60, 1, 5).selectExpr("string(id % 3) AS key", "string(id) AS value", "now() AS ts")
+    workspace.topics.publish(outgoing(numbers, "numbers", "key", "value", order=None), "only")
+    log = workspace.topics.read("numbers").selectExpr("*", "int(string(record_value)) AS seq")
+    placed = values_of(log, "partition_id", "record_offset")
+    partitions = [partition for partition, _ in placed]
+    assert [offset for _, offset in placed] == [partitions[:number].count(partitions[number]) for number in range(60)]
+
+
 def test_the_lake_reads_old_files_under_the_latest_schema_and_only_the_days_asked_for(spark, workspace):
     lake = LakeTable(workspace.lake / "products", "ts timestamp, stock struct<available: int, reserved: int>", 2)
     older = [(at(-DAY - 1), "gone", {"available": 1})] + [(at(-1), "gone", {"available": 2})] * 5
