@@ -14,45 +14,55 @@ _SYMBOL_BITS = 9
 
 
 def transform(strings: Texts) -> tuple[np.ndarray, np.ndarray]:
-    """The transform of one shard, and for each byte of its strings the row of the suffix that starts there."""
+    """The transform of one shard, and for each of its bytes and end marks the row of the suffix that starts there."""
     symbols = np.insert(strings.data.astype(np.uint16) + 1, strings.offsets[1:], 0)
     rows = _suffix_ranks(symbols)
     preceding = np.empty_like(symbols)
     preceding[rows] = np.roll(symbols, 1)
-    return preceding, rows[symbols > 0].astype(np.int32)
+    return preceding, rows.astype(np.int32)
 
 
-def merge(shards: Sequence[np.ndarray], depth: int, stride: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+def merge(
+    shards: Sequence[np.ndarray], depth: int, ends: np.ndarray | None = None, stride: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Interleave the rows of some transforms by the first ``depth`` symbols of their suffixes, without the strings.
 
     Returns the rows, numbered through all shards, in merged order, and each one's common prefix with the row before.
+    With ``ends``, only the suffixes that start ``depth`` symbols before those rows are merged.
 
     The interleave starts as one shard after another. A pass moves every row to the suffix that starts earlier in its
     string and groups the moved rows, stably, by the symbols stepped over. An interleave that was right for h symbols is
-    then right for more, and the pass that first parts two neighbours tells their common prefix. A pass steps over
-    ``stride`` symbols, by default as many as fit a machine word; prefixes under ``depth`` are rounded down to it.
+    then right for more. A pass steps over ``stride`` symbols, by default as many as fit a machine word.
     """
     preceding = np.concatenate(shards)
     firsts = offsets_of(np.array([len(shard) for shard in shards]))
     one_back = np.concatenate([first + _last_to_first(shard) for first, shard in zip(firsts, shards)])
-    place_bits = len(preceding).bit_length()
+    interleave = np.arange(len(preceding)) if ends is None else np.sort(ends)
+    place_bits = len(interleave).bit_length()
     stride = stride or (63 - place_bits) // _SYMBOL_BITS
     widths = [min(stride, depth - known) for known in range(0, depth, stride)]
     steps = {width: _steps_back(preceding, one_back, width, place_bits) for width in set(widths)}
 
-    places = np.arange(len(preceding))
-    interleave, blocks, common = places, np.zeros(len(places), np.int32), np.zeros(len(places), np.int32)
+    places, passes = np.arange(len(interleave)), []
     for width in widths:
         passed, target = steps[width]
-        keys = passed.take(interleave)
-        keys |= places
-        keys.sort()
-        origins = keys & ((1 << place_bits) - 1)
+        keys = np.sort(passed.take(interleave) | places)
+        origins = (keys & ((1 << place_bits) - 1)).astype(np.int32)
         interleave = target.take(interleave.take(origins))
-        borders = run_starts(keys >> place_bits, blocks.take(origins))
-        blocks = np.cumsum(borders, dtype=np.int32)
-        common += ~borders * np.int32(width)
-    return interleave, common
+        passes.append((width, keys >> place_bits, origins))
+    return interleave, _common_prefixes(passes, len(interleave))
+
+
+def _common_prefixes(passes: list[tuple[int, np.ndarray, np.ndarray]], size: int) -> np.ndarray:
+    """Follow each pair of neighbours back through the passes, until they were moved over different symbols."""
+    common, pairs = np.zeros(size, np.int64), np.arange(1, size)
+    left, right = pairs - 1, pairs
+    for width, symbols, origins in reversed(passes):
+        difference = symbols.take(left) ^ symbols.take(right)
+        common[pairs] += width - np.searchsorted(1 << _SYMBOL_BITS * np.arange(width), difference, side="right")
+        equal = difference == 0
+        pairs, left, right = pairs[equal], origins.take(left[equal]), origins.take(right[equal])
+    return common
 
 
 def _last_to_first(shard: np.ndarray) -> np.ndarray:
@@ -63,7 +73,7 @@ def _last_to_first(shard: np.ndarray) -> np.ndarray:
 
 
 def _steps_back(preceding: np.ndarray, one_back: np.ndarray, width: int, shift: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each row, the ``width`` symbols before its suffix as a number above ``shift`` bits, and the row they start."""
+    """For each row, the ``width`` symbols before its suffix, packed above ``shift`` bits, and the row they start."""
     passed, rows = np.zeros(len(preceding), np.int64), np.arange(len(preceding))
     for step in range(width):
         passed |= preceding.take(rows).astype(np.int64) << (shift + _SYMBOL_BITS * step)

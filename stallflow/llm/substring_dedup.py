@@ -56,9 +56,10 @@ def without_repeated_substrings(docs: DataFrame, window: int = 100, group_bytes:
     """Add what is left of each text without the bytes in any ``window`` bytes of UTF-8 that also start earlier.
 
     Earlier is in the same or an earlier document. Windows are judged on the input, may overlap and never cross
-    documents. ``removed_spans`` lists the maximal removed ranges as ``start`` and ``end``, and ``kept_bytes`` is the rest.
-    ``kept_text`` is the same with a replacement character wherever a cut went through one. A null text is empty; see
-    :mod:`stallflow.llm.corpus` for other odd rows. ``group_bytes`` is the size of a merge and never changes the result.
+    documents. ``removed_spans`` lists the maximal removed ranges as ``start`` and ``end``, and ``kept_bytes`` is the
+    rest. ``kept_text`` is the same with a replacement character wherever a cut went through one. A null text is empty;
+    see :mod:`stallflow.llm.corpus` for other odd rows. ``group_bytes`` is the size of a merge and never changes the
+    result.
     """
 
     def between_spans(data: Column) -> Column:
@@ -106,7 +107,8 @@ def _parts(total: int | None, size: int) -> int:
 def _pieces(docs: DataFrame, window: int) -> DataFrame:
     def split(data: Column) -> Column:
         def piece(start: Column) -> Column:
-            return F.struct(start.alias("piece"), F.substring(data, start + 1, _PIECE_BYTES + window - 1).alias("bytes"))
+            content = F.substring(data, start + 1, _PIECE_BYTES + window - 1)
+            return F.struct(start.alias("piece"), content.alias("bytes"))
 
         return F.transform(F.sequence(F.lit(0), F.length(data) - window, F.lit(_PIECE_BYTES)), piece)
 
@@ -143,41 +145,49 @@ def _marked_segments(pieces: DataFrame, window: int, anchor_bytes: int, buckets:
 
 
 def _with_bytes(segments: DataFrame, pieces: DataFrame) -> DataFrame:
-    segment = F.struct("anchor", "start", "length", F.isnotnull("load").alias("is_crowded"))
-    wanted = segments.groupBy(*KEY, "piece").agg(F.collect_set(segment).alias("segments"))
-    placed = pieces.join(wanted.hint("shuffle_hash"), [*KEY, "piece"]).dropDuplicates([*KEY, "piece"])
-    content = F.substring("bytes", F.col("start") - F.col("piece") + 1, F.col("length"))
-    return placed.select(*KEY, "piece", "bytes", F.inline("segments")).withColumn("bytes", content).drop("piece")
+    def filled(data: Column) -> Column:
+        def fill(segment: Column) -> Column:
+            content = F.substring(data, segment["start"] - F.col("piece") + 1, segment["length"])
+            return segment.withField("bytes", content)
+
+        return F.transform("segments", fill)
+
+    described = F.struct("anchor", "start", "length", F.isnotnull("load").alias("is_crowded"))
+    wanted = segments.groupBy(*KEY, "piece").agg(F.collect_set(described).alias("segments"))
+    placed = pieces.join(wanted.hint("shuffle_hash"), [*KEY, "piece"])
+    return placed.select(*KEY, "piece", F.inline(let("bytes", filled))).distinct().drop("piece")
 
 
 def _merged(segments: DataFrame, window: int, groups: int) -> DataFrame:
-    """The ranges of the windows that repeat an earlier one of their group."""
+    """The ranges of the windows that repeat an earlier one of their group. Shorter suffixes stay out of the merge."""
 
     def index(shard: pa.Table) -> pa.Table:
         preceding, rows = transform(Texts.of(shard["bytes"]))
         records = np.zeros(len(shard), RECORD)
         for name in ("doc", "version", "start", "length"):
             records[name] = shard[name].to_numpy()
-        starts_window = places_within(records["length"]) + window <= np.repeat(records["length"], records["length"])
-        parts = {"transform": preceding, "window_rows": rows[starts_window], "records": records}
+        counts = records["length"] - window + 1
+        starts = np.repeat(offsets_of(records["length"] + 1)[:-1], counts) + places_within(counts)
+        parts = {"transform": preceding, "window_rows": rows[[starts, starts + window]], "records": records}
         return pa.table({"group": shard["group"][:1]} | {name: [part.tobytes()] for name, part in parts.items()})
 
     def repeats(group: pa.Table) -> pa.Table:
         transforms = [np.frombuffer(shard, np.uint16) for shard in group["transform"].to_pylist()]
-        interleave, common = merge(transforms, window)
-        interval_of_row = np.empty_like(interleave)
+        firsts = offsets_of(np.array([len(shard) for shard in transforms]))
+        own_rows = (np.frombuffer(rows, np.int32).reshape(2, -1) for rows in group["window_rows"].to_pylist())
+        starts, ends = np.concatenate([first + rows for first, rows in zip(firsts, own_rows)], axis=1)
+        interleave, common = merge(transforms, window, ends)
+        interval_of_row = np.empty(firsts[-1], np.int64)
         interval_of_row[interleave] = np.cumsum(common < window)
-        by_shard = np.split(interval_of_row, np.cumsum([len(shard) for shard in transforms]))
-        window_rows = (np.frombuffer(rows, np.int32) for rows in group["window_rows"].to_pylist())
-        intervals = np.concatenate([shard[rows] for shard, rows in zip(by_shard, window_rows)])
-        return _later_windows(Texts.of(group["records"]).data.view(RECORD), intervals, window)
+        return _later_windows(Texts.of(group["records"]).data.view(RECORD), interval_of_row[starts], window)
 
     dealt = segments.withColumns(
         {"group": F.pmod(F.xxhash64("anchor"), groups), "shard": F.pmod(F.xxhash64(*KEY, "start"), _SHARDS_PER_GROUP)}
     )
     shards = grouped(dealt, "group", "shard").groupBy("group", "shard")
     transforms = shards.applyInArrow(index, "group long, transform binary, window_rows binary, records binary")
-    return grouped(transforms, "group").groupBy("group").applyInArrow(repeats, "doc long, version long, start int, end int")
+    by_group = grouped(transforms, "group").groupBy("group")
+    return by_group.applyInArrow(repeats, "doc long, version long, start int, end int")
 
 
 def _later_windows(records: np.ndarray, intervals: np.ndarray, window: int) -> pa.Table:

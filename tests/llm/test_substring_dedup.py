@@ -21,17 +21,17 @@ def test_merged_transforms_order_the_suffixes_and_know_their_common_prefixes(sha
     transforms, suffix_of = [], {}
     for strings in shards:
         preceding, rows = transform(Texts.of(pa.array(strings)))
-        suffixes = [string[start : start + depth] for string in strings for start in range(len(string))]
+        suffixes = [string[start : start + depth] for string in strings for start in range(len(string) + 1)]
         suffix_of |= zip((rows + sum(map(len, transforms))).tolist(), suffixes, strict=True)
         transforms.append(preceding)
 
-    interleave, common = merge(transforms, depth, stride)
-    merged = [suffix_of.get(row, "") for row in interleave]
+    interleave, common = merge(transforms, depth, stride=stride)
+    merged = [suffix_of[row] for row in interleave]
     assert np.array_equal(np.sort(interleave), np.arange(len(merged))) and merged == sorted(merged)
     for before, own, found in zip(merged, merged[1:], common[1:]):
         shared = len(commonprefix([before, own]))
         if before != own or shared == depth:
-            assert found == (depth if shared == depth else shared - shared % stride)
+            assert found == shared
 
 
 def copied_passages() -> list:
@@ -40,12 +40,14 @@ def copied_passages() -> list:
     texts = [f"{prose.words(20)} {passage} {prose.words(20)}" for _ in range(10)]
     texts += [f"{prose.words(12)} {footer} {prose.words(12)}" for _ in range(120)]
     texts += [prose.edited(base, edits) for edits in (0, 0, 1, 5, 20)]
-    texts += ["a" * 5000, "a" * 99, "ab" * 70 + "c" + "ab" * 70, "é" * 60, "è" + "é" * 49 + "è", base[:60], base[60:120]]
+    texts += ["a" * 5000, "a" * 99, "ab" * 70 + "c" + "ab" * 70, base[:60], base[60:120]]
+    texts += ["é" * 60, "è" + "é" * 49 + "è"]
     hundred = "".join(map(str, range(10, 60)))
     texts += [f"<{hundred}<", f">{hundred}>", f"|{hundred[:99]}|"]
     texts += ["".join(prose.random.choices("ab", [12, 1], k=600)) for _ in range(10)]
     prose.random.shuffle(texts)
-    return [*enumerate(texts), *ODD_DOCS, (9100, passage), (9100, f"{passage}!"), (None, base), *[(9101, prose.words(50))] * 9]
+    odd_ids = [(9100, passage), (9100, f"{passage}!"), (None, base), *[(9101, prose.words(50))] * 9]
+    return [*enumerate(texts), *ODD_DOCS, *odd_ids]
 
 
 def assert_equals_brute_force(spark, docs, window, **limits):
