@@ -23,7 +23,7 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later copies of runs of lines and recount ``n_chars``. A document goes only if that takes all its words."""
+    """Delete later copies of runs of lines and recount ``n_chars``. A document goes only if no word is left."""
     # The text travels beside the row, so the row needn't hold it too.
     rows = packed(docs, "doc_id", "text").withColumn("row", F.col("row").withField("text", F.lit("")))
     cleaned = line_dedup.without_repeated_lines(rows)
@@ -45,7 +45,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the training mixture: a row per document and epoch, with ``domain``, ``n_tokens``, ``epoch`` and ``draw``."""
+    """Draw the mixture: a row per document and epoch, with ``domain``, ``n_tokens``, ``epoch`` and ``draw``."""
     return mixing.mixed(docs, TRAINING_MIXTURE)
 
 

@@ -87,7 +87,8 @@ def binary_rows(values: np.ndarray, sizes: np.ndarray | None = None) -> pa.Array
     """A binary column with the bytes of each row of ``values``, or of each group of ``sizes`` rows."""
     rows = np.arange(len(values) + 1) if sizes is None else offsets_of(sizes)
     offsets = (rows * values[:1].nbytes).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(rows) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.binary(), len(rows) - 1, buffers)
 
 
 def even_cuts(sizes: np.ndarray, target: int) -> Iterator[tuple[int, int]]:

@@ -1,8 +1,8 @@
 """Benchmark decontamination by a prefix-filtered set join, in built-in expressions only.
 
 Every window of a benchmark item is a set of shingles with their offsets. A document can contain the window only if it
-holds all of them, so the prefix that has to be joined is one token: the shingle that is rarest in the corpus. Length and
-position rule out the matches where the window can't fit, and the rest are verified word for word.
+holds all of them, so the prefix that has to be joined is one token: the shingle that is rarest in the corpus. Length
+and position rule out the matches where the window can't fit, and the rest are verified word for word.
 
 The benchmark's tokens go to the corpus in broadcasts of bounded size, so no shingle of the corpus is ever shuffled.
 """
@@ -39,8 +39,8 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
     A window is ``window_words`` consecutive words of an item, or all words of a shorter one. The columns are
     ``n_words``; ``n_hit``, the words inside any occurrence of a window; ``item_ids``, the items of those windows as
-    sorted strings; and ``contaminated``. Null texts and items have no words. An item id counts once, however often it is
-    listed, and an item without an id hits words but isn't named.
+    sorted strings; and ``contaminated``. Null texts and items have no words. An item id counts once, however often it
+    is listed, and an item without an id hits words but isn't named.
     """
     found = occurrences(docs, benchmark, window_words)
     hit_words = F.transform("spans", lambda span: F.sequence(span["start"], span["start"] + span["length"] - 1))
@@ -60,13 +60,13 @@ def with_contamination(docs: DataFrame, benchmark: DataFrame, window_words: int
 
 
 def occurrences(docs: DataFrame, benchmark: DataFrame, window_words: int = 10) -> DataFrame:
-    """Every place where a document holds a window of an item: its key, ``start`` and ``length`` in words, ``item_id``."""
+    """Every window that a document holds: the document's key, ``start`` and ``length`` in words, ``item_id``."""
     windows = stored(_windows(benchmark, window_words))
     tokens = stored(_tokens(windows))
     widths = [row.width for row in tokens.select("width").distinct().collect()] or [_SHINGLE_WORDS]
     shingles = _shingles(docs, sorted(widths))
 
-    used = _in_blocks(tokens.select("shingle").distinct(), lambda block: shingles.select("shingle").join(block, "shingle"))
+    used = _in_blocks(tokens.select("shingle").distinct(), lambda block: shingles.join(block, "shingle"))
     ranked = tokens.join(used.groupBy("shingle").count(), "shingle", "left").fillna(0, "count")
     rarest = ranked.groupBy("window").agg(F.min(F.struct("count", "shingle", "offset", "length")).alias("token"))
     prefixes = stored(rarest.select("token.*").where("count > 0").drop("count").distinct())
@@ -85,7 +85,8 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string"), matches(ascii_lower(F.col("text")), WORD).alias("words"))
     firsts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)))
     placed = items.where(F.size("words") > 0).withColumn("first", F.explode(firsts))
-    return placed.select("item_id", F.array_join(F.slice("words", "first", window_words), " ").alias("window")).distinct()
+    window = F.array_join(F.slice("words", "first", window_words), " ")
+    return placed.select("item_id", window.alias("window")).distinct()
 
 
 def _tokens(windows: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Language identification that allows for several languages in one document (after Lui, Lau and Baldwin, TACL 2014).
 
 Every word gets a likelihood in each language from its byte n-grams. Expectation-maximisation estimates the proportions
-in which a document draws its words from the languages. Each further language has to raise the log-likelihood by more than
-a penalty, so that a stray name or loanword doesn't add one.
+in which a document draws its words from the languages. Each further language has to raise the log-likelihood by more
+than a penalty, so that a stray name or loanword doesn't add one.
 """
 
 from collections.abc import Iterator
@@ -78,11 +78,11 @@ class LanguageModel:
 
 
 def with_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4.0) -> DataFrame:
-    """Add ``language_shares``, a map of the selected languages to their shares of the words, ``lang_pred`` and ``score``.
+    """Add ``lang_pred``, ``score`` and ``language_shares``: each selected language's share of the words.
 
     A language costs ``penalty`` times the logarithm of the number of words. ``lang_pred`` has the largest share, ties
-    going to the first by name. ``score`` is that share, drawn toward chance for very short texts. Every row is judged on
-    its own text. If that is null or has no letter, or the model knows no language, the row is ``und`` with score 0.
+    going to the first by name. ``score`` is that share, drawn toward chance for very short texts. Every row is judged
+    on its own text. If that is null or has no letter, or the model knows no language, the row is ``und`` with score 0.
     """
 
     def infer(texts: pa.Array) -> dict[str, object]:

@@ -1,8 +1,8 @@
 """Line dedup: later copies of repeated runs of lines are deleted, wherever in the corpus the first copy is.
 
 Lines are hashed to ids, and a suffix array over the id sequences gives each line the longest run from it that also
-starts earlier. A line that the corpus holds only once can't be in such a run, so it merely ends a sequence. Only ids and
-ranks go through the passes; the texts are shuffled once, to meet their runs.
+starts earlier. A line that the corpus holds only once can't be in such a run, so it merely ends a sequence. Only ids
+and ranks go through the passes; the texts are shuffled once, to meet their runs.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -21,9 +21,10 @@ def without_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int =
 
     A run goes if it has ``min_lines`` lines or ``min_chars`` characters, so a lone brace or greeting stays. Lines are
     compared without the white space around them, and blank lines belong to the line before. Runs are judged on the
-    input and may overlap. ``removed_runs`` lists each as ``first_line`` (from 0), ``n_lines``, and the ``source_doc_id``
-    and ``source_line`` of an earlier copy; ``n_removed_lines`` counts what they cover. A text without any, such as a null
-    one, stays as it is, and a text that is all copies becomes empty. See :mod:`stallflow.llm.corpus` for other odd rows.
+    input and may overlap. ``removed_runs`` lists each as ``first_line`` (from 0), ``n_lines``, and the
+    ``source_doc_id`` and ``source_line`` of an earlier copy; ``n_removed_lines`` counts what they cover. A text without
+    any, such as a null one, stays as it is, and a text that is all copies becomes empty. See
+    :mod:`stallflow.llm.corpus` for other odd rows.
     """
 
     def cleaned(lines: Column) -> Column:
@@ -32,7 +33,7 @@ def without_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int =
             return (run["n_lines"] >= min_lines) | (F.length(F.array_join(content, "")) >= min_chars)
 
         def without(runs: Column) -> Column:
-            ranges = F.transform(runs, lambda run: F.sequence(run["first_line"], run["first_line"] + run["n_lines"] - 1))
+            ranges = F.zip_with(runs["first_line"], runs["n_lines"], lambda first, n: F.sequence(first, first + n - 1))
             kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.flatten(ranges))
             text = F.array_join(F.transform(kept, lambda place: F.get(lines, place)), "\n")
             return F.struct(text.alias("text"), (F.size(lines) - F.size(kept)).alias("n_removed"), runs.alias("runs"))

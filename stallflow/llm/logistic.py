@@ -32,7 +32,8 @@ class Logistic:
         return cls(tuple(weights.tolist()), float(fitted[-1] - weights @ centre))
 
     def log_odds(self, features: Sequence[Column]) -> Column:
-        return sum((weight * value for weight, value in zip(self.weights, features, strict=True)), F.lit(self.intercept))
+        terms = (weight * value for weight, value in zip(self.weights, features, strict=True))
+        return sum(terms, F.lit(self.intercept))
 
 
 def sigmoid(log_odds: Column) -> Column:

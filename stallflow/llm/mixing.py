@@ -27,9 +27,9 @@ _RANGE_BITS = 12
 class Mixture:
     """What to draw from a corpus.
 
-    ``weights`` gives, for each of ``LEVELS``, the weights of nodes among their siblings: 1 if not listed, and 0 leaves a
-    node out. Sources that ``domains`` doesn't list belong to ``other_domain``. The budget is ``tokens``, or else as many
-    tokens as the corpus has. No source is read more than ``max_epochs`` times.
+    ``weights`` gives, for each of ``LEVELS``, the weights of nodes among their siblings: 1 if not listed, and 0 leaves
+    a node out. Sources that ``domains`` doesn't list belong to ``other_domain``. The budget is ``tokens``, or else as
+    many tokens as the corpus has. No source is read more than ``max_epochs`` times.
     """
 
     weights: Mapping[str, Mapping[str, float]] = field(default_factory=dict)
@@ -46,10 +46,10 @@ class Mixture:
 def mixed(docs: DataFrame, mixture: Mixture, token_count: Column | None = None) -> DataFrame:
     """One row for each time that a document is drawn, with ``domain``, ``n_tokens``, ``epoch`` (from 0) and ``draw``.
 
-    Ordering a source by epoch and draw gives its reading order. A source takes the shortest beginning of that order that
-    meets its budget, so it exceeds the budget by less than one document. Repeated rows each count, tie in the order and
-    are drawn together. Tokens are words unless ``token_count`` says otherwise; documents without any are never drawn.
-    A null language or source is a node named ``unknown``.
+    Ordering a source by epoch and draw gives its reading order. A source takes the shortest beginning of that order
+    that meets its budget, so it exceeds the budget by less than one document. Repeated rows each count, tie in the
+    order and are drawn together. Tokens are words unless ``token_count`` says otherwise; documents without any are
+    never drawn. A null language or source is a node named ``unknown``.
     """
     rows = _placed(docs, mixture, F.regexp_count(whole_text(), F.lit(WORD)) if token_count is None else token_count)
     sizes = stored(rows.drop("row"))

@@ -27,7 +27,7 @@ TRAINING_MIXTURE = mixing.Mixture(
 
 
 def document_quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each document's quality from its text and its site: the source is the host, its language sections the paths."""
+    """Score each document's quality from its text and its site, with the source as host and the language as path."""
     docs = _documents(spark, data_dir)
     classifier = site_quality.TextClassifier.fit(docs, read_table(spark, data_dir, "labels"))
     return site_quality.quality_scores(docs, classifier, host=F.col("source"), path=F.col("lang"))

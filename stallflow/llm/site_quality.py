@@ -28,7 +28,7 @@ class TextClassifier:
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> "TextClassifier":
-        """Learn from at most ``max_examples`` documents with a ``quality`` label. Without any, texts are no evidence."""
+        """Learn from at most ``max_examples`` documents with a ``quality`` label. Without any, texts say nothing."""
         features, good = quality_examples(labelled_statistics(docs, labels, max_examples), max_examples)
         return cls(Logistic.fit(features, good), float(good.sum() + 1) / (len(good) + 2))
 

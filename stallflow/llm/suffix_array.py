@@ -26,10 +26,10 @@ _ROW_BITS = 33
 def suffix_array(symbols: DataFrame, doublings_per_pass: int = 3) -> DataFrame:
     """Every suffix with its ``slot`` in lexicographic order, by prefix doubling (Manber and Myers, 1993).
 
-    Ranking each suffix's rank together with the rank one span further on doubles the span. A pass costs several shuffles,
-    so it does a few doublings at once by ranking a longer tuple (Dementiev and others, 2008). Equal tuples are counted
-    before they are sorted, so copies never crowd a task. A sequence leaves once each of its suffixes is unique or has
-    ended. ``ranks`` keeps a suffix's rank for every span, and comparing those lists orders the suffixes.
+    Ranking each suffix's rank together with the rank one span further on doubles the span. A pass costs several
+    shuffles, so it does a few doublings at once by ranking a longer tuple (Dementiev and others, 2008). Equal tuples
+    are counted before they are sorted, so copies never crowd a task. A sequence leaves once each of its suffixes is
+    unique or has ended. ``ranks`` keeps a suffix's rank for every span, and comparing those lists orders the suffixes.
     """
     growth = 2**doublings_per_pass
     whole = Window.partitionBy(*SEQUENCE)
@@ -101,9 +101,9 @@ def common_prefixes(suffixes: DataFrame) -> DataFrame:
 def earlier_matches(entries: DataFrame, slots: int, block_bits: int = 15) -> DataFrame:
     """For each position, the ``length`` of its longest match that starts earlier, and that match's ``SOURCE``.
 
-    ``entries`` are the ``slots`` rows of :func:`common_prefixes`. A match is the deepest common-prefix interval in which
-    a suffix is not the earliest. Each block of slots closes the intervals inside it and hands on one suffix for each
-    interval that crosses its borders. Those few are regrouped into ever wider blocks.
+    ``entries`` are the ``slots`` rows of :func:`common_prefixes`. A match is the deepest common-prefix interval in
+    which a suffix is not the earliest. Each block of slots closes the intervals inside it and hands on one suffix for
+    each interval that crosses its borders. Those few are regrouped into ever wider blocks.
     """
     columns = ["slot", "common", *POSITION, *SOURCE]
     layout = pa.schema([(name, pa.int64()) for name in columns])

@@ -2,9 +2,9 @@
 
 Each class backs off from its word pairs to its words, and from there to counts that both classes share. The shared
 counts are what the classes give up: the discount of every expression that they keep, and the whole count of every
-expression that is too rare or too evenly spread to tell them apart. Such expressions are then as likely in either class,
-so they add no noise to the comparison. A kept pair adds one continuation to its word and a pruned one its whole count
-(Siivola, Hirsimäki and Virpioja, 2007).
+expression that is too rare or too evenly spread to tell them apart. Such expressions are then as likely in either
+class, so they add no noise to the comparison. A kept pair adds one continuation to its word and a pruned one its whole
+count (Siivola, Hirsimäki and Virpioja, 2007).
 
 All labelled documents are counted. Only the model that results is bounded, so that it can be broadcast.
 """

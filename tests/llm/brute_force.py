@@ -89,7 +89,7 @@ def without_repeats(docs: list[Doc], window: int) -> dict[Doc, tuple[bytes, list
     return results
 
 
-def contamination(texts: list[str | None], items: list[Doc], width: int) -> dict[str | None, tuple[int, int, list[str]]]:
+def contamination(texts: list[str | None], items: list[Doc], width: int) -> dict[str | None, tuple]:
     """For each text: its words, the words that are hit, and the items that hit them."""
 
     def split(text: str | None) -> list[str]:

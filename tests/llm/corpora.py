@@ -1,4 +1,4 @@
-"""Small corpora of invented words, with copies, shared passages and odd rows. All text here is made up for the tests."""
+"""Small corpora of invented words, with copies, shared passages and odd rows. All text is made up for the tests."""
 
 import random
 from collections.abc import Sequence

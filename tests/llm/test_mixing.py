@@ -21,7 +21,7 @@ def test_a_shortage_goes_to_siblings_before_ancestors(spark):
     mixture = Mixture({"lang": {"en": 2}, "source": {"banned": 0}}, max_epochs=2)
 
     def budgets(tokens: int) -> dict[str, int]:
-        return {row["source"]: row["budget"] for row in rows_of(source_budgets(sources, replace(mixture, tokens=tokens)))}
+        return dict(source_budgets(sources, replace(mixture, tokens=tokens)).select("source", "budget").collect())
 
     assert budgets(1000) == {"shelf": 500, "scarce": 50, "plenty": 150, "small": 20, "big": 280}
     assert budgets(2001) == {"shelf": 600, "scarce": 50, "plenty": 450, "small": 20, "big": 881}

@@ -56,8 +56,13 @@ def test_rules_and_scores_agree_with_labels_that_they_did_not_see(spark, larger_
 
 def test_an_undecided_text_follows_its_path_its_host_or_the_corpus(spark):
     weights = tuple(-6.0 if name == "symbols_per_word" else 0.0 for name in FEATURES)
-    sites = {"good.example/a": (38, 2), "good.example/ads": (4, 16), "spam.example/a": (2, 38), "tiny.example/a": (0, 1)}
-    pages = [(f"https://www.{site}/page", text) for site, (good, poor) in sites.items() for text in "a" * good + "#" * poor]
+    sites = {
+        "good.example/a": "a" * 38 + "#" * 2,
+        "good.example/ads": "a" * 4 + "#" * 16,
+        "spam.example/a": "a" * 2 + "#" * 38,
+        "tiny.example/a": "#",
+    }
+    pages = [(f"https://www.{site}/page", text) for site, texts in sites.items() for text in texts]
     probed = [*sites, "good.example/new", "new.example/a"]
     pages += [*((f"http://{site}/probe", "a #") for site in probed), (None, "a"), ("not a url", None)]
     docs = table(spark, [(None, *page, 1) for page in pages], doc_id="int64", url="string", text="string", host="int64")
