@@ -77,6 +77,5 @@ def _profiles(interactions: DataFrame) -> DataFrame:
 
 def _as_sparse_vector(dimensions: int) -> Column:
     """No built-in function makes sparse vectors, but the JSON reader does, from their stored layout."""
-    fields = {"type": F.lit(0), "size": F.lit(dimensions), "indices": F.col("profile.number"), "values": F.col("profile.share")}
-    stored = F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector")
-    return F.from_json(F.to_json(F.struct(stored)), T.StructType().add("vector", VectorUDT()))["vector"]
+    stored = F.expr(f"struct(0 AS type, {dimensions:d} AS size, profile.number AS indices, profile.share AS values)")
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), T.StructType().add("vector", VectorUDT()))["vector"]

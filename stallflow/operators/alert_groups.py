@@ -1,4 +1,4 @@
-"""Bundling the alerts that share some labels into messages, sent when the bundle changes and repeated while it lasts."""
+"""Bundling alerts that share some labels into messages, sent when a bundle changes and repeated while it lasts."""
 
 import math
 from collections.abc import Mapping
@@ -32,9 +32,9 @@ MESSAGE = f"""
 class Grouping:
     """Alerts that agree in the labels ``by``, of which ``cluster_name`` may be one, form a group.
 
-    A group opens when an alert fires after a step in which none did. It is checked ``wait_seconds`` later and then every
-    ``interval_seconds``, until a check finds nothing firing. A check sends a message if the firing alerts have changed, or
-    if the last message is ``repeat_seconds`` old.
+    A group opens when an alert fires after a step in which none did. It is checked ``wait_seconds`` later and then
+    every ``interval_seconds``, until a check finds nothing firing. A check sends a message if the firing alerts have
+    changed, or if the last message is ``repeat_seconds`` old.
     """
 
     by: tuple[str, ...] = ("alertname",)
@@ -51,8 +51,13 @@ def messages(states: DataFrame, rule: AlertRule, grouping: Grouping) -> DataFram
     labels = {name: F.lit(value) for name, value in rule.all_labels().items()}
     fields = labels | {"cluster_name": F.col("cluster_name"), "value": F.col("value")}
     group_key = F.concat_ws(",", *(F.concat(F.lit(f"{name}="), fields[name]) for name in grouping.by if name in fields))
-    times = {"step": F.unix_seconds("step_start"), "firing_since": F.unix_seconds("active_since") + rule.seconds_to_fire}
-    firing = states.where("state = 'firing'").withColumns({"group_key": group_key, **times})
+    firing = states.where("state = 'firing'").withColumns(
+        {
+            "group_key": group_key,
+            "step": F.unix_seconds("step_start"),
+            "firing_since": F.unix_seconds("active_since") + rule.seconds_to_fire,
+        }
+    )
     (last_step,) = single_row(states.agg(F.max(F.unix_seconds("step_start"))))
     seen = _checks(_with_openings(firing, rule.step_seconds), rule.step_seconds, grouping)
     seen = materialize(seen.where(F.unix_seconds("sent_at") < F.lit(last_step) + rule.step_seconds))

@@ -65,8 +65,8 @@ def _distinct_words(counts: DataFrame) -> DataFrame:
 def _popular_names(asked: DataFrame, matches: DataFrame, limit: int) -> DataFrame:
     """The names that match the most clients.
 
-    A name has at most the sum of its words' clients. The names that lead by this bound are counted exactly, and then only
-    those whose bound reaches the least of these counts, so most pairs of client and name are never listed.
+    A name has at most the sum of its words' clients. The names that lead by this bound are counted exactly, and then
+    only those whose bound reaches the least of these counts, so most pairs of client and name are never listed.
     """
 
     def counted(names: DataFrame) -> DataFrame:

@@ -72,9 +72,10 @@ def rank_products(searches: DataFrame, products: DataFrame, limit: int = 10) ->
 def _contenders(queries: DataFrame, postings: DataFrame, limit: int) -> DataFrame:
     """Each query with every product that can be among its best, by score bounds (Turtle and Flood, 1995).
 
-    Scoring the best products of each word alone gives a threshold that the last of the best must reach. With the query's
-    words in the order of their greatest weights, a product scores at most its weight for the last word it holds plus the
-    greatest weights of all words before that. Postings for which this falls short of the threshold are never listed.
+    Scoring the best products of each word alone gives a threshold that the last of the best must reach. With the
+    query's words in the order of their greatest weights, a product scores at most its weight for the last word it holds
+    plus the greatest weights of all words before that. Postings for which this falls short of the threshold are never
+    listed.
     """
     heads = materialize(first_rows_per_key(postings, ["word"], [F.desc("weight"), "seq"], limit))
     asked = queries.withColumn("word", F.explode("words"))

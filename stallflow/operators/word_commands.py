@@ -109,7 +109,7 @@ def replay(commands: DataFrame, initial_words: DataFrame) -> Replay:
 
 
 def chat_calls(commands: DataFrame) -> DataFrame:
-    """Each call to the chat word service with its ``status``, and the ``action`` and ``word`` that it publishes, if any.
+    """Each call to the chat word service with its ``status``, and any ``action`` and ``word`` that it publishes.
 
     An addition strips its word and a removal doesn't. Both publish whether or not the word is listed.
     """

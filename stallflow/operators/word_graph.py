@@ -55,8 +55,9 @@ def _neighbour_counts(members: DataFrame) -> DataFrame:
         .selectExpr("word", "largest.basket AS home", "largest.size - 1 AS at_home", "monotonically_increasing_id() id")
     )
     numbered = reusable(lookup(members, largest, ["word"], ["basket"]).select("basket", "id", "home"))
-    met = fan_out(numbered.where("basket != home"), numbered.selectExpr("basket", "id AS other"), "basket", "id", "other")
-    housemates = numbered.selectExpr("basket AS home", "id AS other")
+    others = numbered.selectExpr("basket", "id AS other")
+    met = fan_out(numbered.where("basket != home"), others, "basket", "id", "other")
+    housemates = others.withColumnRenamed("basket", "home")
     strangers = met.drop("basket").distinct().join(housemates, ["home", "other"], "left_anti").groupBy("id").count()
     return largest.join(strangers, "id", "left").selectExpr("word", "at_home + zeroifnull(count) AS neighbours")
 

@@ -87,7 +87,8 @@ def lake_recommender(
     products.append_missing(allowed, "seq")
     searches.append_missing(_keyword_searches(spark, data_dir), "seq")
     version = input_version(searches.read(), products.read(), read_table(spark, data_dir, "word_updates"))
-    return _publish_best(workspace, searches.read(), products.read().join(withdrawn, "seq", "left_anti"), topic, version)
+    on_offer = products.read().join(withdrawn, "seq", "left_anti")
+    return _publish_best(workspace, searches.read(), on_offer, topic, version)
 
 
 @scratch_scope()
@@ -128,7 +129,7 @@ def recommendation_backtest(
     workspace: Workspace | None = None,
     split: datetime = datetime(2025, 1, 4, tzinfo=UTC),
 ) -> DataFrame:
-    """How well each client's earlier recommendations anticipate its later searches, against the same list for everyone."""
+    """How well each client's earlier recommendations anticipate its later searches, against one list for everyone."""
     workspace = workspace or Workspace.scratch(spark)
     searches, products = _keyword_searches(spark, data_dir), read_table(spark, data_dir, "product_events")
     outcomes = workspace.save("backtest", backtest.outcomes(searches, products, split))
@@ -151,7 +152,9 @@ def search_word_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_graph.rank_words(_keyword_searches(spark, data_dir))
 
 
-def _publish_best(workspace: Workspace, searches: DataFrame, products: DataFrame, topic: str, version: str) -> DataFrame:
+def _publish_best(
+    workspace: Workspace, searches: DataFrame, products: DataFrame, topic: str, version: str
+) -> DataFrame:
     """Store each client's list, and publish the lists unless those of the same input version were published before."""
     best = recommendations.best_per_client(recommendations.word_counts(searches), products)
     stored = workspace.save("recommendations", best)

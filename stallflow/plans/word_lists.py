@@ -92,7 +92,7 @@ def word_commands_to_gate(spark: SparkSession, data_dir: str, workspace: Workspa
 def chat_word_commands(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, topic: str = topic_names.CHAT_WORD_UPDATES
 ) -> DataFrame:
-    """Publish the new calls on the chat word list, store the list that the topic gives, and return each call's effect."""
+    """Publish the new calls on the chat word list, store the resulting list, and return each call's effect."""
     workspace = workspace or Workspace.scratch(spark)
     calls = word_commands.chat_calls(read_table(spark, data_dir, "word_commands"))
     initial = word_lists.current_words(read_table(spark, data_dir, "word_updates"), word_lists.CHAT)

@@ -1,7 +1,7 @@
 """Folders into which shops and other senders drop their files.
 
-Spark's file sources pass over empty files and names that start with a dot or an underscore, and fail on a colon. Senders
-use all of these, so the folder is listed into a table, and executors open the files themselves.
+Spark's file sources pass over empty files and names that start with a dot or an underscore, and fail on a colon.
+Senders use all of these, so the folder is listed into a table, and executors open the files themselves.
 """
 
 import re

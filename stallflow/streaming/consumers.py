@@ -80,7 +80,8 @@ class ConsumerGroup(LogConsumer):
         """
         if self.start_position == "latest":
             moment = log.sparkSession.range(1, numPartitions=1).select(F.lit(joined_at).alias("joined_at"))
-            (self._joined_at,) = single_row(AppendTable(self.tables / "joined", "joined_at timestamp").append(moment, 0))
+            first_moment = AppendTable(self.tables / "joined", "joined_at timestamp").append(moment, 0)
+            (self._joined_at,) = single_row(first_moment)
             if self._joined_at:
                 self._fix_starts(log)
             else:

@@ -106,8 +106,8 @@ class ShopPublisher(DropFolderJob):
 
     def invalid_files(self) -> DataFrame:
         """The files that the latest scan could not read, with the reason as ``status``."""
-        latest = self.outcomes.read().where(F.col("scan_no") == len(self.scans.batches()))
-        return latest.where(F.col("status").isin(shop_files.INVALID, shop_files.TOO_LARGE)).select("file_name", "status")
+        latest = self.outcomes.read().where(F.col("scan_no") == len(self.scans.batches())).select("file_name", "status")
+        return latest.where(F.col("status").isin(shop_files.INVALID, shop_files.TOO_LARGE))
 
     def due(self, listed: DataFrame) -> DataFrame:
         return listed.where(~F.col("file_name").contains(self.processed_suffix))
@@ -181,7 +181,7 @@ class CsvPublisher(DropFolderJob):
 
     def _publish_rows(self, files: DataFrame, batch_id: int) -> None:
         rows = csv_records(files, self.schema.names)
-        unreadable = files.where("content IS NULL").selectExpr("file_path", "content AS record", "'encoding' AS problem")
+        unreadable = files.where("content IS NULL").select("file_path", "content", F.lit("encoding"))
         problem = F.coalesce(F.when(F.isnotnull(MALFORMED), "field_count"), *map(_field_problem, self.schema))
         value = json_record(*(_typed(field).alias(field.name) for field in self.schema))
         text = F.coalesce(MALFORMED, F.to_csv(F.struct(*self.schema.names)))

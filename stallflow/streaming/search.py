@@ -122,9 +122,9 @@ class ClientSessions(StreamJob):
 class LiveRecommendations(StreamJob):
     """Keeps each client's best keyword recommendations current as searches arrive, and publishes the changed lists.
 
-    The state is how often each client searched each word and how often each word matches each name, which is far smaller
-    than all scores. The lists of the clients in a batch are worked out from that, so a name that dropped out of a list
-    returns with its full count. Product texts are only searched for new words, or if the products are new.
+    The state is how often each client searched each word and how often each word matches each name, which is far
+    smaller than all scores. The lists of the clients in a batch are worked out from that, so a name that dropped out of
+    a list returns with its full count. Product texts are only searched for new words, or if the products are new.
     """
 
     def __init__(
@@ -178,8 +178,9 @@ class LiveRecommendations(StreamJob):
         products, known = self.products(), self._words.read(through=batch_id - 1)
         new_products = self._searched.take(products, batch_id)
         new_words = self._words.append(words.join(known, "spelling", "left_anti"), batch_id)
+        all_products = self._searched.through(products, batch_id)
         found = empty_frame(self.workspace.spark, self._matches.schema)
-        for some_words, some_products in ((known, new_products), (new_words, self._searched.through(products, batch_id))):
+        for some_words, some_products in ((known, new_products), (new_words, all_products)):
             if not some_words.isEmpty() and not some_products.isEmpty():
                 found = found.union(recommendations.keyword_matches(some_words, some_products).select(*found.columns))
         self._matches.upsert(found, batch_id)

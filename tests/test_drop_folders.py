@@ -115,7 +115,8 @@ def test_files_beyond_the_limits_of_a_variant_are_not_called_invalid(spark):
         SELECT file_name, concat('[', array_join(array_repeat({product}, copies), ','), ending) AS content
         FROM range(0, 1, 1, 1) LATERAL VIEW inline(array(
             ('many.json', 1000000, 140, ']'), ('long.json', 21000000, 1, ']'),
-            ('cut.json', 21000000, 1, ''), ('mixed.json', 21000000, 1, ',"{{}}"]'))) AS file_name, size, copies, ending""")
+            ('cut.json', 21000000, 1, ''), ('mixed.json', 21000000, 1, ',"{{}}"]')
+        )) AS file_name, size, copies, ending""")
     expected = [("published", 140), ("too_large", None), ("invalid", None), ("invalid", None)]
     assert_same_rows(audit(files).selectExpr("status", "array_size(items)"), expected)
 
