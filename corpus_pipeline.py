@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallflow.llm import decontamination, line_dedup, mixing, near_duplicates, quality_rules
-from stallflow.llm.corpus import WORD, packed, stored, unpacked
+from stallflow.llm.corpus import WORD, packed, unpacked
 from stallflow.llm.queries import TRAINING_MIXTURE
 from stallflow.operators.sizing import spread
+from stallflow.sources.scratch import scratch_folder, scratch_scope
 from stallflow.sources.tables import read_table
 
 
@@ -61,6 +62,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table ``documents``. Each result is stored in the shared checkpoint folder and reread."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        result = scratch_folder(spark, name).path
+        with scratch_scope():
+            stage(spark, docs, sf_dir).write.parquet(result)
+        docs = spark.read.parquet(result)
     return docs

@@ -20,8 +20,8 @@ from stallflow.sources.tables import read_table
 
 # Curated sources get more than their share of the corpus, and English half of every domain.
 TRAINING_MIXTURE = mixing.Mixture(
-    domains={"src1": "books", "src2": "books", "src3": "reference", "src4": "reference", "src5": "reference"},
-    weights={"domain": {"web": 0.6, "reference": 0.25, "books": 0.15}, "lang": {"en": 3}, "source": {"src3": 2}},
+    domains={"src1": "books", "src2": "books", "src3": "wiki", "src4": "wiki", "src5": "wiki"},
+    weights={"domain": {"web": 0.6, "wiki": 0.25, "books": 0.15}, "lang": {"en": 3}, "source": {"src3": 2}},
     max_epochs=2,
 )
 

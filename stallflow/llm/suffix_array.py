@@ -145,7 +145,7 @@ def _close_intervals(entries: list[tuple], is_last: bool) -> list[tuple]:
 
 
 def _numbered(ordered: DataFrame) -> DataFrame:
-    """Number sorted rows from 0 as ``slot``. The driver sees one count per partition."""
+    """Number sorted rows from 0 as ``slot``. Only one count per partition is collected."""
     rows = stored(ordered.withColumn("slot", F.monotonically_increasing_id()))
     rows = rows.withColumn("partition", F.shiftright("slot", _ROW_BITS))
     sizes = rows.groupBy("partition").count().toArrow().sort_by("partition")
