@@ -7,6 +7,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallflow import topic_names
 from stallflow.functions.text import lossy_text
 
 StartPosition = Literal["earliest", "latest"]
@@ -75,17 +76,21 @@ class Connection:
 
 @dataclass(frozen=True)
 class KafkaTopics:
-    """Reads and writes Kafka topics. A retried commit is sent again, so delivery is at least once."""
+    """Reads and writes Kafka topics. A retried commit is sent again, so delivery is at least once.
+
+    Name in ``unordered_topics`` those whose consumers don't need a key's records in order, so that hot keys can spread.
+    """
 
     spark: SparkSession
     connection: Connection
     group: str | None = None
     start: StartPosition = "earliest"
     max_records_per_batch: int | None = None
+    unordered_topics: tuple[str, ...] = (topic_names.SEARCHES,)
 
     def publish(self, records: DataFrame, commit: str) -> None:
         options = {"kafka.acks": "all", "kafka.enable.idempotence": "true", **self.connection.options()}
-        to_kafka_rows(records, commit).write.format("kafka").options(**options).save()
+        to_kafka_rows(records, commit, self.unordered_topics).write.format("kafka").options(**options).save()
 
     def read(self, *topics: str) -> DataFrame:
         return self._read(subscribe=",".join(topics))
@@ -139,12 +144,13 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def to_kafka_rows(records: DataFrame, commit: str) -> DataFrame:
+def to_kafka_rows(records: DataFrame, commit: str, unordered_topics: tuple[str, ...] = ()) -> DataFrame:
     """Outgoing records as the connector's rows. The commit travels as a header, so consumers can spot a resend.
 
-    Kafka keeps the order of one producer only, so each key is sent by a single task. Keyless records are spread.
+    Kafka keeps the order of one producer only, so each key is sent by a single task. Keyless records and those of
+    ``unordered_topics`` are spread.
     """
-    lane = F.when(F.isnull("record_key"), F.xxhash64("send_order"))
+    lane = F.when(F.isnull("record_key") | F.col("topic").isin(list(unordered_topics)), F.xxhash64("send_order"))
     own_headers = F.map_filter(F.coalesce("headers", F.create_map()), lambda name, _: name != "commit")
     headers = F.map_entries(F.map_concat(own_headers, F.create_map(F.lit("commit"), F.lit(commit))))
     return (
