@@ -141,7 +141,10 @@ class UpsertTable(MergeTable):
 
 
 class TakenEvents:
-    """Which events a job has taken up, and in which batch, as one bit per ``seq``. Events may arrive in any order."""
+    """Which events a job has taken up, and in which batch, as one bit per ``seq``. Events may arrive in any order.
+
+    New events show as blocks of seqs that have grown, so ``events`` must always hold all that were taken before.
+    """
 
     def __init__(self, folder: Folder):
         self._bitmaps = MergeTable(
@@ -163,11 +166,11 @@ class TakenEvents:
         marked = _from_first_block(events, grown).join(bitmaps, "_block", "left")
         return marked.where(~bitmap_holds("_taken", _bit())).select(*events.columns)
 
-    def take(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """Give the untaken events to a batch, unless it has its events already, and return the batch's events."""
+    def take(self, events: DataFrame, batch_id: int, wanted: Column | str = "true") -> DataFrame:
+        """Give the untaken, ``wanted`` events to a batch, unless it has its events already, and return its events."""
         if batch_id not in self.batches():
             taken = F.bitmap_construct_agg(_bit()).alias("_taken")
-            self._bitmaps.upsert(self.untaken(events).groupBy(_block()).agg(taken), batch_id)
+            self._bitmaps.upsert(self.untaken(events).where(wanted).groupBy(_block()).agg(taken), batch_id)
         return _marked_in(events, self._bitmaps.read_batch(batch_id))
 
     def through(self, events: DataFrame, batch_id: int) -> DataFrame:

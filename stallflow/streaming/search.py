@@ -1,6 +1,8 @@
 """Taking in searches, and keeping category lists, the search feed, client sessions and recommendations current."""
 
-from pyspark.sql import DataFrame
+from itertools import count
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallflow import topic_names
@@ -82,15 +84,10 @@ class SearchFeed(StreamJob):
         return intake.accepted_searches(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        gains, hour = categories.gains(self.products()), step_start("ts", 3600)
-        is_retry = batch_id in self._summed.batches()
-        new = self._summed.take(gains, batch_id)
-        self._hourly_gains.upsert(categories.summed_gains(new.withColumn("ts", hour)), batch_id)
-
-        first_hour, last_time = map(F.lit, single_row(batch.agg(F.min(hour), F.max("ts"))))
-        # A batch that is tried again finds the products that were stored since its first attempt untaken.
-        missed = self._summed.untaken(gains) if is_retry else gains.limit(0)
-        earlier = self._hourly_gains.read_unmerged().unionByName(missed).where(F.col("ts") < first_hour)
+        gains = categories.gains(self.products())
+        first_hour, last_time = map(F.lit, single_row(batch.agg(F.min(_hour()), F.max("ts"))))
+        self._sum_up(gains, F.col("ts") < first_hour)
+        earlier = self._hourly_gains.read_unmerged().where(F.col("ts") < first_hour)
         opening = categories.summed_gains(earlier.withColumn("ts", plus_seconds(first_hour.cast("timestamp"), -1)))
         recent = gains.where(F.col("ts").between(first_hour, last_time))
         self.feed.append(categories.answer_searches_as_of(batch, reusable(opening).unionByName(recent)), batch_id)
@@ -99,6 +96,14 @@ class SearchFeed(StreamJob):
         """A client's answered searches with the full lists that they saw."""
         return categories.with_product_lists(self.feed.read().where(F.col("client_id") == client_id), self.products())
 
+    def _sum_up(self, gains: DataFrame, wanted: Column) -> None:
+        """Add the ``wanted`` gains that the hourly sums lack, after finishing an addition that was stopped."""
+        for number in count(self._hourly_gains.next_batch()):
+            if number not in self._summed.batches() and self._summed.untaken(gains).where(wanted).isEmpty():
+                return
+            new = self._summed.take(gains, number, wanted)
+            self._hourly_gains.upsert(categories.summed_gains(new.withColumn("ts", _hour())), number)
+
 
 class ClientSessions(StreamJob):
     """Keeps each client's session times and request counters in ``sessions``. Sessions never expire."""
@@ -186,5 +191,9 @@ class LiveRecommendations(StreamJob):
         self._matches.upsert(found, batch_id)
 
 
+def _hour() -> Column:
+    return step_start("ts", 3600)
+
+
 def _as_rows(lists: DataFrame) -> DataFrame:
     return lists.select("client_id", F.inline("best"))

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallflow import topic_names
@@ -118,13 +118,13 @@ class Catalog:
         first, last = self._taken.untaken(events).agg(F.min("seq"), F.max("seq")).first()
         if first is not None:
             for through_seq in sorted({first + (last - first) * part // batches for part in range(1, batches + 1)}):
-                self.merge(events.where(F.col("seq") <= through_seq))
+                self.merge(events, F.col("seq") <= through_seq)
         return self
 
-    def merge(self, events: DataFrame) -> None:
-        """Merge the new ones among ``events`` as one batch."""
+    def merge(self, events: DataFrame, wanted: Column | str = "true") -> None:
+        """Merge the new, ``wanted`` events of the whole log as one batch."""
         batch_id = self.entries.next_batch()
-        batch = self._taken.take(events, batch_id)
+        batch = self._taken.take(events, batch_id, wanted)
         self.quarantine.append(batch.where(~catalog.has_key()), batch_id)
         self.entries.upsert(catalog.newest_entries(catalog.as_entries(batch)), batch_id)
 

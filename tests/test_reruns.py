@@ -20,13 +20,13 @@ def published_updates(workspace, topic: str) -> list[tuple[str, str]]:
 
 
 def test_products_that_arrive_later_with_lower_seqs_are_taken_up(spark, inbox, workspace):
-    for run, seq in enumerate((100_000, 5)):
-        inbox.add("product_events", events([{**LAMP, "product_id": str(seq), "ts": at(0)}], seq))
+    for run, seqs in enumerate([(10, 100_000), (5,)]):
+        inbox.add("product_events", [{**LAMP, "seq": seq, "product_id": str(seq), "ts": at(0)} for seq in seqs])
         inbox.add("search_requests", events([{"id_client": "ann", "word_search": "Home", "ts": at(9000)}], run))
         feed = JOBS["search_feed_stream"](spark, inbox.path, workspace)
         catalog = JOBS["catalog_upsert"](spark, inbox.path, workspace)
-    assert values_of(feed, "total_products") == [1, 2]
-    assert values_of(catalog, "seq") == [5, 100_000]
+    assert values_of(feed, "total_products") == [2, 3]
+    assert values_of(catalog, "seq") == [5, 10, 100_000]
 
 
 def test_a_product_that_is_banned_after_landing_is_no_longer_recommended(spark, inbox, workspace):
