@@ -1,13 +1,14 @@
 """Candidates for a set similarity join from chosen-path trees (Christiani, Pagh and Sivertsen, ICDE 2018).
 
-Each node of a tree picks a few places of the MinHash signature, and sends a set to the child named by its token at each.
-It picks ``1 / similarity`` places on average, so a pair at the threshold expects to stay together in one node per level
-while less similar pairs part. A node that is small enough is a leaf, and all its pairs are compared.
+Each node of a tree picks a few places of the MinHash signature, and sends a set to the child named by its token at
+each. It picks ``1 / similarity`` places on average, so a pair at the threshold expects to stay together in one node per
+level while less similar pairs part. A node that is small enough is a leaf, and all its pairs are compared.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallflow.llm.batches import GOLDEN, Texts, chunks, mix, owners_of, places_within, whole_groups
-from stallflow.llm.corpus import grouped, stored
+from stallflow.llm.corpus import grouped, joined_to_totals, stored
 from stallflow.llm.linking import least_connected
 from stallflow.llm.shingles import SIGNATURE_TOKENS
 
-# A set's id, the id of its first document, and its number of shingles.
-MEMBER = ["set", "doc", "size"]
+# Few sets get past the first level, so later passes can afford to look this many levels ahead.
+_LEVELS_PER_PASS = 5
 
-# Few sets get past the first level, so later passes can afford to look several levels ahead.
-_LEVELS_PER_PASS = (1, 2, 5)
+# Trees are deep enough to bring all sets down to one leaf's worth, if they have no more than this share in common.
+_PARTED_SIMILARITY = 0.4
 
 # A leaf rules out the pairs whose signatures agree this many standard deviations less than at the threshold.
 _DEVIATIONS = 4.5
@@ -34,14 +35,18 @@ class Forest:
     """Enough trees to find a pair of exactly ``similarity`` with probability ``recall``, even at the deepest level."""
 
     similarity: float
+    sets: int
     recall: float = 0.9999
     leaf_size: int = 256
     seed: int = 0
 
+    def depth(self) -> int:
+        return math.ceil(math.log(self.leaf_size / max(self.sets, self.leaf_size + 1), _PARTED_SIMILARITY))
+
     def trees(self) -> int:
         whole, fraction = divmod(1 / self.similarity, 1)
         lost = 0.0
-        for _ in range(sum(_LEVELS_PER_PASS)):
+        for _ in range(self.depth()):
             lost_in_child = 1 - self.similarity * (1 - lost)
             lost = lost_in_child**whole * (1 - fraction + fraction * lost_in_child)
         return math.ceil(math.log(1 - self.recall, lost)) if lost else 1
@@ -60,7 +65,7 @@ class Forest:
             yield pa.record_batch({"set": batch["set"].take(owners), **path})
 
     def likely_groups(self, batch: pa.RecordBatch, leaf_sizes: np.ndarray) -> pa.RecordBatch:
-        """Compare all pairs of each leaf by size and sketch. Sets that likely pairs connect get the least as ``hub``."""
+        """Compare all pairs of each leaf by size and sketch. The least of the sets that they connect is the ``hub``."""
         sketches, sizes = Texts.of(batch["sketch"]).data.reshape(len(batch), -1), batch["size"].to_numpy()
         expected = SIGNATURE_TOKENS * self.similarity
         enough = expected - _DEVIATIONS * math.sqrt(expected * (1 - self.similarity))
@@ -72,54 +77,53 @@ class Forest:
             pair = pair[:, sizes[pair].min(axis=0) + 1 > self.similarity * sizes[pair].max(axis=0)]
             pairs.append(pair[:, (sketches[pair[0]] == sketches[pair[1]]).sum(axis=1, dtype=np.uint8) >= enough])
         hubs = least_connected(len(batch), *np.concatenate(pairs, axis=1))
-        return batch.select(MEMBER).append_column("hub", batch["set"].take(hubs)).filter(np.bincount(hubs)[hubs] > 1)
+        members = batch.select(["set", "size"]).append_column("hub", batch["set"].take(hubs))
+        return members.filter(np.bincount(hubs)[hubs] > 1)
 
 
 def candidate_groups(sets: DataFrame, forest: Forest) -> DataFrame:
-    """Rows of ``MEMBER`` and ``hub``, such that two similar sets share a hub with the forest's recall.
+    """Each ``set`` that may have a link, with its ``size`` and its ``hubs``. Similar sets share one, with high recall.
 
-    ``sets`` has ``MEMBER``, the tokens as ``signature`` and one byte of each as ``sketch``. Pairs never leave a task, and
-    leaves of different trees that find the same group give the same rows. A node that is still too large at the deepest
-    level is a mass of near copies, and becomes a group whole.
+    ``sets`` also has the tokens as ``signature`` and one byte of each as ``sketch``. Pairs never leave a task, and
+    leaves of different trees that find the same group give it the same hub. A node that is still too large at the
+    deepest level is a mass of near copies, and becomes a group whole.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (forest.likely_groups(batch, sizes) for batch, sizes in whole_groups(batches, "node"))
 
     roots = F.array(*(F.xxhash64(F.lit(forest.seed), F.lit(tree)) for tree in range(forest.trees())))
-    frontier, leaves = sets.withColumn("nodes", roots), None
-    for levels in _LEVELS_PER_PASS:
-        placed = stored(_branch(frontier, forest, levels))
-        leaves = placed if leaves is None else leaves.union(placed)
-        crowded = placed.select("set", "nodes").where(F.size("nodes") > 0)
-        frontier = sets.join(crowded.hint("shuffle_hash"), "set")
-        if is_complete := crowded.isEmpty():
+    frontier, members, depth = sets.withColumn("nodes", roots), [], 0
+    while True:
+        levels = min(_LEVELS_PER_PASS, forest.depth() - depth) if depth else 1
+        placed, depth = stored(_branch(frontier, forest, levels)), depth + levels
+        members.append(placed.select("set", "size", "sketch", F.explode("leaves").alias("node")))
+        frontier = placed.where(F.size("nodes") > 0)
+        if depth == forest.depth() or frontier.isEmpty():
             break
 
-    members = sets.join(leaves.hint("shuffle_hash"), "set").select(*MEMBER, "sketch", F.explode("leaves").alias("node"))
-    by_leaf = grouped(members, "node").sortWithinPartitions("node", "set")
-    groups = by_leaf.mapInArrow(compare, "set long, doc long, size long, hub long")
-    if not is_complete:
-        masses = stored(frontier.select(*MEMBER, F.explode("nodes").alias("node")))
-        hubs = stored(masses.groupBy("node").agg(F.min("set").alias("hub")))
-        groups = groups.unionByName(masses.join(hubs, "node").drop("node"))
-    return groups.distinct()
+    by_leaf = grouped(reduce(DataFrame.union, members), "node").sortWithinPartitions("node", "set")
+    groups = by_leaf.mapInArrow(compare, "set long, size long, hub long")
+    with_masses = groups.union(frontier.select("set", "size", F.explode("hubs")))
+    return with_masses.groupBy("set").agg(F.max("size").alias("size"), F.collect_set("hub").alias("hubs"))
 
 
 def _branch(frontier: DataFrame, forest: Forest, levels: int) -> DataFrame:
-    """For each set, the ``leaves`` that it shares with others within ``levels``, and the ``nodes`` still too large."""
+    """Each set's shared ``leaves`` within ``levels``, and its ``nodes`` still too large, with their ``hubs``."""
 
     def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches, "signature"):
             yield from forest.descendants(chunk, levels)
 
     layout = "set long, parent long, node long, level long"
-    steps = stored(frontier.select("set", "signature", "nodes").mapInArrow(descend, layout))
-    shared = stored(steps.groupBy("node").count().where("count > 1"))
-    visit = F.struct("parent", "node", "level", (F.col("count") > forest.leaf_size).alias("is_large"))
-    visits = steps.join(shared.hint("shuffle_hash"), "node").groupBy("set").agg(F.collect_list(visit).alias("visits"))
-    return visits.withColumn("large", F.expr("filter(visits, v -> v.is_large).node")).selectExpr(
-        "set",
-        "filter(visits, v -> NOT v.is_large AND (v.level = 1 OR array_contains(large, v.parent))).node AS leaves",
-        f"filter(visits, v -> v.is_large AND v.level = {levels}).node AS nodes",
+    steps = frontier.select("set", "signature", "nodes").mapInArrow(descend, layout)
+    sized = steps.groupBy("node").agg(F.count("*").alias("sets"), F.min("set").alias("hub"))
+    visit = F.struct("parent", "node", "level", "hub", (F.col("sets") > forest.leaf_size).alias("is_large"))
+    shared = joined_to_totals(steps, sized.where("sets > 1"), "node")
+    visits = shared.groupBy("set").agg(F.collect_list(visit).alias("visits")).hint("shuffle_hash")
+    large = frontier.join(visits, "set").withColumn("large", F.expr("filter(visits, v -> v.is_large)"))
+    return large.withColumn("last", F.expr(f"filter(large, v -> v.level = {levels})")).selectExpr(
+        *("set", "size", "sketch", "last.node AS nodes", "last.hub AS hubs"),
+        "if(size(last) > 0, signature, NULL) AS signature",
+        "filter(visits, v -> NOT v.is_large AND (v.level = 1 OR array_contains(large.node, v.parent))).node AS leaves",
     )

@@ -1,10 +1,13 @@
 """Connected components named by their least member, within a task and across the cluster."""
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallflow.llm.corpus import stored
+from stallflow.llm.corpus import joined_to_totals, stored
 
 
 def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -19,24 +22,35 @@ def least_connected(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarra
     return labels
 
 
-def least_reachable(links: DataFrame) -> DataFrame:
+def least_reachable(links: DataFrame, links_per_task: int) -> DataFrame:
     """Rewrite links from a ``doc`` to a lesser ``parent`` until each doc has one, to the least doc that it can reach.
 
-    In a pass, each doc keeps its least parent and hands its other links to that one, and every link skips ahead to its
+    Each task first settles the links that it holds, at most ``links_per_task``. If there were several tasks, passes
+    follow: each doc keeps its least parent and hands its other links to that one, and every link skips ahead to its
     parent's parent. Chains halve each time, stars are finished at once, and the number of links never grows. Nothing is
     grouped by parent, so a component of any size spreads over all tasks.
     """
+
+    def settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ends = np.concatenate([np.empty((2, 0), np.int64), *(np.stack(batch.columns) for batch in batches)], axis=1)
+        docs, numbered = np.unique(ends, return_inverse=True)
+        parents = docs[least_connected(len(docs), *numbered.reshape(2, -1))]
+        yield pa.record_batch({"doc": docs, "parent": parents}).filter(docs > parents)
+
     links = stored(links)
-    while True:
-        parents = links.groupBy("doc").agg(F.collect_set("parent").alias("parents"), F.min("parent").alias("least"))
-        # Giving this side a shuffle of its own lets Spark split the partition of a parent with very many links.
-        grandparents = parents.select(F.bitwise_not("doc").alias("key"), F.col("least").alias("grandparent"))
-        listed = parents.select("doc", "least", F.explode("parents").alias("parent"))
-        known = listed.join(grandparents, F.bitwise_not("parent") == F.col("key"), "left")
-        is_least = F.col("parent") == F.col("least")
-        ends = F.when(is_least, F.col("doc")).otherwise(F.col("least")), F.coalesce("grandparent", "parent")
-        moved = (~is_least | F.isnotnull("grandparent")).alias("moved")
-        rewritten = known.select(F.greatest(*ends).alias("doc"), F.least(*ends).alias("parent"), moved)
-        links = stored(rewritten.where("doc != parent"))
-        if links.where("moved").isEmpty():
-            return links.drop("moved")
+    tasks = 1 + links.count() // links_per_task
+    links, is_settled = stored(links.repartition(tasks).mapInArrow(settle, "doc long, parent long")), tasks == 1
+    while not is_settled:
+        rewritten = stored(_rewritten(links))
+        links, is_settled = rewritten.drop("moved"), rewritten.where("moved").isEmpty()
+    return links
+
+
+def _rewritten(links: DataFrame) -> DataFrame:
+    parents = links.groupBy("doc").agg(F.collect_set("parent").alias("parents"), F.min("parent").alias("least"))
+    listed = parents.select("doc", "least", F.explode("parents").alias("parent"))
+    known = joined_to_totals(listed, parents.selectExpr("doc AS parent", "least AS grandparent"), "parent", "left")
+    is_least = F.col("parent") == F.col("least")
+    ends = F.when(is_least, F.col("doc")).otherwise(F.col("least")), F.coalesce("grandparent", "parent")
+    moved = (~is_least | F.isnotnull("grandparent")).alias("moved")
+    return known.select(F.greatest(*ends).alias("doc"), F.least(*ends).alias("parent"), moved).where("doc != parent")

@@ -5,7 +5,7 @@ distinct sets into groups of candidates, and links are confirmed on the full set
 reports only the links that connect it, so the output never grows with the square of a group.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallflow.llm.batches import binary_rows, chunks, offsets_of, whole_groups
-from stallflow.llm.chosen_path import MEMBER, Forest, candidate_groups
+from stallflow.llm.chosen_path import Forest, candidate_groups
 from stallflow.llm.corpus import grouped, packed, per_text, stored, unpacked
 from stallflow.llm.linking import least_connected, least_reachable
 from stallflow.llm.shingles import ShingleSets
@@ -27,8 +27,8 @@ _LEAST_WEIGHT = 512
 class Similarity:
     """Sets of ``shingle_words``-word shingles are linked if their intersection is ``percent`` of their union or more.
 
-    ``recall`` is the chance of finding a link right at the threshold. ``leaf_size`` and ``block_shingles`` bound what
-    one task compares at once.
+    ``recall`` is the chance of finding a link right at the threshold. The other three bound what one task handles at
+    once.
     """
 
     shingle_words: int = 5
@@ -36,6 +36,7 @@ class Similarity:
     recall: float = 0.9999
     leaf_size: int = 256
     block_shingles: int = 1 << 18
+    links_per_task: int = 1 << 20
 
 
 def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -56,14 +57,14 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     summaries = stored(texts.select("set", "doc", summary.alias("summary")).select("set", "doc", "summary.*"))
 
     linkable = summaries.where("doc IS NOT NULL AND size > 0")
-    firsts = stored(linkable.groupBy("fingerprint").agg(F.min("doc").alias("parent"), F.min_by("set", "doc").alias("set")))
-    copies = linkable.join(firsts.hint("shuffle_hash"), "fingerprint").where("doc > parent").select("doc", "parent")
-    sets = stored(linkable.join(firsts.hint("shuffle_hash"), "set", "semi").drop("fingerprint").dropDuplicates(["set"]))
-    groups = stored(candidate_groups(sets, Forest(similarity.percent / 100, similarity.recall, similarity.leaf_size)))
-    candidates = groups.select("set").distinct().hint("shuffle_hash")
-    candidate_texts = stored(texts.join(candidates, "set", "semi").dropDuplicates(["set"]))
-
-    parents = _link_groups(groups, copies, lambda tiles: _confirm(tiles, candidate_texts, similarity), similarity)
+    first = F.min(F.struct("doc", "set", "size", "signature", "sketch")).alias("first")
+    sets = stored(linkable.groupBy("fingerprint").agg(first).select("fingerprint", "first.*"))
+    firsts = sets.selectExpr("fingerprint", "doc AS parent").hint("shuffle_hash")
+    copies = linkable.join(firsts, "fingerprint").where("doc > parent").select("doc", "parent")
+
+    forest = Forest(similarity.percent / 100, sets.count(), similarity.recall, similarity.leaf_size)
+    candidates = stored(texts.join(candidate_groups(sets, forest).hint("shuffle_hash"), "set").dropDuplicates(["set"]))
+    parents = _link_groups(candidates, copies, similarity)
     return summaries.join(parents, "doc", "left").selectExpr(
         "doc AS doc_id", "size AS n_shingles", "coalesce(parent, doc) AS component_id", "parent IS NULL AS kept"
     )
@@ -78,52 +79,53 @@ def without_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity
     return unpacked(rows.join(dropped.hint("shuffle_hash"), "place", "anti").dropDuplicates(["place", "version"]))
 
 
-def _link_groups(
-    groups: DataFrame, copies: DataFrame, confirm: Callable[[DataFrame], DataFrame], similarity: Similarity
-) -> DataFrame:
+def _link_groups(candidates: DataFrame, copies: DataFrame, similarity: Similarity) -> DataFrame:
     """The components that the links within each group make, together with ``copies``.
 
-    A group that fits one block is one tile. A larger one is dealt into blocks in two independent ways, which connects the
-    bulk of its near copies at linear cost. Only the sets left outside that bulk then have to meet every block.
+    A group that fits one block is one tile. A larger one is dealt into blocks in two independent ways, which connects
+    the bulk of its near copies at linear cost. Only the sets left outside that bulk then have to meet every block.
     """
 
     def blocks(members: Column) -> Column:
         weight = F.when(members, F.greatest("size", F.lit(_LEAST_WEIGHT)))
         return F.least(F.ceil(F.sum(weight) / similarity.block_shingles), F.count(weight))
 
+    groups = candidates.withColumn("hub", F.explode("hubs"))
     large = stored(groups.groupBy("hub").agg(blocks(F.lit(True)).alias("blocks")).where("blocks > 1"))
-    dealt = groups.join(large, "hub", "left").withColumn("deal", F.explode_outer(F.nvl2("blocks", F.lit([1, 2]), F.lit(None))))
+    deals = F.explode_outer(F.when(F.isnotnull("blocks"), F.lit([1, 2])))
     tile = F.xxhash64("hub", "deal", F.pmod(F.xxhash64("hub", "deal", "set"), "blocks"))
-    parents = least_reachable(confirm(dealt.select("set", tile.alias("tile"))).union(copies))
+    links = _confirm(groups.join(large, "hub", "left").withColumn("deal", deals), tile, similarity)
+    parents = least_reachable(links.union(copies), similarity.links_per_task)
     if large.isEmpty():
         return parents
 
-    members = groups.join(large, "hub", "semi").join(parents, "doc", "left")
-    members = stored(members.withColumn("parent", F.coalesce("parent", "doc")))
+    placed = groups.join(large, "hub", "semi").join(parents, "doc", "left")
+    members = placed.select("hub", "set", "size", F.coalesce("parent", "doc").alias("parent"))
     bulk = F.max_by("parent", F.struct("count", "parent")).alias("bulk")
     divided = members.groupBy("hub", "parent").count().groupBy("hub").agg(bulk, F.count("*").alias("parts"))
     rest = members.join(stored(divided.where("parts > 1")), "hub")
-    rest = stored(rest.select(*MEMBER, "bulk", (F.col("parent") != F.col("bulk")).alias("outside")).distinct())
+    rest = stored(rest.select("set", "size", "bulk", (F.col("parent") != F.col("bulk")).alias("outside")).distinct())
     outside = F.col("outside")
     grids = stored(rest.groupBy("bulk").agg(blocks(outside).alias("outer"), blocks(~outside).alias("inner")))
     # Blocks of the bulk have negative numbers, and never meet each other.
     own = F.when(outside, F.pmod("set", "outer")).otherwise(-1 - F.pmod("set", "inner"))
     other = F.explode(F.sequence(F.when(outside, -F.col("inner")).otherwise(0), F.col("outer") - 1))
-    meetings = rest.join(grids, "bulk").select("set", "bulk", own.alias("own"), other.alias("other"))
-    tile = F.xxhash64("bulk", F.least("own", "other"), F.greatest("own", "other"))
-    return least_reachable(confirm(meetings.select("set", tile.alias("tile"))).union(parents))
+    meetings = candidates.join(rest.join(grids, "bulk"), "set").withColumn("other", other)
+    links = _confirm(meetings, F.xxhash64("bulk", F.least(own, "other"), F.greatest(own, "other")), similarity)
+    return least_reachable(links.union(parents), similarity.links_per_task)
 
 
-def _confirm(tiles: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _confirm(members: DataFrame, tile: Column, similarity: Similarity) -> DataFrame:
     """Compare the full sets of each tile, and link every document to the least one that it is connected to there."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, sizes in whole_groups(chunks(batches), "tile"):
             tile_sets = ShingleSets.of(batch["text"], similarity.shingle_words).split(sizes)
-            pairs = [first + np.stack(sets.similar_pairs(similarity.percent)) for first, sets in zip(offsets_of(sizes), tile_sets)]
+            within_tiles = (np.stack(sets.similar_pairs(similarity.percent)) for sets in tile_sets)
+            pairs = [first + own for first, own in zip(offsets_of(sizes), within_tiles)]
             ids = batch["doc"].to_numpy()
             parents = ids[least_connected(len(batch), *np.concatenate(pairs, axis=1))]
             yield pa.record_batch({"doc": ids, "parent": parents}).filter(ids > parents)
 
-    members = texts.join(tiles.hint("shuffle_hash"), "set").select("tile", "doc", "text")
-    return grouped(members, "tile").sortWithinPartitions("tile", "doc").mapInArrow(link, "doc long, parent long")
+    tiles = grouped(members.select(tile.alias("tile"), "doc", "text"), "tile").sortWithinPartitions("tile", "doc")
+    return tiles.mapInArrow(link, "doc long, parent long")

@@ -12,6 +12,8 @@ from stallflow.llm.shingles import ShingleSets
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCS, Prose, corpus, passes_through, rows_of, table
 
+TIGHT_LIMITS = {"leaf_size": 4, "block_shingles": 5_000, "links_per_task": 150}
+
 
 def families() -> list:
     """Edited copies on both sides of the threshold, one family with a third of the rows, and a chain."""
@@ -30,12 +32,13 @@ def families() -> list:
     return [*enumerate(texts), *ODD_DOCS, (9100, texts[0]), (9100, texts[1]), (None, texts[2]), (9101, None)]
 
 
-@pytest.mark.parametrize("limits", [{}, {"leaf_size": 4, "block_shingles": 5_000}], ids=["roomy", "crowded"])
+@pytest.mark.parametrize("limits", [{}, TIGHT_LIMITS], ids=["roomy", "crowded"])
 def test_groups_equal_comparing_all_pairs(spark, limits):
     docs = families()
     groups = duplicate_groups(corpus(spark, docs), Similarity(shingle_words=3, percent=85, **limits))
     least = brute_force.components(docs, 3, 85)
-    expected = [(own, len(brute_force.shingle_set(text, 3)), least.get(own), least.get(own) == own) for own, text in docs]
+    sizes = [(doc_id, len(brute_force.shingle_set(text, 3))) for doc_id, text in docs]
+    expected = [(doc_id, size, least.get(doc_id), least.get(doc_id) == doc_id) for doc_id, size in sizes]
     assert sorted(map(tuple, groups.collect()), key=repr) == sorted(expected, key=repr)
 
 
@@ -50,11 +53,13 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
 
 
 def test_pairs_at_the_threshold_share_a_deepest_node_with_the_promised_recall():
-    forest, pairs = Forest(similarity=0.8, recall=0.95), 400
-    texts = [" ".join(f"{pair}.{word}" for word in range(first, first + 90)) for pair in range(pairs) for first in (0, 10)]
+    forest, pairs = Forest(similarity=0.8, sets=300_000, recall=0.95), 400
+    halves = range(90), range(10, 100)
+    texts = [" ".join(f"{pair}.{word}" for word in half) for pair in range(pairs) for half in halves]
     signatures = binary_rows(ShingleSets.of(pa.array(texts), 1).signatures())
     roots = [list(range(forest.trees()))] * len(texts)
-    *_, deepest = forest.descendants(pa.record_batch({"set": range(2 * pairs), "signature": signatures, "nodes": roots}), 8)
+    sets = pa.record_batch({"set": range(2 * pairs), "signature": signatures, "nodes": roots})
+    *_, deepest = forest.descendants(sets, forest.depth())
     reached = set(zip(deepest["set"].to_pylist(), deepest["node"].to_pylist()))
     assert len({own // 2 for own, node in reached if (own ^ 1, node) in reached}) >= 0.9 * pairs
 
@@ -64,5 +69,6 @@ def test_chains_and_stars_get_their_least_member(spark):
     pairs = [*zip(ids[:40], ids[1:41]), *((ids[41], leaf) for leaf in ids[42:100]), (ids[100], ids[101])]
     expected = {doc: min(group) for group in (ids[:41], ids[41:100], ids[100:102]) for doc in group}
     links = table(spark, [(max(pair), min(pair)) for pair in pairs * 2], doc="int64", parent="int64")
-    assert sorted(map(tuple, least_reachable(links).collect())) == sorted((a, b) for a, b in expected.items() if a != b)
+    parents = least_reachable(links, links_per_task=20).collect()
+    assert sorted(map(tuple, parents)) == sorted((doc, least) for doc, least in expected.items() if doc != least)
     assert least_connected(120, *np.array(pairs).T).tolist() == [expected.get(doc, doc) for doc in range(120)]
