@@ -63,7 +63,8 @@ def duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) ->
     copies = linkable.join(firsts, "fingerprint").where("doc > parent").select("doc", "parent")
 
     forest = Forest(similarity.percent / 100, sets.count(), similarity.recall, similarity.leaf_size)
-    candidates = stored(texts.join(candidate_groups(sets, forest).hint("shuffle_hash"), "set").dropDuplicates(["set"]))
+    groups = stored(candidate_groups(sets, forest))
+    candidates = stored(texts.join(groups.hint("shuffle_hash"), "set").dropDuplicates(["set"]))
     parents = _link_groups(candidates, copies, similarity)
     return summaries.join(parents, "doc", "left").selectExpr(
         "doc AS doc_id", "size AS n_shingles", "coalesce(parent, doc) AS component_id", "parent IS NULL AS kept"
