@@ -7,7 +7,7 @@ one character each, so that a rule is a small pattern over their sequence.
 
 import re
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -42,17 +42,18 @@ def with_licenses(
 ) -> DataFrame:
     """Add the licences that each text states. ``sentences`` gives the wordings of each sentence identifier.
 
-    ``license_sentences`` lists the identifiers found, in the text's order. Rules are tried in their order, and each takes
-    the sentences it matched away from later ones. ``licenses`` lists all that matched; ``license`` and
+    ``license_sentences`` lists the identifiers found, in the text's order. Rules are tried in their order, and each
+    takes the sentences it matched away from later ones. ``licenses`` lists all that matched; ``license`` and
     ``license_category`` are those of the first. Every row is judged on its own text; if that is null or states no
     licence, the lists are empty and the other two are null.
     """
     codes = {name: chr(_FIRST_CODE + number) for number, name in enumerate(sentences)}
     known = {_normalised(wording): codes[name] for name, wordings in sentences.items() for wording in wordings}
 
+    telltales = _telltale_words(list(known))
+
     def scanned(text: Column) -> Column:
-        may_hold_one = reduce(or_, (text.contains(word) for word in _telltale_words(list(known))), F.lit(False))
-        return F.when(may_hold_one, _sentence_codes(text, known)).otherwise("")
+        return F.when(_holds_any(text, telltales), _sentence_codes(text, known, telltales)).otherwise("")
 
     def report(sequence: Column) -> Column:
         found = F.regexp_extract_all(sequence, F.lit(f"[^{_UNKNOWN}]"), 0)
@@ -85,29 +86,42 @@ def _replaced(text: Column, replacements: Sequence[tuple[str, str]]) -> Column:
 
 def _telltale_words(sentences: list[str]) -> list[str]:
     """A few long words, one of which is in each sentence. A text without any needs no closer look."""
-    chosen = []
-    while sentences:
-        words = sorted({word for sentence in sentences for word in sentence.split()})
-        chosen.append(max(words, key=lambda word: (min(len(word), 5), sum(word in sentence for sentence in sentences))))
-        sentences = [sentence for sentence in sentences if chosen[-1] not in sentence]
+    chosen, uncovered = [], [set(sentence.split()) for sentence in sentences]
+    while uncovered:
+        words = sorted(set().union(*uncovered))
+        chosen.append(max(words, key=lambda word: (min(len(word), 5), sum(word in own for own in uncovered))))
+        uncovered = [own for own in uncovered if chosen[-1] not in own]
     return chosen
 
 
-def _sentence_codes(text: Column, known: Mapping[str, str]) -> Column:
-    """One character per fragment: the code of the longest known sentence that starts there."""
+def _holds_any(text: Column, words: list[str]) -> Column:
+    """Whether one of ``words`` stands alone in the text. A plain search comes first, because it is far cheaper."""
+    tests = (text.contains(word) & text.rlike(f"{word}(?<![a-z]{word})(?![a-z])") for word in words)
+    return reduce(or_, tests, F.lit(False))
+
 
-    def codes(fragments: Column) -> Column:
-        def longest(_: Column, place: Column) -> Column:
+def _sentence_codes(text: Column, known: Mapping[str, str], telltales: list[str]) -> Column:
+    """One character per fragment: the code of the shortest known sentence that starts there."""
+
+    def codes(fragments: Column, is_telltale: Column) -> Column:
+        def starting(_: Column, place: Column) -> Column:
             def code(length: Column) -> Column:
                 sentence = F.array_join(F.slice(fragments, place + 1, length), " ")
                 return translated(_replaced(sentence, _STANDARD_PHRASES), known)
 
-            return F.get(F.array_compact(F.transform(F.sequence(F.lit(_SENTENCE_FRAGMENTS), F.lit(1)), code)), 0)
+            shortest = F.array_position(F.slice(is_telltale, place + 1, _SENTENCE_FRAGMENTS), True).cast("int")
+            found = F.transform(F.sequence(shortest, F.lit(_SENTENCE_FRAGMENTS)), code)
+            return F.when(shortest > 0, F.get(F.array_compact(found), 0))
+
+        # A short fragment before a notice can pass for its subject, which finds that notice twice.
+        sequence = F.array_join(F.transform(fragments, starting), "", _UNKNOWN)
+        return F.regexp_replace(sequence, rf"([^{_UNKNOWN}])(?=\1)", _UNKNOWN)
 
-        return F.array_join(F.transform(fragments, longest), "", _UNKNOWN)
+    def marked(fragments: Column) -> Column:
+        return let(F.transform(fragments, lambda fragment: _holds_any(fragment, telltales)), partial(codes, fragments))
 
     plain = F.transform(F.split(text, _FRAGMENT_END), lambda fragment: _replaced(fragment, _PLAIN_WORDS))
-    return let(F.array_remove(plain, ""), codes)
+    return let(F.array_remove(plain, ""), marked)
 
 
 def _matching_rules(sequence: Column, rules: Sequence[LicenseRule], codes: Mapping[str, str]) -> Column:
