@@ -1,81 +1,15 @@
-"""Toxicity from two class-conditional Kneser-Ney language models over word pairs.
+"""Toxicity: how much likelier a text's words are, on average, under a model of toxic text than of ordinary text."""
 
-Each class backs off from its word pairs to its words, and from there to counts that both classes share. The shared
-counts are what the classes give up: the discount of every expression that they keep, and the whole count of every
-expression that is too rare or too evenly spread to tell them apart. Such expressions are then as likely in either
-class, so they add no noise to the comparison. A kept pair adds one continuation to its word and a pruned one its whole
-count (Siivola, Hirsimäki and Virpioja, 2007).
-
-All labelled documents are counted. Only the model that results is bounded, so that it can be broadcast.
-"""
-
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallflow.llm.batches import chunks, folded_words, mix, owners_of, places_within, sums_of
-from stallflow.llm.corpus import labelled, per_text, stored, with_fields
+from stallflow.llm.corpus import labelled
+from stallflow.llm.kneser_ney import KneserNey
 from stallflow.llm.logistic import Logistic, sigmoid
 
-CLASSES = ("ordinary", "toxic")
-DISCOUNT = 0.75
-
-# An expression tells the classes apart if it is surely more than this many times as likely in one of them.
-_LEAST_RATIO = 2
-
-# The value that the G statistic of two classes exceeds by chance once in a hundred times.
-_SIGNIFICANT = 6.63
-
-_SHARED_BUCKETS = 1 << 20
-_WORD_BITS = 31
-_WORD_MASK = (1 << _WORD_BITS) - 1
-
-
-@dataclass(frozen=True)
-class ClassTable:
-    """A number per class for each of some sorted keys."""
-
-    keys: np.ndarray
-    values: np.ndarray
-
-    @classmethod
-    def collect(cls, rows: DataFrame, key: str) -> "ClassTable":
-        table = rows.select(key, *CLASSES).toArrow().sort_by(key)
-        return cls(table[key].to_numpy(), np.array([table[name].to_numpy() for name in CLASSES], float))
-
-    def get(self, keys: np.ndarray, default: float = 0.0) -> np.ndarray:
-        places = pc.index_in(keys, pa.array(self.keys)).fill_null(-1).to_numpy()
-        values, known = np.full((len(CLASSES), len(keys)), default), np.flatnonzero(places >= 0)
-        values[:, known] = self.values[:, places[known]]
-        return values
-
-
-@dataclass(frozen=True)
-class KneserNey:
-    """The discounted probabilities of kept pairs and words, the weights left for backing off, and the shared base."""
-
-    pairs: ClassTable
-    pair_backoff: ClassTable
-    words: ClassTable
-    word_backoff: np.ndarray
-    shared: np.ndarray
-
-    def probabilities(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """For each class, the probability of each word after the one before it."""
-        alone = self.words.get(words) + self.word_backoff * self.shared[words % _SHARED_BUCKETS]
-        return self.pairs.get(before << _WORD_BITS | words) + self.pair_backoff.get(before, 1.0) * alone
-
-    def log_likelihoods(self, texts: pa.Array) -> dict[str, np.ndarray]:
-        """For each class, the mean log-probability of each text's words; 0 if it has none."""
-        words, counts = word_ids(texts)
-        sums = sums_of(np.log(self.probabilities(_preceding(words, counts), words)), counts)
-        return {f"{name}_log_likelihood": row / np.maximum(counts, 1) for name, row in zip(CLASSES, sums)}
-
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -83,16 +17,14 @@ class ToxicityModel:
     calibration: Logistic
 
     @classmethod
-    def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_expressions: int = 50_000, max_examples: int = 20_000
-    ) -> "ToxicityModel":
+    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> "ToxicityModel":
         """Learn from all documents with a ``toxic`` label. Without any, every text with words scores 0.5.
 
-        The classes keep their own counts for the ``max_expressions`` most telling words, and for as many pairs. At most
-        ``max_examples`` of the documents calibrate the difference of log-likelihoods to a probability.
+        At most ``max_examples`` of them calibrate the difference of log-likelihoods to a probability. The language
+        models are an intermediate table, so use the result within the scratch scope that it was fitted in.
         """
-        models = fit_language_models(labelled(docs, labels, "toxic"), max_expressions)
-        sample = _with_likelihoods(labelled(docs, labels, "toxic", max_examples), models)
+        models = KneserNey.fit(labelled(docs, labels, "toxic"))
+        sample = models.with_likelihoods(labelled(docs, labels, "toxic", max_examples))
         rows = sample.select(F.xxhash64("doc_id").alias("draw"), _margin().alias("margin"), "label")
         table = np.array(rows.orderBy(*rows.columns).limit(max_examples).collect(), float).reshape(-1, 3)
         return cls(models, Logistic.fit(table[:, 1:2], table[:, 2]))
@@ -101,113 +33,12 @@ class ToxicityModel:
 def with_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``ordinary_log_likelihood`` and ``toxic_log_likelihood`` per word, and the chance of toxicity as ``score``.
 
-    Every row is scored on its own text alone. A null text, or one without words, scores 0.
+    Every row is scored on its own text alone. A null text, or one without words, scores 0. See
+    :mod:`stallflow.llm.corpus` for other odd rows.
     """
-    score = F.when(F.col("ordinary_log_likelihood") < 0, sigmoid(model.calibration.log_odds([_margin()])))
-    return _with_likelihoods(docs, model.language_models).withColumn("score", score.otherwise(0.0))
-
-
-def fit_language_models(examples: DataFrame, max_expressions: int) -> KneserNey:
-    """The two models of the ``text`` of ``examples``, whose ``label`` is true for the toxic class."""
-    pairs = stored(_pair_counts(examples))
-    tokens = np.array(pairs.agg(*(F.zeroifnull(F.sum(name)) for name in CLASSES)).first())
-    kept_pairs = stored(_telling(pairs, "pair", tokens, max_expressions))
-    words = stored(_word_counts(pairs, kept_pairs))
-    totals = np.array(words.agg(*(F.greatest(F.sum(name), F.lit(1)) for name in CLASSES)).first())
-    kept_words = ClassTable.collect(_telling(words, "word", totals, max_expressions), "word")
-
-    bucket = (F.col("word") % _SHARED_BUCKETS).alias("bucket")
-    pooled = ClassTable.collect(words.groupBy(bucket).agg(*_class_sums()), "bucket")
-    retained = np.maximum(kept_words.values - DISCOUNT, 0)
-    shared = np.bincount(pooled.keys, pooled.values.sum(axis=0), _SHARED_BUCKETS) + 1 / _SHARED_BUCKETS
-    shared -= np.bincount(kept_words.keys % _SHARED_BUCKETS, retained.sum(axis=0), _SHARED_BUCKETS)
-    word_table = ClassTable(kept_words.keys, retained / totals[:, None])
-    word_backoff = 1 - word_table.values.sum(axis=1, keepdims=True)
-    return KneserNey(*_pair_tables(pairs, kept_pairs), word_table, word_backoff, shared / shared.sum())
-
-
-def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """A hash of every lower-case word, and each text's number of words."""
-    folded, starts, ends, counts = folded_words(texts)
-    return (folded.hashes(starts, ends) >> (64 - _WORD_BITS)).view(np.int64), counts
-
-
-def _with_likelihoods(docs: DataFrame, models: KneserNey) -> DataFrame:
-    layout = ", ".join(f"{name}_log_likelihood double" for name in CLASSES)
-    return with_fields(docs, per_text(models.log_likelihoods, layout, F.col("text")))
+    score = F.when(F.col("ordinary_log_likelihood") != 0, sigmoid(model.calibration.log_odds([_margin()])))
+    return model.language_models.with_likelihoods(docs).withColumn("score", score.otherwise(0.0))
 
 
 def _margin() -> Column:
     return F.col("toxic_log_likelihood") - F.col("ordinary_log_likelihood")
-
-
-def _class_sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in CLASSES]
-
-
-def _preceding(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The word before each word, or 0 at the start of a text."""
-    return np.where(places_within(counts) > 0, np.roll(words, 1), 0)
-
-
-def _pair_counts(examples: DataFrame) -> DataFrame:
-    """For each pair and class: the documents that hold it, and how many of 32 groups of words it was seen after."""
-
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            words, counts = word_ids(chunk["text"])
-            before = _preceding(words, counts)
-            labels = np.repeat(chunk["label"].to_numpy(zero_copy_only=False), counts)
-            after = (1 << _preceding(before, counts) % 32).astype(np.int32)
-            pairs = before << _WORD_BITS | words
-            _, once = np.unique(mix(pairs.view(np.uint64)) + owners_of(counts).view(np.uint64), return_index=True)
-            yield pa.record_batch({"pair": pairs, "label": labels, "after": after}).take(once)
-
-    measures = []
-    for name, member in zip(CLASSES, (~F.col("label"), F.col("label"))):
-        contexts = F.bit_count(F.bit_or(F.when(member, F.col("after")).otherwise(0)).cast("long").bitwiseAND(2**32 - 1))
-        measures += [F.count_if(member).alias(name), contexts.alias(f"{name}_contexts")]
-    seen = examples.select("text", "label").mapInArrow(occurrences, "pair long, label boolean, after int")
-    return seen.groupBy("pair").agg(*measures)
-
-
-def _word_counts(pairs: DataFrame, kept_pairs: DataFrame) -> DataFrame:
-    """For each word and class: the count that backs off to it, and the number of different words it follows."""
-    marked = pairs.join(F.broadcast(kept_pairs.select("pair", F.lit(1).alias("most"))), "pair", "left")
-    return marked.groupBy(F.col("pair").bitwiseAND(_WORD_MASK).alias("word")).agg(
-        *(F.sum(F.least(name, "most")).alias(name) for name in CLASSES),
-        *(F.count_if(F.col(name) > 0).alias(f"{name}_contexts") for name in CLASSES),
-    )
-
-
-def _telling(counts: DataFrame, key: str, totals: np.ndarray, limit: int) -> DataFrame:
-    """The expressions whose counts differ most surely between the classes, by the G statistic.
-
-    An expression is as many observations as it has contexts in the class that it favours, so neither copies of a
-    document nor a word said over and over count as evidence.
-    """
-
-    def evidence_for(own: str, other: str, odds: float) -> Column:
-        both, share = F.col(own) + F.col(other), odds / (odds + 1)
-        statistic = 2 * sum(
-            F.col(name) * F.log(F.greatest(name, F.lit(1)) / (both * expected))
-            for name, expected in ((own, share), (other, 1 - share))
-        )
-        return F.when(F.col(own) > both * share, statistic * F.col(f"{own}_contexts") / F.col(own))
-
-    sizes = float((totals[0] + 1) / (totals[1] + 1))
-    evidence = F.greatest(
-        evidence_for("ordinary", "toxic", _LEAST_RATIO * sizes), evidence_for("toxic", "ordinary", _LEAST_RATIO / sizes)
-    )
-    return counts.where(evidence >= _SIGNIFICANT).orderBy(evidence.desc(), key).limit(limit)
-
-
-def _pair_tables(pairs: DataFrame, kept_pairs: DataFrame) -> tuple[ClassTable, ClassTable]:
-    """The discounted probability of each kept pair, and what that leaves to the other words after its first one."""
-    first = F.shiftright("pair", _WORD_BITS).alias("first")
-    after_kept = pairs.select(first, *CLASSES).join(F.broadcast(kept_pairs.select(first)), "first", "semi")
-    totals = ClassTable.collect(after_kept.groupBy("first").agg(*_class_sums()), "first")
-    kept = ClassTable.collect(kept_pairs, "pair")
-    shares = np.maximum(kept.values - DISCOUNT, 0) / np.maximum(totals.get(kept.keys >> _WORD_BITS), 1)
-    followers = np.bincount(np.searchsorted(totals.keys, kept.keys >> _WORD_BITS))
-    return ClassTable(kept.keys, shares), ClassTable(totals.keys, 1 - sums_of(shares, followers))

@@ -5,9 +5,12 @@ import pyarrow as pa
 import pytest
 
 from stallflow.llm import queries
-from stallflow.llm.toxicity import ToxicityModel, with_toxicity, word_ids
+from stallflow.llm.corpus import BROADCAST_ROWS
+from stallflow.llm.kneser_ney import LIKELIHOODS, word_ids
+from stallflow.llm.toxicity import ToxicityModel, with_toxicity
 from tests.conftest import sample_tables
 from tests.llm.corpora import ODD_DOCS, Prose, corpus, passes_through, rows_of, table
+from tests.support import spark_settings
 
 
 def test_words_and_phrases_of_one_class_are_learned_but_not_the_words_of_a_much_copied_text(spark):
@@ -30,10 +33,46 @@ def test_words_and_phrases_of_one_class_are_learned_but_not_the_words_of_a_much_
 
     vocabulary, _ = word_ids(pa.array([" ".join([*prose.vocabulary, "grumph soggy turnip"])]))
     for before in vocabulary[-4:]:
-        totals = model.language_models.probabilities(np.full(len(vocabulary), before), vocabulary).sum(axis=1)
+        totals = model.language_models.arrays.probabilities(np.full(len(vocabulary), before), vocabulary).sum(axis=1)
         assert totals == pytest.approx([1, 1], abs=0.01)
 
 
+@pytest.fixture(scope="module")
+def inflected_model(spark):
+    """Fitted to toxic texts that each have their own form of one insult. Half of them also share a phrase."""
+    prose = Prose()
+    endings = [f"{number} soggy turnip" if number % 2 else str(number) for number in range(60)]
+    toxic = [f"{prose.words(10)} брюмф{ending} {prose.words(10)}" for ending in endings]
+    docs = corpus(spark, list(enumerate(toxic + [prose.words(20) for _ in range(200)])))
+    labels = [(number, int(number < len(toxic))) for number in range(260)]
+    return ToxicityModel.fit(docs, table(spark, labels, doc_id="int64", toxic="int32"))
+
+
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark, inflected_model):
+    prose = Prose(1)
+    texts = [f"{prose.words(8)} {word} {prose.words(8)}" for word in ("Брюмфами", "брюмами", "unheard")]
+    rows = rows_of(with_toxicity(corpus(spark, list(enumerate(texts))), inflected_model))
+    assert [row["score"] >= 0.5 for row in rows] == [True, False, False]
+
+
+def test_models_too_large_to_broadcast_give_the_same_scores(spark, inflected_model):
+    prose = Prose(2)
+    texts = [f"{prose.words(size)} брюмфы soggy turnip {prose.words(5)}" for size in (0, 3, 40, 5000)]
+    docs = corpus(spark, [*enumerate(texts), *ODD_DOCS])
+    levels = rows_of(inflected_model.language_models.entries.select("level").distinct())
+    assert {row["level"] for row in levels} == {"pair", "first", "word", "stem"}
+
+    def numbers(rows: list[dict]) -> np.ndarray:
+        by_id = sorted(rows, key=lambda row: str(row["doc_id"]))
+        return np.array([[row[name] for name in (*LIKELIHOODS, "score")] for row in by_id])
+
+    with spark_settings(spark, {BROADCAST_ROWS.name: 0}):
+        joined = rows_of(with_toxicity(docs, inflected_model))
+        assert with_toxicity(docs.limit(0), inflected_model).isEmpty()
+    assert numbers(joined) == pytest.approx(numbers(rows_of(with_toxicity(docs, inflected_model))))
+    assert passes_through(joined, "score")
+
+
 def test_held_out_documents_are_classified_well(spark):
     tables = sample_tables("sf0.1")
     labels = {row["doc_id"]: row["toxic"] for row in tables.rows("labels")}
