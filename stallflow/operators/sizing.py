@@ -24,8 +24,20 @@ def is_small(rows: DataFrame) -> bool:
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size that Spark expects of ``rows`` is within the session's limit for a broadcast."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) <= limit
+    return int(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()) <= _broadcast_limit(rows)
+
+
+def is_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` only filters and projects stored files, so that their size is a measure of its own."""
+    plan = rows._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter"):
+        plan = plan.child()
+    return plan.nodeName() == "LogicalRelation"
+
+
+def can_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` fit a broadcast, by Spark's estimate and also by the stored size of what they come from."""
+    return fits_broadcast(rows) and (is_small(rows) or is_scan(rows) and input_bytes(rows) <= _broadcast_limit(rows))
 
 
 def task_count(spark: SparkSession) -> int:
@@ -43,3 +55,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def reusable(rows: DataFrame) -> DataFrame:
     """Rows that will be read several times: stored if they are large, otherwise cheaper to compute again."""
     return rows if is_small(rows) else materialize(rows)
+
+
+def _broadcast_limit(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()

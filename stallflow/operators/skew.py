@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallflow.functions.columns import ColumnOrName, column
-from stallflow.operators.sizing import fits_broadcast, is_small, task_count
+from stallflow.operators.sizing import can_broadcast, fits_broadcast, is_scan, is_small, task_count
 from stallflow.settings import MIN_SLICE_ROWS
 from stallflow.sources.scratch import materialize
 
@@ -96,14 +96,15 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to ``table`` although a few keys may hold most of ``rows``. ``how`` is an inner or a left join.
 
-    The table is broadcast if both it and the data that it comes from are small. Otherwise hot keys are salted by
-    ``spread_by``, which should tell their rows apart. Adaptive execution alone can't be relied on here: it doesn't
-    split a join whose other side comes straight out of an aggregation.
+    The table is broadcast if its size allows; one that is computed from large data is first stored, to learn that size.
+    Otherwise hot keys are salted by ``spread_by``, which should tell their rows apart. Adaptive execution alone can't
+    be relied on here: it doesn't split a join whose other side comes straight out of an aggregation.
     """
     # Spark's estimates ignore explode and multiply across joins, so it may take ``rows`` for the smaller side.
-    if how == "inner" and fits_broadcast(rows) and not fits_broadcast(table):
+    is_misjudged = how == "inner" and fits_broadcast(rows) and not fits_broadcast(table)
+    if is_misjudged or not (is_small(table) or is_small(rows) or is_scan(table)):
         table = materialize(table)
-    if fits_broadcast(table) and is_small(table):
+    if can_broadcast(table):
         return rows.join(F.broadcast(table), list(keys), how)
     hot = find_hot_keys(rows, keys, [F.xxhash64(*spread_by)])
     if hot is None:
@@ -124,6 +125,9 @@ def fan_out(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id:
     bands = F.ceil(F.count("*") / math.isqrt(_SLICES_PER_TILE * MIN_SLICE_ROWS.get(spark)))
     left_bands, right_bands = left.groupBy(key).agg(bands.alias("_rows")), right.groupBy(key).agg(bands.alias("_cols"))
     grids = materialize(left_bands.join(right_bands, key).where("_rows * _cols > 1"))
+    tasks = _SLICES_PER_TASK * task_count(spark)
+    if grids.isEmpty():
+        return left.repartition(tasks, key).join(right.repartition(tasks, key), key)
 
     def tiled(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         return (
@@ -131,7 +135,7 @@ def fan_out(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id:
             .fillna(1, [own, other])
             .withColumn(own, F.pmod(F.xxhash64(row_id), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .repartition(_SLICES_PER_TASK * task_count(spark), key, "_rows", "_cols")
+            .repartition(tasks, key, "_rows", "_cols")
         )
 
     tiles = tiled(left, left_id, "_rows", "_cols").join(tiled(right, right_id, "_cols", "_rows"), grids.columns)
