@@ -45,7 +45,19 @@ def current_blocks(periods: DataFrame) -> DataFrame:
 
 
 def with_block_state(messages: DataFrame, periods: DataFrame) -> DataFrame:
-    """Add ``was_blocked`` as of each message's time and, for blocked ones, when the block ended: ``unblocked_at``."""
+    """Add ``was_blocked`` as of each message's time and, for blocked ones, when the block ended: ``unblocked_at``.
+
+    Of a large input only the pairs and times are sorted. The messages themselves then look up the blocked ones.
+    """
+    if is_small(messages):
+        return _merged_with_blocks(messages, periods)
+    moment = [*_PAIR, "ts"]
+    blocked = _merged_with_blocks(messages.select(*moment, "seq").dropna(subset=moment), periods).where("was_blocked")
+    checked = lookup(messages, blocked.drop("seq").distinct(), moment, ["seq"]).fillna(False, "was_blocked")
+    return checked.select(*messages.columns, "was_blocked", "unblocked_at")
+
+
+def _merged_with_blocks(messages: DataFrame, periods: DataFrame) -> DataFrame:
     openings = periods.selectExpr(*_PAIR, "valid_from AS ts", "opened_seq AS seq", "struct(valid_to) AS period")
     met = as_of(messages, openings, _PAIR, last_period=latest("period"))
     was_blocked = F.expr("last_period IS NOT NULL AND (last_period.valid_to IS NULL OR last_period.valid_to > ts)")
@@ -64,16 +76,11 @@ def censor(messages: DataFrame, ban_list: BanList) -> DataFrame:
 
 def moderate(messages: DataFrame, periods: DataFrame, ban_list: BanList, drop_blocked: bool = False) -> DataFrame:
     """Hide the content of messages from blocked senders, or drop those messages, and censor all others."""
-    checked = censor(with_block_state(messages, periods), ban_list)
-    blocked = F.col("was_blocked")
-    moderated = checked.withColumns(
-        {
-            "original_content": F.col("content"),
-            "filtered_content": F.when(blocked, BLOCKED_CONTENT).otherwise(F.col("filtered_content")),
-            "was_filtered": F.col("was_filtered") & ~blocked,
-        }
-    ).drop("content", "unblocked_at")
-    return moderated.where(~blocked) if drop_blocked else moderated
+    checked, blocked = with_block_state(messages, periods), F.col("was_blocked")
+    delivered = checked.where(~blocked) if drop_blocked else checked
+    shown = delivered.withColumns({"original_content": F.col("content"), "content": F.when(~blocked, F.col("content"))})
+    hidden = F.when(blocked, BLOCKED_CONTENT).otherwise(F.col("filtered_content"))
+    return censor(shown, ban_list).withColumn("filtered_content", hidden).drop("content", "unblocked_at")
 
 
 def deliveries(messages: DataFrame, periods: DataFrame) -> DataFrame:
