@@ -74,6 +74,7 @@ def best_of_matches(counts: DataFrame, matches: DataFrame, limit: int = LIST_LEN
         matches.select("word", "product_name", "match_count"),
         query="client_id",
         item="product_name",
+        factor="searches",
         weight="match_count",
         limit=limit,
     )
@@ -104,7 +105,8 @@ def recommendation_records(best: DataFrame, topic: str) -> DataFrame:
 
 def _by_word(counts: DataFrame) -> DataFrame:
     spellings = F.sort_array(F.collect_list(F.struct("spelling", "times")))
-    return counts.groupBy("client_id", F.lower("spelling").alias("word")).agg(spellings.alias("spellings"))
+    by_word = counts.groupBy("client_id", F.lower("spelling").alias("word"))
+    return by_word.agg(spellings.alias("spellings"), F.sum("times").alias("searches"))
 
 
 def _summed(matches: DataFrame) -> DataFrame:

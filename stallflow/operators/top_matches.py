@@ -1,27 +1,31 @@
 """Exact top-k retrieval over word postings without expanding the longest lists."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallflow.operators.ordered import first_rows_per_key
+from stallflow.operators.ordered import first_rows_per_key, row_count, running
 from stallflow.operators.sizing import is_small
-from stallflow.operators.skew import fan_out, lookup
+from stallflow.operators.skew import as_tuple, fan_out, lookup
 from stallflow.settings import MIN_SLICE_ROWS
 from stallflow.sources.scratch import materialize
 
+# A spared list costs a probe for every candidate, so it must hold at least one in this many of its query's postings.
+_SPARED_FROM_ONE_IN = 5
+
 
 def contending_matches(
-    asked: DataFrame, postings: DataFrame, *, query: str, item: str, weight: str, limit: int
+    asked: DataFrame, postings: DataFrame, *, query: str, item: str, factor: str, weight: str, limit: int
 ) -> DataFrame:
     """The join of ``asked`` and ``postings`` on ``word``, less items that can't be among a query's best ``limit``.
 
-    ``asked`` has one row per ``query`` and word, and ``postings`` one per word and ``item``. An item's score must be a
-    sum of positive multiples of its postings' ``weight``, with ties going to the least item and null last.
+    ``asked`` has one row per ``query`` and word, and ``postings`` one per word and ``item``. An item's score must be
+    the sum of ``factor`` times ``weight``, both positive integers, with ties going to the least item and null last.
 
-    A word that many queries ask for and many items hold would make the join quadratic. But an item that matches a query
-    through one word only, and is not among that word's own best, is beaten by all of those. So the longest such list of
-    each query is never expanded: it is only probed for the items that its head and the query's other words put forward.
-    Every item that is returned comes with all of its matches.
+    Words that many queries ask for and many items hold would make the join quadratic. So each query's longest lists are
+    spared. They put forward only the items that can win by these lists alone, and are probed for the items that the
+    query's other words put forward. Every item that is returned comes with all of its matches.
     """
     if is_small(asked) and is_small(postings):
         return fan_out(asked, postings, "word", query, item)
@@ -30,19 +34,81 @@ def contending_matches(
     if common_words.isEmpty():
         return fan_out(asked, postings, "word", query, item)
 
-    longest_list = F.max_by(F.struct(*asked.columns), F.struct("_length", "word")).alias("_common")
-    spared = materialize(lookup(asked, common_words, ["word"], [query], "inner").groupBy(query).agg(longest_list))
-    others = lookup(asked, spared, [query], ["word"]).where("word IS DISTINCT FROM _common.word").drop("_common")
-    expanded = materialize(fan_out(materialize(others), postings, "word", query, item))
+    spared = materialize(_longest_lists(lookup(asked, common_words, ["word"], [query], "inner"), query))
+    others = materialize(asked.join(spared, [query, "word"], "left_anti"))
+    expanded = materialize(fan_out(others, postings, "word", query, item))
+
+    # In this form a null item equals itself and sorts last.
+    comparable = as_tuple([F.isnull(item), item])
+    common = lookup(postings, common_words, ["word"], [item], "left_semi").withColumn("_item", comparable)
+    placed = common.withColumn("_place", _place(F.col(weight), F.col("_item")))
+    ranked = materialize(running(placed, ["word"], ["_place"], _rank=row_count()))
+    lists = _SparedLists(spared, ranked, query, factor, weight, limit)
+    probed = lists.probe(lists.front_runners().union(expanded.select(query, comparable)))
+    return expanded.union(probed.select(expanded.columns))
+
+
+@dataclass(frozen=True)
+class _SparedLists:
+    """The ``spared`` words of each query, and their postings, ``ranked`` from the best on."""
+
+    spared: DataFrame
+    ranked: DataFrame
+    query: str
+    factor: str
+    weight: str
+    limit: int
+
+    def probe(self, candidates: DataFrame) -> DataFrame:
+        """The matches in the spared lists of each distinct pair of query and ``_item``."""
+        pairs = materialize(candidates.select(self.query, "_item").distinct())
+        probes = lookup(pairs, self.spared, [self.query], ["_item"], "inner")
+        return lookup(probes, self.ranked, ["word", "_item"], [self.query], "inner")
+
+    def front_runners(self) -> DataFrame:
+        """Each query with the items that can be among its best by the spared lists alone.
 
-    common_postings = lookup(postings, common_words.select("word"), ["word"], [item], "left_semi")
-    heads = first_rows_per_key(common_postings, ["word"], [F.desc(weight), F.asc_nulls_last(item)], limit)
-    from_heads = lookup(spared.select("*", "_common.word"), heads.select("word", item), ["word"], [query], "inner")
-    from_others = lookup(expanded.select(query, item), spared, [query], [item], "inner")
-    # Wrapped in a struct, a null item equals itself.
-    probes = from_others.unionByName(from_heads.drop("word")).select("_common.*", F.struct(item).alias("_item"))
-    probed = materialize(common_postings.withColumn("_item", F.struct(item)))
-    return expanded.unionByName(lookup(probes, probed, ["word", "_item"], [query], "inner").drop("_item").distinct())
+        Lists are cut into tiers that double in size, so reading one down to a bound is a join on equal keys. Where the
+        bounds are weak, it is cheaper to read the head of the longest list and all of the others: an item that is only
+        in that list, and not in its head, is beaten by the whole head.
+        """
+        depth = F.ceil(F.log2(F.ceil(F.col("_rank") / self.limit)))
+        tiered = self.ranked.withColumn("_tier", F.xxhash64("word", depth))
+        tiers = tiered.groupBy("word", "_tier").agg(
+            F.min("_place").alias("_first"), F.count("*").alias("_size"), (F.min("_rank") == 1).alias("_is_head")
+        )
+        within_bound, but_longest = F.col("_first") <= F.col("_bound"), F.col("_is_head") | ~F.col("_is_longest")
+
+        def cost(is_read: Column) -> Column:
+            return F.sum(F.when(is_read, F.col("_size"))).over(Window.partitionBy(self.query))
+
+        is_read = F.when(cost(within_bound) < cost(but_longest), within_bound).otherwise(but_longest)
+        offered = lookup(materialize(self._bounds()), tiers, ["word"], [self.query], "inner")
+        read = offered.withColumn("_is_read", is_read).where("_is_read").select(self.query, "_tier")
+        items = fan_out(materialize(read), tiered.select("_tier", "_item"), "_tier", self.query, "_item")
+        return items.select(self.query, "_item")
+
+    def _bounds(self) -> DataFrame:
+        """The last place in each spared list that has to be read (after Cao and Wang, PODC 2004).
+
+        Scoring the lists' heads gives a threshold that the best items reach. It is divided among the lists by their
+        greatest contributions. An item that exceeds its share in no list can at most tie with the threshold.
+        """
+        heads = materialize(self.ranked.where(F.col("_rank") <= self.limit))
+        led = lookup(self.spared, heads, ["word"], [self.query], "inner")
+        contribution = F.col(self.factor) * F.col(self.weight)
+        scores = self.probe(led).groupBy(self.query, "_item").agg(F.sum(contribution).alias("_score"))
+        best = first_rows_per_key(scores, [self.query], [F.desc("_score"), "_item"], self.limit)
+        # A common word's list is longer than its head, so every query has a last place.
+        last = best.where(F.col("rank") == self.limit).select(self.query, "_score", F.col("_item").alias("_last"))
+        ceiling = F.sum(contribution).over(Window.partitionBy(self.query))
+        share = F.call_function("div", F.col(self.weight).cast("decimal(19)") * F.col("_score"), ceiling)
+        bound = _place(share, F.col("_last")).alias("_bound")
+        return led.where("_rank = 1").join(last, self.query).select(self.query, "word", "_is_longest", bound)
+
+
+def _place(weight: Column, item: Column) -> Column:
+    return as_tuple([-weight.cast("long"), item])
 
 
 def _common_words(asked: DataFrame, postings: DataFrame, limit: int) -> DataFrame:
@@ -51,3 +117,12 @@ def _common_words(asked: DataFrame, postings: DataFrame, limit: int) -> DataFram
     surplus = F.col("count") * (F.col("_length") - limit)
     sized = lengths.join(asked.groupBy("word").count(), "word")
     return sized.where(surplus > MIN_SLICE_ROWS.get(asked.sparkSession)).select("word", "_length")
+
+
+def _longest_lists(common: DataFrame, query: str) -> DataFrame:
+    """Of each query's ``common`` words, the one that ``_is_longest``, and the others that are worth sparing."""
+    longest = F.max_by("word", F.struct("_length", "word")).alias("_longest")
+    totals = common.groupBy(query).agg(longest, F.sum("_length").alias("_total"))
+    sized = lookup(common, totals, [query], ["word"], "inner").withColumn("_is_longest", F.expr("word = _longest"))
+    is_long = F.col("_length") * _SPARED_FROM_ONE_IN >= F.col("_total")
+    return sized.where(F.col("_is_longest") | is_long).drop("_longest", "_total", "_length")

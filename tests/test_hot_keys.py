@@ -11,8 +11,9 @@ from stallflow.operators.components import with_components
 from stallflow.operators.skew import SLICE, fan_out, find_hot_keys, lookup
 from stallflow.operators.substring import with_occurrences
 from stallflow.operators.top_matches import contending_matches
+from stallflow.settings import MIN_SLICE_ROWS
 from tests.expected import JOBS, assert_result
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import AS_IF_HUGE, assert_same_rows, frame, rows_of, spark_settings
 
 
 @pytest.fixture(scope="module")
@@ -83,6 +84,44 @@ def test_a_many_to_many_key_is_joined_in_many_tasks(spark, as_if_huge):
     assert max(row["count"] for row in rows_of(joined.groupBy(F.spark_partition_id()).count())) < 2000
 
 
+def test_a_small_summary_of_a_large_input_is_broadcast(spark, skewed):
+    totals = skewed.groupBy("key").count()
+    with spark_settings(spark, AS_IF_HUGE):
+        looked_up = lookup(skewed, totals, ["key"], ["seq"])
+    assert "Exchange hashpartitioning" not in looked_up._jdf.queryExecution().executedPlan().toString()
+    assert_same_rows(looked_up, skewed.join(totals, "key", "left"))
+
+
+def best(matches):
+    scores = matches.groupBy("query", "item").agg(F.expr("sum(times * weight) AS score"))
+    return ordered.first_rows_per_key(scores, ["query"], [F.desc("score"), F.asc_nulls_last("item")], 4)
+
+
+def contenders(asked, postings):
+    return contending_matches(asked, postings, query="query", item="item", factor="times", weight="weight", limit=4)
+
+
+def test_two_very_common_words_per_query_are_not_expanded_unless_their_lists_are_disjoint(spark):
+    random = Random(4)
+    weights = {"flat": lambda: 1, "steep": lambda: int(random.paretovariate(1))}
+    postings = [
+        (f"{shape}{side}", item, draw())
+        for shape, draw in weights.items()
+        for side in range(2)
+        for item in random.sample(range(2000), 1800)
+    ] + [(f"disjoint{item % 2}", item, 1) for item in range(2000)]
+    shapes = [*weights, "disjoint"]
+    asked = [(query, f"{shapes[query % 3]}{side}", random.randint(1, 3)) for query in range(60) for side in range(2)]
+    asked = frame(spark, "query int, word string, times int", asked)
+    postings = frame(spark, "word string, item int, weight int", postings)
+
+    with spark_settings(spark, {**AS_IF_HUGE, MIN_SLICE_ROWS.name: 500}):
+        pruned = contenders(asked, postings)
+    assert_same_rows(best(pruned), best(asked.join(postings, "word")))
+    for row in rows_of(pruned.groupBy("query").count()):
+        assert row["count"] <= (1004 if shapes[row["query"] % 3] == "disjoint" else 360)
+
+
 def test_pruned_matches_keep_every_top_item_with_its_whole_score(spark, as_if_huge):
     random = Random(2)
     items = [None, *map(str, range(60))]
@@ -99,11 +138,7 @@ def test_pruned_matches_keep_every_top_item_with_its_whole_score(spark, as_if_hu
         spark, "word string, item string, weight int", postings
     )
 
-    def best(matches):
-        scores = matches.groupBy("query", "item").agg(F.expr("sum(times * weight) AS score"))
-        return ordered.first_rows_per_key(scores, ["query"], [F.desc("score"), F.asc_nulls_last("item")], 4)
-
-    pruned = contending_matches(asked, postings, query="query", item="item", weight="weight", limit=4)
+    pruned = contenders(asked, postings)
     everything = asked.join(postings, "word")
     assert_same_rows(best(pruned), best(everything))
     assert pruned.count() < 0.75 * everything.count()
@@ -133,7 +168,9 @@ def test_components_of_a_long_chain_a_star_and_a_lone_node(spark):
         "alert_group_messages",
         "allowed_products_per_search",
         "cdc_order_history",
+        "chat_block_check",
         "chat_moderation_stream",
+        "chat_release_on_unblock",
         "chat_word_commands",
         "moderation_report",
         "recommend_top_per_client",
