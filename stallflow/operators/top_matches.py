@@ -72,6 +72,11 @@ class _SparedLists:
         bounds are weak, it is cheaper to read the head of the longest list and all of the others: an item that is only
         in that list, and not in its head, is beaten by the whole head.
         """
+        heads = materialize(self.ranked.where(F.col("_rank") <= self.limit))
+        led = lookup(self.spared, heads, ["word"], [self.query], "inner")
+        if self.spared.where("NOT _is_longest").isEmpty():
+            return led.select(self.query, "_item")
+
         depth = F.ceil(F.log2(F.ceil(F.col("_rank") / self.limit)))
         tiered = self.ranked.withColumn("_tier", F.xxhash64("word", depth))
         tiers = tiered.groupBy("word", "_tier").agg(
@@ -83,19 +88,17 @@ class _SparedLists:
             return F.sum(F.when(is_read, F.col("_size"))).over(Window.partitionBy(self.query))
 
         is_read = F.when(cost(within_bound) < cost(but_longest), within_bound).otherwise(but_longest)
-        offered = lookup(materialize(self._bounds()), tiers, ["word"], [self.query], "inner")
+        offered = lookup(materialize(self._bounds(led)), tiers, ["word"], [self.query], "inner")
         read = offered.withColumn("_is_read", is_read).where("_is_read").select(self.query, "_tier")
         items = fan_out(materialize(read), tiered.select("_tier", "_item"), "_tier", self.query, "_item")
         return items.select(self.query, "_item")
 
-    def _bounds(self) -> DataFrame:
+    def _bounds(self, led: DataFrame) -> DataFrame:
         """The last place in each spared list that has to be read (after Cao and Wang, PODC 2004).
 
-        Scoring the lists' heads gives a threshold that the best items reach. It is divided among the lists by their
-        greatest contributions. An item that exceeds its share in no list can at most tie with the threshold.
+        Scoring ``led``, the lists' heads, gives a threshold that the best items reach. It is divided among the lists by
+        their greatest contributions. An item that exceeds its share in no list can at most tie with the threshold.
         """
-        heads = materialize(self.ranked.where(F.col("_rank") <= self.limit))
-        led = lookup(self.spared, heads, ["word"], [self.query], "inner")
         contribution = F.col(self.factor) * F.col(self.weight)
         scores = self.probe(led).groupBy(self.query, "_item").agg(F.sum(contribution).alias("_score"))
         best = first_rows_per_key(scores, [self.query], [F.desc("_score"), "_item"], self.limit)
