@@ -26,6 +26,7 @@ RECORD = np.dtype(
 )
 
 _SORT_ORDER = ("anchor", "content", "doc", "version", "start")
+_NO_PLACE = np.iinfo(np.int64).max
 
 # Text that repeats with a short period keeps its anchor. It is cut after this many windows.
 _MAX_WINDOWS = 1024
@@ -67,6 +68,7 @@ def cut(pieces: pa.RecordBatch, window: int, anchor_bytes: int) -> np.ndarray:
 def mark(records: np.ndarray) -> np.ndarray:
     """Raise the states of ``records`` by what they show about each other, and return each one's place under its anchor.
 
+    Places count distinct contents: the earliest record of each gets one, and all other records get ``_NO_PLACE``.
     What holds among some of the corpus's segments holds among all, so this can run before a shuffle and again after it.
     """
     order = np.argsort(records["anchor"])
@@ -75,14 +77,16 @@ def mark(records: np.ndarray) -> np.ndarray:
     order = order[np.lexsort([records[name][order] for name in reversed(_SORT_ORDER)])]
     keys = [records[name][order] for name in _SORT_ORDER]
     is_first = run_starts(*keys[:2])
-    has_rivals = np.repeat(np.diff(offsets_of(is_first)[offsets_of(sizes)]) > 1, sizes)
+    contents = np.diff(offsets_of(is_first)[offsets_of(sizes)])
+    has_rivals = np.repeat(contents > 1, sizes)
     # A repeated row gives its segments again at the same positions, and those are no copies.
     positions = np.cumsum(run_starts(*keys))
     is_earliest = positions == np.maximum.accumulate(positions * is_first)
     states = np.where(is_earliest, np.where(has_rivals, CONTESTED, ALONE), COPY)
     records["state"][order] = np.maximum(records["state"][order], states)
     places = np.zeros(len(records), np.int64)
-    places[order] = places_within(sizes)
+    places[order] = _NO_PLACE
+    places[order[is_first]] = places_within(contents)
     return places
 
 

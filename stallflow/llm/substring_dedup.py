@@ -44,9 +44,11 @@ _PIECE_BYTES = 1 << 20
 # The segment records of this much text are sorted at once.
 _BUCKET_BYTES = 16 << 20
 
-# Before the shuffle, this many chunks are marked together, and at most so many records of an anchor go to its bucket.
+# Before the shuffle, this many chunks are marked together.
 _CHUNKS_MARKED_TOGETHER = 32
-_RECORDS_PER_ANCHOR = 4
+
+# They send so many distinct contents of an anchor to its bucket. Every number from 2 up gives the same result.
+_CONTENTS_PER_ANCHOR = 4
 
 _SHARDS_PER_GROUP = 4
 _SEGMENT_LAYOUT = "anchor long, doc long, version long, start int, piece int, length int, state byte"
@@ -119,14 +121,15 @@ def _pieces(docs: DataFrame, window: int) -> DataFrame:
 def _marked_segments(pieces: DataFrame, window: int, anchor_bytes: int, buckets: int) -> DataFrame:
     """The segments that are copies or contested.
 
-    Records travel packed, one value per batch and bucket. Those beyond an anchor's first few in a batch are marked
-    already, so they are salted by their position and a frequent anchor doesn't flood its bucket.
+    Records travel packed, one value per batch and bucket. A batch sends the earliest record of an anchor's first few
+    contents to the anchor's bucket, which so sees a rival whenever the corpus has one. The other records are marked
+    already or stem from a repeated row, so they are salted and a frequent anchor doesn't flood its bucket.
     """
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in batched(chunks(batches, "bytes"), _CHUNKS_MARKED_TOGETHER):
             records = np.concatenate([cut(chunk, window, anchor_bytes) for chunk in some])
-            is_surplus = mark(records) >= _RECORDS_PER_ANCHOR
+            is_surplus = mark(records) >= _CONTENTS_PER_ANCHOR
             salt = np.where(records["state"] == COPY, records["doc"] + records["start"], records["content"])
             bucket = (mix((records["anchor"] + is_surplus * salt).view(np.uint64)) % buckets).view(np.int64)
             order = np.argsort(bucket, kind="stable")

@@ -6,6 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stallflow.llm import substring_dedup
 from stallflow.llm.batches import Texts
 from stallflow.llm.bwt import merge, transform
 from stallflow.llm.substring_dedup import without_repeated_substrings
@@ -69,3 +70,19 @@ def test_repeats_are_found_across_the_pieces_of_a_very_long_text(spark):
     long = Prose(syllables="ba de ki lo mu ne ra so ti vu").words(170_000)
     border = 1 << 20
     assert_equals_brute_force(spark, [(1, long[border - 80 : border + 80]), (2, long + long[500:900])], 100)
+
+
+def test_a_near_copy_among_many_exact_copies_meets_the_original_in_another_partition(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "_BUCKET_BYTES", 500)
+    prose = Prose()
+    originals = [prose.words(400) for _ in range(3)]
+    texts = [originals, *([*[text] * 8, prose.edited(text, 10)] for text in originals)]
+    partitions = [list(enumerate(some, 100 * place)) for place, some in enumerate(texts)]
+    docs = spark.sparkContext.parallelize(partitions, len(partitions)).flatMap(list).toDF("doc_id long, text string")
+
+    rows = rows_of(without_repeated_substrings(docs))
+    expected = brute_force.without_repeats(in_corpus_order(docs), 100)
+    assert len(rows) == len(expected)
+    for row in rows:
+        spans = [(span["start"], span["end"]) for span in row["removed_spans"]]
+        assert (row["kept_bytes"], spans) == expected[row["doc_id"], row["text"]]
