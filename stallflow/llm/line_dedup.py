@@ -16,12 +16,14 @@ _WHITE_SPACE = " \t\n\x0b\x0c\r"
 _BEFORE_FILLED_LINE = r"\n(?=[^\S\n]*+\S)"
 
 
-def without_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int = 30) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, min_lines: int = 1, min_chars: int = 30) -> DataFrame:
     """Delete from each ``text`` the maximal runs of lines that also start earlier, in it or in an earlier document.
 
-    A run goes if it has ``min_lines`` lines or ``min_chars`` characters, so a lone brace or greeting stays. Lines are
-    compared without the white space around them, and blank lines belong to the line before. Runs are judged on the
-    input and may overlap. ``removed_runs`` lists each as ``first_line`` (from 0), ``n_lines``, and the
+    By default every such run goes, however short, so only the first copy of each line is left. A caller who wants lone
+    braces or greetings to stay can raise ``min_lines``: a run of fewer lines then needs ``min_chars`` characters to go.
+
+    Lines are compared without the white space around them, and blank lines belong to the line before. Runs are judged
+    on the input and may overlap. ``removed_runs`` lists each as ``first_line`` (from 0), ``n_lines``, and the
     ``source_doc_id`` and ``source_line`` of an earlier copy; ``n_removed_lines`` counts what they cover. A text without
     any, such as a null one, stays as it is, and a text that is all copies becomes empty. See
     :mod:`stallflow.llm.corpus` for other odd rows.

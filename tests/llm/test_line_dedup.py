@@ -1,6 +1,11 @@
 import random
 from os.path import commonprefix
 
+import pyarrow as pa
+import pytest
+
+import corpus_pipeline
+from stallflow.llm import queries
 from stallflow.llm.line_dedup import without_repeated_lines
 from stallflow.llm.suffix_array import common_prefixes, earlier_matches, suffix_array
 from tests.llm import brute_force
@@ -32,15 +37,16 @@ def test_suffixes_prefixes_and_matches_equal_plain_sorting(spark):
         assert source < own and match["length"] == longest[own] == shared(own, source)
 
 
-def test_later_copies_of_runs_are_deleted(spark):
+@pytest.mark.parametrize("min_lines", [1, 3])
+def test_later_copies_of_runs_are_deleted(spark, min_lines):
     prose = Prose()
     pool = [prose.words(count) for count in (1, 1, 1, 2, 2, 9, 12)] + ["", "  "]
     docs = [(number, "\n".join(prose.random.choices([*pool, prose.words(8)], k=12))) for number in range(60)]
     docs += [(100, docs[7][1]), (101, f"\n {pool[5]}\t\r\nfresh"), (102, "}\n" * 400), (103, pool[6]), (103, pool[5])]
     docs += [*ODD_DOCS, (None, docs[3][1])]
-    rows = rows_of(without_repeated_lines(corpus(spark, docs)))
+    rows = rows_of(without_repeated_lines(corpus(spark, docs), min_lines))
 
-    expected = brute_force.line_runs(in_corpus_order(corpus(spark, docs)), min_lines=3, min_chars=30)
+    expected = brute_force.line_runs(in_corpus_order(corpus(spark, docs)), min_lines, min_chars=30)
 
     def outcome(doc_id, text):
         runs = expected[doc_id, text]
@@ -55,3 +61,16 @@ def test_later_copies_of_runs_are_deleted(spark):
     assert sorted(map(actual, rows), key=repr) == sorted((outcome(*doc) for doc in docs), key=repr)
     assert {row["doc_id"]: row["text"] for row in rows}.items() >= {100: "", 101: "\nfresh", 102: "}"}.items()
     assert passes_through(rows)
+
+
+def test_the_job_and_the_pipeline_stage_delete_short_headers_and_footers(spark, inbox):
+    prose = Prose()
+    bodies = [prose.words(10) for _ in range(6)]
+    texts = [*(f"Home\n{body}\nThe end." for body in bodies), "ok\nfirst", "second\nok"]
+    expected = dict(enumerate([texts[0], *bodies[1:], "ok\nfirst", "second"]))
+    inbox.add("documents", pa.table({"doc_id": list(expected), "text": texts}))
+
+    job = queries.documents_without_repeated_lines(spark, inbox.path)
+    stage = corpus_pipeline.delete_repeated_lines(spark, corpus(spark, list(enumerate(texts))), inbox.path)
+    for result in (job, stage):
+        assert {row["doc_id"]: row["text"] for row in rows_of(result)} == expected
