@@ -91,7 +91,7 @@ class KneserNey:
     @classmethod
     def fit(cls, examples: DataFrame) -> "KneserNey":
         """The two models of the ``text`` of all ``examples``, whose ``label`` is true for the toxic class."""
-        pairs, _ = _judged(_pair_counts(examples))
+        pairs = _judged_pairs(examples)
         predecessors = (F.count_if(F.col(name) > 0).alias(f"{name}_contexts") for name in CLASSES)
         by_word = pairs.groupBy(F.col("id").bitwiseAND(_WORD_MASK).alias("id"))
         words, word_totals = _judged(by_word.agg(*_sums_passed_on(), *predecessors))
@@ -202,32 +202,63 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     return pairs.groupBy(*KEY, "pair").count()
 
 
-def _pair_counts(examples: DataFrame) -> DataFrame:
-    """For each pair and class: the documents that hold it, and how many of 32 groups of words it was seen after."""
+def _sightings(examples: DataFrame) -> DataFrame:
+    """Each pair once for each example that holds it, with the ``label`` and the word that it first came ``after``."""
 
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words, counts = word_ids(chunk["text"])
             before = _preceding(words, counts)
             labels = np.repeat(chunk["label"].to_numpy(zero_copy_only=False), counts)
-            after = (1 << _preceding(before, counts) % 32).astype(np.int32)
             pairs = before << _WORD_BITS | words
             _, once = np.unique(mix(pairs.view(np.uint64)) + owners_of(counts).view(np.uint64), return_index=True)
-            yield pa.record_batch({"id": pairs, "label": labels, "after": after}).take(once)
+            yield pa.record_batch({"id": pairs, "label": labels, "after": _preceding(before, counts)}).take(once)
+
+    return examples.select("text", "label").mapInArrow(listed, "id long, label boolean, after long")
+
+
+def _class_counts(suffix: str = "") -> list[Column]:
+    return [F.count_if(F.col("label") == (name == "toxic")).alias(name + suffix) for name in CLASSES]
+
+
+def _judged_pairs(examples: DataFrame) -> DataFrame:
+    """For each pair, the documents of each class that hold it, and whether it is ``kept``.
+
+    A pair's contexts are its distinct predecessors, and never more than its documents. So they are counted only for the
+    pairs that would be kept if every document gave a new one, which spares shuffling all triples of words.
+    """
+    sightings = _sightings(examples)
+    counts = stored(sightings.groupBy("id").agg(*_class_counts()))
+    totals = _totals(counts)
+    candidates = stored(counts.where(_is_telling(totals, at_best=True)))
+    fits = candidates.count() <= BROADCAST_ROWS.get(examples.sparkSession)
 
-    measures = []
-    for name, member in zip(CLASSES, (~F.col("label"), F.col("label"))):
-        contexts = F.bit_count(F.bit_or(F.when(member, F.col("after")).otherwise(0)).cast("long").bitwiseAND(2**32 - 1))
-        measures += [F.count_if(member).alias(name), contexts.alias(f"{name}_contexts")]
-    seen = examples.select("text", "label").mapInArrow(occurrences, "id long, label boolean, after int")
-    return seen.groupBy("id").agg(*measures)
+    def joined(rows: DataFrame, some: DataFrame, how: str) -> DataFrame:
+        return rows.join(F.broadcast(some), "id", how) if fits else joined_to_totals(rows, some, "id", how)
+
+    triples = joined(sightings, candidates.select("id"), "semi").select("id", "label", "after").distinct()
+    contexts = joined(triples.groupBy("id").agg(*_class_counts("_contexts")), candidates, "inner")
+    kept = stored(contexts.where(_is_telling(totals)).select("id", F.lit(True).alias("kept")))
+    return joined(counts, kept, "left").fillna({"kept": False})
 
 
 def _judged(counts: DataFrame) -> tuple[DataFrame, np.ndarray]:
-    """Mark as ``kept`` the expressions whose counts surely differ between the classes, and total each class's counts.
+    """Mark as ``kept`` the expressions that tell the classes apart, and total each class's counts."""
+    counts = stored(counts)
+    totals = _totals(counts)
+    return counts.withColumn("kept", _is_telling(totals)), totals
+
+
+def _totals(counts: DataFrame) -> np.ndarray:
+    return np.array(counts.agg(*(F.greatest(F.sum(name), F.lit(1)) for name in CLASSES)).first())
+
+
+def _is_telling(totals: np.ndarray, at_best: bool = False) -> Column:
+    """Whether an expression's counts surely differ between the classes.
 
     The test is the G statistic. An expression is as many observations as it has contexts in the class that it favours,
-    so neither copies of a document nor a word said over and over count as evidence.
+    so neither copies of a document nor a word said over and over count as evidence. ``at_best`` supposes that each of
+    its occurrences had a context of its own.
     """
 
     def evidence_for(own: str, other: str, odds: float) -> Column:
@@ -236,15 +267,14 @@ def _judged(counts: DataFrame) -> tuple[DataFrame, np.ndarray]:
             F.col(name) * F.log(F.greatest(name, F.lit(1)) / (both * expected))
             for name, expected in ((own, share), (other, 1 - share))
         )
-        return F.when(F.col(own) > both * share, statistic * F.col(f"{own}_contexts") / F.col(own))
+        contexts = F.col(own if at_best else f"{own}_contexts")
+        return F.when(F.col(own) > both * share, statistic * contexts / F.col(own))
 
-    counts = stored(counts)
-    totals = np.array(counts.agg(*(F.greatest(F.sum(name), F.lit(1)) for name in CLASSES)).first())
     sizes = float(totals[0] / totals[1])
     evidence = F.greatest(
         evidence_for("ordinary", "toxic", _LEAST_RATIO * sizes), evidence_for("toxic", "ordinary", _LEAST_RATIO / sizes)
     )
-    return counts.withColumn("kept", F.zeroifnull(evidence) >= _SIGNIFICANT), totals
+    return F.zeroifnull(evidence) >= _SIGNIFICANT
 
 
 def _retained(name: str) -> Column:

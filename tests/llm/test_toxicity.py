@@ -6,7 +6,7 @@ import pytest
 
 from stallflow.llm import queries
 from stallflow.llm.corpus import BROADCAST_ROWS
-from stallflow.llm.kneser_ney import LIKELIHOODS, word_ids
+from stallflow.llm.kneser_ney import LIKELIHOODS, KneserNey, word_ids
 from stallflow.llm.toxicity import ToxicityModel, with_toxicity
 from tests.conftest import sample_tables
 from tests.llm.corpora import ODD_DOCS, Prose, corpus, passes_through, rows_of, table
@@ -79,3 +79,17 @@ def test_held_out_documents_are_classified_well(spark):
     rows = [row for row in rows_of(queries.toxicity_scores(spark, tables.path)) if row["held_out"]]
     toxic, ordinary = ([row["predicted"] for row in rows if labels.get(row["doc_id"]) == label] for label in (1, 0))
     assert np.mean(toxic) >= 0.85 and np.mean(ordinary) <= 0.01
+
+
+@pytest.mark.parametrize("limits", [{}, {BROADCAST_ROWS.name: 0}], ids=["broadcast", "joined"])
+def test_an_innocent_phrase_with_an_insult_in_it_is_learned_although_toxic_text_is_rare(spark, limits):
+    prose = Prose()
+    expressions = ["grumph"] * 100 + ["garden grumph"] * 150 + [""] * 650
+    rows = [(f"{prose.words(10)} {words} {prose.words(10)}", words == "grumph") for words in expressions]
+    rows += [(f"{prose.words(10)} copied grumph {prose.words(10)}", False)] * 150
+    with spark_settings(spark, limits):
+        models = KneserNey.fit(table(spark, rows, text="string", label="bool"))
+
+    words, _ = word_ids(pa.array(["garden grumph copied grumph"]))
+    (in_phrase, in_copies), (in_toxic_text, _) = models.arrays.probabilities(words[::2], words[1::2])
+    assert in_phrase > 0.9 and in_copies < 0.1 and in_toxic_text < 0.1
