@@ -47,11 +47,11 @@ _LEAST_RATIO = 2
 # The value that the G statistic of two classes exceeds by chance once in a hundred times.
 _SIGNIFICANT = 6.63
 
-# A word's id is a hash of its stem, followed by some bits of a hash of the whole word. A pair's id is two of these.
-_WORD_BITS = 31
-_FORM_BITS = 9
-_WORD_MASK = (1 << _WORD_BITS) - 1
-_SHARED_BUCKETS = 1 << 20
+# A word is known by a hash of all its letters and a hash of its stem.
+_WORD_IDS = np.dtype([("word", "<i8"), ("stem", "<i8")])
+
+# The words that no example holds share one count. Each gets this part of it, which cancels between the classes.
+_UNSEEN_COUNT = 2.0**-20
 
 
 @dataclass(frozen=True)
@@ -60,15 +60,14 @@ class ArrayModels:
 
     ids: Mapping[str, pd.Index]
     values: Mapping[str, np.ndarray]
-    shared: np.ndarray
 
     def probabilities(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
         """For each class, the probability of each word after the one before it."""
         terms = {
             level: self.values[level].take(self.ids[level].get_indexer(ids), axis=1)
-            for level, ids in _ids_by_level(before, words).items()
+            for level, ids in _ids_by_level(_pairs(before, words)).items()
         }
-        return _interpolated(terms, self.shared[words % _SHARED_BUCKETS])
+        return _interpolated(terms)
 
     def log_likelihoods(self, texts: pa.Array) -> dict[str, np.ndarray]:
         words, counts = word_ids(texts)
@@ -82,31 +81,31 @@ class KneserNey:
 
     Levels ``pair`` and ``word`` hold discounted probabilities. ``first`` holds the weight that the kept pairs after a
     word leave for backing off, and ``stem`` the probability that each ``shared`` count of a stem's forms is worth.
+    Level ``shared`` holds that count, the same for both classes, for every word of the examples.
     """
 
     entries: DataFrame
     defaults: Mapping[str, np.ndarray]
-    shared: np.ndarray
 
     @classmethod
     def fit(cls, examples: DataFrame) -> "KneserNey":
         """The two models of the ``text`` of all ``examples``, whose ``label`` is true for the toxic class."""
         pairs = _judged_pairs(examples)
         predecessors = (F.count_if(F.col(name) > 0).alias(f"{name}_contexts") for name in CLASSES)
-        by_word = pairs.groupBy(F.col("id").bitwiseAND(_WORD_MASK).alias("id"))
-        words, word_totals = _judged(by_word.agg(*_sums_passed_on(), *predecessors))
+        by_word = pairs.groupBy(F.col("word").alias("id")).agg(*_sums_passed_on(), *predecessors)
+        words, word_totals = _judged(by_word.join(_vocabulary(examples), "id"))
         contexts = (F.sum(F.least(f"{name}_contexts", _passed_on(name))).alias(f"{name}_contexts") for name in CLASSES)
-        by_stem = words.groupBy(F.shiftright("id", _FORM_BITS).alias("id"))
+        by_stem = words.groupBy(F.col("stem").alias("id"))
         stems, stem_totals = _judged(by_stem.agg(*_sums_passed_on(), *contexts))
 
-        pooled = words.groupBy((F.col("id") % _SHARED_BUCKETS).alias("bucket")).agg(*_sums_passed_on()).toArrow()
-        counts = sum(pooled[name].to_numpy() for name in CLASSES)
-        shared = np.bincount(pooled["bucket"].to_numpy(), counts, _SHARED_BUCKETS) + 1 / _SHARED_BUCKETS
+        pooled = sum(map(_passed_on, CLASSES)).cast("double")
+        shared = words.select(F.lit("shared").alias("level"), "id", *(pooled.alias(name) for name in CLASSES))
+        shared_total = words.agg(F.zeroifnull(F.sum(pooled))).first()[0] + 1
 
         # What a class leaves to stems goes to its retained counts, and the rest to the counts that neither retains.
         per_retained = (1 - _retained_totals(words) / word_totals) / stem_totals
         retained = _retained_totals(stems)
-        per_shared = per_retained * (stem_totals - retained) / (shared.sum() - retained.sum())
+        per_shared = per_retained * (stem_totals - retained) / (shared_total - retained.sum())
         both = sum(map(F.col, CLASSES))
         left_over = both - sum(map(_retained, CLASSES))
         stem_values = [
@@ -116,7 +115,7 @@ class KneserNey:
         word_values = [_retained(name) / float(total) for name, total in zip(CLASSES, word_totals)]
         levels = [*_pair_entries(pairs), _entries(words, "word", word_values), _entries(stems, "stem", stem_values)]
         defaults = {"pair": np.zeros(2), "first": np.ones(2), "word": np.zeros(2), "stem": per_shared}
-        return cls(stored(reduce(DataFrame.union, levels)), defaults, shared)
+        return cls(stored(reduce(DataFrame.union, levels, shared)), defaults | {"shared": np.full(2, _UNSEEN_COUNT)})
 
     @cached_property
     def arrays(self) -> ArrayModels:
@@ -127,7 +126,7 @@ class KneserNey:
             own = entries[entries["level"] == level]
             ids[level] = pd.Index(own["id"])
             values[level] = np.array([np.append(own[name], other) for name, other in zip(CLASSES, default)])
-        return ArrayModels(ids, values, self.shared)
+        return ArrayModels(ids, values)
 
     def with_likelihoods(self, docs: DataFrame) -> DataFrame:
         """Add ``LIKELIHOODS``: for each class the mean log-probability of the text's words, or 0 if it has none."""
@@ -136,28 +135,23 @@ class KneserNey:
             return with_fields(docs, per_text(self.arrays.log_likelihoods, layout, F.col("text")))
 
         occurrences = stored(_occurrences(docs))
-        scored = joined_to_totals(occurrences, self._probabilities(occurrences.select("pair").distinct()), "pair")
+        probabilities = self._probabilities(occurrences.select("first", "word", "stem").distinct())
+        scored = joined_to_totals(occurrences.select(*KEY, "count", _pair_id().alias("pair")), probabilities, "pair")
         means = ((F.sum(F.col("count") * F.log(name)) / F.sum("count")).alias(name) for name in CLASSES)
         joined = by_document(packed(docs, *key()), scored.groupBy(*KEY).agg(*means))
         return unpacked(joined, **dict(zip(LIKELIHOODS, map(F.zeroifnull, CLASSES))))
 
     def _probabilities(self, pairs: DataFrame) -> DataFrame:
-        """For each distinct ``pair`` and class, the probability of its second word after its first."""
-        shared = self.shared
-
-        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                before, words = np.divmod(batch["pair"].to_numpy(), 1 << _WORD_BITS)
-                yield pa.record_batch({**_ids_by_level(before, words), "shared": shared[words % _SHARED_BUCKETS]})
+        """For distinct rows of ``first``, ``word`` and ``stem``: the ``pair`` and its probability in each class."""
 
         def probability(place: int, name: str) -> Column:
             terms = {
                 level: F.coalesce(f"of_{level}.{name}", F.lit(float(default[place])))
                 for level, default in self.defaults.items()
             }
-            return _interpolated(terms, F.col("shared")).alias(name)
+            return _interpolated(terms).alias(name)
 
-        rows = pairs.mapInArrow(split, "pair long, first long, word long, stem long, shared double")
+        rows = pairs.withColumns({"pair": _pair_id(), "shared": F.col("word")})
         for level in self.defaults:
             own = self.entries.where(F.col("level") == level)
             values = own.select(F.col("id").alias(level), F.struct(*CLASSES).alias(f"of_{level}"))
@@ -166,40 +160,65 @@ class KneserNey:
 
 
 def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The id of every lower-case word, and each text's number of words."""
+    """The ``word`` and ``stem`` ids of every lower-case word, and each text's number of words."""
     folded, starts, ends, counts = folded_words(texts)
     # In UTF-8, the bytes that continue a letter begin with the bits 10.
     letters = np.append(np.flatnonzero(folded.data >> 6 != 0b10), len(folded.data))
     stem_ends = np.minimum(letters.take(np.searchsorted(letters, starts) + STEM_LETTERS, mode="clip"), ends)
-    stems = folded.hashes(starts, stem_ends) >> (64 - _WORD_BITS + _FORM_BITS)
-    forms = folded.hashes(starts, ends) & ((1 << _FORM_BITS) - 1)
-    return (stems << _FORM_BITS | forms).view(np.int64), counts
+    ids = np.empty(len(starts), _WORD_IDS)
+    ids["word"] = folded.hashes(starts, ends).view(np.int64)
+    ids["stem"] = folded.hashes(starts, stem_ends).view(np.int64)
+    return ids, counts
+
+
+def _interpolated[Values: (np.ndarray, Column)](terms: Mapping[str, Values]) -> Values:
+    return terms["pair"] + terms["first"] * (terms["word"] + terms["stem"] * terms["shared"])
+
+
+def _pairs(before: np.ndarray, words: np.ndarray) -> dict[str, np.ndarray]:
+    return {"first": before["word"].copy(), "word": words["word"].copy(), "stem": words["stem"].copy()}
 
 
-def _interpolated[Values: (np.ndarray, Column)](terms: Mapping[str, Values], shared: Values) -> Values:
-    return terms["pair"] + terms["first"] * (terms["word"] + terms["stem"] * shared)
+def _ids_by_level(pairs: Mapping[str, np.ndarray]) -> dict[str, np.ndarray]:
+    return {"pair": pairs["first"] << 1 ^ pairs["word"], **pairs, "shared": pairs["word"]}
 
 
-def _ids_by_level(before: np.ndarray, words: np.ndarray) -> dict[str, np.ndarray]:
-    return {"pair": before << _WORD_BITS | words, "first": before, "word": words, "stem": words >> _FORM_BITS}
+def _pair_id() -> Column:
+    """The same 64-bit id of a pair as in :func:`_ids_by_level`. The shift tells the two orders of its words apart."""
+    return F.shiftleft("first", 1).bitwiseXOR(F.col("word"))
 
 
 def _preceding(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """The word before each word, or 0 at the start of a text."""
-    return np.where(places_within(counts) > 0, np.roll(words, 1), 0)
+    """The word before each word, or zeros at the start of a text."""
+    before = np.roll(words, 1)
+    before[places_within(counts) == 0] = 0
+    return before
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
-    """The ``count`` of each ``pair`` in each document."""
+    """The ``count`` in each document of each pair of ``first`` and ``word``, with that word's ``stem``."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             words, counts = word_ids(chunk["text"])
-            pairs = _preceding(words, counts) << _WORD_BITS | words
-            yield chunk.select(KEY).take(owners_of(counts)).append_column("pair", pa.array(pairs))
+            keys = {name: np.repeat(chunk[name].to_numpy(), counts) for name in KEY}
+            yield pa.record_batch(keys | _pairs(_preceding(words, counts), words))
+
+    pairs = docs.select(*key(), "text").mapInArrow(listed, "doc long, version long, first long, word long, stem long")
+    return pairs.groupBy(*pairs.columns).count()
+
+
+def _vocabulary(examples: DataFrame) -> DataFrame:
+    """The ``id`` and ``stem`` of each distinct word."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            words, _ = word_ids(chunk["text"])
+            ids, once = np.unique(words["word"], return_index=True)
+            yield pa.record_batch({"id": ids, "stem": words["stem"][once]})
 
-    pairs = docs.select(*key(), "text").mapInArrow(listed, "doc long, version long, pair long")
-    return pairs.groupBy(*KEY, "pair").count()
+    words = examples.select("text").mapInArrow(listed, "id long, stem long")
+    return words.groupBy("id").agg(F.min("stem").alias("stem"))
 
 
 def _sightings(examples: DataFrame) -> DataFrame:
@@ -210,11 +229,13 @@ def _sightings(examples: DataFrame) -> DataFrame:
             words, counts = word_ids(chunk["text"])
             before = _preceding(words, counts)
             labels = np.repeat(chunk["label"].to_numpy(zero_copy_only=False), counts)
-            pairs = before << _WORD_BITS | words
-            _, once = np.unique(mix(pairs.view(np.uint64)) + owners_of(counts).view(np.uint64), return_index=True)
-            yield pa.record_batch({"id": pairs, "label": labels, "after": _preceding(before, counts)}).take(once)
+            ids = _ids_by_level(_pairs(before, words))
+            _, once = np.unique(mix(ids["pair"].view(np.uint64)) + owners_of(counts).view(np.uint64), return_index=True)
+            after = _preceding(before, counts)["word"]
+            columns = {"first": ids["first"], "word": ids["word"], "label": labels, "after": after}
+            yield pa.record_batch({name: values[once] for name, values in columns.items()})
 
-    return examples.select("text", "label").mapInArrow(listed, "id long, label boolean, after long")
+    return examples.select("text", "label").mapInArrow(listed, "first long, word long, label boolean, after long")
 
 
 def _class_counts(suffix: str = "") -> list[Column]:
@@ -227,8 +248,8 @@ def _judged_pairs(examples: DataFrame) -> DataFrame:
     A pair's contexts are its distinct predecessors, and never more than its documents. So they are counted only for the
     pairs that would be kept if every document gave a new one, which spares shuffling all triples of words.
     """
-    sightings = _sightings(examples)
-    counts = stored(sightings.groupBy("id").agg(*_class_counts()))
+    sightings = _sightings(examples).withColumn("id", _pair_id())
+    counts = stored(sightings.groupBy("first", "word").agg(*_class_counts())).withColumn("id", _pair_id())
     totals = _totals(counts)
     candidates = stored(counts.where(_is_telling(totals, at_best=True)))
     fits = candidates.count() <= BROADCAST_ROWS.get(examples.sparkSession)
@@ -302,9 +323,8 @@ def _pair_entries(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The discounted probability of each kept pair, and what those leave to the other words after their first one."""
     totals = (F.greatest(F.sum(name), F.lit(1)).alias(f"{name}_total") for name in CLASSES)
     retained = (F.sum(_retained(name)).alias(f"{name}_retained") for name in CLASSES)
-    placed = pairs.withColumn("first", F.shiftright("id", _WORD_BITS))
-    firsts = stored(placed.groupBy("first").agg(*totals, *retained, F.max("kept").alias("kept")).where("kept"))
-    kept = joined_to_totals(placed.where("kept"), firsts.drop("kept"), "first")
+    firsts = stored(pairs.groupBy("first").agg(*totals, *retained, F.max("kept").alias("kept")).where("kept"))
+    kept = joined_to_totals(pairs.where("kept"), firsts.drop("kept"), "first")
     shares = [_retained(name) / F.col(f"{name}_total") for name in CLASSES]
     backoffs = [1 - F.col(f"{name}_retained") / F.col(f"{name}_total") for name in CLASSES]
     return _entries(kept, "pair", shares), _entries(firsts.withColumnRenamed("first", "id"), "first", backoffs)

@@ -60,7 +60,7 @@ def test_models_too_large_to_broadcast_give_the_same_scores(spark, inflected_mod
     texts = [f"{prose.words(size)} брюмфы soggy turnip {prose.words(5)}" for size in (0, 3, 40, 5000)]
     docs = corpus(spark, [*enumerate(texts), *ODD_DOCS])
     levels = rows_of(inflected_model.language_models.entries.select("level").distinct())
-    assert {row["level"] for row in levels} == {"pair", "first", "word", "stem"}
+    assert {row["level"] for row in levels} == {"pair", "first", "word", "stem", "shared"}
 
     def numbers(rows: list[dict]) -> np.ndarray:
         by_id = sorted(rows, key=lambda row: str(row["doc_id"]))
@@ -93,3 +93,14 @@ def test_an_innocent_phrase_with_an_insult_in_it_is_learned_although_toxic_text_
     words, _ = word_ids(pa.array(["garden grumph copied grumph"]))
     (in_phrase, in_copies), (in_toxic_text, _) = models.arrays.probabilities(words[::2], words[1::2])
     assert in_phrase > 0.9 and in_copies < 0.1 and in_toxic_text < 0.1
+
+
+def test_unseen_words_never_take_on_the_counts_of_other_words(inflected_model):
+    words, _ = word_ids(pa.array([f"{number:05x}q" for number in range(200_000)]))
+    probabilities = inflected_model.language_models.arrays.probabilities(words, words)
+    assert np.unique(probabilities, axis=1).shape == (2, 1) and probabilities.min() > 0
+
+
+def test_the_many_forms_of_one_stem_have_their_own_ids():
+    words, _ = word_ids(pa.array([f"grumph{number}" for number in range(100_000)]))
+    assert len(np.unique(words)) == len(words)
