@@ -4,7 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallflow.llm import (
+    bpe,
     decontamination,
+    filter_interactions,
     language_id,
     licenses,
     line_dedup,
@@ -12,6 +14,7 @@ from stallflow.llm import (
     near_duplicates,
     quality_rules,
     site_quality,
+    source_divergence,
     substring_dedup,
     toxicity,
 )
@@ -104,6 +107,30 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("doc_id", "n_words", "n_hit", n_items, digest, "contaminated")
 
 
+def source_divergence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank, for each source, the other sources of its language by their distance, and its ten most telling terms."""
+    return source_divergence.audit(_documents(spark, data_dir))
+
+
+def filter_interaction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report, for each source, what five common filters remove in each of their 120 orders, and each one's share."""
+    return filter_interactions.audit(_documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+
+
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer: str = "word_bpe_49k.json", tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode each document and decode it again, and report its number of tokens and a digest of both results."""
+    vocabulary = bpe.Vocabulary.load(tokenizer, tokenizer_dir)
+    encoded = bpe.encode(_documents(spark, data_dir).select("doc_id", "text"), vocabulary)
+    return bpe.decode(encoded.drop("text"), vocabulary).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(bpe.id_bytes(F.col("ids")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, "documents"), "doc_id")
 
