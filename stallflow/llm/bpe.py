@@ -92,25 +92,17 @@ def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add the token ``ids`` of each whole text, without truncation, padding or added special tokens.
+    """Replace each whole ``text`` by its token ``ids``, without truncation, padding or added special tokens.
 
     A null or empty text has no ids, and every one of repeated rows gets its own. Other columns pass through.
     """
-    table, words = stored(word_table(docs, vocabulary)), _words(vocabulary)
-    is_common = _level() >= _least_common_level(table)
-    common = table.where(is_common).select("word", "ids", "count").toArrow().sort_by([("count", "descending")])
-    spellings, common_ids = (
-        docs.sparkSession.sparkContext.broadcast(common[name].combine_chunks()) for name in ("word", "ids")
-    )
+    rows, common_ids = _joined_to_words(docs, vocabulary)
 
-    occurrences = docs.select(*key(), F.posexplode(words).alias("position", "word"))
-    rare = occurrences.join(F.broadcast(table.where(is_common).select("word")), "word", "left_anti")
-    answered = rare.join(table.where(~is_common).hint("shuffle_hash"), "word")
-    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
-    rare_ids = stored(answered.groupBy(*KEY).agg(in_order.alias("rare_ids")))
+    def assemble(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _id_lists(batches, common_ids.value)
 
-    rows = by_document(packed(docs, *key(), _numbered(words, spellings).alias("numbers")), rare_ids)
-    return unpacked(rows, ids=_assembled(F.struct("numbers.*", "rare_ids"), common_ids))
+    # Declared so that Catalyst doesn't repeat the call in every expression that uses the ids.
+    return unpacked(rows, ids=F.arrow_udf(assemble, "array<int>").asNondeterministic()("words"))
 
 
 def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -119,29 +111,49 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     Each task joins its ids to the table of pieces, whose size the vocabulary bounds. Null and unknown ids are skipped,
     a null list counts as empty, and bytes that are not UTF-8 become replacement characters.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(vocabulary.pieces())
+    pieces = rows.sparkSession.sparkContext.broadcast(vocabulary.pieces())
 
     def spell(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces, separator = shared.value
-        is_used = np.append(pieces.is_valid().to_numpy(zero_copy_only=False), False)
-        for lists, sizes in _list_chunks(batches):
-            ids = lists.flatten().fill_null(-1).to_numpy()
-            known = is_used[ids.clip(-1, len(pieces))]
-            joined = pa.ListArray.from_arrays(offsets_of(known)[offsets_of(sizes)], pieces.take(ids[known]))
-            yield pc.binary_join(joined, separator)
+        return (_spelled(lists, sizes, *pieces.value) for lists, sizes in _list_chunks(batches))
 
-    decoded = lossy_text(F.arrow_udf(spell, "binary")("ids"))
-    return unpacked(packed(rows, decoded.alias("decoded")), "decoded")
+    return unpacked(packed(rows, lossy_text(F.arrow_udf(spell, "binary")("ids")).alias("decoded")), "decoded")
 
 
-def id_bytes(ids: Column) -> Column:
-    """A list of ids as little-endian unsigned 32-bit integers, the form in which training jobs read them."""
+def round_trip(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """:func:`encode` and :func:`decode` in one Python worker, to see what a model will be shown of each text.
 
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists, sizes in _list_chunks(batches):
-            yield binary_rows(lists.flatten().to_numpy().astype("<u4"), sizes)
+    The text gives way to ``decoded`` and to ``token_bytes``, its ids as little-endian unsigned 32-bit integers.
+    """
+    rows, common_ids = _joined_to_words(docs, vocabulary)
+    pieces = docs.sparkSession.sparkContext.broadcast(vocabulary.pieces())
+
+    def there_and_back(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists, sizes in _list_chunks(_id_lists(batches, common_ids.value)):
+            tokens = binary_rows(lists.flatten().to_numpy().astype("<u4"), sizes)
+            yield pa.StructArray.from_arrays([tokens, _spelled(lists, sizes, *pieces.value)], ["tokens", "text"])
 
-    return F.arrow_udf(pack, "binary")(ids)
+    results = rows.select("row", F.arrow_udf(there_and_back, "tokens binary, text binary")("words").alias("result"))
+    return unpacked(results, token_bytes=F.col("result.tokens"), decoded=lossy_text("result.text"))
+
+
+def _joined_to_words(docs: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame, Broadcast]:
+    """Each packed row with its :func:`_numbered` ``words`` and their ``rare_ids``; and the ids of the common words."""
+    table, words = stored(word_table(docs, vocabulary)), _words(vocabulary)
+    is_common = _level() >= _least_common_level(table)
+    common = table.where(is_common).select("word", "ids", "count").toArrow().sort_by([("count", "descending")])
+    spellings, common_ids = (
+        docs.sparkSession.sparkContext.broadcast(common[name].combine_chunks()) for name in ("word", "ids")
+    )
+
+    occurrences = docs.select(*key(), F.posexplode(words).alias("position", "word"))
+    rare = occurrences.join(F.broadcast(table.where(is_common).select("word")), "word", "left_anti")
+    answered = rare.join(table.where(~is_common).hint("shuffle_hash"), "word")
+    in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
+    rare_ids = stored(answered.groupBy(*KEY).agg(in_order.alias("rare_ids")))
+
+    numbered = packed(docs, *key(), _numbered(words, spellings).alias("numbers"))
+    rows = by_document(numbered.withColumn("row", F.col("row").dropFields("text")), rare_ids)
+    return rows.select("row", F.struct("numbers.*", "rare_ids").alias("words")), common_ids
 
 
 def _words(vocabulary: Vocabulary) -> Column:
@@ -174,20 +186,22 @@ def _numbered(words: Column, spellings: Broadcast) -> Column:
     return F.arrow_udf(number, "struct<low: binary, high: binary>")(words)
 
 
-def _assembled(words: Column, common_ids: Broadcast) -> Column:
-    """The ids of the :func:`_numbered` words, with those of ``rare_ids`` in the gaps."""
+def _id_lists(batches: Iterator[pa.Array], common_ids: pa.Array) -> Iterator[pa.Array]:
+    """The ids of each row of :func:`_joined_to_words`. The rare words' ids fill the gaps between the common ones'."""
+    for chunk in chunks(map(pa.RecordBatch.from_struct_array, batches), "high"):
+        high = Texts.of(chunk["high"])
+        numbers = high.data.astype(np.int32) << 16 | np.frombuffer(Texts.of(chunk["low"]).data, "<u2")
+        rare = chunk["rare_ids"].flatten().cast(common_ids.type)
+        numbers[numbers == _RARE] = len(common_ids) + np.arange(len(rare))
+        by_word = pa.concat_arrays([common_ids, rare]).take(numbers)
+        yield pa.ListArray.from_arrays(by_word.offsets.take(high.offsets), by_word.values)
 
-    def assemble(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in chunks(map(pa.RecordBatch.from_struct_array, batches), "high"):
-            high = Texts.of(chunk["high"])
-            numbers = high.data.astype(np.int32) << 16 | np.frombuffer(Texts.of(chunk["low"]).data, "<u2")
-            rare = chunk["rare_ids"].flatten().cast(common_ids.value.type)
-            numbers[numbers == _RARE] = len(common_ids.value) + np.arange(len(rare))
-            by_word = pa.concat_arrays([common_ids.value, rare]).take(numbers)
-            yield pa.ListArray.from_arrays(by_word.offsets.take(high.offsets), by_word.values)
 
-    # Declared so that Catalyst doesn't repeat the call in every expression that uses the ids.
-    return F.arrow_udf(assemble, "array<int>").asNondeterministic()(words)
+def _spelled(lists: pa.Array, sizes: np.ndarray, pieces: pa.Array, separator: bytes) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    known = np.append(pieces.is_valid().to_numpy(zero_copy_only=False), False)[ids.clip(-1, len(pieces))]
+    joined = pa.ListArray.from_arrays(offsets_of(known)[offsets_of(sizes)], pieces.take(ids[known]))
+    return pc.binary_join(joined, separator)
 
 
 def _list_chunks(batches: Iterator[pa.Array]) -> Iterator[tuple[pa.Array, np.ndarray]]:

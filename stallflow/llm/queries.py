@@ -122,11 +122,10 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode each document and decode it again, and report its number of tokens and a digest of both results."""
     vocabulary = bpe.Vocabulary.load(tokenizer, tokenizer_dir)
-    encoded = bpe.encode(_documents(spark, data_dir).select("doc_id", "text"), vocabulary)
-    return bpe.decode(encoded.drop("text"), vocabulary).select(
+    return bpe.round_trip(_documents(spark, data_dir).select("doc_id", "text"), vocabulary).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.id_bytes(F.col("ids")), 256).alias("ids_sha256"),
+        F.expr("length(token_bytes) DIV 4").alias("n_tokens"),
+        F.sha2("token_bytes", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
