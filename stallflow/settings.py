@@ -28,3 +28,9 @@ INLINE_ENTRIES = Limit("spark.stallflow.inlineEntries", 2_000)
 
 # Words to search texts for are broadcast up to this many characters in all. Beyond that they are joined.
 BROADCAST_CHARACTERS = Limit("spark.stallflow.broadcastCharacters", 3_000_000)
+
+# A backfill hands a job about this many rows per core in one batch.
+BACKFILL_ROWS_PER_CORE = Limit("spark.stallflow.backfillRowsPerCore", 2_000_000)
+
+# A larger CSV file is parsed by several tasks, in pieces of about this many bytes.
+CSV_SPLIT_BYTES = Limit("spark.stallflow.csvSplitBytes", 16 << 20)

@@ -25,24 +25,26 @@ class VersionedTable:
 
     def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the current version and return them as stored."""
-        name = f"version={max(_numbers(self.folder, 'version'), default=0) + 1}"
+        name = f"version={max(folder_numbers(self.folder, 'version'), default=0) + 1}"
         self.folder.write_once(name, rows, partition_by)
         return self.folder.spark.read.schema(rows.schema).parquet((self.folder / name).path).select(*rows.columns)
 
     def read(self) -> DataFrame:
-        versions = _numbers(self.folder, "version")
+        versions = folder_numbers(self.folder, "version")
         if not versions:
             raise FileNotFoundError(f"nothing has been written to {self.folder.path}")
         return self.folder.spark.read.parquet((self.folder / f"version={versions[-1]}").path)
 
 
-class _BatchedTable:
+class BatchedTable:
+    """A table of a declared schema that is written in numbered batches."""
+
     def __init__(self, folder: Folder, schema: str):
         self.folder = folder
         self.schema = schema
 
     def batches(self) -> list[int]:
-        return _numbers(self.folder, "batch")
+        return folder_numbers(self.folder, "batch")
 
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
@@ -51,8 +53,11 @@ class _BatchedTable:
         return self._read_parts([f"batch={batch_id}"])
 
     def _write_batch(self, rows: DataFrame, batch_id: int) -> None:
-        declared = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in struct_type(self.schema))
-        self.folder.write_once(f"batch={batch_id}", rows.selectExpr(*declared))
+        self.folder.write_once(f"batch={batch_id}", self._declared(rows))
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        casts = (f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in struct_type(self.schema))
+        return rows.selectExpr(*casts)
 
     def _read_parts(self, names: Sequence[str]) -> DataFrame:
         if not names:
@@ -60,7 +65,7 @@ class _BatchedTable:
         return self.folder.spark.read.schema(self.schema).parquet(*((self.folder / name).path for name in names))
 
 
-class AppendTable(_BatchedTable):
+class AppendTable(BatchedTable):
     """A table that grows by numbered batches."""
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -70,7 +75,7 @@ class AppendTable(_BatchedTable):
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it was after batch ``through``, or as it is now."""
-        return self._read_parts([f"batch={number}" for number in _numbers(self.folder, "batch", through)])
+        return self._read_parts([f"batch={number}" for number in folder_numbers(self.folder, "batch", through)])
 
     def stream(self, files_per_batch: int) -> DataFrame:
         """The table's files as a stream, however old they are."""
@@ -78,7 +83,7 @@ class AppendTable(_BatchedTable):
         return reader.schema(self.schema).option("recursiveFileLookup", True).parquet(self.folder.create().path)
 
 
-class MergeTable(_BatchedTable):
+class MergeTable(BatchedTable):
     """A keyed table whose batches are merged when it is read, so that a write costs only as much as its batch.
 
     ``merge`` combines rows of equal key into one row of the same layout, and must give the same result however the rows
@@ -114,7 +119,7 @@ class MergeTable(_BatchedTable):
         return self.merge(rows) if len(parts) > 1 else rows
 
     def _parts(self, through: int | None) -> list[str]:
-        batches, snapshots = (_numbers(self.folder, kind, through) for kind in ("batch", "snapshot"))
+        batches, snapshots = (folder_numbers(self.folder, kind, through) for kind in ("batch", "snapshot"))
         if not snapshots:
             return [f"batch={number}" for number in batches]
         return [f"snapshot={snapshots[-1]}", *(f"batch={number}" for number in batches if number > snapshots[-1])]
@@ -124,11 +129,7 @@ class UpsertTable(MergeTable):
     """A :class:`MergeTable` in which the row of the latest batch replaces earlier rows of its key."""
 
     def __init__(self, folder: Folder, schema: str, keys: Sequence[str], compact_every: int = 16):
-        def latest(rows: DataFrame) -> DataFrame:
-            newest = F.max_by(F.struct(*rows.drop(*keys).columns), "batch_id").alias("newest")
-            return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
-
-        super().__init__(folder, f"{schema}, batch_id bigint", latest, compact_every)
+        super().__init__(folder, f"{schema}, batch_id bigint", latest_batch_wins(keys), compact_every)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return super().upsert(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)
@@ -173,9 +174,15 @@ class TakenEvents:
             self._bitmaps.upsert(self.untaken(events).where(wanted).groupBy(_block()).agg(taken), batch_id)
         return _marked_in(events, self._bitmaps.read_batch(batch_id))
 
-    def through(self, events: DataFrame, batch_id: int) -> DataFrame:
-        """The events of a batch and of those before it."""
-        return _marked_in(events, self._bitmaps.read(through=batch_id))
+
+def latest_batch_wins(keys: Sequence[str]) -> Merge:
+    """The merge that keeps, for each key, the row with the greatest ``batch_id``."""
+
+    def latest(rows: DataFrame) -> DataFrame:
+        newest = F.max_by(F.struct(*rows.drop(*keys).columns), "batch_id").alias("newest")
+        return rows.groupBy(*keys).agg(newest).select(*keys, "newest.*")
+
+    return latest
 
 
 def _block() -> Column:
@@ -207,6 +214,7 @@ def _within_range_of(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows
 
 
-def _numbers(folder: Folder, kind: str, through: int | None = None) -> list[int]:
+def folder_numbers(folder: Folder, kind: str, through: int | None = None) -> list[int]:
+    """The numbers of the subfolders ``kind=<number>``, in ascending order."""
     numbers = sorted(map(int, folder.partition_values(kind)))
     return [number for number in numbers if through is None or number <= through]

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stallflow.functions.columns import bitmap_holds
 from stallflow.operators.topic_logs import OFFSET_BLOCK, distinct_records, offset_bit, offset_block
+from stallflow.sources.folder import Folder
 from stallflow.sources.scratch import scratch_scope
 from stallflow.sources.stored import MergeTable
 from stallflow.sources.workspace import Workspace
@@ -76,31 +77,46 @@ class StreamJob(ABC):
         self.workspace.topics.publish(records, self.commit_name(batch_id))
 
 
-class LogConsumer(StreamJob):
-    """A job over a topic log that takes each record once, even if a copy of it arrives many batches later.
-
-    Consumed offsets are kept as bitmaps: a bit per record, where ``dropDuplicates`` would keep a state row for good.
-    """
+class ConsumedOffsets:
+    """The positions that a job has taken: a bit per record, where ``dropDuplicates`` would keep a state row each."""
 
-    def __init__(self, workspace: Workspace, name: str):
-        super().__init__(workspace, name)
-        self._consumed = MergeTable(
-            self.tables / "consumed_offsets",
+    def __init__(self, folder: Folder):
+        self._bitmaps = MergeTable(
+            folder,
             "topic string, partition_id int, block bigint, consumed binary",
             lambda rows: rows.groupBy(*OFFSET_BLOCK).agg(F.bitmap_or_agg("consumed").alias("consumed")),
         )
 
+    def mark(self, log: DataFrame, batch_id: int) -> DataFrame:
+        """Note the records of a batch, and return the blocks of offsets in which they lie."""
+        blocks = log.select("*", offset_block()).groupBy(*OFFSET_BLOCK)
+        bitmaps = self._bitmaps.upsert(blocks.agg(F.bitmap_construct_agg(offset_bit()).alias("consumed")), batch_id)
+        return bitmaps.select(*OFFSET_BLOCK)
+
+    def unconsumed(self, log: DataFrame, through: int, blocks: DataFrame | None = None) -> DataFrame:
+        """The records that no batch up to ``through`` held. Pass their ``blocks`` if these are known."""
+        if through < 0:
+            return log
+        placed = log.select("*", offset_block())
+        blocks = placed.select(*OFFSET_BLOCK).distinct() if blocks is None else blocks
+        marked = placed.join(self._bitmaps.read(through, only=blocks), list(OFFSET_BLOCK), "left")
+        return marked.where(~bitmap_holds("consumed", offset_bit())).select(*log.columns)
+
+
+class LogConsumer(StreamJob):
+    """A job over a topic log that takes each record once, even if a copy of it arrives many batches later."""
+
+    def __init__(self, workspace: Workspace, name: str):
+        super().__init__(workspace, name)
+        self._consumed = ConsumedOffsets(self.tables / "consumed_offsets")
+
     @abstractmethod
     def consume(self, records: DataFrame, batch_id: int) -> None:
         """Handle the records of a micro-batch that no earlier batch held."""
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        bitmaps = batch.select("*", offset_block()).groupBy(*OFFSET_BLOCK)
-        blocks = self._consumed.upsert(bitmaps.agg(F.bitmap_construct_agg(offset_bit()).alias("consumed")), batch_id)
-        records = distinct_records(batch)
-        if batch_id > 0:
-            records = _without(records, self._consumed.read(through=batch_id - 1, only=blocks.select(*OFFSET_BLOCK)))
-        self.consume(records, batch_id)
+        blocks = self._consumed.mark(batch, batch_id)
+        self.consume(self._consumed.unconsumed(distinct_records(batch), batch_id - 1, blocks), batch_id)
 
 
 @contextmanager
@@ -111,8 +127,3 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
-
-
-def _without(records: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    marked = records.select("*", offset_block()).join(bitmaps, list(OFFSET_BLOCK), "left")
-    return marked.where(~bitmap_holds("consumed", offset_bit())).select(*records.columns)

@@ -14,6 +14,7 @@ from stallflow.functions.json_values import struct_type
 from stallflow.operators import catalog, cdc, decoding
 from stallflow.operators.topic_logs import distinct_records, of_topics, with_headers
 from stallflow.schemas import CLEAN_PRODUCT, POSITION, TABLES
+from stallflow.sources.bucketed import BucketedTable
 from stallflow.sources.lake import LakeTable
 from stallflow.sources.stored import AppendTable, MergeTable, TakenEvents, UpsertTable
 from stallflow.sources.workspace import Workspace
@@ -130,7 +131,10 @@ class Catalog:
 
 
 class Replica(StreamJob):
-    """Keeps a copy of a database table current from its change topic. Unusable records go to ``quarantine``."""
+    """Keeps a copy of a database table current from its change topic. Unusable records go to ``quarantine``.
+
+    Each key's last change is stored in the bucket of that key, so a batch leaves all other buckets alone.
+    """
 
     def __init__(self, workspace: Workspace, topic: str, row_schema: str, key: str = "id"):
         super().__init__(workspace, f"replica_{topic}")
@@ -138,10 +142,11 @@ class Replica(StreamJob):
         self.row_schema = row_schema
         self.key = key
         self.quarantine = UpsertTable(self.tables / "quarantine", _QUARANTINED, POSITION)
-        self._changes = MergeTable(
+        self._changes = BucketedTable(
             self.tables / "changes",
             f"""key {struct_type(row_schema)[key].dataType.simpleString()}, lsn bigint, partition_id int,
             record_offset bigint, op string, row struct<{row_schema}>""",
+            ["key"],
             cdc.latest_changes,
         )
 
@@ -150,9 +155,15 @@ class Replica(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(cdc.with_change(batch, self.row_schema, self.key)) as records:
-            self._changes.upsert(cdc.latest_changes(cdc.usable_changes(records)), batch_id)
+            self._changes.append(cdc.latest_changes(cdc.usable_changes(records)), batch_id)
             self.quarantine.upsert(distinct_records(records.where("problem IS NOT NULL")), batch_id)
 
     def rows(self) -> DataFrame:
         """The table as the changes so far leave it, with the ``lsn`` of each row."""
         return cdc.live_rows(self._changes.read())
+
+    def rows_with(self, keys: DataFrame) -> DataFrame:
+        """The :meth:`rows` whose key is in that column of ``keys``, from their buckets and that of the truncates."""
+        truncates = self.workspace.spark.range(1).select(F.lit(None))
+        wanted = keys.select(F.col(self.key).alias("key")).union(truncates)
+        return cdc.live_rows(self._changes.read_buckets(wanted)).join(keys, self.key, "left_semi")

@@ -2,9 +2,12 @@
 
 RAW_PRODUCTS = "shop-raw"
 CLEAN_PRODUCTS = "shop-clear"
+AVRO_PRODUCTS = "shop-avro"
 WORD_UPDATES = "ban-words"
 CHAT_WORD_UPDATES = "ban-word-updates"
 SEARCHES = "client-searches"
+CATEGORY_TABLE = "products_by_category"
+SEARCH_FEED = "SEARCHES_WITH_PRODUCTS"
 RECOMMENDATIONS = "client-recommendations"
 MODERATED_CHAT = "filtered-messages"
 REQUESTS = "requests"
@@ -13,5 +16,8 @@ CHANGE_PREFIX = "customers.public"
 USER_CHANGES = f"{CHANGE_PREFIX}.users"
 ORDER_CHANGES = f"{CHANGE_PREFIX}.orders"
 
+# Change logs that start with a chunked snapshot.
+HANDOVER_PREFIX = "customers.snapshot"
+
 # Mirrored topics carry the name of the cluster they came from.
 SOURCE_ALIAS = "primary"
