@@ -11,20 +11,23 @@ from stallflow.functions.times import plus_seconds, step_start
 from stallflow.operators import categories, clients, intake, recommendations
 from stallflow.operators.sizing import reusable, spread
 from stallflow.sources.stored import AppendTable, MergeTable, TakenEvents, UpsertTable
+from stallflow.sources.substring_index import SubstringIndex
 from stallflow.sources.tables import LiveTable
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.job import StreamJob
 
 
 class SearchIntake(StreamJob):
-    """Publishes each valid single-term search once, as JSON keyed by its client."""
+    """Publishes each valid single-term search once, as JSON keyed by its client, and lists the ``refused`` ones."""
 
     def __init__(self, workspace: Workspace, topic: str = topic_names.SEARCHES):
         super().__init__(workspace, "search_intake")
         self.topic = topic
+        self.refused = AppendTable(self.tables / "refused", "seq bigint, ts timestamp, status string")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.publish(intake.search_records(intake.validate_searches(spread(batch)), self.topic), batch_id)
+        self.refused.append(intake.validate_searches(batch).where(F.col("status") != intake.ACCEPTED), batch_id)
 
 
 class KeywordSearchIntake(StreamJob):
@@ -129,7 +132,8 @@ class LiveRecommendations(StreamJob):
 
     The state is how often each client searched each word and how often each word matches each name, which is far
     smaller than all scores. The lists of the clients in a batch are worked out from that, so a name that dropped out of
-    a list returns with its full count. Product texts are only searched for new words, or if the products are new.
+    a list returns with its full count. A product's text is searched in full once, when it is new. A new word reads
+    only those earlier products that an n-gram index names as candidates.
     """
 
     def __init__(
@@ -150,6 +154,11 @@ class LiveRecommendations(StreamJob):
         )
         self._words = AppendTable(self.tables / "words", "spelling string")
         self._searched = TakenEvents(self.tables / "searched_products")
+        self._index = SubstringIndex(
+            self.tables / "product_index",
+            "seq bigint, name string, description string, tags array<string>",
+            F.lower(F.concat_ws(" ", "description", "tags")),
+        )
         self._matches = MergeTable(
             self.tables / "matches",
             "word string, product_name string, match_count bigint",
@@ -179,17 +188,24 @@ class LiveRecommendations(StreamJob):
         return _as_rows(self._lists.read())
 
     def _match(self, words: DataFrame, batch_id: int) -> None:
-        """Store the matches of the known words in the new products, and of the new words in all products."""
-        products, known = self.products(), self._words.read(through=batch_id - 1)
-        new_products = self._searched.take(products, batch_id)
-        new_words = self._words.append(words.join(known, "spelling", "left_anti"), batch_id)
-        all_products = self._searched.through(products, batch_id)
+        """Store the matches of all words in the new products, and of the new words in the earlier products."""
+        new_products = self._searched.take(self.products(), batch_id)
+        new_words = self._words.append(words.join(self._words.read(batch_id - 1), "spelling", "left_anti"), batch_id)
+        searches = [(self._words.read(batch_id), new_products)]
+        if batch_id > 0 and not new_words.isEmpty():
+            searches.append((new_words, self._earlier_candidates(new_words, batch_id)))
         found = empty_frame(self.workspace.spark, self._matches.schema)
-        for some_words, some_products in ((known, new_products), (new_words, all_products)):
+        for some_words, some_products in searches:
             if not some_words.isEmpty() and not some_products.isEmpty():
                 found = found.union(recommendations.keyword_matches(some_words, some_products).select(*found.columns))
         self._matches.upsert(found, batch_id)
 
+    def _earlier_candidates(self, words: DataFrame, batch_id: int) -> DataFrame:
+        """Products enter the index when a new word first needs them."""
+        for number in range(self._index.next_batch(), batch_id):
+            self._index.add(self._searched.take(self.products(), number).where("size(tags) > 0"), number)
+        return reusable(self._index.candidates(words.selectExpr("spelling AS needle"), batch_id - 1))
+
 
 def _hour() -> Column:
     return step_start("ts", 3600)
