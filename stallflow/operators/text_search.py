@@ -14,8 +14,8 @@ from stallflow.sources.scratch import materialize
 FIELD_WEIGHTS = {"name": 3, "tags": 2, "description": 1}
 
 # The usual BM25 parameters: how fast repeats stop helping, and how much a long text is held against a product.
-_SATURATION = 1.2
-_LENGTH_PENALTY = 0.75
+SATURATION = 1.2
+LENGTH_PENALTY = 0.75
 
 # Scores are summed as whole numbers of this unit, so that ties don't depend on the order of addition.
 _SCORE_UNITS = 1_000_000
@@ -125,8 +125,8 @@ def _postings(documents: DataFrame) -> DataFrame:
     )
     rarity = F.log1p((count - F.count("*") + 0.5) / (F.count("*") + 0.5))
     rarities = frequencies.groupBy("word").agg(rarity.alias("rarity"))
-    damping = _SATURATION * (1 - _LENGTH_PENALTY + _LENGTH_PENALTY * F.col("length") / (mean_length or 1))
-    relevance = F.col("rarity") * F.col("frequency") * (_SATURATION + 1) / (F.col("frequency") + damping)
+    damping = SATURATION * (1 - LENGTH_PENALTY + LENGTH_PENALTY * F.col("length") / (mean_length or 1))
+    relevance = F.col("rarity") * F.col("frequency") * (SATURATION + 1) / (F.col("frequency") + damping)
     return lookup(frequencies, rarities, ["word"], ["seq"], "inner").select(
         "word", "seq", F.ceil(relevance * _SCORE_UNITS).alias("weight")
     )

@@ -1,5 +1,9 @@
 """Jobs that take in single-term searches and answer them."""
 
+from collections.abc import Sequence
+from datetime import UTC, datetime
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,12 +12,14 @@ from stallflow.operators import categories, intake, moderation, search_sketches,
 from stallflow.operators.ban_list import BanList
 from stallflow.operators.decoding import as_events
 from stallflow.operators.sizing import reusable
-from stallflow.operators.topic_logs import distinct_records, of_topics
+from stallflow.operators.topic_logs import distinct_records, of_topics, under_alias
 from stallflow.plans.moderation import read_allowed_products
 from stallflow.sources.scratch import scratch_scope
+from stallflow.sources.stored import AppendTable
 from stallflow.sources.tables import live_table, read_table, stream_table
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.search import CategoryTable, SearchFeed, SearchIntake
+from stallflow.streaming.text_index import TextIndex
 
 __all__ = [
     "allowed_products_per_search",
@@ -24,6 +30,7 @@ __all__ = [
     "product_search_ranked",
     "products_by_category",
     "search_feed_stream",
+    "search_index_serving",
     "search_intake",
     "search_reach_approx",
     "topic_search_feed",
@@ -32,6 +39,10 @@ __all__ = [
 
 _STORED_PAGE_SIZE = 10_000
 
+_SERVED_HIT = """
+    period int, search_term string, rank int, doc_id string, product_id string, name string, score double,
+    total_hits bigint"""
+
 
 def read_accepted_searches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid single-term searches, stripped."""
@@ -105,6 +116,31 @@ def product_search_ranked(spark: SparkSession, data_dir: str, limit: int = 10) -
     return text_search.rank_products(searches, read_allowed_products(spark, data_dir), limit)
 
 
+def search_index_serving(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    borders: Sequence[datetime] = (datetime(2024, 12, 28, tzinfo=UTC), datetime(2025, 1, 2, tzinfo=UTC)),
+    limit: int = 10,
+) -> DataFrame:
+    """Load the clean products into a stored full-text index period by period, answering each period's searches from it.
+
+    ``borders`` separate the periods, and records without a time belong to the last. A period is answered only once.
+    """
+    workspace = workspace or Workspace.scratch(spark)
+    products = of_topics(read_table(spark, data_dir, "topic_records"), topic_names.CLEAN_PRODUCTS)
+    index, answers = TextIndex(workspace), AppendTable(workspace.tables / "served_searches", _SERVED_HIT)
+    for period, (start, end) in enumerate(pairwise([None, *borders, None]), 1):
+        if period not in answers.batches():
+            has_begun = F.lit(True) if start is None else F.col("ts") >= start
+            is_due = has_begun | F.isnull("ts") if end is None else has_begun & (F.col("ts") < end)
+            index.load(under_alias(products.where(is_due), topic_names.SOURCE_ALIAS))
+            with scratch_scope():
+                hits = index.search(read_accepted_searches(spark, data_dir).where(is_due), limit)
+                answers.append(hits.withColumn("period", F.lit(period)), period)
+    return answers.read()
+
+
 def unanswered_search_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search terms that return no allowed product, with their demand and the cause."""
     ban_list = BanList.current(read_table(spark, data_dir, "word_updates"))
