@@ -21,13 +21,17 @@ HEADER_BYTES = 5
 _RAW_SEARCH = "struct<strings: array<binary>, timestamp_ms: bigint>"
 
 
+def frame_header(schema_id: int) -> bytes:
+    return b"\x00" + schema_id.to_bytes(4, "big", signed=True)
+
+
 def search_frame(
     client_id: ColumnOrName, words: ColumnOrName, timestamp_ms: ColumnOrName, schema_id: int = SEARCH_SCHEMA_ID
 ) -> Column:
     """The framed record. The words are written as one block."""
     block = F.aggregate(words, _size(F.array_size(words)), lambda encoded, word: F.concat(encoded, _string(word)))
     return F.concat(
-        F.lit(b"\x00" + schema_id.to_bytes(4, "big", signed=True)),
+        F.lit(frame_header(schema_id)),
         _string(client_id),
         F.when(F.array_size(words) > 0, block).otherwise(b""),
         F.lit(b"\x00"),
@@ -81,7 +85,7 @@ def _string(text: ColumnOrName) -> Column:
     return F.concat(_size(F.octet_length(text)), column(text).cast("binary"))
 
 
-class _Frames:
+class FrameReader:
     """Reads a batch of frames side by side: each call takes the next field of the given ``rows``."""
 
     def __init__(self, frames: pa.Array):
@@ -122,7 +126,7 @@ class _Frames:
 
 
 def _decode_batch(frames: pa.Array) -> pa.Array:
-    reader, everyone = _Frames(frames), np.arange(len(frames))
+    reader, everyone = FrameReader(frames), np.arange(len(frames))
     reader.string(everyone)
     listing, left_in_block = everyone, np.zeros(len(frames), np.int64)
     while len(listing):

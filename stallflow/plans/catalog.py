@@ -1,5 +1,6 @@
-"""Jobs that keep products in a catalog and a search index, and place those without a category."""
+"""Jobs that keep products in a catalog, a search index and an Avro topic, and place those without a category."""
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,15 @@ from pyspark.sql import functions as F
 from stallflow import topic_names
 from stallflow.models import product_categories
 from stallflow.operators.topic_logs import of_topics, under_alias
+from stallflow.schemas import PRODUCT_AVRO_SCHEMAS
 from stallflow.sources.scratch import scratch_scope
 from stallflow.sources.tables import read_table, stream_table
+from stallflow.sources.topics import header
 from stallflow.sources.workspace import Workspace
+from stallflow.streaming.avro_topics import AvroConsumer, AvroPublisher, SchemaDocuments
 from stallflow.streaming.stores import Catalog, SearchIndex
 
-__all__ = ["catalog_upsert", "product_category_model", "search_index_stream"]
+__all__ = ["catalog_upsert", "product_avro_topic", "product_category_model", "search_index_stream"]
 
 
 def catalog_upsert(
@@ -31,6 +35,31 @@ def search_index_stream(spark: SparkSession, data_dir: str, workspace: Workspace
     return job.run(under_alias(log, topic_names.SOURCE_ALIAS)).documents.read().drop("record_key", "headers")
 
 
+def product_avro_topic(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    schemas: SchemaDocuments = PRODUCT_AVRO_SCHEMAS,
+    in_use_from: Mapping[int, datetime] = {3: datetime(2024, 12, 31, tzinfo=UTC)},
+    topic: str = topic_names.AVRO_PRODUCTS,
+) -> DataFrame:
+    """Publish each product as Avro under the schema of its time, and read the topic back under the latest schema.
+
+    Returns each event's frame and its main fields as read, or else the field for which it was refused.
+    """
+    workspace = workspace or Workspace.scratch(spark)
+    changes = (F.when(F.col("ts") >= since, number) for number, since in sorted(in_use_from.items(), reverse=True))
+    publisher = AvroPublisher(workspace, topic, schemas, "product_id", F.coalesce(*changes, F.lit(min(schemas))))
+    publisher.run(stream_table(spark, data_dir, "product_events").withColumn("received_at", F.unix_millis("ts")))
+    consumer = AvroConsumer(workspace, topic, schemas, schemas[max(schemas)]).run(workspace.topics.stream(topic))
+    read_back = consumer.records.read().select(
+        *(header("seq", "bigint"), "schema_id", F.lower(F.hex("record_value")).alias("frame_hex")),
+        *("record.name", "record.category", "record.price.amount", "record.tags"),
+        *(F.col("record.images.url").alias("image_urls"), "record.received_at"),
+    )
+    return publisher.quarantine.read().drop("event").unionByName(read_back, allowMissingColumns=True)
+
+
 @scratch_scope()
 def product_category_model(
     spark: SparkSession,

@@ -82,3 +82,34 @@ TOPIC_SCHEMAS = {
         price=_all_required(amount={"type": "number"}, currency=_STRING),
     ),
 }
+
+
+def _avro_record(name: str, /, **fields: object) -> dict:
+    return {"type": "record", "name": name, "fields": [{"name": own, "type": kind} for own, kind in fields.items()]}
+
+
+_AVRO_PRODUCT = {
+    **dict.fromkeys(("product_id", "name", "description"), "string"),
+    "price": _avro_record("Price", amount="double", currency="string"),
+    **dict.fromkeys(("category", "brand"), "string"),
+    "stock": _avro_record("Stock", available="int", reserved="int"),
+    "sku": "string",
+    "tags": {"type": "array", "items": "string"},
+    "images": {"type": "array", "items": _avro_record("Image", url="string", alt="string")},
+    "specifications": _avro_record(
+        "Specifications", **dict.fromkeys(("weight", "dimensions", "battery_life", "water_resistance"), "string")
+    ),
+    **dict.fromkeys(("created_at", "updated_at"), "long"),
+    **dict.fromkeys(("index_name", "store_id"), "string"),
+}
+
+
+def _revised_avro_product() -> dict:
+    """No ``sku``, an optional category, and when the event was received, in epoch milliseconds."""
+    fields = {name: kind for name, kind in _AVRO_PRODUCT.items() if name != "sku"} | {"category": ["null", "string"]}
+    record = _avro_record("Product", **fields)
+    return record | {"fields": [*record["fields"], {"name": "received_at", "type": "long", "default": -1}]}
+
+
+# The Avro schema documents that are registered for product events, by id.
+PRODUCT_AVRO_SCHEMAS = {2: _avro_record("Product", **_AVRO_PRODUCT), 3: _revised_avro_product()}

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from stallflow.cli import available_jobs
 from stallflow.plans.word_lists import rehearse_word_list_clear
-from tests.brute_force import cdc, clients, moderation, monitoring, shop_files, topics
+from tests.brute_force import cdc, clients, moderation, monitoring, products, shop_files, topics
 from tests.support import Tables, assert_same_rows, rows_of
 
 JOBS = available_jobs() | {"word_list_clear": rehearse_word_list_clear}
@@ -41,7 +41,7 @@ EXACT_JOBS = sorted(JOBS.keys() - INEXACT_JOBS)
 
 def expectations(name: str, tables: Tables) -> list[list]:
     """The rows that the job should return, once by its SQL and once by brute force, as far as those exist."""
-    models = (cdc, clients, moderation, monitoring, shop_files, topics)
+    models = (cdc, clients, moderation, monitoring, products, shop_files, topics)
     stated = [list(getattr(model, name)(tables)) for model in models if hasattr(model, name)]
     sql_module = f"{JOBS[name].__module__}_sql"
     if find_spec(sql_module) and (sql := getattr(import_module(sql_module), name.upper(), None)):
