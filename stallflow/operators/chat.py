@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from stallflow.functions.columns import with_computed
 from stallflow.functions.text import masked
 from stallflow.operators.ban_list import BanList
-from stallflow.operators.ordered import as_of, latest, switched_on_periods
+from stallflow.operators.ordered import as_of, latest, running, switched_on_periods, total
 from stallflow.operators.sizing import is_small, reusable
 from stallflow.operators.skew import lookup
+from stallflow.schemas import EVENT_ORDER
 
 BLOCKED_CONTENT = "[BLOCKED]"
 
@@ -16,23 +17,33 @@ MODERATED_MESSAGE = """
     message_id string, sender string, receiver string, original_content string, filtered_content string,
     was_blocked boolean, was_filtered boolean, sent_at string"""
 
-_PAIR = ("receiver", "sender")
+PAIR = ("receiver", "sender")
 
 
-def block_periods(events: DataFrame) -> DataFrame:
-    """The periods in which a ``receiver`` blocked a ``sender``. Ids are compared exactly, and null is nobody."""
+def block_switches(events: DataFrame) -> DataFrame:
+    """The valid events: whether a ``receiver`` ``blocks`` a ``sender``. Ids are compared exactly; null is nobody."""
     switches = events.where("action IN ('block', 'unblock')").selectExpr(
         "user_id AS receiver", "blocked_user_id AS sender", "action = 'block' AS blocks", "ts", "seq"
     )
-    return reusable(switched_on_periods(switches.dropna(subset=_PAIR), _PAIR, on="blocks"))
+    return switches.dropna(subset=PAIR)
 
 
-def events_between(events: DataFrame, messages: DataFrame) -> DataFrame:
-    """The block events that can matter to ``messages``, so that a small batch doesn't sort a long history."""
-    if is_small(events):
-        return events
-    pairs = reusable(messages.selectExpr("receiver AS user_id", "sender AS blocked_user_id").distinct())
-    return lookup(events, pairs, pairs.columns, ["seq"], "left_semi")
+def block_periods(events: DataFrame) -> DataFrame:
+    """The periods in which a ``receiver`` blocked a ``sender``."""
+    return reusable(switched_on_periods(block_switches(events), PAIR, on="blocks"))
+
+
+def block_history(periods: DataFrame) -> DataFrame:
+    """Every period, with the ``list_size`` of its user just after it opened."""
+    periods = reusable(periods)
+    openings = periods.selectExpr("*", "valid_from AS ts", "opened_seq AS seq", "1 AS growth")
+    closings = periods.dropna().selectExpr("receiver", "valid_to AS ts", "closed_seq AS seq", "-1 AS growth")
+    moves = openings.unionByName(closings, allowMissingColumns=True)
+    sized = running(moves, ["receiver"], EVENT_ORDER, list_size=total("growth")).where("growth > 0")
+    return sized.selectExpr(
+        *("opened_seq", "receiver AS user_id", "sender AS blocked_user_id", "valid_from AS blocked_from"),
+        *("closed_seq", "valid_to AS blocked_to", "list_size"),
+    )
 
 
 def current_blocks(periods: DataFrame) -> DataFrame:
@@ -51,15 +62,15 @@ def with_block_state(messages: DataFrame, periods: DataFrame) -> DataFrame:
     """
     if is_small(messages):
         return _merged_with_blocks(messages, periods)
-    moment = [*_PAIR, "ts"]
+    moment = [*PAIR, "ts"]
     blocked = _merged_with_blocks(messages.select(*moment, "seq").dropna(subset=moment), periods).where("was_blocked")
     checked = lookup(messages, blocked.drop("seq").distinct(), moment, ["seq"]).fillna(False, "was_blocked")
     return checked.select(*messages.columns, "was_blocked", "unblocked_at")
 
 
 def _merged_with_blocks(messages: DataFrame, periods: DataFrame) -> DataFrame:
-    openings = periods.selectExpr(*_PAIR, "valid_from AS ts", "opened_seq AS seq", "struct(valid_to) AS period")
-    met = as_of(messages, openings, _PAIR, last_period=latest("period"))
+    openings = periods.selectExpr(*PAIR, "valid_from AS ts", "opened_seq AS seq", "struct(valid_to) AS period")
+    met = as_of(messages, openings, PAIR, last_period=latest("period"))
     was_blocked = F.expr("last_period IS NOT NULL AND (last_period.valid_to IS NULL OR last_period.valid_to > ts)")
     unblocked_at = F.when(was_blocked, F.col("last_period.valid_to"))
     return met.withColumns({"was_blocked": was_blocked, "unblocked_at": unblocked_at}).drop("last_period")
@@ -100,16 +111,16 @@ def blocks_by_sender(messages: DataFrame, periods: DataFrame) -> DataFrame:
     """Per sender: the messages that met a block when they were sent, and those that would meet one now."""
     per_pair = (
         with_block_state(messages.where("sender IS NOT NULL"), periods)
-        .groupBy(*_PAIR)
+        .groupBy(*PAIR)
         .agg(
             F.count("*").alias("messages"),
             F.count_if("was_blocked").alias("blocked_then"),
             F.max(F.when(F.col("was_blocked"), F.col("ts"))).alias("last_blocked_at"),
         )
     )
-    still_blocked = periods.where("valid_to IS NULL").select(*_PAIR, "valid_from")
+    still_blocked = periods.where("valid_to IS NULL").select(*PAIR, "valid_from")
     return (
-        per_pair.join(still_blocked, list(_PAIR), "left")
+        per_pair.join(still_blocked, list(PAIR), "left")
         .groupBy("sender")
         .agg(
             F.sum("messages").alias("messages"),

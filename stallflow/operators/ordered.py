@@ -118,13 +118,13 @@ def as_of(rows: DataFrame, events: DataFrame, keys: Sequence[str], **measures: M
 def switched_on_periods(events: DataFrame, keys: Sequence[str], on: str) -> DataFrame:
     """Fold events that switch something on or off into the periods in which it was on.
 
-    One row per event that switched it on, with its time as ``valid_from``, its seq as ``opened_seq``, and ``valid_to``,
-    which is null while the period lasts. Events that repeat the current state do nothing.
+    One row per event that switched it on, with its time as ``valid_from`` and its seq as ``opened_seq``. ``valid_to``
+    and ``closed_seq`` are null while the period lasts. Events that repeat the current state do nothing.
     """
     compared = running(events, keys, EVENT_ORDER, _was_on=previous(on))
     switches = reusable(compared.where(F.col(on) != F.coalesce("_was_on", F.lit(False))).drop("_was_on"))
-    periods = running(switches, keys, EVENT_ORDER, valid_to=following("ts")).where(on).drop(on)
-    return periods.withColumnsRenamed({"ts": "valid_from", "seq": "opened_seq"})
+    periods = running(switches, keys, EVENT_ORDER, valid_to=following("ts"), closed_seq=following("seq"))
+    return periods.where(on).drop(on).withColumnsRenamed({"ts": "valid_from", "seq": "opened_seq"})
 
 
 def first_rows(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:

@@ -9,9 +9,18 @@ from stallflow.operators.word_lists import CHAT
 from stallflow.sources.tables import live_table, read_table, stream_table
 from stallflow.sources.topics import LOG_COLUMNS, header, json_fields
 from stallflow.sources.workspace import Workspace
+from stallflow.streaming.backfill import Backfill
+from stallflow.streaming.block_lists import BlockLists
 from stallflow.streaming.moderation import ChatModerator
 
-__all__ = ["blocklist_state", "chat_block_check", "chat_censor", "chat_moderation_stream", "chat_release_on_unblock"]
+__all__ = [
+    "block_periods_stream",
+    "blocklist_state",
+    "chat_block_check",
+    "chat_censor",
+    "chat_moderation_stream",
+    "chat_release_on_unblock",
+]
 
 
 def chat_censor(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,6 +35,14 @@ def blocklist_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return chat.current_blocks(_block_periods(spark, data_dir))
 
 
+def block_periods_stream(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, batches: int = 3
+) -> DataFrame:
+    """Keep every user's block list current as block events stream in, and return its periods, past ones too."""
+    job = BlockLists(workspace or Workspace.scratch(spark))
+    return chat.block_history(Backfill(job, "seq", batches).feed(data_dir, "block_events").periods())
+
+
 def chat_block_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per sender, the messages that met a block when sent and those that would meet one now."""
     return chat.blocks_by_sender(_envelopes(spark, data_dir), _block_periods(spark, data_dir))
@@ -41,8 +58,8 @@ def chat_moderation_stream(
 ) -> DataFrame:
     """Moderate messages as they arrive while both lists change, and return what the output topic holds."""
     workspace = workspace or Workspace.scratch(spark)
-    blocks, updates = (live_table(spark, data_dir, name) for name in ("block_events", "word_updates"))
-    job = ChatModerator(workspace, blocks, updates, drop_blocked=drop_blocked)
+    blocks = BlockLists(workspace, "chat_block_lists").run(stream_table(spark, data_dir, "block_events"))
+    job = ChatModerator(workspace, blocks, live_table(spark, data_dir, "word_updates"), drop_blocked=drop_blocked)
     job.run(stream_table(spark, data_dir, "chat_messages"))
     published = json_fields(workspace.topics.read(job.topic), chat.MODERATED_MESSAGE)
     return published.select(header("seq", "bigint"), "*").drop(*LOG_COLUMNS)

@@ -22,6 +22,16 @@ WHERE action = 'block' AND user_id IS NOT NULL AND blocked_user_id IS NOT NULL A
       AND (later.ts > e.ts OR later.ts = e.ts AND later.seq > e.seq))
 GROUP BY user_id, blocked_user_id"""
 
+BLOCK_PERIODS_STREAM = f"""
+WITH switches AS (
+    FROM {_EVENTS} WHERE user_id IS NOT NULL AND blocked_user_id IS NOT NULL
+    QUALIFY action <> lag(action, 1, 'unblock') OVER (PARTITION BY user_id, blocked_user_id ORDER BY ts, seq))
+SELECT seq AS opened_seq, user_id, blocked_user_id, ts AS blocked_from, lead(seq) OVER pair AS closed_seq,
+       lead(ts) OVER pair AS blocked_to,
+       sum(if(action = 'block', 1, -1)) OVER (PARTITION BY user_id ORDER BY ts, seq)::BIGINT AS list_size
+FROM switches WINDOW pair AS (PARTITION BY user_id, blocked_user_id ORDER BY ts, seq) QUALIFY action = 'block'
+"""
+
 CHAT_BLOCK_CHECK = f"""
 SELECT sender, count(*) AS messages, count(*) FILTER (held) AS blocked_then, count(*) FILTER (held_now) AS blocked_now,
        count(DISTINCT receiver) FILTER (held) AS blocking_receivers, max(ts) FILTER (held) AS last_blocked_at

@@ -11,7 +11,7 @@ from stallflow.sources.scratch import materialize
 from stallflow.sources.tables import live_table, read_table, stream_table
 from stallflow.sources.topics import header, json_fields
 from stallflow.sources.workspace import Workspace
-from stallflow.streaming.moderation import ModerationCounters, ProductGate
+from stallflow.streaming.moderation import ProductGate
 
 __all__ = [
     "banned_word_impact",
@@ -93,8 +93,8 @@ def product_gate_stream(spark: SparkSession, data_dir: str, workspace: Workspace
 
 
 def moderation_stats_stream(spark: SparkSession, data_dir: str, workspace: Workspace | None = None) -> DataFrame:
-    """Keep running totals of products seen, filtered, clean and failed, and return them with the size of the list."""
-    job = ModerationCounters(workspace or Workspace.scratch(spark), live_table(spark, data_dir, "word_updates"))
+    """Run the gate, and return its totals of products seen, filtered, clean and failed, with the size of the list."""
+    job = ProductGate(workspace or Workspace.scratch(spark), live_table(spark, data_dir, "word_updates"))
     job.run(stream_table(spark, data_dir, "product_events"))
     list_size = banned_words_current(spark, data_dir).agg(F.count("*")).scalar()
     return job.totals().withColumn("banned_words_count", list_size)

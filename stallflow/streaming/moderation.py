@@ -4,7 +4,7 @@ Word lists and block lists are read afresh for every batch, and each row is judg
 not depend on batch borders as long as a list change is stored before the rows that it governs are read.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stallflow import topic_names
@@ -19,17 +19,24 @@ from stallflow.sources.stored import AppendTable, MergeTable
 from stallflow.sources.tables import LiveTable
 from stallflow.sources.topics import forwarded, outgoing
 from stallflow.sources.workspace import Workspace
+from stallflow.streaming.block_lists import BlockLists
 from stallflow.streaming.job import StreamJob, cached
 
 
 class ProductGate(StreamJob):
-    """Passes the allowed product events on to the clean topic, and stores why the others were ``rejected``."""
+    """Passes the allowed product events on to the clean topic, and stores why the others were ``rejected``.
+
+    The running :meth:`totals` are observed on the way, so no product is judged or read again to count it.
+    """
 
     def __init__(self, workspace: Workspace, word_updates: LiveTable, topic: str = topic_names.CLEAN_PRODUCTS):
         super().__init__(workspace, "product_gate")
         self.word_updates = word_updates
         self.topic = topic
         self.rejected = AppendTable(self.tables / "rejected", f"seq bigint, {moderation.REJECTED_PRODUCT}")
+        self._counters = MergeTable(
+            self.tables / "counters", "total bigint, filtered bigint, clean bigint, errors bigint", _summed
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(moderation.judge(batch, BanList.over_time(self.word_updates()))) as judged:
@@ -39,7 +46,20 @@ class ProductGate(StreamJob):
             self.report(judged, batch_id)
 
     def report(self, judged: DataFrame, batch_id: int) -> None:
-        self.rejected.append(moderation.rejected(judged, "seq"), batch_id)
+        if batch_id in self.rejected.batches():
+            # A replayed batch skips the write that is observed.
+            counts = judged.agg(*moderation.outcome_counts())
+        else:
+            seen = Observation()
+            observed = judged.observe(seen, *moderation.outcome_counts())
+            self.rejected.append(moderation.rejected(observed, "seq"), batch_id)
+            one_row = self.workspace.spark.range(1, numPartitions=1)
+            counts = one_row.select(*(F.lit(count).alias(name) for name, count in seen.get.items()))
+        self._counters.upsert(counts, batch_id)
+
+    def totals(self) -> DataFrame:
+        """The products seen, filtered, clean and failed so far, as one row that is all 0 before the first product."""
+        return _summed(self._counters.read_unmerged())
 
 
 class ProductRecordGate(StreamJob):
@@ -67,47 +87,28 @@ class ProductRecordGate(StreamJob):
             self.rejected.append(moderation.rejected(judged, "record", "headers"), batch_id)
 
 
-class ModerationCounters(StreamJob):
-    """Keeps the running totals of products seen, filtered, clean and failed."""
-
-    def __init__(self, workspace: Workspace, word_updates: LiveTable):
-        super().__init__(workspace, "moderation_counters")
-        self.word_updates = word_updates
-        self._counters = MergeTable(
-            self.tables / "counters", "total bigint, filtered bigint, clean bigint, errors bigint", _summed
-        )
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select(*EVENT_ORDER, "description", "tags")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        judged = moderation.judge(batch, BanList.over_time(self.word_updates()))
-        self._counters.upsert(judged.agg(*moderation.outcome_counts()), batch_id)
-
-    def totals(self) -> DataFrame:
-        """The counters as one row, all 0 before the first product."""
-        return _summed(self._counters.read_unmerged())
-
-
 class ChatModerator(StreamJob):
-    """Publishes every chat message with blocked senders hidden and banned words masked."""
+    """Publishes every chat message with blocked senders hidden and banned words masked.
+
+    ``block_lists`` runs as a query of its own. A batch asks it only for the periods of its own pairs of users.
+    """
 
     def __init__(
         self,
         workspace: Workspace,
-        block_events: LiveTable,
+        block_lists: BlockLists,
         word_updates: LiveTable,
         topic: str = topic_names.MODERATED_CHAT,
         drop_blocked: bool = False,
     ):
         super().__init__(workspace, "chat_moderator")
-        self.block_events = block_events
+        self.block_lists = block_lists
         self.word_updates = word_updates
         self.topic = topic
         self.drop_blocked = drop_blocked
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        periods = chat.block_periods(chat.events_between(self.block_events(), batch))
+        periods = self.block_lists.periods_for(batch)
         moderated = chat.moderate(batch, periods, BanList.over_time(self.word_updates(), CHAT), self.drop_blocked)
         value = J.json_record(*J.struct_type(chat.MODERATED_MESSAGE).names)
         self.publish(outgoing(moderated, self.topic, "message_id", value, headers=["seq"]), batch_id)

@@ -12,6 +12,7 @@ from tests.support import NEW_YEAR, Tables, assert_same_rows, power_cut, rows_of
 
 STREAMED_TABLES = {
     "alert_hold_stream": "bean_samples",
+    "block_periods_stream": "block_events",
     "category_table_stream": "product_events",
     "cdc_replica_stream": "cdc_records",
     "chat_moderation_stream": "chat_messages",
