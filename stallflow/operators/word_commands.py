@@ -21,6 +21,16 @@ OK, BAD_REQUEST, NOT_FOUND, CONFLICT = 200, 400, 404, 409
 # The source that an update names, by the command that caused it.
 UPDATE_SOURCES = {"add": "api", "remove": "api", "bulk-add": "api-bulk", "clear": "api-clear"}
 
+# The action of a record that takes an update back.
+RETRACT = "RETRACT"
+
+UPDATE = "seq bigint, ts timestamp, action string, word string, source string, request_id string"
+ANSWER = """
+    seq bigint, ts timestamp, command string, status int, added bigint, removed bigint, skipped bigint,
+    is_banned boolean, list_size bigint"""
+
+_UPDATE_ID = ["seq", "word"]
+_UPDATE_DETAILS = ("ts", "action", "source", "request_id")
 _SINGLE_WORD_COMMANDS = ("add", "remove", "check")
 _STEP_ORDER = (*EVENT_ORDER, "item")
 
@@ -108,6 +118,30 @@ def replay(commands: DataFrame, initial_words: DataFrame) -> Replay:
     )
 
 
+def corrections(standing: DataFrame, updates: DataFrame) -> DataFrame:
+    """The ``updates`` that don't stand yet, and a retraction for each ``standing`` one that is not among them."""
+    old, new = (
+        side.select(*_UPDATE_ID, F.struct(*_UPDATE_DETAILS).alias(name))
+        for name, side in (("old", standing), ("new", updates))
+    )
+    differing = old.join(new, _UPDATE_ID, "full").where("old IS NULL OR new IS NULL")
+    record = F.coalesce("new", F.col("old").withField("action", F.lit(RETRACT)))
+    return differing.withColumn("record", record).select(*_UPDATE_ID, "record.*")
+
+
+def standing_updates(records: DataFrame, order: str) -> DataFrame:
+    """The updates whose last record by ``order`` is no retraction. One that was retracted may be published again."""
+    last = records.groupBy(*_UPDATE_ID).agg(F.max_by(F.struct(*_UPDATE_DETAILS), order).alias("record"))
+    return last.select(*_UPDATE_ID, "record.*").where(F.col("action") != RETRACT)
+
+
+def advanced(words: DataFrame, updates: DataFrame) -> DataFrame:
+    """The words that are banned after ``updates`` to a list of ``words``."""
+    steps = updates.unionByName(words.select("word"), allowMissingColumns=True)
+    last = steps.groupBy("word").agg(F.max_by("action", F.struct(*EVENT_ORDER)).alias("action"))
+    return last.where(~F.col("action").eqNullSafe(REMOVE_ACTIONS[SHOP])).select("word")
+
+
 def chat_calls(commands: DataFrame) -> DataFrame:
     """Each call to the chat word service with its ``status``, and any ``action`` and ``word`` that it publishes.
 

@@ -71,12 +71,12 @@ def rehearse_word_list_clear(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_command_replay(
     spark: SparkSession, data_dir: str, workspace: Workspace | None = None, topic: str = topic_names.WORD_UPDATES
 ) -> DataFrame:
-    """Apply the moderators' commands in order, publish the updates that are new, and return the answer to each."""
+    """Apply the moderators' commands in order, bring the update topic in line, and return the answer to each."""
     workspace = workspace or Workspace.scratch(spark)
     commands = read_table(spark, data_dir, "word_commands")
     words = WordTopic(workspace.topics, topic, word_lists.SHOP, banned_words_current(spark, data_dir))
     replay = word_commands.replay(commands, words.initial_words)
-    words.publish_new(replay.updates, f"word_command_replay-{input_version(commands)}")
+    words.reconcile(replay.updates, f"word_command_replay-{input_version(commands)}")
     workspace.save("banned_words", replay.words)
     return replay.answers.drop("ts")
 
@@ -97,6 +97,6 @@ def chat_word_commands(
     calls = word_commands.chat_calls(read_table(spark, data_dir, "word_commands"))
     initial = word_lists.current_words(read_table(spark, data_dir, "word_updates"), word_lists.CHAT)
     words = WordTopic(workspace.topics, topic, word_lists.CHAT, initial)
-    words.publish_new(calls.where("action IS NOT NULL"), f"chat_word_commands-{input_version(calls)}")
+    words.reconcile(calls.where("action IS NOT NULL"), f"chat_word_commands-{input_version(calls)}")
     workspace.save("chat_words", word_lists.current_words(words.word_updates(), word_lists.CHAT))
     return word_commands.with_chat_effects(calls, initial).drop("ts", "source", "request_id")

@@ -2,17 +2,18 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallflow import topic_names
+from stallflow.functions.columns import single_row
 from stallflow.functions.json_values import json_record
 from stallflow.functions.times import utc_text
 from stallflow.operators import moderation, word_commands
 from stallflow.operators.ordered import as_of, latest
 from stallflow.operators.word_lists import SHOP
 from stallflow.schemas import TABLES
-from stallflow.sources.stored import AppendTable
+from stallflow.sources.stored import AppendTable, UpsertTable
 from stallflow.sources.topics import Topics, header, json_fields, outgoing
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.job import StreamJob
@@ -22,7 +23,11 @@ _BEFORE_ALL_EVENTS = datetime(1900, 1, 1, tzinfo=UTC)
 
 
 class WordTopic:
-    """One word list as the words that it started with, rows of ``current_words``, and a topic of updates."""
+    """One word list as the words that it started with, rows of ``current_words``, and a topic of updates.
+
+    Records never change. An update that a late command supersedes is taken back by a record with the action
+    ``RETRACT``, which names its command and word. Both have the word as their key, so they keep their order.
+    """
 
     def __init__(self, topics: Topics, topic: str, word_list: str, initial_words: DataFrame):
         self.topics = topics
@@ -30,27 +35,36 @@ class WordTopic:
         self.word_list = word_list
         self.initial_words = initial_words
 
-    def publish_new(self, updates: DataFrame, commit: str) -> None:
-        """Publish, in event order, the updates whose command ``seq`` and ``word`` the topic doesn't hold yet."""
-        new = updates.join(self._published(), ["seq", "word"], "left_anti").orderBy("ts", "seq", "word")
-        value = json_record("action", "word", utc_text("ts").alias("timestamp"), "source", "request_id")
-        self.topics.publish(outgoing(new, self.topic, "word", value, order=None, headers=["seq"]), commit)
+    def reconcile(self, updates: DataFrame, commit: str) -> None:
+        """Publish what it takes for exactly these ``updates`` to stand."""
+        self.publish(word_commands.corrections(self.standing(), updates), commit)
 
-    def word_updates(self) -> DataFrame:
-        """The list's history as it is now, in the layout of the table ``word_updates``, for any job that moderates."""
-        initial = word_commands.as_additions(self.initial_words, self.word_list, _BEFORE_ALL_EVENTS)
-        return initial.unionByName(self._published()).withColumn("word_list", F.lit(self.word_list))
+    def publish(self, corrections: DataFrame, commit: str) -> None:
+        """Publish updates and retractions in event order."""
+        time, command = utc_text("ts").alias("timestamp"), F.col("seq").alias("command")
+        value = json_record("action", "word", time, "source", "request_id", command)
+        in_order = corrections.orderBy("ts", "seq", "word")
+        self.topics.publish(outgoing(in_order, self.topic, "word", value, order=None, headers=["seq"]), commit)
 
-    def _published(self) -> DataFrame:
+    def standing(self) -> DataFrame:
+        """The published updates that have not been retracted."""
         fields = ("action", "word", "source", "request_id")
         log = json_fields(self.topics.read(self.topic), ", ".join(f"{name} string" for name in fields))
-        return log.select(header("seq", "bigint"), "ts", *fields)
+        records = log.select(header("seq", "bigint"), "ts", *fields, "record_offset")
+        return word_commands.standing_updates(records, "record_offset")
+
+    def word_updates(self) -> DataFrame:
+        """The list's history as it is now, in the layout of the table ``word_updates``, for any job that moderates."""
+        initial = word_commands.as_additions(self.initial_words, self.word_list, _BEFORE_ALL_EVENTS)
+        return initial.unionByName(self.standing()).withColumn("word_list", F.lit(self.word_list))
 
 
 class WordListService(StreamJob):
-    """Applies commands on the product word list as they arrive, and publishes the updates that they cause.
+    """Applies commands on the product word list as they arrive, and keeps the topic of updates true to them.
 
-    A late command takes its place by its time and may change what later ones did, so each batch replays the stored log.
+    A late command takes its place by its time and may change what later ones did. So a batch rewinds to its earliest
+    command, stores the list as it was then, and replays only from there. That snapshot stays right until a later batch
+    rewinds further, and the next one is reached from the newest that is still right, through the updates in between.
     """
 
     def __init__(self, workspace: Workspace, initial_words: DataFrame, topic: str = topic_names.WORD_UPDATES):
@@ -58,19 +72,44 @@ class WordListService(StreamJob):
         layout = "word string, source string, request_id string, position int"
         start = AppendTable(self.tables / "initial_words", layout).append(initial_words, 0)
         self.words = WordTopic(workspace.topics, topic, SHOP, start)
+        self.answers = UpsertTable(self.tables / "answers", word_commands.ANSWER, ["seq"])
         self._commands = AppendTable(self.tables / "commands", TABLES["word_commands"])
-        self._list_sizes = AppendTable(self.tables / "list_sizes", "seq bigint, ts timestamp, list_size bigint")
+        self._rewinds = AppendTable(self.tables / "rewinds", "batch_id bigint, since timestamp")
+        self._snapshots = AppendTable(self.tables / "snapshots", "word string")
+        self._journal = AppendTable(self.tables / "journal", f"{word_commands.UPDATE}, batch_id bigint")
+        self._lists = AppendTable(self.tables / "lists", "word string")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._commands.append(batch, batch_id)
-        replay = word_commands.replay(self._commands.read(through=batch_id), self.words.initial_words)
-        self.words.publish_new(replay.updates, self.commit_name(batch_id))
-        self._list_sizes.append(replay.answers, batch_id)
-
-    def list_sizes(self) -> DataFrame:
-        """The ``list_size`` after each command so far."""
-        batches = self._list_sizes.batches()
-        return self._list_sizes.read_batch(batches[-1]) if batches else self._list_sizes.read()
+        (since,) = single_row(self._commands.append(batch, batch_id).agg(F.min("ts")))
+        if since is None:
+            return
+        is_replayed = F.col("ts") >= since
+        replay = word_commands.replay(self._commands.read(batch_id).where(is_replayed), self._rewind(since, batch_id))
+        corrections = word_commands.corrections(self._standing(is_replayed, batch_id - 1), replay.updates)
+        journalled = self._journal.append(corrections.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        self.words.publish(journalled, self.commit_name(batch_id))
+        self.answers.upsert(replay.answers, batch_id)
+        self._lists.append(replay.words, batch_id)
+
+    def banned_words(self) -> DataFrame:
+        """The list that the standing updates give."""
+        batches = self._lists.batches()
+        return self._lists.read_batch(batches[-1]) if batches else self.words.initial_words.select("word")
+
+    def _rewind(self, since: datetime, batch_id: int) -> DataFrame:
+        """Store and return the list as it was just before ``since``."""
+        usable = self._rewinds.read(batch_id - 1).where(F.col("since") <= since)
+        base, base_time = single_row(usable.agg(F.max("batch_id"), F.max_by("since", "batch_id")))
+        words = self.words.initial_words
+        if base is not None:
+            between = self._standing((F.col("ts") >= base_time) & (F.col("ts") < since), batch_id - 1)
+            words = word_commands.advanced(self._snapshots.read_batch(base), between)
+        mark = self.workspace.spark.range(batch_id, batch_id + 1, numPartitions=1).toDF("batch_id")
+        self._rewinds.append(mark.withColumn("since", F.lit(since)), batch_id)
+        return self._snapshots.append(words, batch_id)
+
+    def _standing(self, in_period: Column, through: int) -> DataFrame:
+        return word_commands.standing_updates(self._journal.read(through).where(in_period), "batch_id")
 
 
 class CommandedGate(ProductGate):
@@ -88,6 +127,6 @@ class CommandedGate(ProductGate):
         super().report(judged, batch_id)
         words = F.when(F.col("outcome") == moderation.FILTERED, F.sort_array("hits.word")).otherwise(F.array())
         verdicts = judged.select("seq", "ts", "product_id", F.col("outcome").alias("verdict"), words.alias("words"))
-        commands = self.service.list_sizes().selectExpr("seq", "ts", "seq AS command", "list_size AS size")
+        commands = self.service.answers.read().selectExpr("seq", "ts", "seq AS command", "list_size AS size")
         placed = as_of(verdicts, commands, [], last_command=latest("command"), list_size=latest("size"))
         self.verdicts.append(placed.fillna(self.service.words.initial_words.count(), "list_size"), batch_id)

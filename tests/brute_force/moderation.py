@@ -157,11 +157,23 @@ def chat_moderation_stream(tables: Tables) -> Iterator[tuple]:
         yield *unchanged, text, blocked, filtered, row["sent_at"]
 
 
-def replayed(tables: Tables) -> tuple[list[tuple], list[tuple], list[set[str]]]:
-    """The answers to the commands, the updates as (action, word, source), and the list at the start and after each."""
+def block_periods_stream(tables: Tables) -> list[list]:
+    periods, lists = [], defaultdict(dict)
+    for event in in_order(tables.rows("block_events")):
+        user, other = event["user_id"], event["blocked_user_id"]
+        if event["action"] == "block" and None not in (user, other) and other not in lists[user]:
+            periods.append([event["seq"], user, other, event["ts"], None, None, len(lists[user]) + 1])
+            lists[user][other] = periods[-1]
+        elif event["action"] == "unblock" and other in lists[user]:
+            lists[user].pop(other)[4:6] = event["seq"], event["ts"]
+    return periods
+
+
+def replayed(tables: Tables, commands: list[dict] | None = None) -> tuple[list[tuple], list[tuple], list[set[str]]]:
+    """The answers to the commands, the updates as (action, word, source, seq), and the list before and after each."""
     banned, answers, updates = set(WordList(tables, "shop").now), [], []
     lists = [set(banned)]
-    for row in in_order(tables.rows("word_commands")):
+    for row in in_order(commands or tables.rows("word_commands")):
         command, word, before = row["command"], strip(row["word"]).lower(), set(banned)
         status, skipped, is_banned = 200, 0, None
         match command:
@@ -185,7 +197,7 @@ def replayed(tables: Tables) -> tuple[list[tuple], list[tuple], list[set[str]]]:
                 status = 400 if command in ("bulk-add", "clear") else 404
         added, removed = banned - before, before - banned
         source = {"bulk-add": "api-bulk", "clear": "api-clear"}.get(command, "api")
-        updates += [("ADD", item, source) for item in added] + [("REMOVE", item, source) for item in removed]
+        updates += [("ADD" if item in added else "REMOVE", item, source, row["seq"]) for item in added | removed]
         answers.append((row["seq"], command, status, len(added), len(removed), skipped, is_banned, len(banned)))
         lists.append(set(banned))
     return answers, updates, lists

@@ -132,11 +132,11 @@ def test_a_replay_writes_one_update_per_changed_word_and_the_final_list(spark, t
     word_list_jobs.word_command_replay(spark, tables.path, workspace)
     _, updates, (*_, banned) = model.replayed(tables)
     published = json_fields(
-        workspace.topics.read("ban-words"), "action string, word string, source string, request_id string"
+        workspace.topics.read("ban-words"), "action string, word string, source string, request_id string, command long"
     )
-    assert_same_rows(published.where("request_id IS NOT NULL").select("action", "word", "source"), updates)
+    assert_same_rows(published.where("request_id IS NOT NULL").select("action", "word", "source", "command"), updates)
     last_actions = dict(values_of(published, "word", "action", order_by="record_offset"))
-    assert last_actions == {word: action for action, word, _ in updates}
+    assert last_actions == {word: action for action, word, *_ in updates}
     assert_same_rows(workspace.load("banned_words").select("word"), zip(banned))
 
 
