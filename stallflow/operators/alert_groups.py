@@ -26,6 +26,10 @@ _ALERT = {
 MESSAGE = f"""
     group_key string, sent_at timestamp,
     alerts array<struct<{", ".join(f"{name}: {kind}" for name, kind in _ALERT.items())}>>"""
+TIMING = "started array<string>, checks array<struct<opened: bigint, check: bigint>>"
+
+# Times in these columns are epoch seconds.
+FIRING_STEP = "group_key string, step bigint, firing_since bigint, opened bigint"
 
 
 @dataclass(frozen=True)
@@ -48,8 +52,18 @@ def messages(states: DataFrame, rule: AlertRule, grouping: Grouping) -> DataFram
 
     Each firing step lists the checks that fall inside it, so neither a run nor a group's history is gathered anywhere.
     """
-    labels = {name: F.lit(value) for name, value in rule.all_labels().items()}
-    fields = labels | {"cluster_name": F.col("cluster_name"), "value": F.col("value")}
+    (last_step,) = single_row(states.agg(F.max(F.unix_seconds("step_start"))))
+    seen = checks(firing_steps(states, rule, grouping), rule, grouping)
+    seen = materialize(seen.where(F.unix_seconds("sent_at") < F.lit(last_step) + rule.step_seconds))
+    return bundles(seen, rule, grouping).select("group_key", "sent_at", "alerts")
+
+
+def firing_steps(states: DataFrame, rule: AlertRule, grouping: Grouping, known: DataFrame | None = None) -> DataFrame:
+    """The firing ``states`` with the columns ``FIRING_STEP``. ``opened`` is the step at which their group opened.
+
+    If the states begin in mid-course, ``known`` is an earlier result that covers their first steps.
+    """
+    fields = _fields(rule)
     group_key = F.concat_ws(",", *(F.concat(F.lit(f"{name}="), fields[name]) for name in grouping.by if name in fields))
     firing = states.where("state = 'firing'").withColumns(
         {
@@ -58,39 +72,48 @@ def messages(states: DataFrame, rule: AlertRule, grouping: Grouping) -> DataFram
             "firing_since": F.unix_seconds("active_since") + rule.seconds_to_fire,
         }
     )
-    (last_step,) = single_row(states.agg(F.max(F.unix_seconds("step_start"))))
-    seen = _checks(_with_openings(firing, rule.step_seconds), rule.step_seconds, grouping)
-    seen = materialize(seen.where(F.unix_seconds("sent_at") < F.lit(last_step) + rule.step_seconds))
+    steps = firing.selectExpr("group_key", "step", "step AS since")
+    if known is not None:
+        steps = steps.union(known.select("group_key", "step", "opened"))
+    steps = reusable(steps.groupBy("group_key", "step").agg(F.min("since").alias("since")))
+    compared = reusable(running(steps, ["group_key"], ["step"], before=previous("step")))
+    opens = ~F.equal_null("before", F.col("step") - rule.step_seconds)
+    openings = running(compared, ["group_key"], ["step"], opened=latest(F.when(opens, F.col("since"))))
+    return lookup(firing, openings.drop("before", "since"), ["group_key", "step"], ["cluster_name"], "inner")
 
+
+def bundles(seen: DataFrame, rule: AlertRule, grouping: Grouping, last_sent: DataFrame | None = None) -> DataFrame:
+    """The ``MESSAGE`` and ``TIMING`` of those :func:`checks` that send one. ``started`` lists its new alerts' clusters.
+
+    If the checks begin in mid-course, ``last_sent`` has the ``check`` of each group's last message before them.
+    """
     check = ["group_key", "opened", "check"]
-    checks = reusable(seen.groupBy(*check).agg(F.bool_or("is_news").alias("is_news")))
-    quiet = running(checks, check[:2], ["check"], last_news=latest(F.when(F.col("is_news"), F.col("check"))))
+    news = seen.groupBy(*check).agg(F.bool_or("is_news").alias("is_news"))
+    if last_sent is not None:
+        news = news.union(last_sent.select(*check, F.lit(True)))
+    quiet = running(reusable(news), check[:2], ["check"], last_news=latest(F.when(F.col("is_news"), F.col("check"))))
     checks_per_repeat = math.ceil(grouping.repeat_seconds / grouping.interval_seconds)
     sending = quiet.where((F.col("check") - F.col("last_news")) % checks_per_repeat == 0)
 
-    annotations = {name: _filled(template, fields) for name, template in rule.annotations.items()}
+    labels = {name: F.lit(value) for name, value in rule.all_labels().items()}
+    annotations = {name: _filled(template, _fields(rule)) for name, template in rule.annotations.items()}
     described = seen.withColumns({"labels": _as_map(labels), "annotations": _as_map(annotations)})
-    bundles = described.join(sending, check, "left_semi").groupBy("group_key", "sent_at")
-    return bundles.agg(F.collect_list(F.struct(*_ALERT)).alias("alerts"))
-
-
-def _with_openings(firing: DataFrame, step_seconds: int) -> DataFrame:
-    """Add the step at which each firing step's group ``opened``."""
-    steps = reusable(firing.select("group_key", "step").distinct())
-    compared = reusable(running(steps, ["group_key"], ["step"], before=previous("step")))
-    opens = ~F.equal_null("before", F.col("step") - step_seconds)
-    openings = running(compared, ["group_key"], ["step"], opened=latest(F.when(opens, F.col("step"))))
-    return lookup(firing, openings.drop("before"), ["group_key", "step"], ["cluster_name"], "inner")
+    bundled = described.join(sending, check, "left_semi").groupBy("group_key", "sent_at")
+    return bundled.agg(
+        F.collect_list(F.struct(*_ALERT)).alias("alerts"),
+        F.expr("sort_array(collect_list(cluster_name) FILTER (WHERE is_news AND status = 'firing')) AS started"),
+        F.collect_set(F.struct("opened", "check")).alias("checks"),
+    )
 
 
-def _checks(firing: DataFrame, step_seconds: int, grouping: Grouping) -> DataFrame:
+def checks(firing: DataFrame, rule: AlertRule, grouping: Grouping) -> DataFrame:
     """A row for each numbered ``check`` that sees an alert firing, and for the one after, which sees it resolved."""
     first_check = F.col("opened") + grouping.wait_seconds
 
     def next_check(time: Column) -> Column:
         return F.greatest(F.ceil((time - first_check) / grouping.interval_seconds), F.lit(0))
 
-    first, after = next_check(F.col("firing_since")), next_check(F.col("step") + step_seconds)
+    first, after = next_check(F.col("firing_since")), next_check(F.col("step") + rule.step_seconds)
     check = F.col("check")
     return (
         firing.withColumn("check", F.explode(F.sequence(next_check(F.col("step")), after)))
@@ -105,6 +128,11 @@ def _checks(firing: DataFrame, step_seconds: int, grouping: Grouping) -> DataFra
     )
 
 
+def _fields(rule: AlertRule) -> dict[str, Column]:
+    labels = {name: F.lit(value) for name, value in rule.all_labels().items()}
+    return labels | {"cluster_name": F.col("cluster_name"), "value": F.col("value")}
+
+
 def _filled(template: str, fields: Mapping[str, Column]) -> Column:
     parts = []
     for text, name, style, _ in Formatter().parse(template):

@@ -67,7 +67,8 @@ def evaluate(values: DataFrame, rule: AlertRule, silence_ends_runs: bool = False
 
     A run is consecutive steps above the threshold, from ``active_since``; a step without samples ends it too.
     ``ends_run`` marks its last step, once a later step of its cluster shows that the run is over; with
-    ``silence_ends_runs`` also if there is none.
+    ``silence_ends_runs`` also if there is none. To resume an evaluation, pass its last steps along with their
+    ``active_since``.
     """
     cluster, order = ["cluster_name"], ["step_start"]
     step = F.struct("step_start", "value")
@@ -78,7 +79,8 @@ def evaluate(values: DataFrame, rule: AlertRule, silence_ends_runs: bool = False
         return F.isnotnull(neighbour) & adjacent & (F.col(f"{neighbour}.value") > rule.threshold)
 
     compared = reusable(running(reusable(values), cluster, order, before=previous(step), after=following(step)))
-    runs = running(compared, cluster, order, run_start=latest(F.when(~continues("before", -1), F.col("step_start"))))
+    since = F.coalesce("active_since", "step_start") if "active_since" in values.columns else F.col("step_start")
+    runs = running(compared, cluster, order, run_start=latest(F.when(~continues("before", -1), since)))
     held = F.col("step_start") >= plus_seconds("run_start", rule.hold_seconds)
     return runs.select(
         *("cluster_name", "step_start", "value"),

@@ -9,13 +9,16 @@ from stallflow.operators import alert_groups, alerts, metrics
 from stallflow.operators.alerts import UNDER_REPLICATION, AlertRule
 from stallflow.sources.scratch import materialize, scratch_scope
 from stallflow.sources.stored import AppendTable
-from stallflow.sources.tables import read_table, stream_table
+from stallflow.sources.tables import live_table, read_table, stream_table
 from stallflow.sources.workspace import Workspace
+from stallflow.streaming.alert_messages import AlertMessenger
 from stallflow.streaming.alerts import AlertTracker
+from stallflow.streaming.backfill import Backfill
 
 __all__ = [
     "alert_group_messages",
     "alert_hold_stream",
+    "alert_messages_stream",
     "broker_down_alerts",
     "connector_status_periods",
     "metric_counter_rates",
@@ -108,6 +111,20 @@ def alert_group_messages(
     return listed.withColumns({"labels": labels, "description": description}).drop("annotations")
 
 
+def alert_messages_stream(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: Workspace | None = None,
+    rule: AlertRule = UNDER_REPLICATION,
+    grouping: alert_groups.Grouping = alert_groups.Grouping(),
+    batches: int = 3,
+) -> DataFrame:
+    """Stream the samples in time order, send each grouped message once when it is due, and return the message log."""
+    rules = live_table(spark, data_dir, "exporter_rules")
+    job = AlertMessenger(workspace or Workspace.scratch(spark), rules, rule, grouping)
+    return Backfill(job, "ts", batches).feed(data_dir, "bean_samples").finish().log().drop("group_key")
+
+
 def _cluster_values(series: DataFrame, rule: AlertRule) -> DataFrame:
     readings = metrics.last_per_step(series, ["cluster_name", *metrics.SERIES], rule.step_seconds)
     return alerts.cluster_values(readings)

@@ -126,3 +126,16 @@ def alert_group_messages(tables: Tables) -> Iterator[tuple]:
                     yield time, *alert, status, value, labels, f"Found {int(value)} under-replicated partitions."
             if not (before := now):
                 break
+
+
+def alert_messages_stream(tables: Tables) -> Iterator[tuple]:
+    name = "broker_server_replicamanager_underreplicatedpartitions"
+    times, messages, before = [row[0] for row in metric_relabel(tables) if row[4] == name], defaultdict(list), {}
+    for time, *alert in alert_group_messages(tables):
+        messages[time].append(alert)
+    for number, time in enumerate(sorted(messages), 1):
+        firing = {cluster: value for cluster, _, status, value, *_ in messages[time] if status == "firing"}
+        changes = sorted(firing.keys() - before.keys()), sorted(before.keys() - firing.keys())
+        released_by = min((sample for sample in times if sample >= floor_time(time, STEP) + STEP), default=None)
+        yield time, number, len(firing), sum(firing.values(), 0.0), *changes, released_by
+        before = firing

@@ -15,12 +15,16 @@ def test_result(spark, tables, name):
 @pytest.mark.parametrize(
     "name",
     [
+        "alert_messages_stream",
         "allowed_products_per_search",
+        "block_periods_stream",
         "catalog_upsert",
         "chat_censor",
         "chat_word_list",
         "client_identity_groups",
         "moderation_stats_stream",
+        "product_avro_topic",
+        "search_index_serving",
         "word_list_clear",
         *sorted(INEXACT_JOBS),
     ],
