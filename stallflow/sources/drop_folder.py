@@ -20,16 +20,11 @@ from stallflow.functions.text import utf8_text
 from stallflow.operators.sizing import task_count
 from stallflow.sources.folder import Folder
 
-MALFORMED = "_corrupt_record"
 LISTED_FILE = "file_name string, modified_ns bigint, size bigint"
 
 _NAMES_PER_BATCH = 10_000
 _BYTES_PER_BATCH = 16 << 20
 
-# Quotes count only at the start of a field, and a line break between them doesn't end the record.
-_CSV_FIELD = r'(?:"[^"]*+"?+)*+[^,\n]*+'
-_CSV_RECORD = f"{_CSV_FIELD}(?:,{_CSV_FIELD})*+"
-
 
 @dataclass(frozen=True)
 class DropFolder:
@@ -59,6 +54,11 @@ class DropFolder:
 
         A file that has changed or gone since it was listed is left out, so reading again never gives other contents.
         """
+        files = self.read_ranges(listed.withColumns({"start": F.lit(0), "end": F.col("size")})).drop("start", "end")
+        return files.where("content IS NOT NULL").withColumn("content", utf8_text("content"))
+
+    def read_ranges(self, ranges: DataFrame) -> DataFrame:
+        """:meth:`read` for the bytes from ``start`` up to ``end``, which are null if the file has changed or gone."""
         uri = self._uri()
 
         def read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,26 +67,25 @@ class DropFolder:
             def content(file: dict) -> bytes | None:
                 path = f"{root}/{file['file_name']}"
                 try:
-                    with file_system.open_input_stream(path, compression=None) as stream:
-                        data = stream.read()
+                    with file_system.open_input_file(path) as opened:
+                        data = opened.read_at(file["end"] - file["start"], min(file["start"], opened.size()))
                 except FileNotFoundError:
                     return None
                 now = file_system.get_file_info(path)
                 return data if (now.mtime_ns, now.size) == (file["modified_ns"], file["size"]) else None
 
             for batch in batches:
-                parts = batch["size"].to_numpy().cumsum() // _BYTES_PER_BATCH
+                parts = (batch["end"].to_numpy() - batch["start"].to_numpy()).cumsum() // _BYTES_PER_BATCH
                 for files in (batch.filter(parts == part) for part in sorted(set(parts))):
                     contents = pa.array(map(content, files.to_pylist()), pa.binary())
-                    yield files.append_column("content", contents).filter(contents.is_valid())
+                    yield files.append_column("content", contents)
 
-        dealt = listed.repartition(task_count(self.folder.spark), "file_name")
-        layout = listed.withColumn("content", F.lit(None).cast("binary")).schema
+        dealt = ranges.repartition(task_count(self.folder.spark), "file_name", "start")
+        layout = ranges.withColumn("content", F.lit(None).cast("binary")).schema
         return dealt.mapInArrow(read_files, layout).withColumns(
             {
                 "file_path": F.concat(F.lit(f"{PurePosixPath(unquote(uri)).name}/"), "file_name"),
                 "modified_at": F.expr("timestamp_micros(modified_ns DIV 1000)"),
-                "content": utf8_text("content"),
             }
         )
 
@@ -109,13 +108,3 @@ class DropFolder:
 
     def _uri(self) -> str:
         return re.sub("^s3a:", "s3:", self.folder.uri())
-
-
-def csv_records(files: DataFrame, fields: list[str]) -> DataFrame:
-    """The records after each file's header, as text fields. ``MALFORMED`` holds one that has too many or too few."""
-    lines = F.regexp_extract_all("content", F.lit(_CSV_RECORD), 0)
-    records = F.array_remove(F.transform(lines, lambda line: F.regexp_replace(line, r"\r\z", "")), "")
-    numbered = files.select("file_path", F.posexplode(records).alias("number", "record")).where("number > 0")
-    schema = ", ".join(f"`{name}` string" for name in [*fields, MALFORMED])
-    parsed = F.from_csv("record", schema, {"escape": '"', "columnNameOfCorruptRecord": MALFORMED})
-    return numbered.select("file_path", F.inline(F.array(parsed)))

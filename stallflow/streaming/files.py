@@ -13,7 +13,9 @@ from stallflow import topic_names
 from stallflow.functions.json_values import json_record, struct_type
 from stallflow.functions.times import time_or_now
 from stallflow.operators import shop_files
-from stallflow.sources.drop_folder import LISTED_FILE, MALFORMED, DropFolder, csv_records
+from stallflow.sources.bucketed import BucketedTable
+from stallflow.sources.csv_files import MALFORMED, NOT_UTF8, csv_records, record_ranges
+from stallflow.sources.drop_folder import LISTED_FILE, DropFolder
 from stallflow.sources.folder import Folder
 from stallflow.sources.scratch import materialize, scratch_scope
 from stallflow.sources.stored import AppendTable
@@ -97,7 +99,7 @@ class ShopPublisher(DropFolderJob):
         self.topic = topic
         self.processed_suffix = processed_suffix
         self.now = now
-        self.manifest = AppendTable(self.tables / "manifest", _MANIFEST)
+        self.manifest = BucketedTable(self.tables / "manifest", _MANIFEST, ["original_file"])
         self.outcomes = AppendTable(self.tables / "outcomes", _OUTCOME)
 
     def publish_folder(self) -> Self:
@@ -130,7 +132,8 @@ class ShopPublisher(DropFolderJob):
     def _manifest_entries(self, outcomes: DataFrame, batch_id: int) -> DataFrame:
         """A name that was archived before gets the batch number as well, so that both files are kept."""
         counts = outcomes.where("records_published > 0").withColumnRenamed("file_name", "original_file")
-        earlier = self.manifest.read(through=batch_id - 1).select("original_file", F.lit(f"_{batch_id}").alias("again"))
+        namesakes = self.manifest.read(through=batch_id - 1, only=counts)
+        earlier = namesakes.select("original_file", F.lit(f"_{batch_id}").alias("again"))
         stem = F.left("original_file", F.length("original_file") - len(shop_files.EXTENSION))
         archived_as = F.concat_ws(
             "", F.lit(f"{ARCHIVE_FOLDER}/"), stem, F.lit(self.processed_suffix), "again", F.lit(shop_files.EXTENSION)
@@ -160,8 +163,9 @@ def index_shop_folder(
 class CsvPublisher(DropFolderJob):
     """Publishes each row of the CSV files in a folder as a JSON record, and each file once.
 
-    Records with the wrong number of fields, a field of the wrong type or an empty ``NOT NULL`` field go to
-    ``quarantine``, as does a file that is not UTF-8. A file of zero bytes is taken up once it has content.
+    Records that are not UTF-8, or have the wrong number of fields, a field of the wrong type or an empty ``NOT NULL``
+    field go to ``quarantine``. A large file is parsed by many tasks. One that changes meanwhile is left to the next
+    scan as a whole, and one of zero bytes is taken up once it has content.
     """
 
     def __init__(self, workspace: Workspace, folder: str, schema: str, topic: str):
@@ -175,14 +179,15 @@ class CsvPublisher(DropFolderJob):
         return listed.where("size > 0").join(self._published.read(), "file_name", "left_anti")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self.drop.read(batch)) as files:
-            self._publish_rows(files, batch_id)
-            self._published.append(files, batch_id)
-
-    def _publish_rows(self, files: DataFrame, batch_id: int) -> None:
-        rows = csv_records(files, self.schema.names)
-        unreadable = files.where("content IS NULL").select("file_path", "content", F.lit("encoding"))
-        problem = F.coalesce(F.when(F.isnotnull(MALFORMED), "field_count"), *map(_field_problem, self.schema))
+        with cached(self.drop.read_ranges(record_ranges(self.drop, batch))) as pieces:
+            changed = materialize(pieces.where("content IS NULL").select("file_name"))
+            self._publish_rows(pieces.join(changed, "file_name", "left_anti"), batch_id)
+            self._published.append(batch.join(changed, "file_name", "left_anti"), batch_id)
+
+    def _publish_rows(self, pieces: DataFrame, batch_id: int) -> None:
+        rows = csv_records(pieces, self.schema.names)
+        unreadable = F.when(F.col(NOT_UTF8), "encoding").when(F.isnotnull(MALFORMED), "field_count")
+        problem = F.coalesce(unreadable, *map(_field_problem, self.schema))
         value = json_record(*(_typed(field).alias(field.name) for field in self.schema))
         text = F.coalesce(MALFORMED, F.to_csv(F.struct(*self.schema.names)))
         checked = rows.withColumn("problem", problem).select(
@@ -199,7 +204,7 @@ class CsvPublisher(DropFolderJob):
                 headers=["file_path"],
             )
             self.publish(records, batch_id)
-            self.quarantine.append(checked.where("problem IS NOT NULL").union(unreadable).hint("rebalance"), batch_id)
+            self.quarantine.append(checked.where("problem IS NOT NULL").hint("rebalance"), batch_id)
 
 
 def _typed(field: T.StructField) -> Column:
