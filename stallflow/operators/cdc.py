@@ -31,7 +31,7 @@ def snapshot_records(table: DataFrame, name: str, key: str, topic_prefix: str) -
     now = F.unix_millis(F.current_timestamp()).alias("ts_ms")
     event = J.json_record(
         F.lit(None).cast("string").alias("before"),
-        F.struct(*(_captured(field).alias(field.name) for field in table.schema)).alias("after"),
+        F.struct(*(_captured(F.col(f"`{field.name}`"), field) for field in table.schema)).alias("after"),
         F.struct(F.lit(name).alias("table"), F.lit(0).alias("lsn"), now).alias("source"),
         F.lit("r").alias("op"),
         now,
@@ -40,6 +40,17 @@ def snapshot_records(table: DataFrame, name: str, key: str, topic_prefix: str) -
     return outgoing(spread(table), topic, J.json_record(key), event, order=None, ts=F.current_timestamp())
 
 
+def change_event(name: str, row_schema: str) -> Column:
+    """The JSON event for a change to the table ``name``, from the columns ``op``, ``lsn`` and ``row``."""
+    row = F.struct(*(_captured(F.col("row")[field.name], field) for field in J.struct_type(row_schema)))
+    return J.json_record(
+        F.when(F.col("op") == "d", row).alias("before"),
+        F.when(F.expr(_SETS_ROW), row).alias("after"),
+        F.struct(F.lit(name).alias("table"), "lsn").alias("source"),
+        "op",
+    )
+
+
 def with_event(log: DataFrame) -> DataFrame:
     """Add each record's ``event`` as a variant, without any schema wrapper, its ``kind``, and an envelope's ``op``."""
 
@@ -117,6 +128,12 @@ def usable_changes(records: DataFrame) -> DataFrame:
     return records.where("op IS NOT NULL AND problem IS NULL").select("key", *_CHANGE_ORDER, "op", "row")
 
 
+def distinct_changes(changes: DataFrame) -> DataFrame:
+    """One change per key and ``lsn``: the one that was logged last."""
+    winner = F.max_by(F.struct("op", "row"), F.struct(*_CHANGE_ORDER)).alias("change")
+    return changes.groupBy("key", "lsn").agg(winner).select("key", "lsn", "change.*")
+
+
 def latest_changes(changes: DataFrame) -> DataFrame:
     """Each key's last change, and the last truncate. Deletes stay, so that a replayed insert can't revive a row."""
     change = F.max_by(F.struct(*_CHANGE_ORDER, "op", "row"), F.struct(*_CHANGE_ORDER))
@@ -137,12 +154,7 @@ def current_table(log: DataFrame, row_schema: str, key: str = "id") -> DataFrame
 
 def history(log: DataFrame, row_schema: str, key: str = "id") -> DataFrame:
     """Every ``version`` of every row, valid from ``from_lsn`` until ``to_lsn``, and what it was ``ended_by``."""
-    changes = materialize(
-        usable_changes(with_change(log, row_schema, key))
-        .groupBy("key", "lsn")
-        .agg(F.max_by(F.struct("op", "row"), F.struct(*_CHANGE_ORDER)).alias("change"))
-        .select("key", "lsn", "change.*")
-    )
+    changes = materialize(distinct_changes(usable_changes(with_change(log, row_schema, key))))
     versions = running(
         changes.where("key IS NOT NULL"),
         ["key"],
@@ -207,13 +219,12 @@ def _changed_row() -> Column:
     return F.when(F.expr(_SETS_ROW), J.member("event", "after")).when(F.col("op") == "d", J.member("event", "before"))
 
 
-def _captured(field: T.StructField) -> Column:
-    """A column as it travels in an event: times as epoch microseconds, those without a zone read as UTC."""
-    value = F.col(f"`{field.name}`")
+def _captured(value: Column, field: T.StructField) -> Column:
+    """A field as it travels in an event: times as epoch microseconds, those without a zone read as UTC."""
     if isinstance(field.dataType, T.TimestampNTZType):
         seconds = (value - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("decimal(20,6)")
-        return (seconds * 1_000_000).cast("bigint")
-    return F.unix_micros(value) if isinstance(field.dataType, T.TimestampType) else value
+        value = (seconds * 1_000_000).cast("bigint")
+    return (F.unix_micros(value) if isinstance(field.dataType, T.TimestampType) else value).alias(field.name)
 
 
 def _with_next_truncate(versions: DataFrame, truncates: DataFrame) -> DataFrame:
