@@ -51,7 +51,7 @@ def accepted_searches(requests: DataFrame) -> DataFrame:
 
 def search_records(validated: DataFrame, topic: str) -> DataFrame:
     value = json_record("message_id", "id_client", "word_search", F.col("sent_at").alias("timestamp"))
-    return outgoing(_accepted(validated), topic, "record_key", value)
+    return outgoing(_accepted(validated), topic, "record_key", value, headers=["seq"])
 
 
 def validate_keyword_searches(requests: DataFrame) -> DataFrame:

@@ -8,9 +8,11 @@ import pytest
 
 from stallflow import Workspace
 from stallflow.operators.shop_files import audit
-from stallflow.sources.tables import live_table
+from stallflow.sources.tables import live_table, stream_table
+from stallflow.streaming.client_feed import feed_from_shop_folder
 from stallflow.streaming.files import CsvPublisher, ShopPublisher, index_shop_folder
 from stallflow.streaming.moderation import ProductRecordGate
+from stallflow.streaming.search import SearchIntake
 from tests.brute_force import shop_files as model
 from tests.support import assert_same_rows, at, events, power_cut, rows_of
 
@@ -150,6 +152,34 @@ def test_files_reach_the_index_once_although_the_run_stops_between_stages(spark,
     assert_same_rows(rejected.select("product_id", "banned_words_found"), [("3", ["rod"])])
 
 
+def test_the_feed_keeps_the_lists_that_searches_saw_across_stops_and_later_files(spark, shop, inbox, workspace):
+    def run():
+        updates = live_table(spark, inbox.path, "word_updates")
+        return feed_from_shop_folder(workspace, str(shop), updates, stream_table(spark, inbox.path, "search_requests"))
+
+    def arrive(file: str, names: list, first_seq: int, *searches: tuple):
+        (shop / file).write_text(json.dumps([{"name": name, "category": "Toys", "description": ""} for name in names]))
+        os.utime(shop / file, (0, at(0).timestamp()))
+        requests = ({"id_client": client, "word_search": "Toys", "ts": at(time)} for client, time in searches)
+        inbox.add("search_requests", events(requests, first_seq))
+
+    inbox.add("word_updates", [])
+    arrive("b.json", ["Ball", None], 1, ("ann", -1), ("ann", 0), ("bob", -9 * 86_400), (" ", 5))
+    run()
+    arrive("a.json", ["Ark"], 5, ("ann", 9000), ("ann", 9001))
+    with power_cut(after_writes=12):
+        run()
+    feed = run()
+    served = feed.serve(at(0), limit=3)
+    answers = [(1, 1, None, None, None), (2, 2, 2, "Ball", 4), (3, 5, 3, "Ball", 9)]
+    assert_same_rows(served.select("position", "seq", "total_products", "newest_product", "csv_length"), answers)
+    lists = [(2, "Ball"), (2, None), (5, "Ark"), (5, "Ball"), (5, None)]
+    assert_same_rows(feed.products_seen(served).select("seq", "name"), lists)
+    assert_same_rows(feed.serve(at(-3 * 86_400), client_id="bob").select("seq"), [(3,)])
+    assert_same_rows(SearchIntake(workspace).refused.read(), [(4, at(5), "no_client")])
+    assert workspace.topics.read(feed.topic).count() == 5
+
+
 def test_csv_rows_are_published_once_and_bad_ones_are_quarantined(shop, workspace):
     (shop / "a+b [1].csv").write_bytes('id,name\r\n 1 ,"Ёж, ""A""\r\nB"\r\n\r\n2,\n,nobody\n3\n4.5,x\n'.encode())
     (shop / "_plain 1:2.csv").write_text("id,name\n5,E\n5,E")
