@@ -24,27 +24,81 @@ _STRICT_AND_UNLIMITED = {
     **dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1)),
 }
 
+# A variant can hold no longer member name than this, so it can hold every shorter JSON text.
+LONGEST_NAME = 50_000
+
+# Spark's parser gives up at a depth, or a number's length, of twice this.
+_LIMIT = 500
+
+_STRING = r'"(?:[^"\\\x00-\x1F]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_OPTIONS = ", ".join(f"'{name}', '{value}'" for name, value in _STRICT_AND_UNLIMITED.items())
+
+# Only a single value fits both as a member and inside a list. Strings are emptied, since names have a limit too.
+_IS_JSON = f"""json_text -> forall(array('%s', '[%s]'), place -> get(from_json(
+    format_string(
+        concat('[{{"value":', place, ',"seal":%d}}]'), regexp_replace(json_text, r'{_STRING}', '""'), hash(json_text)),
+    'array<struct<seal: int>>', map({_OPTIONS})), 0).seal <=> hash(json_text))"""
+
+# A text falls into brackets, long numbers, and the stretches between these.
+_LONG_NUMBER = f"[-+.eE0-9]{{{_LIMIT + 1},}}+"
+_PIECE = rf'[\[\]{{}}]|{_LONG_NUMBER}|(?:{_STRING}|[^-+.eE0-9"\[\]{{}}]++|(?!{_LONG_NUMBER})[-+.eE0-9]++)++'
+
+# The cuts are the numbers of pieces before each place at which the depth crosses the limit.
+_WITHIN_LIMITS = f"""json_text -> transform(array(regexp_extract_all(json_text, r'{_PIECE}', 0)), pieces -> aggregate(
+    transform(pieces, piece -> int(piece IN ('[', '{{')) - int(piece IN (']', '}}'))),
+    named_struct('seen', 0, 'depth', 0, 'cuts', array(0)),
+    (scan, step) -> named_struct(
+        'seen', scan.seen + 1,
+        'depth', scan.depth + step,
+        'cuts', if(2 * scan.depth + step = {2 * _LIMIT + 1}, scan.cuts || array(scan.seen + int(step < 0)), scan.cuts)),
+    scan -> array_join(transform(
+        transform(scan.cuts, (cut, n) -> slice(pieces, cut + 1, coalesce(get(scan.cuts, n + 1), scan.seen) - cut)),
+        (part, n) -> if(
+            n % 2 = 1,
+            to_json(CAST(array_join(part, '') AS variant)),
+            array_join(transform(part, piece -> if(
+                piece RLIKE r'\\A{_LONG_NUMBER}', replace(string(double(piece)), 'Infinity', '1e999'), piece)), ''))),
+        '')))[0]"""
+
 
 def parse_strict(text: ColumnOrName) -> Column:
     """The variant of a text that is exactly one JSON value; null for any other text.
 
     The text is parsed as the first item of a two-item array whose second item is the text's own hash. Anything after
-    the first value either breaks that array or displaces the hash.
+    the first value either breaks that array or displaces the hash. What the parser refuses only for its depth or for
+    the length of a number is read :func:`within_limits`. A value that no variant can hold is null although
+    :func:`is_json`: one of 128 MB, or with a string of 20 million characters or a name of 50,000.
     """
 
     def parse(source: Column) -> Column:
         seal = F.xxhash64(source)
         pair = F.try_parse_json(F.concat(F.lit("["), source, F.lit(","), seal, F.lit("]")))
-        return let(
+        parsed = let(
             pair,
             lambda items: F.when(
                 F.try_variant_get(items, "$[1]", "bigint") == seal, F.try_variant_get(items, "$[0]", "variant")
             ),
         )
+        is_beyond_limits = (F.octet_length(source) > _LIMIT) & is_json(source)
+        return F.coalesce(parsed, F.when(is_beyond_limits, F.try_parse_json(within_limits(source))))
 
     return let(text, parse)
 
 
+def is_json(text: ColumnOrName) -> Column:
+    """Whether a text is exactly one JSON value, of any size and depth. The parser only skips over it."""
+    return F.isnotnull(text) & _applied(_IS_JSON, text)
+
+
+def within_limits(text: ColumnOrName) -> Column:
+    """Valid JSON, rewritten so that Spark's parser accepts its depth and its numbers.
+
+    What is nested more than ``_LIMIT`` deep becomes a string that holds its text. A longer number than that becomes
+    the nearest double, as any number of more than 38 digits does in a variant.
+    """
+    return _applied(_WITHIN_LIMITS, text)
+
+
 def object_texts(text: ColumnOrName) -> Column:
     """The text of each object, if the text is exactly one JSON object or an array of them, of any size; else null."""
 
@@ -247,3 +301,7 @@ def _violations(value: Column, data_type: T.DataType, path: Column) -> Column:
 
 def _stored_as(value: ColumnOrName, *path: str) -> Column:
     return F.schema_of_variant(member(value, *path) if path else value)
+
+
+def _applied(sql_lambda: str, value: ColumnOrName) -> Column:
+    return F.get(F.call_function("transform", F.array(value), F.expr(sql_lambda)), 0)

@@ -53,15 +53,15 @@ def decode_leniently(log: DataFrame) -> DataFrame:
     text = utf8_text("record_value")
     kind = (
         F.when(value_size() == 0, "empty")
-        .when(F.isnotnull("json"), "json")
+        .when(F.col("is_json"), "json")
         .when(F.isnotnull(text), "text")
         .otherwise("binary")
     )
     json_type = F.coalesce(translated(F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1), _JSON_TYPES), F.lit("number"))
-    return with_json(log).select(
+    return with_computed(with_json(log), "is_json", F.isnotnull("json") | _is_too_large()).select(
         *POSITION,
         kind.alias("kind"),
-        F.when(F.isnotnull("json"), json_type).alias("json_type"),
+        F.when(F.col("is_json"), json_type).alias("json_type"),
         F.when(value_size() > 0, text).alias("value_text"),
         F.when(kind.isin("text", "binary"), F.lower(F.hex("record_value"))).alias("raw_hex"),
     )
@@ -134,7 +134,7 @@ def id_and_name_violations(log: DataFrame) -> DataFrame:
     """
     identifier, name = J.member("json", "id"), J.member("json", "name")
     problems = F.array(
-        F.when(F.isnull("json"), "not_json"),
+        F.when(F.isnull("json"), _why_unparsed()),
         F.when(J.is_object("json") & F.isnull(identifier), "id_missing"),
         F.when(~J.is_integral(identifier), "id_type"),
         F.when(F.isnotnull(name) & ~J.is_string(name), "name_type"),
@@ -145,7 +145,7 @@ def id_and_name_violations(log: DataFrame) -> DataFrame:
 
 def schema_audit(log: DataFrame, schemas: Mapping[str, Mapping]) -> DataFrame:
     """One row per ``field`` in which a record breaks its topic's JSON Schema. Deletions and other topics pass."""
-    found = F.when(F.isnull("json"), F.array(F.struct(F.lit("$").alias("field"), F.lit("not_json").alias("problem"))))
+    found = F.when(F.isnull("json"), F.array(F.struct(F.lit("$").alias("field"), _why_unparsed().alias("problem"))))
     for topic, schema in schemas.items():
         found = found.when(F.col("topic") == topic, J.json_schema_violations("json", schema, F.lit("$")))
     values = spread(of_topics(log, *schemas).where("record_value IS NOT NULL"))
@@ -190,3 +190,12 @@ def batch_outcomes(log: DataFrame, batch_size: int = 10) -> DataFrame:
     )
     sizes = offset_ranges(log).select(*PARTITION, F.col("records").alias("partition_records"))
     return lookup(batches, reusable(sizes), PARTITION, ["batch_no"])
+
+
+def _is_too_large() -> Column:
+    """For a value that gave no variant, whether it is JSON all the same."""
+    return (value_size() > J.LONGEST_NAME) & J.is_json(utf8_text("record_value"))
+
+
+def _why_unparsed() -> Column:
+    return F.when(_is_too_large(), "too_large").otherwise("not_json")

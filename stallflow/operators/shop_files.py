@@ -35,7 +35,7 @@ def audit(files: DataFrame, processed_suffix: str = PROCESSED_SUFFIX) -> DataFra
         name.contains(processed_suffix), "already_processed"
     )
     parsed = with_computed(files, "json", F.when(F.isnull(skipped), J.parse_strict("content")))
-    one_by_one = F.transform(J.object_texts("content"), lambda text: F.try_parse_json(text))
+    one_by_one = F.transform(J.object_texts("content"), lambda text: J.parse_strict(text))
     items = (
         F.when(J.is_object("json"), F.array("json"))
         .when(F.isnotnull("json"), J.items("json"))
@@ -58,7 +58,8 @@ def products(audited: DataFrame) -> DataFrame:
 
 def with_products(audited: DataFrame) -> DataFrame:
     """Like :func:`products`, and a file without any keeps one row whose ``item_no`` is null."""
-    texts = F.coalesce(F.from_json("content", "array<string>"), F.array("content"))
+    listed = (F.from_json(text, "array<string>") for text in (F.col("content"), J.within_limits("content")))
+    texts = F.when(F.col("content").rlike(r"\A\s*\["), F.coalesce(*listed)).otherwise(F.array("content"))
     pairs = F.when(F.isnotnull("items"), F.arrays_zip(F.col("items").alias("product"), texts.alias("product_json")))
     kept = audited.drop("content", "items").columns
     exploded = audited.select(*kept, F.posexplode_outer(pairs).alias("item_no", "item"))
