@@ -5,43 +5,61 @@ from dataclasses import dataclass
 
 @dataclass(frozen=True)
 class LicenseRule:
-    """A text is under ``license`` if it holds these sentences in this order, each close to the one before."""
+    """A text is under ``license`` if it holds these sentences in this order.
+
+    At most ``max_gap`` other sentences or lines may lie between two of them, or any number if that is None.
+    """
 
     license: str
     category: str
     sentences: tuple[str, ...]
+    max_gap: int | None = 32
+
+
+def _creative_commons(code: str, category: str, *terms: str) -> dict[str, tuple[str, ...]]:
+    title = "-".join(["Creative Commons Attribution", *terms])
+    titles = (title, title.replace("NoDerivatives", "NoDerivs"), f"Creative Commons {code}")
+    versions = ("4.0", "3.0", "2.5", "2.0")
+    return {f"{code}-{version}": (category, *(f"{own} {version}" for own in titles)) for version in versions}
 
 
 # SPDX identifiers, from the most restrictive on, with their category and the other names that notices call them by.
 _NAMES = {
-    "CC-BY-NC-ND-4.0": ("restricted", "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0"),
-    "CC-BY-NC-SA-4.0": ("restricted", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0"),
-    "CC-BY-NC-4.0": ("restricted", "Creative Commons Attribution-NonCommercial 4.0"),
-    "CC-BY-ND-4.0": ("restricted", "Creative Commons Attribution-NoDerivatives 4.0"),
+    **_creative_commons("CC-BY-NC-ND", "restricted", "NonCommercial", "NoDerivatives"),
+    **_creative_commons("CC-BY-NC-SA", "restricted", "NonCommercial", "ShareAlike"),
+    **_creative_commons("CC-BY-NC", "restricted", "NonCommercial"),
+    **_creative_commons("CC-BY-ND", "restricted", "NoDerivatives"),
     "AGPL-3.0": ("copyleft", "GNU Affero General Public License, version 3", "GNU AGPL v3", "AGPLv3"),
     "GPL-3.0": ("copyleft", "GNU General Public License, version 3", "GNU GPL v3", "GPLv3"),
     "GPL-2.0": ("copyleft", "GNU General Public License, version 2", "GNU GPL v2", "GPLv2"),
     "LGPL-3.0": ("copyleft", "GNU Lesser General Public License, version 3", "GNU LGPL v3", "LGPLv3"),
     "LGPL-2.1": ("copyleft", "GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1"),
-    "CC-BY-SA-4.0": ("copyleft", "Creative Commons Attribution-ShareAlike 4.0"),
+    **_creative_commons("CC-BY-SA", "copyleft", "ShareAlike"),
     "MPL-2.0": ("copyleft", "Mozilla Public License, v. 2.0"),
-    "CC-BY-4.0": ("permissive", "Creative Commons Attribution 4.0"),
+    **_creative_commons("CC-BY", "permissive"),
     "Apache-2.0": ("permissive", "Apache Software License 2.0"),
     "BSD-3-Clause": ("permissive", "3-clause BSD License", "New BSD License"),
     "BSD-2-Clause": ("permissive", "2-clause BSD License", "Simplified BSD License"),
     "MIT": ("permissive", "Expat License"),
     "ISC": ("permissive",),
-    "CC0-1.0": ("public domain", "CC0", "Creative Commons Zero"),
+    "CC0-1.0": ("public domain", "CC0", "CC0 1.0 Universal", "Creative Commons Zero"),
     "Unlicense": ("public domain",),
 }
 
-# The GNU licences, with the name and the version that their standard header gives.
+# The GNU licences, with the name, the version and the date that their titles give.
 _GNU = {
-    "AGPL-3.0": ("Affero General", "3"),
-    "GPL-3.0": ("General", "3"),
-    "GPL-2.0": ("General", "2"),
-    "LGPL-3.0": ("Lesser General", "3"),
-    "LGPL-2.1": ("Lesser General", "2.1"),
+    "AGPL-3.0": ("Affero General", "3", "19 November 2007"),
+    "GPL-3.0": ("General", "3", "29 June 2007"),
+    "GPL-2.0": ("General", "2", "June 1991"),
+    "LGPL-3.0": ("Lesser General", "3", "29 June 2007"),
+    "LGPL-2.1": ("Lesser General", "2.1", "February 1999"),
+}
+
+# The titles of full licence texts.
+_TITLES = {
+    **{spdx: f"GNU {name} Public License Version {version}, {date}" for spdx, (name, version, date) in _GNU.items()},
+    **{spdx: f"{names[1]} International Public License" for spdx, names in _NAMES.items() if spdx.endswith("-4.0")},
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
 }
 
 # Sentences of the licence texts and of their standard headers.
@@ -66,13 +84,15 @@ _CLAUSES = {
         endorse or promote products derived from this software without specific prior written permission.""",
     "mpl-header": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "unlicense-dedication": "This is free and unencumbered software released into the public domain.",
+    "cc0-title": "CC0 1.0 Universal",
+    "cc0-purpose": "Statement of Purpose",
     "gnu-warranty": """This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
         even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""",
 } | {
     f"grant:{spdx}": f"""This program is free software: you can redistribute it and/or modify it under the terms of the
         GNU {name} Public License as published by the Free Software Foundation, either version {version} of the License,
         or (at your option) any later version."""
-    for spdx, (name, version) in _GNU.items()
+    for spdx, (name, version, _) in _GNU.items()
 }
 
 # The sentences by which a licence is known when no notice names it.
@@ -82,17 +102,17 @@ _TEXTS = {
     "BSD-3-Clause": ("bsd-grant", "bsd-source", "bsd-binary", "bsd-endorsement"),
     "BSD-2-Clause": ("bsd-grant", "bsd-source", "bsd-binary"),
     "MPL-2.0": ("mpl-header",),
+    "CC0-1.0": ("cc0-title", "cc0-purpose"),
     "Unlicense": ("unlicense-dedication",),
 } | {spdx: (f"grant:{spdx}", "gnu-warranty") for spdx in _GNU}
 
-
-def _notices(spdx: str, names: list[str]) -> tuple[str, ...]:
-    tags = [spdx, f"{spdx}-only", f"{spdx}-or-later"] if spdx in _GNU else [spdx]
-    return *(f"SPDX-License-Identifier: {tag}" for tag in tags), *(f"Licensed under {name}." for name in [spdx, *names])
-
-
-SENTENCES = {name: (wording,) for name, wording in _CLAUSES.items()} | {
-    f"notice:{spdx}": _notices(spdx, names) for spdx, (_, *names) in _NAMES.items()
+SENTENCES = {
+    **{name: (wording,) for name, wording in _CLAUSES.items()},
+    **{f"title:{spdx}": (title,) for spdx, title in _TITLES.items()},
+    **{
+        f"notice:{spdx}": tuple(f"Licensed under {name}." for name in (spdx, *names))
+        for spdx, (_, *names) in _NAMES.items()
+    },
 }
 
 # A reservation of rights comes last, because open licences often follow one.
@@ -100,8 +120,8 @@ RULES = (
     *(
         LicenseRule(spdx, category, sentences)
         for spdx, (category, *_) in _NAMES.items()
-        for sentences in (_TEXTS.get(spdx), (f"notice:{spdx}",))
-        if sentences
+        for sentences in (_TEXTS.get(spdx), (f"title:{spdx}",), (f"notice:{spdx}",))
+        if sentences and sentences[0] in SENTENCES
     ),
     LicenseRule("All-Rights-Reserved", "restricted", ("rights-reserved",)),
 )

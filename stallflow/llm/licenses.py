@@ -1,46 +1,56 @@
 """Licence scans by sentence rules (German, Manabe and Inoue, ASE 2010), in built-in expressions and without a shuffle.
 
-A text is cut into fragments at sentence ends and line breaks. Consecutive fragments that normalise to a known sentence
-get its identifier, which copes with wrapped lines, comment markers and abbreviations. The identifiers are written as
-one character each, so that a rule is a small pattern over their sequence.
+A text is normalised to its words, with one character between them: a line break for the end of a sentence or line, a
+tab for the end of a clause, and otherwise a space. A known sentence may start at any word, be wrapped in any way, and
+must stop where a clause does. Each gets its identifier, written as one character, so that a rule is a small pattern
+over the sequence of identifiers.
 """
 
+import json
 import re
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallflow.functions.columns import let, translated
-from stallflow.llm.corpus import whole_text, with_fields
+from stallflow.functions.columns import let
+from stallflow.llm.corpus import matches, whole_text, with_fields
 from stallflow.llm.license_catalog import RULES, SENTENCES, LicenseRule
 
-# A sentence may be wrapped over this many fragments, and the next one of a rule must start within twice as many.
-_SENTENCE_FRAGMENTS = 16
-
-_FRAGMENT_END = r"[.!?;:][\"')]*\s|[\r\n]"
 _UNKNOWN = "_"
 _FIRST_CODE = 0x4E00
+_NOTICE = "licensed under"
 
 # Replacements that make wordings of one sentence equal. They read the same to Java and to Python.
-_PLAIN_WORDS = (
-    (r"[\W_]+", " "),
-    (r"\b(?:an?|the|licen[cs]e|version|international|v|0)\b ?|\bv(?=\d)", ""),
+_NORMAL_FORM = (
+    (r"\b(?:spdx-)?licen[cs]e(?:-identifier)?[\"']? *[:=]", f"\t{_NOTICE} "),
+    (r"[.!?;:][\"')]*+\s|\r", "\n"),
+    (r"[^\w\s](?= )|(?<= )[^\w\s]|\blicen[cs]es?\b", "\t"),
+    (r"_|\b(?:an?|the|version|international|unported|generic|v|0)\b|\bv(?=\d)", " "),
+    (r"(?<!\W)[^\w\n]*+\n\W*", "\n"),
+    (r"(?<!\W)[^\w\t]*+\t\W*", "\t"),
+    (r"[^\w\t\n]{2,}|[^\w\t\n ]", " "),
+    (r"\b(?:licen[cs]ed|released|distributed|published|available)\Wunder(?:\W(?:terms|of|either|both)\b)*+", _NOTICE),
+    (r"\bthis\W(?:library|file|software)\Wis\b", "this program is"),
+    (r"(?s)\bneither\Wname\Wof\W.{1,300}?\Wnor\b", "neither name nor"),
 )
-_STANDARD_PHRASES = (
-    (r"^(?:(?:\w+ ){1,6}(?:is|are) )?(?:licen[cs]ed|released|distributed|published|available) under", "under"),
-    (r"^under terms of", "under"),
-    (r"^this (?:library|file|software) is", "this program is"),
-    (r"^neither name of .{1,100}? nor", "neither name nor"),
+
+# A denied notice is none, and one that lists several licences is one notice for each.
+_NOTICE_FORMS = (
+    (rf"(?:\bnot|\bnever|\bno\Wlonger|n\Wt)\W(?:(?:be|been|yet|\w+ly)\W)?{_NOTICE}", "not"),
+    (rf"({_NOTICE}|\G(?!\A))((?:[ \t]\w++){{1,10}}?)[ \t](?:or|and)(?=[ \t])", f"$1$2\t{_NOTICE}"),
 )
 
+_CLAUSE_END = r"(?=[\t\n]| ?\z| only\b| with\b)"
+
 
 def with_licenses(
     docs: DataFrame, sentences: Mapping[str, Sequence[str]] = SENTENCES, rules: Sequence[LicenseRule] = RULES
 ) -> DataFrame:
-    """Add the licences that each text states. ``sentences`` gives the wordings of each sentence identifier.
+    """Add the licences that each whole text states. ``sentences`` gives the wordings of each sentence identifier.
 
     ``license_sentences`` lists the identifiers found, in the text's order. Rules are tried in their order, and each
     takes the sentences it matched away from later ones. ``licenses`` lists all that matched; ``license`` and
@@ -49,22 +59,19 @@ def with_licenses(
     """
     codes = {name: chr(_FIRST_CODE + number) for number, name in enumerate(sentences)}
     known = {_normalised(wording): codes[name] for name, wordings in sentences.items() for wording in wordings}
-
-    telltales = _telltale_words(list(known))
+    names = _literal({code: name for name, code in codes.items()}, "map<string, string>")
 
     def scanned(text: Column) -> Column:
-        return F.when(_holds_any(text, telltales), _sentence_codes(text, known, telltales)).otherwise("")
+        return F.when(_may_hold(text, list(known)), _sentence_codes(text, known)).otherwise("")
 
     def report(sequence: Column) -> Column:
-        found = F.regexp_extract_all(sequence, F.lit(f"[^{_UNKNOWN}]"), 0)
-        names = F.transform(found, lambda code: translated(code, {code: name for name, code in codes.items()}))
         return let(
             _matching_rules(sequence, rules, codes),
             lambda matched: F.struct(
                 F.get(matched, 0)["license"].alias("license"),
                 F.get(matched, 0)["category"].alias("license_category"),
                 F.array_distinct(matched["license"]).alias("licenses"),
-                names.alias("license_sentences"),
+                F.transform(matches(sequence, f"[^{_UNKNOWN}]"), lambda code: names[code]).alias("license_sentences"),
             ),
         )
 
@@ -73,20 +80,21 @@ def with_licenses(
 
 def _normalised(wording: str) -> str:
     wording = wording.lower()
-    for pattern, replacement in (*_PLAIN_WORDS, *_STANDARD_PHRASES):
-        wording = re.sub(pattern, replacement, wording).strip()
-    return wording
+    for pattern, replacement in _NORMAL_FORM:
+        wording = re.sub(pattern, replacement, wording)
+    return " ".join(wording.split())
 
 
-def _replaced(text: Column, replacements: Sequence[tuple[str, str]]) -> Column:
-    for pattern, replacement in replacements:
-        text = F.regexp_replace(text, f"(?U){pattern}", replacement)
-    return F.trim(text)
+def _may_hold(text: Column, sentences: list[str]) -> Column:
+    """A cheap test that no text with one of the sentences fails. A plain search comes before each pattern."""
+    telltales = ["under", *_telltale_words([sentence for sentence in sentences if _NOTICE not in sentence])]
+    tests = (text.contains(word) & text.rlike(f"{word}(?<![a-z]{word})(?![a-z])") for word in telltales)
+    return reduce(or_, tests, text.contains("licen"))
 
 
 def _telltale_words(sentences: list[str]) -> list[str]:
-    """A few long words, one of which is in each sentence. A text without any needs no closer look."""
-    chosen, uncovered = [], [set(sentence.split()) for sentence in sentences]
+    """A few long words, one of which is in each sentence. A word that normalising may put in won't do."""
+    chosen, uncovered = [], [set(sentence.replace("this program is", "this is").split()) for sentence in sentences]
     while uncovered:
         words = sorted(set().union(*uncovered))
         chosen.append(max(words, key=lambda word: (min(len(word), 5), sum(word in own for own in uncovered))))
@@ -94,48 +102,46 @@ def _telltale_words(sentences: list[str]) -> list[str]:
     return chosen
 
 
-def _holds_any(text: Column, words: list[str]) -> Column:
-    """Whether one of ``words`` stands alone in the text. A plain search comes first, because it is far cheaper."""
-    tests = (text.contains(word) & text.rlike(f"{word}(?<![a-z]{word})(?![a-z])") for word in words)
-    return reduce(or_, tests, F.lit(False))
-
-
-def _sentence_codes(text: Column, known: Mapping[str, str], telltales: list[str]) -> Column:
-    """One character per fragment: the code of the shortest known sentence that starts there."""
-
-    def codes(fragments: Column, is_telltale: Column) -> Column:
-        def starting(_: Column, place: Column) -> Column:
-            def code(length: Column) -> Column:
-                sentence = F.array_join(F.slice(fragments, place + 1, length), " ")
-                return translated(_replaced(sentence, _STANDARD_PHRASES), known)
-
-            shortest = F.array_position(F.slice(is_telltale, place + 1, _SENTENCE_FRAGMENTS), True).cast("int")
-            found = F.transform(F.sequence(shortest, F.lit(_SENTENCE_FRAGMENTS)), code)
-            return F.when(shortest > 0, F.get(F.array_compact(found), 0))
-
-        # A short fragment before a notice can pass for its subject, which finds that notice twice.
-        sequence = F.array_join(F.transform(fragments, starting), "", _UNKNOWN)
-        return F.regexp_replace(sequence, rf"([^{_UNKNOWN}])(?=\1)", _UNKNOWN)
+def _sentence_codes(text: Column, known: Mapping[str, str]) -> Column:
+    """The code of each known sentence, and ``_UNKNOWN`` for each end of a sentence or line outside these."""
+    for pattern, replacement in (*_NORMAL_FORM, *_NOTICE_FORMS):
+        text = F.regexp_replace(text, f"(?U){pattern}", replacement)
+    found = matches(text, rf"(?<!\S){_any_of([sentence.split() for sentence in known])}{_CLAUSE_END}|\n")
+    codes = _literal(known, "map<string, string>")
+    return F.array_join(F.transform(found, lambda sentence: codes[F.translate(sentence, "\t\n", "  ")]), "", _UNKNOWN)
 
-    def marked(fragments: Column) -> Column:
-        return let(F.transform(fragments, lambda fragment: _holds_any(fragment, telltales)), partial(codes, fragments))
 
-    plain = F.transform(F.split(text, _FRAGMENT_END), lambda fragment: _replaced(fragment, _PLAIN_WORDS))
-    return let(F.array_remove(plain, ""), marked)
+def _any_of(sentences: list[list[str]]) -> str:
+    """A pattern that reads a shared beginning of the sentences only once, and prefers the longest."""
+    by_first = defaultdict(list)
+    for first, *rest in sentences:
+        by_first[first].append(rest)
+    branches = []
+    for first, rests in by_first.items():
+        tail = rf"\s{_any_of(longer)}" if (longer := list(filter(None, rests))) else ""
+        branches.append(f"{first}(?:{tail})?" if tail and [] in rests else first + tail)
+    return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
 
 
 def _matching_rules(sequence: Column, rules: Sequence[LicenseRule], codes: Mapping[str, str]) -> Column:
-    gap = f".{{0,{2 * _SENTENCE_FRAGMENTS}}}?"
-    layout = "array<struct<license: string, category: string, pattern: string>>"
-    described = [(rule.license, rule.category, gap.join(codes[name] for name in rule.sentences)) for rule in rules]
-    ordered = F.array(*(F.struct(*map(F.lit, fields)) for fields in described)).cast(layout)
+    def described(rule: LicenseRule) -> dict[str, str]:
+        gap = ".*?" if rule.max_gap is None else f".{{0,{rule.max_gap}}}?"
+        pattern = gap.join(codes[name] for name in rule.sentences)
+        return {"license": rule.license, "category": rule.category, "pattern": pattern}
 
     def progress(rest: Column, matched: Column) -> Column:
         return F.struct(rest.alias("rest"), matched.alias("matched"))
 
     def attempt(state: Column, rule: Column) -> Column:
         rest = F.regexp_replace(state["rest"], rule["pattern"], _UNKNOWN)
-        applies = (state["rest"] != "") & F.regexp_like(state["rest"], rule["pattern"])
+        applies = F.regexp_like(state["rest"], rule["pattern"])
         return F.when(applies, progress(rest, F.array_append(state["matched"], rule))).otherwise(state)
 
-    return F.aggregate(ordered, progress(sequence, F.array().cast(layout)), attempt)["matched"]
+    layout = "array<struct<license: string, category: string, pattern: string>>"
+    none, ordered = F.array().cast(layout), _literal(list(map(described, rules)), layout)
+    worth_trying = F.when(sequence.rlike(f"[^{_UNKNOWN}]"), ordered).otherwise(none)
+    return F.aggregate(worth_trying, progress(sequence, none), attempt)["matched"]
+
+
+def _literal(value: object, data_type: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), data_type)

@@ -44,3 +44,43 @@ def test_a_catalogue_of_ones_own(spark):
     docs = corpus(spark, [(1, "You may copy this! Hello. Kindly say\nthanks"), (2, "You may copy this.")])
     scanned = with_licenses(docs, sentences, [LicenseRule("Thanks-1.0", "permissive", ("grant", "thanks"))])
     assert [row["license"] for row in rows_of(scanned)] == ["Thanks-1.0", None]
+
+
+def test_notices_within_sentences_lists_of_licences_and_any_wrapping(spark):
+    cases = {
+        "\n".join(commented("mit-grant", "mit-notice").split()): ["MIT"],
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "Copyright 2020 Acme, all rights reserved.": ["All-Rights-Reserved"],
+        "SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"],
+        "SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) AND ISC OR MIT": ["GPL-2.0", "MIT", "ISC"],
+        "License: MIT": ["MIT"],
+        '{"license": "BSD-3-Clause", "name": "x"}': ["BSD-3-Clause"],
+        "Text is available under CC BY-SA 3.0; additional terms may apply.": ["CC-BY-SA-3.0"],
+        "Licensed under a Creative Commons Attribution-NoDerivs 2.5 Generic License by us.": ["CC-BY-ND-2.5"],
+        "   GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright (C) 2007": ["LGPL-3.0"],
+        "Creative Commons Legal Code\n\nCC0 1.0 Universal\n\nNot a law firm.\n\nStatement of Purpose\n": ["CC0-1.0"],
+        "It isn't licensed under MIT or GPLv3, and was released under MIT supervision.": [],
+        "-" * 200_000 + " under " + ".\t" * 100_000: [],
+    }
+    assert [row["licenses"] for row in rows_of(with_licenses(corpus(spark, [*enumerate(cases)])))] == [*cases.values()]
+
+
+def test_rules_take_the_sentences_that_a_walk_through_them_takes(spark):
+    prose, sentences = Prose(), {name: [f"Clause {name} applies here."] for name in "abc"}
+    rules = [LicenseRule("near", "x", ("a", "b"), max_gap=2), LicenseRule("far", "x", ("a", "c"), max_gap=None)]
+    texts = [prose.random.choices("abc??", k=prose.random.randrange(7)) for _ in range(300)]
+
+    def licenses(names: list[str]) -> list[str]:
+        left, found = [mark for name in names for mark in ([] if name == "?" else [name]) + ["end"]], []
+        for rule in rules:
+            for start in range(len(left)):
+                reach = left[start + 1 :][: rule.max_gap and rule.max_gap + 1]
+                if left[start : start + 1] == [rule.sentences[0]] and rule.sentences[1] in reach:
+                    left[start : start + reach.index(rule.sentences[1]) + 2] = ["end"]
+                    found.append(rule.license)
+        return list(dict.fromkeys(found))
+
+    written = (" ".join(sentences.get(name, [f"{prose.words(4)}."])[0] for name in names) for names in texts)
+    rows = rows_of(with_licenses(corpus(spark, [*enumerate(written)]), sentences, rules))
+    assert [row["license_sentences"] for row in rows] == [[name for name in names if name != "?"] for names in texts]
+    assert [row["licenses"] for row in rows] == list(map(licenses, texts))
