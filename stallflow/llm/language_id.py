@@ -3,78 +3,65 @@
 Every word gets a likelihood in each language from its byte n-grams. Expectation-maximisation estimates the proportions
 in which a document draws its words from the languages. Each further language has to raise the log-likelihood by more
 than a penalty, so that a stray name or loanword doesn't add one.
+
+The model counts every n-gram of any number of languages. It is sent to the texts while it is small enough to broadcast,
+and joined to their distinct words beyond that, with the same result.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallflow.llm.batches import SPACE, chunks, folded_words, offsets_of, sums_of
-from stallflow.llm.corpus import packed, per_text, unpacked
+from stallflow.llm.batches import SPACE, Texts, binary_rows, chunks, folded_words, offsets_of, owners_of, sums_of
+from stallflow.llm.corpus import KEY, by_document, joined_to_totals, key, packed, per_text, stored, unpacked
+from stallflow.settings import Limit
 
 UNDETERMINED = "und"
 
-# The model has a number for each language and bucket of n-grams, which bounds its size.
-MAX_LANGUAGES = 256
-_BUCKET_BITS = 17
+# The model is broadcast as a table of languages by n-grams up to this many cells.
+BROADCAST_CELLS = Limit("spark.stallflow.broadcastCells", 8_000_000)
 
 _ORDERS = (1, 3, 4)
 _SMOOTHING = 0.1
-_EM_STEPS = 10
+
+# A fit ends when its log-likelihood is proven to be within this of the best.
+_TOLERANCE = 0.25
 
 # No single word makes one language more than a thousand times likelier than another.
 _LEAST_LIKELIHOOD = 1e-3
 
-# The multiplier of Fibonacci hashing for 32 bits.
-_FIBONACCI = np.uint32(0x9E3779B1)
+_RESULT = "struct<shares: array<double>, score: double>"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``log_probabilities`` has a row for each bucket of n-grams and a column for each of ``languages``."""
+    """An n-gram's log-probability in a language is ``unseen`` plus its ``gain``, if ``gains`` has a row for the two.
+
+    ``gains`` is an intermediate table, so use the model within the scratch scope that it was fitted in.
+    """
 
     languages: tuple[str, ...]
-    log_probabilities: np.ndarray
+    unseen: np.ndarray
+    gains: DataFrame
+    n_ngrams: int
 
     @classmethod
     def fit(cls, docs: DataFrame) -> "LanguageModel":
         """Count the n-grams of every row that has a ``lang`` and a text with a letter."""
         examples = docs.select("lang", "text").where(F.isnotnull("lang") & F.col("text").rlike(r"\p{L}"))
-        languages = sorted(row.lang for row in examples.select("lang").distinct().take(MAX_LANGUAGES + 1))
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"the labels name more than {MAX_LANGUAGES} languages")
-        cells = len(languages) << _BUCKET_BITS
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(cells, np.int64)
-            for chunk in chunks(batches):
-                ngrams, word_bytes, n_words = _ngrams(chunk["text"])
-                language = pc.index_in(chunk["lang"], pa.array(languages)).to_numpy().astype(np.int64)
-                first_cells = np.repeat(language << _BUCKET_BITS, sums_of(word_bytes, n_words))
-                for buckets in ngrams:
-                    np.add.at(counts, first_cells + buckets, 1)
-            yield pa.record_batch({"cell": np.flatnonzero(counts), "n": counts[counts > 0]})
-
-        seen = examples.mapInArrow(count, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
-        counts = np.bincount(seen["cell"].to_numpy(), seen["n"].to_numpy(), cells).reshape(-1, 1 << _BUCKET_BITS)
-        shares = (counts + _SMOOTHING) / (counts + _SMOOTHING).sum(axis=1, keepdims=True)
-        return cls(tuple(languages), np.ascontiguousarray(np.log(shares).T, np.float32))
-
-    def word_likelihoods(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """A row per language of each word's likelihood against its best language, and each text's number of words."""
-        ngrams, word_bytes, n_words = _ngrams(texts)
-        scores = np.empty((len(self.languages), len(word_bytes)), np.float32)
-        # A few languages at a time keep the arrays per byte small.
-        for first in range(0, len(self.languages), 8):
-            table = np.ascontiguousarray(self.log_probabilities[:, first : first + 8])
-            scores[first : first + 8] = sums_of(sum(table.take(buckets, axis=0) for buckets in ngrams).T, word_bytes)
-        # The n-grams overlap, so their sum overstates the evidence.
-        return np.maximum(np.exp((scores - scores.max(axis=0)) / len(_ORDERS)), _LEAST_LIKELIHOOD), n_words
+        partial = examples.mapInArrow(_count_ngrams, "lang string, ngram long, n long")
+        counts = stored(partial.groupBy("lang", "ngram").agg(F.sum("n").alias("n")))
+        totals = dict(sorted(counts.groupBy("lang").agg(F.sum("n")).collect()))
+        n_ngrams = counts.select("ngram").distinct().count()
+        unseen = np.log(_SMOOTHING / (np.array(list(totals.values())) + _SMOOTHING * (n_ngrams + 1)))
+        gains = counts.select("lang", "ngram", F.log1p(F.col("n") / _SMOOTHING).cast("float").alias("gain"))
+        return cls(tuple(totals), unseen.astype(np.float32), gains, n_ngrams)
 
 
 def with_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4.0) -> DataFrame:
@@ -84,23 +71,20 @@ def with_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4.0)
     going to the first by name. ``score`` is that share, drawn toward chance for very short texts. Every row is judged
     on its own text. If that is null or has no letter, or the model knows no language, the row is ``und`` with score 0.
     """
-
-    def infer(texts: pa.Array) -> dict[str, object]:
-        likelihoods, n_words = model.word_likelihoods(texts)
-        shares = select_languages(likelihoods, n_words, penalty)
-        lists = pa.ListArray.from_arrays(np.arange(len(texts) + 1) * len(shares), shares.T.ravel().astype(float))
-        return {"shares": lists, "score": (shares.max(axis=0).clip(0, 1) * n_words + 1 / len(shares)) / (n_words + 1)}
-
-    layout = "struct<shares: array<double>, score: double>"
-    inferred = per_text(infer, layout, F.col("text")) if model.languages else F.lit(None).cast(layout)
-    rows = packed(docs, F.when(F.col("text").rlike(r"\p{L}"), inferred).alias("result"))
-    names, shares = F.lit(list(model.languages)).cast("array<string>"), F.col("result.shares")
+    if not model.languages:
+        rows = packed(docs, F.lit(None).cast(_RESULT).alias("result"))
+    elif model.n_ngrams * len(model.languages) <= BROADCAST_CELLS.get(docs.sparkSession):
+        rows = _inferred_in_place(docs, model, penalty)
+    else:
+        rows = _inferred_by_join(docs, model, penalty)
+    result = F.when(F.col("row.text").rlike(r"\p{L}"), F.col("result"))
+    names, shares = F.lit(list(model.languages)).cast("array<string>"), result["shares"]
     best = F.get(names, F.array_position(shares, F.array_max(shares)).cast("int") - 1)
     selected = F.map_filter(F.map_from_arrays(names, shares), lambda _, share: share > 0)
     return unpacked(
         rows,
         lang_pred=F.coalesce(best, F.lit(UNDETERMINED)),
-        score=F.zeroifnull("result.score"),
+        score=F.zeroifnull(result["score"]),
         language_shares=F.coalesce(selected, F.create_map()),
     )
 
@@ -108,21 +92,21 @@ def with_languages(docs: DataFrame, model: LanguageModel, penalty: float = 4.0)
 def select_languages(likelihoods: np.ndarray, n_words: np.ndarray, penalty: float) -> np.ndarray:
     """For each text, a column of proportions over the set of languages with the best penalised likelihood.
 
-    The sets tried are the first one, two and more languages of the unrestricted fit. That fit bounds the likelihood of
-    every set, so a text is finished once the bound can't pay for another language.
+    The sets tried are the likeliest single language, and the first two and more of the unrestricted fit. That fit
+    bounds the likelihood of every set, so a text is finished once the bound can't pay for another language.
     """
     languages = len(likelihoods)
-    free, bound = _fit_proportions(likelihoods, n_words, np.ones((languages, len(n_words))), _EM_STEPS)
+    free, fit = _fit_proportions(likelihoods, n_words, np.ones((languages, len(n_words)), bool))
     ranks = np.argsort(np.argsort(-free, axis=0, kind="stable"), axis=0)
-    cost = penalty * np.log(n_words + 2)
+    alone = np.arange(languages)[:, None] == sums_of(np.log(likelihoods), n_words).argmax(axis=0)
+    bound, cost = fit + _TOLERANCE, penalty * np.log(n_words + 2)
     chosen, best = np.zeros_like(free), np.full(len(n_words), -np.inf)
     for size in range(1, languages + 1):
         undecided = bound - size * cost > best
         if not undecided.any():
             break
         texts, words = np.flatnonzero(undecided), likelihoods.compress(np.repeat(undecided, n_words), axis=1)
-        start = np.where(ranks < size, free + 1e-6, 0)[:, texts]
-        shares, fit = _fit_proportions(words, n_words[texts], start, _EM_STEPS if size > 1 else 0)
+        shares, fit = _fit_proportions(words, n_words[texts], (ranks < size if size > 1 else alone)[:, texts])
         penalised = fit - size * cost[texts]
         better = penalised > best[texts]
         chosen[:, texts[better]], best[texts[better]] = shares[:, better], penalised[better]
@@ -130,32 +114,123 @@ def select_languages(likelihoods: np.ndarray, n_words: np.ndarray, penalty: floa
 
 
 def _fit_proportions(
-    likelihoods: np.ndarray, n_words: np.ndarray, start: np.ndarray, steps: int
+    likelihoods: np.ndarray, n_words: np.ndarray, allowed: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation-maximisation for all texts at once: their proportions, and their log-likelihoods under these."""
-    shares = (start / start.sum(axis=0)).astype(np.float32)
-    for _ in range(steps):
-        joint = likelihoods * np.repeat(shares, n_words, axis=1)
-        joint /= joint.sum(axis=0)
-        shares = sums_of(joint, n_words) / np.maximum(n_words, 1).astype(np.float32)
-    return shares, sums_of(np.log((likelihoods * np.repeat(shares, n_words, axis=1)).sum(axis=0)), n_words)
+    """Expectation-maximisation for all texts at once: their shares of the ``allowed`` languages, and log-likelihoods.
+
+    The log-likelihood is concave, so it can rise by no more than the number of words times the logarithm of the largest
+    factor by which a step raises a share (Lindsay, 1983). A text leaves the loop when that is within the tolerance.
+    """
+    shares, fits, texts = allowed / allowed.sum(axis=0), np.zeros(len(n_words)), np.flatnonzero(n_words)
+    while len(texts):
+        sizes = n_words[texts]
+        mixed = np.einsum("lw,lw->w", likelihoods, np.repeat(shares[:, texts], sizes, axis=1))
+        factors = sums_of(likelihoods / mixed, sizes) / sizes * allowed[:, texts]
+        fits[texts] = sums_of(np.log(mixed), sizes)
+        shares[:, texts] *= factors
+        goes_on = sizes * np.log(factors.max(axis=0)) > _TOLERANCE
+        texts, likelihoods = texts[goes_on], likelihoods.compress(np.repeat(goes_on, sizes), axis=1)
+    return shares, fits
+
+
+def _inferred_in_place(docs: DataFrame, model: LanguageModel, penalty: float) -> DataFrame:
+    entries, unseen = model.gains.toArrow(), model.unseen
+    places, ngrams = pd.factorize(entries["ngram"].to_numpy())
+    # The last column is that of all unknown n-grams.
+    table = np.zeros((len(model.languages), len(ngrams) + 1), np.float32)
+    table[pc.index_in(entries["lang"], pa.array(model.languages)).to_numpy(), places] = entries["gain"].to_numpy()
+    shared = docs.sparkSession.sparkContext.broadcast((pd.Index(ngrams), table))
+
+    def infer(texts: pa.Array) -> dict[str, object]:
+        (known, gains), (words, n_words) = shared.value, _words(texts)
+        distinct = words.dictionary_encode()
+        own, sizes = _ngrams(distinct.dictionary)
+        columns = known.get_indexer(own)
+        likelihoods = _likelihoods(np.stack([sums_of(row[columns], sizes) for row in gains]), sizes, unseen)
+        return _result(likelihoods.take(distinct.indices.to_numpy(), axis=1), n_words, penalty)
+
+    return packed(docs, per_text(infer, _RESULT, F.col("text")).alias("result"))
+
+
+def _inferred_by_join(docs: DataFrame, model: LanguageModel, penalty: float) -> DataFrame:
+    languages, unseen = pa.array(model.languages), model.unseen
+
+    def list_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            words, n_words = _words(chunk["text"])
+            yield chunk.select(KEY).take(owners_of(n_words)).append_column("word", words)
+
+    def list_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "word"):
+            ngrams, sizes = _ngrams(chunk["word"])
+            yield pa.record_batch({"id": chunk["id"].take(owners_of(sizes)), "ngram": ngrams})
+
+    def infer(document: tuple[pa.Scalar, ...], words: pa.Table) -> pa.Table:
+        found, counts = words["found"].combine_chunks(), words["count"].to_numpy()
+        owners, (lang, gain) = pc.list_parent_indices(found).to_numpy(), found.flatten().flatten()
+        gains = np.zeros((len(languages), len(words)), np.float32)
+        gains[pc.index_in(lang, languages).to_numpy(), owners] = gain.to_numpy()
+        likelihoods = _likelihoods(gains, words["size"].to_numpy(), unseen).repeat(counts, axis=1)
+        keys = {name: pa.array([value]) for name, value in zip(KEY, document)}
+        return pa.table(keys | _result(likelihoods, counts.sum(keepdims=True), penalty))
+
+    texts = docs.select(*key(), "text").dropDuplicates(KEY)
+    counted = texts.mapInArrow(list_words, "doc long, version long, word binary").groupBy(*KEY, "word").count()
+    words = stored(counted).withColumns({"id": F.xxhash64("word"), "size": (F.length("word") + 1) * len(_ORDERS)})
+    ngrams = words.select("id", "word").distinct().mapInArrow(list_ngrams, "id long, ngram long")
+    sums = joined_to_totals(ngrams, model.gains, "ngram").groupBy("id", "lang").agg(F.sum("gain").alias("gain"))
+    by_word = sums.groupBy("id").agg(F.collect_list(F.struct("lang", "gain")).alias("found"))
+    by_text = joined_to_totals(words.drop("word"), by_word, "id", "left").groupBy(*KEY)
+    results = by_text.applyInArrow(infer, "doc long, version long, shares array<double>, score double")
+    return by_document(packed(docs, *key()), results.select(*KEY, F.struct("shares", "score").alias("result")))
+
+
+def _likelihoods(gains: np.ndarray, sizes: np.ndarray, unseen: np.ndarray) -> np.ndarray:
+    """A row per language of each word's likelihood against its best language, from the gains of its n-grams."""
+    scores = gains + unseen[:, None] * sizes
+    # The n-grams overlap, so their sum overstates the evidence.
+    return np.maximum(np.exp((scores - scores.max(axis=0)) / len(_ORDERS)), _LEAST_LIKELIHOOD)
+
+
+def _result(likelihoods: np.ndarray, n_words: np.ndarray, penalty: float) -> dict[str, object]:
+    shares = select_languages(likelihoods, n_words, penalty)
+    lists = pa.ListArray.from_arrays(np.arange(len(n_words) + 1) * len(shares), shares.T.ravel())
+    return {"shares": lists, "score": (shares.max(axis=0).clip(0, 1) * n_words + 1 / len(shares)) / (n_words + 1)}
+
+
+def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each language's n-gram counts in every batch."""
+    for batch in batches:
+        for lang in batch["lang"].unique():
+            own = chunks([batch.filter(pc.equal(batch["lang"], lang))])
+            parts = pa.chunked_array([pc.value_counts(_ngrams(_words(chunk["text"])[0])[0]) for chunk in own])
+            by_ngram = pa.Table.from_struct_array(parts).group_by("values", use_threads=False)
+            sums = by_ngram.aggregate([("counts", "sum")])
+            columns = {"lang": pa.repeat(lang, len(sums)), "ngram": sums["values"], "n": sums["counts_sum"]}
+            yield from pa.table(columns).to_batches()
+
+
+def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words in lower case, as bytes, and each text's number of them."""
+    folded, starts, ends, n_words = folded_words(texts)
+    return binary_rows(folded.data[folded.data != SPACE], ends - starts), n_words
 
 
-def _ngrams(texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray, np.ndarray]:
-    """For each order, the bucket of the n-gram that ends at each byte of each word and of the space after it.
+def _ngrams(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that end at each byte of each word and at the space after it, and each word's number of them.
 
-    No n-gram reaches beyond the space before its word. The others are the words' sizes and the texts' word counts.
+    An n-gram is its bytes as a number, below its order. None reaches beyond the space before its word.
     """
-    folded, starts, ends, n_words = folded_words(texts)
-    word_bytes = ends - starts + 1
+    spelled = Texts.of(words)
+    word_bytes = np.diff(spelled.offsets) + 1
     bounds = offsets_of(word_bytes)
     letters = np.ones(bounds[-1], bool)
     letters[bounds[1:] - 1] = False
     spaced = np.full(3 + bounds[-1], SPACE, np.uint8)
-    spaced[3:][letters] = folded.data[folded.data != SPACE]
+    spaced[3:][letters] = spelled.data
     # The newest byte is the highest, so shifting right shortens the n-gram.
-    last_four = np.ndarray(bounds[-1], "<u4", spaced, strides=(1,)).copy()
+    last_four = np.ndarray(bounds[-1], "<u4", spaced, strides=(1,)).astype(np.int64)
     last_four[bounds[:-1]] &= 0xFFFF0000
     last_four[bounds[:-1] + 1] &= 0xFFFFFF00
-    ngrams = [((last_four >> 8 * (4 - order)) * _FIBONACCI) >> (32 - _BUCKET_BITS) for order in _ORDERS]
-    return ngrams, word_bytes, n_words
+    ngrams = np.column_stack([last_four >> 8 * (4 - order) | order << 32 for order in _ORDERS])
+    return ngrams.ravel(), word_bytes * len(_ORDERS)

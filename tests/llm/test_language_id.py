@@ -2,8 +2,9 @@ import numpy as np
 import pytest
 
 from stallflow.llm import queries
-from stallflow.llm.language_id import LanguageModel, with_languages
+from stallflow.llm.language_id import BROADCAST_CELLS, LanguageModel, select_languages, with_languages
 from tests.llm.corpora import ODD_DOCS, Prose, corpus, passes_through, rows_of, table
+from tests.support import spark_settings
 
 
 def test_proportions_are_estimated_and_a_stray_word_adds_no_language(spark):
@@ -25,3 +26,32 @@ def test_held_out_documents_get_their_language(spark, larger_tables):
     languages = {row["doc_id"]: row["lang"] for row in larger_tables.rows("documents")}
     rows = rows_of(queries.document_languages(spark, larger_tables.path))
     assert np.mean([row["lang_pred"] == languages[row["doc_id"]] for row in rows if row["held_out"]]) >= 0.98
+
+
+def test_hundreds_of_languages_give_the_same_answers_broadcast_or_joined(spark):
+    speakers = {f"l{n:03d}": Prose(n, f"{chr(0x4E00 + n)} {chr(0x6000 + n)}") for n in range(300)}
+    examples = [(lang, prose.words(40)) for lang, prose in speakers.items()]
+    model = LanguageModel.fit(table(spark, [*examples, ("twin", examples[7][1])], lang="string", text="string"))
+    texts = [speakers["l299"].words(5000), f"{speakers['l000'].words(30)} {speakers['l001'].words(70)}"]
+    docs = corpus(spark, [*enumerate([*texts, speakers["l007"].words(20)]), *ODD_DOCS])
+
+    def answers() -> list[dict]:
+        return sorted(rows_of(with_languages(docs, model)), key=lambda row: str(row["doc_id"]).rjust(9))
+
+    with spark_settings(spark, {BROADCAST_CELLS.name: 0}):
+        joined = answers()
+    broadcast = answers()
+    assert [row["lang_pred"] for row in joined[:3]] == ["l299", "l001", "l007"] and passes_through(joined, "score")
+    assert [row["lang_pred"] for row in joined] == [row["lang_pred"] for row in broadcast]
+    assert [row["score"] for row in joined] == pytest.approx([row["score"] for row in broadcast], abs=1e-4)
+
+
+def test_the_chosen_proportions_are_as_likely_as_the_best_on_a_grid():
+    random, grid = np.random.default_rng(0), np.linspace(0, 1, 1001)
+    for n_words, share in [(3, 0.5), (40, 0.05), (200, 0.3), (2000, 0.9), (2000, 1)]:
+        speaks_first = random.random(n_words) < share
+        likelihoods = np.where([speaks_first, ~speaks_first], 1, random.uniform(0.001, 0.5, (2, n_words)))
+        shares = np.append(grid, select_languages(likelihoods, np.array([n_words]), penalty=4)[0])
+        fits = np.log(np.column_stack([shares, 1 - shares]) @ likelihoods).sum(axis=1)
+        penalised = fits - 4 * np.log(n_words + 2) * (np.abs(shares - 0.5) < 0.5 - 1e-9)
+        assert penalised[-1] >= penalised.max() - 0.25
