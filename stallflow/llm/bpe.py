@@ -8,7 +8,8 @@ and their ids return to their documents by position. So no word is hot in the jo
 import json
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -53,7 +54,9 @@ class Vocabulary:
         """Read a file of ``folder``, by default ``$TOKENIZER_DIR``. Executors need no access to it."""
         return cls(Path(folder or os.environ["TOKENIZER_DIR"], name).read_text(encoding="utf-8"), word_pattern)
 
+    @cached_property
     def tokenizer(self) -> Tokenizer:
+        """Built once in each process, because the library never frees a tokenizer's cache."""
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -61,7 +64,7 @@ class Vocabulary:
 
     def pieces(self) -> tuple[pa.Array, bytes]:
         """The bytes that each id decodes to, with null for unused ids, and what stands between two of them."""
-        ids = self.tokenizer().get_vocab()
+        ids = self.tokenizer.get_vocab()
         pieces: list[bytes | None] = [None] * (max(ids.values()) + 1)
         match json.loads(self.definition)["decoder"]:
             case None:
@@ -77,12 +80,11 @@ class Vocabulary:
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct ``word`` of the texts, with its ``count`` and its ``ids``."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = docs.sparkSession.sparkContext.broadcast(replace(vocabulary))
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = None
+        tokenizer = shared.value.tokenizer
         for chunk in chunks(batches, "word"):
-            tokenizer = tokenizer or shared.value.tokenizer()
             encoded = tokenizer.encode(chunk["word"].to_pylist(), is_pretokenized=True, add_special_tokens=False)
             offsets = np.searchsorted(encoded.word_ids, np.arange(len(chunk) + 1))
             yield chunk.append_column("ids", pa.ListArray.from_arrays(offsets, pa.array(encoded.ids, pa.int32())))
@@ -179,7 +181,12 @@ def _numbered(words: Column, spellings: Broadcast) -> Column:
 
     def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for lists, sizes in _list_chunks(batches):
-            numbers = pc.index_in(lists.flatten(), spellings.value).fill_null(_RARE).to_numpy()
+            # The chunk's own distinct words are the smaller side, so the hash table is built of them.
+            own = lists.flatten().dictionary_encode()
+            places = pc.index_in(spellings.value, own.dictionary)
+            known = np.full(len(own.dictionary), _RARE, np.int32)
+            known[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
+            numbers = known[own.indices.to_numpy()]
             parts = [binary_rows(part, sizes) for part in (numbers.astype("<u2"), (numbers >> 16).astype(np.uint8))]
             yield pa.StructArray.from_arrays(parts, ["low", "high"])
 

@@ -32,7 +32,7 @@ def test_ids_and_texts_equal_those_of_whole_texts(spark, name, common_bytes):
     with spark_settings(spark, {bpe.COMMON_WORD_BYTES.name: common_bytes}):
         encoded = bpe.encode(corpus(spark, docs).selectExpr("*", "text AS copy"), vocabulary)
         rows = rows_of(bpe.decode(encoded, vocabulary).withColumnRenamed("copy", "text"))
-    tokenizer = vocabulary.tokenizer()
+    tokenizer = vocabulary.tokenizer
     assert_same_rows([(row["doc_id"], row["text"]) for row in rows], docs)
     assert passes_through(rows)
     for row in rows:
@@ -48,7 +48,7 @@ def test_each_distinct_word_has_one_row(spark):
 
 def test_decoding_skips_unknown_ids_and_replaces_broken_bytes(spark):
     vocabulary = bpe.Vocabulary.load("byte_bpe_50k.json")
-    half_a_face = vocabulary.tokenizer().encode("😀").ids[:1]
+    half_a_face = vocabulary.tokenizer.encode("😀").ids[:1]
     rows = frame(spark, "ids array<int>", [([64, None, -3, 10**6, 65],), (None,), ([],), (half_a_face,)])
     assert [row["decoded"] for row in rows_of(bpe.decode(rows, vocabulary))] == ["ab", "", "", "\ufffd"]
 
@@ -63,7 +63,7 @@ def test_a_corpus_without_words(spark, docs):
 
 
 def test_the_job_gives_the_digests_of_whole_texts(spark, larger_tables):
-    tokenizer, expected = bpe.Vocabulary.load("word_bpe_49k.json").tokenizer(), []
+    tokenizer, expected = bpe.Vocabulary.load("word_bpe_49k.json").tokenizer, []
     for row in larger_tables.rows("documents"):
         ids = tokenizer.encode(row["text"] or "", add_special_tokens=False).ids
         results = struct.pack(f"<{len(ids)}I", *ids), tokenizer.decode(ids, skip_special_tokens=False).encode()
