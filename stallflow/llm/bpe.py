@@ -147,7 +147,8 @@ def _joined_to_words(docs: DataFrame, vocabulary: Vocabulary) -> tuple[DataFrame
         docs.sparkSession.sparkContext.broadcast(common[name].combine_chunks()) for name in ("word", "ids")
     )
 
-    occurrences = docs.select(*key(), F.posexplode(words).alias("position", "word"))
+    # Beside the generator, the key would be worked out from the whole text again for every word.
+    occurrences = docs.select(*key(), "text").select(*KEY, F.posexplode(words).alias("position", "word"))
     rare = occurrences.join(F.broadcast(table.where(is_common).select("word")), "word", "left_anti")
     answered = rare.join(table.where(~is_common).hint("shuffle_hash"), "word")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))["ids"]
