@@ -13,9 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallflow.llm.batches import binary_rows, chunks, offsets_of, whole_groups
+from stallflow.llm.batches import binary_rows, chunks, offsets_of, owners_of, whole_groups
 from stallflow.llm.chosen_path import Forest, candidate_groups
-from stallflow.llm.corpus import grouped, packed, per_text, stored, unpacked
+from stallflow.llm.corpus import grouped, joined_to_totals, packed, per_text, stored, unpacked
 from stallflow.llm.linking import least_connected, least_reachable
 from stallflow.llm.shingles import ShingleSets
 
@@ -84,15 +84,10 @@ def _link_groups(candidates: DataFrame, copies: DataFrame, similarity: Similarit
     """The components that the links within each group make, together with ``copies``.
 
     A group that fits one block is one tile. A larger one is dealt into blocks in two independent ways, which connects
-    the bulk of its near copies at linear cost. Only the sets left outside that bulk then have to meet every block.
+    the bulk of its near copies at linear cost. What is left outside that bulk is settled by :func:`_meetings`.
     """
-
-    def blocks(members: Column) -> Column:
-        weight = F.when(members, F.greatest("size", F.lit(_LEAST_WEIGHT)))
-        return F.least(F.ceil(F.sum(weight) / similarity.block_shingles), F.count(weight))
-
     groups = candidates.withColumn("hub", F.explode("hubs"))
-    large = stored(groups.groupBy("hub").agg(blocks(F.lit(True)).alias("blocks")).where("blocks > 1"))
+    large = stored(groups.groupBy("hub").agg(_blocks(F.lit(True), similarity).alias("blocks")).where("blocks > 1"))
     deals = F.explode_outer(F.when(F.isnotnull("blocks"), F.lit([1, 2])))
     tile = F.xxhash64("hub", "deal", F.pmod(F.xxhash64("hub", "deal", "set"), "blocks"))
     links = _confirm(groups.join(large, "hub", "left").withColumn("deal", deals), tile, similarity)
@@ -105,17 +100,60 @@ def _link_groups(candidates: DataFrame, copies: DataFrame, similarity: Similarit
     bulk = F.max_by("parent", F.struct("count", "parent")).alias("bulk")
     divided = members.groupBy("hub", "parent").count().groupBy("hub").agg(bulk, F.count("*").alias("parts"))
     rest = members.join(stored(divided.where("parts > 1")), "hub")
-    rest = stored(rest.select("set", "size", "bulk", (F.col("parent") != F.col("bulk")).alias("outside")).distinct())
-    outside = F.col("outside")
-    grids = stored(rest.groupBy("bulk").agg(blocks(outside).alias("outer"), blocks(~outside).alias("inner")))
-    # Blocks of the bulk have negative numbers, and never meet each other.
-    own = F.when(outside, F.pmod("set", "outer")).otherwise(-1 - F.pmod("set", "inner"))
-    other = F.explode(F.sequence(F.when(outside, -F.col("inner")).otherwise(0), F.col("outer") - 1))
-    meetings = candidates.join(rest.join(grids, "bulk"), "set").withColumn("other", other)
-    links = _confirm(meetings, F.xxhash64("bulk", F.least(own, "other"), F.greatest(own, "other")), similarity)
+    rest = stored(rest.select("set", "size", "bulk", "parent").distinct())
+    if rest.isEmpty():
+        return parents
+    meetings = _meetings(rest.join(_shared_with_others(candidates, rest, similarity), "set"), similarity)
+    links = _confirm(candidates.join(meetings.hint("shuffle_hash"), "set"), F.col("tile"), similarity)
     return least_reachable(links.union(parents), similarity.links_per_task)
 
 
+def _shared_with_others(candidates: DataFrame, rest: DataFrame, similarity: Similarity) -> DataFrame:
+    """For the sets of ``rest``, how many shingles each has ``shared`` with any that lies in another component."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            sets = ShingleSets.of(chunk["text"], similarity.shingle_words)
+            owners = chunk.drop_columns("text").take(owners_of(sets.sizes))
+            yield owners.append_column("shingle", pa.array(sets.hashes.view(np.int64)))
+
+    texts = candidates.join(rest.select("set", "parent").distinct().hint("shuffle_hash"), "set")
+    shingles = texts.select("set", "parent", "text").mapInArrow(listed, "set long, parent long, shingle long")
+    spread_out = shingles.groupBy("shingle").agg((F.min("parent") < F.max("parent")).alias("is_shared"))
+    shared = joined_to_totals(shingles.drop("parent"), spread_out.where("is_shared"), "shingle", "semi")
+    return shared.groupBy("set").agg(F.count("*").alias("shared"))
+
+
+def _meetings(rest: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``set`` with every ``tile`` that it must be in, so that all sets meet which could join two components.
+
+    A new link can use only ``shared`` shingles. Both of its sets need enough of them to match a subset of themselves,
+    and the smaller one enough to match a set of its own size, which makes it a seeker. Pages that merely fill in one
+    template are no seekers, so they never meet each other, however many they are.
+    """
+    shared, size, percent = F.col("shared"), F.col("size"), similarity.percent
+    seeks, is_outside = (100 + percent) * shared >= 2 * percent * size, F.col("parent") != F.col("bulk")
+    # In grid 0 the seekers outside the bulk lead. In grid 1 those of the bulk lead, and the others outside follow.
+    grid = F.explode(F.when(seeks != is_outside, F.lit([0, 1])).otherwise(F.lit([0])))
+    leads = (seeks & (is_outside == (F.col("grid") == 0))).alias("leads")
+    roles = stored(rest.where(100 * shared >= percent * size).withColumn("grid", grid).select("*", leads))
+
+    sides = {"leaders": F.col("leads"), "followers": ~F.col("leads")}
+    grids = roles.groupBy("bulk", "grid").agg(*(_blocks(side, similarity).alias(name) for name, side in sides.items()))
+    placed = roles.join(stored(grids.where("leaders > 0 AND followers >= grid")), ["bulk", "grid"])
+    # Following blocks have negative numbers and never meet each other. Leading blocks meet each other only in grid 0.
+    own = F.expr("if(leads, pmod(`set`, leaders), -1 - pmod(`set`, followers))")
+    others = F.expr("if(leads, sequence(-followers, if(grid = 0, leaders, 0) - 1), sequence(0, leaders - 1))")
+    tile = F.xxhash64("bulk", "grid", F.least(own, "other"), F.greatest(own, "other"))
+    return placed.withColumn("other", F.explode(others)).select("set", tile.alias("tile"))
+
+
+def _blocks(members: Column, similarity: Similarity) -> Column:
+    """An aggregate: how many blocks these members fill."""
+    weight = F.when(members, F.greatest("size", F.lit(_LEAST_WEIGHT)))
+    return F.least(F.ceil(F.sum(weight) / similarity.block_shingles), F.count(weight))
+
+
 def _confirm(members: DataFrame, tile: Column, similarity: Similarity) -> DataFrame:
     """Compare the full sets of each tile, and link every document to the least one that it is connected to there."""
 

@@ -1,9 +1,11 @@
 import random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from stallflow.llm import near_duplicates
 from stallflow.llm.batches import binary_rows
 from stallflow.llm.chosen_path import Forest
 from stallflow.llm.linking import least_connected, least_reachable
@@ -42,6 +44,24 @@ def test_groups_equal_comparing_all_pairs(spark, limits):
     assert sorted(map(tuple, groups.collect()), key=repr) == sorted(expected, key=repr)
 
 
+def test_pages_of_one_template_do_not_all_meet_and_lose_no_link(spark):
+    prose = Prose()
+    template = prose.words(130)
+    pages = [f"{template} {prose.words(20)}" for _ in range(400)]
+    docs = list(enumerate([*pages, *(f"{page} more" for page in pages[:5])]))
+    with patch.object(near_duplicates, "_confirm", wraps=near_duplicates._confirm) as confirm:
+        groups = duplicate_groups(corpus(spark, docs), Similarity(3, 85, leaf_size=16, block_shingles=5_000))
+    assert {row.doc_id: row.component_id for row in groups.collect()} == brute_force.components(docs, 3, 85)
+    # With some forty blocks, meeting them all would send every page forty times.
+    assert confirm.call_count == 2 and confirm.call_args.args[0].count() <= 2 * len(docs)
+
+
+def test_the_default_forest_finds_every_one_of_many_pairs_right_at_the_threshold(spark):
+    texts = [" ".join(f"{pair}.{word}" for word in range(size)) for pair in range(1500) for size in (44, 54)]
+    groups = duplicate_groups(corpus(spark, list(enumerate(texts))))
+    assert all(row.component_id == row.doc_id // 2 * 2 for row in groups.collect())
+
+
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     prose = Prose()
     text = prose.words(200)
