@@ -32,15 +32,38 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, inbox):
     assert all(row["n_chars"] == len(row["text"]) for row in rows)
 
 
+def test_what_line_dedup_leaves_of_a_near_copy_goes_too(spark):
+    prose = Prose()
+    lines = [prose.words(30) for _ in range(20)]
+    texts = [lines, [f"{lines[0]} more", *lines[1:]], [f"{lines[0]} {lines[1]}", *lines[2:]]]
+    texts += [[lines[0], prose.words(49)], [lines[0], prose.words(50)], ["short from the start"]]
+    docs = corpus(spark, list(enumerate(map("\n".join, texts))))
+    assert sorted(row["doc_id"] for row in rows_of(corpus_pipeline.delete_repeated_lines(spark, docs, ""))) == [0, 4, 5]
+
+
+def test_the_later_stages_take_null_empty_and_very_long_texts(spark, inbox):
+    inbox.add("benchmark", pa.table({"item_id": [1], "text": ["a question that no text holds"]}))
+    texts = [None, "", Prose().words(200_000)]
+    docs = corpus(spark, list(enumerate(texts))).selectExpr("*", "string(NULL) AS lang", "string(NULL) AS source")
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        assert {row["text"] for row in rows_of(stage(spark, docs, inbox.path))} == set(texts)
+    assert texts[2] in {row["text"] for row in rows_of(corpus_pipeline.mix_sources(spark, docs, inbox.path))}
+
+
 @pytest.mark.parametrize(
     "job",
     [
         corpus_pipeline.run,
+        queries.benchmark_contamination,
         queries.document_languages,
         queries.document_licenses,
         queries.document_quality_scores,
+        queries.documents_without_repeated_lines,
+        queries.near_duplicate_groups,
+        queries.quality_rule_verdicts,
         queries.repeated_substring_report,
         queries.toxicity_scores,
+        queries.training_mixture,
     ],
 )
 def test_empty_tables_give_empty_results(spark, larger_tables, inbox, job):
