@@ -5,6 +5,8 @@ Each stage takes the session, the documents that the stage before kept, and the
 treated as their operators state, and an empty table stays empty.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,11 +69,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the table ``documents``. Each result is stored in the shared checkpoint folder and reread."""
+    """Apply the stages to the table ``documents``.
+
+    Each result is stored in the shared checkpoint folder and reread. Only the last one stays there.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        result = scratch_folder(spark, name).path
-        with scratch_scope():
-            stage(spark, docs, sf_dir).write.parquet(result)
-        docs = spark.read.parquet(result)
+    with ExitStack() as intermediate:
+        for number, (name, stage) in enumerate(STAGES, 1):
+            result = scratch_folder(spark, name)
+            if number < len(STAGES):
+                intermediate.enter_context(result.temporary())
+            with scratch_scope():
+                stage(spark, docs, sf_dir).write.parquet(result.path)
+            docs = spark.read.parquet(result.path)
     return docs
