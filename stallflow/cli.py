@@ -14,9 +14,11 @@ from stallflow import plans, topic_names
 from stallflow.operators.shop_files import PROCESSED_SUFFIX
 from stallflow.session import get_spark
 from stallflow.sources.scratch import scratch_scope
-from stallflow.sources.tables import live_table
+from stallflow.sources.tables import live_table, stream_table
 from stallflow.sources.workspace import Workspace
+from stallflow.streaming.client_feed import feed_from_shop_folder
 from stallflow.streaming.files import CsvPublisher, ShopPublisher, index_shop_folder
+from stallflow.streaming.text_index import TextIndex
 
 Job = Callable[..., DataFrame]
 
@@ -45,9 +47,10 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--master", help="Spark master such as local[8]; leave it out under spark-submit")
     shared.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
-    folder = argparse.ArgumentParser(add_help=False, parents=[shared])
+    stored = argparse.ArgumentParser(add_help=False, parents=[shared])
+    stored.add_argument("--workspace", required=True, help="folder for topics, tables and checkpoints")
+    folder = argparse.ArgumentParser(add_help=False, parents=[stored])
     folder.add_argument("folder", help="the drop folder")
-    folder.add_argument("--workspace", required=True, help="folder for topics, tables and checkpoints")
 
     parser = argparse.ArgumentParser(prog="stallflow", description="Jobs for marketplace and messaging event data.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -70,6 +73,19 @@ def _parser() -> argparse.ArgumentParser:
     index.add_argument("--data", required=True, help="folder that holds the table word_updates")
     index.set_defaults(action=_index_shop)
 
+    feed = commands.add_parser("feed-shop", parents=[folder], help="answer all searches from the shops' files")
+    feed.add_argument("--data", required=True, help="folder that holds the tables word_updates and search_requests")
+    feed.set_defaults(action=_feed_shop)
+
+    load = commands.add_parser("index-topic", parents=[stored], help="add a topic's new records to the full-text index")
+    load.add_argument("--topic", default=topic_names.CLEAN_PRODUCTS)
+    load.set_defaults(action=_index_topic)
+
+    search = commands.add_parser("search", parents=[stored], help="search the full-text index")
+    search.add_argument("terms", nargs="+", metavar="TERM")
+    search.add_argument("--limit", type=int, default=10)
+    search.set_defaults(action=_search)
+
     csv = commands.add_parser("publish-csv", parents=[folder], help="publish the rows of CSV files as JSON")
     csv.add_argument("--schema", required=True, help="such as 'id bigint NOT NULL, name string'")
     csv.add_argument("--topic", required=True)
@@ -116,6 +132,23 @@ def _index_shop(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return index_shop_folder(Workspace(spark, options.workspace), options.folder, updates).documents.read()
 
 
+def _feed_shop(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    updates = live_table(spark, options.data, "word_updates")
+    requests = stream_table(spark, options.data, "search_requests")
+    feed = feed_from_shop_folder(Workspace(spark, options.workspace), options.folder, updates, requests)
+    return feed.serve(datetime.now(UTC))
+
+
+def _index_topic(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    workspace = Workspace(spark, options.workspace)
+    return TextIndex(workspace).run(workspace.topics.stream(options.topic)).documents()
+
+
+def _search(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    terms = spark.createDataFrame(zip(options.terms), "search_term string")
+    return TextIndex(Workspace(spark, options.workspace)).search(terms, options.limit).orderBy("search_term", "rank")
+
+
 def _publish_csv(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     workspace = Workspace(spark, options.workspace)
     CsvPublisher(workspace, options.folder, options.schema, options.topic).watch(options.every)

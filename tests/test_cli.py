@@ -4,6 +4,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from stallflow.cli import available_jobs, main
+from stallflow.sources.topics import outgoing
+from tests.support import events, frame
 
 
 def test_every_job_is_listed_with_what_it_does(capsys):
@@ -41,3 +43,13 @@ def test_an_unknown_parameter_is_refused_with_the_known_ones(tables):
 def test_a_mistyped_folder_is_an_error_and_not_an_empty_result(workspace, tmp_path, command):
     with pytest.raises(FileNotFoundError, match="typo"):
         main([*command, str(tmp_path / "typo"), "--workspace", workspace.root.path])
+
+
+def test_a_topic_is_indexed_by_one_command_and_searched_by_another(spark, workspace, capsys):
+    products = frame(spark, "chat_messages", events({"content": f'{{"name":"{name}"}}'} for name in ("Lamp", "Chair")))
+    workspace.topics.publish(outgoing(products, "shop-clear", "message_id", "content"), "only")
+    main(["index-topic", "--workspace", workspace.root.path])
+    capsys.readouterr()
+    main(["search", "a lamp", "--workspace", workspace.root.path])
+    shown = capsys.readouterr().out
+    assert "Lamp" in shown and "Chair" not in shown
