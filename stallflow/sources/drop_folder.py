@@ -4,15 +4,17 @@ Spark's file sources pass over empty files and names that start with a dot or an
 Senders use all of these, so the folder is listed into a table, and executors open the files themselves.
 """
 
+import os
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from dataclasses import dataclass
 from itertools import batched
 from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -37,14 +39,25 @@ class DropFolder:
         self.folder.require()
 
     def listing(self) -> DataFrame:
-        """One row of ``LISTED_FILE`` per file. The folder is listed anew for every action, so store the result."""
+        """One row of ``LISTED_FILE`` per file. The folder is listed anew for every action, so store the result.
+
+        A mounted folder's entries are streamed. Arrow hands over those of an object store in one piece.
+        """
         uri, extension = self._uri(), self.extension
 
-        def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def entries() -> Iterator[tuple[str, int, int]]:
             file_system, root = FileSystem.from_uri(uri)
-            entries = file_system.get_file_info(FileSelector(root))
-            files = (entry for entry in entries if entry.is_file and entry.base_name.endswith(extension))
-            rows = ({"file_name": file.base_name, "modified_ns": file.mtime_ns, "size": file.size} for file in files)
+            if not isinstance(file_system, LocalFileSystem):
+                files = (entry for entry in file_system.get_file_info(FileSelector(root)) if entry.is_file)
+                yield from ((file.base_name, file.mtime_ns, file.size) for file in files)
+                return
+            for entry in filter(os.DirEntry.is_file, os.scandir(root)):
+                with suppress(FileNotFoundError):
+                    yield entry.name, entry.stat().st_mtime_ns, entry.stat().st_size
+
+        def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            files = (entry for entry in entries() if entry[0].endswith(extension))
+            rows = (dict(zip(("file_name", "modified_ns", "size"), file)) for file in files)
             return map(pa.RecordBatch.from_pylist, map(list, batched(rows, _NAMES_PER_BATCH)))
 
         return self.folder.spark.range(1, numPartitions=1).mapInArrow(list_files, LISTED_FILE)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from stallflow.functions.columns import ColumnOrName, column
+from stallflow.operators.skew import lookup
 from stallflow.operators.topic_logs import PARTITION, of_topics, topic_matches
 from stallflow.schemas import POSITION
 from stallflow.sources.folder import Folder
@@ -152,9 +153,9 @@ def _numbered_consecutively(records: DataFrame) -> DataFrame:
     numbered = numbered.withColumn("task", F.shiftright("send_order", _TASK_SHIFT))
     runs = numbered.groupBy(*PARTITION, "task").agg(F.min("send_order").alias("first"), F.count("*").alias("length"))
     earlier = F.sum("length").over(Window.partitionBy(*PARTITION).orderBy("task")) - F.col("length")
-    moves = F.broadcast(runs.select(*PARTITION, "task", (earlier - F.col("first")).alias("move")))
-    moved = numbered.join(moves, [*PARTITION, "task"]).withColumn("send_order", F.expr("send_order + move"))
-    return moved.select(*records.columns)
+    moves = runs.select(*PARTITION, "task", (earlier - F.col("first")).alias("move"))
+    moved = lookup(numbered, moves, [*PARTITION, "task"], ["send_order"])
+    return moved.withColumn("send_order", F.expr("send_order + move")).select(*records.columns)
 
 
 def _as_log(stored: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from stallflow.operators.topic_logs import distinct_records, of_topics, with_hea
 from stallflow.schemas import CLEAN_PRODUCT, POSITION, TABLES
 from stallflow.sources.bucketed import BucketedTable
 from stallflow.sources.lake import LakeTable
-from stallflow.sources.stored import AppendTable, MergeTable, TakenEvents, UpsertTable
+from stallflow.sources.stored import AppendTable, TakenEvents, UpsertTable
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.job import LogConsumer, StreamJob, cached
 
@@ -108,7 +108,9 @@ class Catalog:
     """
 
     def __init__(self, workspace: Workspace):
-        self.entries = MergeTable(workspace.tables / "catalog/entries", catalog.ENTRY, catalog.newest_entries)
+        self.entries = BucketedTable(
+            workspace.tables / "catalog/entries", catalog.ENTRY, ["store_id", "product_id"], catalog.newest_entries
+        )
         self.quarantine = AppendTable(workspace.tables / "catalog/quarantine", TABLES["product_events"])
         self._taken = TakenEvents(workspace.tables / "catalog/taken")
 
@@ -127,7 +129,7 @@ class Catalog:
         batch_id = self.entries.next_batch()
         batch = self._taken.take(events, batch_id, wanted)
         self.quarantine.append(batch.where(~catalog.has_key()), batch_id)
-        self.entries.upsert(catalog.newest_entries(catalog.as_entries(batch)), batch_id)
+        self.entries.append(catalog.newest_entries(catalog.as_entries(batch)), batch_id)
 
 
 class Replica(StreamJob):
