@@ -28,16 +28,17 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Delete later copies of runs of lines and recount ``n_chars``. A document goes if this leaves only a stub of it.
 
-    A stub has fewer words than the base rule asks for, or has lost as much as a near copy shares with its original. The
-    next stage could no longer see that likeness.
+    A stub has no word left. Or it had as many as the base rule asks for, and has now fallen below that or lost as much
+    as a near copy shares with its original. The next stage could no longer see that likeness.
     """
-    rows = packed(docs, "doc_id", "text", F.octet_length("text").cast("long").alias("bytes_before"))
+    is_long = F.col("text").rlike(rf"\A(?:\s*+{WORD}+){{{quality_rules.MIN_WORDS}}}")
+    size = F.octet_length("text").cast("long")
+    rows = packed(docs, "doc_id", "text", is_long.alias("was_long"), size.alias("size_before"))
     # The text travels beside the row, so the row needn't hold it too.
     cleaned = line_dedup.without_repeated_lines(rows.withColumn("row", F.col("row").withField("text", F.lit(""))))
-    lost = F.col("bytes_before") - F.octet_length("text")
-    is_mostly_own = 100 * lost < near_duplicates.Similarity.percent * F.col("bytes_before")
-    is_long_enough = F.col("text").rlike(rf"\A(?:\s*+{WORD}+){{{quality_rules.MIN_WORDS}}}")
-    remaining = cleaned.where((F.col("n_removed_lines") == 0) | (is_mostly_own & is_long_enough))
+    is_mostly_copied = 100 * (F.col("size_before") - size) >= near_duplicates.Similarity.percent * F.col("size_before")
+    is_stub = ~F.col("text").rlike(WORD) | (F.col("was_long") & (is_mostly_copied | ~is_long))
+    remaining = cleaned.where((F.col("n_removed_lines") == 0) | ~is_stub)
     recounted = {"n_chars": F.length("text").cast("long")} if "n_chars" in docs.columns else {}
     return unpacked(remaining, "text", **recounted)
 
