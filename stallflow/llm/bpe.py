@@ -8,7 +8,7 @@ and their ids return to their documents by position. So no word is hot in the jo
 import json
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
 
@@ -56,7 +56,6 @@ class Vocabulary:
 
     @cached_property
     def tokenizer(self) -> Tokenizer:
-        """Built once in each process, because the library never frees a tokenizer's cache."""
         tokenizer = Tokenizer.from_str(self.definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -80,10 +79,11 @@ class Vocabulary:
 
 def word_table(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Each distinct ``word`` of the texts, with its ``count`` and its ``ids``."""
-    shared = docs.sparkSession.sparkContext.broadcast(replace(vocabulary))
+    # A worker keeps a broadcast between tasks. That matters, because the library never frees a tokenizer's cache.
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary.tokenizer)
 
     def encode_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = shared.value.tokenizer
+        tokenizer = shared.value
         for chunk in chunks(batches, "word"):
             encoded = tokenizer.encode(chunk["word"].to_pylist(), is_pretokenized=True, add_special_tokens=False)
             offsets = np.searchsorted(encoded.word_ids, np.arange(len(chunk) + 1))
