@@ -8,7 +8,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stallflow.functions.columns import ColumnOrName, column
@@ -71,7 +71,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOr
     key, position = F.xxhash64(as_tuple(keys)), as_tuple(order)
     draw = F.xxhash64("_key", "position")
     one_in = max(1, MIN_SLICE_ROWS.get(spark) // _SAMPLES_PER_SLICE)
-    slices = _SLICES_PER_TASK * task_count(spark)
+    slices = slice_count(spark)
 
     sample = rows.select(key.alias("_key"), position.alias("position")).where(draw % one_in == 0).distinct().persist()
     try:
@@ -113,30 +113,52 @@ def lookup(
     return salted.join(copies, [*keys, SLICE], how).drop(SLICE)
 
 
-def fan_out(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
+def fan_out(
+    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, is_even: bool = False
+) -> DataFrame:
     """An inner join in which one key may have many rows on both sides, so that its output dwarfs its input.
 
-    Such a key's rows are split into bands by their id, and each pair of bands is joined on its own.
+    Such a key is joined in tiles. Keys aren't counted if the caller already knows that the join ``is_even``.
     """
     spark = left.sparkSession
     if is_small(left) and is_small(right):
         return left.repartition(spark.sparkContext.defaultParallelism, left_id).join(right, key)
 
-    bands = F.ceil(F.count("*") / math.isqrt(_SLICES_PER_TILE * MIN_SLICE_ROWS.get(spark)))
-    left_bands, right_bands = left.groupBy(key).agg(bands.alias("_rows")), right.groupBy(key).agg(bands.alias("_cols"))
-    grids = materialize(left_bands.join(right_bands, key).where("_rows * _cols > 1"))
-    tasks = _SLICES_PER_TASK * task_count(spark)
-    if grids.isEmpty():
-        return left.repartition(tasks, key).join(right.repartition(tasks, key), key)
+    if not is_even:
+        bands = band_count(spark, F.count("*"))
+        rows, cols = left.groupBy(key).agg(bands.alias("_rows")), right.groupBy(key).agg(bands.alias("_cols"))
+        grids = materialize(rows.join(cols, key).where("_rows * _cols > 1"))
+        if not grids.isEmpty():
+            sides = lookup(left, grids, [key], [left_id]), lookup(right, grids, [key], [right_id])
+            return join_tiles(*sides, [key], left_id, right_id)
+    return left.repartition(slice_count(spark), key).join(right.repartition(slice_count(spark), key), key)
+
+
+def join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:
+    """An inner join that splits each key's rows into bands by their id, and joins each pair of bands on its own.
+
+    Both sides say how many bands their key has on the left as ``_rows``, and on the right as ``_cols``. Null means one.
+    """
+    tile = [*keys, "_rows", "_cols"]
 
     def tiled(side: DataFrame, row_id: str, own: str, other: str) -> DataFrame:
         return (
-            lookup(side, grids, [key], [row_id])
-            .fillna(1, [own, other])
+            side.fillna(1, [own, other])
             .withColumn(own, F.pmod(F.xxhash64(row_id), own))
             .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
-            .repartition(tasks, key, "_rows", "_cols")
+            .repartition(slice_count(side.sparkSession), *tile)
         )
 
-    tiles = tiled(left, left_id, "_rows", "_cols").join(tiled(right, right_id, "_cols", "_rows"), grids.columns)
-    return tiles.drop("_rows", "_cols")
+    # The sides are partitioned already, so a broadcast would only add a job.
+    columns = tiled(right, right_id, "_cols", "_rows").hint("merge")
+    return tiled(left, left_id, "_rows", "_cols").join(columns, tile).drop("_rows", "_cols")
+
+
+def band_count(spark: SparkSession, rows: Column) -> Column:
+    """Into how many bands :func:`join_tiles` should split that many ``rows`` of one key."""
+    return F.ceil(rows / math.isqrt(_SLICES_PER_TILE * MIN_SLICE_ROWS.get(spark)))
+
+
+def slice_count(spark: SparkSession) -> int:
+    """Into how many slices uneven work is cut, so that the cluster's tasks get about the same."""
+    return _SLICES_PER_TASK * task_count(spark)

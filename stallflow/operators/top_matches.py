@@ -1,18 +1,23 @@
-"""Exact top-k retrieval over word postings without expanding the longest lists."""
+"""Exact top-k retrieval over word postings without expanding the longest lists.
+
+Words are counted once, and those counts decide how every later join and sort on a word is split. All that a query needs
+to know of its long lists fits one row of bounded size, so choosing what to read takes no further join.
+"""
 
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallflow.operators.ordered import first_rows_per_key, row_count, running
+from stallflow.operators.ordered import first_rows_per_key
 from stallflow.operators.sizing import is_small
-from stallflow.operators.skew import as_tuple, fan_out, lookup
+from stallflow.operators.skew import as_tuple, band_count, fan_out, join_tiles, lookup, slice_count
 from stallflow.settings import MIN_SLICE_ROWS
 from stallflow.sources.scratch import materialize
 
-# A spared list costs a probe for every candidate, so it must hold at least one in this many of its query's postings.
-_SPARED_FROM_ONE_IN = 5
+# A spared list costs a probe for every candidate. So only this many of a query's longest lists are considered, and one
+# of them is spared if it holds at least one in this many of their postings.
+_MOST_SPARED = 5
 
 
 def contending_matches(
@@ -30,102 +35,163 @@ def contending_matches(
     if is_small(asked) and is_small(postings):
         return fan_out(asked, postings, "word", query, item)
     asked, postings = materialize(asked), materialize(postings)
-    common_words = materialize(_common_words(asked, postings, limit))
-    if common_words.isEmpty():
-        return fan_out(asked, postings, "word", query, item)
-
-    spared = materialize(_longest_lists(lookup(asked, common_words, ["word"], [query], "inner"), query))
-    others = materialize(asked.join(spared, [query, "word"], "left_anti"))
-    expanded = materialize(fan_out(others, postings, "word", query, item))
+    busy_words = materialize(_busy_words(asked, postings, limit))
+    if busy_words.isEmpty():
+        return fan_out(asked, postings, "word", query, item, is_even=True)
 
     # In this form a null item equals itself and sorts last.
-    comparable = as_tuple([F.isnull(item), item])
-    common = lookup(postings, common_words, ["word"], [item], "left_semi").withColumn("_item", comparable)
-    placed = common.withColumn("_place", _place(F.col(weight), F.col("_item")))
-    ranked = materialize(running(placed, ["word"], ["_place"], _rank=row_count()))
-    lists = _SparedLists(spared, ranked, query, factor, weight, limit)
-    probed = lists.probe(lists.front_runners().union(expanded.select(query, comparable)))
-    return expanded.union(probed.select(expanded.columns))
+    sized = lookup(postings, busy_words, ["word"], [item]).withColumn("_item", as_tuple([F.isnull(item), item]))
+    lists = _LongLists(materialize(_ranked(sized.where("_is_long"), weight, limit)), query, factor, weight, limit)
+    spared = materialize(lists.spared(asked))
+
+    informed = lookup(asked, spared.select(query, "_spared"), [query], ["word"])
+    others = informed.where("_spared IS NULL OR NOT array_contains(_spared.word, word)")
+    in_grids = lookup(others, busy_words.select("word", "_rows", "_cols"), ["word"], [query])
+    columns = list(dict.fromkeys(["word", *asked.columns, *postings.columns]))
+    expanded = materialize(join_tiles(in_grids, sized, ["word"], query, item).select(*columns, "_spared", "_item"))
+
+    put_forward = expanded.where("_spared IS NOT NULL").select(query, "_spared", "_item")
+    candidates = put_forward.union(lists.front_runners(spared)).distinct()
+    return expanded.select(columns).union(lists.probe(candidates).select(columns))
 
 
 @dataclass(frozen=True)
-class _SparedLists:
-    """The ``spared`` words of each query, and their postings, ``ranked`` from the best on."""
+class _LongLists:
+    """The postings of the lists that are worth sparing, as :func:`_ranked` gives them."""
 
-    spared: DataFrame
     ranked: DataFrame
     query: str
     factor: str
     weight: str
     limit: int
 
+    def spared(self, asked: DataFrame) -> DataFrame:
+        """Per query: its ``_spared`` rows of ``asked`` and the outlines of their ``_lists``, the longest first."""
+        own = F.struct(*(name for name in asked.columns if name != self.query)).alias("asked")
+        outlined = lookup(asked, materialize(self._outlines()), ["word"], [self.query], "inner")
+        outline = F.struct("_length", "word", own, "_rows", "_head", "_tiers")
+        entries = outlined.select(self.query, outline.alias("_list"))
+        longest = first_rows_per_key(entries, [self.query], [F.desc("_list._length"), "_list.word"], _MOST_SPARED)
+        listed = longest.groupBy(self.query).agg(
+            F.sort_array(F.collect_list("_list"), asc=False).alias("_lists"), F.sum("_list._length").alias("_total")
+        )
+        worth_it = F.filter("_lists", lambda entry: entry["_length"] * _MOST_SPARED >= F.col("_total"))
+        return listed.select(self.query, worth_it.alias("_lists")).withColumn("_spared", F.col("_lists.asked"))
+
     def probe(self, candidates: DataFrame) -> DataFrame:
-        """The matches in the spared lists of each distinct pair of query and ``_item``."""
-        pairs = materialize(candidates.select(self.query, "_item").distinct())
-        probes = lookup(pairs, self.spared, [self.query], ["_item"], "inner")
-        return lookup(probes, self.ranked, ["word", "_item"], [self.query], "inner")
+        """The matches of each query's ``_item`` in its ``_spared`` lists.
+
+        Both sides come straight from a shuffle, so Spark splits the probes of an item that very many queries consider.
+        """
+        probes = candidates.select(self.query, "_item", F.inline("_spared"))
+        return probes.join(self.ranked.hint("shuffle_hash"), ["word", "_item"])
 
-    def front_runners(self) -> DataFrame:
-        """Each query with the items that can be among its best by the spared lists alone.
+    def front_runners(self, spared: DataFrame) -> DataFrame:
+        """Each query and its ``_spared`` rows with every ``_item`` that can be among its best by those lists alone.
 
-        Lists are cut into tiers that double in size, so reading one down to a bound is a join on equal keys. Where the
-        bounds are weak, it is cheaper to read the head of the longest list and all of the others: an item that is only
-        in that list, and not in its head, is beaten by the whole head.
+        An item that is only in the longest list, and not in its head, is beaten by the whole head. So a query that
+        spares one list is done with that head.
         """
-        heads = materialize(self.ranked.where(F.col("_rank") <= self.limit))
-        led = lookup(self.spared, heads, ["word"], [self.query], "inner")
-        if self.spared.where("NOT _is_longest").isEmpty():
-            return led.select(self.query, "_item")
-
-        depth = F.ceil(F.log2(F.ceil(F.col("_rank") / self.limit)))
-        tiered = self.ranked.withColumn("_tier", F.xxhash64("word", depth))
-        tiers = tiered.groupBy("word", "_tier").agg(
-            F.min("_place").alias("_first"), F.count("*").alias("_size"), (F.min("_rank") == 1).alias("_is_head")
+        heads = spared.select(self.query, "_spared", F.explode(F.col("_lists")[0]["_head"]).alias("_item"))
+        bands = band_count(spared.sparkSession, self.limit * F.pow(2, "_tier"))
+        reads = self._reads(spared.where("size(_spared) > 1")).withColumn("_cols", bands)
+        tiers = self.ranked.select("word", "_tier", "_item", "_place", "_rows", bands.alias("_cols"))
+        read = join_tiles(reads, tiers, ["word", "_tier"], self.query, "_item")
+        return heads.union(read.where("_bound IS NULL OR _place <= _bound").select(heads.columns))
+
+    def _outlines(self) -> DataFrame:
+        """Per word: its ``_length``, the items of its ``_head``, and the first place and size of its few ``_tiers``."""
+        tiers = self.ranked.groupBy("word", "_rows", "_tier").agg(
+            F.min("_place").alias("_first"),
+            F.count("*").alias("_size"),
+            F.collect_list(F.when(F.col("_tier") == 0, F.col("_item"))).alias("_head"),
+        )
+        return tiers.groupBy("word", "_rows").agg(
+            F.sum("_size").alias("_length"),
+            F.flatten(F.collect_list("_head")).alias("_head"),
+            F.sort_array(F.collect_list(F.struct("_tier", "_first", "_size"))).alias("_tiers"),
         )
-        within_bound, but_longest = F.col("_first") <= F.col("_bound"), F.col("_is_head") | ~F.col("_is_longest")
-
-        def cost(is_read: Column) -> Column:
-            return F.sum(F.when(is_read, F.col("_size"))).over(Window.partitionBy(self.query))
 
-        is_read = F.when(cost(within_bound) < cost(but_longest), within_bound).otherwise(but_longest)
-        offered = lookup(materialize(self._bounds(led)), tiers, ["word"], [self.query], "inner")
-        read = offered.withColumn("_is_read", is_read).where("_is_read").select(self.query, "_tier")
-        items = fan_out(materialize(read), tiered.select("_tier", "_item"), "_tier", self.query, "_item")
-        return items.select(self.query, "_item")
+    def _thresholds(self, spared: DataFrame) -> DataFrame:
+        """The ``_score`` and the ``_last`` item of each query's best among its heads, which are all of full length."""
+        heads = F.explode(F.array_distinct(F.flatten("_lists._head"))).alias("_item")
+        matches = self.probe(spared.select(self.query, "_spared", heads)).repartition(self.query)
+        contribution = F.col(self.factor).cast("long") * F.col(self.weight)
+        scores = matches.groupBy(self.query, "_item").agg(F.sum(contribution).alias("_score"))
+        best = first_rows_per_key(scores, [self.query], [F.desc("_score"), "_item"], self.limit)
+        return best.where(F.col("rank") == self.limit).select(self.query, "_score", F.col("_item").alias("_last"))
 
-    def _bounds(self, led: DataFrame) -> DataFrame:
-        """The last place in each spared list that has to be read (after Cao and Wang, PODC 2004).
+    def _reads(self, spared: DataFrame) -> DataFrame:
+        """The tiers that each query reads, down to a ``_bound`` or else whole (after Cao and Wang, PODC 2004).
 
-        Scoring ``led``, the lists' heads, gives a threshold that the best items reach. It is divided among the lists by
-        their greatest contributions. An item that exceeds its share in no list can at most tie with the threshold.
+        The threshold is divided among the lists by their greatest contributions. An item that exceeds its share in no
+        list can at most tie with it. Where these bounds are weak, it is cheaper to read all lists but the longest.
         """
-        contribution = F.col(self.factor) * F.col(self.weight)
-        scores = self.probe(led).groupBy(self.query, "_item").agg(F.sum(contribution).alias("_score"))
-        best = first_rows_per_key(scores, [self.query], [F.desc("_score"), "_item"], self.limit)
-        # A common word's list is longer than its head, so every query has a last place.
-        last = best.where(F.col("rank") == self.limit).select(self.query, "_score", F.col("_item").alias("_last"))
-        ceiling = F.sum(contribution).over(Window.partitionBy(self.query))
-        share = F.call_function("div", F.col(self.weight).cast("decimal(19)") * F.col("_score"), ceiling)
-        bound = _place(share, F.col("_last")).alias("_bound")
-        return led.where("_rank = 1").join(last, self.query).select(self.query, "word", "_is_longest", bound)
+
+        def top_weight(entry: Column) -> Column:
+            return -entry["_tiers"][0]["_first"]["_0"]
+
+        def reads(entry: Column, bound: Column) -> Column:
+            tiers = F.filter(entry["_tiers"], lambda tier: F.isnull(bound) | (tier["_first"] <= bound))
+            fields = entry["word"].alias("word"), entry["_rows"].alias("_rows"), bound.alias("_bound")
+            return F.transform(
+                tiers, lambda tier: F.struct(*fields, tier["_tier"].alias("_tier"), tier["_size"].alias("_size"))
+            )
+
+        def bounded_reads(entry: Column) -> Column:
+            share = F.call_function("div", top_weight(entry).cast("decimal(19)") * F.col("_score"), F.col("_ceiling"))
+            return reads(entry, _place(share, F.col("_last")))
+
+        unbounded = F.lit(None).cast(self.ranked.schema["_place"].dataType)
+        ceiling = _total(F.transform("_lists", lambda entry: top_weight(entry) * entry["asked"][self.factor]))
+        shorter_lists = F.slice("_lists", 2, _MOST_SPARED)
+        ways = {
+            "_bounded": F.flatten(F.transform("_lists", bounded_reads)),
+            "_whole": F.flatten(F.transform(shorter_lists, lambda entry: reads(entry, unbounded))),
+        }
+        bounded, whole = map(F.col, ways)
+        cheaper = F.when(_total(bounded["_size"]) < _total(whole["_size"]), bounded).otherwise(whole)
+        planned = spared.join(self._thresholds(spared), self.query).withColumn("_ceiling", ceiling).withColumns(ways)
+        return planned.select(self.query, "_spared", F.inline(cheaper))
 
 
 def _place(weight: Column, item: Column) -> Column:
     return as_tuple([-weight.cast("long"), item])
 
 
-def _common_words(asked: DataFrame, postings: DataFrame, limit: int) -> DataFrame:
-    """The words whose lists, beyond their heads, would add a task's worth of rows or more to the join."""
-    lengths = postings.groupBy("word").agg(F.count("*").alias("_length"))
-    surplus = F.col("count") * (F.col("_length") - limit)
-    sized = lengths.join(asked.groupBy("word").count(), "word")
-    return sized.where(surplus > MIN_SLICE_ROWS.get(asked.sparkSession)).select("word", "_length")
+def _total(numbers: Column) -> Column:
+    return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
+
 
+def _busy_words(asked: DataFrame, postings: DataFrame, limit: int) -> DataFrame:
+    """The words that add more than a task's worth of rows to the join, with the ``_rows`` and ``_cols`` of their tiles.
 
-def _longest_lists(common: DataFrame, query: str) -> DataFrame:
-    """Of each query's ``common`` words, the one that ``_is_longest``, and the others that are worth sparing."""
-    longest = F.max_by("word", F.struct("_length", "word")).alias("_longest")
-    totals = common.groupBy(query).agg(longest, F.sum("_length").alias("_total"))
-    sized = lookup(common, totals, [query], ["word"], "inner").withColumn("_is_longest", F.expr("word = _longest"))
-    is_long = F.col("_length") * _SPARED_FROM_ONE_IN >= F.col("_total")
-    return sized.where(F.col("_is_longest") | is_long).drop("_longest", "_total", "_length")
+    A word's list ``_is_long`` if it does so even without its head. It is then sorted in ``_slices``.
+    """
+    spark, task_rows = asked.sparkSession, MIN_SLICE_ROWS.get(asked.sparkSession)
+    uses = asked.selectExpr("word", "true AS asks").union(postings.selectExpr("word", "false"))
+    counts = uses.groupBy("word").agg(F.count_if("asks").alias("askers"), F.count_if(~F.col("asks")).alias("length"))
+    askers, length = F.col("askers").cast("double"), F.col("length")
+    return counts.where(askers * length > task_rows).select(
+        "word",
+        band_count(spark, askers).alias("_rows"),
+        band_count(spark, length).alias("_cols"),
+        (askers * (length - limit) > task_rows).alias("_is_long"),
+        F.least(F.ceil(length / task_rows), F.lit(slice_count(spark))).alias("_slices"),
+    )
+
+
+def _ranked(postings: DataFrame, weight: str, limit: int) -> DataFrame:
+    """Add each posting's ``_place`` and ``_tier``. Tier 0 is a list's head, and the others about double in size.
+
+    A list is dealt into slices that are sorted apart, and only their heads are sorted together. Further down, a rank is
+    estimated from that in the slice. Tiers may then overlap, which costs some reading but never loses a posting.
+    """
+    placed = postings.withColumn("_place", _place(F.col(weight), F.col("_item")))
+    in_slice = Window.partitionBy("word", F.pmod(F.xxhash64("_item"), "_slices")).orderBy("_place")
+    sliced = placed.withColumn("_rank", F.row_number().over(in_slice))
+    leads = F.col("_rank") <= limit
+    front = sliced.where(leads).withColumn("_rank", F.row_number().over(Window.partitionBy("word").orderBy("_place")))
+    ranked = front.union(sliced.where(~leads).withColumn("_rank", F.col("_rank") * F.col("_slices")))
+    tier = F.ceil(F.log2(F.ceil(F.col("_rank") / limit)))
+    return ranked.withColumn("_tier", tier).drop("_rank", "_slices", "_cols", "_is_long")

@@ -11,7 +11,7 @@ from stallflow.operators.components import with_components
 from stallflow.operators.skew import SLICE, fan_out, find_hot_keys, lookup
 from stallflow.operators.substring import with_occurrences
 from stallflow.operators.top_matches import contending_matches
-from stallflow.settings import MIN_SLICE_ROWS
+from stallflow.settings import MIN_SLICE_ROWS, SMALL_INPUT_BYTES
 from tests.expected import JOBS, assert_result
 from tests.support import AS_IF_HUGE, assert_same_rows, frame, rows_of, spark_settings
 
@@ -144,6 +144,17 @@ def test_pruned_matches_keep_every_top_item_with_its_whole_score(spark, as_if_hu
     assert pruned.count() < 0.75 * everything.count()
 
 
+def test_the_recommender_needs_few_spark_jobs_for_large_inputs(spark, tables):
+    context, group = spark.sparkContext, "recommender"
+    context.setJobGroup(group, group)
+    try:
+        with spark_settings(spark, {SMALL_INPUT_BYTES.name: 0, MIN_SLICE_ROWS.name: 20}):
+            assert_result("recommend_top_per_client", JOBS["recommend_top_per_client"](spark, tables.path), tables)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(group)) <= 45
+
+
 def test_the_substring_search_equals_testing_every_pair(spark, either_size):
     random = Random(3)
     texts = ["".join(random.choices("aб🙂 \n", [9, 9, 3, 1, 1], k=random.randrange(60))) for _ in range(80)]
