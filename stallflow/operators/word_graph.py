@@ -48,17 +48,23 @@ def _basket_members(searches: DataFrame) -> DataFrame:
 
 
 def _neighbour_counts(members: DataFrame) -> DataFrame:
-    """A word's largest basket is counted by its size. Only words of its other baskets are paired, by their numbers."""
+    """A word's largest basket is counted by its size. Its other baskets add their words as bitmaps of 64 numbers.
+
+    Words with the same largest basket are numbered in a row, so the bitmaps of long searches are dense.
+    """
     largest = materialize(
         members.groupBy("word")
         .agg(F.max(F.struct("size", "basket")).alias("largest"))
+        .orderBy("largest", "word")
         .selectExpr("word", "largest.basket AS home", "largest.size - 1 AS at_home", "monotonically_increasing_id() id")
     )
     numbered = reusable(lookup(members, largest, ["word"], ["basket"]).select("basket", "id", "home"))
-    others = numbered.selectExpr("basket", "id AS other")
-    met = fan_out(numbered.where("basket != home"), others, "basket", "id", "other")
-    housemates = others.withColumnRenamed("basket", "home")
-    strangers = met.drop("basket").distinct().join(housemates, ["home", "other"], "left_anti").groupBy("id").count()
+    by_block = numbered.groupBy("basket", F.expr("id DIV 64").alias("block"))
+    bitmaps = reusable(by_block.agg(F.expr("bit_or(shiftleft(1L, int(id % 64))) AS bits")))
+    offered = fan_out(numbered.where("basket != home"), bitmaps, "basket", "id", "block")
+    met = offered.groupBy("id", "home", "block").agg(F.bit_or("bits").alias("met"))
+    compared = met.join(bitmaps.withColumnRenamed("basket", "home"), ["home", "block"], "left")
+    strangers = compared.groupBy("id").agg(F.expr("sum(bit_count(met & ~zeroifnull(bits))) AS count"))
     return largest.join(strangers, "id", "left").selectExpr("word", "at_home + zeroifnull(count) AS neighbours")
 
 

@@ -12,6 +12,7 @@ from stallflow.models.preferences import PreferenceModel
 from stallflow.models.product_categories import CategoryModel, examples
 from stallflow.models.segments import Segmentation
 from stallflow.operators.search_sketches import frequent_words, reach_between
+from stallflow.operators.word_graph import rank_words
 from stallflow.plans import catalog, cdc, clients, recommendations, search
 from tests.brute_force import cdc as cdc_model
 from tests.brute_force import clients as client_model
@@ -82,6 +83,14 @@ def test_word_ranks_match_plain_power_iteration(spark, tables):
     assert {row["word"]: row["score"] for row in result} == pytest.approx(scores, rel=0.001)
 
 
+def test_neighbours_are_exact_when_long_searches_overlap(spark):
+    baskets = [range(0, 300), range(200, 450), range(0, 500, 3), range(440, 510), range(600, 601)]
+    searches = frame(spark, "seq bigint, search_words array<string>", enumerate([*map(str, own)] for own in baskets))
+    met = {word: set().union(*(own for own in baskets if word in own)) for word in set().union(*baskets)}
+    expected = [(str(word), len(others) - 1) for word, others in met.items()]
+    assert_same_rows(rank_words(searches, damping=0.1).select("word", "neighbours"), expected)
+
+
 def test_ranked_search_equals_scoring_every_product(spark, tables, either_size):
     def words(*texts):
         return re.findall(r"[^\W_]+", " ".join(filter(None, texts)).lower())
