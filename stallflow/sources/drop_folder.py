@@ -6,6 +6,7 @@ Senders use all of these, so the folder is listed into a table, and executors op
 
 import os
 import re
+import stat
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from pathlib import PurePosixPath
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -41,26 +42,37 @@ class DropFolder:
     def listing(self) -> DataFrame:
         """One row of ``LISTED_FILE`` per file. The folder is listed anew for every action, so store the result.
 
-        A mounted folder's entries are streamed. Arrow hands over those of an object store in one piece.
+        A mounted folder's names are streamed, and then dealt to as many tasks as they need to look up their times and
+        sizes, which is the slow part. Arrow hands over an object store's listing in one piece, with both already in it.
         """
         uri, extension = self._uri(), self.extension
+        mounted = FileSystem.from_uri(uri)[1] if uri.startswith("file:") else None
+        start = self.folder.spark.range(1, numPartitions=1)
 
-        def entries() -> Iterator[tuple[str, int, int]]:
+        def in_batches(files: Iterable[tuple]) -> Iterator[pa.RecordBatch]:
+            for some in batched(files, _NAMES_PER_BATCH):
+                yield pa.record_batch(dict(zip(("file_name", "modified_ns", "size"), zip(*some))))
+
+        def list_objects(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             file_system, root = FileSystem.from_uri(uri)
-            if not isinstance(file_system, LocalFileSystem):
-                files = (entry for entry in file_system.get_file_info(FileSelector(root)) if entry.is_file)
-                yield from ((file.base_name, file.mtime_ns, file.size) for file in files)
-                return
-            for entry in filter(os.DirEntry.is_file, os.scandir(root)):
-                with suppress(FileNotFoundError):
-                    yield entry.name, entry.stat().st_mtime_ns, entry.stat().st_size
+            entries = file_system.get_file_info(FileSelector(root))
+            files = (entry for entry in entries if entry.is_file and entry.base_name.endswith(extension))
+            return in_batches((file.base_name, file.mtime_ns, file.size) for file in files)
 
-        def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files = (entry for entry in entries() if entry[0].endswith(extension))
-            rows = (dict(zip(("file_name", "modified_ns", "size"), file)) for file in files)
-            return map(pa.RecordBatch.from_pylist, map(list, batched(rows, _NAMES_PER_BATCH)))
+        def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with os.scandir(mounted) as entries:
+                yield from in_batches((entry.name,) for entry in entries if entry.name.endswith(extension))
+
+        def described(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, int, int]]:
+            for name in (name for batch in batches for name in batch["file_name"].to_pylist()):
+                with suppress(FileNotFoundError):
+                    if stat.S_ISREG((status := os.stat(f"{mounted}/{name}")).st_mode):
+                        yield name, status.st_mtime_ns, status.st_size
 
-        return self.folder.spark.range(1, numPartitions=1).mapInArrow(list_files, LISTED_FILE)
+        if mounted is None:
+            return start.mapInArrow(list_objects, LISTED_FILE)
+        names = start.mapInArrow(list_names, "file_name string").hint("rebalance", "file_name")
+        return names.mapInArrow(lambda batches: in_batches(described(batches)), LISTED_FILE)
 
     def read(self, listed: DataFrame) -> DataFrame:
         """Add to rows of :meth:`listing` the ``file_path``, ``modified_at``, and the ``content`` if that is UTF-8.

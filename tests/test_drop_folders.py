@@ -5,16 +5,19 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from stallflow import Workspace
 from stallflow.operators.shop_files import audit
+from stallflow.sources.drop_folder import DropFolder
+from stallflow.sources.folder import Folder
 from stallflow.sources.tables import live_table, stream_table
 from stallflow.streaming.client_feed import feed_from_shop_folder
 from stallflow.streaming.files import CsvPublisher, ShopPublisher, index_shop_folder
 from stallflow.streaming.moderation import ProductRecordGate
 from stallflow.streaming.search import SearchIntake
 from tests.brute_force import shop_files as model
-from tests.support import assert_same_rows, at, events, power_cut, rows_of
+from tests.support import assert_same_rows, at, events, power_cut, rows_of, spark_settings
 
 
 @pytest.fixture
@@ -189,3 +192,18 @@ def test_csv_rows_are_published_once_and_bad_ones_are_quarantined(shop, workspac
     assert_same_rows(values, [(1, 'Ёж, "A"\r\nB'), (2, None), (5, "E"), (5, "E")])
     problems = [(",nobody", "bad_id"), ("3", "field_count"), ("4.5,x", "bad_id")]
     assert_same_rows(publisher.quarantine.read(), [("shop/a+b [1].csv", *problem) for problem in problems])
+
+
+def test_the_files_of_a_large_folder_are_looked_up_by_several_tasks(spark, shop):
+    folder = DropFolder(Folder(spark, str(shop)), ".json")
+    assert folder.listing().isEmpty()
+    files = [shop / f"{number}.json" for number in range(600)]
+    for size, file in enumerate(files):
+        file.write_bytes(b" " * size)
+    (shop / "folder.json").mkdir()
+    (shop / "dangling.json").symlink_to(shop / "gone")
+    (shop / "other.txt").touch()
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}):
+        listed = rows_of(folder.listing().withColumn("task", F.spark_partition_id()))
+    assert len({row.pop("task") for row in listed}) > 1
+    assert_same_rows(listed, [(file.name, file.stat().st_mtime_ns, size) for size, file in enumerate(files)])
