@@ -6,7 +6,7 @@ holds counts, not weights, so it stays right while the index grows. Its extremes
 
 import math
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,15 +20,23 @@ from stallflow.functions.text import tokens
 from stallflow.operators.ordered import first_rows_per_key
 from stallflow.operators.sizing import task_count
 from stallflow.operators.skew import lookup
-from stallflow.operators.text_search import LENGTH_PENALTY, SATURATION
 from stallflow.sources.scratch import materialize
 
 POSTING_BLOCK = """
     word string, segment int, block bigint, holders int, top_frequency int, least_length int, places array<smallint>,
     frequencies array<int>, lengths array<int>"""
 
+TOTALS = "documents bigint, words bigint, last_number bigint"
+
+# The usual BM25 parameters: how fast repeats stop helping, and how much a long text is held against a document.
+SATURATION = 1.2
+LENGTH_PENALTY = 0.75
+
 SCORE_DECIMALS = 6
 
+# The weights of postings, from their words' rarities, their frequencies and their documents' lengths.
+_Weight = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
 _BLOCK_BITS = 8
 
 # A task scores a tile: a band of about this many queries against a shard of two to this power blocks.
@@ -38,10 +46,22 @@ _SHARD_BITS = 8
 
 @dataclass(frozen=True)
 class Totals:
-    """How many documents an index holds, and how many words are in them."""
+    """How many documents an index holds, how many words are in them, and the last number that it has given out.
+
+    Records that are no documents take numbers too, so ``last_number`` may exceed ``documents``.
+    """
 
     documents: int = 0
     words: int = 0
+    last_number: int = 0
+
+    def plus(self, records: DataFrame) -> DataFrame:
+        """One row of ``TOTALS`` that includes more records, each with a ``number`` and, if a document, ``words``."""
+        return records.agg(
+            (F.count("words") + self.documents).alias("documents"),
+            (F.zeroifnull(F.sum(F.array_size("words"))) + self.words).alias("words"),
+            F.coalesce(F.max("number"), F.lit(self.last_number)).alias("last_number"),
+        )
 
 
 def document_words(document: Column, texts: Sequence[str], lists: Sequence[str]) -> Column:
@@ -65,15 +85,26 @@ def posting_blocks(documents: DataFrame, segment: int) -> DataFrame:
     )
 
 
-def best_documents(queries: DataFrame, blocks: DataFrame, totals: Totals, limit: int) -> DataFrame:
-    """For each ``query`` of distinct ``words``: the ``number``, ``score`` and ``rank`` of its best documents.
+def term_queries(searches: DataFrame) -> DataFrame:
+    """Each distinct ``search_term`` with its ``words`` and a number as ``query``. Store them, to fix the numbers."""
+    words = F.sort_array(F.array_distinct(tokens("search_term"))).alias("words")
+    terms = searches.select("search_term").distinct()
+    return terms.select("*", words, F.monotonically_increasing_id().alias("query")).dropna()
+
+
+def best_documents(
+    queries: DataFrame, blocks: DataFrame, totals: Totals, limit: int, round_weights: bool = False
+) -> DataFrame:
+    """The ``number``, ``score``, ``matched_words`` and ``rank`` of the best documents for each ``query`` of ``words``.
 
     ``total_hits`` counts all that hold any of its words. Scores are compared to ``SCORE_DECIMALS``. Which of the tied
     comes first across segments only the documents' ids can tell, so all that may belong are given, under one rank.
     Postings are shuffled once for each band of queries that asks for their word, not once for each query.
+
+    ``round_weights`` rounds each word's weight up to those decimals, so that no tie depends on the order of addition.
     """
     spark = queries.sparkSession
-    shards = 1 + (totals.documents >> _BLOCK_BITS + _SHARD_BITS)
+    shards = 1 + (totals.last_number >> _BLOCK_BITS + _SHARD_BITS)
     bands = max(math.ceil(queries.count() / _BAND_QUERIES), spark.sparkContext.defaultParallelism // shards, 1)
     band = F.pmod(F.xxhash64("query"), bands).alias("band")
 
@@ -83,15 +114,24 @@ def best_documents(queries: DataFrame, blocks: DataFrame, totals: Totals, limit:
     needed = lookup(blocks, asked, ["word"], ["block"], "inner").withColumn("shard", F.shiftright("block", _SHARD_BITS))
     asking = queries.select("query", "words", band, F.explode(F.expr(f"sequence(0L, {shards - 1:d}L)")).alias("shard"))
 
+    mean_length = totals.words / max(totals.documents, 1)
+
+    def weight(rarity: np.ndarray, frequency: np.ndarray, length: np.ndarray) -> np.ndarray:
+        damping = SATURATION * (1 - LENGTH_PENALTY + LENGTH_PENALTY * length / mean_length)
+        exact = rarity * frequency * (SATURATION + 1) / (frequency + damping)
+        return np.ceil(exact * 10**SCORE_DECIMALS) / 10**SCORE_DECIMALS if round_weights else exact
+
     def search(postings: pa.Table, band: pa.Table) -> pa.Table:
-        return _search_tile(postings, band, totals.words / max(totals.documents, 1), limit)
+        return _search_tile(postings, band, weight, limit)
 
     tile = ["band", "shard"]
     left, right = (side.repartition(task_count(spark), *tile).groupBy(*tile) for side in (needed, asking))
-    layout = "query bigint, hits bigint, segments array<int>, numbers array<bigint>, scores array<double>"
+    layout = """
+        query bigint, hits bigint, segment array<int>, number array<bigint>, score array<double>,
+        matched_words array<int>"""
     found = materialize(left.cogroup(right).applyInArrow(search, layout))
 
-    entries = F.inline(F.arrays_zip("segments", "numbers", "scores")).alias("segment", "number", "score")
+    entries = F.inline(F.arrays_zip("segment", "number", "score", "matched_words"))
     best_first = F.desc(F.round("score", SCORE_DECIMALS))
     leaders = first_rows_per_key(found.select("query", entries), ["query", "segment"], [best_first, "number"], limit)
     ranked = leaders.withColumn("rank", F.rank().over(Window.partitionBy("query").orderBy(best_first)))
@@ -102,11 +142,7 @@ def best_documents(queries: DataFrame, blocks: DataFrame, totals: Totals, limit:
 class _Shard:
     """The posting blocks of one tile as flat arrays."""
 
-    def __init__(self, postings: pa.Table, mean_length: float):
-        def weight(rarity: np.ndarray, frequency: np.ndarray, length: np.ndarray) -> np.ndarray:
-            damping = SATURATION * (1 - LENGTH_PENALTY + LENGTH_PENALTY * length / mean_length)
-            return rarity * frequency * (SATURATION + 1) / (frequency + damping)
-
+    def __init__(self, postings: pa.Table, weight: _Weight):
         (rows,) = postings.sort_by("word").combine_chunks().to_batches()
         column = {name: rows[name].to_numpy() for name in ("rarity", "top_frequency", "least_length", "block")}
         flat = {name: rows[name].flatten().to_numpy() for name in ("places", "frequencies", "lengths")}
@@ -130,39 +166,39 @@ class _Shard:
         starts = np.flatnonzero(np.diff(self.blocks[rows], prepend=-1))
         return int(np.bitwise_count(np.bitwise_or.reduceat(self.bitmaps[rows], starts)).sum())
 
-    def best(self, rows: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def best(self, rows: np.ndarray, limit: int) -> tuple[np.ndarray, ...]:
         """The most promising blocks set the score to beat, and only blocks whose bound reaches it are opened."""
         bounds = np.bincount(self.blocks[rows], self.ceilings[rows])
         own_bound = bounds[self.blocks[rows]]
         promising = own_bound >= _nth_greatest(bounds, limit)
-        postings, scores = self._scored(rows[promising])
+        postings, scores, matched = self._scored(rows[promising])
         contending = own_bound + 10**-SCORE_DECIMALS >= _nth_greatest(scores, limit)
         if (contending & ~promising).any():
-            postings, scores = self._scored(rows[contending])
+            postings, scores, matched = self._scored(rows[contending])
 
         rounded, segments = scores.round(SCORE_DECIMALS), self.segments[postings]
         kept = np.flatnonzero(rounded >= _nth_greatest(rounded, limit))
         kept = kept[np.lexsort((-rounded[kept], segments[kept]))]
         kept = kept[np.arange(len(kept)) - np.searchsorted(segments[kept], segments[kept]) < limit]
-        return segments[kept], self.numbers[postings[kept]], scores[kept]
+        return segments[kept], self.numbers[postings[kept]], scores[kept], matched[kept]
 
-    def _scored(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """One posting and the whole score of each document in these rows, in the order of their numbers."""
+    def _scored(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """One posting, the whole score and the count of postings of each document in these rows, by number."""
         sizes = self.sizes[rows]
         postings = np.arange(sizes.sum()) + np.repeat(self.ends[rows] - sizes.cumsum(), sizes)
         _, firsts, documents = np.unique(self.numbers[postings], return_index=True, return_inverse=True)
-        return postings[firsts], np.bincount(documents, self.weights[postings])
+        return postings[firsts], np.bincount(documents, self.weights[postings]), np.bincount(documents)
 
 
-def _search_tile(postings: pa.Table, band: pa.Table, mean_length: float, limit: int) -> pa.Table:
+def _search_tile(postings: pa.Table, band: pa.Table, weight: _Weight, limit: int) -> pa.Table:
     results = []
     if len(postings):
-        shard = _Shard(postings, mean_length)
+        shard = _Shard(postings, weight)
         for query, words in zip(band["query"].to_pylist(), band["words"].to_pylist()):
             if known := [shard.rows_of[word] for word in words if word in shard.rows_of]:
                 rows = np.concatenate(known)
                 results.append((query, shard.hits(rows), *shard.best(rows, limit)))
-    lists = {"segments": pa.int32(), "numbers": pa.int64(), "scores": pa.float64()}
+    lists = {"segment": pa.int32(), "number": pa.int64(), "score": pa.float64(), "matched_words": pa.int32()}
     fields = {"query": pa.int64(), "hits": pa.int64()} | {name: pa.list_(kind) for name, kind in lists.items()}
     return pa.Table.from_struct_array(pa.array(results, pa.struct(fields)))
 

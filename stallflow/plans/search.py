@@ -14,9 +14,10 @@ from stallflow.operators.decoding import as_events
 from stallflow.operators.sizing import reusable
 from stallflow.operators.topic_logs import distinct_records, of_topics, under_alias
 from stallflow.plans.moderation import read_allowed_products
+from stallflow.sources.catalog_index import CatalogIndex
 from stallflow.sources.scratch import scratch_scope
 from stallflow.sources.stored import AppendTable
-from stallflow.sources.tables import live_table, read_table, stream_table
+from stallflow.sources.tables import input_version, live_table, read_table, stream_table
 from stallflow.sources.workspace import Workspace
 from stallflow.streaming.search import CategoryTable, SearchFeed, SearchIntake
 from stallflow.streaming.text_index import TextIndex
@@ -110,10 +111,20 @@ def product_name_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return text_search.match_names(read_accepted_searches(spark, data_dir), read_allowed_products(spark, data_dir))
 
 
-def product_search_ranked(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:
-    """For every term searched, the allowed products whose name, tags and description are most relevant to it."""
-    searches = read_accepted_searches(spark, data_dir)
-    return text_search.rank_products(searches, read_allowed_products(spark, data_dir), limit)
+def product_search_ranked(
+    spark: SparkSession, data_dir: str, workspace: Workspace | None = None, limit: int = 10
+) -> DataFrame:
+    """For every term searched, the allowed products whose name, tags and description are most relevant to it.
+
+    The workspace keeps the index. Later runs use it while the files of the products and of the word list keep their
+    names and their total size.
+    """
+    workspace = workspace or Workspace.scratch(spark)
+    version = input_version(*(read_table(spark, data_dir, name) for name in ("product_events", "word_updates")))
+    index = CatalogIndex(workspace.tables / f"catalog_index/version={version}")
+    if not index.is_built():
+        index.build(read_allowed_products(spark, data_dir))
+    return index.search(read_accepted_searches(spark, data_dir), limit)
 
 
 def search_index_serving(

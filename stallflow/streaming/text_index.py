@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from stallflow.functions import json_values as J
 from stallflow.functions.columns import with_computed
-from stallflow.functions.text import tokens
 from stallflow.operators import decoding, postings
 from stallflow.operators.ordered import first_rows_per_key, row_count, running
 from stallflow.operators.postings import Totals
@@ -49,8 +48,8 @@ class TextIndex(StreamJob):
         self.postings = BucketedTable(self.tables / "postings", postings.POSTING_BLOCK, ["word"])
         self._records = BucketedTable(self.tables / "records", _RECORD, ["number"])
         self._loaded = ConsumedOffsets(self.tables / "loaded_offsets")
-        self._totals = AppendTable(self.tables / "totals", "documents bigint, words bigint, last_number bigint")
-        self._known_totals = {-1: {"documents": 0, "words": 0, "last_number": 0}}
+        self._totals = AppendTable(self.tables / "totals", postings.TOTALS)
+        self._known_totals = {-1: Totals()}
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.load(batch)
@@ -67,7 +66,7 @@ class TextIndex(StreamJob):
         records = materialize(decoding.with_document(new).withColumn("undecodable", undecodable).drop("record_value"))
         if not records.isEmpty():
             numbered = running(records, [], ["doc_id"], place=row_count())
-            number = F.col("place") + self._totals_after(segment - 1)["last_number"]
+            number = F.col("place") + self._totals_after(segment - 1).last_number
             self._records.append(numbered.withColumn("number", number), segment)
             self._complete_segment()
 
@@ -78,14 +77,10 @@ class TextIndex(StreamJob):
         Equal scores are ordered by id. Only the buckets of the terms' words and of the best documents are read.
         """
         segment = self._totals.next_batch() - 1
-        totals = self._totals_after(segment)
-        words = F.sort_array(F.array_distinct(tokens("search_term"))).alias("words")
-        terms = searches.select("search_term").distinct()
-        queries = materialize(terms.select("*", words, F.monotonically_increasing_id().alias("query")).dropna())
-
+        queries = materialize(postings.term_queries(searches))
         blocks = self.postings.read(segment, only=queries.select(F.explode("words").alias("word")).distinct())
-        size = Totals(totals["documents"], totals["words"])
-        best = reusable(postings.best_documents(queries, blocks, size, limit).join(queries.drop("words"), "query"))
+        found = postings.best_documents(queries, blocks, self._totals_after(segment), limit)
+        best = reusable(found.join(queries.drop("words"), "query"))
         documents = self._records.read_buckets(best, segment).select("number", "doc_id", "product_id", "name")
         wanted = documents.join(best.select("number").distinct(), "number", "left_semi")
         order = [F.desc(F.round("score", postings.SCORE_DECIMALS)), "doc_id"]
@@ -110,14 +105,9 @@ class TextIndex(StreamJob):
         worded = materialize(parsed.select("number", F.when(F.isnotnull("json"), words).alias("words")))
         self.postings.append(postings.posting_blocks(worded, segment), segment)
         self._loaded.mark(records, segment)
-        totals = (
-            (F.count("words") + before["documents"]).alias("documents"),
-            (F.zeroifnull(F.sum(F.array_size("words"))) + before["words"]).alias("words"),
-            F.max("number").alias("last_number"),
-        )
-        self._totals.append(worded.agg(*totals), segment)
-
-    def _totals_after(self, segment: int) -> dict[str, int]:
+        self._totals.append(before.plus(worded), segment)
+
+    def _totals_after(self, segment: int) -> Totals:
         if segment not in self._known_totals:
-            self._known_totals[segment] = self._totals.read_batch(segment).first().asDict()
+            self._known_totals[segment] = Totals(*self._totals.read_batch(segment).first())
         return self._known_totals[segment]

@@ -72,3 +72,10 @@ def test_a_search_opens_only_the_buckets_of_its_words(spark, workspace, as_if_hu
         file.write_text("not Parquet")
     assert others
     assert_same_rows(search(spark, workspace, ["lamp"]), best_hits(by_id(products), ["lamp"]))
+
+
+def test_documents_are_found_behind_whole_shards_of_broken_records(spark, workspace, monkeypatch):
+    for name in ("_BLOCK_BITS", "_SHARD_BITS"):
+        monkeypatch.setattr(postings, name, 2)
+    TextIndex(workspace).load(frame(spark, "topic_records", records([*[b"{"] * 99, {"name": "lamp"}])))
+    assert_same_rows(search(spark, workspace, ["lamp"]).select("doc_id", "total_hits"), [("shop+0+99", 1)])
