@@ -7,7 +7,8 @@ from dataclasses import dataclass
 class LicenseRule:
     """A text is under ``license`` if it holds these sentences in this order.
 
-    At most ``max_gap`` other sentences or lines may lie between two of them, or any number if that is None.
+    Between two of them, each end of a sentence or line counts as one, and so does each other known sentence. That may
+    come to at most ``max_gap``, or to any number if it is None.
     """
 
     license: str
