@@ -113,25 +113,22 @@ def lookup(
     return salted.join(copies, [*keys, SLICE], how).drop(SLICE)
 
 
-def fan_out(
-    left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str, is_even: bool = False
-) -> DataFrame:
+def fan_out(left: DataFrame, right: DataFrame, key: str, left_id: str, right_id: str) -> DataFrame:
     """An inner join in which one key may have many rows on both sides, so that its output dwarfs its input.
 
-    Such a key is joined in tiles. Keys aren't counted if the caller already knows that the join ``is_even``.
+    Such keys are found by counting, and joined by :func:`join_tiles`.
     """
     spark = left.sparkSession
     if is_small(left) and is_small(right):
         return left.repartition(spark.sparkContext.defaultParallelism, left_id).join(right, key)
 
-    if not is_even:
-        bands = band_count(spark, F.count("*"))
-        rows, cols = left.groupBy(key).agg(bands.alias("_rows")), right.groupBy(key).agg(bands.alias("_cols"))
-        grids = materialize(rows.join(cols, key).where("_rows * _cols > 1"))
-        if not grids.isEmpty():
-            sides = lookup(left, grids, [key], [left_id]), lookup(right, grids, [key], [right_id])
-            return join_tiles(*sides, [key], left_id, right_id)
-    return left.repartition(slice_count(spark), key).join(right.repartition(slice_count(spark), key), key)
+    bands = band_count(spark, F.count("*"))
+    left_bands, right_bands = left.groupBy(key).agg(bands.alias("_rows")), right.groupBy(key).agg(bands.alias("_cols"))
+    grids = materialize(left_bands.join(right_bands, key).where("_rows * _cols > 1"))
+    if grids.isEmpty():
+        return left.repartition(slice_count(spark), key).join(right.repartition(slice_count(spark), key), key)
+    sides = lookup(left, grids, [key], [left_id]), lookup(right, grids, [key], [right_id])
+    return join_tiles(*sides, [key], left_id, right_id)
 
 
 def join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str) -> DataFrame:

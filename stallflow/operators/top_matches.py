@@ -2,16 +2,19 @@
 
 Words are counted once, and those counts decide how every later join and sort on a word is split. All that a query needs
 to know of its long lists fits one row of bounded size, so choosing what to read takes no further join.
+
+Nothing is sampled. Many-to-many joins are tiled by the counts. In the others, both sides come straight from a shuffle
+unless a stored table is small enough to broadcast, so adaptive execution splits a hot word, query or item.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from stallflow.operators.ordered import first_rows_per_key
 from stallflow.operators.sizing import is_small
-from stallflow.operators.skew import as_tuple, band_count, fan_out, join_tiles, lookup, slice_count
+from stallflow.operators.skew import SLICE, as_tuple, band_count, fan_out, join_tiles, slice_count
 from stallflow.settings import MIN_SLICE_ROWS
 from stallflow.sources.scratch import materialize
 
@@ -35,24 +38,28 @@ def contending_matches(
     if is_small(asked) and is_small(postings):
         return fan_out(asked, postings, "word", query, item)
     asked, postings = materialize(asked), materialize(postings)
-    busy_words = materialize(_busy_words(asked, postings, limit))
-    if busy_words.isEmpty():
-        return fan_out(asked, postings, "word", query, item, is_even=True)
+    counted = Observation()
+    busy_words = materialize(_busy_words(asked, postings, limit).observe(counted, F.count_if("_is_long").alias("long")))
+    grids = busy_words.select("word", "_rows", "_cols")
+    if not counted.get["long"]:
+        return join_tiles(*(side.join(grids, "word", "left") for side in (asked, postings)), ["word"], query, item)
 
     # In this form a null item equals itself and sorts last.
-    sized = lookup(postings, busy_words, ["word"], [item]).withColumn("_item", as_tuple([F.isnull(item), item]))
-    lists = _LongLists(materialize(_ranked(sized.where("_is_long"), weight, limit)), query, factor, weight, limit)
+    sized = postings.join(busy_words, "word", "left").withColumn("_item", as_tuple([F.isnull(item), item]))
+    ranked = materialize(_ranked(sized.where("_is_long").drop(item), weight, limit))
+    lists = _LongLists(ranked, query, factor, weight, limit)
     spared = materialize(lists.spared(asked))
 
-    informed = lookup(asked, spared.select(query, "_spared"), [query], ["word"])
+    informed = asked.join(spared.select(query, "_spared"), query, "left")
     others = informed.where("_spared IS NULL OR NOT array_contains(_spared.word, word)")
-    in_grids = lookup(others, busy_words.select("word", "_rows", "_cols"), ["word"], [query])
+    in_grids = others.join(grids, "word", "left")
     columns = list(dict.fromkeys(["word", *asked.columns, *postings.columns]))
     expanded = materialize(join_tiles(in_grids, sized, ["word"], query, item).select(*columns, "_spared", "_item"))
 
     put_forward = expanded.where("_spared IS NOT NULL").select(query, "_spared", "_item")
     candidates = put_forward.union(lists.front_runners(spared)).distinct()
-    return expanded.select(columns).union(lists.probe(candidates).select(columns))
+    probed = lists.probe(candidates).withColumn(item, F.col("_item._1"))
+    return expanded.select(columns).union(probed.select(columns))
 
 
 @dataclass(frozen=True)
@@ -68,7 +75,7 @@ class _LongLists:
     def spared(self, asked: DataFrame) -> DataFrame:
         """Per query: its ``_spared`` rows of ``asked`` and the outlines of their ``_lists``, the longest first."""
         own = F.struct(*(name for name in asked.columns if name != self.query)).alias("asked")
-        outlined = lookup(asked, materialize(self._outlines()), ["word"], [self.query], "inner")
+        outlined = asked.join(materialize(self._outlines()), "word")
         outline = F.struct("_length", "word", own, "_rows", "_head", "_tiers")
         entries = outlined.select(self.query, outline.alias("_list"))
         longest = first_rows_per_key(entries, [self.query], [F.desc("_list._length"), "_list.word"], _MOST_SPARED)
@@ -79,10 +86,7 @@ class _LongLists:
         return listed.select(self.query, worth_it.alias("_lists")).withColumn("_spared", F.col("_lists.asked"))
 
     def probe(self, candidates: DataFrame) -> DataFrame:
-        """The matches of each query's ``_item`` in its ``_spared`` lists.
-
-        Both sides come straight from a shuffle, so Spark splits the probes of an item that very many queries consider.
-        """
+        """The matches of each query's ``_item`` in its ``_spared`` lists."""
         probes = candidates.select(self.query, "_item", F.inline("_spared"))
         return probes.join(self.ranked.hint("shuffle_hash"), ["word", "_item"])
 
@@ -188,10 +192,11 @@ def _ranked(postings: DataFrame, weight: str, limit: int) -> DataFrame:
     estimated from that in the slice. Tiers may then overlap, which costs some reading but never loses a posting.
     """
     placed = postings.withColumn("_place", _place(F.col(weight), F.col("_item")))
-    in_slice = Window.partitionBy("word", F.pmod(F.xxhash64("_item"), "_slices")).orderBy("_place")
-    sliced = placed.withColumn("_rank", F.row_number().over(in_slice))
+    # Rows that come from a join on the word would otherwise keep all its slices in one task.
+    dealt = placed.withColumn(SLICE, F.pmod(F.xxhash64("_item"), "_slices")).repartition("word", SLICE)
+    sliced = dealt.withColumn("_rank", F.row_number().over(Window.partitionBy("word", SLICE).orderBy("_place")))
     leads = F.col("_rank") <= limit
     front = sliced.where(leads).withColumn("_rank", F.row_number().over(Window.partitionBy("word").orderBy("_place")))
     ranked = front.union(sliced.where(~leads).withColumn("_rank", F.col("_rank") * F.col("_slices")))
     tier = F.ceil(F.log2(F.ceil(F.col("_rank") / limit)))
-    return ranked.withColumn("_tier", tier).drop("_rank", "_slices", "_cols", "_is_long")
+    return ranked.withColumn("_tier", tier).drop(SLICE, "_rank", "_slices", "_cols", "_is_long")

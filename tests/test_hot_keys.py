@@ -144,11 +144,20 @@ def test_pruned_matches_keep_every_top_item_with_its_whole_score(spark, as_if_hu
     assert pruned.count() < 0.75 * everything.count()
 
 
-def test_the_recommender_needs_few_spark_jobs_for_large_inputs(spark, tables):
-    context, group = spark.sparkContext, "recommender"
+@pytest.mark.parametrize("queries", [0, 30])
+def test_without_long_lists_every_match_is_returned(spark, as_if_huge, queries):
+    asked = frame(spark, "query int, word string, times int", [(query, "short", 1) for query in range(queries)])
+    postings = frame(spark, "word string, item int, weight int", [("short", item, 1) for item in range(queries // 10)])
+    assert_same_rows(contenders(asked, postings), asked.join(postings, "word"))
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10MB", "-1"])
+def test_the_recommender_needs_few_spark_jobs_for_large_inputs(spark, tables, broadcast_limit):
+    context, group = spark.sparkContext, f"recommender {broadcast_limit}"
+    limits = {SMALL_INPUT_BYTES.name: 0, MIN_SLICE_ROWS.name: 20}
     context.setJobGroup(group, group)
     try:
-        with spark_settings(spark, {SMALL_INPUT_BYTES.name: 0, MIN_SLICE_ROWS.name: 20}):
+        with spark_settings(spark, {**limits, "spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
             assert_result("recommend_top_per_client", JOBS["recommend_top_per_client"](spark, tables.path), tables)
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
