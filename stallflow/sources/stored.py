@@ -4,7 +4,10 @@ Each batch or version is one folder that appears whole or not at all. A stop in
 the previous contents readable, and a replayed batch finds its folder and changes nothing.
 """
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,53 +86,80 @@ class AppendTable(BatchedTable):
         return reader.schema(self.schema).option("recursiveFileLookup", True).parquet(self.folder.create().path)
 
 
+class _Span(NamedTuple):
+    """A folder that holds the batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    name: str
+
+
 class MergeTable(BatchedTable):
     """A keyed table whose batches are merged when it is read, so that a write costs only as much as its batch.
 
     ``merge`` combines rows of equal key into one row of the same layout, and must give the same result however the rows
-    are grouped beforehand. Every ``compact_every`` batches the merged table is written as a snapshot, which bounds the
-    number of folders that a read touches.
+    are grouped beforehand. Every ``fan_in`` batches are merged into a snapshot of just those batches, every ``fan_in``
+    such snapshots into a wider one, and so on. So both the folders that a read touches and the times that a row is
+    rewritten grow with the logarithm of the number of batches.
     """
 
-    def __init__(self, folder: Folder, schema: str, merge: Merge, compact_every: int = 16):
+    def __init__(self, folder: Folder, schema: str, merge: Merge, fan_in: int = 8):
+        if fan_in < 2:
+            raise ValueError("a snapshot must merge at least two folders")
         super().__init__(folder, schema)
         self.merge = merge
-        self.compact_every = compact_every
+        self.fan_in = fan_in
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch with one row per key, unless it is stored already, and return it as stored."""
         self._write_batch(rows, batch_id)
-        if len(self._parts(batch_id)) > self.compact_every:
-            self.folder.write_once(f"snapshot={batch_id}", self._merged(batch_id))
+        if due := self._due(batch_id):
+            merged = self.merge(self._read_parts([span.name for span in due]))
+            self.folder.write_once(f"snapshot={due[-1].first}_{due[0].last}", self._declared(merged))
         return self.read_batch(batch_id)
 
     def read(self, through: int | None = None, only: DataFrame | None = None) -> DataFrame:
         """The table after batch ``through``, or as it is now. With ``only``, just the rows of those keys."""
-        return self._merged(through, only)
-
-    def read_unmerged(self, through: int | None = None) -> DataFrame:
-        """The stored rows as they are, for a reader that narrows them down before it merges them."""
-        return self._read_parts(self._parts(through))
-
-    def _merged(self, through: int | None, only: DataFrame | None = None) -> DataFrame:
-        parts = self._parts(through)
+        parts = [span.name for span in self._live_spans(through)]
         rows = self._read_parts(parts)
         if only is not None:
             rows = _within_range_of(rows, only).join(only, only.columns, "left_semi")
         return self.merge(rows) if len(parts) > 1 else rows
 
-    def _parts(self, through: int | None) -> list[str]:
-        batches, snapshots = (folder_numbers(self.folder, kind, through) for kind in ("batch", "snapshot"))
-        if not snapshots:
-            return [f"batch={number}" for number in batches]
-        return [f"snapshot={snapshots[-1]}", *(f"batch={number}" for number in batches if number > snapshots[-1])]
+    def read_unmerged(self, through: int | None = None) -> DataFrame:
+        """The stored rows as they are, for a reader that narrows them down before it merges them."""
+        return self._read_parts([span.name for span in self._live_spans(through)])
+
+    def _live_spans(self, through: int | None) -> list[_Span]:
+        """The widest folders that together hold each batch once, the newest first."""
+        spans = [_Span(number, number, f"batch={number}") for number in self.batches()]
+        for value in self.folder.partition_values("snapshot"):
+            # A snapshot that names no first batch holds the whole table.
+            first, _, last = value.rpartition("_")
+            spans.append(_Span(int(first or 0), int(last), f"snapshot={value}"))
+        live = []
+        for span in sorted(spans, key=lambda span: (-span.last, span.first)):
+            if through is None or span.last <= through:
+                live.append(span)
+                through = span.first - 1
+        return live
+
+    def _due(self, batch_id: int) -> list[_Span]:
+        """The longest run of the newest folders that holds ``fan_in`` times as many batches as its oldest one."""
+        live = self._live_spans(batch_id)
+        if len(live) < self.fan_in:
+            return []
+        numbers = self.batches()
+        sizes = [max(bisect_right(numbers, span.last) - bisect_left(numbers, span.first), 1) for span in live]
+        runs = enumerate(zip(sizes, accumulate(sizes)), 1)
+        return live[: max((length for length, (oldest, total) in runs if total >= self.fan_in * oldest), default=0)]
 
 
 class UpsertTable(MergeTable):
     """A :class:`MergeTable` in which the row of the latest batch replaces earlier rows of its key."""
 
-    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], compact_every: int = 16):
-        super().__init__(folder, f"{schema}, batch_id bigint", latest_batch_wins(keys), compact_every)
+    def __init__(self, folder: Folder, schema: str, keys: Sequence[str], fan_in: int = 8):
+        super().__init__(folder, f"{schema}, batch_id bigint", latest_batch_wins(keys), fan_in)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return super().upsert(rows.withColumn("batch_id", F.lit(batch_id)), batch_id)

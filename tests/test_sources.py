@@ -30,13 +30,13 @@ def test_a_failed_write_leaves_the_last_version_readable(spark, workspace):
 
 
 def test_upserts_survive_replays_and_compaction(spark, workspace):
-    table = UpsertTable(workspace.tables / "prices", "key string, price int", ["key"], compact_every=2)
+    table = UpsertTable(workspace.tables / "prices", "key string, price int", ["key"], fan_in=3)
     assert table.read().isEmpty()
     for batch_id, row in [(0, ("a", 1)), (1, ("b", 2)), (1, ("b", 99)), (2, ("a", None)), (3, ("c", 4))]:
         table.upsert(frame(spark, "key string, price int", [row]), batch_id)
     assert_same_rows(table.read(), [("a", None), ("b", 2), ("c", 4)])
     assert_same_rows(table.read(through=1), [("a", 1), ("b", 2)])
-    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot=2", "batch=3"}
+    assert {Path(file).parent.name for file in table.read().inputFiles()} == {"snapshot=0_2", "batch=3"}
 
 
 def test_a_key_keeps_its_partition_and_its_order_across_commits(spark, workspace):
