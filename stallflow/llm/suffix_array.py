@@ -6,6 +6,7 @@ sequence and have consecutive places. No suffix runs beyond the end of its seque
 
 from itertools import count
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +18,9 @@ SEQUENCE = [*KEY, "stretch"]
 POSITION = [*KEY, "place"]
 SOURCE = [f"source_{name}" for name in POSITION]
 
+_MATCH = ["slot", "common", *POSITION, *SOURCE]
 _END = -(2**63)
+_UNLIMITED = 2**63 - 1
 
 # Spark's increasing ids hold the partition above this many bits.
 _ROW_BITS = 33
@@ -105,43 +108,69 @@ def earlier_matches(entries: DataFrame, slots: int, block_bits: int = 15) -> Dat
     which a suffix is not the earliest. Each block of slots closes the intervals inside it and hands on one suffix for
     each interval that crosses its borders. Those few are regrouped into ever wider blocks.
     """
-    columns = ["slot", "common", *POSITION, *SOURCE]
-    layout = pa.schema([(name, pa.int64()) for name in columns])
     found = None
     for shift in count(block_bits, block_bits):
         is_last = slots >> shift == 0
 
         def close(block: pa.Table) -> pa.Table:
-            rows = zip(*(values.to_numpy().tolist() for values in block.select(columns[:5]).sort_by("slot").columns))
-            results = _close_intervals([(slot, common, tuple(position)) for slot, common, *position in rows], is_last)
-            return pa.table(list(zip(*results)), schema=layout)
+            return close_intervals(block.sort_by("slot"), is_last)
 
         blocks = entries.withColumn("block", F.shiftright("slot", shift)).groupBy("block")
-        step = stored(blocks.applyInArrow(close, ", ".join(f"{name} long" for name in columns)))
+        step = stored(blocks.applyInArrow(close, ", ".join(f"{name} long" for name in _MATCH)))
         closed, entries = step.where(F.isnotnull("source_doc")), step.where(F.isnull("source_doc"))
         found = closed if found is None else found.union(closed)
         if is_last:
             return found.select(*POSITION, F.col("common").alias("length"), *SOURCE)
 
 
-def _close_intervals(entries: list[tuple], is_last: bool) -> list[tuple]:
-    """Walk the intervals bottom-up. Where two neighbours share at least as much with each other as with the suffixes
-    on either side, the later one has found its match, and the earlier one stands for both from then on."""
-    closed, stack = [], []
-
-    def close_down_to(depth: int) -> None:
-        while len(stack) > 1 and stack[-1][1] >= max(depth, stack[-2][1]):
-            (_, shared, right), (slot, outer, left) = stack.pop(), stack.pop()
-            if shared:
-                closed.append((slot, shared, *max(left, right), *min(left, right)))
-            stack.append((slot, outer, min(left, right)))
-
-    for entry in entries:
-        close_down_to(entry[1])
-        stack.append(entry)
-    if is_last:
-        close_down_to(0)
-    return closed + [(slot, common, *position, None, None, None) for slot, common, position in stack]
+def close_intervals(block: pa.Table, is_whole: bool) -> pa.Table:
+    """The matches that a block of neighbouring suffixes settles, and with a null ``SOURCE`` those that it hands on.
+
+    A suffix is settled if an earlier one of the block shares as much with it as any beyond the borders could. That one
+    then stands for both. A match's length takes the place of ``common``, and a suffix without any is left out.
+    """
+    slots, common, *position = (block[name].to_numpy().astype(np.int64) for name in ["slot", "common", *POSITION])
+    lengths, sources = _longest_earlier(np.argsort(np.lexsort(position[::-1])), common)
+    to_left_border = np.minimum.accumulate(common)
+    to_right_border = np.minimum.accumulate(np.append(common[1:], 0 if is_whole else _UNLIMITED)[::-1])[::-1]
+    is_open = lengths < np.maximum(to_left_border, to_right_border)
+    if is_open.any():
+        lengths[is_open] = np.minimum.reduceat(common, np.append(0, np.flatnonzero(is_open)[:-1] + 1))
+    source = (pa.array(part[sources], mask=is_open) for part in position)
+    return pa.table([slots, lengths, *position, *source], _MATCH).filter(is_open | (lengths > 0))
+
+
+def _longest_earlier(starts: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The most that each suffix shares with one of a smaller start, and the index of the earliest that does.
+
+    The nearest such suffix on one side or the other shares the most (Crochemore and Ilie, 2008).
+    """
+    shared_before, before = _nearest_earlier(starts, common[1:])
+    shared_after, after = (found[::-1] for found in _nearest_earlier(starts[::-1], common[:0:-1]))
+    lengths = np.maximum(shared_before, shared_after)
+    sources = np.where(shared_before >= shared_after, before, len(starts) - 1 - after)
+    moving = np.flatnonzero(lengths)
+    while len(moving := moving[lengths[sources[moving]] >= lengths[moving]]):
+        sources[moving] = sources[sources[moving]]
+    return lengths, sources
+
+
+def _nearest_earlier(starts: np.ndarray, between: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """What each suffix shares with the nearest one to its left that starts earlier, and its index; else 0 and -1.
+
+    ``between`` is what neighbours share. All suffixes step left at once, by halving strides over tables of minima.
+    """
+    # A sentinel in front starts before every suffix and shares nothing with any.
+    minima = [np.stack([np.append(-1, starts), np.append([0, 0], between)])]
+    while (stride := 1 << (len(minima) - 1)) < len(starts):
+        widest = minima[-1]
+        minima.append(np.hstack([widest[:, :stride], np.minimum(widest[:, stride:], widest[:, :-stride])]))
+    shared, reached = np.append(0, between), np.arange(len(starts))
+    for level, (least_start, least_shared) in reversed(list(enumerate(minima))):
+        passing = np.flatnonzero(least_start[reached] > starts)
+        shared[passing] = np.minimum(shared[passing], least_shared[reached[passing]])
+        reached[passing] -= 1 << level
+    return shared, reached - 1
 
 
 def _numbered(ordered: DataFrame) -> DataFrame:

@@ -3,11 +3,13 @@ from os.path import commonprefix
 
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 import corpus_pipeline
 from stallflow.llm import queries
 from stallflow.llm.line_dedup import without_repeated_lines
-from stallflow.llm.suffix_array import common_prefixes, earlier_matches, suffix_array
+from stallflow.llm.suffix_array import close_intervals, common_prefixes, earlier_matches, suffix_array
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCS, Prose, corpus, in_corpus_order, passes_through, rows_of, table
 
@@ -37,6 +39,38 @@ def test_suffixes_prefixes_and_matches_equal_plain_sorting(spark):
         assert source < own and match["length"] == longest[own] == shared(own, source)
 
 
+@settings(max_examples=300, deadline=None, database=None)
+@given(st.lists(st.text("ab", min_size=1, max_size=9), min_size=1, max_size=8), st.integers(1, 20))
+def test_matches_are_the_longest_wherever_the_blocks_are_cut(texts, width):
+    suffixes = {(doc, place): text[place:] for doc, text in enumerate(texts) for place in range(len(text))}
+    ordered = sorted(suffixes, key=suffixes.get)
+
+    def shared(*positions: tuple[int, int] | None) -> int:
+        return len(commonprefix([suffixes.get(position, "") for position in positions]))
+
+    entries = pa.Table.from_pylist(
+        [
+            {"slot": slot, "common": shared(before, own), "doc": own[0], "version": 0, "place": own[1]}
+            for slot, (before, own) in enumerate(zip([None, *ordered], ordered))
+        ]
+    )
+    first = pa.concat_tables(close_intervals(entries.slice(at, width), False) for at in range(0, len(entries), width))
+    second = close_intervals(first.filter(first["source_doc"].is_null()), True)
+    matches = [
+        (own, match["common"], shared(own, source), source < own)
+        for match in first.drop_null().to_pylist() + second.to_pylist()
+        for own, source in [((match["doc"], match["place"]), (match["source_doc"], match["source_place"]))]
+    ]
+    longest = {own: max([0, *(shared(own, other) for other in suffixes if other < own)]) for own in suffixes}
+    assert sorted(matches) == [(own, length, length, True) for own, length in longest.items() if length]
+
+
+def test_a_block_of_copies_hands_on_only_its_earliest_and_its_last_suffix():
+    docs = range(1000)
+    block = pa.table({"slot": docs, "common": [5] * 1000, "doc": docs, "version": [0] * 1000, "place": [0] * 1000})
+    assert close_intervals(block, False)["source_doc"].to_pylist() == [None, *[0] * 998, None]
+
+
 @pytest.mark.parametrize("min_lines", [1, 3])
 def test_later_copies_of_runs_are_deleted(spark, min_lines):
     prose = Prose()
