@@ -7,12 +7,14 @@ more documents it takes to move one. The path's posterior is then the prior that
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallflow.llm.corpus import stored
+from stallflow.llm.corpus import labelled, stored
 from stallflow.llm.logistic import Logistic, logit, sigmoid
-from stallflow.llm.text_statistics import FEATURES, feature, labelled_statistics, quality_examples, with_statistics
+from stallflow.llm.text_statistics import FEATURES, feature, with_statistics
+from stallflow.llm.word_evidence import WORD_EVIDENCE, WordWeights
 from stallflow.operators.skew import lookup
 
 # A prior weighs as much as this many documents where the sites differ no more than chance would have them.
@@ -21,16 +23,42 @@ _FULL_POOLING = 1e15
 
 @dataclass(frozen=True)
 class TextClassifier:
-    """``base_rate`` is the share of good documents among those that ``model`` was fitted to."""
+    """A ``model`` of a text's ``FEATURES`` and, if there are ``words``, of their evidence as its last feature.
+
+    ``base_rate`` is the share of good documents among those that it was fitted to.
+    """
 
     model: Logistic
     base_rate: float
+    words: WordWeights | None = None
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000) -> "TextClassifier":
-        """Learn from at most ``max_examples`` documents with a ``quality`` label. Without any, texts say nothing."""
-        features, good = quality_examples(labelled_statistics(docs, labels, max_examples), max_examples)
-        return cls(Logistic.fit(features, good), float(good.sum() + 1) / (len(good) + 2))
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, max_examples: int = 20_000, max_words: int = 250_000
+    ) -> "TextClassifier":
+        """Learn from at most ``max_examples`` documents with a ``quality`` label, and ``max_words`` of their words.
+
+        Each half of the examples gets its word evidence from the other half, so that the model trusts words only as far
+        as they carry over to unseen texts. Copies stay in one half. Without any examples, texts say nothing.
+        """
+        examples = stored(labelled(docs, labels, "quality", max_examples).distinct())
+        halves = [examples.where(F.pmod(F.xxhash64("text"), 2) == half) for half in (0, 1)]
+        first, second = (WordWeights.fit(rest, max_words).with_evidence(own) for own, rest in (halves, halves[::-1]))
+        ratios = (feature(name).alias(name) for name in FEATURES)
+        rows = with_statistics(first.union(second)).select(
+            F.hash("doc_id").alias("draw"), "label", *ratios, WORD_EVIDENCE
+        )
+        table = np.array(rows.orderBy(*rows.columns).limit(max_examples).collect(), float)
+        _, good, *features = table.reshape(-1, len(rows.columns)).T
+        model = Logistic.fit(np.column_stack(features), good > 0)
+        return cls(model, float(good.sum() + 1) / (len(good) + 2), WordWeights.fit(examples, max_words))
+
+    def with_log_odds(self, docs: DataFrame) -> DataFrame:
+        """Add what the model sees of each ``text``, and its ``log_odds`` of being good, or null if it has no words."""
+        features = [feature(name) for name in FEATURES]
+        if self.words is not None:
+            docs, features = self.words.with_evidence(docs), [*features, F.col(WORD_EVIDENCE)]
+        return with_statistics(docs).withColumn("log_odds", F.when(F.col("n_words") > 0, self.model.log_odds(features)))
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -49,8 +77,7 @@ def quality_scores(docs: DataFrame, classifier: TextClassifier, host: Column, pa
     placed = docs.select(
         "doc_id", "text", F.coalesce(host, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path")
     )
-    log_odds = F.when(F.col("n_words") > 0, classifier.model.log_odds([feature(name) for name in FEATURES]))
-    scored = stored(with_statistics(placed).select("doc_id", "host", "path", log_odds.alias("log_odds")))
+    scored = stored(classifier.with_log_odds(placed).select("doc_id", "host", "path", "log_odds"))
 
     own = sigmoid(F.col("log_odds"))
     moments = [F.count(own).alias("n"), F.sum(own).alias("total"), F.sum(own * own).alias("squares")]

@@ -1,4 +1,8 @@
+import re
+from collections import Counter
+
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from stallflow.llm import queries
@@ -6,6 +10,7 @@ from stallflow.llm.logistic import Logistic
 from stallflow.llm.quality_rules import BASE_RULE, Condition, Rule, cover, with_verdicts
 from stallflow.llm.site_quality import TextClassifier, host_and_path, quality_scores
 from stallflow.llm.text_statistics import FEATURES
+from stallflow.llm.word_evidence import WORD_EVIDENCE, WordWeights
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_DOCS, Prose, corpus, passes_through, rows_of, table
 
@@ -54,6 +59,49 @@ def test_rules_and_scores_agree_with_labels_that_they_did_not_see(spark, larger_
         assert np.mean([row["kept"] == unseen[row["doc_id"]] for row in judged if row["doc_id"] in unseen]) >= 0.95
 
 
+def test_word_evidence_equals_plain_counting(spark):
+    prose, jargon = Prose(), Prose(1, "ba de zy")
+    examples = [*((prose.words(30), True) for _ in range(40)), *((jargon.words(30), False) for _ in range(20))]
+    examples += [(None, True), ("", False), ("One, one; ONE", False)]
+    weights = WordWeights.fit(table(spark, examples, text="string", label="bool"), max_words=5000)
+    docs = [*enumerate([prose.words(40_000), jargon.words(9), "unheard of"]), *ODD_DOCS]
+    rows = rows_of(weights.with_evidence(corpus(spark, docs)))
+
+    def words_of(text: str | None) -> list[str]:
+        return re.findall(r"\w+", (text or "").lower())
+
+    holders = Counter(word for text, _ in examples for word in set(words_of(text)))
+    good = Counter(word for text, label in examples if label for word in set(words_of(text)))
+    average = (good.total() + 1) / (holders.total() + 2)
+
+    def shift(word: str) -> float:
+        chance = (good[word] + 10 * average) / (holders[word] + 10)
+        return np.log(chance / (1 - chance)) - np.log(average / (1 - average))
+
+    expected = [np.mean([*map(shift, words_of(text))] or 0) for _, text in docs]
+    assert [row[WORD_EVIDENCE] for row in rows] == pytest.approx(expected, abs=1e-9) and passes_through(rows)
+    assert len(WordWeights.fit(table(spark, examples, text="string", label="bool"), max_words=7).words) == 7
+
+
+@pytest.mark.parametrize("poor_syllables", ["ab ed ik ol um én ar os it uv", "ba de ki lo mu né ra so ti vu"])
+def test_words_count_only_where_they_tell_unseen_texts_of_one_shape_apart(spark, poor_syllables):
+    writers = [Prose(1, poor_syllables), Prose()]
+    docs = corpus(spark, [(number, writers[number % 2].words(40)) for number in range(800)])
+    labels = table(spark, [(number, number % 2) for number in range(600)], doc_id="int64", quality="int32")
+    rows = rows_of(TextClassifier.fit(docs, labels).with_log_odds(docs.where("doc_id >= 600")))
+    if writers[0].vocabulary == writers[1].vocabulary:
+        assert np.mean([abs(row["log_odds"]) for row in rows]) < 0.5
+    else:
+        assert all((row["log_odds"] > 0) == row["doc_id"] % 2 for row in rows)
+
+
+@pytest.mark.parametrize("docs", [[], ODD_DOCS])
+def test_without_labels_texts_say_nothing(spark, docs):
+    classifier = TextClassifier.fit(corpus(spark, docs), table(spark, [], doc_id="int64", quality="int32"))
+    rows = rows_of(quality_scores(corpus(spark, docs), classifier, F.col("score"), F.col("kept")))
+    assert sorted(row["text_score"] for row in rows) == sorted(0.5 * bool((text or "").strip()) for _, text in docs)
+
+
 def test_an_undecided_text_follows_its_path_its_host_or_the_corpus(spark):
     weights = tuple(-6.0 if name == "symbols_per_word" else 0.0 for name in FEATURES)
     sites = {
