@@ -39,10 +39,7 @@ class Folder:
 
     def partition_values(self, name: str) -> list[str]:
         """The values of the ``name=value`` subfolders, as they are spelled there."""
-        if not self.exists():
-            return []
-        children = (status.getPath().getName() for status in self._file_system.listStatus(self._location))
-        return sorted(child.removeprefix(f"{name}=") for child in children if child.startswith(f"{name}="))
+        return sorted(child.removeprefix(f"{name}=") for child in self._children() if child.startswith(f"{name}="))
 
     def partition_paths(self, names: Sequence[str]) -> list[str]:
         """The relative paths of the innermost folders of a layout partitioned by ``names``."""
@@ -81,9 +78,20 @@ class Folder:
             with self.staged(rows, partition_by) as staging:
                 staging.move_to(self / name)
 
+    def _children(self) -> list[str]:
+        """The names come from the JVM as one string. Asking for each would slow a job with every batch it stores."""
+        if not self.exists():
+            return []
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._file_system.listStatus(self._location))
+        joined = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        return [path.rpartition("/")[2] for path in joined.split("\0") if path]
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
+
     @cached_property
     def _location(self):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
 
     @cached_property
     def _file_system(self):

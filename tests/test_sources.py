@@ -29,6 +29,15 @@ def test_a_failed_write_leaves_the_last_version_readable(spark, workspace):
     assert_same_rows(workspace.load("numbers"), [(0,)])
 
 
+def test_subfolders_are_listed_as_they_are_spelled(workspace):
+    values = ["", "10", "9", "a b, c", "a%2Fb=", "line\nbreak", "товары"]
+    folder = workspace.tables / "listed"
+    assert folder.partition_values("day") == folder.create().partition_values("day") == []
+    for name in ["_staging", "days=1", *(f"day={value}" for value in values)]:
+        (folder / name).create()
+    assert folder.partition_values("day") == values
+
+
 def test_upserts_survive_replays_and_compaction(spark, workspace):
     table = UpsertTable(workspace.tables / "prices", "key string, price int", ["key"], fan_in=3)
     assert table.read().isEmpty()
