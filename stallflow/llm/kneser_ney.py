@@ -6,11 +6,13 @@ up as likely in either class, so they add no noise to the comparison, while the
 evidence. A kept expression passes one continuation to the next level and a pruned one its whole count (Siivola,
 Hirsimäki and Virpioja, 2007).
 
-The models are a table that grows with the examples. It is sent to the texts while it is small enough to broadcast, and
-joined to their word pairs beyond that, with the same result.
+The models are a table that grows with the examples. It is sent to the texts while it is small enough to broadcast. Most
+of it is the shared counts of rare words, so beyond that size only those are joined, to the few places where they occur.
+If even the kept expressions are too many, all of it is joined to the texts' word pairs. The result is the same.
 """
 
 from collections.abc import Iterator, Mapping
+from contextvars import copy_context
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -20,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallflow.llm.batches import chunks, folded_words, mix, owners_of, places_within, sums_of
+from stallflow.llm.batches import chunks, folded_words, mix, offsets_of, owners_of, places_within, sums_of
 from stallflow.llm.corpus import (
     BROADCAST_ROWS,
     KEY,
@@ -33,6 +35,8 @@ from stallflow.llm.corpus import (
     unpacked,
     with_fields,
 )
+from stallflow.operators.sizing import is_small
+from stallflow.sources.scratch import scratch_scope
 
 CLASSES = ("ordinary", "toxic")
 LIKELIHOODS = tuple(f"{name}_log_likelihood" for name in CLASSES)
@@ -53,6 +57,9 @@ _WORD_IDS = np.dtype([("word", "<i8"), ("stem", "<i8")])
 # The words that no example holds share one count. Each gets this part of it, which cancels between the classes.
 _UNSEEN_COUNT = 2.0**-20
 
+# Shuffled words take more disk than their texts, so those of a large input are shuffled in this many parts, in turn.
+_PARTS = 3
+
 
 @dataclass(frozen=True)
 class ArrayModels:
@@ -63,17 +70,35 @@ class ArrayModels:
 
     def probabilities(self, before: np.ndarray, words: np.ndarray) -> np.ndarray:
         """For each class, the probability of each word after the one before it."""
-        terms = {
-            level: self.values[level].take(self.ids[level].get_indexer(ids), axis=1)
-            for level, ids in _ids_by_level(_pairs(before, words)).items()
-        }
-        return _interpolated(terms)
+        return _interpolated(self._terms(before, words))
 
     def log_likelihoods(self, texts: pa.Array) -> dict[str, np.ndarray]:
         words, counts = word_ids(texts)
         sums = sums_of(np.log(self.probabilities(_preceding(words, counts), words)), counts)
         return dict(zip(LIKELIHOODS, sums / np.maximum(counts, 1)))
 
+    def partial_sums(self, texts: pa.Array) -> dict[str, np.ndarray | pa.Array]:
+        """Each text's ``count`` of words, the known part of its log-probabilities, and its ``rare`` words.
+
+        A word is rare if its shared count is NaN. Its probability is a factor, which is in the sum already, times that
+        count plus the number that it is listed with for the class.
+        """
+        words, counts = word_ids(texts)
+        terms = self._terms(_preceding(words, counts), words)
+        is_rare, factors = np.isnan(terms["shared"][0]), terms["first"] * terms["stem"]
+        sums = sums_of(np.log(np.where(is_rare, factors, _interpolated(terms))), counts)
+        known = _interpolated({level: values[:, is_rare] for level, values in terms.items()} | {"shared": 0})
+        rare = pa.record_batch({"word": words["word"][is_rare], **dict(zip(CLASSES, known / factors[:, is_rare]))})
+        offsets = offsets_of(is_rare)[offsets_of(counts)].astype(np.int32)
+        listed = pa.ListArray.from_arrays(offsets, rare.to_struct_array())
+        return {"count": counts, **dict(zip(CLASSES, sums)), "rare": listed}
+
+    def _terms(self, before: np.ndarray, words: np.ndarray) -> dict[str, np.ndarray]:
+        return {
+            level: self.values[level].take(self.ids[level].get_indexer(ids), axis=1)
+            for level, ids in _ids_by_level(_pairs(before, words)).items()
+        }
+
 
 @dataclass(frozen=True)
 class KneserNey:
@@ -90,6 +115,14 @@ class KneserNey:
     @classmethod
     def fit(cls, examples: DataFrame) -> "KneserNey":
         """The two models of the ``text`` of all ``examples``, whose ``label`` is true for the toxic class."""
+        callers_scope = copy_context()
+        with scratch_scope():
+            models = cls._from_counts(examples)
+            return cls(callers_scope.run(stored, models.entries), models.defaults)
+
+    @classmethod
+    def _from_counts(cls, examples: DataFrame) -> "KneserNey":
+        """Models whose ``entries`` still depend on the stored counts, which are far larger."""
         pairs = _judged_pairs(examples)
         predecessors = (F.count_if(F.col(name) > 0).alias(f"{name}_contexts") for name in CLASSES)
         by_word = pairs.groupBy(F.col("word").alias("id")).agg(*_sums_passed_on(), *predecessors)
@@ -120,26 +153,51 @@ class KneserNey:
     @cached_property
     def arrays(self) -> ArrayModels:
         """The whole models in memory. Check the size of ``entries`` first."""
-        entries = self.entries.toArrow().to_pandas()
-        ids, values = {}, {}
-        for level, default in self.defaults.items():
-            own = entries[entries["level"] == level]
-            ids[level] = pd.Index(own["id"])
-            values[level] = np.array([np.append(own[name], other) for name, other in zip(CLASSES, default)])
-        return ArrayModels(ids, values)
+        return _in_memory(self.entries, self.defaults)
 
     def with_likelihoods(self, docs: DataFrame) -> DataFrame:
         """Add ``LIKELIHOODS``: for each class the mean log-probability of the text's words, or 0 if it has none."""
-        if self.entries.count() <= BROADCAST_ROWS.get(docs.sparkSession):
+        limit = BROADCAST_ROWS.get(docs.sparkSession)
+        size, kept = self.entries.agg(F.count("*"), F.count_if(F.col("level") != "shared")).first()
+        if size <= limit:
             layout = ", ".join(f"{name} double" for name in LIKELIHOODS)
             return with_fields(docs, per_text(self.arrays.log_likelihoods, layout, F.col("text")))
 
+        # The last words to fit would spare the join only a few rows each, so they are not worth every task's memory.
+        parts = self._sums_by_rare_words(docs, (limit - kept) // 2) if kept <= limit else [self._sums_by_pairs(docs)]
+        means = [F.try_divide(F.sum(name), F.sum("count")).alias(name) for name in CLASSES]
+        averaged = reduce(DataFrame.union, (stored(sums.groupBy(*KEY).agg(*means)) for sums in parts))
+        joined = by_document(packed(docs, *key()), averaged)
+        return unpacked(joined, **dict(zip(LIKELIHOODS, map(F.zeroifnull, CLASSES))))
+
+    def _sums_by_rare_words(self, docs: DataFrame, most_common: int) -> Iterator[DataFrame]:
+        """For some documents at a time, terms that add up to their ``count`` of words and their log-probabilities."""
+        is_shared, shared = F.col("level") == "shared", F.col(CLASSES[0])
+        magnitude = F.floor(F.log(1.25, shared))
+        sizes = self.entries.where(is_shared).groupBy(magnitude).count().collect()
+        fitting = (least for least, _ in sizes if sum(size for own, size in sizes if own >= least) <= most_common)
+        is_rare = is_shared & (magnitude < min(fitting, default=np.inf))
+        common = _in_memory(self.entries.where(~is_rare), self.defaults | {"shared": np.full(2, np.nan)})
+
+        values = ", ".join(f"{name} double" for name in CLASSES)
+        layout = f"count long, {values}, rare array<struct<word long, {values}>>"
+        known = stored(docs.select(*key(), F.inline(F.array(per_text(common.partial_sums, layout, F.col("text"))))))
+        counts = self.entries.where(is_rare).select(F.col("id").alias("word"), shared.alias("shared"))
+        rest = [
+            F.log(F.col(name) + F.coalesce("shared", F.lit(float(unseen))))
+            for name, unseen in zip(CLASSES, self.defaults["shared"])
+        ]
+        parts = _part_count(docs)
+        for some in (known.where(F.pmod(F.xxhash64(*KEY), parts) == part) for part in range(parts)):
+            rare = joined_to_totals(some.select(*KEY, F.inline("rare")), counts, "word", "left")
+            yield some.drop("rare").union(rare.select(*KEY, F.lit(0), *rest))
+
+    def _sums_by_pairs(self, docs: DataFrame) -> DataFrame:
+        """For each document, a term of its ``count`` of words and of its log-probabilities for each word pair."""
         occurrences = stored(_occurrences(docs))
         probabilities = self._probabilities(occurrences.select("first", "word", "stem").distinct())
         scored = joined_to_totals(occurrences.select(*KEY, "count", _pair_id().alias("pair")), probabilities, "pair")
-        means = ((F.sum(F.col("count") * F.log(name)) / F.sum("count")).alias(name) for name in CLASSES)
-        joined = by_document(packed(docs, *key()), scored.groupBy(*KEY).agg(*means))
-        return unpacked(joined, **dict(zip(LIKELIHOODS, map(F.zeroifnull, CLASSES))))
+        return scored.select(*KEY, "count", *((F.col("count") * F.log(name)).alias(name) for name in CLASSES))
 
     def _probabilities(self, pairs: DataFrame) -> DataFrame:
         """For distinct rows of ``first``, ``word`` and ``stem``: the ``pair`` and its probability in each class."""
@@ -171,6 +229,20 @@ def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return ids, counts
 
 
+def _part_count(docs: DataFrame) -> int:
+    return 1 if is_small(docs) else _PARTS
+
+
+def _in_memory(entries: DataFrame, defaults: Mapping[str, np.ndarray]) -> ArrayModels:
+    table = entries.toArrow().to_pandas()
+    ids, values = {}, {}
+    for level, default in defaults.items():
+        own = table[table["level"] == level]
+        ids[level] = pd.Index(own["id"])
+        values[level] = np.array([np.append(own[name], other) for name, other in zip(CLASSES, default)])
+    return ArrayModels(ids, values)
+
+
 def _interpolated[Values: (np.ndarray, Column)](terms: Mapping[str, Values]) -> Values:
     return terms["pair"] + terms["first"] * (terms["word"] + terms["stem"] * terms["shared"])
 
@@ -221,8 +293,11 @@ def _vocabulary(examples: DataFrame) -> DataFrame:
     return words.groupBy("id").agg(F.min("stem").alias("stem"))
 
 
-def _sightings(examples: DataFrame) -> DataFrame:
-    """Each pair once for each example that holds it, with the ``label`` and the word that it first came ``after``."""
+def _sightings(examples: DataFrame, part: int = 0, parts: int = 1) -> DataFrame:
+    """Each pair once for each example that holds it, with the ``label`` and the word that it first came ``after``.
+
+    The pairs can be divided into ``parts`` by their second word.
+    """
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
@@ -230,7 +305,9 @@ def _sightings(examples: DataFrame) -> DataFrame:
             before = _preceding(words, counts)
             labels = np.repeat(chunk["label"].to_numpy(zero_copy_only=False), counts)
             ids = _ids_by_level(_pairs(before, words))
-            _, once = np.unique(mix(ids["pair"].view(np.uint64)) + owners_of(counts).view(np.uint64), return_index=True)
+            own = np.flatnonzero(ids["word"] % parts == part)
+            in_text = mix(ids["pair"][own].view(np.uint64)) + owners_of(counts)[own].view(np.uint64)
+            once = own[np.unique(in_text, return_index=True)[1]]
             after = _preceding(before, counts)["word"]
             columns = {"first": ids["first"], "word": ids["word"], "label": labels, "after": after}
             yield pa.record_batch({name: values[once] for name, values in columns.items()})
@@ -249,7 +326,10 @@ def _judged_pairs(examples: DataFrame) -> DataFrame:
     pairs that would be kept if every document gave a new one, which spares shuffling all triples of words.
     """
     sightings = _sightings(examples).withColumn("id", _pair_id())
-    counts = stored(sightings.groupBy("first", "word").agg(*_class_counts())).withColumn("id", _pair_id())
+    parts = _part_count(examples)
+    groups = (_sightings(examples, part, parts).groupBy("first", "word") for part in range(parts))
+    counts = reduce(DataFrame.union, (stored(pairs.agg(*_class_counts())) for pairs in groups))
+    counts = counts.withColumn("id", _pair_id())
     totals = _totals(counts)
     candidates = stored(counts.where(_is_telling(totals, at_best=True)))
     fits = candidates.count() <= BROADCAST_ROWS.get(examples.sparkSession)

@@ -4,13 +4,14 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stallflow.llm import queries
+from stallflow.llm import kneser_ney, queries
 from stallflow.llm.corpus import BROADCAST_ROWS
 from stallflow.llm.kneser_ney import LIKELIHOODS, KneserNey, word_ids
 from stallflow.llm.toxicity import ToxicityModel, with_toxicity
+from stallflow.settings import SMALL_INPUT_BYTES
 from tests.conftest import sample_tables
 from tests.llm.corpora import ODD_DOCS, Prose, corpus, passes_through, rows_of, table
-from tests.support import spark_settings
+from tests.support import assert_same_rows, intermediate_rows, spark_settings
 
 
 def test_words_and_phrases_of_one_class_are_learned_but_not_the_words_of_a_much_copied_text(spark):
@@ -73,6 +74,30 @@ def test_models_too_large_to_broadcast_give_the_same_scores(spark, inflected_mod
     assert passes_through(joined, "score")
 
 
+def test_a_vocabulary_too_large_to_broadcast_costs_no_row_per_word_pair(spark, inflected_model):
+    prose, entries = Prose(2), inflected_model.language_models.entries
+    texts = [f"{prose.words(size)} брюмфы soggy turnip {prose.words(5)}" for size in (0, 3, 40, 5000)]
+    docs = corpus(spark, [*enumerate(texts), *ODD_DOCS])
+    columns = ["doc_id", *LIKELIHOODS, "score"]
+    expected = rows_of(with_toxicity(docs, inflected_model).select(columns))
+    for limit in (entries.count() - 1, entries.where("level != 'shared'").count()):
+        limits = {BROADCAST_ROWS.name: limit, SMALL_INPUT_BYTES.name: 0}
+        with spark_settings(spark, limits), intermediate_rows(spark) as sizes:
+            assert_same_rows(with_toxicity(docs, inflected_model).select(columns), expected)
+        assert max(sizes) <= docs.count()
+
+
+def test_pairs_counted_in_parts_give_the_same_models_and_leave_no_counts_on_disk(spark):
+    prose = Prose()
+    rows = [(f"{prose.words(200)} {'soggy turnip' * (number < 30)}", number < 30) for number in range(150)]
+    examples = table(spark, rows, text="string", label="bool")
+    with spark_settings(spark, {SMALL_INPUT_BYTES.name: 1 << 30}):
+        expected = rows_of(KneserNey.fit(examples).entries)
+    with spark_settings(spark, {SMALL_INPUT_BYTES.name: 0}), intermediate_rows(spark) as sizes:
+        assert_same_rows(KneserNey.fit(examples).entries, expected)
+    assert sizes == [len(expected)]
+
+
 def test_held_out_documents_are_classified_well(spark):
     tables = sample_tables("sf0.1")
     labels = {row["doc_id"]: row["toxic"] for row in tables.rows("labels")}

@@ -109,6 +109,16 @@ def spark_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterato
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def intermediate_rows(spark: SparkSession) -> Iterator[list[int]]:
+    """Afterwards, the list holds the number of rows of each intermediate table that the block left."""
+    folder, sizes = Path(spark.conf.get("spark.checkpoint.dir")), []
+    before = set(folder.glob("table-*"))
+    yield sizes
+    for table in set(folder.glob("table-*")) - before:
+        sizes.append(sum(pq.read_metadata(file).num_rows for file in table.glob("*.parquet")))
+
+
 class PowerCut(Exception):
     pass
 
