@@ -1,4 +1,4 @@
-"""Block-max postings, and BM25 search over them (Ding and Suel, SIGIR 2011).
+"""Block-max postings (Ding and Suel, SIGIR 2011), and BM25 search over them.
 
 Documents are numbered, and a word has one row of ``POSTING_BLOCK`` for each block of numbers in which it occurs. A row
 holds counts, not weights, so it stays right while the index grows. Its extremes bound the weight of all its postings.
@@ -8,18 +8,22 @@ import math
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallflow.functions import json_values as J
+from stallflow.functions.columns import with_computed
 from stallflow.functions.text import tokens
-from stallflow.operators.ordered import first_rows_per_key
-from stallflow.operators.sizing import task_count
+from stallflow.operators.sizing import reusable
 from stallflow.operators.skew import lookup
+from stallflow.operators.tiles import CHUNK_MATCHES, SHARD, Lists, Matches, keys_of, search_tiles
 from stallflow.sources.scratch import materialize
 
 POSTING_BLOCK = """
@@ -39,9 +43,31 @@ _Weight = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 _BLOCK_BITS = 8
 
-# A task scores a tile: a band of about this many queries against a shard of two to this power blocks.
-_BAND_QUERIES = 4096
-_SHARD_BITS = 8
+# A shard has at most two to this power blocks, and its documents hold about this many words at most.
+_SHARD_BITS = 9
+_SHARD_WORDS = 1 << 22
+
+# A task scores a shard against about this many queries at most. Sets of common words cost more, and count as many.
+_BAND_QUERIES = 1 << 20
+_QUERIES_PER_SET = 16
+
+# A word is common if more than this many documents hold it.
+_RARE_HOLDERS = 256
+
+# Common words' weights are first added as whole numbers up to this, to find the documents that are worth scoring.
+_COARSE_LEVELS = 1000
+
+# A word in one of this many documents of a shard gets a coarse weight for every document, and a task keeps that many.
+_DENSE_ONE_IN = 128
+_HELD_WORDS = 256
+
+# Scores that differ by more than this differ when they are rounded, too.
+_MARGIN = 2 * 10**-SCORE_DECIMALS
+
+# Entries sort best first, because ``behind`` is the rounded score with its sign turned.
+_FOUND = """
+    query bigint, hits bigint,
+    entries array<struct<behind: double, number: bigint, segment: int, score: double, matched_words: int>>"""
 
 
 @dataclass(frozen=True)
@@ -55,6 +81,10 @@ class Totals:
     words: int = 0
     last_number: int = 0
 
+    @property
+    def mean_length(self) -> float:
+        return self.words / max(self.documents, 1)
+
     def plus(self, records: DataFrame) -> DataFrame:
         """One row of ``TOTALS`` that includes more records, each with a ``number`` and, if a document, ``words``."""
         return records.agg(
@@ -93,118 +123,233 @@ def term_queries(searches: DataFrame) -> DataFrame:
 
 
 def best_documents(
-    queries: DataFrame, blocks: DataFrame, totals: Totals, limit: int, round_weights: bool = False
+    queries: DataFrame,
+    blocks: DataFrame,
+    totals: Totals,
+    limit: int,
+    round_weights: bool = False,
+    count_hits: bool = True,
 ) -> DataFrame:
     """The ``number``, ``score``, ``matched_words`` and ``rank`` of the best documents for each ``query`` of ``words``.
 
-    ``total_hits`` counts all that hold any of its words. Scores are compared to ``SCORE_DECIMALS``. Which of the tied
-    comes first across segments only the documents' ids can tell, so all that may belong are given, under one rank.
-    Postings are shuffled once for each band of queries that asks for their word, not once for each query.
+    With ``count_hits``, ``total_hits`` counts all that hold any of its words. Scores are compared to
+    ``SCORE_DECIMALS``. Which of the tied comes first across segments only the documents' ids can tell, so all that may
+    belong are given, under one rank.
+
+    A query visits only the shards with one of its rare words, and scores the documents that hold these. Any other
+    document must be among the best for the query's common words alone. Those are searched only if their top weights
+    could change the result, and once for all queries that have the same common words.
 
     ``round_weights`` rounds each word's weight up to those decimals, so that no tie depends on the order of addition.
     """
-    spark = queries.sparkSession
-    shards = 1 + (totals.last_number >> _BLOCK_BITS + _SHARD_BITS)
-    bands = max(math.ceil(queries.count() / _BAND_QUERIES), spark.sparkContext.defaultParallelism // shards, 1)
-    band = F.pmod(F.xxhash64("query"), bands).alias("band")
+    mean_length = totals.mean_length
+    last_block, cores = totals.last_number >> _BLOCK_BITS, queries.sparkSession.sparkContext.defaultParallelism
+    most_blocks = min(1 << _SHARD_BITS, math.ceil((_SHARD_WORDS >> _BLOCK_BITS) / max(mean_length, 1)))
+    shard_blocks = min(most_blocks, 1 + last_block // cores)
+    blocks = blocks.withColumn(SHARD, F.expr(f"block DIV {shard_blocks:d}"))
+    vocabulary = materialize(_vocabulary(blocks, totals))
+    rarities = vocabulary.select("word", "rarity", "is_common")
+    blocks = reusable(blocks.drop("top_frequency", "least_length").join(rarities, "word"))
+
+    def weight(rarity: np.ndarray, frequency: np.ndarray, length: np.ndarray) -> np.ndarray:
+        exact = _weight(rarity, frequency, length, mean_length)
+        return np.ceil(exact * 10**SCORE_DECIMALS) / 10**SCORE_DECIMALS if round_weights else exact
+
+    def by_rare_words(postings: pa.Table, band: pa.Table) -> pa.Table:
+        return _Shard(postings, weight, limit).by_rare_words(band)
+
+    def by_common_words(postings: pa.Table, band: pa.Table) -> pa.Table:
+        return _Shard(postings, weight, limit).by_common_words(band, count_hits)
+
+    plans = materialize(_plans(queries, vocabulary))
+    visits = plans.select("query", "words", F.explode("shards").alias(SHARD))
+    own = _gathered(search_tiles(blocks, visits, by_rare_words, _FOUND, _BAND_QUERIES), limit)
+    is_open = F.col("ceiling") + _MARGIN >= F.zeroifnull(F.get("entries", limit - 1)["score"])
+    begun = materialize(
+        plans.join(own, "query", "left").select("query", "common", "hits", "entries", is_open.alias("is_open"))
+    )
+
+    pending = begun.where("size(common) > 0" if count_hits else "is_open")
+    sets = pending.groupBy("common").agg(F.max("is_open").alias("is_open"))
+    sets = materialize(sets.withColumn("query", F.monotonically_increasing_id()))
+    all_shards = F.sequence(F.lit(0), F.lit(last_block // shard_blocks))
+    visits = sets.withColumnRenamed("common", "words").withColumn(SHARD, F.explode(all_shards))
+    band_sets = math.ceil(_BAND_QUERIES / _QUERIES_PER_SET)
+    shared = _gathered(search_tiles(blocks.where("is_common"), visits, by_common_words, _FOUND, band_sets), limit)
+    shared = shared.join(sets, "query").selectExpr("common", "hits AS more_hits", "entries AS more_entries")
+    best = _ranked(lookup(begun, shared, ["common"], ["query"]), limit)
+    return best if count_hits else best.drop("total_hits")
 
+
+def _weight[Values: (np.ndarray, Column)](rarity: Values, frequency: Values, length: Values, mean: float) -> Values:
+    damping = SATURATION * (1 - LENGTH_PENALTY + LENGTH_PENALTY * length / mean)
+    return rarity * frequency * (SATURATION + 1) / (frequency + damping)
+
+
+def _vocabulary(blocks: DataFrame, totals: Totals) -> DataFrame:
+    """Each word's ``rarity``. One that ``is_common`` has a ``ceiling`` on its weights, and any other its ``shards``."""
     holders = F.sum("holders")
-    rarities = blocks.groupBy("word").agg(F.log1p((totals.documents - holders + 0.5) / (holders + 0.5)).alias("rarity"))
-    asked = queries.select(band, F.explode("words").alias("word")).distinct().join(rarities, "word")
-    needed = lookup(blocks, asked, ["word"], ["block"], "inner").withColumn("shard", F.shiftright("block", _SHARD_BITS))
-    asking = queries.select("query", "words", band, F.explode(F.expr(f"sequence(0L, {shards - 1:d}L)")).alias("shard"))
+    rarity, is_common = F.log1p((totals.documents - holders + 0.5) / (holders + 0.5)), holders > _RARE_HOLDERS
+    top = F.max(_weight(F.lit(1.0), F.col("top_frequency"), F.col("least_length"), totals.mean_length))
+    return blocks.groupBy("word").agg(
+        rarity.alias("rarity"),
+        is_common.alias("is_common"),
+        F.when(is_common, rarity * top + _MARGIN).alias("ceiling"),
+        F.when(~is_common, F.collect_set(SHARD)).alias("shards"),
+    )
 
-    mean_length = totals.words / max(totals.documents, 1)
 
-    def weight(rarity: np.ndarray, frequency: np.ndarray, length: np.ndarray) -> np.ndarray:
-        damping = SATURATION * (1 - LENGTH_PENALTY + LENGTH_PENALTY * length / mean_length)
-        exact = rarity * frequency * (SATURATION + 1) / (frequency + damping)
-        return np.ceil(exact * 10**SCORE_DECIMALS) / 10**SCORE_DECIMALS if round_weights else exact
+def _plans(queries: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Per query: its known ``words``, the ``common`` ones and their ``ceiling``, and the ``shards`` of the others."""
+    asked = queries.select("query", F.explode("words").alias("word")).join(vocabulary, "word")
+    return asked.groupBy("query").agg(
+        F.sort_array(F.collect_list("word")).alias("words"),
+        F.sort_array(F.collect_list(F.when(F.col("is_common"), F.col("word")))).alias("common"),
+        F.sum("ceiling").alias("ceiling"),
+        F.array_distinct(F.flatten(F.collect_list("shards"))).alias("shards"),
+    )
+
 
-    def search(postings: pa.Table, band: pa.Table) -> pa.Table:
-        return _search_tile(postings, band, weight, limit)
+def _gathered(found: DataFrame, limit: int) -> DataFrame:
+    """One row of ``_FOUND`` per query, from those of its shards."""
+    entries = F.flatten(F.collect_list("entries")).alias("entries")
+    return _with_leading(found.groupBy("query").agg(F.sum("hits").alias("hits"), entries), F.col("entries"), limit)
 
-    tile = ["band", "shard"]
-    left, right = (side.repartition(task_count(spark), *tile).groupBy(*tile) for side in (needed, asking))
-    layout = """
-        query bigint, hits bigint, segment array<int>, number array<bigint>, score array<double>,
-        matched_words array<int>"""
-    found = materialize(left.cogroup(right).applyInArrow(search, layout))
 
-    entries = F.inline(F.arrays_zip("segment", "number", "score", "matched_words"))
-    best_first = F.desc(F.round("score", SCORE_DECIMALS))
-    leaders = first_rows_per_key(found.select("query", entries), ["query", "segment"], [best_first, "number"], limit)
-    ranked = leaders.withColumn("rank", F.rank().over(Window.partitionBy("query").orderBy(best_first)))
-    hits = found.groupBy("query").agg(F.sum("hits").alias("total_hits"))
-    return ranked.where(F.col("rank") <= limit).drop("segment").join(hits, "query")
+def _ranked(found: DataFrame, limit: int) -> DataFrame:
+    """The best of each query's ``entries``, and of the ``more_entries`` that score other documents."""
+    own, more = (F.coalesce(name, F.array()) for name in ("entries", "more_entries"))
+    others = F.filter(more, lambda entry: F.col("is_open") & ~F.array_contains(own["number"], entry["number"]))
+    total_hits = (F.zeroifnull("hits") + F.zeroifnull("more_hits")).alias("total_hits")
+    merged = _with_leading(found, F.concat(own, others), limit)
+    listed = merged.select("query", total_hits, F.col("entries.behind").alias("order"), F.inline("entries"))
+    rank = F.array_position("order", F.col("behind")).cast("int").alias("rank")
+    return listed.select("query", "number", "score", "matched_words", rank, "total_hits")
+
+
+def _with_leading(rows: DataFrame, entries: Column, limit: int) -> DataFrame:
+    """Keep as ``entries`` the best ``limit``, and of those tied with the last, up to ``limit`` from each segment."""
+
+    def leads(entry: Column, place: Column) -> Column:
+        last, earlier = F.get("_sorted", limit - 1), F.get("_sorted", place - limit)
+        is_spare = (earlier["behind"] == entry["behind"]) & (earlier["segment"] == entry["segment"])
+        return (place < limit) | (entry["behind"] == last["behind"]) & ~is_spare
+
+    in_order = with_computed(rows, "_sorted", F.sort_array(entries))
+    return in_order.withColumn("entries", F.filter("_sorted", leads)).drop("_sorted")
 
 
 class _Shard:
-    """The posting blocks of one tile as flat arrays."""
-
-    def __init__(self, postings: pa.Table, weight: _Weight):
-        (rows,) = postings.sort_by("word").combine_chunks().to_batches()
-        column = {name: rows[name].to_numpy() for name in ("rarity", "top_frequency", "least_length", "block")}
-        flat = {name: rows[name].flatten().to_numpy() for name in ("places", "frequencies", "lengths")}
-        words = rows["word"].dictionary_encode()
-        borders = np.searchsorted(words.indices.to_numpy(), np.arange(1, len(words.dictionary)))
-        self.rows_of = dict(zip(words.dictionary.to_pylist(), np.split(np.arange(len(rows)), borders)))
-
-        self.sizes = rows["holders"].to_numpy()
-        self.ends = self.sizes.cumsum()
-        owners = np.repeat(np.arange(len(rows)), self.sizes)
-        self.blocks = column["block"] & (1 << _SHARD_BITS) - 1
-        self.ceilings = weight(column["rarity"], column["top_frequency"], column["least_length"])
-        self.weights = weight(column["rarity"][owners], flat["frequencies"], flat["lengths"])
-        self.numbers = column["block"][owners] << _BLOCK_BITS | flat["places"]
-        self.segments = rows["segment"].to_numpy()[owners]
-        self.bitmaps = np.zeros((len(rows), math.ceil(2**_BLOCK_BITS / 64)), np.uint64)
-        np.bitwise_or.at(self.bitmaps, (owners, flat["places"] >> 6), 1 << (flat["places"] & 63).astype(np.uint64))
-
-    def hits(self, rows: np.ndarray) -> int:
-        rows = rows[np.argsort(self.blocks[rows])]
-        starts = np.flatnonzero(np.diff(self.blocks[rows], prepend=-1))
-        return int(np.bitwise_count(np.bitwise_or.reduceat(self.bitmaps[rows], starts)).sum())
-
-    def best(self, rows: np.ndarray, limit: int) -> tuple[np.ndarray, ...]:
-        """The most promising blocks set the score to beat, and only blocks whose bound reaches it are opened."""
-        bounds = np.bincount(self.blocks[rows], self.ceilings[rows])
-        own_bound = bounds[self.blocks[rows]]
-        promising = own_bound >= _nth_greatest(bounds, limit)
-        postings, scores, matched = self._scored(rows[promising])
-        contending = own_bound + 10**-SCORE_DECIMALS >= _nth_greatest(scores, limit)
-        if (contending & ~promising).any():
-            postings, scores, matched = self._scored(rows[contending])
-
-        rounded, segments = scores.round(SCORE_DECIMALS), self.segments[postings]
-        kept = np.flatnonzero(rounded >= _nth_greatest(rounded, limit))
-        kept = kept[np.lexsort((-rounded[kept], segments[kept]))]
-        kept = kept[np.arange(len(kept)) - np.searchsorted(segments[kept], segments[kept]) < limit]
-        return segments[kept], self.numbers[postings[kept]], scores[kept], matched[kept]
-
-    def _scored(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """One posting, the whole score and the count of postings of each document in these rows, by number."""
-        sizes = self.sizes[rows]
-        postings = np.arange(sizes.sum()) + np.repeat(self.ends[rows] - sizes.cumsum(), sizes)
-        _, firsts, documents = np.unique(self.numbers[postings], return_index=True, return_inverse=True)
-        return postings[firsts], np.bincount(documents, self.weights[postings]), np.bincount(documents)
-
-
-def _search_tile(postings: pa.Table, band: pa.Table, weight: _Weight, limit: int) -> pa.Table:
-    results = []
-    if len(postings):
-        shard = _Shard(postings, weight)
-        for query, words in zip(band["query"].to_pylist(), band["words"].to_pylist()):
-            if known := [shard.rows_of[word] for word in words if word in shard.rows_of]:
-                rows = np.concatenate(known)
-                results.append((query, shard.hits(rows), *shard.best(rows, limit)))
-    lists = {"segment": pa.int32(), "number": pa.int64(), "score": pa.float64(), "matched_words": pa.int32()}
-    fields = {"query": pa.int64(), "hits": pa.int64()} | {name: pa.list_(kind) for name, kind in lists.items()}
-    return pa.Table.from_struct_array(pa.array(results, pa.struct(fields)))
-
-
-def _nth_greatest(values: np.ndarray, n: int) -> float:
-    return np.partition(values, -n)[-n] if len(values) >= n else 0.0
+    """The posting blocks of one tile as flat arrays. An item is a document's place in the shard."""
+
+    def __init__(self, postings: pa.Table, weight: _Weight, limit: int):
+        words = postings["word"].combine_chunks().dictionary_encode()
+        order = np.lexsort((postings["segment"].to_numpy(), postings["block"].to_numpy(), words.indices.to_numpy()))
+        owners = np.repeat(order, postings["holders"].to_numpy()[order])
+
+        def flat(name: str) -> np.ndarray:
+            return pc.list_flatten(postings[name].take(order)).to_numpy()
+
+        self.limit = limit
+        self.words = words.dictionary
+        self.is_common = np.zeros(len(self.words), bool)
+        self.is_common[words.indices.to_numpy()] = postings["is_common"].to_numpy()
+        self.weights = weight(postings["rarity"].to_numpy()[owners], flat("frequencies"), flat("lengths"))
+        items = postings["block"].to_numpy()[owners] << _BLOCK_BITS | flat("places")
+        self.first_number = items.min()
+        items = (items - self.first_number).astype(np.int32)
+        self.lists = Lists(words.indices.to_numpy()[owners], items)
+        self.segments = np.zeros(items.max() + 1, np.int32)
+        self.segments[items] = postings["segment"].to_numpy()[owners]
+
+    def by_rare_words(self, band: pa.Table) -> pa.Table:
+        """The best documents with a rare word of each query. Its hits are those that hold none of its common words."""
+        queries, words = self._asks(band)
+        depths = self.lists.lengths[words] * ~self.is_common[words]
+        hits, best = np.zeros(len(band), np.int64), []
+        for found in self.lists.matches(queries, words, depths, self.lists.items):
+            best.append(self._leading(found))
+            np.add.at(hits, found.queries[np.bincount(found.candidates, self.is_common[words[found.asks]]) == 0], 1)
+        return self._found(band, hits, best)
+
+    def by_common_words(self, band: pa.Table, count_hits: bool) -> pa.Table:
+        """The hits of each set of words, and its best documents if it ``is_open``."""
+        queries, words = self._asks(band)
+        step = self.weights.max() / (_COARSE_LEVELS - 1)
+        coarse = (self.weights / step).astype(np.uint16) + 1
+        margin, is_open = math.ceil(_MARGIN / step), band["is_open"].to_numpy()
+        size = _DENSE_ONE_IN * math.ceil(len(self.segments) / _DENSE_ONE_IN)
+        lists = [slice(start, start + length) for start, length in zip(self.lists.starts, self.lists.lengths)]
+
+        def added(sums: np.ndarray, word: int) -> np.ndarray:
+            np.add.at(sums, self.lists.items[lists[word]], coarse[lists[word]])
+            return sums
+
+        dense = lru_cache(_HELD_WORDS)(lambda word: added(np.zeros(size, np.uint16), word))
+        is_dense = self.lists.lengths * _DENSE_ONE_IN >= size
+        hits, best, waiting, cost = np.zeros(len(band), np.int64), [], [], 0
+        for query, (start, end) in enumerate(pairwise(queries.searchsorted(np.arange(len(band) + 1)).tolist())):
+            sums = np.zeros(size, np.uint16 if (end - start) * _COARSE_LEVELS < 1 << 16 else np.uint64)
+            for word in words[start:end].tolist():
+                sums = np.add(sums, dense(word), out=sums) if is_dense[word] else added(sums, word)
+            if count_hits:
+                hits[query] = np.count_nonzero(sums)
+            if is_open[query]:
+                # Each coarse weight is too high by one step at most.
+                items = _near_greatest(sums, self.limit, end - start + margin)
+                waiting.append((keys_of(np.int64(query), items), np.arange(start, end)))
+                cost += len(items) * (end - start)
+            if waiting and (cost >= CHUNK_MATCHES or query == len(band) - 1):
+                keys, asks = map(np.concatenate, zip(*waiting))
+                best.append(self._leading(self.lists.matches_of(keys, asks, queries, words)))
+                waiting, cost = [], 0
+        return self._found(band, hits, best)
+
+    def _asks(self, band: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The row in the band and the number of each asked word that the shard holds."""
+        asked = band["words"].combine_chunks()
+        words = pc.index_in(asked.flatten(), self.words).fill_null(-1).to_numpy()
+        return asked.value_parent_indices().to_numpy()[words >= 0], words[words >= 0]
+
+    def _leading(self, found: Matches) -> tuple[np.ndarray, ...]:
+        """The query, item, score and count of matches of the candidates that :func:`_with_leading` would keep."""
+        queries, items = found.queries, found.items
+        scores, matched = np.bincount(found.candidates, self.weights[found.postings]), np.bincount(found.candidates)
+        behind = -scores.round(SCORE_DECIMALS)
+        order = np.lexsort((behind, queries))
+        behind, segments = behind[order], self.segments[items[order]]
+        places, last = np.arange(len(order)), queries.searchsorted(queries) + self.limit - 1
+        earlier = np.maximum(places - self.limit, 0)
+        is_spare = (behind[earlier] == behind) & (segments[earlier] == segments)
+        kept = order[(places <= last) | (behind == behind.take(last, mode="clip")) & ~is_spare]
+        return queries[kept], items[kept], scores[kept], matched[kept]
+
+    def _found(self, band: pa.Table, hits: np.ndarray, best: list[tuple[np.ndarray, ...]]) -> pa.Table:
+        nothing = [np.empty(0, kind) for kind in (int, int, float, int)]
+        queries, items, scores, matched = map(np.concatenate, zip(nothing, *best))
+        fields = {
+            "behind": -scores.round(SCORE_DECIMALS),
+            "number": items + self.first_number,
+            "segment": self.segments[items],
+            "score": scores,
+            "matched_words": matched.astype(np.int32),
+        }
+        offsets = queries.searchsorted(np.arange(len(band) + 1)).astype(np.int32)
+        entries = pa.ListArray.from_arrays(offsets, pa.record_batch(fields).to_struct_array())
+        return pa.table({"query": band["query"], "hits": hits, "entries": entries})
+
+
+def _near_greatest(sums: np.ndarray, n: int, slack: int) -> np.ndarray:
+    """The places of the positive sums that lie at most ``slack`` below the nth greatest.
+
+    The greatest of each stretch of the sums give a first bound, which spares sorting them all.
+    """
+
+    def least(some: np.ndarray) -> int:
+        return max(int(np.partition(some, -n)[-n]) - slack, 1) if len(some) >= n > 0 else 1
+
+    places = np.flatnonzero(sums >= least(sums.reshape(_DENSE_ONE_IN, -1).max(axis=1)))
+    return places[sums[places] >= least(sums[places])]
 
 
 # Send the scorer along with its tasks, so that executors don't need this package installed.

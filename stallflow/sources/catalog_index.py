@@ -62,7 +62,7 @@ class CatalogIndex:
         totals = postings.Totals(*self._totals.read_batch(0).first())
         queries = materialize(postings.term_queries(searches))
         blocks = self.postings.read(only=queries.select(F.explode("words").alias("word")).distinct())
-        found = postings.best_documents(queries, blocks, totals, limit, round_weights=True)
+        found = postings.best_documents(queries, blocks, totals, limit, round_weights=True, count_hits=False)
         untied = first_rows_per_key(found, ["query"], ["rank", "number"], limit)
         best = reusable(untied.join(queries.drop("words"), "query"))
         products = self._products.read_buckets(best).drop("tags", "description")

@@ -2,9 +2,10 @@
 
 import pytest
 
+from stallflow.operators import postings
 from stallflow.plans.search import product_search_ranked
 from stallflow.sources.catalog_index import CatalogIndex
-from tests.support import assert_same_rows, events, frame, power_cut
+from tests.support import assert_same_rows, events, frame, intermediate_rows, power_cut
 
 PRODUCTS = [
     {"product_id": "a", "name": "old lamp", "description": ""},
@@ -44,3 +45,16 @@ def test_new_searches_reuse_the_index_and_a_new_ban_replaces_it(spark, inbox, wo
 
     inbox.add("word_updates", events([{"word_list": "shop", "action": "ADD", "word": "rod"}]))
     assert_same_rows(found(), [("lamp", 2)])
+
+
+def test_a_common_word_does_not_take_every_term_to_every_shard(spark, workspace, monkeypatch):
+    for name, value in {"_BLOCK_BITS": 2, "_SHARD_BITS": 2}.items():
+        monkeypatch.setattr(postings, name, value)
+    names = {seq: f"lamp model{seq}" for seq in range(1, 321)}
+    products = frame(spark, "product_events", events({"name": name} for name in names.values()))
+    index = CatalogIndex(workspace.tables / "index").build(products)
+    with intermediate_rows(spark) as sizes:
+        found = index.search(frame(spark, "search_term string", zip(names.values())), limit=2)
+    expected = [row for seq, name in names.items() for row in [(name, 1, seq, 2), (name, 2, 1 + (seq == 1), 1)]]
+    assert_same_rows(found.select("search_term", "rank", "seq", "matched_words"), expected)
+    assert max(sizes) <= len(expected)
