@@ -13,15 +13,20 @@ from pyspark.sql import functions as F
 
 from stallflow.functions.columns import ColumnOrName
 from stallflow.functions.text import fold_case, longest
+from stallflow.operators.ordered import as_of, latest
 from stallflow.operators.substring import with_occurrences
 from stallflow.operators.word_lists import SHOP, list_periods, open_periods
 from stallflow.settings import INLINE_ENTRIES
+from stallflow.sources.scratch import materialize
 
 # Fields are in the order in which entries apply: longest first, then oldest first. Times are epoch microseconds.
 _ENTRY = "struct<shortness: int, valid_from: bigint, opened_seq: bigint, valid_to: bigint, word: string>"
 
 _BETWEEN_LETTERS = r"\P{L}+"
 
+# Masking writes asterisks, which a later entry may then match, so a needle never contains one.
+_ASTERISK = r" *\* *"
+
 # A letter without case that is put in front of every text, as the needle of entries that have no other.
 _ALWAYS = "\N{LATIN LETTER DENTAL CLICK}"
 
@@ -63,21 +68,36 @@ class BanList:
         haystack = F.concat_ws(" ", F.lit(_ALWAYS), fold_case(text))
         if self.whole_words and self._short_list is not None:
             found = self._look_up_letter_runs(rows, haystack)
+        elif self.by_time and self._short_list is None:
+            found = self._look_up_history(rows, haystack, row_id)
         else:
-            # Masking writes asterisks, which a later entry may then match, so a needle never contains one.
-            found = with_occurrences(rows, haystack, self._with_needles(r" *\* *"), row_id)
+            found = with_occurrences(rows, haystack, _with_needles(self._entries, _ASTERISK), row_id)
         in_force = F.filter("occurrences", _in_force_at_row_time) if self.by_time else "occurrences"
         return found.withColumn("candidates", F.array_distinct(F.sort_array(in_force)["word"])).drop("occurrences")
 
     @cached_property
     def _short_list(self) -> list[Row] | None:
         limit = INLINE_ENTRIES.get(self._entries.sparkSession)
-        rows = self._with_needles(_BETWEEN_LETTERS).take(limit + 1)
+        rows = _with_needles(self._entries, _BETWEEN_LETTERS).take(limit + 1)
         return rows if len(rows) <= limit else None
 
-    def _with_needles(self, separator: str) -> DataFrame:
-        piece = longest(F.split(fold_case("word"), separator))
-        return self._entries.withColumn("needle", F.regexp_replace(piece, r"\A\z", _ALWAYS))
+    def _look_up_history(self, rows: DataFrame, haystack: Column, row_id: str) -> DataFrame:
+        """Search for each word once, however often it was banned, and give a row the period in force at its time.
+
+        Rows are known by their time and a hash. Two that agree in both share their candidates, which does no harm.
+        """
+        entries = materialize(self._entries)
+        words = _with_needles(entries.select("word").distinct(), _ASTERISK)
+        keyed = rows.withColumns({"_row": F.xxhash64(row_id), "_time": F.unix_micros("ts")})
+        found = with_occurrences(keyed.select("_row", "_time", haystack.alias("text")), F.col("text"), words, "_row")
+        sightings = materialize(found.selectExpr("_row AS seq", "_time AS ts", "explode(occurrences.word) AS word"))
+        openings = entries.selectExpr("word", "valid_from AS ts", "opened_seq AS seq", "struct(*) AS entry")
+        met = as_of(sightings, openings, ["word"], period=latest("entry"))
+        in_force = met.where("period.valid_from <= ts AND coalesce(period.valid_to > ts, true)")
+        listed = in_force.groupBy(F.col("seq").alias("_row"), F.col("ts").alias("_time"))
+        listed = materialize(listed.agg(F.collect_list("period").alias("occurrences")))
+        occurrences = F.coalesce("occurrences", F.array()).alias("occurrences")
+        return keyed.join(listed, ["_row", "_time"], "left").select(*rows.columns, occurrences)
 
     def _look_up_letter_runs(self, rows: DataFrame, haystack: Column) -> DataFrame:
         """Spark searches a literal map entry by entry, so a hashed ``IN`` list first weeds out the harmless runs."""
@@ -94,6 +114,11 @@ class BanList:
         )
 
 
+def _with_needles(entries: DataFrame, separator: str) -> DataFrame:
+    piece = longest(F.split(fold_case("word"), separator))
+    return entries.withColumn("needle", F.regexp_replace(piece, r"\A\z", _ALWAYS))
+
+
 def _in_force_at_row_time(entry: Column) -> Column:
     time = F.unix_micros("ts")
     return (entry["valid_from"] <= time) & F.coalesce(entry["valid_to"] > time, F.lit(True))
