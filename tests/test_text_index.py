@@ -4,11 +4,13 @@ import json
 from pathlib import Path
 from random import Random
 
+import pytest
+
 from stallflow.operators import postings
 from stallflow.sources.tables import stream_table
 from stallflow.streaming.text_index import TextIndex
 from tests.brute_force.products import best_hits
-from tests.support import assert_same_rows, at, frame, power_cut
+from tests.support import assert_same_rows, at, frame, intermediate_rows, power_cut
 
 
 def records(products: list, first_offset: int = 0) -> list[tuple]:
@@ -79,3 +81,30 @@ def test_documents_are_found_behind_whole_shards_of_broken_records(spark, worksp
         monkeypatch.setattr(postings, name, 2)
     TextIndex(workspace).load(frame(spark, "topic_records", records([*[b"{"] * 99, {"name": "lamp"}])))
     assert_same_rows(search(spark, workspace, ["lamp"]).select("doc_id", "total_hits"), [("shop+0+99", 1)])
+
+
+@pytest.mark.parametrize("rare_holders", [0, 12])
+def test_rare_and_common_words_add_up_to_the_exact_hits_and_ranks(spark, workspace, monkeypatch, rare_holders):
+    for name, value in {"_BLOCK_BITS": 2, "_SHARD_BITS": 4, "_RARE_HOLDERS": rare_holders}.items():
+        monkeypatch.setattr(postings, name, value)
+    random, ranks = Random(1), range(1, 120)
+
+    def text(most: int) -> str:
+        drawn = random.choices(ranks, [1 / rank for rank in ranks], k=random.randint(1, most))
+        return " ".join(f"word{rank}" for rank in drawn)
+
+    products, terms = [{"name": text(6)} for _ in range(400)], [text(most) for most in (2, 4, 30) * 100]
+    for part in range(2):
+        TextIndex(workspace).load(frame(spark, "topic_records", records(products)[part::2]))
+    assert_same_rows(search(spark, workspace, terms, 3), best_hits(by_id(products), terms, 3))
+
+
+def test_the_hits_of_a_common_word_are_counted_once_for_all_terms(spark, workspace, monkeypatch):
+    for name in ("_BLOCK_BITS", "_SHARD_BITS"):
+        monkeypatch.setattr(postings, name, 2)
+    products = [{"name": f"{'lamp' if number % 9 else 'sofa'} model{number}"} for number in range(320)]
+    terms = [f"lamp model{number}" for number in range(320)]
+    TextIndex(workspace).load(frame(spark, "topic_records", records(products)))
+    with intermediate_rows(spark) as sizes:
+        assert_same_rows(search(spark, workspace, terms, 2), best_hits(by_id(products), terms, 2))
+    assert max(sizes) <= 2 * len(terms)
