@@ -1,15 +1,7 @@
 """Chat users' block lists with their past periods, kept current from the stream of block events."""
 
-import json
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from stallflow.functions.times import step_start
 from stallflow.operators import chat
@@ -59,10 +51,8 @@ class BlockLists(StreamJob):
         page = F.unix_micros(step_start("ts", self.page_seconds)).alias("page")
         event = F.array(F.unix_micros("ts"), "seq", F.col("blocks").cast("bigint")).alias("event")
         pages = chat.block_switches(stream).select(*PAIR, page, event).groupBy(*PAIR, "page")
-        updated = pages.applyInPandasWithState(
-            _take_events, f"{_PAGE}, switches string", "events binary", "update", GroupStateTimeout.NoTimeout
-        )
-        return updated.where("switches IS NOT NULL").withColumn("switches", F.from_json("switches", _EVENTS))
+        updated = pages.agg(F.sort_array(F.collect_list("event")).alias("events"))
+        return updated.select(*PAIR, "page", F.filter("events", _is_unlike_the_one_before).alias("switches"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         # Spark commits a partition's state when the partition has been read, so a replayed batch must be read as well.
@@ -104,19 +94,5 @@ def _folded(switches: DataFrame) -> DataFrame:
     return switched_on_periods(switches, PAIR, on="blocks").select(*_PERIOD, F.lit(False).alias("is_void"))
 
 
-def _take_events(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Sort new events into their page, and give its switches if they changed: the events unlike the one before.
-
-    They travel as JSON, because PySpark pads this output with values that no list column accepts.
-    """
-    known = np.frombuffer(state.get[0] if state.exists else b"", np.int64).reshape(-1, 3)
-    events = np.vstack([known, *(event for frame in frames for event in frame["event"])])
-    events = events[np.lexsort((events[:, 1], events[:, 0]))]
-    state.update((events.tobytes(),))
-    before, after = (page[np.diff(page[:, 2], prepend=-1) != 0] for page in (known, events))
-    switches = None if np.array_equal(before, after) else json.dumps(after.tolist())
-    yield pd.DataFrame([(*key, switches)], columns=[*PAIR, "page", "switches"], dtype=object)
-
-
-# Send the state function along with its tasks, so that executors don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+def _is_unlike_the_one_before(event: Column, place: Column) -> Column:
+    return ~event[2].eqNullSafe(F.get("events", place - 1)[2])

@@ -5,11 +5,11 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from stallflow.operators import alerts
+from stallflow.operators import alerts, chat
 from stallflow.operators.alert_groups import Grouping
 from stallflow.operators.word_lists import current_words
 from stallflow.plans.word_lists import banned_words_current
-from stallflow.sources.tables import live_table, stream_table
+from stallflow.sources.tables import live_table, read_table, stream_table
 from stallflow.sources.topics import json_fields
 from stallflow.streaming.alert_messages import AlertMessenger
 from stallflow.streaming.block_lists import BlockLists
@@ -37,6 +37,21 @@ def test_late_block_events_split_and_move_periods_and_only_the_changes_are_store
     assert_same_rows(job.periods().select("sender", "valid_from", "valid_to"), periods)
 
 
+def test_block_lists_equal_the_batch_fold_without_a_python_call_per_pair(spark, inbox, workspace, capsys):
+    random, job = Random(2), BlockLists(workspace, page_seconds=25)
+    for first_seq in (0, 500):
+        drawn = ((random.randrange(40), random.choice(["block", "unblock"]), random.randrange(90)) for _ in range(500))
+        rows = ({"user_id": "ann", "blocked_user_id": str(who), "action": how, "ts": at(t)} for who, how, t in drawn)
+        inbox.add("block_events", events(rows, first_seq))
+        query = job.start(stream_table(spark, inbox.path, "block_events"))
+        query.awaitTermination()
+    folded = chat.block_periods(read_table(spark, inbox.path, "block_events"))
+    assert_same_rows(job.periods(), folded.select(job.periods().columns))
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+
+
 def test_a_late_message_is_judged_from_the_state_when_the_block_log_is_gone(spark, inbox, workspace):
     switches = ({"user_id": "ann", "blocked_user_id": "bob", "action": action} for action in ("block", "unblock"))
     inbox.add("word_updates", [])
