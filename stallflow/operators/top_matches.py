@@ -1,26 +1,40 @@
-"""Exact top-k retrieval over word postings without expanding the longest lists.
+"""Exact top-k retrieval over word postings without joining every query to every posting of its words.
 
-Words are counted once, and those counts decide how every later join and sort on a word is split. All that a query needs
-to know of its long lists fits one row of bounded size, so choosing what to read takes no further join.
+The items are dealt into shards. The heads of a query's lists give a score that its best items must reach, and name the
+shards worth a visit. There the lists are read only as far as that score allows (after Cao and Wang, PODC 2004), and
+only the matches of the best items leave the task.
 
-Nothing is sampled. Many-to-many joins are tiled by the counts. In the others, both sides come straight from a shuffle
-unless a stored table is small enough to broadcast, so adaptive execution splits a hot word, query or item.
+Nothing is sampled. In the joins, both sides come straight from a shuffle unless a stored table is small enough to
+broadcast, so adaptive execution splits a hot word or query.
 """
 
-from dataclasses import dataclass
+import math
+import sys
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from stallflow.functions.columns import with_computed
 from stallflow.operators.ordered import first_rows_per_key
 from stallflow.operators.sizing import is_small
-from stallflow.operators.skew import SLICE, as_tuple, band_count, fan_out, join_tiles, slice_count
+from stallflow.operators.skew import fan_out
+from stallflow.operators.tiles import SHARD, Lists, keys_of, search_tiles
 from stallflow.settings import MIN_SLICE_ROWS
 from stallflow.sources.scratch import materialize
 
-# A spared list costs a probe for every candidate. So only this many of a query's longest lists are considered, and one
-# of them is spared if it holds at least one in this many of their postings.
-_MOST_SPARED = 5
+# A list's head is this many times as long as a result. The rest of the list is its tail.
+_HEAD_RESULTS = 4
+
+# A query is planned from this many of its lists at most, so that its plan fits one row.
+_MOST_PLANNED = 64
+
+# A shard has about this many slices' worth of postings, and a band of its visits at most twice as many rows.
+_SLICES_PER_SHARD = 10
 
 
 def contending_matches(
@@ -31,172 +45,122 @@ def contending_matches(
     ``asked`` has one row per ``query`` and word, and ``postings`` one per word and ``item``. An item's score must be
     the sum of ``factor`` times ``weight``, both positive integers, with ties going to the least item and null last.
 
-    Words that many queries ask for and many items hold would make the join quadratic. So each query's longest lists are
-    spared. They put forward only the items that can win by these lists alone, and are probed for the items that the
-    query's other words put forward. Every item that is returned comes with all of its matches.
+    Words that many queries ask for and many items hold would make the join quadratic. So of a large input, each shard
+    of the items gives a query ``limit`` of them at most. Every item that is returned comes with all of its matches.
     """
     if is_small(asked) and is_small(postings):
         return fan_out(asked, postings, "word", query, item)
-    asked, postings = materialize(asked), materialize(postings)
-    counted = Observation()
-    busy_words = materialize(_busy_words(asked, postings, limit).observe(counted, F.count_if("_is_long").alias("long")))
-    grids = busy_words.select("word", "_rows", "_cols")
-    if not counted.get["long"]:
-        return join_tiles(*(side.join(grids, "word", "left") for side in (asked, postings)), ["word"], query, item)
-
-    # In this form a null item equals itself and sorts last.
-    sized = postings.join(busy_words, "word", "left").withColumn("_item", as_tuple([F.isnull(item), item]))
-    ranked = materialize(_ranked(sized.where("_is_long").drop(item), weight, limit))
-    lists = _LongLists(ranked, query, factor, weight, limit)
-    spared = materialize(lists.spared(asked))
-
-    informed = asked.join(spared.select(query, "_spared"), query, "left")
-    others = informed.where("_spared IS NULL OR NOT array_contains(_spared.word, word)")
-    in_grids = others.join(grids, "word", "left")
-    columns = list(dict.fromkeys(["word", *asked.columns, *postings.columns]))
-    expanded = materialize(join_tiles(in_grids, sized, ["word"], query, item).select(*columns, "_spared", "_item"))
-
-    put_forward = expanded.where("_spared IS NOT NULL").select(query, "_spared", "_item")
-    candidates = put_forward.union(lists.front_runners(spared)).distinct()
-    probed = lists.probe(candidates).withColumn(item, F.col("_item._1"))
-    return expanded.select(columns).union(probed.select(columns))
-
-
-@dataclass(frozen=True)
-class _LongLists:
-    """The postings of the lists that are worth sparing, as :func:`_ranked` gives them."""
-
-    ranked: DataFrame
-    query: str
-    factor: str
-    weight: str
-    limit: int
-
-    def spared(self, asked: DataFrame) -> DataFrame:
-        """Per query: its ``_spared`` rows of ``asked`` and the outlines of their ``_lists``, the longest first."""
-        own = F.struct(*(name for name in asked.columns if name != self.query)).alias("asked")
-        outlined = asked.join(materialize(self._outlines()), "word")
-        outline = F.struct("_length", "word", own, "_rows", "_head", "_tiers")
-        entries = outlined.select(self.query, outline.alias("_list"))
-        longest = first_rows_per_key(entries, [self.query], [F.desc("_list._length"), "_list.word"], _MOST_SPARED)
-        listed = longest.groupBy(self.query).agg(
-            F.sort_array(F.collect_list("_list"), asc=False).alias("_lists"), F.sum("_list._length").alias("_total")
-        )
-        worth_it = F.filter("_lists", lambda entry: entry["_length"] * _MOST_SPARED >= F.col("_total"))
-        return listed.select(self.query, worth_it.alias("_lists")).withColumn("_spared", F.col("_lists.asked"))
-
-    def probe(self, candidates: DataFrame) -> DataFrame:
-        """The matches of each query's ``_item`` in its ``_spared`` lists."""
-        probes = candidates.select(self.query, "_item", F.inline("_spared"))
-        return probes.join(self.ranked.hint("shuffle_hash"), ["word", "_item"])
-
-    def front_runners(self, spared: DataFrame) -> DataFrame:
-        """Each query and its ``_spared`` rows with every ``_item`` that can be among its best by those lists alone.
-
-        An item that is only in the longest list, and not in its head, is beaten by the whole head. So a query that
-        spares one list is done with that head.
-        """
-        heads = spared.select(self.query, "_spared", F.explode(F.col("_lists")[0]["_head"]).alias("_item"))
-        bands = band_count(spared.sparkSession, self.limit * F.pow(2, "_tier"))
-        reads = self._reads(spared.where("size(_spared) > 1")).withColumn("_cols", bands)
-        tiers = self.ranked.select("word", "_tier", "_item", "_place", "_rows", bands.alias("_cols"))
-        read = join_tiles(reads, tiers, ["word", "_tier"], self.query, "_item")
-        return heads.union(read.where("_bound IS NULL OR _place <= _bound").select(heads.columns))
-
-    def _outlines(self) -> DataFrame:
-        """Per word: its ``_length``, the items of its ``_head``, and the first place and size of its few ``_tiers``."""
-        tiers = self.ranked.groupBy("word", "_rows", "_tier").agg(
-            F.min("_place").alias("_first"),
-            F.count("*").alias("_size"),
-            F.collect_list(F.when(F.col("_tier") == 0, F.col("_item"))).alias("_head"),
-        )
-        return tiers.groupBy("word", "_rows").agg(
-            F.sum("_size").alias("_length"),
-            F.flatten(F.collect_list("_head")).alias("_head"),
-            F.sort_array(F.collect_list(F.struct("_tier", "_first", "_size"))).alias("_tiers"),
-        )
-
-    def _thresholds(self, spared: DataFrame) -> DataFrame:
-        """The ``_score`` and the ``_last`` item of each query's best among its heads, which are all of full length."""
-        heads = F.explode(F.array_distinct(F.flatten("_lists._head"))).alias("_item")
-        matches = self.probe(spared.select(self.query, "_spared", heads)).repartition(self.query)
-        contribution = F.col(self.factor).cast("long") * F.col(self.weight)
-        scores = matches.groupBy(self.query, "_item").agg(F.sum(contribution).alias("_score"))
-        best = first_rows_per_key(scores, [self.query], [F.desc("_score"), "_item"], self.limit)
-        return best.where(F.col("rank") == self.limit).select(self.query, "_score", F.col("_item").alias("_last"))
-
-    def _reads(self, spared: DataFrame) -> DataFrame:
-        """The tiers that each query reads, down to a ``_bound`` or else whole (after Cao and Wang, PODC 2004).
-
-        The threshold is divided among the lists by their greatest contributions. An item that exceeds its share in no
-        list can at most tie with it. Where these bounds are weak, it is cheaper to read all lists but the longest.
-        """
-
-        def top_weight(entry: Column) -> Column:
-            return -entry["_tiers"][0]["_first"]["_0"]
-
-        def reads(entry: Column, bound: Column) -> Column:
-            tiers = F.filter(entry["_tiers"], lambda tier: F.isnull(bound) | (tier["_first"] <= bound))
-            fields = entry["word"].alias("word"), entry["_rows"].alias("_rows"), bound.alias("_bound")
-            return F.transform(
-                tiers, lambda tier: F.struct(*fields, tier["_tier"].alias("_tier"), tier["_size"].alias("_size"))
-            )
-
-        def bounded_reads(entry: Column) -> Column:
-            share = F.call_function("div", top_weight(entry).cast("decimal(19)") * F.col("_score"), F.col("_ceiling"))
-            return reads(entry, _place(share, F.col("_last")))
-
-        unbounded = F.lit(None).cast(self.ranked.schema["_place"].dataType)
-        ceiling = _total(F.transform("_lists", lambda entry: top_weight(entry) * entry["asked"][self.factor]))
-        shorter_lists = F.slice("_lists", 2, _MOST_SPARED)
-        ways = {
-            "_bounded": F.flatten(F.transform("_lists", bounded_reads)),
-            "_whole": F.flatten(F.transform(shorter_lists, lambda entry: reads(entry, unbounded))),
-        }
-        bounded, whole = map(F.col, ways)
-        cheaper = F.when(_total(bounded["_size"]) < _total(whole["_size"]), bounded).otherwise(whole)
-        planned = spared.join(self._thresholds(spared), self.query).withColumn("_ceiling", ceiling).withColumns(ways)
-        return planned.select(self.query, "_spared", F.inline(cheaper))
-
-
-def _place(weight: Column, item: Column) -> Column:
-    return as_tuple([-weight.cast("long"), item])
-
-
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0).cast("long"), lambda so_far, number: so_far + number)
-
-
-def _busy_words(asked: DataFrame, postings: DataFrame, limit: int) -> DataFrame:
-    """The words that add more than a task's worth of rows to the join, with the ``_rows`` and ``_cols`` of their tiles.
-
-    A word's list ``_is_long`` if it does so even without its head. It is then sorted in ``_slices``.
+    spark = asked.sparkSession
+    asked, postings = materialize(asked), materialize(postings.dropna(subset="word"))
+    shard_rows = _SLICES_PER_SHARD * MIN_SLICE_ROWS.get(spark)
+    shards = max(math.ceil(postings.count() / shard_rows), spark.sparkContext.defaultParallelism)
+    sharded = postings.withColumn(SHARD, F.pmod(F.xxhash64(item), shards).cast("int"))
+
+    asks = asked.select(F.col(query).alias("query"), "word", F.col(factor).cast("long").alias("factor"))
+    outlined = materialize(asks.join(materialize(_outlines(sharded, item, weight, limit)), "word"))
+    visits = _visits(outlined, materialize(_plans(outlined, shards, limit)))
+    columns = postings.columns
+
+    def search(shard: pa.Table, band: pa.Table) -> pa.Table:
+        return _best_matches(shard.select(columns), band, item, weight, limit)
+
+    fields = [*postings.schema, T.StructField("_query", asked.schema[query].dataType)]
+    best = search_tiles(sharded, visits, search, T.StructType(fields), 2 * shard_rows)
+    same_ask = F.equal_null(query, "_query") & (F.col("word") == F.col("_word"))
+    matches = asked.join(best.withColumnRenamed("word", "_word"), same_ask)
+    return matches.select(*dict.fromkeys(["word", *asked.columns, *columns]))
+
+
+def _outlines(sharded: DataFrame, item: str, weight: str, limit: int) -> DataFrame:
+    """Per word: the shard of each posting of its ``head``, and the top weight of its tail, if any, as ``ceiling``.
+
+    ``weights`` and ``hashes`` stand for its first ``limit`` postings.
     """
-    spark, task_rows = asked.sparkSession, MIN_SLICE_ROWS.get(asked.sparkSession)
-    uses = asked.selectExpr("word", "true AS asks").union(postings.selectExpr("word", "false"))
-    counts = uses.groupBy("word").agg(F.count_if("asks").alias("askers"), F.count_if(~F.col("asks")).alias("length"))
-    askers, length = F.col("askers").cast("double"), F.col("length")
-    return counts.where(askers * length > task_rows).select(
-        "word",
-        band_count(spark, askers).alias("_rows"),
-        band_count(spark, length).alias("_cols"),
-        (askers * (length - limit) > task_rows).alias("_is_long"),
-        F.least(F.ceil(length / task_rows), F.lit(slice_count(spark))).alias("_slices"),
+    depth, rank = _HEAD_RESULTS * limit, F.col("rank")
+    leading = first_rows_per_key(sharded, ["word"], [F.desc(weight), F.asc_nulls_last(item)], depth + 1)
+    first = F.collect_list(F.when(rank <= limit, F.struct(F.col(weight).alias("weight"), F.hash(item).alias("hash"))))
+    return leading.groupBy("word").agg(
+        F.collect_list(F.when(rank <= depth, F.col(SHARD))).alias("head"),
+        F.max(F.when(rank > depth, F.col(weight))).alias("ceiling"),
+        first["weight"].alias("weights"),
+        first["hash"].alias("hashes"),
     )
 
 
-def _ranked(postings: DataFrame, weight: str, limit: int) -> DataFrame:
-    """Add each posting's ``_place`` and ``_tier``. Tier 0 is a list's head, and the others about double in size.
+def _plans(outlined: DataFrame, shards: int, limit: int) -> DataFrame:
+    """For each ``planned`` query: a ``floor`` that ``limit`` items reach, or else 0, and the ``shards`` to visit.
 
-    A list is dealt into slices that are sorted apart, and only their heads are sorted together. Further down, a rank is
-    estimated from that in the slice. Tiers may then overlap, which costs some reading but never loses a posting.
+    Items with one hash count once, which can only lower the floor. An item that is in one tail and in no other list is
+    beaten by that list's head. So the shards of the heads are enough, unless several tails together reach the floor.
     """
-    placed = postings.withColumn("_place", _place(F.col(weight), F.col("_item")))
-    # Rows that come from a join on the word would otherwise keep all its slices in one task.
-    dealt = placed.withColumn(SLICE, F.pmod(F.xxhash64("_item"), "_slices")).repartition("word", SLICE)
-    sliced = dealt.withColumn("_rank", F.row_number().over(Window.partitionBy("word", SLICE).orderBy("_place")))
-    leads = F.col("_rank") <= limit
-    front = sliced.where(leads).withColumn("_rank", F.row_number().over(Window.partitionBy("word").orderBy("_place")))
-    ranked = front.union(sliced.where(~leads).withColumn("_rank", F.col("_rank") * F.col("_slices")))
-    tier = F.ceil(F.log2(F.ceil(F.col("_rank") / limit)))
-    return ranked.withColumn("_tier", tier).drop(SLICE, "_rank", "_slices", "_cols", "_is_long")
+    factor = F.col("factor")
+    leading = first_rows_per_key(outlined, ["query"], [F.desc(factor * F.array_max("weights"))], _MOST_PLANNED)
+    offers = F.arrays_zip(F.transform("weights", lambda weight: weight * factor).alias("scores"), "hashes")
+    summed = leading.withColumn("offers", offers).groupBy("query")
+    summed = summed.agg(
+        F.sort_array(F.flatten(F.collect_list("offers")), asc=False).alias("offers"),
+        F.array_distinct(F.flatten(F.collect_list("head"))).alias("heads"),
+        F.count("*").alias("lists"),
+        F.count("ceiling").alias("tails"),
+        F.sum(factor * F.col("ceiling")).alias("ceiling"),
+    )
+    last_place = F.array_position("offers.hashes", F.get(F.array_distinct("offers.hashes"), limit - 1)).cast("int")
+    floored = with_computed(summed, "floor", F.zeroifnull(F.get("offers.scores", last_place - 1)))
+    goes_everywhere = F.expr("tails > 1 AND ceiling >= floor") | (F.col("lists") == _MOST_PLANNED)
+    visited = F.when(goes_everywhere, F.sequence(F.lit(0), F.lit(shards - 1))).otherwise(F.col("heads"))
+    return floored.select(F.col("query").alias("planned"), "floor", visited.alias("shards"))
+
+
+def _visits(outlined: DataFrame, plans: DataFrame) -> DataFrame:
+    """Each ask for each shard where it may count, with the number of its head's postings there as ``depth``."""
+    shards = F.when(F.isnull("ceiling"), F.array_distinct("head")).otherwise(F.col("shards")).alias("shards")
+    ask = ["query", "word", "factor", "floor"]
+    routed = materialize(outlined.join(plans, F.equal_null("query", "planned")).select(*ask, "head", shards))
+    depth = F.size("head") - F.size(F.array_remove("head", F.col(SHARD)))
+    return routed.withColumn(SHARD, F.explode("shards")).select(*ask, SHARD, depth.alias("depth"))
+
+
+def _best_matches(shard: pa.Table, band: pa.Table, item: str, weight: str, limit: int) -> pa.Table:
+    """The postings by which each ``_query`` matches its best items of a shard, as far as these reach its floor."""
+    words, items = (shard[name].combine_chunks().dictionary_encode("encode") for name in ("word", item))
+    owners = words.indices.to_numpy()
+    numbers = np.argsort(pc.sort_indices(items.dictionary).to_numpy())[items.indices.to_numpy()]
+    rows = np.argsort(keys_of(owners, numbers))
+    lists, weights = Lists(owners[rows], numbers[rows]), shard[weight].to_numpy()[rows]
+
+    asked = pc.index_in(band["word"], words.dictionary).fill_null(-1).to_numpy()
+    queries = band["query"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
+    asks = np.lexsort((band["depth"].to_numpy() - lists.lengths[asked], queries))
+    asks = asks[asked[asks] >= 0]
+    queries, asked = queries[asks], asked[asks]
+    factors, floors, heads = (band[name].to_numpy()[asks] for name in ("factor", "floor", "depth"))
+
+    levels, lightness = np.unique(-weights, return_inverse=True)
+    places = keys_of(owners[rows], lightness)
+    heavy_first = np.argsort(places, kind="stable")
+
+    # A query's longest tail comes first and is never read. An item in no head is put forward by the last tail that
+    # holds it, where it must weigh enough to reach the floor with the top weights of the tails before.
+    tops = weights[heavy_first.take(lists.starts[asked] + heads, mode="clip")]
+    ceilings = factors * tops * (heads < lists.lengths[asked])
+    before = ceilings.cumsum() - ceilings
+    before -= before[np.searchsorted(queries, queries)]
+    too_light = np.searchsorted(levels, (before - floors) // factors, "right")
+    heavy = np.searchsorted(places[heavy_first], keys_of(asked, too_light)) - lists.starts[asked]
+    depths = np.maximum(heads, heavy * (before > 0))
+
+    chosen = [np.empty((2, 0), np.int64)]
+    for found in lists.matches(queries, asked, depths, lists.items[heavy_first]):
+        scores = np.zeros(len(found.items), np.int64)
+        np.add.at(scores, found.candidates, factors[found.asks] * weights[found.postings])
+        order = np.lexsort((-scores, found.queries))
+        leads = np.empty(len(order), bool)
+        leads[order] = np.arange(len(order)) - np.searchsorted(found.queries, found.queries) < limit
+        kept = leads[found.candidates] & (scores[found.candidates] >= floors[found.asks])
+        chosen.append([rows[found.postings[kept]], asks[found.asks[kept]]])
+    postings, visits = np.hstack(chosen)
+    return shard.take(postings).append_column("_query", band["query"].take(visits))
+
+
+# Send the scorer along with its tasks, so that executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -144,6 +144,32 @@ def test_pruned_matches_keep_every_top_item_with_its_whole_score(spark, as_if_hu
     assert pruned.count() < 0.75 * everything.count()
 
 
+def test_many_lists_of_middling_length_are_not_expanded(spark):
+    random = Random(5)
+    items, words = [None, *(f"é{number}" for number in range(1500))], [f"word{number}" for number in range(60)]
+    postings = [
+        (word, item, int(random.paretovariate(2)))
+        for word in words
+        for item in random.sample(items, random.choice([2, 16, 17, 100, 600]))
+    ]
+    asked = [
+        (query, word, random.randint(1, 3))
+        for query in [None, *range(300)]
+        for word in random.sample([*words, "unknown", None], random.choice([1, 2, 3, 6, 40]))
+    ]
+    asked = frame(spark, "query int, word string, times int", asked)
+    postings = frame(spark, "word string, item string, weight int", [*postings, (None, "é1", 99)])
+
+    with spark_settings(spark, {SMALL_INPUT_BYTES.name: 0, MIN_SLICE_ROWS.name: MIN_SLICE_ROWS.default}):
+        in_few_shards = contenders(asked, postings)
+    with spark_settings(spark, {SMALL_INPUT_BYTES.name: 0, MIN_SLICE_ROWS.name: 30}):
+        in_many_shards = contenders(asked, postings)
+    everything = asked.join(postings, "word")
+    for pruned in (in_few_shards, in_many_shards):
+        assert_same_rows(best(pruned), best(everything))
+    assert in_few_shards.count() < 0.05 * everything.count()
+
+
 @pytest.mark.parametrize("queries", [0, 30])
 def test_without_long_lists_every_match_is_returned(spark, as_if_huge, queries):
     asked = frame(spark, "query int, word string, times int", [(query, "short", 1) for query in range(queries)])
