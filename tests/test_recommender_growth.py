@@ -11,7 +11,7 @@ from tests.support import at, events, spark_settings
 CLIENTS, PRODUCTS = 50, 400
 
 
-@pytest.mark.parametrize("name", ["recommendations_stream", "recommendation_backtest"])
+@pytest.mark.parametrize("name", ["recommendations_stream", "recommendation_backtest", "lake_recommender"])
 def test_not_every_client_is_paired_with_every_product(spark, inbox, monkeypatch, name):
     searches = (
         {"endpoint": "/search", "body_client_id": str(client), "search_words": ["lamp", f"m{client}x"], "ts": at(time)}
