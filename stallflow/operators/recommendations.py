@@ -3,16 +3,25 @@
 A match is one combination of search, word, product and tag in which the tag or the product's description contains the
 word, ignoring case. So a description hit counts once per tag, and a product without tags never matches. Matches are
 never listed one by one: they are counted per client and word, and per word and product name, and then multiplied.
+
+A broad word, such as a syllable, occurs in a share of all products, and more searches bring more such words. Even their
+counts per name would outgrow the input, so these are worked out only inside the tasks that use them.
 """
 
+from dataclasses import dataclass
+from functools import cached_property
+from typing import Self
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallflow.functions.columns import empty_frame
 from stallflow.functions.json_values import json_record
 from stallflow.operators.ordered import first_rows, first_rows_per_key
-from stallflow.operators.sizing import reusable, spread
+from stallflow.operators.sizing import is_scan, is_small, reusable, spread
 from stallflow.operators.skew import fan_out, lookup
 from stallflow.operators.substring import with_occurrences
+from stallflow.operators.text_shards import TextShards, lowered, shard_count
 from stallflow.operators.top_matches import contending_matches
 from stallflow.sources.scratch import materialize
 from stallflow.sources.topics import outgoing
@@ -21,6 +30,15 @@ LIST_LENGTH = 10
 
 ENTRY = "rank int, product_name string, match_count bigint, matched_words array<string>"
 
+# Broad words are told from one in this many names, of which they must match at least that many.
+_SAMPLE_ONE_IN = 64
+_LEAST_SIGHTINGS = 4
+
+# Taking a client to a shard of the texts costs about as much as listing this many matches.
+_MATCHES_PER_VISIT = 4
+
+_MATCH = ("word", "product_name", "match_count")
+
 
 def word_counts(searches: DataFrame) -> DataFrame:
     """How many ``times`` each client searched each ``spelling`` of a word."""
@@ -30,28 +48,99 @@ def word_counts(searches: DataFrame) -> DataFrame:
 
 def keyword_matches(counts: DataFrame, products: DataFrame) -> DataFrame:
     """Per searched word, in lower case, and product name: the matching tag positions and products."""
-    words = counts.select(F.lower("spelling").alias("needle")).distinct()
-    lowered = spread(products.where("size(tags) > 0")).select(
-        "seq",
-        F.col("name").alias("product_name"),
-        F.lower("description").alias("description"),
-        F.transform("tags", lambda tag: F.lower(tag)).alias("tags"),
-    )
-    found = with_occurrences(lowered, F.concat_ws(" ", "description", "tags"), words, "seq")
-    in_tags = F.size(F.filter("tags", lambda tag: F.contains(tag, "needle")))
-    positions = F.when(F.contains("description", "needle"), F.size("tags")).otherwise(F.col("in_tags"))
-    return (
-        found.select("product_name", "description", "tags", F.inline("occurrences"))
-        .withColumn("in_tags", in_tags)
-        .withColumn("positions", positions)
-        .groupBy(F.col("needle").alias("word"), "product_name")
-        .agg(
-            F.sum("positions").alias("match_count"),
-            F.sum("in_tags").alias("tag_matches"),
-            F.count_if(F.col("positions") > 0).alias("product_rows"),
-        )
-        .where("match_count > 0")
-    )
+    return _matches_in(counts, _texts(products))
+
+
+def broad_words(counts: DataFrame, products: DataFrame) -> DataFrame:
+    """Each lower-case ``spelling`` whose matches cost more to list than to find in every shard for each of its clients.
+
+    This is judged from a sample of the names. It decides only how a word is matched, and never changes a result.
+    """
+    none = empty_frame(counts.sparkSession, "spelling string")
+    if is_small(counts) and is_small(products):
+        return none
+    texts = _texts(products)
+    sampled = _matches_in(counts, texts.where(F.hash("product_name") % _SAMPLE_ONE_IN == 0))
+    seen = materialize(sampled.groupBy("word").count().where(F.col("count") >= _LEAST_SIGHTINGS))
+    if seen.isEmpty():
+        return none
+    asked = counts.join(seen, F.lower("spelling") == F.col("word")).groupBy("word", "count")
+    costs = asked.agg((F.count_distinct("client_id") * shard_count(texts) * _MATCHES_PER_VISIT).alias("cost"))
+    return materialize(costs.where(F.col("count") * _SAMPLE_ONE_IN > F.col("cost")).selectExpr("word AS spelling"))
+
+
+def words_except(counts: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows of ``counts``, with their ``spelling`` in lower case, unless ``others`` has that spelling."""
+    return counts.withColumn("spelling", F.lower("spelling")).join(others, "spelling", "left_anti")
+
+
+@dataclass(frozen=True)
+class KeywordMatches:
+    """The :func:`keyword_matches` that are ``listed``, and those of ``broad`` words, found in ``products`` on demand.
+
+    A ``name`` here is a struct of the ``product_name``, so that a null name equals itself.
+    """
+
+    listed: DataFrame
+    broad: DataFrame
+    products: DataFrame
+
+    @classmethod
+    def of(cls, counts: DataFrame, products: DataFrame) -> Self:
+        broad = broad_words(counts, products)
+        return cls(keyword_matches(words_except(counts, broad), products), broad, products)
+
+    def best(self, counts: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
+        """:func:`best_per_client`. Of a broad word, only the matches in its clients' best names are listed for it."""
+        if self._shards is None:
+            return best_of_matches(counts, self.listed, limit)
+        listed = self.listed.select(*_MATCH)
+        listed = listed if is_scan(listed) else materialize(listed)
+        broad = self.broad.selectExpr("spelling AS word", "true AS is_broad")
+        askers = counts.join(broad, F.lower("spelling") == F.col("word")).selectExpr("client_id AS query")
+        theirs = counts.join(materialize(askers.distinct()), F.equal_null("client_id", "query"))
+        asks = theirs.groupBy("query", F.lower("spelling").alias("word")).agg(F.sum("times").alias("factor"))
+        best = self._shards.best_matches(asks.join(broad, "word", "left").fillna({"is_broad": False}), listed, limit)
+        return best_of_matches(counts, listed.unionByName(best).union(self._crowded()), limit, is_large=True)
+
+    def in_names(self, names: DataFrame) -> DataFrame:
+        """All matches of each ``name`` of some ``names``."""
+        names = materialize(names.select("name"))
+        listed = _named(self.listed, names).select(*_MATCH)
+        if self._shards is None:
+            return listed
+        return listed.union(_matches_in(self.broad, _named(_texts(self.products), names)).select(*_MATCH))
+
+    def finds(self, tried: DataFrame) -> DataFrame:
+        """Pairs of ``word`` and ``name`` that match, among them all of those ``tried`` that do."""
+        listed = self.listed.select("word", _name())
+        if self._shards is None:
+            return listed
+        pairs = tried.join(self.broad.toDF("word"), "word", "left_semi").select("word", "name")
+        pairs = materialize(pairs.distinct())
+        met = lookup(lowered(_named(_texts(self.products), pairs)), pairs, ["name"], ["seq"], "inner")
+        holds = F.contains("description", "word") | F.exists("tags", lambda tag: F.contains(tag, "word"))
+        return listed.union(met.where(holds).select("word", "name").distinct())
+
+    def totals(self, words: DataFrame) -> DataFrame:
+        """For each ``name`` that one of some ``words`` matches, the ``total`` of those words' positive ``count``."""
+
+        def counted(matches: DataFrame) -> DataFrame:
+            return lookup(matches, words, ["word"], ["product_name"], "inner").select("product_name", "count")
+
+        parts = counted(self.listed)
+        if self._shards is not None:
+            broad = materialize(words.join(self.broad.toDF("word"), "word", "left_semi"))
+            parts = parts.union(self._crowded().join(broad, "word").select(*parts.columns))
+            parts = parts.union(self._shards.totals(broad))
+        return parts.groupBy(_name()).agg(F.sum("count").alias("total"))
+
+    @cached_property
+    def _shards(self) -> TextShards | None:
+        return None if self.broad.isEmpty() else TextShards(_texts(self.products))
+
+    def _crowded(self) -> DataFrame:
+        return _matches_in(self.broad, _texts(self.products).where(self._shards.is_crowded)).select(*_MATCH)
 
 
 def scores(counts: DataFrame, products: DataFrame) -> DataFrame:
@@ -64,19 +153,22 @@ def scores(counts: DataFrame, products: DataFrame) -> DataFrame:
 def best_per_client(counts: DataFrame, products: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
     """Each client's best rows of :func:`scores`, with their ``rank``."""
     counts = reusable(counts)
-    return best_of_matches(counts, keyword_matches(counts, products), limit)
+    return KeywordMatches.of(counts, products).best(counts, limit)
 
 
-def best_of_matches(counts: DataFrame, matches: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
+def best_of_matches(
+    counts: DataFrame, matches: DataFrame, limit: int = LIST_LENGTH, is_large: bool = False
+) -> DataFrame:
     """:func:`best_per_client` from :func:`keyword_matches` that are already known."""
     contenders = contending_matches(
         _by_word(counts),
-        matches.select("word", "product_name", "match_count"),
+        matches.select(*_MATCH),
         query="client_id",
         item="product_name",
         factor="searches",
         weight="match_count",
         limit=limit,
+        is_large=is_large,
     )
     best = first_rows_per_key(_summed(contenders), ["client_id"], _best_first(), limit)
     return best.select("client_id", "rank", "product_name", "match_count", "matched_words", "word_hits")
@@ -103,6 +195,37 @@ def recommendation_records(best: DataFrame, topic: str) -> DataFrame:
     return outgoing(in_order, topic, "client_id", value, order=None, ts=F.current_timestamp())
 
 
+def _texts(products: DataFrame) -> DataFrame:
+    return products.where("size(tags) > 0").select("seq", F.col("name").alias("product_name"), "description", "tags")
+
+
+def _matches_in(counts: DataFrame, texts: DataFrame) -> DataFrame:
+    words = counts.select(F.lower("spelling").alias("needle")).distinct()
+    found = with_occurrences(lowered(spread(texts)), F.concat_ws(" ", "description", "tags"), words, "seq")
+    in_tags = F.size(F.filter("tags", lambda tag: F.contains(tag, "needle")))
+    positions = F.when(F.contains("description", "needle"), F.size("tags")).otherwise(F.col("in_tags"))
+    return (
+        found.select("product_name", "description", "tags", F.inline("occurrences"))
+        .withColumn("in_tags", in_tags)
+        .withColumn("positions", positions)
+        .groupBy(F.col("needle").alias("word"), "product_name")
+        .agg(
+            F.sum("positions").alias("match_count"),
+            F.sum("in_tags").alias("tag_matches"),
+            F.count_if(F.col("positions") > 0).alias("product_rows"),
+        )
+        .where("match_count > 0")
+    )
+
+
+def _name() -> Column:
+    return F.struct("product_name").alias("name")
+
+
+def _named(rows: DataFrame, names: DataFrame) -> DataFrame:
+    return rows.select("*", _name()).join(names.select("name"), "name", "left_semi")
+
+
 def _by_word(counts: DataFrame) -> DataFrame:
     spellings = F.sort_array(F.collect_list(F.struct("spelling", "times")))
     by_word = counts.groupBy("client_id", F.lower("spelling").alias("word"))

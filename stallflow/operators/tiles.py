@@ -32,7 +32,7 @@ _ITEM_BITS = 32
 def search_tiles(
     postings: DataFrame,
     visits: DataFrame,
-    search: Callable[[pa.Table, pa.Table], pa.Table],
+    search: Callable[[pa.Table, pa.Table], pa.Table | None],
     layout: T.StructType | str,
     band_rows: int,
 ) -> DataFrame:
@@ -44,7 +44,8 @@ def search_tiles(
     schema = to_arrow_schema(struct_type(layout) if isinstance(layout, str) else layout)
 
     def search_if_any(shard: pa.Table, band: pa.Table) -> pa.Table:
-        return search(shard, band) if len(shard) else schema.empty_table()
+        found = search(shard, band) if len(shard) and len(band) else None
+        return schema.empty_table() if found is None else found
 
     postings, visits = (side.withColumn(SHARD, F.col(SHARD).cast("long")) for side in (postings, visits))
     bands = F.broadcast(visits.groupBy(SHARD).agg(F.ceil(F.count("*") / band_rows).alias(_BAND)))
@@ -94,7 +95,7 @@ class Lists:
 
         Of an ask's list and its query's candidates, the shorter is looked up in the longer.
         """
-        owners, items = np.divmod(keys, 1 << _ITEM_BITS)
+        owners, items = pairs_of(keys)
         firsts, ends = (np.searchsorted(owners, queries[asks], side) for side in ("left", "right"))
         lengths, counts = self.lengths[words[asks]], ends - firsts
         scanning, scanned = _ranges(asks, self.starts[words[asks]], lengths * (lengths <= counts))
@@ -112,6 +113,11 @@ def keys_of(owners: np.ndarray, items: np.ndarray) -> np.ndarray:
     return owners.astype(np.int64) << _ITEM_BITS | items
 
 
+def pairs_of(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The owners and items from which :func:`keys_of` made these keys."""
+    return keys >> _ITEM_BITS, keys & (1 << _ITEM_BITS) - 1
+
+
 def _distinct(numbers: np.ndarray) -> np.ndarray:
     """The distinct ones of some numbers from 0, in ascending order."""
     in_order = np.sort(numbers)

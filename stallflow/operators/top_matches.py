@@ -10,6 +10,7 @@ broadcast, so adaptive execution splits a hot word or query.
 
 import math
 import sys
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,7 @@ from stallflow.settings import MIN_SLICE_ROWS
 from stallflow.sources.scratch import materialize
 
 # A list's head is this many times as long as a result. The rest of the list is its tail.
-_HEAD_RESULTS = 4
+HEAD_RESULTS = 4
 
 # A query is planned from this many of its lists at most, so that its plan fits one row.
 _MOST_PLANNED = 64
@@ -37,8 +38,29 @@ _MOST_PLANNED = 64
 _SLICES_PER_SHARD = 10
 
 
+class Asks(NamedTuple):
+    """For each ask of a shard: its query's number, its word's list or -1, and the ``factors`` of that list's weights.
+
+    ``floors`` has a score that the query's best items must reach, and ``heads`` the postings that are read in any case.
+    """
+
+    queries: np.ndarray
+    words: np.ndarray
+    factors: np.ndarray
+    floors: np.ndarray
+    heads: np.ndarray
+
+
 def contending_matches(
-    asked: DataFrame, postings: DataFrame, *, query: str, item: str, factor: str, weight: str, limit: int
+    asked: DataFrame,
+    postings: DataFrame,
+    *,
+    query: str,
+    item: str,
+    factor: str,
+    weight: str,
+    limit: int,
+    is_large: bool = False,
 ) -> DataFrame:
     """The join of ``asked`` and ``postings`` on ``word``, less items that can't be among a query's best ``limit``.
 
@@ -47,8 +69,9 @@ def contending_matches(
 
     Words that many queries ask for and many items hold would make the join quadratic. So of a large input, each shard
     of the items gives a query ``limit`` of them at most. Every item that is returned comes with all of its matches.
+    ``is_large`` marks an extract of a large input, whose stored size says little about the size of the join.
     """
-    if is_small(asked) and is_small(postings):
+    if not is_large and is_small(asked) and is_small(postings):
         return fan_out(asked, postings, "word", query, item)
     spark = asked.sparkSession
     asked, postings = materialize(asked), materialize(postings.dropna(subset="word"))
@@ -76,7 +99,7 @@ def _outlines(sharded: DataFrame, item: str, weight: str, limit: int) -> DataFra
 
     ``weights`` and ``hashes`` stand for its first ``limit`` postings.
     """
-    depth, rank = _HEAD_RESULTS * limit, F.col("rank")
+    depth, rank = HEAD_RESULTS * limit, F.col("rank")
     leading = first_rows_per_key(sharded, ["word"], [F.desc(weight), F.asc_nulls_last(item)], depth + 1)
     first = F.collect_list(F.when(rank <= limit, F.struct(F.col(weight).alias("weight"), F.hash(item).alias("hash"))))
     return leading.groupBy("word").agg(
@@ -130,15 +153,27 @@ def _best_matches(shard: pa.Table, band: pa.Table, item: str, weight: str, limit
 
     asked = pc.index_in(band["word"], words.dictionary).fill_null(-1).to_numpy()
     queries = band["query"].combine_chunks().dictionary_encode("encode").indices.to_numpy()
-    asks = np.lexsort((band["depth"].to_numpy() - lists.lengths[asked], queries))
-    asks = asks[asked[asks] >= 0]
-    queries, asked = queries[asks], asked[asks]
-    factors, floors, heads = (band[name].to_numpy()[asks] for name in ("factor", "floor", "depth"))
+    asks = Asks(queries, asked, *(band[name].to_numpy() for name in ("factor", "floor", "depth")))
+    postings, visits = best_postings(lists, weights, asks, limit)
+    return shard.take(rows[postings]).append_column("_query", band["query"].take(visits))
+
+
+def best_postings(lists: Lists, weights: np.ndarray, visits: Asks, limit: int) -> np.ndarray:
+    """The index of the posting and of the ask, for all matches of each query's best items that reach its floor."""
+    asks = np.lexsort((visits.heads - lists.lengths[visits.words], visits.queries))
+    asks = asks[visits.words[asks] >= 0]
+    queries, asked, factors, floors, heads = (values[asks] for values in visits)
 
     levels, lightness = np.unique(-weights, return_inverse=True)
-    places = keys_of(owners[rows], lightness)
+    places = keys_of(np.repeat(np.arange(len(lists.lengths)), lists.lengths), lightness)
     heavy_first = np.argsort(places, kind="stable")
 
+    # A list that could fill the result by itself proves a floor, too.
+    last = weights[heavy_first.take(lists.starts[asked] + limit - 1, mode="clip")] * (lists.lengths[asked] >= limit)
+    proven = np.zeros(len(visits.queries), np.int64)
+    np.maximum.at(proven, queries, factors * last)
+    floors = np.maximum(floors, proven[queries])
+
     # A query's longest tail comes first and is never read. An item in no head is put forward by the last tail that
     # holds it, where it must weigh enough to reach the floor with the top weights of the tails before.
     tops = weights[heavy_first.take(lists.starts[asked] + heads, mode="clip")]
@@ -157,9 +192,8 @@ def _best_matches(shard: pa.Table, band: pa.Table, item: str, weight: str, limit
         leads = np.empty(len(order), bool)
         leads[order] = np.arange(len(order)) - np.searchsorted(found.queries, found.queries) < limit
         kept = leads[found.candidates] & (scores[found.candidates] >= floors[found.asks])
-        chosen.append([rows[found.postings[kept]], asks[found.asks[kept]]])
-    postings, visits = np.hstack(chosen)
-    return shard.take(postings).append_column("_query", band["query"].take(visits))
+        chosen.append([found.postings[kept], asks[found.asks[kept]]])
+    return np.hstack(chosen)
 
 
 # Send the scorer along with its tasks, so that executors don't need this package installed.

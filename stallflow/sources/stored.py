@@ -204,6 +204,11 @@ class TakenEvents:
             self._bitmaps.upsert(self.untaken(events).where(wanted).groupBy(_block()).agg(taken), batch_id)
         return _marked_in(events, self._bitmaps.read_batch(batch_id))
 
+    def taken(self, events: DataFrame, through: int) -> DataFrame:
+        """The events of all batches up to ``through``."""
+        marked = events.select("*", _block()).join(self._bitmaps.read(through), "_block")
+        return marked.where(bitmap_holds("_taken", _bit())).select(*events.columns)
+
 
 def latest_batch_wins(keys: Sequence[str]) -> Merge:
     """The merge that keeps, for each key, the row with the greatest ``batch_id``."""

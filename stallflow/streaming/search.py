@@ -10,6 +10,7 @@ from stallflow.functions.columns import empty_frame, single_row
 from stallflow.functions.times import plus_seconds, step_start
 from stallflow.operators import categories, clients, intake, recommendations
 from stallflow.operators.sizing import reusable, spread
+from stallflow.sources.scratch import materialize
 from stallflow.sources.stored import AppendTable, MergeTable, TakenEvents, UpsertTable
 from stallflow.sources.substring_index import SubstringIndex
 from stallflow.sources.tables import LiveTable
@@ -134,6 +135,9 @@ class LiveRecommendations(StreamJob):
     smaller than all scores. The lists of the clients in a batch are worked out from that, so a name that dropped out of
     a list returns with its full count. A product's text is searched in full once, when it is new. A new word reads
     only those earlier products that an n-gram index names as candidates.
+
+    The matches of :func:`~stallflow.operators.recommendations.broad_words` would outgrow the products themselves, so
+    they are not stored. A batch that touches a client with such a word reads the products' texts instead.
     """
 
     def __init__(
@@ -173,11 +177,9 @@ class LiveRecommendations(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         searched = self._word_counts.upsert(recommendations.word_counts(batch), batch_id)
-        self._match(searched.select(F.lower("spelling").alias("spelling")).distinct(), batch_id)
         touched = searched.select("client_id").distinct()
-        counts = self._word_counts.read(through=batch_id, only=touched)
-        matches = self._matches.read(batch_id, only=counts.select(F.lower("spelling").alias("word")).distinct())
-        best = recommendations.best_of_matches(counts, matches, self.limit)
+        counts = materialize(self._word_counts.read(through=batch_id, only=touched))
+        best = self._matches_for(counts, batch_id).best(counts, self.limit)
         entries = F.collect_list(F.struct("rank", "product_name", "match_count", "matched_words"))
         lists = self._lists.upsert(best.groupBy("client_id").agg(F.sort_array(entries).alias("best")), batch_id)
         changed = lists.join(self._lists.read(through=batch_id - 1, only=touched), lists.columns, "left_anti")
@@ -187,10 +189,21 @@ class LiveRecommendations(StreamJob):
         """Every client's current list, one row per recommendation."""
         return _as_rows(self._lists.read())
 
-    def _match(self, words: DataFrame, batch_id: int) -> None:
-        """Store the matches of all words in the new products, and of the new words in the earlier products."""
-        new_products = self._searched.take(self.products(), batch_id)
-        new_words = self._words.append(words.join(self._words.read(batch_id - 1), "spelling", "left_anti"), batch_id)
+    def _matches_for(self, counts: DataFrame, batch_id: int) -> recommendations.KeywordMatches:
+        """The matches of all words of some clients. Those words count as broad that no batch has chosen to store."""
+        products = self.products()
+        new_products = self._searched.take(products, batch_id)
+        unlisted = recommendations.words_except(counts, self._words.read(batch_id - 1))
+        narrow = recommendations.words_except(unlisted, recommendations.broad_words(unlisted, products))
+        self._match(self._words.append(narrow.select("spelling").distinct(), batch_id), new_products, batch_id)
+        return recommendations.KeywordMatches(
+            self._matches.read(batch_id, only=counts.select(F.lower("spelling").alias("word")).distinct()),
+            materialize(recommendations.words_except(counts, self._words.read(batch_id)).select("spelling").distinct()),
+            self._searched.taken(products, batch_id),
+        )
+
+    def _match(self, new_words: DataFrame, new_products: DataFrame, batch_id: int) -> None:
+        """Store the matches of all stored words in the new products, and of the new words in the earlier products."""
         searches = [(self._words.read(batch_id), new_products)]
         if batch_id > 0 and not new_words.isEmpty():
             searches.append((new_words, self._earlier_candidates(new_words, batch_id)))
