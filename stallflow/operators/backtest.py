@@ -1,11 +1,12 @@
 """Judging keyword recommendations by the searches that came after them."""
 
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallflow.operators.recommendations import LIST_LENGTH, best_of_matches, keyword_matches, word_counts
+from stallflow.operators.recommendations import LIST_LENGTH, KeywordMatches, word_counts
 from stallflow.operators.sizing import reusable
 from stallflow.operators.skew import fan_out, lookup
 from stallflow.sources.scratch import materialize
@@ -20,21 +21,22 @@ def outcomes(searches: DataFrame, products: DataFrame, split: datetime, limit: i
     is_earlier = F.col("ts") < F.lit(split)
     earlier = materialize(word_counts(searches.where(is_earlier)))
     later = materialize(_distinct_words(word_counts(searches.where(~is_earlier))))
-    matches = materialize(keyword_matches(word_counts(searches), products.where(is_earlier)))
-    lists = materialize(best_of_matches(earlier, matches, limit).select("client_id", "rank", "product_name"))
+    searched = earlier.select("client_id", "spelling").union(later)
+    matches = KeywordMatches.of(searched, products.where(is_earlier))
+    matches = replace(matches, listed=materialize(matches.listed))
+    lists = materialize(matches.best(earlier, limit).select("client_id", "rank", "product_name"))
 
     # Wrapped in a struct, a null name equals itself.
     name = F.struct("product_name").alias("name")
-    finds = matches.select("word", name)
-    tried = lookup(later, lists.select("client_id", "rank", name), ["client_id"], ["word"], "inner")
-    own = lookup(reusable(tried), finds, ["word", "name"], ["client_id"], "left_semi").groupBy("client_id")
+    tried = reusable(lookup(later, lists.select("client_id", "rank", name), ["client_id"], ["word"], "inner"))
+    own = lookup(tried, matches.finds(tried), ["word", "name"], ["client_id"], "left_semi").groupBy("client_id")
     own = own.agg(
         F.count_distinct("rank").alias("hits"),
         F.min("rank").alias("first_hit_rank"),
         F.count_distinct("word").alias("covered_words"),
     )
-    popular = F.broadcast(_popular_names(_distinct_words(earlier), matches, limit).select(name))
-    common = lookup(later, materialize(finds.join(popular, "name")), ["word"], ["client_id"], "inner")
+    popular = matches.in_names(_popular_names(earlier, matches, limit))
+    common = lookup(later, materialize(popular.select("word", name)), ["word"], ["client_id"], "inner")
     counts = ("recommended", "hits", "popular_hits")
     return (
         later.groupBy("client_id")
@@ -62,21 +64,27 @@ def _distinct_words(counts: DataFrame) -> DataFrame:
     return counts.select("client_id", F.lower("spelling").alias("word")).distinct()
 
 
-def _popular_names(asked: DataFrame, matches: DataFrame, limit: int) -> DataFrame:
-    """The names that match the most clients.
+def _popular_names(counts: DataFrame, matches: KeywordMatches, limit: int) -> DataFrame:
+    """Each ``name`` of those that match the most clients.
 
-    A name has at most the sum of its words' clients. The names that lead by this bound are counted exactly, and then
-    only those whose bound reaches the least of these counts, so most pairs of client and name are never listed.
+    Its clients with a broad word are ``known`` exactly. Of the others, a name has at most the sum of its words'
+    clients. The names that lead by this bound are counted exactly, and then only those whose bound reaches the least of
+    these counts, so most pairs of client and name are never listed.
     """
+    name = F.struct("product_name").alias("name")
+    known, others = matches.reach(counts)
+    asked = reusable(_distinct_words(others))
 
     def counted(names: DataFrame) -> DataFrame:
-        theirs = reusable(matches.join(names, matches.product_name.eqNullSafe(names.name), "left_semi"))
-        reached = fan_out(asked, theirs, "word", "client_id", "product_name")
-        return reached.groupBy("product_name").agg(F.count_distinct("client_id").alias("clients"))
-
-    asked = reusable(asked)
-    demand = lookup(matches, asked.groupBy("word").count(), ["word"], ["product_name"], "inner")
-    bounds = materialize(demand.groupBy(F.col("product_name").alias("name")).agg(F.sum("count").alias("bound")))
+        names = materialize(names)
+        theirs = reusable(matches.listed.select("word", name).join(names, "name", "left_semi"))
+        reached = fan_out(asked, theirs, "word", "client_id", "name").groupBy("name")
+        more = names.join(reached.agg(F.count_distinct("client_id").alias("more")), "name", "left")
+        return more.select("name", (F.col("known") + F.zeroifnull("more")).alias("clients"))
+
+    demand = lookup(matches.listed, asked.groupBy("word").count(), ["word"], ["product_name"], "inner")
+    parts = demand.select(name, F.lit(0).alias("known"), "count").union(known.select(name, "clients", "clients"))
+    bounds = materialize(parts.groupBy("name").agg(F.sum("known").alias("known"), F.sum("count").alias("bound")))
     (least,) = counted(bounds.orderBy(F.desc("bound"), "name").limit(limit)).agg(F.min("clients")).first()
     contenders = counted(bounds.where(F.col("bound") >= F.lit(least)))
-    return contenders.orderBy(F.desc("clients"), F.asc_nulls_last("product_name")).limit(limit)
+    return contenders.orderBy(F.desc("clients"), F.asc_nulls_last("name.product_name")).limit(limit)

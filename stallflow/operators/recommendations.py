@@ -96,11 +96,7 @@ class KeywordMatches:
             return best_of_matches(counts, self.listed, limit)
         listed = self.listed.select(*_MATCH)
         listed = listed if is_scan(listed) else materialize(listed)
-        broad = self.broad.selectExpr("spelling AS word", "true AS is_broad")
-        askers = counts.join(broad, F.lower("spelling") == F.col("word")).selectExpr("client_id AS query")
-        theirs = counts.join(materialize(askers.distinct()), F.equal_null("client_id", "query"))
-        asks = theirs.groupBy("query", F.lower("spelling").alias("word")).agg(F.sum("times").alias("factor"))
-        best = self._shards.best_matches(asks.join(broad, "word", "left").fillna({"is_broad": False}), listed, limit)
+        best = self._shards.best_matches(self._asks(counts), listed, limit)
         return best_of_matches(counts, listed.unionByName(best).union(self._crowded()), limit, is_large=True)
 
     def in_names(self, names: DataFrame) -> DataFrame:
@@ -122,18 +118,26 @@ class KeywordMatches:
         holds = F.contains("description", "word") | F.exists("tags", lambda tag: F.contains(tag, "word"))
         return listed.union(met.where(holds).select("word", "name").distinct())
 
-    def totals(self, words: DataFrame) -> DataFrame:
-        """For each ``name`` that one of some ``words`` matches, the ``total`` of those words' positive ``count``."""
-
-        def counted(matches: DataFrame) -> DataFrame:
-            return lookup(matches, words, ["word"], ["product_name"], "inner").select("product_name", "count")
+    def reach(self, counts: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Rows that add up to the ``clients`` with a broad word whom a ``product_name`` matches by any of their words.
 
-        parts = counted(self.listed)
-        if self._shards is not None:
-            broad = materialize(words.join(self.broad.toDF("word"), "word", "left_semi"))
-            parts = parts.union(self._crowded().join(broad, "word").select(*parts.columns))
-            parts = parts.union(self._shards.totals(broad))
-        return parts.groupBy(_name()).agg(F.sum("count").alias("total"))
+        With them come the ``counts`` of the other clients, all of whose matches are listed.
+        """
+        if self._shards is None:
+            return empty_frame(counts.sparkSession, "product_name string, clients bigint"), counts
+        asks = materialize(self._asks(counts))
+        crowded = self.listed.where(self._shards.is_crowded).select(*_MATCH).union(self._crowded())
+        in_crowded = asks.join(crowded, "word").groupBy("product_name").agg(F.count_distinct("query"))
+        others = counts.join(materialize(asks.selectExpr("query AS client_id").distinct()), "client_id", "left_anti")
+        return self._shards.reach(asks, self.listed).union(in_crowded), others
+
+    def _asks(self, counts: DataFrame) -> DataFrame:
+        """All words of the clients who have a broad one, as :class:`TextShards` takes them."""
+        broad = self.broad.selectExpr("spelling AS word", "true AS is_broad")
+        askers = counts.join(broad, F.lower("spelling") == F.col("word")).selectExpr("client_id AS query")
+        theirs = counts.join(materialize(askers.distinct()), F.equal_null("client_id", "query"))
+        asks = theirs.groupBy("query", F.lower("spelling").alias("word")).agg(F.sum("times").alias("factor"))
+        return asks.join(broad, "word", "left").fillna({"is_broad": False})
 
     @cached_property
     def _shards(self) -> TextShards | None:

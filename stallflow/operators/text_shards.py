@@ -57,10 +57,6 @@ class TextShards:
         ``asks`` has the ``factor`` of each ``query`` and ``word``. A word that ``is_broad`` visits every shard, and any
         other only those of its ``listed`` matches.
         """
-        homes = materialize(listed.groupBy("word").agg(F.collect_set(self._shard).alias("shards")))
-        shards = F.when(F.col("is_broad"), self._all_shards).otherwise(F.col("shards"))
-        routed = materialize(asks.join(homes, "word", "left").withColumn("shards", shards))
-        visits = routed.withColumn(SHARD, F.explode("shards")).drop("shards")
         layout = f"""
             query {asks.schema["query"].dataType.simpleString()}, product_name string, score bigint,
             matches array<struct<word: string, match_count: bigint>>"""
@@ -68,14 +64,20 @@ class TextShards:
         def search(shard: pa.Table, band: pa.Table) -> pa.Table:
             return _best_names(shard, band, limit)
 
-        found = search_tiles(self._texts, visits, search, layout, self._band_rows)
+        found = search_tiles(self._texts, self._visits(asks, listed), search, layout, self._band_rows)
         best = first_rows_per_key(found, ["query"], [F.desc("score"), F.asc_nulls_last("product_name")], limit)
         return best.select("product_name", F.inline("matches")).distinct()
 
-    def totals(self, words: DataFrame) -> DataFrame:
-        """Rows whose ``count`` adds up, per ``product_name``, to the ``count`` of all ``words`` that match it."""
-        visits = words.select(F.col("word").alias("query"), "count", F.explode(self._all_shards).alias(SHARD))
-        return search_tiles(self._texts, visits, _totals, "product_name string, count bigint", self._band_rows)
+    def reach(self, asks: DataFrame, listed: DataFrame) -> DataFrame:
+        """Rows whose ``clients`` add up, per ``product_name``, to the number of queries in ``asks`` that match it."""
+        layout = "product_name string, clients bigint"
+        return search_tiles(self._texts, self._visits(asks, listed), _reach, layout, self._band_rows)
+
+    def _visits(self, asks: DataFrame, listed: DataFrame) -> DataFrame:
+        homes = materialize(listed.groupBy("word").agg(F.collect_set(self._shard).alias("shards")))
+        shards = F.when(F.col("is_broad"), self._all_shards).otherwise(F.col("shards"))
+        routed = materialize(asks.join(homes, "word", "left").withColumn("shards", shards))
+        return routed.withColumn(SHARD, F.explode("shards")).drop("shards")
 
 
 def lowered(texts: DataFrame) -> DataFrame:
@@ -163,12 +165,14 @@ def _best_names(shard: pa.Table, band: pa.Table, limit: int) -> pa.Table | None:
     )
 
 
-def _totals(shard: pa.Table, band: pa.Table) -> pa.Table:
-    found = _Postings(shard, band["query"])
-    counts, totals = np.zeros(len(found.lists.lengths), np.int64), np.zeros(len(found.names), np.int64)
-    counts[found.asked[found.asked >= 0]] = band["count"].to_numpy()[found.asked >= 0]
-    np.add.at(totals, found.lists.items, np.repeat(counts, found.lists.lengths))
-    return pa.table({"product_name": found.names, "count": totals}).filter(totals > 0)
+def _reach(shard: pa.Table, band: pa.Table) -> pa.Table:
+    found = _Postings(shard, band["word"])
+    lists, clients = np.split(found.lists.items, found.lists.starts[1:]), np.zeros(len(found.names), np.int64)
+    asks = pa.table({"query": band["query"], "word": found.asked}).filter(found.asked >= 0)
+    for words in asks.group_by("query", use_threads=False).aggregate([("word", "list")])["word_list"].to_pylist():
+        # An index that repeats is raised only once.
+        clients[np.concatenate([lists[word] for word in words])] += 1
+    return pa.table({"product_name": found.names, "clients": clients}).filter(clients > 0)
 
 
 # Send the matcher along with its tasks, so that executors don't need this package installed.

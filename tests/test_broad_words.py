@@ -51,12 +51,16 @@ def searches(time: int, first_seq: int) -> list[dict]:
 
 @pytest.fixture
 def written_rows(spark, monkeypatch) -> Iterator[list[int]]:
-    """Takes the paths for large inputs, and notes the number of rows of every table that is written."""
+    """Takes the paths for large inputs, and notes the number of rows of every table that is written.
+
+    The n-gram index is left out: its size follows the texts alone, whatever is searched.
+    """
     sizes, write = [], DataFrameWriter.parquet
 
     def counted(writer: DataFrameWriter, path: str) -> None:
         write(writer, path)
-        sizes.append(sum(pq.read_metadata(file).num_rows for file in Path(path).rglob("*.parquet")))
+        if "product_index" not in Path(path).parts:
+            sizes.append(sum(pq.read_metadata(file).num_rows for file in Path(path).rglob("*.parquet")))
 
     monkeypatch.setattr(DataFrameWriter, "parquet", counted)
     with spark_settings(spark, {SMALL_INPUT_BYTES.name: 0, MIN_SLICE_ROWS.name: 300}):
@@ -71,3 +75,10 @@ def test_the_stream_stores_no_matches_of_syllables_until_many_clients_ask(spark,
         inbox.add("api_requests", asked)
         assert_result("recommendations_stream", JOBS["recommendations_stream"](spark, inbox.path, workspace), inbox)
     assert 0 < max(written_rows) <= MOST_ROWS
+
+
+def test_the_backtest_lists_no_matches_of_syllables(spark, inbox, written_rows):
+    inbox.add("product_events", catalog())
+    inbox.add("api_requests", searches(0, 1) + searches(LATER, 100))
+    assert_result("recommendation_backtest", JOBS["recommendation_backtest"](spark, inbox.path), inbox)
+    assert 0 < max(written_rows) <= MOST_ROWS
