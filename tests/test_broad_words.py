@@ -82,3 +82,11 @@ def test_the_backtest_lists_no_matches_of_syllables(spark, inbox, written_rows):
     inbox.add("api_requests", searches(0, 1) + searches(LATER, 100))
     assert_result("recommendation_backtest", JOBS["recommendation_backtest"](spark, inbox.path), inbox)
     assert 0 < max(written_rows) <= MOST_ROWS
+
+
+def test_the_lake_recommender_lists_no_matches_of_syllables(spark, inbox, written_rows):
+    inbox.add("product_events", catalog())
+    inbox.add("api_requests", searches(0, 1))
+    inbox.add("word_updates", [])
+    assert_result("lake_recommender", JOBS["lake_recommender"](spark, inbox.path), inbox)
+    assert 0 < max(written_rows) <= MOST_ROWS
