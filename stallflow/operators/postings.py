@@ -23,7 +23,7 @@ from stallflow.functions.columns import with_computed
 from stallflow.functions.text import tokens
 from stallflow.operators.sizing import reusable
 from stallflow.operators.skew import lookup
-from stallflow.operators.tiles import CHUNK_MATCHES, SHARD, Lists, Matches, keys_of, search_tiles
+from stallflow.operators.tiles import CHUNK_MATCHES, SHARD, Lists, Matches, keys_of, search_tiles, sweep_tiles
 from stallflow.sources.scratch import materialize
 
 POSTING_BLOCK = """
@@ -47,9 +47,10 @@ _BLOCK_BITS = 8
 _SHARD_BITS = 9
 _SHARD_WORDS = 1 << 22
 
-# A task scores a shard against about this many queries at most. Sets of common words cost more, and count as many.
+# A task holds about this many queries at most. A set of common words keeps its results between shards, so it counts
+# as several.
 _BAND_QUERIES = 1 << 20
-_QUERIES_PER_SET = 16
+_QUERIES_PER_SET = 4
 
 # A word is common if more than this many documents hold it.
 _RARE_HOLDERS = 256
@@ -161,6 +162,9 @@ def best_documents(
     def by_common_words(postings: pa.Table, band: pa.Table) -> pa.Table:
         return _Shard(postings, weight, limit).by_common_words(band, count_hits)
 
+    def merge(found: pa.Table) -> pa.Table:
+        return _merged(found, limit)
+
     plans = materialize(_plans(queries, vocabulary))
     visits = plans.select("query", "words", F.explode("shards").alias(SHARD))
     own = _gathered(search_tiles(blocks, visits, by_rare_words, _FOUND, _BAND_QUERIES), limit)
@@ -172,10 +176,9 @@ def best_documents(
     pending = begun.where("size(common) > 0" if count_hits else "is_open")
     sets = pending.groupBy("common").agg(F.max("is_open").alias("is_open"))
     sets = materialize(sets.withColumn("query", F.monotonically_increasing_id()))
-    all_shards = F.sequence(F.lit(0), F.lit(last_block // shard_blocks))
-    visits = sets.withColumnRenamed("common", "words").withColumn(SHARD, F.explode(all_shards))
     band_sets = math.ceil(_BAND_QUERIES / _QUERIES_PER_SET)
-    shared = _gathered(search_tiles(blocks.where("is_common"), visits, by_common_words, _FOUND, band_sets), limit)
+    asked = sets.withColumnRenamed("common", "words")
+    shared = _gathered(sweep_tiles(blocks.where("is_common"), asked, by_common_words, merge, _FOUND, band_sets), limit)
     shared = shared.join(sets, "query").selectExpr("common", "hits AS more_hits", "entries AS more_entries")
     best = _ranked(lookup(begun, shared, ["common"], ["query"]), limit)
     return best if count_hits else best.drop("total_hits")
@@ -239,6 +242,28 @@ def _with_leading(rows: DataFrame, entries: Column, limit: int) -> DataFrame:
     return in_order.withColumn("entries", F.filter("_sorted", leads)).drop("_sorted")
 
 
+def _leads(queries: np.ndarray, behind: np.ndarray, segments: np.ndarray, limit: int) -> np.ndarray:
+    """Which entries :func:`_with_leading` would keep, of some that are sorted by query and then best first."""
+    places, last = np.arange(len(queries)), queries.searchsorted(queries) + limit - 1
+    earlier = np.maximum(places - limit, 0)
+    is_spare = (behind[earlier] == behind) & (segments[earlier] == segments)
+    return (places <= last) | (behind == behind.take(last, mode="clip")) & ~is_spare
+
+
+def _merged(found: pa.Table, limit: int) -> pa.Table:
+    """:func:`_gathered` within one task."""
+    queries, owners = np.unique(found["query"].to_numpy(), return_inverse=True)
+    hits, listed = np.zeros(len(queries), np.int64), found["entries"].combine_chunks()
+    np.add.at(hits, owners, found["hits"].to_numpy())
+    entries, owners = listed.flatten(), owners[listed.value_parent_indices().to_numpy()]
+    behind, numbers, segments = (entries.field(name).to_numpy() for name in ("behind", "number", "segment"))
+    order = np.lexsort((numbers, behind, owners))
+    kept = order[_leads(owners[order], behind[order], segments[order], limit)]
+    offsets = owners[kept].searchsorted(np.arange(len(queries) + 1)).astype(np.int32)
+    best = pa.ListArray.from_arrays(offsets, entries.take(kept))
+    return pa.table({"query": queries, "hits": hits, "entries": best})
+
+
 class _Shard:
     """The posting blocks of one tile as flat arrays. An item is a document's place in the shard."""
 
@@ -317,11 +342,7 @@ class _Shard:
         scores, matched = np.bincount(found.candidates, self.weights[found.postings]), np.bincount(found.candidates)
         behind = -scores.round(SCORE_DECIMALS)
         order = np.lexsort((behind, queries))
-        behind, segments = behind[order], self.segments[items[order]]
-        places, last = np.arange(len(order)), queries.searchsorted(queries) + self.limit - 1
-        earlier = np.maximum(places - self.limit, 0)
-        is_spare = (behind[earlier] == behind) & (segments[earlier] == segments)
-        kept = order[(places <= last) | (behind == behind.take(last, mode="clip")) & ~is_spare]
+        kept = order[_leads(queries, behind[order], self.segments[items[order]], self.limit)]
         return queries[kept], items[kept], scores[kept], matched[kept]
 
     def _found(self, band: pa.Table, hits: np.ndarray, best: list[tuple[np.ndarray, ...]]) -> pa.Table:

@@ -3,24 +3,28 @@
 A shard holds all postings of some items, so one task can give an item its whole score. Queries visit shards.
 """
 
+import math
 import sys
 from collections.abc import Callable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from stallflow.functions.columns import empty_frame
 from stallflow.functions.json_values import struct_type
 from stallflow.operators.skew import slice_count
 from stallflow.sources.scratch import materialize
 
 SHARD = "_shard"
 _BAND = "_band"
+_LANE = "_lane"
 
 # A task works on about this many matches at a time.
 CHUNK_MATCHES = 1 << 17
@@ -56,6 +60,54 @@ def search_tiles(
     return materialize(left.cogroup(right).applyInArrow(search_if_any, layout))
 
 
+def sweep_tiles(
+    postings: DataFrame,
+    queries: DataFrame,
+    search: Callable[[pa.Table, pa.Table], pa.Table],
+    merge: Callable[[pa.Table], pa.Table],
+    layout: str,
+    band_rows: int,
+) -> DataFrame:
+    """:func:`search_tiles` for stored ``queries`` that all visit every shard.
+
+    A task keeps one band while the shards of a lane pass by, and lets ``merge`` condense its results after each. There
+    are only as many lanes as keep the cores busy, so what a query sends and gets back doesn't grow with the shards.
+    """
+    bands = math.ceil(queries.count() / band_rows)
+    if not bands:
+        return empty_frame(queries.sparkSession, layout)
+    lanes = math.ceil(queries.sparkSession.sparkContext.defaultParallelism / bands)
+    of_postings, of_queries = postings.columns, queries.columns
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        band = found = None
+        for shard, runs in groupby(_runs(batches), lambda run: run[SHARD][0].as_py()):
+            rows = pa.Table.from_batches(list(runs))
+            if shard < 0:
+                band = rows.select(of_queries)
+            elif band is not None:
+                more = search(rows.select(of_postings), band)
+                found = more if found is None else merge(pa.concat_tables([found, more]))
+        if found is not None:
+            yield from found.combine_chunks().to_batches()
+
+    def each(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    copies = postings.withColumn(_BAND, each(bands)).withColumn(_LANE, F.pmod(SHARD, lanes))
+    dealt = queries.withColumn(_LANE, each(lanes)).withColumn(_BAND, F.pmod(F.xxhash64("query"), bands))
+    both = copies.unionByName(dealt.withColumn(SHARD, F.lit(-1)), allowMissingColumns=True)
+    tasks = both.repartitionById(bands * lanes, (F.col(_BAND) * lanes + F.col(_LANE)).cast("int"))
+    return materialize(tasks.sortWithinPartitions(SHARD).mapInArrow(sweep, layout))
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches in the order of their shards, cut wherever the shard changes."""
+    for batch in batches:
+        _, starts, sizes = np.unique(batch[SHARD].to_numpy(), return_index=True, return_counts=True)
+        yield from map(batch.slice, starts, sizes)
+
+
 class Matches(NamedTuple):
     """Candidates sorted by ``queries`` and ``items``, and the index of each match's ask, posting and candidate."""
 

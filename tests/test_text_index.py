@@ -1,6 +1,7 @@
 """The stored full-text index. Its products are made up, and some values are broken on purpose."""
 
 import json
+from itertools import combinations
 from pathlib import Path
 from random import Random
 
@@ -108,3 +109,16 @@ def test_the_hits_of_a_common_word_are_counted_once_for_all_terms(spark, workspa
     with intermediate_rows(spark) as sizes:
         assert_same_rows(search(spark, workspace, terms, 2), best_hits(by_id(products), terms, 2))
     assert max(sizes) <= 2 * len(terms)
+
+
+def test_sets_of_common_words_do_not_get_results_from_every_shard(spark, workspace, monkeypatch):
+    for name, value in {"_BLOCK_BITS": 2, "_SHARD_BITS": 2, "_RARE_HOLDERS": 0}.items():
+        monkeypatch.setattr(postings, name, value)
+    random, words = Random(2), [f"word{number}" for number in range(20)]
+    products = [{"name": " ".join(random.choices(words, k=random.randint(1, 3)))} for _ in range(320)]
+    terms = list(map(" ".join, combinations(words, 2)))
+    for part in range(2):
+        TextIndex(workspace).load(frame(spark, "topic_records", records(products)[part::2]))
+    with intermediate_rows(spark) as sizes:
+        assert_same_rows(search(spark, workspace, terms, 2), best_hits(by_id(products), terms, 2))
+    assert max(sizes) <= spark.sparkContext.defaultParallelism * len(terms)
