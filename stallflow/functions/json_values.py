@@ -7,7 +7,7 @@ Where a helper takes a ``path`` of member names, it works on that member without
 
 from collections.abc import Mapping
 from functools import cache, reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -215,8 +215,14 @@ def typed_members(value: ColumnOrName, schema: T.StructType | str, *path: str) -
 
 def with_members(value: ColumnOrName, replacements: Mapping[str, Column]) -> Column:
     """The members of an object, as a map, with some replaced by other variants. SQL null removes a member."""
+    return replaced(members(value), replacements)
+
+
+def replaced(entries: Column, replacements: Mapping[str, Column]) -> Column:
+    """:func:`with_members` for an object whose :func:`members` are at hand."""
     names = F.lit(list(replacements))
-    kept = F.map_filter(members(value), lambda name, _: ~F.array_contains(names, name))
+    # Inside a lambda, plain comparisons are far cheaper than array_contains.
+    kept = F.map_filter(entries, lambda name, _: reduce(and_, (name != other for other in replacements)))
     added = F.map_filter(F.map_from_arrays(names, F.array(*replacements.values())), lambda _, item: F.isnotnull(item))
     return F.map_concat(kept, added)
 

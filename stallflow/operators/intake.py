@@ -31,7 +31,8 @@ def request_client() -> Column:
 
 def validate_searches(requests: DataFrame) -> DataFrame:
     """Every single-term search with its ``status``; the fields of its record are null unless it is accepted."""
-    client, term = non_empty(stripped("id_client")), non_empty(stripped("word_search"))
+    requests = with_computed(requests, "_stated", F.array(stripped("id_client"), stripped("word_search")))
+    client, term = (non_empty(F.get("_stated", index)) for index in range(2))
     status = F.when(F.isnull(client), "no_client").when(F.isnull(term), "no_term").otherwise(ACCEPTED)
     fields = {
         "message_id": stable_id("search", "seq"),

@@ -3,6 +3,7 @@
 Files are rows of ``file_path``, ``file_name`` (the path inside the drop folder), ``modified_at`` and ``content``.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stallflow.functions import json_values as J
 from stallflow.functions import product_fields as repair
-from stallflow.functions.columns import with_computed
+from stallflow.functions.columns import let, with_computed
 from stallflow.functions.times import time_or_now
 from stallflow.schemas import SHOP_PRODUCT
 
@@ -23,6 +24,13 @@ TOO_LARGE = "too_large"
 
 PRODUCT_ID = ("file_path", "item_no")
 
+# Gives a product's member of some name, as a variant.
+Member = Callable[[str], Column]
+
+
+def _member(name: str) -> Column:
+    return J.member("product", name)
+
 
 def audit(files: DataFrame, processed_suffix: str = PROCESSED_SUFFIX) -> DataFrame:
     """Add each file's ``status`` and, if it can be published, its product objects as ``items``.
@@ -66,13 +74,13 @@ def with_products(audited: DataFrame) -> DataFrame:
     return exploded.select(*kept, "item_no", "item.*")
 
 
-def repaired_times(now: datetime | None = None) -> dict[str, Column]:
+def repaired_times(now: datetime | None = None, member: Member = _member) -> dict[str, Column]:
     now_ms = F.unix_millis(time_or_now(now))
-    return {name: repair.epoch_millis(_member(name), now_ms) for name in ("created_at", "updated_at")}
+    return {name: repair.epoch_millis(member(name), now_ms) for name in ("created_at", "updated_at")}
 
 
-def repaired_price_and_stock() -> dict[str, Column]:
-    price, stock = _member("price"), _member("stock")
+def repaired_price_and_stock(member: Member = _member) -> dict[str, Column]:
+    price, stock = member("price"), member("stock")
     return {
         "amount": repair.amount(price),
         "currency": repair.currency(price),
@@ -104,30 +112,33 @@ def record_key() -> Column:
 def repaired_json(now: datetime | None = None) -> Column:
     """The repaired product as JSON text. Members that need no repair, unknown ones too, pass through."""
     null, empty_array, empty_object = (F.parse_json(F.lit(text)) for text in ("null", "[]", "{}"))
-    values = {name: value.cast("variant") for name, value in repaired_price_and_stock().items()}
-
-    def as_object(name: str) -> Column:
-        return F.when(J.is_object(_member(name)), _member(name)).otherwise(empty_object)
-
-    price = {"amount": values["amount"], "currency": F.coalesce(values["currency"], null)}
-    stock = {"available": values["available"], "reserved": values["reserved"]}
-    repaired = {
-        **{name: F.coalesce(time.cast("variant"), null) for name, time in repaired_times(now).items()},
-        "price": F.to_variant_object(J.with_members(as_object("price"), price)),
-        "stock": F.to_variant_object(J.with_members(as_object("stock"), stock)),
-        "tags": repair.tag_list(_member("tags"), F.col("product_json")).cast("variant"),
-        "images": F.when(J.is_array(_member("images")), _member("images")).otherwise(empty_array),
-        "specifications": as_object("specifications"),
-    }
-    present = {name: F.when(F.isnotnull(_member(name)), value) for name, value in repaired.items()}
-    return F.to_json(J.with_members("product", present))
+
+    # Each read of a variant's member copies it, so the product is taken apart only once.
+    def from_members(members: Column) -> Column:
+        def member(name: str) -> Column:
+            return F.try_element_at(members, F.lit(name))
+
+        def as_object(name: str) -> Column:
+            return F.when(J.is_object(member(name)), member(name)).otherwise(empty_object)
+
+        values = {name: value.cast("variant") for name, value in repaired_price_and_stock(member).items()}
+        price = {"amount": values["amount"], "currency": F.coalesce(values["currency"], null)}
+        stock = {"available": values["available"], "reserved": values["reserved"]}
+        repaired = {
+            **{name: F.coalesce(time.cast("variant"), null) for name, time in repaired_times(now, member).items()},
+            "price": F.to_variant_object(J.with_members(as_object("price"), price)),
+            "stock": F.to_variant_object(J.with_members(as_object("stock"), stock)),
+            "tags": repair.tag_list(member("tags"), F.col("product_json")).cast("variant"),
+            "images": F.when(J.is_array(member("images")), member("images")).otherwise(empty_array),
+            "specifications": as_object("specifications"),
+        }
+        present = {name: F.when(F.isnotnull(member(name)), value) for name, value in repaired.items()}
+        return J.replaced(members, present)
+
+    return F.to_json(let(J.members("product"), from_members))
 
 
 def schema_violations(shop_products: DataFrame, schema: str = SHOP_PRODUCT) -> DataFrame:
     """One row per place where a product, before repair, breaks the registered schema."""
     found = with_computed(shop_products, "violations", J.schema_violations("product", J.struct_type(schema)))
     return found.select(*PRODUCT_ID, F.inline("violations"))
-
-
-def _member(name: str) -> Column:
-    return J.member("product", name)

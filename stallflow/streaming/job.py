@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallflow.functions.columns import bitmap_holds
+from stallflow.operators.sizing import is_small, spread
 from stallflow.operators.topic_logs import OFFSET_BLOCK, distinct_records, offset_bit, offset_block
+from stallflow.schemas import POSITION
 from stallflow.sources.folder import Folder
 from stallflow.sources.scratch import scratch_scope
 from stallflow.sources.stored import MergeTable
@@ -93,6 +95,11 @@ class ConsumedOffsets:
         bitmaps = self._bitmaps.upsert(blocks.agg(F.bitmap_construct_agg(offset_bit()).alias("consumed")), batch_id)
         return bitmaps.select(*OFFSET_BLOCK)
 
+    def count(self, batch_id: int) -> int:
+        """How many distinct positions a batch has marked."""
+        (positions,) = self._bitmaps.read_batch(batch_id).agg(F.zeroifnull(F.sum(F.bitmap_count("consumed")))).first()
+        return positions
+
     def unconsumed(self, log: DataFrame, through: int, blocks: DataFrame | None = None) -> DataFrame:
         """The records that no batch up to ``through`` held. Pass their ``blocks`` if these are known."""
         if through < 0:
@@ -116,7 +123,10 @@ class LogConsumer(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         blocks = self._consumed.mark(batch, batch_id)
-        self.consume(self._consumed.unconsumed(distinct_records(batch), batch_id - 1, blocks), batch_id)
+        # Two counts can show that a large batch holds no copies, which spares shuffling and sorting its values.
+        is_distinct = not is_small(batch) and self._consumed.count(batch_id) == batch.count()
+        records = spread(batch, *POSITION) if is_distinct else distinct_records(batch)
+        self.consume(self._consumed.unconsumed(records, batch_id - 1, blocks), batch_id)
 
 
 @contextmanager
