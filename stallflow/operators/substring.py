@@ -1,7 +1,8 @@
 """Finds which of many needles each text contains, without testing every pair.
 
 Spark has no search for many strings at once. Needles up to ``BROADCAST_CHARACTERS`` are sent to the texts and found in
-one pass by an Aho-Corasick automaton, with no shuffle. More needles than that are joined to the texts' vocabulary.
+one pass by an Aho-Corasick automaton, with no shuffle. Of more needles than that, the shortest still go this way, since
+they match the most. The others are joined to the texts' vocabulary, and no piece of text shorter than they is shuffled.
 """
 
 from collections.abc import Callable, Iterator
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stallflow.functions.columns import with_computed
+from stallflow.functions.columns import let, with_computed
 from stallflow.functions.text import longest
 from stallflow.operators.sizing import reusable
 from stallflow.operators.skew import lookup
@@ -21,6 +22,9 @@ from stallflow.settings import BROADCAST_CHARACTERS
 # In the join, longer needles are looked up by this many characters and then checked in full.
 _ANCHOR_LENGTH = 16
 
+_TEXT_ID = "_text_id"
+_CANDIDATES = "_candidates"
+
 
 def with_occurrences(rows: DataFrame, text: Column, needles: DataFrame, row_id: str) -> DataFrame:
     """Add ``occurrences``: as structs in any order, the rows of ``needles`` whose ``needle`` occurs in ``text``.
@@ -32,11 +36,31 @@ def with_occurrences(rows: DataFrame, text: Column, needles: DataFrame, row_id:
     if all_or_none.num_rows:
         return with_computed(rows, "occurrences", _automaton_search(needles, all_or_none)(text))
 
-    texts = rows.select(row_id, text.alias("text"))
-    pairs = _vocabulary_join(texts, needles.select("needle").distinct(), row_id)
-    found = lookup(pairs, needles, ["needle"], [row_id], "inner").groupBy(row_id)
-    listed = found.agg(F.collect_list(F.struct(*needles.columns)).alias("occurrences"))
-    return rows.join(listed, row_id, "left").withColumn("occurrences", F.coalesce("occurrences", F.array()))
+    needles = reusable(needles)
+    shortest = _shortest_joined(needles)
+    is_joined = F.length(_anchor()) >= shortest
+    keyed = rows.withColumn(_TEXT_ID, F.xxhash64(row_id))
+    listed = _vocabulary_join(keyed.select(_TEXT_ID, text.alias("text")), needles.where(is_joined), shortest)
+    candidates = F.coalesce(_CANDIDATES, F.array())
+    found = let(text, lambda whole: F.filter(candidates, lambda candidate: F.contains(whole, candidate["needle"])))
+    if (short := needles.where(~is_joined).toArrow()).num_rows:
+        found = F.concat(found, _automaton_search(needles, short)(text))
+    return with_computed(keyed.join(listed, _TEXT_ID, "left"), "occurrences", found).drop(_TEXT_ID, _CANDIDATES)
+
+
+def _anchor() -> Column:
+    return F.substring(longest(F.split("needle", " ")), 1, _ANCHOR_LENGTH)
+
+
+def _shortest_joined(needles: DataFrame) -> int:
+    """The length of anchor from which needles are joined. All with a shorter anchor fit a broadcast together."""
+    room = BROADCAST_CHARACTERS.get(needles.sparkSession)
+    sizes = needles.groupBy(F.length(_anchor()).alias("length")).agg(F.sum(F.length("needle")).alias("characters"))
+    for length, characters in sorted(sizes.dropna().collect()):
+        room -= characters
+        if room < 0:
+            return length
+    return _ANCHOR_LENGTH
 
 
 def _automaton_search(needles: DataFrame, table: pa.Table) -> Callable[[Column], Column]:
@@ -57,25 +81,27 @@ def _automaton_search(needles: DataFrame, table: pa.Table) -> Callable[[Column],
     return F.arrow_udf(search, T.ArrayType(needles.schema))
 
 
-def _vocabulary_join(texts: DataFrame, needles: DataFrame, row_id: str) -> DataFrame:
-    """The pairs of ``row_id`` and ``needle``, for two sides that are both large.
+def _vocabulary_join(texts: DataFrame, needles: DataFrame, shortest: int) -> DataFrame:
+    """Per text, the rows of ``needles`` that may occur in it, for two large sides and no anchor below ``shortest``.
 
     The part of a needle between spaces can only occur inside one space-separated chunk of a text. So the fragments of
     the distinct chunks, of which there are far fewer than there is text, are equi-joined to those parts. That leaves a
-    few candidates per text, and only they are compared with the whole text.
+    few candidates per text, and only they need comparing with the whole text. Hashes that collide merely add some.
     """
-    anchors = needles.select("needle", F.substring(longest(F.split("needle", " ")), 1, _ANCHOR_LENGTH).alias("anchor"))
-    chunks = texts.select(row_id, F.explode(F.array_distinct(F.split("text", " "))).alias("chunk"))
+    entries = needles.groupBy("needle").agg(F.sort_array(F.collect_list(F.struct(*needles.columns))).alias("entries"))
+    anchors = entries.select(F.xxhash64(_anchor()).alias("anchor"), "entries")
+    chunks = texts.select(_TEXT_ID, F.explode(F.array_distinct(F.split("text", " "))).alias("chunk"))
+    chunks = chunks.where(F.length("chunk") >= shortest)
     chunk_id = F.xxhash64("chunk").alias("chunk_id")
-    from_each_position = F.regexp_extract_all("chunk", F.lit(f"(?s)(?=(.{{1,{_ANCHOR_LENGTH}}}))"), 1)
+    from_each_position = F.regexp_extract_all("chunk", F.lit(f"(?s)(?=(.{{{shortest},{_ANCHOR_LENGTH}}}))"), 1)
     fragments = (
         chunks.select("chunk")
         .distinct()
         .select(chunk_id, F.explode(from_each_position).alias("tail"))
-        .withColumn("length", F.explode(F.sequence(F.lit(1), F.length("tail"))))
-        .select("chunk_id", F.left("tail", "length").alias("anchor"))
+        .withColumn("length", F.explode(F.sequence(F.lit(shortest), F.length("tail"))))
+        .select("chunk_id", F.xxhash64(F.left("tail", "length")).alias("anchor"))
     )
-    in_chunks = lookup(fragments, anchors, ["anchor"], ["chunk_id"], "inner").select("chunk_id", "needle").distinct()
-    in_texts = lookup(chunks.select(row_id, chunk_id), reusable(in_chunks), ["chunk_id"], [row_id], "inner")
-    candidates = in_texts.select(row_id, "needle").repartition(row_id).distinct()
-    return texts.join(candidates, row_id).where(F.contains("text", "needle")).select(row_id, "needle")
+    in_chunks = lookup(fragments, anchors, ["anchor"], ["chunk_id"], "inner").select("chunk_id", "entries").distinct()
+    in_texts = lookup(chunks.select(_TEXT_ID, chunk_id), reusable(in_chunks), ["chunk_id"], [_TEXT_ID], "inner")
+    candidates = in_texts.select(_TEXT_ID, "entries").repartition(_TEXT_ID).distinct()
+    return candidates.groupBy(_TEXT_ID).agg(F.flatten(F.collect_list("entries")).alias(_CANDIDATES))

@@ -91,7 +91,8 @@ def contending_matches(
     best = search_tiles(sharded, visits, search, T.StructType(fields), 2 * shard_rows)
     same_ask = F.equal_null(query, "_query") & (F.col("word") == F.col("_word"))
     matches = asked.join(best.withColumnRenamed("word", "_word"), same_ask)
-    return matches.select(*dict.fromkeys(["word", *asked.columns, *columns]))
+    # Even a hot query has few matches left, so one shuffle can serve both to sum and to rank them.
+    return matches.select(*dict.fromkeys(["word", *asked.columns, *columns])).repartition(query)
 
 
 def _outlines(sharded: DataFrame, item: str, weight: str, limit: int) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallflow import topic_names
+from stallflow.functions.columns import empty_frame
 from stallflow.operators import backtest, intake, recommendations, search_sketches, serving, word_graph
 from stallflow.operators.sizing import reusable
 from stallflow.operators.topic_logs import of_topics
@@ -82,8 +83,10 @@ def lake_recommender(
     workspace = workspace or Workspace.scratch(spark)
     lake = Folder(spark, lake_root) if lake_root else workspace.lake
     products, searches = LakeTable(lake / "products", _LAKE_PRODUCT), LakeTable(lake / "keyword_searches", _LAKE_SEARCH)
-    allowed = reusable(read_allowed_products(spark, data_dir))
-    withdrawn = workspace.save("withdrawn_products", products.read().select("seq").join(allowed, "seq", "left_anti"))
+    allowed, landed = read_allowed_products(spark, data_dir), empty_frame(spark, "seq bigint")
+    if products.has_days():
+        allowed, landed = reusable(allowed), products.read().select("seq")
+    withdrawn = workspace.save("withdrawn_products", landed.join(allowed, "seq", "left_anti"))
     products.append_missing(allowed, "seq")
     searches.append_missing(_keyword_searches(spark, data_dir), "seq")
     version = input_version(searches.read(), products.read(), read_table(spark, data_dir, "word_updates"))

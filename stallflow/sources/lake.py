@@ -38,10 +38,14 @@ class LakeTable:
 
     def append_missing(self, rows: DataFrame, key: str, time_column: str = "ts") -> None:
         """Land the rows whose ``key`` the table doesn't hold yet, which also completes a run that stopped."""
-        if self.folder.partition_values("year"):
+        if self.has_days():
             rows = rows.join(self.read().select(key), key, "left_anti")
         self.append(rows, uuid.uuid4().hex, time_column)
 
+    def has_days(self) -> bool:
+        """Whether anything has been landed yet."""
+        return bool(self.folder.partition_values("year"))
+
     def read(self, first_day: date | None = None, last_day: date | None = None) -> DataFrame:
         """The rows of a range of days, both ends included. Files of other days are not opened."""
         schema = f"{self.schema}, year int, month int, day int, commit string"
