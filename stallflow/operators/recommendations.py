recommendation_scores: sum hits in the tasks that find them

Symptom: The query shuffled 424 MB for 27 MB of input.
Evidence: The join ran by word, so all 2.9 million hits were shuffled again to be summed by client and name. That one exchange was 190 MB.
Fix: Deal the names into bands and send a client's word only to the bands where it matches, so the join and the sum share a stage. A hot band is split by client. No table is newly broadcast, and small inputs keep their plan.
Effect: at 1 GB of input CPU 1930 -> 1462 s, shuffle 6.29 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.92 GB, longest task 38 -> 30 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 11433 -> 10464 s, shuffle 44.38 -> 26.83 GB, spill 7.11 -> 7.24 GB, read 9.85 -> 14.46 GB, longest task 82 -> 79 s, peak JVM execution memory of a task 1124 -> 1124 MB; with hot keys, at 1 GB of input CPU 2336 -> 2203 s, shuffle 8.15 -> 3.75 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.91 GB, longest task 42 -> 45 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from stallflow.functions.columns import empty_frame
 from stallflow.functions.json_values import json_record
 from stallflow.operators.ordered import first_rows, first_rows_per_key
-from stallflow.operators.sizing import is_scan, is_small, reusable, spread
-from stallflow.operators.skew import fan_out, lookup
+from stallflow.operators.sizing import input_bytes, is_scan, is_small, reusable, spread
+from stallflow.operators.skew import TASK, fan_out, join_in_bands, lookup, slice_count
 from stallflow.operators.substring import with_occurrences
 from stallflow.operators.text_shards import TextShards, lowered, shard_count
 from stallflow.operators.top_matches import contending_matches
@@ -37,6 +37,9 @@ _LEAST_SIGHTINGS = 4
 # Taking a client to a shard of the texts costs about as much as listing this many matches.
 _MATCHES_PER_VISIT = 4
 
+# One task sorts a band of names, so there is at least one band for this many bytes of stored matches.
+_BAND_BYTES = 4 << 20
+
 _MATCH = ("word", "product_name", "match_count")
 
 
@@ -148,10 +151,22 @@ class KeywordMatches:
 
 
 def scores(counts: DataFrame, products: DataFrame) -> DataFrame:
-    """Every client's score for every product name that it matches, from the output of :func:`word_counts`."""
+    """Every client's score for every product name that it matches, from the output of :func:`word_counts`.
+
+    The hits of each client, word and name outnumber both inputs, so of large ones they are summed where they arise.
+    The names are dealt into bands, and a client's word goes only to the bands in which it matches.
+    """
     counts = reusable(counts)
-    matches = reusable(keyword_matches(counts, products))
-    return _summed(fan_out(reusable(_by_word(counts)), matches, "word", "client_id", "product_name"))
+    asked, matches = reusable(_by_word(counts)), reusable(keyword_matches(counts, products))
+    if is_small(asked) and is_small(matches):
+        return _summed(fan_out(asked, matches, "word", "client_id", "product_name"))
+
+    bands = max(slice_count(counts.sparkSession), input_bytes(matches) // _BAND_BYTES)
+    banded = matches.select(*_MATCH, F.pmod(F.hash("product_name"), bands).alias("band"))
+    word_bands = reusable(banded.groupBy("word").agg(F.collect_set("band").alias("bands")))
+    routed = fan_out(asked, word_bands, "word", "client_id", "bands").select("client_id", "word", "spellings", "bands")
+    visits = materialize(routed).withColumn("band", F.explode("bands")).drop("bands")
+    return _summed(join_in_bands(visits, banded, "word", "band", "client_id", bands), TASK).drop(TASK)
 
 
 def best_per_client(counts: DataFrame, products: DataFrame, limit: int = LIST_LENGTH) -> DataFrame:
@@ -236,10 +251,10 @@ def _by_word(counts: DataFrame) -> DataFrame:
     return by_word.agg(spellings.alias("spellings"), F.sum("times").alias("searches"))
 
 
-def _summed(matches: DataFrame) -> DataFrame:
+def _summed(matches: DataFrame, *within: str) -> DataFrame:
     hits = matches.select("*", F.inline("spellings")).withColumn("hits", F.expr("times * match_count"))
     by_spelling = F.sort_array(F.collect_list(F.struct("spelling", "hits")))
-    return hits.groupBy("client_id", "product_name").agg(
+    return hits.groupBy("client_id", "product_name", *within).agg(
         F.sum("hits").alias("match_count"),
         by_spelling["spelling"].alias("matched_words"),
         by_spelling["hits"].alias("word_hits"),

@@ -17,6 +17,7 @@ from stallflow.settings import MIN_SLICE_ROWS
 from stallflow.sources.scratch import materialize
 
 SLICE = "_slice"
+TASK = "_task"
 
 # Enough samples for slices to differ by about a quarter, and enough slices per task to even that out.
 _SAMPLES_PER_SLICE = 16
@@ -151,6 +152,25 @@ def join_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id:
     return tiled(left, left_id, "_rows", "_cols").join(columns, tile).drop("_rows", "_cols")
 
 
+def join_in_bands(left: DataFrame, right: DataFrame, key: str, band: str, left_id: str, tasks: int) -> DataFrame:
+    """An inner join on ``key`` and ``band`` that leaves all rows of one band and ``left_id`` in one ``TASK``.
+
+    Grouping the result by ``TASK`` and anything else needs no shuffle. Bands are numbered from 0 to below ``tasks``.
+    One with over twice its share of ``left`` is split by ``left_id``. ``left`` is read twice, so store it first.
+    """
+    sizes = dict(left.groupBy(band).count().collect())
+    most_rows = max(MIN_SLICE_ROWS.get(left.sparkSession), 2 * sum(sizes.values()) / tasks)
+    parts = F.get(F.lit([math.ceil(sizes.get(number, 1) / most_rows) for number in range(tasks)]), F.col(band))
+
+    def placed(side: DataFrame, part: Column) -> DataFrame:
+        task = F.pmod(F.col(band) + F.col("_part"), tasks).cast("int")
+        # Sides that are hashed by only one of the join's keys would be shuffled again.
+        return side.withColumn("_part", part).withColumn(TASK, task).drop("_part").repartitionById(tasks, TASK)
+
+    copies = placed(right, F.explode(F.sequence(F.lit(0), parts - 1))).hint("merge")
+    return placed(left, F.pmod(F.xxhash64(left_id), parts)).join(copies, [key, band, TASK])
+
+
 def band_count(spark: SparkSession, rows: Column) -> Column:
     """Into how many bands :func:`join_tiles` should split that many ``rows`` of one key."""
     return F.ceil(rows / math.isqrt(_SLICES_PER_TILE * MIN_SLICE_ROWS.get(spark)))
