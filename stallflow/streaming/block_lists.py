block_periods_stream: keep changed pages in few files

Symptom: 50,000 block events took 28.7 CPU seconds, and a tenth of them still took 23.5.
Evidence: A stateful query's session ignores the rebalance hint, so each of 12 state tasks wrote into each of 12 buckets. Every later scan opened those tiny files, with 36 to 108 tasks a scan and 522 tasks in all.
Fix: Stage each batch once and bucket it in the workspace's session, where the rebalance gathers a bucket into one file and still splits a hot one. chat_moderation_stream shares this code.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 3940 -> 896 s, shuffle 0.11 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 1.51 -> 0.17 GB, longest task 11 -> 4 s, peak JVM execution memory of a task 106 -> 106 MB; at 6 GB of input CPU 3941 -> 1039 s, shuffle 0.57 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 2.76 -> 0.91 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 4525 -> 684 s, shuffle 0.12 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 1.54 -> 0.17 GB, longest task 10 -> 3 s, peak JVM execution memory of a task 106 -> 106 MB.

@@ -55,10 +55,7 @@ class BlockLists(StreamJob):
         return updated.select(*PAIR, "page", F.filter("events", _is_unlike_the_one_before).alias("switches"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Spark commits a partition's state when the partition has been read, so a replayed batch must be read as well.
-        if batch_id in self._pages.batches():
-            batch.write.format("noop").mode("append").save()
-        pages = self._pages.append(batch.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        pages = self._store_pages(batch, batch_id)
         changes = self._revised(pages, batch_id) if batch_id else _folded(_switches(pages))
         self.changes.append(changes.withColumn("batch_id", F.lit(batch_id)), batch_id)
 
@@ -71,6 +68,16 @@ class BlockLists(StreamJob):
         everything = self.periods()
         return everything if is_small(everything) else reusable(self.periods(reusable(messages[list(PAIR)].distinct())))
 
+    def _store_pages(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store the changed pages by way of the workspace's session, which gathers each bucket into few files.
+
+        The session of a stateful query has no adaptive execution and ignores a rebalance, so there every task would
+        write a file into every bucket. A replayed batch is read as well, because only that commits Spark's state.
+        """
+        with self.tables.staged(batch) as staging:
+            pages = self.workspace.spark.read.schema(batch.schema).parquet(staging.path)
+            return self._pages.append(pages.withColumn("batch_id", F.lit(batch_id)), batch_id)
+
     def _revised(self, pages: DataFrame, batch_id: int) -> DataFrame:
         rewinds = reusable(pages.groupBy(*PAIR).agg(F.timestamp_micros(F.min("page")).alias("since")))
         stored_pages = lookup(self._pages.read(batch_id, only=rewinds), rewinds, PAIR, ["page"])
