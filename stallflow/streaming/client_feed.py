shop_files_to_client_feed: stop rescanning batches for figures

Symptom: The job read 3.1 million rows for 300,000 searches and 40,750 products.
Evidence: Two whole scans only fetched a figure: the mirror read 327,411 records again to count them, and the feed read 292,730 searches again for their first and last time.
Fix: Take both from passes that already run. Topic consumers store the count with their offset bitmaps, and the feed observes the time span while it stores the searches. Bitmaps stored earlier stay valid.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1741 -> 1629 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 3.05 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 5951 -> 4508 s, shuffle 1.65 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 21.14 -> 18.86 GB, longest task 66 -> 43 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1710 -> 1392 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 3.02 GB, longest task 17 -> 11 s, peak JVM execution memory of a task 176 -> 176 MB.

@@ -3,7 +3,7 @@
 import re
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stallflow import topic_names
@@ -101,9 +101,9 @@ class FeedTopic(StreamJob):
         return searches.select(header("seq", "bigint"), "ts", *fields).dropna()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        searches = materialize(batch)
+        searches, span = _stored_with_span(batch)
         # Gains of one time may be summed in any order, so any number that spreads them will do as their seq.
-        gains = self.table.gains_for(searches).withColumn("seq", F.xxhash64("newest"))
+        gains = self.table.gains_for(span).withColumn("seq", F.xxhash64("newest"))
         measures = {"seen": total("rows"), "characters": total("length"), "last": greatest("newest")}
         arrivals = gains.withColumnRenamed("category", "search_term")
         answered = as_of(searches, arrivals, ["search_term"], table_revision=greatest("revision"), **measures)
@@ -155,6 +155,14 @@ def feed_from_shop_folder(
     return FeedTopic(workspace, CategoryTopic(workspace).run(products)).run(searches)
 
 
+def _stored_with_span(searches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The searches as stored, and two rows with their first and last ``ts``, which are observed on the way."""
+    span, micros = Observation(), F.unix_micros("ts")
+    stored = materialize(searches.observe(span, F.min(micros).alias("first"), F.max(micros).alias("last")))
+    times = F.array(*(F.timestamp_micros(F.lit(end).cast("bigint")) for end in span.get.values()))
+    return stored, searches.sparkSession.range(1, numPartitions=1).select(F.explode(times).alias("ts"))
+
+
 def _summed(gains: DataFrame) -> DataFrame:
     return gains.groupBy("category", "ts").agg(
         *(F.max(name).alias(name) for name in ("revision", "newest")),

@@ -85,20 +85,23 @@ class ConsumedOffsets:
     def __init__(self, folder: Folder):
         self._bitmaps = MergeTable(
             folder,
-            "topic string, partition_id int, block bigint, consumed binary",
-            lambda rows: rows.groupBy(*OFFSET_BLOCK).agg(F.bitmap_or_agg("consumed").alias("consumed")),
+            "topic string, partition_id int, block bigint, consumed binary, _records bigint",
+            lambda rows: rows.groupBy(*OFFSET_BLOCK).agg(
+                F.bitmap_or_agg("consumed").alias("consumed"), F.sum("_records").alias("_records")
+            ),
         )
 
     def mark(self, log: DataFrame, batch_id: int) -> DataFrame:
         """Note the records of a batch, and return the blocks of offsets in which they lie."""
         blocks = log.select("*", offset_block()).groupBy(*OFFSET_BLOCK)
-        bitmaps = self._bitmaps.upsert(blocks.agg(F.bitmap_construct_agg(offset_bit()).alias("consumed")), batch_id)
-        return bitmaps.select(*OFFSET_BLOCK)
+        bitmaps = blocks.agg(F.bitmap_construct_agg(offset_bit()).alias("consumed"), F.count("*").alias("_records"))
+        return self._bitmaps.upsert(bitmaps, batch_id).select(*OFFSET_BLOCK)
 
-    def count(self, batch_id: int) -> int:
-        """How many distinct positions a batch has marked."""
-        (positions,) = self._bitmaps.read_batch(batch_id).agg(F.zeroifnull(F.sum(F.bitmap_count("consumed")))).first()
-        return positions
+    def count(self, batch_id: int) -> tuple[int, int]:
+        """How many distinct positions a batch has marked, and from how many records; 0 if that was not stored."""
+        sums = (F.zeroifnull(F.sum(part)) for part in (F.bitmap_count("consumed"), "_records"))
+        positions, records = self._bitmaps.read_batch(batch_id).agg(*sums).first()
+        return positions, records
 
     def unconsumed(self, log: DataFrame, through: int, blocks: DataFrame | None = None) -> DataFrame:
         """The records that no batch up to ``through`` held. Pass their ``blocks`` if these are known."""
@@ -124,10 +127,14 @@ class LogConsumer(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         blocks = self._consumed.mark(batch, batch_id)
         # Two counts can show that a large batch holds no copies, which spares shuffling and sorting its values.
-        is_distinct = not is_small(batch) and self._consumed.count(batch_id) == batch.count()
+        is_distinct = not is_small(batch) and not self._holds_copies(batch_id)
         records = spread(batch, *POSITION) if is_distinct else distinct_records(batch)
         self.consume(self._consumed.unconsumed(records, batch_id - 1, blocks), batch_id)
 
+    def _holds_copies(self, batch_id: int) -> bool:
+        positions, records = self._consumed.count(batch_id)
+        return positions != records
+
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:

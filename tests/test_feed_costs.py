@@ -1,12 +1,15 @@
 """The stages of the client feed do no work twice. The records are made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from stallflow.operators import intake
+from stallflow.operators.topic_logs import OFFSET_BLOCK, offset_bit, offset_block
 from stallflow.settings import SMALL_INPUT_BYTES
 from stallflow.sources.tables import read_table
+from stallflow.streaming.client_feed import CategoryTopic, FeedTopic
 from stallflow.streaming.routing import TopicMirror
-from tests.support import assert_same_rows, at, events, spark_settings
+from tests.support import assert_same_rows, at, events, frame, spark_settings
 
 
 def plan_of(rows) -> str:
@@ -38,3 +41,45 @@ def test_each_field_of_a_search_is_stripped_once(spark, inbox):
     expected = [("accepted", "ann", "lamp"), ("no_client", None, None), ("no_term", None, None)]
     assert_same_rows(validated.select("status", "id_client", "word_search"), expected)
     assert plan_of(intake.search_records(validated, "searches")).count("trim(") == 2
+
+
+def test_the_mirror_reads_a_large_batch_only_to_mark_and_to_copy_it(spark, inbox, workspace):
+    inbox.add("topic_records", [("shop", 0, offset, None, 0, None, None) for offset in range(6)])
+    log, rows_read = read_table(spark, inbox.path, "topic_records"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(batch.num_rows)
+            yield batch
+
+    with spark_settings(spark, {SMALL_INPUT_BYTES.name: 0}):
+        TopicMirror(workspace, ["shop"]).process(log.mapInArrow(counted, log.schema), 0)
+    assert rows_read.value == 2 * 6
+
+
+def test_a_batch_that_was_marked_without_its_size_still_loses_its_copies(spark, inbox, workspace):
+    inbox.add("topic_records", 2 * [("shop", 0, 7, at(0), 1, None, b"same")])
+    log, mirror = read_table(spark, inbox.path, "topic_records"), TopicMirror(workspace, ["shop"])
+    blocks = log.select("*", offset_block()).groupBy(*OFFSET_BLOCK)
+    bitmaps = blocks.agg(F.bitmap_construct_agg(offset_bit()).alias("consumed"))
+    (mirror.tables / "consumed_offsets").write_once("batch=0", bitmaps)
+    with spark_settings(spark, {SMALL_INPUT_BYTES.name: 0}):
+        mirror.process(log, 0)
+    assert_same_rows(mirror.mirrored().select("source_offset"), [(7,)])
+
+
+def test_the_feed_learns_the_span_of_its_searches_without_a_scan(spark, workspace):
+    class WatchedTable(CategoryTopic):
+        def gains_for(self, searches):
+            assert not searches.inputFiles()
+            return super().gains_for(searches)
+
+    table, layout = WatchedTable(workspace), "ts timestamp, file_path string, item_no int, category string, name string"
+    products = [(at(time), "a.json", 0, "lamps", name) for time, name in ((-9000, "old"), (10, None), (8000, "new"))]
+    table.process(frame(spark, layout, products), 0)
+    feed = FeedTopic(workspace, table)
+    searches = [*2 * [(1, at(10), "ann", "lamps")], (2, at(8000), "ann", "lamps"), (3, at(20), "bo", None)]
+    for batch_id, rows in enumerate([[], searches]):
+        feed.process(frame(spark, "seq bigint, ts timestamp, client_id string, search_term string", rows), batch_id)
+    served = feed.serve(at(9000)).select("seq", "total_products", "newest_product")
+    assert_same_rows(served, [(1, 2, "old"), (1, 2, "old"), (2, 3, "new"), (3, None, None)])
